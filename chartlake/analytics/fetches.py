@@ -22,6 +22,7 @@ from chartlake.lake.pages import open_pages, page_items
 from chartlake.operators.distributions import exact_quantiles
 from chartlake.operators.running import earlier_max
 from chartlake.operators.snapshots import timed_rows
+from chartlake.sources.scratch import materialize
 
 _ITEM_ID = schemas.struct_of(id=schemas.STRING)
 
@@ -50,7 +51,7 @@ def title_history(videos: DataFrame) -> DataFrame:
         .withColumn("hour", time_bucket("fetch_time", HOUR_SECONDS))
     )
     in_hour = Window.partitionBy("id", "hour").orderBy("fetch_time")
-    runs = (
+    runs = materialize(
         titles.withColumn("same", F.lag("title").over(in_hour).eqNullSafe(F.col("title")))
         .where(~F.col("same"))
         .select(

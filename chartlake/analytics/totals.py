@@ -66,13 +66,21 @@ def category_language_totals(videos: DataFrame, window: TrailingWindow) -> DataF
         )
     )
     rated = F.col("likes").isNotNull() & (F.col("views") > 0)
-    totals = per_video.cube("category_id", "language").agg(
-        F.get(F.lit(list(_LEVELS)), F.grouping_id().cast("int")).alias("level"),
-        F.count("*").alias("n_videos"),
-        F.sum("views").alias("views"),
-        (F.sum(F.when(rated, F.col("likes"))) / F.sum(F.when(rated, F.col("views")))).alias("like_rate"),
+    like_rate = F.sum(F.when(rated, F.col("likes"))) / F.sum(F.when(rated, F.col("views")))
+    # A row that counts for nothing makes sure of the overall total in a week without videos.
+    nothing = videos.sparkSession.range(1).select(F.lit(None).cast("string").alias("id"))
+    return (
+        per_video.unionByName(nothing, allowMissingColumns=True)
+        .cube("category_id", "language")
+        .agg(
+            F.get(F.lit(list(_LEVELS)), F.grouping_id().cast("int")).alias("level"),
+            F.count("id").alias("n_videos"),
+            F.sum("views").alias("views"),
+            like_rate.alias("like_rate"),
+        )
+        .where((F.col("n_videos") > 0) | (F.col("level") == "total"))
+        .select("level", "category_id", "language", "n_videos", "views", "like_rate")
     )
-    return totals.select("level", "category_id", "language", "n_videos", "views", "like_rate")
 
 
 def rising_tags(videos: DataFrame, as_of: date, k: int = 100) -> DataFrame:

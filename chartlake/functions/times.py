@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from chartlake.functions.values import as_column
+
 HOUR_SECONDS = 3_600
 DAY_SECONDS = 86_400
 
@@ -40,7 +42,7 @@ def parse_timestamp(name: str) -> Column:
 
 def parse_date(text: Column | str = "partition_dt") -> Column:
     """``yyyy-MM-dd`` text as a date; null if unreadable."""
-    return (F.col(text) if isinstance(text, str) else text).try_cast("date")
+    return as_column(text).try_cast("date")
 
 
 def time_bucket(instant: Column | str, seconds: int) -> Column:

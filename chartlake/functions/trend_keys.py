@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chartlake.functions.tags import series_name
 from chartlake.functions.times import DAY_PATTERN, at_hour, parse_date, utc_date, utc_hour
+from chartlake.functions.values import as_column
 
 # A request covers the seven days that end with the day on which the tag charted.
 PERIOD_DAYS = 7
@@ -67,18 +68,19 @@ def hour_label(hour: Column | str) -> Column:
     return F.concat(F.lit(VALUE_FAMILY), _text(utc_date(hour)), F.lit("_"), two_digits)
 
 
-def parse_hour_label(label: str = "label") -> Column:
+def parse_hour_label(label: Column | str = "label") -> Column:
     """The hour that a cell label names; null for any other label."""
-    day = parse_date(F.substring(label, len(VALUE_FAMILY) + 1, 10))
-    hour = F.substring(label, -2, 2).try_cast("int")
-    well_formed = F.col(label).rlike(rf"^{VALUE_FAMILY}{DAY_PATTERN}_([01]\d|2[0-3])\z")
-    return F.when(well_formed, at_hour(day, hour))
+    well_formed = as_column(label).rlike(rf"^{VALUE_FAMILY}{DAY_PATTERN}_([01]\d|2[0-3])\z")
+    # Such a label is ASCII, and cutting bytes is much cheaper than counting characters.
+    raw, start = as_column(label).cast("binary"), len(VALUE_FAMILY) + 1
+    day, hour = _text(F.substring(raw, start, 10)), _text(F.substring(raw, start + 11, 2))
+    return F.when(well_formed, at_hour(parse_date(day), hour.cast("int")))
 
 
-def parse_reading(reading: str = "reading") -> Column:
+def parse_reading(reading: Column | str = "reading") -> Column:
     """A cell's text as an interest; null unless it is one to three digits."""
-    return F.when(F.col(reading).rlike(r"^\d{1,3}\z"), F.col(reading).try_cast("int"))
+    return F.when(as_column(reading).rlike(r"^\d{1,3}\z"), as_column(reading).cast("int"))
 
 
 def _text(value: Column | str) -> Column:
-    return (F.col(value) if isinstance(value, str) else value).cast("string")
+    return as_column(value).cast("string")

@@ -1,4 +1,4 @@
-"""Links, counters and row identity."""
+"""Links, counters, row identity and two helpers for building expressions."""
 
 from __future__ import annotations
 
@@ -10,6 +10,18 @@ from pyspark.sql import functions as F
 WATCH_URL = "https://video.example/watch?v="
 
 
+def as_column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
+def computed_once(costly: Column) -> Column:
+    """The same value, but a later filter on it reads the result and does not compute it again.
+
+    Spark copies an expression into every filter that it pushes down, except past a generator.
+    """
+    return F.explode(F.array(costly))
+
+
 def video_url(video_id: Column | str = "id", prefix: str = WATCH_URL) -> Column:
     return F.concat(F.lit(prefix), video_id)
 

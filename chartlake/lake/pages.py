@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, StructType
 from chartlake import schemas
 from chartlake.functions.tags import join_tags
 from chartlake.functions.times import parse_timestamp, utc_date
-from chartlake.functions.values import parse_counter
+from chartlake.functions.values import computed_once, parse_counter
 from chartlake.schemas import BOOLEAN, COUNTERS, INT, LONG, STRING, camel_case, struct_of
 
 # The columns that take a field of an item's snippet unchanged.
@@ -62,7 +62,9 @@ def open_pages(pages: DataFrame) -> DataFrame:
         .when(items.isNull(), "no_items")
         .when(parse_timestamp("fetch_time").isNull(), "bad_fetch_time")
     )
-    parsed = pages.withColumn("_documents", F.from_json(wrapped, _DOCUMENTS, _STRICT_JSON))
+    parsed = pages.withColumn(
+        "_documents", computed_once(F.from_json(wrapped, _DOCUMENTS, _STRICT_JSON))
+    )
     return parsed.select(*pages.columns, items.alias("items"), reason.alias("reason"))
 
 
@@ -74,8 +76,7 @@ def page_items(opened: DataFrame, item_schema: StructType) -> DataFrame:
     """``page_id``, ``fetch_time``, ``position`` and ``item`` for the accepted pages' items."""
     accepted = F.when(F.col("reason").isNull(), F.col("items"))
     elements = opened.select("page_id", "fetch_time", F.posexplode(accepted).alias("index", "json"))
-    # Exploding the parsed item keeps the filter below from parsing it a second time.
-    item = F.explode(F.array(F.from_json("json", item_schema, _STRICT_JSON)))
+    item = computed_once(F.from_json("json", item_schema, _STRICT_JSON))
     return elements.select(
         "page_id", "fetch_time", (F.col("index") + 1).alias("position"), item.alias("item")
     ).where(F.col("item.id").isNotNull())

@@ -17,7 +17,7 @@ from chartlake.reports.tags import STOP_WORDS
 from chartlake.sources.scratch import Keep, materialize, scratch
 
 # Words are hashed to at most this many features. Every word counts, yet the model's size is fixed.
-_MAX_FEATURES = 2**18
+_MAX_FEATURES = 2**16
 
 
 def discover_topics(

@@ -4,23 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.functions.times import utc_date
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str] | Column, how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join many rows to a lookup table without sending a hot key to a single task.
 
     Spark broadcasts the lookup if it measures it as small. Otherwise adaptive execution splits the
     oversized partitions of ``rows``, but only if both sides come straight from the join's own
     shuffle. A lookup that was just aggregated by the key would skip that shuffle and silently turn
-    the splitting off, so it is rebalanced first.
+    the splitting off. Passing its key through an array changes no value and keeps the shuffle.
     """
-    return rows.join(lookup.hint("rebalance"), on, how)
+    keys = [on] if isinstance(on, str) else list(on)
+    return rows.join(lookup.withColumn(keys[0], F.element_at(F.array(keys[0]), 1)), keys, how)
 
 
 def as_of_join(rows: DataFrame, versions: DataFrame, key: str, time: str, value: str) -> DataFrame:
@@ -52,4 +53,4 @@ def as_of_join(rows: DataFrame, versions: DataFrame, key: str, time: str, value:
         & (F.col("_from") <= F.col(time))
         & (open_ended | (F.col(time) < F.col("_until")))
     )
-    return lookup_join(rows, by_day, in_force, "left").select(*rows.columns, value)
+    return rows.join(by_day, in_force, "left").select(*rows.columns, value)

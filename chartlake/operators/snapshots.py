@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from chartlake.functions.tags import TAG_SEPARATOR, distinct_tags, split_tags
 from chartlake.functions.times import parse_date, parse_timestamp, timestamp_sql, utc_date
+from chartlake.functions.values import computed_once
 from chartlake.operators.joins import lookup_join
 from chartlake.schemas import COUNTERS, VIDEO_SNAPSHOTS
 
@@ -70,7 +71,7 @@ class TrailingWindow:
 
 def timed_rows(snapshots: DataFrame) -> DataFrame:
     """The rows with a readable ``fetch_time``, which becomes a timestamp."""
-    timed = snapshots.withColumn("fetch_time", parse_timestamp("fetch_time"))
+    timed = snapshots.withColumn("fetch_time", computed_once(parse_timestamp("fetch_time")))
     return timed.where(F.col("fetch_time").isNotNull())
 
 

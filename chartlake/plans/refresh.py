@@ -13,6 +13,7 @@ from chartlake.operators.joins import lookup_join
 from chartlake.plans.queue_tags import queue_day
 from chartlake.session import run_together
 from chartlake.sources.queue import TagQueue
+from chartlake.sources.scratch import scratch
 from chartlake.sources.tables import parquet_table
 from chartlake.streaming.drain import drain_queue
 from chartlake.trends.lookup import ANSWERS, InterestService, enrich_with_trends
@@ -32,7 +33,8 @@ class TrendTables:
 
     def __init__(self, spark: SparkSession, root: str):
         self.answers = parquet_table(spark, f"{root}/answers", ANSWERS, "partition_dt")
-        self.series = parquet_table(spark, f"{root}/series", SERIES, "as_of")
+        # The series are unfolded from answers that are spread already; no need to shuffle the hours.
+        self.series = parquet_table(spark, f"{root}/series", SERIES, "as_of", rebalance=False)
         self.store = TrendStore(spark, f"{root}/store")
 
     def best_answers(self, days: list[date]) -> DataFrame:
@@ -51,24 +53,26 @@ def store_trends(
 
     Tags that the service has already answered for that day are not asked for again.
     """
-    days = tables.answers.partitions_of(tags)
-    if not days:
-        return
-    pairs = tags.select(_PAIR).distinct()
-    answered = tables.answers.read_partitions(days).where(F.col("outcome").isin("ok", "empty"))
-    tables.answers.append(enrich_with_trends(pairs.join(answered, _PAIR, "left_anti"), service, policy))
-
-    answers = tables.best_answers(days)
-    # Every tag that cleans to a touched key competes for it, whichever item it came in.
-    key = trend_row_key("partition_dt", "tag").alias("row_key")
-    rivals = lookup_join(answers.select("*", key), pairs.select(key).distinct(), "row_key", "left_semi")
-    run_together(
-        tags.sparkSession,
-        [
-            partial(tables.series.replace, align_to_period(answers)),
-            partial(tables.store.put, pack_trend_rows(rivals), [str(day) for day in days]),
-        ],
-    )
+    spark = tags.sparkSession
+    with scratch(spark) as keep:
+        pairs = keep(tags.select(_PAIR).distinct())
+        days = tables.answers.partitions_of(pairs)
+        answered = tables.answers.read_partitions(days).where(F.col("outcome").isin("ok", "empty"))
+        unanswered = pairs.join(answered, _PAIR, "left_anti")
+        tables.answers.append(enrich_with_trends(unanswered, service, policy))
+
+        answers = tables.best_answers(days)
+        # Every tag that cleans to a touched key competes for it, whichever item it came in.
+        key = trend_row_key("partition_dt", "tag").alias("row_key")
+        touched = pairs.select(key).distinct()
+        packed = pack_trend_rows(lookup_join(answers.select("*", key), touched, "row_key", "left_semi"))
+        run_together(
+            spark,
+            [
+                partial(tables.series.replace, align_to_period(answers)),
+                partial(tables.store.put, packed, [str(day) for day in days]),
+            ],
+        )
 
 
 def refresh_trends(

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartlake import schemas
 from chartlake.operators.snapshots import TrailingWindow
+from chartlake.sources.files import Files
 from chartlake.sources.queue import TagQueue
 from chartlake.sources.scratch import new_folder
 from chartlake.sources.streams import watch_folder
@@ -46,6 +47,8 @@ def read_export(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def stream_export(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """An exported table as a stream of its files."""
+    if not Files(spark, data_dir).exists(export_path(data_dir, table)):
+        raise FileNotFoundError(export_path(data_dir, table))
     # The braces make the path a pattern, which may match a single file as well as a folder.
     pattern = f"{data_dir}/{{{table}.parquet}}"
     return watch_folder(spark, pattern, EXPORTED_TABLES[table], "parquet")

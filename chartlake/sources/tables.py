@@ -13,7 +13,6 @@ from pyspark.sql.types import StructType
 
 from chartlake import schemas
 from chartlake.sources.files import Files
-from chartlake.sources.scratch import scratch
 from chartlake.sources.swap import finish_swap, pending_folder, replacing
 
 Partition = str | date
@@ -27,6 +26,7 @@ class Table:
 
     The first column of ``partition_by`` is the unit that :meth:`replace` and :meth:`merge` rewrite.
     Files are sorted by ``sort_by``, so that their statistics let a search skip most of them.
+    With ``rebalance`` a write gives a small partition one file and splits a hot one over many tasks.
     """
 
     spark: SparkSession
@@ -36,6 +36,7 @@ class Table:
     sort_by: Sequence[str] = ()
     format: str = "orc"
     compression: str = "none"
+    rebalance: bool = True
 
     def exists(self) -> bool:
         return Files(self.spark, self.path).exists(self.path)
@@ -92,15 +93,15 @@ class Table:
         combine: Callable[[DataFrame], DataFrame],
         batch_id: int | None = None,
     ) -> None:
-        """Rewrite the partitions that ``rows`` fall in as ``combine(stored and new rows)``."""
+        """Rewrite the partitions that ``rows`` fall in as ``combine(stored and new rows)``.
+
+        ``rows`` is read more than once, so write it down first if it is costly to compute.
+        """
         finish_swap(self.spark, self.path)
-        if not self.partitions():
-            self.replace(combine(rows), batch_id=batch_id)
-            return
-        with scratch(self.spark) as keep:
-            rows = keep(rows)
-            touched = self.partitions_of(rows)
-            self.replace(combine(self.read_partitions(touched).unionByName(rows)), touched, batch_id)
+        touched = self.partitions_of(rows) if self.partitions() else []
+        if touched:
+            rows = self.read_partitions(touched).unionByName(rows)
+        self.replace(combine(rows), touched, batch_id)
 
     def holds_batch(self, batch_id: int) -> bool:
         """Whether this micro-batch was the last one written, so that a replay must skip it."""
@@ -114,8 +115,9 @@ class Table:
         return self.spark.read.load(path, self.format, self.schema).select(self.schema.names)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gives a small partition one file and splits a hot one over many tasks.
-        rows = rows.select(self.schema.names).hint("rebalance", *self.partition_by)
+        rows = rows.select(self.schema.names)
+        if self.rebalance:
+            rows = rows.hint("rebalance", *self.partition_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         writer = rows.write.format(self.format).option("compression", self.compression)
@@ -142,9 +144,11 @@ def parquet_table(
     schema: StructType,
     partition: str | None = None,
     sort_by: Sequence[str] = (),
+    rebalance: bool = True,
 ) -> Table:
     """Compressed Parquet, for everything that the jobs derive."""
-    return Table(spark, path, schema, [partition] if partition else [], sort_by, "parquet", "zstd")
+    partition_by = [partition] if partition else []
+    return Table(spark, path, schema, partition_by, sort_by, "parquet", "zstd", rebalance)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

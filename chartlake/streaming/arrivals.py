@@ -54,7 +54,7 @@ def ingest_readings(
             run_together(
                 readings.spark,
                 [
-                    partial(readings.merge, rows.select(COUNTER_READINGS.names), highest),
+                    partial(readings.merge, keep(highest(rows)), highest),
                     partial(set_pages_aside, opened, rejects_path),
                 ],
             )

@@ -97,7 +97,7 @@ class WeeklyTagCounts:
             texts = keep(texts)
             # The counts go first: they must be raised against the log as it was before this batch.
             if not self.counts.holds_batch(batch_id):
-                self.counts.merge(self._gains(texts), _summed, batch_id)
+                self.counts.merge(keep(self._gains(texts)), _summed, batch_id)
             self.sightings.append(texts)
 
     def _gains(self, texts: DataFrame) -> DataFrame:

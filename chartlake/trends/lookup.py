@@ -101,9 +101,10 @@ def enrich_with_trends(
     requests = pending_requests(tags)
     if service.attach:
         requests = service.attach(requests, policy)
-    if policy.pause_seconds > 0:
-        requests = requests.repartition(policy.lanes, "partition_dt", "tag")
-    return requests.mapInArrow(partial(ask_all, service.fetch, policy), ANSWERS)
+    # Without a pause to keep, nothing limits the number of tasks that ask at once.
+    tasks = policy.lanes if policy.pause_seconds else tags.sparkSession.sparkContext.defaultParallelism
+    spread = requests.repartition(tasks, "partition_dt", "tag")
+    return spread.mapInArrow(partial(ask_all, service.fetch, policy), ANSWERS)
 
 
 def lookup_outcomes(answers: DataFrame) -> DataFrame:

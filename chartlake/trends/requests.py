@@ -20,6 +20,7 @@ ARROW_POINTS = pa.list_(
         [("ts", pa.timestamp("us", "UTC")), ("interest", pa.int32()), ("is_partial", pa.bool_())]
     )
 )
+_NO_POINTS = pa.array([], ARROW_POINTS.value_type)
 
 
 @dataclass(frozen=True)
@@ -82,7 +83,7 @@ def ask(
     """One tag's outcome, successful attempt, points and last error. Never raises for the tag."""
     error = None
     for attempt in range(1, policy.attempts + 1):
-        if attempt > 1:
+        if attempt > 1 and policy.backoff_seconds:
             time.sleep(policy.backoff_seconds * 2 ** (attempt - 2))
         wait_for_turn(lane, policy.lanes, policy.pause_seconds)
         try:
@@ -128,7 +129,9 @@ def replay(request: Request) -> pa.Array | None:
 
 
 def _checked(points: Sequence | pa.Array | None) -> pa.Array:
-    points = pa.array([] if points is None else points, ARROW_POINTS.value_type)
+    if points is None or len(points) == 0:
+        return _NO_POINTS
+    points = pa.array(points, ARROW_POINTS.value_type)
     hours = points.field("ts")
     if hours.null_count or len(hours.unique()) < len(hours):
         raise ValueError("every point needs a time of its own")
@@ -136,7 +139,7 @@ def _checked(points: Sequence | pa.Array | None) -> pa.Array:
 
 
 def _as_lists(series: Sequence[pa.Array | None]) -> pa.Array:
-    parts = [_checked(None) if points is None else points for points in series]
+    parts = [_NO_POINTS if points is None else points for points in series]
     offsets = [0]
     for points in parts:
         offsets.append(offsets[-1] + len(points))

@@ -18,6 +18,7 @@ from chartlake.functions.trend_keys import (
     parse_hour_label,
     parse_reading,
 )
+from chartlake.functions.values import computed_once
 from chartlake.operators.joins import lookup_join
 
 _VERSION = schemas.struct_of(put_time=schemas.TIMESTAMP, put_id=schemas.LONG)
@@ -102,16 +103,30 @@ def value_cells(trend_rows: DataFrame) -> DataFrame:
     )
 
 
+def hour_cells(rows: DataFrame, *columns: str) -> DataFrame:
+    """``columns``, ``hour`` and ``interest`` for each of the rows' ``cells`` that names an hour."""
+    return (
+        rows.select(*columns, F.inline("cells"))
+        .withColumn("hour", computed_once(parse_hour_label()))
+        .where(F.col("hour").isNotNull())
+        .select(*columns, "hour", parse_reading().alias("interest"))
+    )
+
+
 def hourly_interest(trend_rows: DataFrame) -> DataFrame:
     """``row_key``, ``hour`` and ``interest`` of every hour cell; null where it is unreadable."""
-    return _hour_cells(current_rows(trend_rows), "row_key")
+    return hour_cells(current_rows(trend_rows), "row_key")
+
+
+def named_rows(trend_rows: DataFrame) -> DataFrame:
+    """``as_of``, ``tag`` and ``cells`` of the current rows whose key is a day and a name."""
+    dated = current_rows(trend_rows.where(key_day().isNotNull()))
+    return dated.select(key_day().alias("as_of"), key_name().alias("tag"), "cells")
 
 
 def unpack_trend_rows(trend_rows: DataFrame) -> DataFrame:
     """Decode dated keys into the long table ``as_of``, ``tag``, ``hour``, ``interest``."""
-    dated = current_rows(trend_rows.where(key_day().isNotNull()))
-    named = dated.select(key_day().alias("as_of"), key_name().alias("tag"), "cells")
-    return _hour_cells(named, "as_of", "tag")
+    return hour_cells(named_rows(trend_rows), "as_of", "tag")
 
 
 def describe_rows(trend_rows: DataFrame) -> DataFrame:
@@ -128,12 +143,12 @@ def describe_rows(trend_rows: DataFrame) -> DataFrame:
 def summarize_rows(trend_rows: DataFrame) -> DataFrame:
     """Per key its hour cells, how many of them are readable, and their sum."""
     cells = current_rows(trend_rows).select("row_key", "last_put_time", F.inline_outer("cells"))
-    hour = parse_hour_label()
-    interest = F.when(hour.isNotNull(), parse_reading())
+    interest = F.when(F.col("hour").isNotNull(), parse_reading())
     return (
-        cells.groupBy("row_key", "last_put_time")
+        cells.withColumn("hour", computed_once(parse_hour_label()))
+        .groupBy("row_key", "last_put_time")
         .agg(
-            F.count(hour).alias("n_hours"),
+            F.count("hour").alias("n_hours"),
             F.count(interest).alias("n_readable"),
             F.sum(interest).alias("interest_sum"),
         )
@@ -145,14 +160,6 @@ def _is_stored(trend_rows: DataFrame) -> bool:
     return "versions" in trend_rows.columns
 
 
-def _hour_cells(rows: DataFrame, *columns: str) -> DataFrame:
-    return (
-        rows.select(*columns, F.inline("cells"))
-        .select(*columns, parse_hour_label().alias("hour"), parse_reading().alias("interest"))
-        .where(F.col("hour").isNotNull())
-    )
-
-
 def _newest_cells(rows: DataFrame) -> DataFrame:
     # What belongs to a row as a whole travels with its first cell, or alone if it has none.
     cells = rows.select(

@@ -14,6 +14,7 @@ from chartlake.functions.trend_keys import (
     period_start,
     row_key,
 )
+from chartlake.functions.values import computed_once
 
 # The long series table: 168 rows for an answered tag, and one marked as failed for any other.
 SERIES = schemas.struct_of(
@@ -53,10 +54,11 @@ def pack_trend_rows(answers: DataFrame) -> DataFrame:
         "points", lambda point: point.interest.isNotNull() & _in_period(point.ts, "partition_dt")
     )
     winners = (
-        answers.select("partition_dt", "tag", usable.alias("points"))
+        answers.where(F.array_size("points") > 0)
+        .select("partition_dt", "tag", computed_once(usable).alias("points"))
+        .where(F.array_size("points") > 0)
         .groupBy("partition_dt", series_name("tag").alias("name"))
-        .agg(F.min(F.when(F.array_size("points") > 0, F.struct("tag", "points"))).alias("winner"))
-        .where(F.col("winner").isNotNull())
+        .agg(F.min_by(F.struct("tag", "points"), "tag").alias("winner"))
     )
     cells = F.transform(
         F.sort_array("winner.points"),

@@ -7,7 +7,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartlake.schemas import TREND_PUTS
 from chartlake.sources.files import require_apart
+from chartlake.sources.scratch import scratch
 from chartlake.sources.tables import parquet_table
 from chartlake.trends.rows import STORED_ROWS, as_stored, merge_rows, store_day
 
@@ -32,17 +34,12 @@ class TrendStore:
         """Write packed rows of the given key days as newer than anything those days hold."""
         latest = self.table.read_partitions(days).agg(F.max("last_put_time")).scalar()
         put_time = F.greatest(F.lit(datetime.now(UTC)), latest + F.expr("INTERVAL 1 MICROSECOND"))
-        self.upsert(
-            packed.select(
-                F.lit(0).cast("long").alias("put_id"),
-                "row_key",
-                put_time.alias("put_time"),
-                F.struct(F.col("meta_date").alias("date"), F.col("meta_tag").alias("tag")).alias(
-                    "meta"
-                ),
-                "cells",
-            )
+        meta = F.struct(F.col("meta_date").alias("date"), F.col("meta_tag").alias("tag"))
+        puts = packed.withColumns(
+            {"put_id": F.lit(0).cast("long"), "put_time": put_time, "meta": meta}
         )
+        with scratch(self.table.spark) as keep:
+            self.upsert(keep(puts.select(TREND_PUTS.names)))
 
     def replay(self, log: DataFrame, batches: int = 2) -> None:
         """Apply a whole write log in ``batches`` consecutive stretches of log numbers.
