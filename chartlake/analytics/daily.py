@@ -28,23 +28,32 @@ def day_by_day() -> WindowSpec:
     return Window.partitionBy("id").orderBy("partition_dt")
 
 
+def days_since_previous() -> Column:
+    """Over :func:`video_days`, the days since the video last charted; null on its first."""
+    return F.datediff("partition_dt", _previous("partition_dt"))
+
+
+def charts_next_day() -> Column:
+    """Over :func:`video_days`, whether the video also charts on the calendar day after."""
+    return F.lead("partition_dt").over(day_by_day()).eqNullSafe(F.date_add("partition_dt", 1))
+
+
 def daily_counter_gains(videos: DataFrame) -> DataFrame:
     """Each video's daily peak counters and their growth since its ``previous_day`` on the chart."""
     return video_days(videos, *counter_peaks(*_GAINS)).select(
         "id",
         "partition_dt",
-        F.lag("partition_dt").over(day_by_day()).alias("previous_day"),
+        _previous("partition_dt").alias("previous_day"),
         *_GAINS,
-        *((F.col(name) - F.lag(name).over(day_by_day())).alias(gain) for name, gain in _GAINS.items()),
+        *((F.col(name) - _previous(name)).alias(gain) for name, gain in _GAINS.items()),
     )
 
 
 def chart_runs(videos: DataFrame) -> DataFrame:
     """Each video's unbroken runs of days on the chart, numbered from 1."""
-    gap = F.datediff("partition_dt", F.lag("partition_dt").over(day_by_day()))
     return (
         video_days(videos, F.max("view_count").alias("views"))
-        .withColumn("begins", ~gap.eqNullSafe(1))
+        .withColumn("begins", ~days_since_previous().eqNullSafe(1))
         .withColumn("run_number", F.count_if("begins").over(day_by_day()).cast("int"))
         .groupBy("id", "run_number")
         .agg(
@@ -58,22 +67,30 @@ def chart_runs(videos: DataFrame) -> DataFrame:
 
 def daily_turnover(videos: DataFrame) -> DataFrame:
     """Per day, the videos that entered, stayed on, returned to and left the chart."""
-    gap = F.datediff("partition_dt", F.lag("partition_dt").over(day_by_day()))
-    days = (
+    arrival = (
+        F.when(days_since_previous().isNull(), "n_new")
+        .when(days_since_previous() == 1, "n_stayed")
+        .otherwise("n_returned")
+    )
+    # A video that is not there tomorrow is also counted tomorrow, as having left.
+    events = F.array(
+        F.struct(F.col("partition_dt").alias("day"), F.col("arrival").alias("event")),
+        F.struct(
+            F.date_add("partition_dt", 1).alias("day"),
+            F.when(~F.col("stays"), "n_left").alias("event"),
+        ),
+    )
+    kinds = ["n_new", "n_stayed", "n_returned", "n_left"]
+    return (
         video_days(videos)
-        .withColumn("gap", gap)
-        .groupBy("partition_dt")
+        .withColumns({"arrival": arrival, "stays": charts_next_day()})
+        .select(F.inline(events))
+        .groupBy(F.col("day").alias("partition_dt"))
         .agg(
-            F.count("*").alias("n_videos"),
-            F.count_if(F.col("gap").isNull()).alias("n_new"),
-            F.count_if(F.col("gap") == 1).alias("n_stayed"),
-            F.count_if(F.col("gap") > 1).alias("n_returned"),
+            F.count_if(F.col("event") != "n_left").alias("n_videos"),
+            *(F.count_if(F.col("event") == kind).alias(kind) for kind in kinds),
         )
-    )
-    # One row per day is left by now.
-    day_before = Window.orderBy(F.unix_date("partition_dt")).rangeBetween(-1, -1)
-    return days.withColumn(
-        "n_left", F.zeroifnull(F.max("n_videos").over(day_before)) - F.col("n_stayed")
+        .where(F.col("n_videos") > 0)
     )
 
 
@@ -89,8 +106,8 @@ def tag_edits(videos: DataFrame) -> DataFrame:
         .select(
             "id",
             "partition_dt",
-            F.lag("partition_dt").over(day_by_day()).alias("previous_day"),
-            (F.col("text") == F.lag("text").over(day_by_day())).alias("unchanged"),
+            _previous("partition_dt").alias("previous_day"),
+            (F.col("text") == _previous("text")).alias("unchanged"),
         )
         .where(F.col("previous_day").isNotNull() & ~F.ifnull("unchanged", F.lit(False)))
     )
@@ -115,3 +132,7 @@ def tag_edits(videos: DataFrame) -> DataFrame:
             "previous_day",
         )
     )
+
+
+def _previous(name: str) -> Column:
+    return F.lag(name).over(day_by_day())

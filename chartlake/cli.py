@@ -24,7 +24,7 @@ from chartlake.lake.validate import validate_snapshots
 from chartlake.operators.snapshots import TrailingWindow, between_days, days_from
 from chartlake.plans.publish import publish_reports
 from chartlake.plans.queue_tags import backfill_queue, queue_day
-from chartlake.plans.refresh import TrendTables, refresh_trends, run_night
+from chartlake.plans.refresh import TrendTables, refresh_trends, requeue_failed, run_night
 from chartlake.reports import backfill
 from chartlake.session import start_session
 from chartlake.sources import catalog
@@ -171,6 +171,14 @@ def refresh(
     refresh_trends(TagQueue(spark, queue), tables, _service(spark, service), day, policy)
 
 
+@job
+def retry_failed(spark: SparkSession, queue: str, trends: str, first: date, last: date) -> None:
+    """Queue again the tags whose lookups failed."""
+    days = days_from(first, last)
+    queued = requeue_failed(TagQueue(spark, queue), TrendTables(spark, trends), days)
+    log.info("queued %d tags again", queued.count())
+
+
 @job
 def nightly(
     spark: SparkSession,

@@ -1,4 +1,4 @@
-"""Links, counters, row identity and two helpers for building expressions."""
+"""Links, counters, row identity and helpers for building expressions."""
 
 from __future__ import annotations
 
@@ -14,6 +14,11 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> str:
+    """A name in back quotes, so that dots and the like are part of it."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def computed_once(costly: Column) -> Column:
     """The same value, but a later filter on it reads the result and does not compute it again.
 

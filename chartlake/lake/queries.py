@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from chartlake import schemas
-from chartlake.lake import ingest, migrate, upkeep, validate
+from chartlake.lake import ingest, migrate, pages, upkeep, validate
 from chartlake.lake.latest import LatestVideoState
 from chartlake.operators.snapshots import typed_videos
 from chartlake.session import run_together
@@ -33,15 +33,21 @@ LANGUAGE_SUMMARY = """
 def ingest_chart_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot rows that the landed chart pages add."""
     root = new_folder(spark, "chart-ingest")
-    pages = read_export(spark, data_dir, "chart_pages")
-    return ingest.ingest_chart_pages(pages, f"{root}/videos", f"{root}/rejected").read()
+    landed = read_export(spark, data_dir, "chart_pages")
+    return ingest.ingest_chart_pages(landed, f"{root}/videos", f"{root}/rejected").read()
 
 
 def ingest_category_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category rows that the landed category pages add."""
     root = new_folder(spark, "category-ingest")
-    pages = read_export(spark, data_dir, "category_pages")
-    return ingest.ingest_category_pages(pages, f"{root}/categories", f"{root}/rejected").read()
+    landed = read_export(spark, data_dir, "category_pages")
+    return ingest.ingest_category_pages(landed, f"{root}/categories", f"{root}/rejected").read()
+
+
+def rejected_chart_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which landed chart pages give no rows, and why."""
+    opened = pages.open_pages(read_export(spark, data_dir, "chart_pages"))
+    return pages.rejected_pages(opened).drop("payload")
 
 
 def append_new_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,19 +58,21 @@ def append_new_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def register_chart_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and ids per partition of the three tables, as the catalog sees them."""
-    root = new_folder(spark, "tables")
+    root, database = new_folder(spark, "tables"), _new_database(spark)
     tables = {
-        "videos": ("video_snapshots", snapshot_table(spark, f"{root}/videos")),
-        "videos_new": ("staged_snapshots", snapshot_table(spark, f"{root}/videos_new")),
-        "categories": ("category_snapshots", category_table(spark, f"{root}/categories")),
+        "videos": snapshot_table(spark, f"{root}/videos"),
+        "videos_new": snapshot_table(spark, f"{root}/videos_new"),
+        "categories": category_table(spark, f"{root}/categories"),
     }
-    run_together(
-        spark,
-        [partial(table.append, read_export(spark, data_dir, name)) for name, table in tables.values()],
-    )
-    database = _new_database(spark)
-    for name, (_, table) in tables.items():
-        catalog.register_table(f"{database}.{name}", table)
+
+    def fill(name: str, exported: str) -> None:
+        catalog.register_table(f"{database}.{name}", tables[name])
+        tables[name].append(read_export(spark, data_dir, exported))
+        # Declaring it again finds the day folders that have been added since.
+        catalog.register_table(f"{database}.{name}", tables[name])
+
+    exports = ["video_snapshots", "staged_snapshots", "category_snapshots"]
+    run_together(spark, [partial(fill, *pair) for pair in zip(tables, exports)])
     return upkeep.catalog_inventory(spark, {name: f"{database}.{name}" for name in tables})
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.sources.scratch import materialize, scratch
-from chartlake.sources.swap import finish_swap
 from chartlake.sources.tables import Partition, Table
 
 # The columns whose absence tells the layouts apart, and the name of each one's count.
@@ -72,7 +71,6 @@ def compact(table: Table, days: Collection[Partition] | None = None) -> DataFram
 
     Returns ``rows_before``, ``rows_after`` and ``n_videos`` per day.
     """
-    finish_swap(table.spark, table.path)
     days = table.partitions() if days is None else days
     with scratch(table.spark) as keep:
         rows = table.read_partitions(days)

@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.analytics.daily import day_by_day, video_days
+from chartlake.analytics.daily import charts_next_day, day_by_day, days_since_previous, video_days
 from chartlake.functions.times import DAY_SECONDS, at_hour, parse_timestamp
 from chartlake.operators.snapshots import between_days
 from chartlake.sources.scratch import materialize, scratch
@@ -46,7 +46,7 @@ def _described_days(videos: DataFrame) -> DataFrame:
     )
     days_on_chart = F.count("*").over(day_by_day())
     first, last = _share_of_day("first_fetch"), _share_of_day("last_fetch")
-    gap = F.datediff("partition_dt", F.lag("partition_dt").over(day_by_day()))
+    gap = days_since_previous()
     fetches = F.log("fetches")
     # A video that leaves the chart goes quiet before midnight. How telling that is depends on how
     # often it is usually fetched.
@@ -62,13 +62,12 @@ def _described_days(videos: DataFrame) -> DataFrame:
         gap.isNull(),
         gap.eqNullSafe(1),
     ]
-    stayed = F.datediff(F.lead("partition_dt").over(day_by_day()), "partition_dt").eqNullSafe(1)
     return days.select(
         "id",
         "partition_dt",
         days_on_chart.alias("days_on_chart"),
         F.array([feature.cast("double") for feature in features]).alias("features"),
-        stayed.cast("double").alias("label"),
+        charts_next_day().cast("double").alias("label"),
     )
 
 

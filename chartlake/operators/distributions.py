@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.functions.tags import words
@@ -24,7 +24,7 @@ def histogram(df: DataFrame, value: str, width: int = 5, origin: int = 0) -> Dat
         .groupBy(bin_start.alias("bin_start"))
         .agg(F.count("*").alias("n"))
     )
-    return bins.withColumn("proportion", F.col("n") / F.sum("n").over(Window.partitionBy()))
+    return bins.withColumn("proportion", F.col("n") / bins.agg(F.sum("n")).scalar())
 
 
 def term_frequencies(

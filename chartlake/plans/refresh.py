@@ -22,6 +22,7 @@ from chartlake.trends.series import SERIES, align_to_period, pack_trend_rows
 from chartlake.trends.store import TrendStore
 
 _PAIR = ["partition_dt", "tag"]
+_ANSWERED = ["ok", "empty"]
 
 
 class TrendTables:
@@ -57,7 +58,7 @@ def store_trends(
     with scratch(spark) as keep:
         pairs = keep(tags.select(_PAIR).distinct())
         days = tables.answers.partitions_of(pairs)
-        answered = tables.answers.read_partitions(days).where(F.col("outcome").isin("ok", "empty"))
+        answered = tables.answers.read_partitions(days).where(F.col("outcome").isin(_ANSWERED))
         unanswered = pairs.join(answered, _PAIR, "left_anti")
         tables.answers.append(enrich_with_trends(unanswered, service, policy))
 
@@ -86,6 +87,17 @@ def refresh_trends(
     drain_queue(queue, partial(store_trends, tables, service, policy), run_date)
 
 
+def requeue_failed(queue: TagQueue, tables: TrendTables, days: list[date]) -> DataFrame:
+    """Queue again the tags of these days that the service has never answered; returns them."""
+    failed = (
+        tables.answers.read_partitions(days)
+        .groupBy(_PAIR)
+        .agg(F.bool_or(F.col("outcome").isin(_ANSWERED)).alias("answered"))
+        .where(~F.col("answered"))
+    )
+    return queue.add(failed, "retry")
+
+
 def run_night(
     videos: DataFrame,
     queue: TagQueue,

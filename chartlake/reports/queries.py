@@ -33,6 +33,13 @@ def tag_word_weights(spark: SparkSession, data_dir: str, week: TrailingWindow =
     return tags.tag_word_weights(_snapshots(spark, data_dir), week)
 
 
+def tag_cloud_words(
+    spark: SparkSession, data_dir: str, week: TrailingWindow = REPORT_WEEK
+) -> DataFrame:
+    """The two hundred words that the cloud shows, and their sizes."""
+    return tags.cloud_words(tag_word_weights(spark, data_dir, week))
+
+
 def weekly_tag_stats(spark: SparkSession, data_dir: str, week: TrailingWindow = REPORT_WEEK) -> DataFrame:
     """Every tag of the week with its number of videos and the last day it was seen."""
     return tags.tag_stats(_snapshots(spark, data_dir), week)

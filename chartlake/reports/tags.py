@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.functions.tags import distinct_tags, folded_tags, join_tags, sanitize_tag, tag_count
@@ -66,6 +66,32 @@ def tag_word_weights(
     return term_frequencies(texts, join_tags(distinct_tags(), " "), stop_words, weight="count")
 
 
+def cloud_words(
+    weights: DataFrame, k: int = 200, stop_words: Collection[str] = STOP_WORDS
+) -> DataFrame:
+    """Of :func:`tag_word_weights`, the ``k`` words to draw, each with its ``size`` up to 1.
+
+    Numbers are left out, a possessive counts for its word, and a plural for its singular if that
+    occurs too.
+    """
+    word = F.regexp_replace("term", "'s$", "")
+    words = (
+        weights.groupBy(word.alias("word"))
+        .agg(F.sum("weight").alias("weight"))
+        .where(~F.col("word").rlike(r"^\d+$") & ~F.col("word").isin(list(stop_words)))
+    )
+    plurals = words.where(~F.col("word").endswith("s")).select(
+        F.concat("word", F.lit("s")).alias("word"), F.col("word").alias("singular")
+    )
+    merged = (
+        words.join(plurals, "word", "left")
+        .groupBy(F.coalesce("singular", "word").alias("word"))
+        .agg(F.sum("weight").alias("weight"))
+    )
+    heaviest = F.max("weight").over(Window.partitionBy())
+    return top_k(merged, "weight", k, "word").withColumn("size", F.col("weight") / heaviest)
+
+
 def tags_per_video(videos: DataFrame, window: TrailingWindow) -> DataFrame:
     """Each video's ``number_of_tags``. One whose number changed appears once for each."""
     return window.rows(videos).select("id", tag_count().alias("number_of_tags")).distinct()

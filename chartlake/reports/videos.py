@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.functions.times import parse_timestamp
@@ -56,17 +56,17 @@ def counter_leaders(
     A leader has a row for each non-empty title it ever bore, or one with a null title. However many
     counters are asked for, history is read twice: once for the peaks and once for the titles.
     """
-    history = window.history(videos)
-    peaks = history.groupBy("id").agg(*(F.max(counter).alias(counter) for counter in counters))
-    ranked = peaks.unpivot("id", list(counters), "counter", "peak")
-    leaders = top_k_per_group(ranked, ["counter"], "peak", k, "id").select("counter", "id")
+    history = window.history(videos).withColumn("title", F.nullif("title", F.lit("")))
+    peaks = history.groupBy("id").agg(
+        (F.count("title") > 0).alias("titled"), *(F.max(name).alias(name) for name in counters)
+    )
+    ranked = peaks.unpivot(["id", "titled"], list(counters), "counter", "peak")
+    leaders = top_k_per_group(ranked, ["counter"], "peak", k, "id")
     return (
         history.join(F.broadcast(leaders), "id")
-        .select("counter", "id", F.nullif("title", F.lit("")).alias("title"))
+        .where(F.col("title").isNotNull() == F.col("titled"))
+        .select("counter", "id", "title")
         .distinct()
-        .withColumn("titles", F.count("title").over(Window.partitionBy("counter", "id")))
-        .where(F.col("title").isNotNull() | (F.col("titles") == 0))
-        .drop("titles")
     )
 
 

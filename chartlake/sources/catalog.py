@@ -6,8 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chartlake.functions.values import quoted
 from chartlake.operators.snapshots import TYPED_COLUMNS
-from chartlake.sources.swap import finish_swap
 from chartlake.sources.tables import Table
 
 
@@ -27,8 +27,8 @@ def register_table(name: str, table: Table) -> None:
         f"OPTIONS (compression {_literal(table.compression)}) {partitioning} "
         f"LOCATION {_literal(table.path)}"
     )
-    if table.partition_by:
-        finish_swap(spark, table.path)
+    if table.partition_by and table.exists():
+        table.recover()
         spark.catalog.recoverPartitions(_quoted(name))
     spark.catalog.refreshTable(_quoted(name))
 
@@ -57,7 +57,7 @@ def sql_over_views(
 
 
 def _quoted(name: str) -> str:
-    return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
+    return ".".join(quoted(part) for part in name.split("."))
 
 
 def _literal(text: str) -> str:

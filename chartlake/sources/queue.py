@@ -30,7 +30,6 @@ from pyspark.sql.types import StructType
 from chartlake import schemas
 from chartlake.sources.files import Files, unique_name
 from chartlake.sources.scratch import scratch
-from chartlake.sources.swap import finish_swap
 from chartlake.sources.tables import Table, no_rows
 
 log = logging.getLogger(__name__)
@@ -50,6 +49,8 @@ LEDGER = schemas.struct_of(
     moved_to=schemas.STRING,
 )
 
+_PAIR = ["partition_dt", "tag"]
+
 _QUARANTINED_ROWS = schemas.extended(
     schemas.QUEUE_ITEMS, quarantined_on=schemas.DATE, reason=schemas.STRING
 )
@@ -114,21 +115,27 @@ class TagQueue:
         self.recover()
         self.pending.replace(rows, items)
 
+    def add(self, pairs: DataFrame, purpose: str) -> DataFrame:
+        """Queue (``partition_dt``, ``tag``) rows as new items, one per day.
+
+        Returns them as read back, for as long as they are pending.
+        """
+        suffix = f"_{purpose}_{unique_name()}.orc"
+        item = F.concat(F.lit("tags_"), F.col("partition_dt").cast("string"), F.lit(suffix))
+        self.put(pairs.withColumn("item", item))
+        return self.pending.read().where(F.col("item").endswith(suffix)).select(_PAIR)
+
     def add_missing(self, pairs: DataFrame, purpose: str) -> DataFrame:
-        """Queue the distinct (``partition_dt``, ``tag``) pairs not queued before, an item per day.
+        """:meth:`add` those of the distinct ``pairs`` that were not queued before.
 
-        Repeating the call adds nothing. Returns the new pairs, for as long as they are pending.
+        Repeating the call adds nothing. Only the days that ``pairs`` names are read.
         """
         self.recover()
-        suffix = f"_{purpose}_{unique_name()}.orc"
         with scratch(self.spark) as keep:
             pairs = keep(pairs)
             days = [row[0] for row in pairs.select("partition_dt").distinct().collect()]
             known = self.queued().where(F.col("partition_dt").isin(days)).distinct()
-            missing = pairs.join(known, ["partition_dt", "tag"], "left_anti")
-            item = F.concat(F.lit("tags_"), F.col("partition_dt").cast("string"), F.lit(suffix))
-            self.put(missing.withColumn("item", item))
-        return self.pending.read().where(F.col("item").endswith(suffix)).select("partition_dt", "tag")
+            return self.add(pairs.join(known, _PAIR, "left_anti"), purpose)
 
     def queued(self) -> DataFrame:
         """The (``partition_dt``, ``tag``) rows of pending and finished items.
@@ -139,7 +146,7 @@ class TagQueue:
             self._read(f"{self.root}/{state}", schemas.QUEUE_ITEMS, ignoreCorruptFiles="true")
             for state in ("pending", "done")
         )
-        return pending.unionByName(done).select("partition_dt", "tag")
+        return pending.unionByName(done).select(_PAIR)
 
     def quarantined(self) -> DataFrame:
         """The rows of the readable items in quarantine, with the date and the reason."""
@@ -211,7 +218,7 @@ class TagQueue:
 
     def recover(self) -> None:
         """Complete whatever a stopped writer had committed."""
-        finish_swap(self.spark, self.pending.path)
+        self.pending.recover()
         if self._files.exists(self._settling):
             entries = self.spark.read.schema(LEDGER).parquet(f"{self._settling}/*.parquet")
             self._move_settled(entries.select("folder", "moved_to").collect())

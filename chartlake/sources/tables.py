@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chartlake import schemas
+from chartlake.functions.values import quoted
 from chartlake.sources.files import Files
 from chartlake.sources.swap import finish_swap, pending_folder, replacing
 
@@ -54,8 +55,16 @@ class Table:
             return rows
         return rows.where(~self._among(waiting)).unionByName(self._scan(pending_folder(self.path)))
 
+    def recover(self) -> None:
+        """Finish what a stopped writer had committed. Every write begins with this."""
+        finish_swap(self.spark, self.path)
+
     def read_partitions(self, values: Collection[Partition]) -> DataFrame:
-        """The rows of some partitions; no other file is opened. They need not exist yet."""
+        """The rows of some partitions, which need not exist yet; no other file is opened.
+
+        This is how the table's writer reads. It recovers first, so no file moves under the scan.
+        """
+        self.recover()
         return self.read(missing_ok=True).where(self._among(values))
 
     def partitions(self) -> list[str]:
@@ -68,7 +77,7 @@ class Table:
         return sorted(row[0] for row in rows.select(self.partition_by[0]).distinct().collect())
 
     def append(self, rows: DataFrame) -> None:
-        finish_swap(self.spark, self.path)
+        self.recover()
         self._writer(rows).mode("append").save(self.path)
 
     def replace(
@@ -78,8 +87,14 @@ class Table:
 
         ``rows`` may be computed from this table. Those of ``partitions`` that get no row are
         emptied. A stream's ``batch_id`` is committed with the rows, for :meth:`holds_batch`.
+        An unpartitioned table is replaced whole, as a folder of its parent.
         """
         files = Files(self.spark, self.path)
+        if not self.partition_by:
+            parent, _, name = files.qualified(self.path).rpartition("/")
+            with replacing(self.spark, parent) as staging:
+                self._writer(rows).save(f"{staging}/{name}")
+            return
         with replacing(self.spark, self.path) as staging:
             self._writer(rows).save(staging)
             for value in partitions:
@@ -97,7 +112,6 @@ class Table:
 
         ``rows`` is read more than once, so write it down first if it is costly to compute.
         """
-        finish_swap(self.spark, self.path)
         touched = self.partitions_of(rows) if self.partitions() else []
         if touched:
             rows = self.read_partitions(touched).unionByName(rows)
@@ -105,17 +119,21 @@ class Table:
 
     def holds_batch(self, batch_id: int) -> bool:
         """Whether this micro-batch was the last one written, so that a replay must skip it."""
-        finish_swap(self.spark, self.path)
+        self.recover()
         return Files(self.spark, self.path).exists(f"{self.path}/{_BATCH_MARKER}/{batch_id}")
 
+    @property
+    def _columns(self) -> list[str]:
+        return [quoted(name) for name in self.schema.names]
+
     def _among(self, values: Collection[Partition]) -> Column:
         return F.col(self.partition_by[0]).cast("string").isin([str(value) for value in values])
 
     def _scan(self, path: str) -> DataFrame:
-        return self.spark.read.load(path, self.format, self.schema).select(self.schema.names)
+        return self.spark.read.load(path, self.format, self.schema).select(self._columns)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        rows = rows.select(self.schema.names)
+        rows = rows.select(self._columns)
         if self.rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
         if self.sort_by:

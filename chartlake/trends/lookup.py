@@ -36,6 +36,7 @@ ANSWERS = schemas.struct_of(
 NO_WAITS = LookupPolicy(backoff_seconds=0, pause_seconds=0)
 
 _SUCCESS_STATUS = 200
+_THROTTLED_STATUS = 429
 
 
 @dataclass(frozen=True)
@@ -119,6 +120,29 @@ def lookup_outcomes(answers: DataFrame) -> DataFrame:
     )
 
 
+def retry_yield(responses: DataFrame) -> DataFrame:
+    """Per ``attempt`` of a recording: its ``tries``, how they ended and the requests it ``won``.
+
+    A request is won by the lowest attempt that succeeded for it. Every try costs a pause, so this
+    shows how many retries are worth their time.
+    """
+    status = F.col("status")
+    tries = responses.groupBy("attempt").agg(
+        F.count("*").alias("tries"),
+        F.count_if(status == _SUCCESS_STATUS).alias("succeeded"),
+        F.count_if(status == _THROTTLED_STATUS).alias("throttled"),
+        F.count_if(status.isNull()).alias("unanswered"),
+    )
+    wins = (
+        responses.where(status == _SUCCESS_STATUS)
+        .groupBy("keyword", "timeframe")
+        .agg(F.min("attempt").alias("attempt"))
+        .groupBy("attempt")
+        .agg(F.count("*").alias("won"))
+    )
+    return tries.join(wins, "attempt", "left").fillna({"won": 0})
+
+
 def _first_successes(responses: DataFrame, attempts: int) -> DataFrame:
     """Per tag and timeframe that was tried, its earliest logged success, or null."""
     logged = F.when(F.col("status") == _SUCCESS_STATUS, F.col("response_id"))

@@ -29,6 +29,11 @@ def lookup_tag_interest(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(lookup.lookup_outcomes(answers))
 
 
+def lookup_retry_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the first, second and each later try of the recorded lookups achieved."""
+    return lookup.retry_yield(read_export(spark, data_dir, "interest_responses"))
+
+
 def pack_trend_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recorded answers as keyed rows with a text cell per hour."""
     answers = lookup.recorded_answers(read_export(spark, data_dir, "interest_responses"))
@@ -55,6 +60,11 @@ def unpack_trend_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.unpack_trend_rows(_puts(spark, data_dir))
 
 
+def export_store_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole store as byte cells, for loading into a wide-column store."""
+    return rows.byte_cells(_puts(spark, data_dir))
+
+
 def export_wide_trends(
     spark: SparkSession, data_dir: str, tags: Sequence[str] = WIDE_TAGS
 ) -> DataFrame:

@@ -103,6 +103,23 @@ def value_cells(trend_rows: DataFrame) -> DataFrame:
     )
 
 
+def byte_cells(trend_rows: DataFrame) -> DataFrame:
+    """Every cell as UTF-8 ``key``, ``family``, ``qualifier`` and ``value``, the meta cells too.
+
+    This is the form in which a wide-column store bulk-loads rows. Null cells do not exist there.
+    """
+    meta = [
+        F.struct(F.lit(f"meta:{name}").alias("label"), F.col("meta")[name].alias("reading"))
+        for name in schemas.ROW_META.names
+    ]
+    cells = current_rows(trend_rows).select("row_key", F.inline(F.concat(F.array(meta), "cells")))
+    parts = F.split("label", ":", 2)
+    texts = {"key": "row_key", "family": parts[0], "qualifier": F.get(parts, 1), "value": "reading"}
+    return cells.dropna(subset="reading").select(
+        [F.encode(text, "UTF-8").alias(name) for name, text in texts.items()]
+    )
+
+
 def hour_cells(rows: DataFrame, *columns: str) -> DataFrame:
     """``columns``, ``hour`` and ``interest`` for each of the rows' ``cells`` that names an hour."""
     return (
