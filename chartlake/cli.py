@@ -21,7 +21,7 @@ from chartlake.lake import ingest, upkeep
 from chartlake.lake.latest import LatestVideoState
 from chartlake.lake.migrate import migrate_table
 from chartlake.lake.validate import validate_snapshots
-from chartlake.operators.snapshots import TrailingWindow, between_days, days_from
+from chartlake.operators.snapshots import TrailingWindow, days_from
 from chartlake.plans.publish import publish_reports
 from chartlake.plans.queue_tags import backfill_queue, queue_day
 from chartlake.plans.refresh import TrendTables, refresh_trends, requeue_failed, run_night
@@ -130,7 +130,7 @@ def validate(
     last: date,
 ) -> DataFrame:
     """Split days of the snapshot table into valid and failing rows."""
-    rows = between_days(_snapshots(spark, videos), first, last)
+    rows = _snapshots(spark, videos, days_from(first, last))
     return validate_snapshots(rows, category_table(spark, categories).read(), output, quarantine)
 
 
@@ -143,14 +143,15 @@ def merge_state(spark: SparkSession, staged: str, state: str) -> None:
 @job
 def queue_tags(spark: SparkSession, videos: str, queue: str, day: date) -> None:
     """Queue a day's distinct tags for lookup."""
-    queued = queue_day(_snapshots(spark, videos), TagQueue(spark, queue), day)
+    queued = queue_day(_snapshots(spark, videos, [day]), TagQueue(spark, queue), day)
     log.info("queued %d tags for %s", queued.count(), day)
 
 
 @job
 def backfill_tags(spark: SparkSession, videos: str, queue: str, first: date, last: date) -> None:
     """Queue the tags of past days that were missed or arrived late."""
-    queued = backfill_queue(_snapshots(spark, videos), TagQueue(spark, queue), first, last)
+    rows = _snapshots(spark, videos, days_from(first, last))
+    queued = backfill_queue(rows, TagQueue(spark, queue), first, last)
     log.info("queued %d missing tags", queued.count())
 
 
@@ -193,7 +194,7 @@ def nightly(
 ) -> None:
     """Queue a day's tags, look them up and merge the series into the store."""
     keys = run_night(
-        _snapshots(spark, videos),
+        _snapshots(spark, videos, [day]),
         TagQueue(spark, queue),
         TrendTables(spark, trends),
         _service(spark, service),
@@ -279,8 +280,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _snapshots(spark: SparkSession, path: str) -> DataFrame:
-    return snapshot_table(spark, path).read()
+def _snapshots(spark: SparkSession, path: str, days: list[date] | None = None) -> DataFrame:
+    return snapshot_table(spark, path).read(days)
 
 
 def _pages(spark: SparkSession, path: str) -> DataFrame:

@@ -16,12 +16,15 @@ def lookup_join(
     """Join many rows to a lookup table without sending a hot key to a single task.
 
     Spark broadcasts the lookup if it measures it as small. Otherwise adaptive execution splits the
-    oversized partitions of ``rows``, but only if both sides come straight from the join's own
-    shuffle. A lookup that was just aggregated by the key would skip that shuffle and silently turn
-    the splitting off. Passing its key through an array changes no value and keeps the shuffle.
+    oversized partitions of ``rows``, but not if the join shares its shuffle with a step before or
+    after it, such as an aggregate by the same key. Comparing the key through an array changes no
+    match and gives the join a shuffle of its own, so the splitting always applies.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    return rows.join(lookup.withColumn(keys[0], F.element_at(F.array(keys[0]), 1)), keys, how)
+    first, *others = keys = [on] if isinstance(on, str) else on
+    theirs = {key: f"_lookup_{key}" for key in keys}
+    matches = [F.element_at(F.array(first), 1) == F.element_at(F.array(theirs[first]), 1)]
+    matches += [F.col(key) == F.col(theirs[key]) for key in others]
+    return rows.join(lookup.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
 def as_of_join(rows: DataFrame, versions: DataFrame, key: str, time: str, value: str) -> DataFrame:

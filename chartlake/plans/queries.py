@@ -20,7 +20,7 @@ from chartlake.trends.lookup import NO_WAITS, InterestService, recorded_service
 def daily_unique_tags(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
     """One day's distinct tags, as queued."""
     queue = TagQueue(spark, new_folder(spark, "queue"))
-    return queue_day(import_snapshots(spark, data_dir).read(), queue, day)
+    return queue_day(import_snapshots(spark, data_dir).read([day]), queue, day)
 
 
 def backfill_tag_queue(

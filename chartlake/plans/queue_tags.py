@@ -18,7 +18,7 @@ def queue_day(videos: DataFrame, queue: TagQueue, day: date) -> DataFrame:
     """
     item = f"tags_{day}.orc"
     queue.put(day_tags(between_days(videos, day, day)).withColumn("item", F.lit(item)), [item])
-    return queue.read_items([f"item={item}"]).select("partition_dt", "tag")
+    return queue.pending.read([item]).select("partition_dt", "tag")
 
 
 def backfill_queue(videos: DataFrame, queue: TagQueue, first: date, last: date) -> DataFrame:

@@ -36,6 +36,9 @@ class Files:
         entries = self._system.listStatus(self._path(path))
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
+    def is_empty(self, path: str) -> bool:
+        return len(self._system.listStatus(self._path(path))) == 0
+
     def make_folder(self, path: str) -> None:
         if not self._system.mkdirs(self._path(path)):
             raise OSError(f"could not create {path}")

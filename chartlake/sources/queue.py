@@ -110,7 +110,7 @@ class TagQueue:
     def put(self, rows: DataFrame, items: Collection[str] = ()) -> None:
         """Queue (``item``, ``partition_dt``, ``tag``) rows in place of pending items of those names.
 
-        A pending item that is listed in ``items`` and gets no row is emptied.
+        A pending item that is listed in ``items`` and gets no row is withdrawn.
         """
         self.recover()
         self.pending.replace(rows, items)

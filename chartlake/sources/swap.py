@@ -27,7 +27,10 @@ def pending_folder(root: str) -> str:
 
 @contextmanager
 def replacing(spark: SparkSession, root: str) -> Iterator[str]:
-    """Give a path to write folders under; they then replace their namesakes in ``root``."""
+    """Give a path to write folders under; they then replace their namesakes in ``root``.
+
+    An empty folder displaces its namesake and leaves nothing in its place.
+    """
     finish_swap(spark, root)
     files = Files(spark, root)
     with files.temporary_folder(root, "_staging") as staging:
@@ -44,5 +47,6 @@ def finish_swap(spark: SparkSession, root: str) -> None:
     for name in files.folders(pending_folder(root)):
         if files.exists(f"{root}/{name}"):
             files.move(f"{root}/{name}", f"{root}/_pending/old/{name}")
-        files.move(f"{pending_folder(root)}/{name}", f"{root}/{name}")
+        if not files.is_empty(f"{pending_folder(root)}/{name}"):
+            files.move(f"{pending_folder(root)}/{name}", f"{root}/{name}")
     files.move(f"{root}/_pending", f"{root}/_replaced/{unique_name()}")

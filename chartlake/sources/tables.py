@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -42,35 +44,38 @@ class Table:
     def exists(self) -> bool:
         return Files(self.spark, self.path).exists(self.path)
 
-    def read(self, missing_ok: bool = False) -> DataFrame:
-        """All rows. A column that a file lacks is null.
+    def read(self, only: Collection[Partition] | None = None, missing_ok: bool = False) -> DataFrame:
+        """All rows, or ``only`` some partitions' without so much as listing the others.
 
-        Partitions that a stopped writer committed but did not move are read where they wait.
+        A column that a file lacks is null. Partitions that a stopped writer committed but did not
+        move are read where they wait.
         """
-        if missing_ok and not self.exists():
-            return no_rows(self.spark, self.schema)
-        rows = self._scan(self.path)
-        waiting = _partitions_in(self.spark, pending_folder(self.path))
-        if not waiting:
-            return rows
-        return rows.where(~self._among(waiting)).unionByName(self._scan(pending_folder(self.path)))
+        if not self.exists():
+            if missing_ok:
+                return no_rows(self.spark, self.schema)
+            raise FileNotFoundError(self.path)
+        folders = self._folders()
+        if only is None and all(base == self.path for base, _ in folders.values()):
+            return self._scan([self.path])
+        wanted = folders.keys() if only is None else {str(value) for value in only}
+        paths = defaultdict(list)
+        for base, name in (folders[value] for value in sorted(wanted) if value in folders):
+            paths[base].append(f"{base}/{name}")
+        scans = [self._scan(some, basePath=base) for base, some in paths.items()]
+        return reduce(DataFrame.unionByName, scans) if scans else no_rows(self.spark, self.schema)
 
     def recover(self) -> None:
         """Finish what a stopped writer had committed. Every write begins with this."""
         finish_swap(self.spark, self.path)
 
     def read_partitions(self, values: Collection[Partition]) -> DataFrame:
-        """The rows of some partitions, which need not exist yet; no other file is opened.
-
-        This is how the table's writer reads. It recovers first, so no file moves under the scan.
-        """
+        """How the table's writer reads: the partitions need not exist, and no file moves later."""
         self.recover()
-        return self.read(missing_ok=True).where(self._among(values))
+        return self.read(values, missing_ok=True)
 
     def partitions(self) -> list[str]:
         """The values that the partition folders are named for."""
-        waiting = _partitions_in(self.spark, pending_folder(self.path))
-        return sorted({*_partitions_in(self.spark, self.path), *waiting})
+        return sorted(self._folders())
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that ``rows`` belong in: no more values than the table has folders."""
@@ -86,7 +91,7 @@ class Table:
         """Replace the partitions that ``rows`` fall in, all or none; the others stay untouched.
 
         ``rows`` may be computed from this table. Those of ``partitions`` that get no row are
-        emptied. A stream's ``batch_id`` is committed with the rows, for :meth:`holds_batch`.
+        dropped. A stream's ``batch_id`` is committed with the rows, for :meth:`holds_batch`.
         An unpartitioned table is replaced whole, as a folder of its parent.
         """
         files = Files(self.spark, self.path)
@@ -126,11 +131,18 @@ class Table:
     def _columns(self) -> list[str]:
         return [quoted(name) for name in self.schema.names]
 
-    def _among(self, values: Collection[Partition]) -> Column:
-        return F.col(self.partition_by[0]).cast("string").isin([str(value) for value in values])
+    def _folders(self) -> dict[str, tuple[str, str]]:
+        """Each partition's parent folder and folder name. One that waits hides the stored one."""
+        files = Files(self.spark, self.path)
+        return {
+            unquote(name.partition("=")[2]): (base, name)
+            for base in (self.path, pending_folder(self.path))
+            for name in files.folders(base)
+            if "=" in name
+        }
 
-    def _scan(self, path: str) -> DataFrame:
-        return self.spark.read.load(path, self.format, self.schema).select(self._columns)
+    def _scan(self, paths: list[str], **options: str) -> DataFrame:
+        return self.spark.read.load(paths, self.format, self.schema, **options).select(self._columns)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = rows.select(self._columns)
@@ -172,8 +184,3 @@ def parquet_table(
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
     return spark.range(0).select(nulls).limit(0)
-
-
-def _partitions_in(spark: SparkSession, path: str) -> list[str]:
-    names = Files(spark, path).folders(path)
-    return [unquote(name.partition("=")[2]) for name in names if "=" in name]

@@ -1,12 +1,18 @@
-"""Exact counts of videos, kept current as snapshots arrive."""
+"""Exact counts of videos, kept current as snapshots arrive.
+
+A distinct count cannot simply be added to, so each job keeps a log of sightings beside its counts.
+A batch raises the counts by what the log does not show yet, and is then logged itself. The counts
+are committed with the batch's number and logging twice is harmless, so a replay changes nothing.
+"""
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chartlake import schemas
 from chartlake.functions.times import hour_start, parse_date, utc_date
@@ -18,103 +24,111 @@ from chartlake.sources.scratch import scratch
 from chartlake.sources.streams import run_batches
 from chartlake.sources.tables import parquet_table
 
-_HOUR_COUNTS = schemas.struct_of(
-    hour_start=TIMESTAMP, category=STRING, n_rows=LONG, n_videos=LONG, day=DATE
-)
-_HOUR_SIGHTINGS = schemas.struct_of(
-    hour_start=TIMESTAMP, category=STRING, id=STRING, batch_id=LONG, n_rows=LONG, day=DATE
-)
-_WEEK_COUNTS = schemas.struct_of(as_of=DATE, tag=STRING, counted=LONG)
-_TAG_SIGHTINGS = schemas.struct_of(id=STRING, tags=STRING, partition_dt=DATE)
-
 
-class CategoryHours:
-    """Snapshots and distinct videos per fetch hour and same-day category title.
+class RunningCounts(ABC):
+    """Both tables are partitioned by their first column, a day."""
 
-    Each batch logs how often it saw each video in each hour, under its own number, and the days
-    that it touched are counted anew from that log.
-    """
+    INPUT: list[str]
+    KEYS: StructType
+    MEASURES: list[str]
+    SIGHTINGS: StructType
 
     def __init__(self, spark: SparkSession, root: str):
-        self.counts = parquet_table(spark, f"{root}/counts", _HOUR_COUNTS, "day")
-        self.sightings = parquet_table(spark, f"{root}/sightings", _HOUR_SIGHTINGS, "day")
+        counts = schemas.extended(self.KEYS, **dict.fromkeys(self.MEASURES, LONG))
+        self.counts = parquet_table(spark, f"{root}/counts", counts, counts.names[0])
+        self.sightings = parquet_table(
+            spark, f"{root}/sightings", self.SIGHTINGS, self.SIGHTINGS.names[0]
+        )
         self.checkpoint = f"{root}/checkpoint"
 
     def read(self) -> DataFrame:
-        return self.counts.read(missing_ok=True).drop("day")
+        return self.counts.read(missing_ok=True)
 
-    def follow(self, snapshots: DataFrame, categories: DataFrame, every: str | None = None) -> None:
-        """Take in a stream of snapshots. ``categories`` is a standing table."""
-        needed = snapshots.select("id", "category_id", "fetch_time", "partition_dt")
-        run_batches(needed, partial(self.add, categories), self.checkpoint, every)
+    def follow(self, snapshots: DataFrame, every: str | None = None) -> None:
+        """Take in a stream of snapshots until it has caught up, or ``every`` so often for good."""
+        run_batches(snapshots.select(self.INPUT), self.add, self.checkpoint, every)
 
-    def add(self, categories: DataFrame, batch: DataFrame, batch_id: int) -> None:
-        hour = hour_start("fetch_time").alias("hour_start")
-        per_video = timed_rows(batch).groupBy("id", "category_id", "partition_dt", hour).count()
-        seen = (
-            join_same_day_category(per_video, categories.dropna(subset="title"))
-            .groupBy("hour_start", "category", "id")
-            .agg(F.sum("count").alias("n_rows"))
-            .withColumns({"batch_id": F.lit(batch_id).cast("long"), "day": utc_date("hour_start")})
-        )
+    def add(self, batch: DataFrame, batch_id: int) -> None:
         with scratch(self.counts.spark) as keep:
-            seen = keep(seen)
-            days = self.sightings.partitions_of(seen)
+            seen = keep(self._sightings_in(batch))
+            if not self.counts.holds_batch(batch_id):
+                self.counts.merge(keep(self._gains(seen)), self._summed, batch_id)
             self.sightings.append(seen)
-        # A replayed batch logs the same rows under the same number, and they count once.
-        counts = (
-            self.sightings.read_partitions(days)
-            .groupBy("day", "hour_start", "category", "id", "batch_id")
-            .agg(F.max("n_rows").alias("n_rows"))
-            .groupBy("day", "hour_start", "category")
-            .agg(F.sum("n_rows").alias("n_rows"), F.count_distinct("id").alias("n_videos"))
-        )
-        self.counts.replace(counts)
 
+    @abstractmethod
+    def _sightings_in(self, batch: DataFrame) -> DataFrame:
+        """The batch reduced to rows for the log."""
 
-class WeeklyTagCounts:
-    """For each day ``as_of`` and non-empty tag, the distinct videos of the week ending then.
+    @abstractmethod
+    def _gains(self, seen: DataFrame) -> DataFrame:
+        """What those rows add to the counts, given the log so far."""
 
-    A batch adds 1 for every (video, tag, week) that it is the first to show. To know that, it looks
-    up its own videos in a log of the tag texts seen, within a week of its days.
-    """
+    def _summed(self, counts: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in self.MEASURES]
+        return counts.groupBy(self.KEYS.names).agg(*sums)
 
-    def __init__(self, spark: SparkSession, root: str, days: int = 7):
-        self.counts = parquet_table(spark, f"{root}/counts", _WEEK_COUNTS, "as_of")
-        self.sightings = parquet_table(spark, f"{root}/sightings", _TAG_SIGHTINGS, "partition_dt")
-        self.checkpoint = f"{root}/checkpoint"
-        self.days = days
+
+class CategoryHours(RunningCounts):
+    """Snapshots and distinct videos per fetch hour and same-day title in standing ``categories``."""
+
+    INPUT = ["id", "category_id", "fetch_time", "partition_dt"]
+    KEYS = schemas.struct_of(day=DATE, hour_start=TIMESTAMP, category=STRING)
+    MEASURES = ["n_rows", "n_videos"]
+    SIGHTINGS = schemas.extended(KEYS, id=STRING)
+
+    def __init__(self, spark: SparkSession, root: str, categories: DataFrame):
+        super().__init__(spark, root)
+        self.categories = categories.dropna(subset="title")
 
     def read(self) -> DataFrame:
-        return self.counts.read(missing_ok=True)
+        return super().read().drop("day")
 
-    def follow(self, snapshots: DataFrame, every: str | None = None) -> None:
-        run_batches(snapshots.select("id", "tags", "partition_dt"), self.add, self.checkpoint, every)
+    def _sightings_in(self, batch: DataFrame) -> DataFrame:
+        hour = hour_start("fetch_time").alias("hour_start")
+        return (
+            join_same_day_category(timed_rows(batch), self.categories)
+            .groupBy(hour, "category", "id")
+            .agg(F.count("*").alias("n_rows"))
+            .withColumn("day", utc_date("hour_start"))
+        )
 
-    def add(self, batch: DataFrame, batch_id: int) -> None:
-        texts = batch.select("id", "tags", parse_date().alias("partition_dt")).dropna().distinct()
-        with scratch(self.counts.spark) as keep:
-            texts = keep(texts)
-            # The counts go first: they must be raised against the log as it was before this batch.
-            if not self.counts.holds_batch(batch_id):
-                self.counts.merge(keep(self._gains(texts)), _summed, batch_id)
-            self.sightings.append(texts)
+    def _gains(self, seen: DataFrame) -> DataFrame:
+        sighting = self.SIGHTINGS.names
+        logged = self.sightings.read_partitions(self.sightings.partitions_of(seen))
+        again = logged.join(seen, sighting, "left_semi").distinct().withColumn("old", F.lit(True))
+        return (
+            seen.join(again, sighting, "left")
+            .groupBy(self.KEYS.names)
+            .agg(F.sum("n_rows").alias("n_rows"), F.count_if(F.isnull("old")).alias("n_videos"))
+        )
+
+
+class WeeklyTagCounts(RunningCounts):
+    """For each day ``as_of`` and non-empty tag, the distinct videos of the week ending then."""
 
-    def _gains(self, texts: DataFrame) -> DataFrame:
+    INPUT = ["id", "tags", "partition_dt"]
+    KEYS = schemas.struct_of(as_of=DATE, tag=STRING)
+    MEASURES = ["counted"]
+    SIGHTINGS = schemas.struct_of(partition_dt=DATE, id=STRING, tags=STRING)
+
+    def __init__(self, spark: SparkSession, root: str, days: int = 7):
+        super().__init__(spark, root)
+        self.days = days
+
+    def _sightings_in(self, batch: DataFrame) -> DataFrame:
+        return batch.select(parse_date().alias("partition_dt"), "id", "tags").dropna().distinct()
+
+    def _gains(self, seen: DataFrame) -> DataFrame:
+        """1 for each (video, tag, week) that no logged row within a week of the batch covers."""
         reach = [timedelta(days=n) for n in range(-self.days, self.days + 1)]
-        nearby = {day + step for day in self.sightings.partitions_of(texts) for step in reach}
-        earlier = lookup_join(
-            self.sightings.read_partitions(nearby), texts.select("id").distinct(), "id", "left_semi"
-        )
+        nearby = {day + step for day in self.sightings.partitions_of(seen) for step in reach}
+        logged = self.sightings.read_partitions(nearby)
+        earlier = lookup_join(logged, seen.select("id").distinct(), "id", "left_semi")
         old = self._weeks(earlier).withColumnRenamed("bits", "old")
         first_seen = F.col("bits").bitwiseAND(F.bitwise_not(F.zeroifnull("old")))
-        gained = self._weeks(texts).join(old, ["id", "tag", "block"], "left")
+        gained = self._weeks(seen).join(old, ["id", "tag", "block"], "left")
         return count_per_window(gained.withColumn("bits", first_seen), "tag")
 
     def _weeks(self, texts: DataFrame) -> DataFrame:
         per_text = merge_bits(window_bits(texts, self.days), "id", "tags")
         return merge_bits(explode_tags(per_text, keep_empty=False), "id", "tag")
-
-
-def _summed(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("as_of", "tag").agg(F.sum("counted").alias("counted"))

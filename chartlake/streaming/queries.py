@@ -63,8 +63,9 @@ def stream_weekly_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_category_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshots and videos per fetch hour and category title."""
-    hours = CategoryHours(spark, new_folder(spark, "category-hours"))
-    hours.follow(_snapshots(spark, data_dir), read_export(spark, data_dir, "category_snapshots"))
+    categories = read_export(spark, data_dir, "category_snapshots")
+    hours = CategoryHours(spark, new_folder(spark, "category-hours"), categories)
+    hours.follow(_snapshots(spark, data_dir))
     return hours.read()
 
 

@@ -20,6 +20,14 @@ from chartlake.trends import analysis, rows
 from tests.builders import DAY, jan
 from tests.comparing import data_dir
 
+# A cluster in small: no broadcasts, many partitions, and a few thousand rows make a key hot.
+SPLIT_EARLY = {
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+}
+
 
 def plan_of(df: DataFrame) -> str:
     with redirect_stdout(StringIO()) as text:
@@ -97,21 +105,31 @@ def test_a_key_range_reaches_the_scan_of_the_write_log(exported):
     assert "GreaterThanOrEqual(row_key,2024-01-29_)" in plan
 
 
-def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, configure):
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        }
-    )
+def test_a_hot_key_is_split_even_between_aggregates_by_that_key(spark, configure):
+    configure(SPLIT_EARLY)
     key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id"))
-    facts = spark.range(40_000, numPartitions=8).select(key.alias("key"), F.sha2(F.hex("id"), 256))
+    text = F.sha2(F.hex("id"), 256)
+    facts = spark.range(40_000, numPartitions=8).select(key.alias("key"), text.alias("text"))
     counts = facts.groupBy("key").count()
 
     def is_split(joined: DataFrame) -> bool:
-        assert len(joined.collect()) == 40_000
-        return "skew=true" in plan_of(joined)
+        totals = joined.groupBy("key").agg(F.max("text"), F.max("count"))
+        assert len(totals.collect()) == 20_001
+        return "skew=true" in plan_of(totals)
 
     assert is_split(lookup_join(facts, counts, "key"))
     assert not is_split(facts.join(counts, "key"))
+
+
+def test_a_hot_trend_key_is_split_before_its_cells_are_merged(spark, configure):
+    configure(SPLIT_EARLY)
+    puts = spark.range(20_000, numPartitions=8).selectExpr(
+        "id AS put_id",
+        "if(id % 3 = 0, 'hot', string(id)) AS row_key",
+        "timestamp_seconds(id) AS put_time",
+        "named_struct('date', '', 'tag', '') AS meta",
+        "array(named_struct('label', 'a', 'reading', sha2(hex(id), 256))) AS cells",
+    )
+    merged = rows.describe_rows(puts)
+    assert len(merged.collect()) == 13_334
+    assert re.search(r"Join\(skew=true\) LeftSemi", plan_of(merged))

@@ -99,9 +99,8 @@ def test_weekly_tag_counts(spark, export, feed, tmp_path):
 
 
 def test_category_hours(spark, export, feed, tmp_path):
-    hours = CategoryHours(spark, str(tmp_path))
-    categories = read_export(spark, export, "category_snapshots")
-    feed("video_snapshots", partial(hours.follow, categories=categories))
+    hours = CategoryHours(spark, str(tmp_path), read_export(spark, export, "category_snapshots"))
+    feed("video_snapshots", hours.follow)
     check(hours.read(), export, "stream_category_hours")
 
 

@@ -36,10 +36,11 @@ def test_replace_touches_only_its_partitions_and_keeps_what_it_displaces(spark,
     assert_rows(spark.read.orc(table.path), [(10, "a"), (20, "b"), (4, "d")])
     assert data_files(Path(table.path, "day=d")) == untouched
     assert len(list(Path(table.path).glob("_replaced/*/old/day=*/*.orc"))) == 3
+    assert table.partitions() == ["a", "b", "d"]
     assert table.holds_batch(7) and not table.holds_batch(8)
 
 
-@pytest.mark.parametrize("move", range(1, 10))
+@pytest.mark.parametrize("move", range(1, 9))
 def test_a_stopped_replace_is_all_or_nothing(spark, table, stopping, move):
     with stopping(move):
         double_a_and_b_and_empty_c(table)
@@ -51,6 +52,13 @@ def test_a_stopped_replace_is_all_or_nothing(spark, table, stopping, move):
     assert table.holds_batch(7) == committed
 
 
+def test_reading_some_partitions_does_not_look_at_the_others(table):
+    # Made-up bytes in a place where they would break any listing of the whole table.
+    Path(table.path, "day=d", "other=1").mkdir()
+    Path(table.path, "day=d", "other=1", "broken.orc").write_bytes(b"not ORC")
+    assert_rows(table.read(["a", "absent"]), [(1, "a")])
+
+
 def test_a_failing_write_leaves_nothing_behind(table):
     before = sorted(Path(table.path).iterdir())
     with pytest.raises(Exception, match="no good"):
@@ -61,7 +69,7 @@ def test_a_failing_write_leaves_nothing_behind(table):
 def test_a_missing_input_is_an_error_unless_it_is_expected(spark, tmp_path):
     missing = Table(spark, str(tmp_path / "typo"), SCHEMA, ["day"])
     assert missing.read(missing_ok=True).count() == 0
-    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+    with pytest.raises(FileNotFoundError):
         missing.read()
 
 
