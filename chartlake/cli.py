@@ -9,46 +9,32 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from chartlake import schemas
-from chartlake.functions.values import WATCH_URL
-from chartlake.lake import ingest, upkeep
-from chartlake.lake.latest import LatestVideoState
-from chartlake.lake.migrate import migrate_table
-from chartlake.lake.validate import validate_snapshots
-from chartlake.operators.snapshots import TrailingWindow, days_from
-from chartlake.plans.publish import publish_reports
-from chartlake.plans.queue_tags import backfill_queue, queue_day
-from chartlake.plans.refresh import TrendTables, refresh_trends, requeue_failed, run_night
-from chartlake.reports import backfill
+from chartlake.jobs import JOBS
 from chartlake.session import start_session
-from chartlake.sources import catalog
-from chartlake.sources.queue import TagQueue
-from chartlake.sources.tables import category_table, snapshot_table
-from chartlake.trends.lookup import InterestService, recorded_service
-from chartlake.trends.requests import LookupPolicy
 
 log = logging.getLogger(__name__)
 
-Job = Callable[..., DataFrame | None]
-
-JOBS: dict[str, Job] = {}
-
 # What each option means. Those named in _DAYS are dates that default to yesterday (UTC).
 _HELP = {
     "videos": "folder of the snapshot table",
     "staged": "folder of a delivery of snapshots, laid out like the snapshot table",
     "categories": "folder of the category table",
     "pages": "Parquet folder of landed pages",
+    "landing": "folder in which ORC files of snapshots land and are never rewritten",
+    "puts": "Parquet folder in which puts to the keyed store land",
     "rejects": "folder for rejected pages",
     "queue": "folder of the tag queue",
     "trends": "folder of the answers, series and keyed store",
     "state": "folder of the one-row-per-video table",
+    "reports": "folder that the reports were published to",
+    "report": "name of a report, such as tags_popular",
+    "tags": "tags, joined by semicolons",
+    "every": "interval to keep running at, such as '5 minutes' (default: stop once caught up)",
     "source": "folder to read; it is not changed",
     "output": "folder to write to",
     "quarantine": "folder for failing rows",
@@ -67,183 +53,6 @@ _HELP = {
 _DAYS = ("day", "first", "last")
 
 
-def job(function: Job) -> Job:
-    JOBS[function.__name__.replace("_", "-")] = function
-    return function
-
-
-@job
-def ingest_charts(spark: SparkSession, pages: str, videos: str, rejects: str) -> None:
-    """Append landed chart pages to the snapshot table."""
-    ingest.ingest_chart_pages(_pages(spark, pages), videos, rejects)
-
-
-@job
-def ingest_categories(spark: SparkSession, pages: str, categories: str, rejects: str) -> None:
-    """Append landed category pages to the category table."""
-    ingest.ingest_category_pages(_pages(spark, pages), categories, rejects)
-
-
-@job
-def append(spark: SparkSession, staged: str, videos: str) -> DataFrame:
-    """Add the rows of a delivery that the snapshot table does not have yet."""
-    return ingest.append_new_snapshots(snapshot_table(spark, videos), _snapshots(spark, staged))
-
-
-@job
-def migrate_snapshots(spark: SparkSession, source: str, output: str) -> None:
-    """Rewrite a snapshot lake of old and current files as one current table."""
-    log.info("migrated %d rows", migrate_table(source, snapshot_table(spark, output)))
-
-
-@job
-def register(
-    spark: SparkSession, videos: str, staged: str, categories: str, database: str = "default"
-) -> None:
-    """Declare the tables and the typed view in the catalog, and find new day folders."""
-    catalog.register_table(f"{database}.videos", snapshot_table(spark, videos))
-    catalog.register_table(f"{database}.videos_new", snapshot_table(spark, staged))
-    catalog.register_table(f"{database}.categories", category_table(spark, categories))
-    catalog.register_typed_view(spark, f"{database}.typed_videos", f"{database}.videos")
-
-
-@job
-def inventory(spark: SparkSession, videos: str) -> DataFrame:
-    """Show rows, files and bytes per day of the snapshot table."""
-    return upkeep.partition_inventory(snapshot_table(spark, videos))
-
-
-@job
-def compact(spark: SparkSession, videos: str, first: date, last: date) -> DataFrame:
-    """Rewrite days of the snapshot table without exact repeats and small files."""
-    return upkeep.compact(snapshot_table(spark, videos), days_from(first, last))
-
-
-@job
-def validate(
-    spark: SparkSession,
-    videos: str,
-    categories: str,
-    output: str,
-    quarantine: str,
-    first: date,
-    last: date,
-) -> DataFrame:
-    """Split days of the snapshot table into valid and failing rows."""
-    rows = _snapshots(spark, videos, days_from(first, last))
-    return validate_snapshots(rows, category_table(spark, categories).read(), output, quarantine)
-
-
-@job
-def merge_state(spark: SparkSession, staged: str, state: str) -> None:
-    """Merge snapshots into the table of each video's latest title and counters."""
-    LatestVideoState(spark, state).merge(_snapshots(spark, staged))
-
-
-@job
-def queue_tags(spark: SparkSession, videos: str, queue: str, day: date) -> None:
-    """Queue a day's distinct tags for lookup."""
-    queued = queue_day(_snapshots(spark, videos, [day]), TagQueue(spark, queue), day)
-    log.info("queued %d tags for %s", queued.count(), day)
-
-
-@job
-def backfill_tags(spark: SparkSession, videos: str, queue: str, first: date, last: date) -> None:
-    """Queue the tags of past days that were missed or arrived late."""
-    rows = _snapshots(spark, videos, days_from(first, last))
-    queued = backfill_queue(rows, TagQueue(spark, queue), first, last)
-    log.info("queued %d missing tags", queued.count())
-
-
-@job
-def refresh(
-    spark: SparkSession,
-    queue: str,
-    trends: str,
-    service: str,
-    day: date,
-    pause: float = LookupPolicy.pause_seconds,
-    backoff: float = LookupPolicy.backoff_seconds,
-    retries: int = LookupPolicy.retries,
-) -> None:
-    """Look up every queued tag and store its search interest."""
-    policy = LookupPolicy(retries, backoff, pause)
-    tables = TrendTables(spark, trends)
-    refresh_trends(TagQueue(spark, queue), tables, _service(spark, service), day, policy)
-
-
-@job
-def retry_failed(spark: SparkSession, queue: str, trends: str, first: date, last: date) -> None:
-    """Queue again the tags whose lookups failed."""
-    days = days_from(first, last)
-    queued = requeue_failed(TagQueue(spark, queue), TrendTables(spark, trends), days)
-    log.info("queued %d tags again", queued.count())
-
-
-@job
-def nightly(
-    spark: SparkSession,
-    videos: str,
-    queue: str,
-    trends: str,
-    service: str,
-    day: date,
-    pause: float = LookupPolicy.pause_seconds,
-    backoff: float = LookupPolicy.backoff_seconds,
-    retries: int = LookupPolicy.retries,
-) -> None:
-    """Queue a day's tags, look them up and merge the series into the store."""
-    keys = run_night(
-        _snapshots(spark, videos, [day]),
-        TagQueue(spark, queue),
-        TrendTables(spark, trends),
-        _service(spark, service),
-        day,
-        LookupPolicy(retries, backoff, pause),
-    )
-    log.info("the store holds %d series for %s", keys.count(), day)
-
-
-@job
-def publish(
-    spark: SparkSession,
-    videos: str,
-    categories: str,
-    trends: str,
-    output: str,
-    day: date,
-    url_prefix: str = WATCH_URL,
-) -> DataFrame:
-    """Save the nine weekly reports of a day and show their manifest."""
-    return publish_reports(
-        _snapshots(spark, videos),
-        category_table(spark, categories).read(),
-        TrendTables(spark, trends).store.rows(),
-        TrailingWindow(day),
-        output,
-        url_prefix,
-    )
-
-
-@job
-def backfill_reports(
-    spark: SparkSession, videos: str, output: str, first: date, last: date
-) -> None:
-    """Recompute the top tags and the most charted videos for a range of report days."""
-    reports = {"top_tags": backfill.top_tags_by_day, "popular": backfill.popular_videos_by_day}
-    for name, report in reports.items():
-        rows = report(_snapshots(spark, videos), first, last)
-        backfill.save_by_day(rows, f"{output}/{name}", first, last)
-
-
-@job
-def query(spark: SparkSession, name: str, export: str, output: str = "") -> DataFrame | None:
-    """Run a query over an export. Its rows are written as Parquet, or else the first are shown."""
-    package, _, function = name.partition(".")
-    result = pkgutil.resolve_name(f"chartlake.{package}.queries:{function}")(spark, export)
-    return result.write.parquet(output) if output else result
-
-
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="chartlake", description="Jobs over the chart history.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
@@ -278,17 +87,3 @@ def main(argv: Sequence[str] | None = None) -> int:
         log.exception("%s failed", name)
         return 1
     return 0
-
-
-def _snapshots(spark: SparkSession, path: str, days: list[date] | None = None) -> DataFrame:
-    return snapshot_table(spark, path).read(days)
-
-
-def _pages(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(schemas.LANDED_PAGES).parquet(path)
-
-
-def _service(spark: SparkSession, name: str) -> InterestService:
-    if "/" in name:
-        return recorded_service(spark.read.schema(schemas.INTEREST_RESPONSES).parquet(name))
-    return pkgutil.resolve_name(name)

@@ -42,13 +42,14 @@ def normalize_columns(df: DataFrame, schema: StructType = schemas.VIDEO_SNAPSHOT
 def migrate_table(source_path: str, target: Table) -> int:
     """Rewrite the ORC table at ``source_path``, in either layout or both, as ``target``.
 
-    It takes one scan and one write, and the source is only read. A rerun replaces what an earlier
-    one wrote. The result is read back and counted against the source; returns that count.
+    It takes one scan and one write, with no shuffle, as the rows lie by day already. The source is
+    only read, and a rerun replaces what an earlier one wrote. The result is read back and counted
+    against the source; returns that count.
     """
     require_apart(target.spark, source_path, target.path)
     source = Table(target.spark, source_path, both_layouts(target.schema), target.partition_by)
     rows = normalize_columns(source.read(), target.schema)
-    target.replace(rows)
+    target.without_rebalance().replace(rows)
     expected, found = rows.count(), target.read().count()
     if found != expected:
         raise MigrationError(f"{source_path} has {expected} rows, but {target.path} has {found}")

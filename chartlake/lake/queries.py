@@ -79,7 +79,8 @@ def register_chart_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def typed_video_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshots as the typed view shows them."""
     database = _new_database(spark)
-    exported = parquet_table(spark, export_path(data_dir, "video_snapshots"), schemas.VIDEO_SNAPSHOTS)
+    path = export_path(data_dir, "video_snapshots")
+    exported = parquet_table(spark, path, schemas.VIDEO_SNAPSHOTS)
     catalog.register_table(f"{database}.videos", exported)
     catalog.register_typed_view(spark, f"{database}.typed_videos", f"{database}.videos")
     return spark.table(f"{database}.typed_videos")
@@ -108,7 +109,7 @@ def list_partition_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_day_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's rows before and after its exact repeats are compacted away."""
-    return upkeep.compact(import_snapshots(spark, data_dir))
+    return upkeep.compact(import_snapshots(spark, data_dir, rebalance=False))
 
 
 def validate_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,37 +1,32 @@
-"""Topics in the words of the videos' tags, by latent Dirichlet allocation."""
+"""Topics in the words of the videos' tags, by non-negative matrix factorisation."""
 
 from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.functions.tags import words
+from chartlake.operators.factors import factor_sums, factorize
 from chartlake.operators.joins import lookup_join
 from chartlake.operators.ranking import top_k_per_group
 from chartlake.reports.tags import STOP_WORDS
 from chartlake.sources.scratch import Keep, materialize, scratch
 
-# Words are hashed to at most this many features. Every word counts, yet the model's size is fixed.
-_MAX_FEATURES = 2**16
-
 
 def discover_topics(
     videos: DataFrame,
     k: int = 10,
     words_per_topic: int = 10,
-    passes: int = 10,
+    passes: int = 6,
     stop_words: Collection[str] = STOP_WORDS,
     seed: int = 1,
 ) -> DataFrame:
     """Each video's ``share`` of each ``topic``, beside the topic's ``leading_words``.
 
     A video is the set of words in the tags of all its rows. Its shares sum to 1, and are equal if
-    it has no words.
+    none of its words belongs to a topic.
     """
     with scratch(videos.sparkSession) as keep:
         texts = videos.select("id", "tags").distinct()
@@ -40,48 +35,53 @@ def discover_topics(
             .where(~F.col("word").isin(list(stop_words)))
             .distinct()
         )
-        mixes = keep(_topic_mixes(uses, k, passes, seed, keep))
-        leading = _leading_words(uses, mixes, words_per_topic)
+        by_video, by_word = factorize(keep(_word_weights(uses, keep)), k, passes, seed, keep)
         even = F.array_repeat(F.lit(1 / k), k)
         shares = (
             videos.select("id")
             .distinct()
-            .join(mixes, "id", "left")
+            .join(_topic_mixes(by_video, by_word, k), "id", "left")
             .select("id", F.posexplode(F.coalesce("mix", even)).alias("topic", "share"))
         )
         # The broadcast side has one row per topic.
-        described = shares.join(F.broadcast(leading), "topic", "left")
+        leading = F.broadcast(_leading_words(by_word, words_per_topic))
+        described = shares.join(leading, "topic", "left")
         return materialize(described.select("id", "topic", "share", "leading_words"))
 
 
-def _topic_mixes(uses: DataFrame, k: int, passes: int, seed: int, keep: Keep) -> DataFrame:
-    """``id`` and ``mix``, its share of each topic."""
-    vocabulary = uses.agg(F.approx_count_distinct("word")).first()[0]
-    if vocabulary == 0:
-        return uses.select("id", F.array().cast("array<double>").alias("mix"))
-    features = min(2 ** (2 * vocabulary).bit_length(), _MAX_FEATURES)
-    # Gathering slots rather than words bounds even the wordiest video by the number of features.
-    slots = uses.select("id", F.pmod(F.xxhash64("word"), F.lit(features)).alias("slot"))
-    documents = keep(slots.groupBy("id").agg(F.collect_set("slot").alias("slots")))
-    vectors = HashingTF(numFeatures=features, inputCol="slots", outputCol="features").transform(
-        documents
+def _word_weights(uses: DataFrame, keep: Keep) -> DataFrame:
+    """``id``, ``word`` and ``value``: rare words weigh more, and every video weighs the same.
+
+    A word of a single video ties it to no other, so it has no part in any topic.
+    """
+    n_videos = uses.select("id").distinct().count()
+    shared = uses.groupBy("word").count().where(F.col("count") > 1)
+    rarity = keep(shared.select("word", F.log1p(n_videos / F.col("count")).alias("rarity")))
+    rated = lookup_join(uses, rarity, "word")
+    lengths = rated.groupBy("id").agg(F.sqrt(F.sum(F.pow("rarity", 2))).alias("length"))
+    return lookup_join(rated, lengths, "id").select(
+        "id", "word", (F.col("rarity") / F.col("length")).alias("value")
     )
-    model = LDA(
-        k=k, maxIter=passes, seed=seed, subsamplingRate=1.0, learningOffset=1.0
-    ).fit(vectors)
-    return model.transform(vectors).select("id", vector_to_array("topicDistribution").alias("mix"))
 
 
-def _leading_words(uses: DataFrame, mixes: DataFrame, n: int) -> DataFrame:
-    """Per topic, the words that are both common in it and peculiar to it."""
-    per_topic = (
-        lookup_join(uses, mixes, "id")
-        .select("word", F.posexplode("mix").alias("topic", "share"))
-        .groupBy("word", "topic")
-        .agg((F.sum("share") * F.avg("share")).alias("relevance"))
+def _topic_mixes(by_video: DataFrame, by_word: DataFrame, k: int) -> DataFrame:
+    """``id`` and ``mix``: how much of the video's word weight each topic accounts for."""
+    topic_weights = by_word.agg(factor_sums(F.lit(1), k)).scalar()
+    parts = by_video.withColumn("topic_weights", topic_weights).select(
+        "id", F.zip_with("factors", "topic_weights", lambda a, b: a * b).alias("parts")
     )
     return (
-        top_k_per_group(per_topic, ["topic"], "relevance", n, "word")
+        parts.withColumn("whole", F.aggregate("parts", F.lit(0.0), lambda a, b: a + b))
+        .where(F.col("whole") > 0)
+        .select("id", F.transform("parts", lambda part: part / F.col("whole")).alias("mix"))
+    )
+
+
+def _leading_words(by_word: DataFrame, n: int) -> DataFrame:
+    weights = by_word.select("word", F.posexplode("factors").alias("topic", "weight"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))
+    return (
+        top_k_per_group(weights.where(F.col("weight") > 0), ["topic"], "weight", n, "word")
         .groupBy("topic")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("leading_words"))
+        .agg(in_order["word"].alias("leading_words"))
     )

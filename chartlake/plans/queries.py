@@ -10,17 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from chartlake.operators.snapshots import TrailingWindow
 from chartlake.plans.publish import publish_reports
 from chartlake.plans.queue_tags import backfill_queue, queue_day
-from chartlake.plans.refresh import TrendTables, refresh_trends, run_night
+from chartlake.plans.refresh import TrendTables, refresh_trends, requeue_failed, run_night
 from chartlake.sources.exports import REPORT_DAY, import_queue, import_snapshots, read_export
 from chartlake.sources.queue import TagQueue
 from chartlake.sources.scratch import new_folder
-from chartlake.trends.lookup import NO_WAITS, InterestService, recorded_service
+from chartlake.trends.lookup import NO_WAITS, InterestService, enrich_with_trends, recorded_service
 
 
 def daily_unique_tags(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
     """One day's distinct tags, as queued."""
     queue = TagQueue(spark, new_folder(spark, "queue"))
-    return queue_day(import_snapshots(spark, data_dir).read([day]), queue, day)
+    return queue_day(import_snapshots(spark, data_dir, day).read([day]), queue, day)
 
 
 def backfill_tag_queue(
@@ -43,7 +43,9 @@ def quarantine_queue_items(
     return queue.quarantined()
 
 
-def refresh_tag_trends(spark: SparkSession, data_dir: str, run_date: date = REPORT_DAY) -> DataFrame:
+def refresh_tag_trends(
+    spark: SparkSession, data_dir: str, run_date: date = REPORT_DAY
+) -> DataFrame:
     """The hourly series that draining the queue stores."""
     tables = TrendTables(spark, new_folder(spark, "trends"))
     queue = import_queue(spark, data_dir)
@@ -51,6 +53,15 @@ def refresh_tag_trends(spark: SparkSession, data_dir: str, run_date: date = REPO
     return tables.series.read(missing_ok=True)
 
 
+def requeue_failed_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The queued tags that the service did not answer, as queued again for another night."""
+    tables = TrendTables(spark, new_folder(spark, "trends"))
+    queued = read_export(spark, data_dir, "tag_queue")
+    tables.answers.append(enrich_with_trends(queued, _service(spark, data_dir), NO_WAITS))
+    days = [date.fromisoformat(day) for day in tables.answers.partitions()]
+    return requeue_failed(TagQueue(spark, new_folder(spark, "queue")), tables, days)
+
+
 def nightly_tag_trends_run(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
     """What one night adds to each of the day's keys in the existing store."""
     tables = TrendTables(spark, new_folder(spark, "trends"))

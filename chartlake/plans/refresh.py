@@ -33,17 +33,28 @@ class TrendTables:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.answers = parquet_table(spark, f"{root}/answers", ANSWERS, "partition_dt")
-        # The series are unfolded from answers that are spread already; no need to shuffle the hours.
-        self.series = parquet_table(spark, f"{root}/series", SERIES, "as_of", rebalance=False)
+        # Both tables are written by the tasks that already hold the hours, without a shuffle.
+        answers = parquet_table(spark, f"{root}/answers", ANSWERS, "partition_dt")
+        self.answers = answers.without_rebalance()
+        self.series = parquet_table(spark, f"{root}/series", SERIES, "as_of").without_rebalance()
         self.store = TrendStore(spark, f"{root}/store")
 
-    def best_answers(self, days: list[date]) -> DataFrame:
-        """``partition_dt``, ``tag`` and ``points`` of each tag ever looked up for these days."""
+    def answered(self, days: list[date]) -> DataFrame:
+        """``partition_dt``, ``tag`` and ``points`` of the tags that the service has answered.
+
+        Such a tag is never asked for again for that day, so it has exactly one row.
+        """
+        logged = self.answers.read_partitions(days)
+        return logged.where(F.col("outcome").isin(_ANSWERED)).select(*_PAIR, "points")
+
+    def unanswered(self, days: list[date]) -> DataFrame:
+        """``partition_dt`` and ``tag`` of the tags whose every lookup has failed."""
         return (
             self.answers.read_partitions(days)
             .groupBy(_PAIR)
-            .agg(F.max(F.when(F.col("outcome") == "ok", F.col("points"))).alias("points"))
+            .agg(F.bool_or(F.col("outcome").isin(_ANSWERED)).alias("answered"))
+            .where(~F.col("answered"))
+            .select(_PAIR)
         )
 
 
@@ -58,20 +69,20 @@ def store_trends(
     with scratch(spark) as keep:
         pairs = keep(tags.select(_PAIR).distinct())
         days = tables.answers.partitions_of(pairs)
-        answered = tables.answers.read_partitions(days).where(F.col("outcome").isin(_ANSWERED))
-        unanswered = pairs.join(answered, _PAIR, "left_anti")
-        tables.answers.append(enrich_with_trends(unanswered, service, policy))
+        unasked = pairs.join(tables.answered(days), _PAIR, "left_anti")
+        tables.answers.append(enrich_with_trends(unasked, service, policy))
 
-        answers = tables.best_answers(days)
+        answered = tables.answered(days)
+        looked_up = answered.unionByName(tables.unanswered(days), allowMissingColumns=True)
         # Every tag that cleans to a touched key competes for it, whichever item it came in.
         key = trend_row_key("partition_dt", "tag").alias("row_key")
         touched = pairs.select(key).distinct()
-        packed = pack_trend_rows(lookup_join(answers.select("*", key), touched, "row_key", "left_semi"))
+        rivals = lookup_join(answered.select("*", key), touched, "row_key", "left_semi")
         run_together(
             spark,
             [
-                partial(tables.series.replace, align_to_period(answers)),
-                partial(tables.store.put, packed, [str(day) for day in days]),
+                partial(tables.series.replace, align_to_period(looked_up)),
+                partial(tables.store.put, pack_trend_rows(rivals), [str(day) for day in days]),
             ],
         )
 
@@ -89,13 +100,7 @@ def refresh_trends(
 
 def requeue_failed(queue: TagQueue, tables: TrendTables, days: list[date]) -> DataFrame:
     """Queue again the tags of these days that the service has never answered; returns them."""
-    failed = (
-        tables.answers.read_partitions(days)
-        .groupBy(_PAIR)
-        .agg(F.bool_or(F.col("outcome").isin(_ANSWERED)).alias("answered"))
-        .where(~F.col("answered"))
-    )
-    return queue.add(failed, "retry")
+    return queue.add(tables.unanswered(days), "retry")
 
 
 def run_night(
@@ -113,7 +118,7 @@ def run_night(
     """
     queue_day(videos, queue, day)
     refresh_trends(queue, tables, service, day, policy)
-    written = pack_trend_rows(tables.best_answers([day])).select(
+    written = pack_trend_rows(tables.answered([day])).select(
         "row_key", "source_tag", F.array_size("cells").alias("new_cells")
     )
     held = tables.store.table.read_partitions([day]).select(

@@ -15,6 +15,7 @@ from chartlake.operators.ranking import top_k_per_group
 from chartlake.operators.snapshots import between_days, days_from, explode_tags
 from chartlake.operators.trailing import count_per_window, merge_bits, window_bits
 from chartlake.reports.videos import with_usable_title
+from chartlake.sources.scratch import materialize
 from chartlake.sources.tables import parquet_table
 
 
@@ -46,10 +47,12 @@ def popular_videos_by_day(
         .groupBy("as_of", "id")
         .agg(F.sum("count").alias("counted"))
     )
-    leaders = top_k_per_group(counts, ["as_of"], "counted", k, "id")
-    titles = with_usable_title(rows).select("id", "day", "title").distinct()
+    # The broadcast side has k rows for each report day.
+    leaders = F.broadcast(materialize(top_k_per_group(counts, ["as_of"], "counted", k, "id")))
+    titles = with_usable_title(rows).join(leaders, "id", "left_semi").select("id", "day", "title")
     return (
-        titles.join(F.broadcast(leaders), "id")
+        titles.distinct()
+        .join(leaders, "id")
         .where(age_in_days("as_of", "day").between(0, days))
         .select("as_of", "id", "title", "place", "counted")
         .distinct()

@@ -17,18 +17,24 @@ from chartlake.sources.scratch import materialize, new_folder
 BACKFILL_FROM = REPORT_DAY - timedelta(weeks=3)
 
 
-def popular_videos(spark: SparkSession, data_dir: str, week: TrailingWindow = REPORT_WEEK) -> DataFrame:
+def popular_videos(
+    spark: SparkSession, data_dir: str, week: TrailingWindow = REPORT_WEEK
+) -> DataFrame:
     """The ten videos that appeared most often on the chart, with titles and links."""
     report = videos.popular_videos(_snapshots(spark, data_dir), week)
     return _saved(report, week, "popular_movies").orderBy(highest_first("counted", "id", "title"))
 
 
-def tag_cloud_text(spark: SparkSession, data_dir: str, week: TrailingWindow = REPORT_WEEK) -> DataFrame:
+def tag_cloud_text(
+    spark: SparkSession, data_dir: str, week: TrailingWindow = REPORT_WEEK
+) -> DataFrame:
     """The text of each snapshot's tags, which feeds the word cloud."""
     return _saved(tags.tag_cloud_text(_snapshots(spark, data_dir), week), week, "tags_wc")
 
 
-def tag_word_weights(spark: SparkSession, data_dir: str, week: TrailingWindow = REPORT_WEEK) -> DataFrame:
+def tag_word_weights(
+    spark: SparkSession, data_dir: str, week: TrailingWindow = REPORT_WEEK
+) -> DataFrame:
     """The words of the week's tags and how often each occurs."""
     return tags.tag_word_weights(_snapshots(spark, data_dir), week)
 
@@ -40,7 +46,9 @@ def tag_cloud_words(
     return tags.cloud_words(tag_word_weights(spark, data_dir, week))
 
 
-def weekly_tag_stats(spark: SparkSession, data_dir: str, week: TrailingWindow = REPORT_WEEK) -> DataFrame:
+def weekly_tag_stats(
+    spark: SparkSession, data_dir: str, week: TrailingWindow = REPORT_WEEK
+) -> DataFrame:
     """Every tag of the week with its number of videos and the last day it was seen."""
     return tags.tag_stats(_snapshots(spark, data_dir), week)
 
@@ -51,14 +59,18 @@ def top_tags(spark: SparkSession, data_dir: str, week: TrailingWindow = REPORT_W
     return _saved(report, week, "tags_popular").orderBy(highest_first("counted", "tag"))
 
 
-def top_tag_trends(spark: SparkSession, data_dir: str, week: TrailingWindow = REPORT_WEEK) -> DataFrame:
+def top_tag_trends(
+    spark: SparkSession, data_dir: str, week: TrailingWindow = REPORT_WEEK
+) -> DataFrame:
     """The hourly search interest of the three top tags."""
     stats = weekly_tag_stats(spark, data_dir, week)
     report = tags.top_tag_trends(stats, read_export(spark, data_dir, "trend_puts"), week)
     return _saved(report, week, "tags_trends")
 
 
-def tags_per_video(spark: SparkSession, data_dir: str, week: TrailingWindow = REPORT_WEEK) -> DataFrame:
+def tags_per_video(
+    spark: SparkSession, data_dir: str, week: TrailingWindow = REPORT_WEEK
+) -> DataFrame:
     """How many tags each video carries."""
     return _saved(tags.tags_per_video(_snapshots(spark, data_dir), week), week, "tags_usage")
 
@@ -78,12 +90,16 @@ def category_popularity(
     return _saved(report, week, "categories").orderBy(highest_first("number_of_videos", "category"))
 
 
-def top_viewed_series(spark: SparkSession, data_dir: str, week: TrailingWindow = REPORT_WEEK) -> DataFrame:
+def top_viewed_series(
+    spark: SparkSession, data_dir: str, week: TrailingWindow = REPORT_WEEK
+) -> DataFrame:
     """The week's view counts of the five most viewed videos of all time."""
     return _leader_series(spark, data_dir, week, "view_count", videos.viewed_series, "viewes")
 
 
-def top_liked_series(spark: SparkSession, data_dir: str, week: TrailingWindow = REPORT_WEEK) -> DataFrame:
+def top_liked_series(
+    spark: SparkSession, data_dir: str, week: TrailingWindow = REPORT_WEEK
+) -> DataFrame:
     """The week's like counts of the five most liked videos of all time."""
     return _leader_series(spark, data_dir, week, "like_count", videos.liked_series, "likes")
 
@@ -97,6 +113,15 @@ def top_commented_series(
     )
 
 
+def leader_chart_points(
+    spark: SparkSession, data_dir: str, week: TrailingWindow = REPORT_WEEK
+) -> DataFrame:
+    """The hourly points that the line charts of views, likes and comments draw."""
+    snapshots = _snapshots(spark, data_dir)
+    leaders = materialize(videos.counter_leaders(snapshots, week))
+    return videos.chart_points(snapshots, week, leaders)
+
+
 def video_peak_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every video of all history with its appearances and peaks, ranked by views."""
     return videos.video_peaks(_snapshots(spark, data_dir))

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.functions.times import parse_timestamp
+from chartlake.functions.times import hour_start, parse_timestamp
 from chartlake.functions.values import WATCH_URL, video_url
 from chartlake.operators.joins import lookup_join
 from chartlake.operators.ranking import highest_first, number_rows, top_k, top_k_per_group
@@ -86,6 +87,35 @@ def commented_series(videos: DataFrame, window: TrailingWindow, leaders: DataFra
     return _counter_series(videos, window, leaders.dropna(subset="title"), "comment_count")
 
 
+def chart_points(videos: DataFrame, window: TrailingWindow, leaders: DataFrame) -> DataFrame:
+    """The three leader series reduced to a point per ``counter``, ``title`` and ``hour``.
+
+    The series hold a row per fetch, far more than a line chart can draw. A point has the number of
+    its readings and their lowest, mean and highest value.
+    """
+    series = zip(COUNTERS, (viewed_series, liked_series, commented_series), strict=True)
+    readings = [
+        report(videos, window, leaders).select(
+            F.lit(counter).alias("counter"),
+            "title",
+            hour_start("fetch_time").alias("hour"),
+            F.col(counter).alias("reading"),
+        )
+        for counter, report in series
+    ]
+    return (
+        reduce(DataFrame.unionByName, readings)
+        .dropna()
+        .groupBy("counter", "title", "hour")
+        .agg(
+            F.count("*").alias("n_readings"),
+            F.min("reading").alias("low"),
+            F.avg("reading").alias("mean"),
+            F.max("reading").alias("high"),
+        )
+    )
+
+
 def _counter_series(
     videos: DataFrame, window: TrailingWindow, leaders: DataFrame, counter: str
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from chartlake import schemas
-from chartlake.operators.snapshots import TrailingWindow
+from chartlake.operators.snapshots import TrailingWindow, between_days
 from chartlake.sources.files import Files
 from chartlake.sources.queue import TagQueue
 from chartlake.sources.scratch import new_folder
@@ -54,10 +54,16 @@ def stream_export(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return watch_folder(spark, pattern, EXPORTED_TABLES[table], "parquet")
 
 
-def import_snapshots(spark: SparkSession, data_dir: str, table: str = "video_snapshots") -> Table:
-    """Store exported snapshots, unchanged, as a new day-partitioned ORC table."""
-    stored = snapshot_table(spark, new_folder(spark, table))
-    stored.append(read_export(spark, data_dir, table))
+def import_snapshots(
+    spark: SparkSession, data_dir: str, day: date | None = None, rebalance: bool = True
+) -> Table:
+    """Store the exported history, or one day of it, unchanged as a new day-partitioned ORC table.
+
+    Without ``rebalance`` every task leaves a file in each of its days, as separate appends do.
+    """
+    stored = snapshot_table(spark, new_folder(spark, "videos"))
+    rows = between_days(read_export(spark, data_dir, "video_snapshots"), day, day)
+    (stored if rebalance else stored.without_rebalance()).append(rows)
     return stored
 
 

@@ -17,6 +17,11 @@ def report_path(as_of: date, name: str) -> str:
     return f"{as_of:%Y%m%d}/{name}.orc"
 
 
+def read_report(spark: SparkSession, root: str, as_of: date, name: str) -> DataFrame:
+    """A saved report, under the schema that its own files state."""
+    return spark.read.orc(f"{root}/{report_path(as_of, name)}")
+
+
 def write_reports(
     spark: SparkSession, reports: Mapping[str, DataFrame], root: str, as_of: date
 ) -> dict[str, DataFrame]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import reduce
 from urllib.parse import unquote
@@ -29,7 +29,7 @@ class Table:
 
     The first column of ``partition_by`` is the unit that :meth:`replace` and :meth:`merge` rewrite.
     Files are sorted by ``sort_by``, so that their statistics let a search skip most of them.
-    With ``rebalance`` a write gives a small partition one file and splits a hot one over many tasks.
+    With ``rebalance`` a write gives a small partition one file and splits a hot one over many.
     """
 
     spark: SparkSession
@@ -41,10 +41,16 @@ class Table:
     compression: str = "none"
     rebalance: bool = True
 
+    def without_rebalance(self) -> Table:
+        """The same table, but each task writes the rows that it holds, without a shuffle."""
+        return replace(self, rebalance=False)
+
     def exists(self) -> bool:
         return Files(self.spark, self.path).exists(self.path)
 
-    def read(self, only: Collection[Partition] | None = None, missing_ok: bool = False) -> DataFrame:
+    def read(
+        self, only: Collection[Partition] | None = None, missing_ok: bool = False
+    ) -> DataFrame:
         """All rows, or ``only`` some partitions' without so much as listing the others.
 
         A column that a file lacks is null. Partitions that a stopped writer committed but did not
@@ -142,7 +148,8 @@ class Table:
         }
 
     def _scan(self, paths: list[str], **options: str) -> DataFrame:
-        return self.spark.read.load(paths, self.format, self.schema, **options).select(self._columns)
+        rows = self.spark.read.load(paths, self.format, self.schema, **options)
+        return rows.select(self._columns)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = rows.select(self._columns)
@@ -174,11 +181,10 @@ def parquet_table(
     schema: StructType,
     partition: str | None = None,
     sort_by: Sequence[str] = (),
-    rebalance: bool = True,
 ) -> Table:
     """Compressed Parquet, for everything that the jobs derive."""
     partition_by = [partition] if partition else []
-    return Table(spark, path, schema, partition_by, sort_by, "parquet", "zstd", rebalance)
+    return Table(spark, path, schema, partition_by, sort_by, "parquet", "zstd")
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -8,6 +8,7 @@ are committed with the batch's number and logging twice is harmless, so a replay
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,24 +70,29 @@ class RunningCounts(ABC):
 
 
 class CategoryHours(RunningCounts):
-    """Snapshots and distinct videos per fetch hour and same-day title in standing ``categories``."""
+    """Snapshots and distinct videos per fetch hour and same-day category title.
+
+    ``read_categories`` is called for every batch, so a stream that runs for days sees each day's
+    category list. That list must be stored before the day's snapshots arrive.
+    """
 
     INPUT = ["id", "category_id", "fetch_time", "partition_dt"]
     KEYS = schemas.struct_of(day=DATE, hour_start=TIMESTAMP, category=STRING)
     MEASURES = ["n_rows", "n_videos"]
     SIGHTINGS = schemas.extended(KEYS, id=STRING)
 
-    def __init__(self, spark: SparkSession, root: str, categories: DataFrame):
+    def __init__(self, spark: SparkSession, root: str, read_categories: Callable[[], DataFrame]):
         super().__init__(spark, root)
-        self.categories = categories.dropna(subset="title")
+        self.read_categories = read_categories
 
     def read(self) -> DataFrame:
         return super().read().drop("day")
 
     def _sightings_in(self, batch: DataFrame) -> DataFrame:
         hour = hour_start("fetch_time").alias("hour_start")
+        titled = self.read_categories().dropna(subset="title")
         return (
-            join_same_day_category(timed_rows(batch), self.categories)
+            join_same_day_category(timed_rows(batch), titled)
             .groupBy(hour, "category", "id")
             .agg(F.count("*").alias("n_rows"))
             .withColumn("day", utc_date("hour_start"))

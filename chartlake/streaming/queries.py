@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,7 +64,7 @@ def stream_weekly_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_category_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshots and videos per fetch hour and category title."""
-    categories = read_export(spark, data_dir, "category_snapshots")
+    categories = partial(read_export, spark, data_dir, "category_snapshots")
     hours = CategoryHours(spark, new_folder(spark, "category-hours"), categories)
     hours.follow(_snapshots(spark, data_dir))
     return hours.read()

@@ -6,7 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -56,10 +56,18 @@ def recorded_service(responses: DataFrame) -> InterestService:
     """A service that replays a table of recorded tries, for reruns that must spend no quota."""
 
     def attach(requests: DataFrame, policy: LookupPolicy) -> DataFrame:
-        recording = _first_successes(responses, policy.attempts).select(
-            "tag", "timeframe", F.struct("answer.attempt", "answer.points").alias("context")
+        # There is one timeframe for each day that is asked about.
+        timeframes = F.broadcast(requests.select("timeframe").distinct())
+        tries = _tries(responses, policy.attempts).join(timeframes, "timeframe", "left_semi")
+        recording = F.when(F.count("response_id") > 0, F.struct(_first_success().alias("answer")))
+        # Requests and tries meet in one grouping. A join would shuffle the points a second time,
+        # or broadcast them on the strength of their small size on disk.
+        return (
+            requests.unionByName(tries, allowMissingColumns=True)
+            .groupBy("tag", "timeframe")
+            .agg(F.max("partition_dt").alias("partition_dt"), recording.alias("context"))
+            .dropna(subset="partition_dt")
         )
-        return requests.join(recording, ["tag", "timeframe"], "left")
 
     return InterestService(replay, attach)
 
@@ -67,8 +75,10 @@ def recorded_service(responses: DataFrame) -> InterestService:
 def recorded_answers(responses: DataFrame, attempts: int = LookupPolicy().attempts) -> DataFrame:
     """``partition_dt``, ``tag`` and ``points`` of every weekly request that a recording answers."""
     return (
-        _first_successes(responses, attempts)
-        .select(period_day("timeframe").alias("partition_dt"), "tag", "answer.points")
+        _tries(responses, attempts)
+        .where(F.col("status") == _SUCCESS_STATUS)
+        .groupBy(period_day("timeframe").alias("partition_dt"), "tag")
+        .agg(_first_success()["points"].alias("points"))
         .dropna()
     )
 
@@ -103,9 +113,9 @@ def enrich_with_trends(
     if service.attach:
         requests = service.attach(requests, policy)
     # Without a pause to keep, nothing limits the number of tasks that ask at once.
-    tasks = policy.lanes if policy.pause_seconds else tags.sparkSession.sparkContext.defaultParallelism
-    spread = requests.repartition(tasks, "partition_dt", "tag")
-    return spread.mapInArrow(partial(ask_all, service.fetch, policy), ANSWERS)
+    if policy.pause_seconds:
+        requests = requests.repartition(policy.lanes, "partition_dt", "tag")
+    return requests.mapInArrow(partial(ask_all, service.fetch, policy), ANSWERS)
 
 
 def lookup_outcomes(answers: DataFrame) -> DataFrame:
@@ -143,11 +153,11 @@ def retry_yield(responses: DataFrame) -> DataFrame:
     return tries.join(wins, "attempt", "left").fillna({"won": 0})
 
 
-def _first_successes(responses: DataFrame, attempts: int) -> DataFrame:
-    """Per tag and timeframe that was tried, its earliest logged success, or null."""
+def _tries(responses: DataFrame, attempts: int) -> DataFrame:
+    return responses.where(F.col("attempt") <= attempts).withColumnRenamed("keyword", "tag")
+
+
+def _first_success() -> Column:
+    """Of a request's tries, ``attempt`` and ``points`` of the earliest logged success, or null."""
     logged = F.when(F.col("status") == _SUCCESS_STATUS, F.col("response_id"))
-    return (
-        responses.where(F.col("attempt") <= attempts)
-        .groupBy(F.col("keyword").alias("tag"), "timeframe")
-        .agg(F.min_by(F.struct("attempt", "points"), logged).alias("answer"))
-    )
+    return F.min_by(F.struct("attempt", "points"), logged)

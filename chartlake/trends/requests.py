@@ -122,10 +122,10 @@ def replay(request: Request) -> pa.Array | None:
     """Answer from the recording in the request's context, on the try that succeeded then."""
     if not request.context.is_valid:
         raise Unanswered(request.tag)
-    succeeded_on = request.context["attempt"].as_py()
-    if succeeded_on is None or request.attempt < succeeded_on:
+    answer = request.context["answer"]
+    if not answer.is_valid or request.attempt < answer["attempt"].as_py():
         raise ConnectionError(f"try {request.attempt} was refused")
-    return request.context["points"].values
+    return answer["points"].values
 
 
 def _checked(points: Sequence | pa.Array | None) -> pa.Array:

@@ -24,7 +24,7 @@ from chartlake.operators.joins import lookup_join
 _VERSION = schemas.struct_of(put_time=schemas.TIMESTAMP, put_id=schemas.LONG)
 
 # A row as the store holds it. versions[i] names the put that wrote cells[i], which lets an old put
-# that arrives late fill gaps without replacing anything newer.
+# that arrives late fill gaps without replacing anything newer. A lone version stands for all cells.
 STORED_ROWS = schemas.struct_of(
     row_key=schemas.STRING,
     meta=schemas.ROW_META,
@@ -55,7 +55,7 @@ def as_stored(trend_rows: DataFrame) -> DataFrame:
         F.when(F.col("meta").isNotNull(), version).alias("meta_version"),
         F.col("put_time").alias("last_put_time"),
         cells.alias("cells"),
-        F.array_repeat(version, F.array_size(cells)).alias("versions"),
+        F.array(version).alias("versions"),
         store_day().alias("key_day"),
     )
 
@@ -178,10 +178,11 @@ def _is_stored(trend_rows: DataFrame) -> bool:
 
 
 def _newest_cells(rows: DataFrame) -> DataFrame:
+    shared = F.array_repeat(F.get("versions", 0), F.array_size("cells"))
+    versions = F.when(F.array_size("versions") == 1, shared).otherwise(F.col("versions"))
+    entries = F.arrays_zip("cells", versions.alias("versions"))
+    cells = rows.select("*", F.posexplode_outer(entries).alias("position", "entry"))
     # What belongs to a row as a whole travels with its first cell, or alone if it has none.
-    cells = rows.select(
-        "*", F.posexplode_outer(F.arrays_zip("cells", "versions")).alias("position", "entry")
-    )
     first = F.zeroifnull("position") == 0
     winners = cells.groupBy("row_key", F.col("entry.cells.label").alias("label")).agg(
         F.max(F.struct("entry.versions", "entry.cells")).alias("winner"),

@@ -68,6 +68,7 @@ def rekey_store(trend_rows: DataFrame, source: str, target: TrendStore) -> DataF
         .groupBy(F.lower("old_key").alias("row_key"))
         .agg(F.count_distinct("old_key").alias("n_old_keys"))
     )
-    return spellings.join(target.rows(), "row_key").select(
+    # An outer join rules out a broadcast of the cells, which are far larger than their files.
+    return target.rows().join(spellings, "row_key", "left").select(
         "row_key", "n_old_keys", F.sort_array("cells").alias("cells")
     )

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import UTC, datetime, timedelta
 
 import pytest
 
-from chartlake.cli import JOBS, build_parser, main
+from chartlake.cli import build_parser, main
+from chartlake.crosscheck import plain_sql
+from chartlake.jobs import JOBS
 from chartlake.sources.exports import export_path, read_export
 from chartlake.sources.queue import TagQueue
-from chartlake.sources.tables import snapshot_table
+from chartlake.sources.tables import category_table, snapshot_table
 from tests.builders import rows_of
-from tests.comparing import data_dir
+from tests.comparing import data_dir, duck
 
 
 def run(job: str, **options) -> int:
@@ -51,14 +54,20 @@ def test_from_landed_pages_to_published_reports(spark, tmp_path):
             pages=export_path(export, "chart_pages"), videos=videos, rejects=tmp_path / "r1"
         ),
         "ingest-categories": dict(
-            pages=export_path(export, "category_pages"), categories=categories, rejects=tmp_path / "r2"
+            pages=export_path(export, "category_pages"),
+            categories=categories,
+            rejects=tmp_path / "r2",
         ),
         "append": dict(staged=staged, videos=videos),
         "compact": dict(videos=videos, **days),
         "inventory": dict(videos=videos),
         "register": dict(videos=videos, staged=staged, categories=categories),
         "validate": dict(
-            videos=videos, categories=categories, output=tmp_path / "ok", quarantine=tmp_path / "no", **days
+            videos=videos,
+            categories=categories,
+            output=tmp_path / "valid",
+            quarantine=tmp_path / "failing",
+            **days,
         ),
         "merge-state": dict(staged=staged, state=tmp_path / "state"),
         "backfill-tags": dict(videos=videos, queue=queue, **days),
@@ -67,6 +76,11 @@ def test_from_landed_pages_to_published_reports(spark, tmp_path):
         "publish": dict(
             videos=videos, categories=categories, trends=trends, output=tmp_path / "out", day=day
         ),
+        "show-report": dict(reports=tmp_path / "out", report="tags_popular", day=day),
+        "rekey": dict(trends=trends, output=tmp_path / "rekeyed"),
+        "export-wide": dict(trends=trends, tags="music;hip hop", output=tmp_path / "wide"),
+        "migrate-snapshots": dict(source=staged, output=tmp_path / "new" / "videos"),
+        "migrate-categories": dict(source=categories, output=tmp_path / "new" / "categories"),
         "backfill-reports": dict(videos=videos, output=tmp_path / "past", **days),
         "query": dict(name="reports.top_tags", export=export, output=tmp_path / "top"),
     }
@@ -76,3 +90,30 @@ def test_from_landed_pages_to_published_reports(spark, tmp_path):
     assert len(list(tmp_path.glob("out/20240129/*.orc"))) == 9
     assert spark.read.orc(f"{tmp_path}/out/20240129/tags_trends.orc").count() > 0
     assert spark.table("typed_videos").count() == snapshot_table(spark, str(videos)).read().count()
+    assert spark.read.parquet(f"{tmp_path}/wide").columns == ["hour", "music", "hip_hop", "as_of"]
+
+
+def test_streams_catch_up_with_their_landing_folders(spark, tmp_path):
+    export = data_dir("sf0.001")
+    landing, categories, pages, puts = (
+        tmp_path / name for name in ("landing", "categories", "pages", "puts")
+    )
+    snapshot_table(spark, str(landing)).append(read_export(spark, export, "video_snapshots"))
+    category_table(spark, str(categories)).append(read_export(spark, export, "category_snapshots"))
+    for folder, table in ((pages, "chart_pages"), (puts, "trend_puts")):
+        folder.mkdir()
+        shutil.copy(export_path(export, table), folder)
+
+    def check(job: str, target: str, table: str, query: str, **inputs) -> None:
+        root = tmp_path / job
+        assert run(job, **inputs, **{target: root}) == 0
+        stored = spark.read.load(f"{root}/{table}", "orc" if target == "queue" else "parquet")
+        assert stored.count() == len(duck(export).sql(plain_sql("streaming", query)).fetchall())
+
+    check("follow-pages", "output", "readings", "stream_page_ingest", pages=pages)
+    check("follow-puts", "trends", "store", "stream_trend_upserts", puts=puts)
+    check("follow-tags", "queue", "pending", "stream_tag_queue", landing=landing)
+    check("follow-tag-counts", "output", "counts", "stream_weekly_tag_counts", landing=landing)
+    check("follow-stays", "output", "stays", "stream_chart_sessions", landing=landing)
+    inputs = {"landing": landing, "categories": categories}
+    check("follow-category-hours", "output", "counts", "stream_category_hours", **inputs)

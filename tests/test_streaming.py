@@ -16,13 +16,14 @@ from chartlake.crosscheck import plain_sql
 from chartlake.sources.exports import EXPORTED_TABLES, read_export
 from chartlake.sources.queue import TagQueue
 from chartlake.sources.streams import watch_folder
+from chartlake.sources.tables import category_table
 from chartlake.streaming import arrivals
 from chartlake.streaming.counts import CategoryHours, WeeklyTagCounts
 from chartlake.streaming.stays import ChartStays
 from chartlake.trends.rows import summarize_rows
 from chartlake.trends.store import TrendStore
 from tests.awkward_export import write_export
-from tests.builders import assert_rows, snapshot, snapshots, utc
+from tests.builders import assert_rows, frame, snapshot, snapshots, utc
 from tests.comparing import assert_matches_sql
 
 
@@ -98,8 +99,22 @@ def test_weekly_tag_counts(spark, export, feed, tmp_path):
     check(counts.read(), export, "stream_weekly_tag_counts")
 
 
+def test_category_hours_see_a_list_that_is_fetched_after_the_stream_began(spark, tmp_path):
+    lists = category_table(spark, f"{tmp_path}/categories")
+    hours = CategoryHours(spark, f"{tmp_path}/hours", lists.read)
+    for batch_id, day in enumerate(["2024-01-28", "2024-01-29"]):
+        fetch = {"id": "10", "title": f"Music of {day}", "fetch_time": f"{day} 00:00:00"}
+        lists.append(frame(spark, lists.schema, [fetch]))
+        hours.add(snapshots(spark, snapshot("a", f"{day} 08:30:00", category_id="10")), batch_id)
+    assert_rows(
+        hours.read(),
+        [(utc(f"{day} 08:00"), f"Music of {day}", 1, 1) for day in ("2024-01-28", "2024-01-29")],
+    )
+
+
 def test_category_hours(spark, export, feed, tmp_path):
-    hours = CategoryHours(spark, str(tmp_path), read_export(spark, export, "category_snapshots"))
+    categories = partial(read_export, spark, export, "category_snapshots")
+    hours = CategoryHours(spark, str(tmp_path), categories)
     feed("video_snapshots", hours.follow)
     check(hours.read(), export, "stream_category_hours")
 
