@@ -95,7 +95,7 @@ def daily_turnover(videos: DataFrame) -> DataFrame:
 
 
 def tag_edits(videos: DataFrame) -> DataFrame:
-    """The non-empty tags that each video ``added`` or ``removed`` since its previous charting day."""
+    """The non-empty tags that each video ``added`` or ``removed`` since it last charted."""
     texts = videos.select(
         "id", parse_date().alias("partition_dt"), F.ifnull("tags", F.lit("")).alias("tags")
     ).distinct()

@@ -134,9 +134,9 @@ def time_to_chart(videos: DataFrame) -> DataFrame:
     firsts = videos.groupBy("id", "category_id", "published_at").agg(
         F.min(parse_timestamp("fetch_time")).alias("charted")
     )
+    delay = whole_seconds_between(F.min(parse_timestamp("published_at")), F.min("charted"))
     delays = firsts.groupBy("id").agg(
-        F.min("category_id").alias("category_id"),
-        whole_seconds_between(F.min(parse_timestamp("published_at")), F.min("charted")).alias("delay"),
+        F.min("category_id").alias("category_id"), delay.alias("delay")
     )
     quantiles = {
         "median_seconds": Fraction(1, 2),
@@ -149,7 +149,7 @@ def time_to_chart(videos: DataFrame) -> DataFrame:
 
 
 def chart_positions(pages: DataFrame) -> DataFrame:
-    """Each video's appearances and positions on the landed pages; a page landed twice counts once."""
+    """Each video's appearances and positions on the pages; one that landed twice counts once."""
     items = page_items(open_pages(pages).withColumn("page_id", F.sha2("payload", 256)), _ITEM_ID)
     placings = items.select("page_id", "fetch_time", "position", "item.id").distinct()
     best = F.min(F.struct("position", parse_timestamp("fetch_time").alias("time")))

@@ -21,7 +21,7 @@ from chartlake.sources.scratch import materialize, scratch
 
 
 def tag_pairs(videos: DataFrame, min_videos: int = 2) -> DataFrame:
-    """The pairs of tags that at least ``min_videos`` videos share, and their ``lift`` over chance."""
+    """The pairs of tags that ``min_videos`` or more videos share, and the ``lift`` over chance."""
     with scratch(videos.sparkSession) as keep:
         uses = keep(video_tags(videos))
         tagged = uses.select("id").distinct().count()
@@ -82,11 +82,15 @@ def frequent_tag_sets(
     min_videos: int = 3,
     max_size: int = 4,
 ) -> DataFrame:
-    """The sets of 2 to ``max_size`` tags in ``min_share`` of the tagged videos and ``min_videos``."""
+    """The sets of 2 to ``max_size`` tags that many videos use together.
+
+    A set needs at least ``min_videos`` videos, and at least ``min_share`` of all that have tags.
+    """
     with scratch(videos.sparkSession) as keep:
         uses = keep(video_tags(videos))
         tagged = uses.select("id").distinct().count()
-        found = frequent_itemsets(uses, max(min_videos, math.ceil(tagged * min_share)), max_size, keep)
+        min_support = max(min_videos, math.ceil(tagged * min_share))
+        found = frequent_itemsets(uses, min_support, max_size, keep)
         return materialize(
             found.select(
                 join_tags(F.sort_array("items")).alias("tag_set"),

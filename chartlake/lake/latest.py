@@ -38,7 +38,7 @@ class LatestVideoState:
         return self.table.read().select(VIDEO_STATE.names)
 
     def merge(self, snapshots: DataFrame) -> None:
-        """Upsert snapshots by id. A late row never replaces a newer one; a repeat changes nothing."""
+        """Upsert snapshots by id. A late row never replaces a newer one, and repeats do nothing."""
         incoming = _latest(timed_rows(snapshots).withColumn("first_fetch", F.col("fetch_time")))
         if not self.table.partitions():
             self.table.replace(incoming)
@@ -47,7 +47,8 @@ class LatestVideoState:
             incoming = keep(incoming)
             known = self.table.read().join(incoming, "id", "left_semi")
             days = self.table.partitions_of(known.unionByName(incoming))
-            self.table.replace(_latest(self.table.read_partitions(days).unionByName(incoming)), days)
+            stored = self.table.read_partitions(days)
+            self.table.replace(_latest(stored.unionByName(incoming)), days)
 
 
 def _latest(rows: DataFrame) -> DataFrame:

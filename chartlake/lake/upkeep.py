@@ -76,7 +76,8 @@ def compact(table: Table, days: Collection[Partition] | None = None) -> DataFram
         rows = table.read_partitions(days)
         before = keep(rows.groupBy("partition_dt").agg(F.count("*").alias("rows_before")))
         table.replace(rows.distinct())
-        after = table.read_partitions(days).groupBy("partition_dt").agg(*_size("rows_after", "n_videos"))
+        rewritten = table.read_partitions(days)
+        after = rewritten.groupBy("partition_dt").agg(*_size("rows_after", "n_videos"))
         return materialize(before.join(after, "partition_dt"))
 
 

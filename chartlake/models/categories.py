@@ -21,7 +21,7 @@ def predict_categories(videos: DataFrame, new_from: date, smoothing: float = 0.3
     """``predicted_category_id`` for each video that first charted on ``new_from`` or later.
 
     The earlier videos teach the model, each under its smallest non-empty category id. A new video
-    is given the likeliest of the categories that any of its tags was seen in, or else the commonest.
+    gets the likeliest of the categories that any of its tags was seen in, or else the commonest.
     """
     with scratch(videos.sparkSession) as keep:
         known = keep(
@@ -39,9 +39,7 @@ def predict_categories(videos: DataFrame, new_from: date, smoothing: float = 0.3
         counts = keep(lookup_join(uses, examples, "id").groupBy("tag", "label").count())
         classes = keep(_classes(examples, counts, smoothing))
 
-        asked = lookup_join(
-            lookup_join(uses, newcomers, "id", "left_semi"), counts, "tag"
-        )
+        asked = lookup_join(lookup_join(uses, newcomers, "id", "left_semi"), counts, "tag")
         best = _likeliest(asked, classes, smoothing)
         commonest = classes.orderBy(F.desc("log_prior"), "label").limit(1).select("label").scalar()
         return materialize(

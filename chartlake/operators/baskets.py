@@ -26,8 +26,8 @@ TILE = 64
 class Baskets:
     """Baskets and items under 64-bit codes, which keeps the shuffles narrow.
 
-    ``items`` has ``item``, ``name`` and ``support``, its number of baskets; codes rise with support.
-    ``members`` has ``basket``, ``size``, ``item`` and ``support``.
+    ``items`` has ``item``, ``name`` and ``support``, its number of baskets. The codes rise with the
+    support. ``members`` has ``basket``, ``size``, ``item`` and ``support``.
     """
 
     items: DataFrame
@@ -62,8 +62,8 @@ class Baskets:
     def pair_counts(self, min_count: int = 2, min_jaccard: Fraction = Fraction(0)) -> DataFrame:
         """``item``, ``partner`` and ``together`` for each pair in at least ``min_count`` baskets.
 
-        ``item`` is the rarer one. The shared baskets must also make up ``min_jaccard`` of those that
-        hold either; pairs whose supports are too unequal for that are not even counted.
+        ``item`` is the rarer one. The shared baskets must also make up ``min_jaccard`` of those
+        that hold either; pairs whose supports are too unequal for that are not even counted.
         """
         if min_count < 2:
             raise ValueError("pairs that share a single basket cannot be listed without pairing it")
@@ -123,7 +123,9 @@ class Baskets:
     def _probe_anchors(self, meetings: DataFrame) -> DataFrame:
         """Add ``in_anchor``: whether the item's anchor holds the partner too."""
         held = self._large().select(
-            F.col("basket").alias("anchor"), F.col("item").alias("partner"), F.lit(True).alias("held")
+            F.col("basket").alias("anchor"),
+            F.col("item").alias("partner"),
+            F.lit(True).alias("held"),
         )
         probed = lookup_join(meetings, held, ["anchor", "partner"], "left")
         return probed.withColumn("in_anchor", F.col("held").isNotNull()).drop("held")

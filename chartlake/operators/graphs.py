@@ -16,8 +16,8 @@ def connected_components(edges: DataFrame, keep: Keep) -> DataFrame:
     """``node`` and ``root``, the smallest node it is connected to, for two-column ``edges``.
 
     Large-star and small-star steps alternate until every component is a star (Kiveris et al.,
-    "Connected Components in MapReduce and Beyond", 2014). That takes few steps even for long chains,
-    never adds an edge and gathers no component in one task.
+    "Connected Components in MapReduce and Beyond", 2014). That takes few steps even for long
+    chains, never adds an edge and gathers no component in one task.
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
@@ -48,7 +48,9 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other."""
     ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    nodes = ends.groupBy("node").agg(F.count("*").alias("degree"), F.max("is_high").alias("is_high"))
+    nodes = ends.groupBy("node").agg(
+        F.count("*").alias("degree"), F.max("is_high").alias("is_high")
+    )
     return nodes.where((F.col("is_high") == 1) & (F.col("degree") > 1)).isEmpty()
 
 
@@ -68,7 +70,9 @@ def basket_page_rank(
     )
     n = max(items.count(), 1)
     # Each item also gets a basket of its own, through which it takes its own contributions back.
-    own = items.select((-1 - F.col("item")).alias("basket"), "item", (-F.col("baskets")).alias("sign"))
+    own = items.select(
+        (-1 - F.col("item")).alias("basket"), "item", (-F.col("baskets")).alias("sign")
+    )
     shared = members.select("basket", "item", F.lit(1).alias("sign"))
     flows = keep(
         lookup_join(shared.unionByName(own), items, "item").select(

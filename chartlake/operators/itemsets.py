@@ -19,8 +19,8 @@ def frequent_itemsets(pairs: DataFrame, min_support: int, max_size: int, keep: K
     """``items`` and ``support`` of every set of 2 to ``max_size`` items in enough baskets.
 
     ``pairs`` holds distinct (basket, item) rows. A basket is gathered with its frequent items only.
-    If ``min_support`` is a share s of the baskets, there are at most (mean basket size) / s of them,
-    however large the data or the basket is.
+    If ``min_support`` is a share s of the baskets, there are at most (mean basket size) / s of
+    them, however large the data or the basket is.
 
     Each row of the search is a frequent ``prefix`` with the ``tail`` of items that may extend it in
     some baskets. Equal rows are merged at every level, and an item stays in a tail only while it is
@@ -29,7 +29,8 @@ def frequent_itemsets(pairs: DataFrame, min_support: int, max_size: int, keep: K
     pairs = pairs.toDF("basket", "item")
     frequent = pairs.groupBy("item").count().where(F.col("count") >= min_support)
     in_order = F.sort_array(F.collect_list(F.struct("count", "item")))
-    baskets = lookup_join(pairs, frequent, "item").groupBy("basket").agg(in_order["item"].alias("tail"))
+    members = lookup_join(pairs, frequent, "item")
+    baskets = members.groupBy("basket").agg(in_order["item"].alias("tail"))
     search = baskets.select(
         F.slice("tail", 1, 0).alias("prefix"), "tail", F.lit(1).cast("long").alias("baskets")
     )

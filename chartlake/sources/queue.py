@@ -22,7 +22,7 @@ from itertools import batched
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -108,7 +108,7 @@ class TagQueue:
         self._settling = f"{root}/_settling"
 
     def put(self, rows: DataFrame, items: Collection[str] = ()) -> None:
-        """Queue (``item``, ``partition_dt``, ``tag``) rows in place of pending items of those names.
+        """Queue (``item``, ``partition_dt``, ``tag``) rows, replacing pending items of those names.
 
         A pending item that is listed in ``items`` and gets no row is withdrawn.
         """
@@ -151,9 +151,7 @@ class TagQueue:
     def quarantined(self) -> DataFrame:
         """The rows of the readable items in quarantine, with the date and the reason."""
         rows = self._read(f"{self.root}/quarantine", _QUARANTINED_ROWS)
-        return rows.select(
-            "quarantined_on", F.ifnull("item", F.lit("")).alias("item"), "reason", "partition_dt", "tag"
-        )
+        return rows.select("quarantined_on", _item_name(), "reason", *_PAIR)
 
     def ledger(self) -> DataFrame:
         return self._read(f"{self.root}/ledger", LEDGER, format="parquet")
@@ -166,7 +164,7 @@ class TagQueue:
         """The rows of some pending items, under the declared schema."""
         paths = [f"{self.pending.path}/{folder}" for folder in folders]
         rows = self.spark.read.load(paths, "orc", schemas.QUEUE_ITEMS, basePath=self.pending.path)
-        return rows.select(F.ifnull("item", F.lit("")).alias("item"), "partition_dt", "tag")
+        return rows.select(_item_name(), *_PAIR)
 
     def inspect(self, folders: Sequence[str]) -> list[Verdict]:
         """Read pending items through and judge each: a null tag or day damages the whole item."""
@@ -187,7 +185,7 @@ class TagQueue:
         return list(verdicts.values())
 
     def quarantine_damaged(self, run_date: date) -> None:
-        """Set every damaged or unreadable item aside under ``run_date``; the others stay pending."""
+        """Set damaged and unreadable items aside under ``run_date``; the others stay pending."""
         for folders in batched(self.pending_folders(), ITEMS_PER_BATCH):
             self.settle([verdict for verdict in self.inspect(folders) if verdict.reason], run_date)
 
@@ -211,8 +209,9 @@ class TagQueue:
             for verdict in verdicts
         ]
         table = pa.Table.from_pylist(entries, to_arrow_schema(LEDGER))
+        rows = self.spark.createDataFrame(table, LEDGER)
         with self._files.temporary_folder(self.root, "_staging") as staging:
-            self.spark.createDataFrame(table, LEDGER).coalesce(1).write.parquet(f"{staging}/entries")
+            rows.coalesce(1).write.parquet(f"{staging}/entries")
             self._files.move(f"{staging}/entries", self._settling)
         self._move_settled([(entry["folder"], entry["moved_to"]) for entry in entries])
 
@@ -237,6 +236,11 @@ class TagQueue:
         return self.spark.read.load(path, format, schema, **options).select(schema.names)
 
 
+def _item_name() -> Column:
+    """A folder name cannot tell an empty item name from null, and no item is null."""
+    return F.ifnull("item", F.lit("")).alias("item")
+
+
 def _destination(reason: str | None, run_date: date) -> str:
     if reason is None:
         return "done"

@@ -43,7 +43,8 @@ def ingest_readings(
     """
 
     def highest(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("id", "fetch_time", "partition_dt").agg(*counter_peaks(*schemas.COUNTERS))
+        peaks = counter_peaks(*schemas.COUNTERS)
+        return rows.groupBy("id", "fetch_time", "partition_dt").agg(*peaks)
 
     def handle(batch: DataFrame, _: int) -> None:
         with scratch(readings.spark) as keep:

@@ -23,7 +23,9 @@ MANY_TAGS = [f"rare {n}" for n in range(90)]
 TITLES = [None, "", " ", "X", "🔥", "Alpha", "alpha", "Alpha ", "Beta", "～ wide", "🔥 hot"]
 COUNTS = [None, -1, 0, 5, 5, 7, 100, 2_000_000_000]
 BAD_TIMES = [None, "", "unknown", "29/01/2024 08:00", "2024-13-41 25:61:00"]
-ITEMS = ["plain.orc", "007", "with space", "a/b=c%20", "_hidden", "[*]{x}", "", "bad tag", "bad day"]
+ITEMS = [
+    "plain.orc", "007", "with space", "a/b=c%20", "_hidden", "[*]{x}", "", "bad tag", "bad day"
+]
 DAYS = [3, 15, 16, 21, 22, 23, 25, 26, 27, 28, 29, 29, 29, 30]
 
 
@@ -123,7 +125,9 @@ def _some(rng: random.Random, fields: dict) -> dict:
 
 def _pages(rng: random.Random, item) -> list[tuple]:
     def page() -> str:
-        items = [rng.choice([_some(rng, item(rng))] * 8 + [None, 3]) for _ in range(rng.randint(0, 14))]
+        items = [
+            rng.choice([_some(rng, item(rng))] * 8 + [None, 3]) for _ in range(rng.randint(0, 14))
+        ]
         return json.dumps({"kind": "list", "items": items}, indent=rng.choice([None, 1]))
 
     good = page()
@@ -150,7 +154,9 @@ def _response(rng: random.Random, response_id: int) -> dict:
     return {
         "response_id": response_id,
         "keyword": rng.choice(TAGS),
-        "timeframe": rng.choice([f"{start:%Y-%m-%d}T00 {day}T23"] * 9 + [f"{day}T00 {day}T23", "x"]),
+        "timeframe": rng.choice(
+            [f"{start:%Y-%m-%d}T00 {day}T23"] * 9 + [f"{day}T00 {day}T23", "x"]
+        ),
         "attempt": rng.randint(1, 7),
         "status": rng.choice([200, 200, 200, 429, None]),
         "points": None if rng.random() < 0.1 else points,

@@ -41,7 +41,7 @@ def frame(spark: SparkSession, schema: StructType | str, rows: Iterable) -> Data
 
 
 def snapshot(video: str, fetch_time: str | None = None, **columns) -> dict:
-    """A snapshot row, stored under the day that its fetch time begins with unless told otherwise."""
+    """A snapshot row, by default stored under the day that its fetch time begins with."""
     day = fetch_time[:10] if fetch_time else DAY.isoformat()
     return {"id": video, "fetch_time": fetch_time, "partition_dt": day, **columns}
 

@@ -28,7 +28,9 @@ def sets() -> list[set[str]]:
 
 @pytest.fixture(scope="module")
 def pairs(spark, sets):
-    return frame(spark, "id int, tag string", [(n, tag) for n, tags in enumerate(sets) for tag in tags])
+    return frame(
+        spark, "id int, tag string", [(n, tag) for n, tags in enumerate(sets) for tag in tags]
+    )
 
 
 @pytest.fixture(scope="module")
@@ -84,7 +86,9 @@ def test_page_rank_equals_the_walk_over_listed_links(sets, baskets, names):
 
 
 def test_frequent_itemsets(sets, pairs):
-    counts = Counter(c for tags in sets for size in (2, 3, 4) for c in combinations(sorted(tags), size))
+    counts = Counter(
+        c for tags in sets for size in (2, 3, 4) for c in combinations(sorted(tags), size)
+    )
     found = rows_of(frequent_itemsets(pairs, 3, 4, materialize))
     assert sorted((tuple(sorted(items)), n) for items, n in found) == sorted(
         (items, n) for items, n in counts.items() if n >= 3

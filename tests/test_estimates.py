@@ -25,9 +25,9 @@ from tests.builders import DAY, assert_rows, frame, jan, put, rows_of, snapshot,
 from tests.comparing import data_dir, duck
 
 
-@pytest.fixture(scope="module", params=["sf0.01"])
-def folder(request) -> str:
-    return data_dir(request.param)
+@pytest.fixture(scope="module")
+def folder() -> str:
+    return data_dir("sf0.01")
 
 
 def ask(folder: str, statement: str) -> list[tuple]:
@@ -36,7 +36,12 @@ def ask(folder: str, statement: str) -> list[tuple]:
 
 def hourly_put(n: int, name: str, values) -> dict:
     hours = (utc("2024-01-23") + timedelta(hours=h) for h in range(168))
-    return put(n, f"{DAY}_{name}", "2024-01-30", {f"value:{h:%Y-%m-%d_%H}": v for h, v in zip(hours, values)})
+    return put(
+        n,
+        f"{DAY}_{name}",
+        "2024-01-30",
+        {f"value:{h:%Y-%m-%d_%H}": v for h, v in zip(hours, values)},
+    )
 
 
 def test_tag_reach_covers_every_tag(spark, folder):
@@ -44,16 +49,22 @@ def test_tag_reach_covers_every_tag(spark, folder):
     found = rows_of(analytics.approx_weekly_tag_reach(spark, folder))
     assert sorted(tag for tag, *_ in found) == sorted(exact)
     for tag, estimate, last_day in found:
-        assert [estimate, last_day] == [pytest.approx(exact[tag][0], rel=0.05, abs=2), exact[tag][1]]
+        assert [estimate, last_day] == [
+            pytest.approx(exact[tag][0], rel=0.05, abs=2), exact[tag][1]
+        ]
 
 
 def test_daily_sketches_are_bounded_and_count_a_video_once(spark):
     videos = spark.range(600_000).selectExpr(
-        "string(id DIV 3) AS id", "'Hot;hot' AS tags", "concat('2024-01-2', 5 + id % 3) AS partition_dt"
+        "string(id DIV 3) AS id",
+        "'Hot;hot' AS tags",
+        "concat('2024-01-2', 5 + id % 3) AS partition_dt",
     )
     daily = sketches.daily_tag_sketches(videos)
     assert daily.agg(F.max(F.length("videos"))).first()[0] < 17_000
-    assert sketches.tag_reach(daily, TrailingWindow(DAY)).first().est_videos == pytest.approx(2e5, rel=0.03)
+    assert sketches.tag_reach(daily, TrailingWindow(DAY)).first().est_videos == pytest.approx(
+        2e5, rel=0.03
+    )
 
 
 def test_quantiles_lie_within_one_percent_of_their_rank(spark, folder):
@@ -73,15 +84,18 @@ def test_quantiles_lie_within_one_percent_of_their_rank(spark, folder):
         assert n == len(values) and estimates == sorted(estimates)
         for q, estimate in zip((0.5, 0.9, 0.99), estimates):
             assert estimate in values
-            assert bisect_left(values, estimate) + 1 - slack <= q * n <= bisect_right(values, estimate) + slack
+            first, last = bisect_left(values, estimate) + 1, bisect_right(values, estimate)
+            assert first - slack <= q * n <= last + slack
 
 
 def test_heavy_tags_stand_out_among_far_more_tags_than_the_sketch_holds(spark):
     n = 500_000
-    heavy = "CASE WHEN id % 3 = 0 THEN ';Hot;hot' WHEN id % 97 = 1 THEN ';' WHEN id % 131 = 2 THEN ';no' ELSE '' END"
+    heavy = """CASE WHEN id % 3 = 0 THEN ';Hot;hot' WHEN id % 97 = 1 THEN ';'
+                    WHEN id % 131 = 2 THEN ';no' ELSE '' END"""
     videos = spark.range(n, numPartitions=8).selectExpr(f"concat('rare ', id, {heavy}) AS tags")
     counts = Counter(
-        "hot" if i % 3 == 0 else "" if i % 97 == 1 else "no" if i % 131 == 2 else None for i in range(n)
+        "hot" if i % 3 == 0 else "" if i % 97 == 1 else "no" if i % 131 == 2 else None
+        for i in range(n)
     )
     total = 2 * n - counts.pop(None)
     assert counts[""] >= 0.005 * total and counts["no"] < 0.004 * total
@@ -91,8 +105,8 @@ def test_heavy_tags_stand_out_among_far_more_tags_than_the_sketch_holds(spark):
 
 
 def test_categories_are_predicted_from_tags_alone(spark, folder):
-    labels = "SELECT id, min(nullif(category_id, '')), min(partition_dt) >= '2024-01-22' FROM video_snapshots"
-    videos = ask(folder, labels + " GROUP BY id")
+    labels = "SELECT id, min(nullif(category_id, '')), min(partition_dt) >= '2024-01-22'"
+    videos = ask(folder, f"{labels} FROM video_snapshots GROUP BY id")
     commonest = Counter(label for _, label, new in videos if label and not new).most_common(1)[0][0]
     predicted = dict(rows_of(models.predict_video_category(spark, folder)))
     assert set(predicted) == {id for id, _, new in videos if new}
@@ -110,7 +124,9 @@ def test_new_videos_labels_are_not_used_and_unknown_tags_get_the_commonest(spark
         for id, label, tags in videos
     ]
     assert_rows(predict_categories(snapshots(spark, *rows), jan(22)), zip("efg", "211"))
-    assert_rows(predict_categories(snapshots(spark, *rows[4:]), jan(22)), [(id, None) for id in "efg"])
+    assert_rows(
+        predict_categories(snapshots(spark, *rows[4:]), jan(22)), [(id, None) for id in "efg"]
+    )
 
 
 def test_survival_ranks_stayers_above_leavers_without_seeing_tomorrow(spark, folder):
@@ -118,11 +134,17 @@ def test_survival_ranks_stayers_above_leavers_without_seeing_tomorrow(spark, fol
     for id, day in ask(folder, "SELECT DISTINCT id, partition_dt::DATE FROM video_snapshots"):
         days[id].add(day)
     found = rows_of(models.predict_chart_survival(spark, folder))
-    assert {id: n for id, n, _ in found} == {id: len(d - {jan(30)}) for id, d in days.items() if DAY in d}
-    stay, leave = ([p for id, _, p in found if (jan(30) in days[id]) == kind] for kind in (True, False))
+    assert {id: n for id, n, _ in found} == {
+        id: len(d - {jan(30)}) for id, d in days.items() if DAY in d
+    }
+    stay, leave = (
+        [p for id, _, p in found if (jan(30) in days[id]) == kind] for kind in (True, False)
+    )
     assert np.mean([(s > g) + (s == g) / 2 for s in stay for g in leave]) >= 0.75
     past = read_export(spark, folder, "video_snapshots").where("partition_dt < '2024-01-30'")
-    assert [p for *_, p in rows_of(predict_survival(past, DAY))] == pytest.approx([p for *_, p in found])
+    assert [p for *_, p in rows_of(predict_survival(past, DAY))] == pytest.approx(
+        [p for *_, p in found]
+    )
 
 
 def test_survival_without_anything_to_learn_from_is_even(spark):
@@ -134,9 +156,14 @@ def test_forecasts_beat_each_keys_own_mean(spark, folder):
     for as_of, tag, hour, interest in ask(folder, plain_sql("trends", "unpack_trend_rows")):
         if as_of == DAY and interest is not None:
             series[f"{DAY}_{tag}"][utc(str(hour))] = interest
-    earlier = {key: [v for hour, v in values.items() if hour.date() < DAY] for key, values in series.items()}
+    earlier = {
+        key: [v for hour, v in values.items() if hour.date() < DAY]
+        for key, values in series.items()
+    }
     found = rows_of(models.forecast_tag_interest(spark, folder))
-    assert Counter(key for key, *_ in found) == {k: 24 for k, values in earlier.items() if len(values) >= 72}
+    assert Counter(key for key, *_ in found) == {
+        k: 24 for k, values in earlier.items() if len(values) >= 72
+    }
     errors = [
         (abs(series[key][hour] - forecast), abs(series[key][hour] - np.mean(earlier[key])))
         for key, hour, forecast in found
@@ -148,7 +175,11 @@ def test_forecasts_beat_each_keys_own_mean(spark, folder):
 
 def test_forecasts_fill_gaps_stay_in_range_and_ignore_their_own_day(spark):
     mornings = ["10" if h % 24 < 12 else None for h in range(144)] + ["90"] * 24
-    log = [hourly_put(1, "mornings", mornings), hourly_put(2, "high", ["999"] * 72), hourly_put(3, "short", "1" * 71)]
+    log = [
+        hourly_put(1, "mornings", mornings),
+        hourly_put(2, "high", ["999"] * 72),
+        hourly_put(3, "short", "1" * 71),
+    ]
     found = forecast_interest(frame(spark, schemas.TREND_PUTS, log), DAY)
     assert rows_of(found.groupBy("row_key", "forecast").count()) == [
         (f"{DAY}_high", 100.0, 24),
@@ -158,9 +189,13 @@ def test_forecasts_fill_gaps_stay_in_range_and_ignore_their_own_day(spark):
 
 def test_clusters_explain_half_of_the_spread(spark, folder):
     clusters = dict(rows_of(models.cluster_interest_profiles(spark, folder), "row_key", "cluster"))
-    profiles = dict(rows_of(daily_profiles(read_export(spark, folder, "trend_puts"), DAY), "row_key", "profile"))
+    profiles = dict(
+        rows_of(daily_profiles(read_export(spark, folder, "trend_puts"), DAY), "row_key", "profile")
+    )
     assert set(clusters) == set(profiles) and set(clusters.values()) == set(range(5))
-    points, groups = np.array(list(profiles.values())), np.array([clusters[key] for key in profiles])
+    points, groups = np.array(list(profiles.values())), np.array(
+        [clusters[key] for key in profiles]
+    )
 
     def spread(some):
         return ((some - some.mean(axis=0)) ** 2).sum()
@@ -170,26 +205,39 @@ def test_clusters_explain_half_of_the_spread(spark, folder):
 
 def test_profiles_need_every_hour_and_peak_at_the_first_highest(spark):
     twin_peaks = ["9" if h in (5, 20) else "1" for h in range(24)]
-    log = [hourly_put(1, "peaks", twin_peaks), hourly_put(2, "zero", "0" * 24), hourly_put(3, "gap", "1" * 23)]
-    assert_rows(cluster_profiles(frame(spark, schemas.TREND_PUTS, log), DAY), [(f"{DAY}_peaks", 0, 5)])
+    log = [
+        hourly_put(1, "peaks", twin_peaks),
+        hourly_put(2, "zero", "0" * 24),
+        hourly_put(3, "gap", "1" * 23),
+    ]
+    assert_rows(
+        cluster_profiles(frame(spark, schemas.TREND_PUTS, log), DAY), [(f"{DAY}_peaks", 0, 5)]
+    )
     assert cluster_profiles(frame(spark, schemas.TREND_PUTS, log[1:]), DAY).count() == 0
 
 
 def test_fewer_rhythms_than_clusters_each_get_their_own(spark):
-    log = [hourly_put(n, f"t{n}", ["9" if h == n % 3 else "1" for h in range(24)]) for n in range(9)]
+    log = [
+        hourly_put(n, f"t{n}", ["9" if h == n % 3 else "1" for h in range(24)]) for n in range(9)
+    ]
     found = cluster_profiles(frame(spark, schemas.TREND_PUTS, log), DAY).drop("row_key").distinct()
     assert found.count() == found.select("cluster").distinct().count() == 3
 
 
 def test_topics_separate_two_vocabularies(spark):
     rng = np.random.default_rng(1)
-    themes = {"m": "guitar drums bass vocals live band".split(), "g": "boss quest level loot raid map".split()}
+    themes = {
+        "m": "guitar drums bass vocals live band".split(),
+        "g": "boss quest level loot raid map".split(),
+    }
     rows = [
         snapshot(f"{theme}{n}", tags=";".join(rng.choice(vocabulary, 5)).title() + ";the")
         for theme, vocabulary in themes.items()
         for n in range(40)
     ]
-    found = rows_of(discover_topics(snapshots(spark, *rows, snapshot("untagged")), k=2, words_per_topic=6))
+    found = rows_of(
+        discover_topics(snapshots(spark, *rows, snapshot("untagged")), k=2, words_per_topic=6)
+    )
     assert len(found) == 2 * 81
     for id, _, share, leading_words in found:
         if id == "untagged":

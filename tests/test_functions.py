@@ -35,7 +35,9 @@ def test_iso_times_are_utc_unless_zoned(spark, any_time_zone):
 def test_unreadable_times_are_null(spark, configure, ansi):
     configure({"spark.sql.ansi.enabled": ansi})
     texts = [None, "", "unknown", "29/01/2024 08:00", "2024-13-41 25:61:00", "2024", "10:00:00"]
-    assert set(evaluate(spark, times.parse_timestamp("x"), texts + ["epoch", "2024-02-30"])) == {None}
+    assert set(
+        evaluate(spark, times.parse_timestamp("x"), texts + ["epoch", "2024-02-30"])
+    ) == {None}
 
 
 def test_days_and_hours_are_utc(spark, any_time_zone):
@@ -45,7 +47,9 @@ def test_days_and_hours_are_utc(spark, any_time_zone):
         "1969-12-31",
     ]
     assert evaluate(spark, times.utc_hour("x"), instants, "timestamp") == [23, 23]
-    assert evaluate(spark, times.hour_start("x"), instants, "timestamp")[0] == utc("2024-01-29 23:00")
+    assert evaluate(spark, times.hour_start("x"), instants, "timestamp")[0] == utc(
+        "2024-01-29 23:00"
+    )
 
 
 def test_seconds_between_round_down(spark):
@@ -56,7 +60,9 @@ def test_seconds_between_round_down(spark):
 
 def test_tags_keep_empty_pieces_and_white_space(spark):
     texts = ["A;;b;a", "", "a; ", None]
-    assert evaluate(spark, tags.split_tags("x"), texts) == [["A", "", "b", "a"], [""], ["a", " "], None]
+    assert evaluate(spark, tags.split_tags("x"), texts) == [
+        ["A", "", "b", "a"], [""], ["a", " "], None
+    ]
     assert evaluate(spark, tags.tag_count("x"), texts) == [4, 1, 2, 0]
     joined = tags.join_tags(tags.distinct_tags("x"), " ")
     assert evaluate(spark, joined, texts) == ["a  b", "", "a  ", None]
@@ -95,7 +101,9 @@ def test_only_a_whole_week_is_a_period(spark):
 
 
 def test_odd_labels_readings_and_keys_are_null(spark):
-    labels = ["value:unknown", "value:2024-01-29_24", "value:2024-02-30_01", "value:2024-01-29_01\n"]
+    labels = [
+        "value:unknown", "value:2024-01-29_24", "value:2024-02-30_01", "value:2024-01-29_01\n"
+    ]
     assert set(evaluate(spark, trend_keys.parse_hour_label("x"), labels)) == {None}
     readings = ["007", "nan", "<1", "", "1000", "-5", "5\n", None]
     assert evaluate(spark, trend_keys.parse_reading("x"), readings) == [7] + [None] * 7

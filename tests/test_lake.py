@@ -51,7 +51,9 @@ def test_pages_are_rejected_with_a_reason(spark):
         '{"error": {"code": 403}}': "no_items",
         page(): None,
     }
-    pages = landed(spark, *((n, NOON, payload) for n, payload in enumerate(reasons)), (99, "x", page()))
+    pages = landed(
+        spark, *((n, NOON, payload) for n, payload in enumerate(reasons)), (99, "x", page())
+    )
     assert dict(rows_of(open_pages(pages), "page_id", "reason")) == {
         **dict(enumerate(reasons.values())),
         99: "bad_fetch_time",
@@ -64,10 +66,16 @@ def test_an_odd_item_keeps_its_position_and_spoils_no_other(spark):
         None,
         {"snippet": {"title": "no id"}},
         {"snippet": {"tags": "not a list", "title": "T"}, "id": "a"},
-        {"id": "b", "snippet": {"tags": []}, "statistics": {"viewCount": "1,204", "likeCount": "7"}},
+        {
+            "id": "b",
+            "snippet": {"tags": []},
+            "statistics": {"viewCount": "1,204", "likeCount": "7"},
+        },
     ]
     rows = chart_rows(open_pages(landed(spark, (1, "2024-01-30T00:30:00+01:00", page(*items)))))
-    assert rows_of(rows, "position", "id", "title", "tags", "view_count", "like_count", "partition_dt") == [
+    assert rows_of(
+        rows, "position", "id", "title", "tags", "view_count", "like_count", "partition_dt"
+    ) == [
         (4, "a", "T", None, None, None, "2024-01-29"),
         (5, "b", None, "", None, 7, "2024-01-29"),
     ]
@@ -84,7 +92,9 @@ def test_ingest_completes_a_half_stored_page_and_repeats_none(spark, tmp_path):
     assert rows_of(spark.read.parquet(rejects), "page_id", "payload", "reason") == [
         (2, "<html>", "invalid_json")
     ]
-    assert {pyarrow.orc.ORCFile(f"{path}/{name}").compression for name in data_files(Path(path))} == {
+    assert {
+        pyarrow.orc.ORCFile(f"{path}/{name}").compression for name in data_files(Path(path))
+    } == {
         "UNCOMPRESSED"
     }
 
@@ -103,7 +113,8 @@ def test_category_pages_are_appended_once_even_after_a_stop(spark, tmp_path, sto
     with stopping(3, Table, "append"):
         ingest.ingest_category_pages(pages, *paths)
     assert_rows(
-        ingest.ingest_category_pages(pages, *paths).read(), [(1, 1, "10", None, "false", None, NOON)]
+        ingest.ingest_category_pages(pages, *paths).read(),
+        [(1, 1, "10", None, "false", None, NOON)],
     )
 
 
@@ -143,7 +154,9 @@ def test_compaction_loses_no_day_when_stopped(table, stopping):
 
 @pytest.fixture
 def mixed_lake(spark, table) -> Table:
-    old = {"id": "o", "viewCount": 7, "categoryId": "", "fetchTime": "x", "partition_dt": "2024-01-28"}
+    old = {
+        "id": "o", "viewCount": 7, "categoryId": "", "fetchTime": "x", "partition_dt": "2024-01-28"
+    }
     legacy = frame(spark, schemas.LEGACY_SNAPSHOTS, [old, {**old, "partition_dt": "2023-12-31"}])
     snapshot_table(spark, table.path, schemas.LEGACY_SNAPSHOTS).append(legacy)
     return table
@@ -161,7 +174,9 @@ def test_migration_keeps_every_row_and_its_source(spark, mixed_lake, tmp_path, s
         migrate.migrate_table(mixed_lake.path, target)
     assert migrate.migrate_table(mixed_lake.path, target) == 6
     old_rows = target.read().where("id = 'o'")
-    assert rows_of(old_rows, "title", "view_count", "category_id", "fetch_time") == [(None, 7, "", "x")] * 2
+    assert rows_of(old_rows, "title", "view_count", "category_id", "fetch_time") == [
+        (None, 7, "", "x")
+    ] * 2
     assert data_files(Path(mixed_lake.path)) == source_files
     migrate.migrate_table(target.path, again)
     assert rows_of(again.read()) == rows_of(target.read())
@@ -196,7 +211,9 @@ def test_validation_files_a_row_under_all_its_rules_and_forgets_mended_ones(spar
         (["wrong_day", "bad_published_at", "negative_counter", "unknown_category"],)
     ]
     assert rows_of(snapshot_table(spark, paths[0]).read()) == rows_of(snapshots(spark, good))
-    validate_snapshots(snapshots(spark, snapshot("bad", "2024-01-30", published_at=NOON)), known, *paths)
+    validate_snapshots(
+        snapshots(spark, snapshot("bad", "2024-01-30", published_at=NOON)), known, *paths
+    )
     assert failed.read().count() == 0
 
 
@@ -216,7 +233,9 @@ def test_latest_state_ignores_order_repeats_and_stops(spark, tmp_path, stopping)
     assert rows_of(state.read(), "id") == [("a",), ("idle",)]
     state.merge(delivery)
     state.merge(snapshots(spark, *first[:1]))
-    assert_rows(state.read().where("id = 'a'"), [("a", utc("2024-01-20"), utc(NOON), None, 1, None, None)])
+    assert_rows(
+        state.read().where("id = 'a'"), [("a", utc("2024-01-20"), utc(NOON), None, 1, None, None)]
+    )
     assert data_files(tmp_path / "last_day=2024-01-05") == idle
 
 

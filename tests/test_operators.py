@@ -30,7 +30,9 @@ def many_partitions(configure):
 
 def test_window_spans_eight_days_and_is_open_ended_unless_told(spark):
     days = frame(spark, "partition_dt string", [(f"2024-01-{d}",) for d in (21, 22, 29, 30)])
-    assert rows_of(TrailingWindow(DAY).rows(days)) == [("2024-01-22",), ("2024-01-29",), ("2024-01-30",)]
+    assert rows_of(TrailingWindow(DAY).rows(days)) == [
+        ("2024-01-22",), ("2024-01-29",), ("2024-01-30",)
+    ]
     closed = TrailingWindow(DAY, until=DAY)
     assert closed.rows(days).count() == 2 and closed.history(days).count() == 3
 
@@ -55,7 +57,9 @@ def test_equal_counts_share_a_place(spark):
 
 
 def test_top_k_breaks_ties_and_puts_nulls_last(spark):
-    df = frame(spark, "g int, id string, n int", [(1, "b", 2), (1, "a", 2), (1, "c", None), (2, "d", None)])
+    df = frame(
+        spark, "g int, id string, n int", [(1, "b", 2), (1, "a", 2), (1, "c", None), (2, "d", None)]
+    )
     assert [row.id for row in ranking.top_k(df, "n", 3, "id").collect()] == ["a", "b", "c"]
     per_group = ranking.top_k_per_group(df, ["g"], "n", 1, "id")
     assert rows_of(per_group, "id", "place") == [("a", 1), ("d", 1)]
@@ -75,9 +79,13 @@ def test_running_aggregates_carry_across_buckets(spark, rng):
 
 
 def test_quantiles_are_exact(spark, rng):
-    rows = [(rng.choice(KEYS), rng.choice([0, rng.randint(0, 500)])) for _ in range(300)] + [("one", 4)]
+    rows = [
+        (rng.choice(KEYS), rng.choice([0, rng.randint(0, 500)])) for _ in range(300)
+    ] + [("one", 4)]
     wanted = {"median": Fraction(1, 2), "p90": Fraction(9, 10), "top": Fraction(1)}
-    found = distributions.exact_quantiles(frame(spark, "k string, v long", rows), ["k"], "v", wanted, 20)
+    found = distributions.exact_quantiles(
+        frame(spark, "k string, v long", rows), ["k"], "v", wanted, 20
+    )
     groups = {key: sorted(v for k, v in rows if k == key) for key, _ in rows}
     assert_rows(
         found,
@@ -97,7 +105,9 @@ def test_as_of_join_takes_the_value_in_force(spark, rng):
     def instant(spread):
         return utc("2024-01-10") + timedelta(hours=6 * rng.randint(-spread, spread))
 
-    versions = {(rng.choice(["hot", "a"]), instant(20)): rng.choice(["x", "y", None]) for _ in range(40)}
+    versions = {
+        (rng.choice(["hot", "a"]), instant(20)): rng.choice(["x", "y", None]) for _ in range(40)
+    }
     rows = [(rng.choice(KEYS), instant(30)) for _ in range(200)]
     joined = joins.as_of_join(
         frame(spark, "key string, t timestamp", rows),
@@ -115,9 +125,14 @@ def test_as_of_join_takes_the_value_in_force(spark, rng):
 @pytest.mark.parametrize("days", [0, 7, 130])
 def test_trailing_counts_cross_block_edges(spark, rng, days):
     start = date(1969, 11, 1)
-    rows = [(rng.choice(KEYS), rng.randint(0, 5), start + timedelta(rng.randint(0, 150))) for _ in range(60)]
+    rows = [
+        (rng.choice(KEYS), rng.randint(0, 5), start + timedelta(rng.randint(0, 150)))
+        for _ in range(60)
+    ]
     df = frame(spark, "key string, id int, partition_dt date", rows)
     merged = trailing.merge_bits(trailing.window_bits(df, days), "key", "id")
     seen = {(day + timedelta(n), key, id) for key, id, day in rows for n in range(days + 1)}
     expected = Counter(row[:2] for row in seen)
-    assert_rows(trailing.count_per_window(merged, "key"), [(*key, n) for key, n in expected.items()])
+    assert_rows(
+        trailing.count_per_window(merged, "key"), [(*key, n) for key, n in expected.items()]
+    )

@@ -8,7 +8,17 @@ import pytest
 from chartlake.plans.queue_tags import backfill_queue, queue_day
 from chartlake.sources.queue import TagQueue, failing_members
 from chartlake.streaming.drain import drain_queue
-from tests.builders import DAY, Stop, assert_rows, data_files, frame, jan, rows_of, snapshot, snapshots
+from tests.builders import (
+    DAY,
+    Stop,
+    assert_rows,
+    data_files,
+    frame,
+    jan,
+    rows_of,
+    snapshot,
+    snapshots,
+)
 
 ITEMS = [
     ("a", jan(25), "x"),
@@ -65,7 +75,9 @@ def test_halving_finds_the_failing_members_in_few_calls():
 
 def test_a_rerun_replaces_that_days_item_and_no_other(spark, queue):
     others = data_files(Path(queue.pending.path))
-    history = snapshots(spark, snapshot("v", tags="Music;music;;Music"), snapshot("v", "2024-01-28", tags="no"))
+    history = snapshots(
+        spark, snapshot("v", tags="Music;music;;Music"), snapshot("v", "2024-01-28", tags="no")
+    )
     assert_rows(queue_day(history, queue, DAY), [(DAY, "Music"), (DAY, "music"), (DAY, "")])
     assert_rows(queue_day(snapshots(spark, snapshot("v", tags="new")), queue, DAY), [(DAY, "new")])
     assert queue_day(history.limit(0), queue, DAY).count() == 0
@@ -73,7 +85,9 @@ def test_a_rerun_replaces_that_days_item_and_no_other(spark, queue):
 
 
 def test_a_backfill_adds_what_no_item_has_even_after_a_stop_and_a_drain(spark, queue, stopping):
-    history = snapshots(spark, *(snapshot("v", f"2024-01-{day}", tags="x;X") for day in (24, 25, 27)))
+    history = snapshots(
+        spark, *(snapshot("v", f"2024-01-{day}", tags="x;X") for day in (24, 25, 27))
+    )
     before = data_files(Path(queue.pending.path))
     with stopping(3):
         backfill_queue(history, queue, jan(25), DAY)
@@ -149,7 +163,9 @@ def test_a_stop_while_items_are_moved_repeats_nothing(queue, stopping, move):
         drain_queue(queue, handler, DAY)
     drain_queue(queue, handler, DAY)
     assert handler.calls == [["a", "b", "c"]]
-    assert [item for item, in rows_of(queue.ledger(), "item")] == ["a", "b", "c", "no day", "no tag"]
+    assert [item for item, in rows_of(queue.ledger(), "item")] == [
+        "a", "b", "c", "no day", "no tag"
+    ]
 
 
 def test_an_empty_queue_is_a_successful_run(spark, tmp_path):

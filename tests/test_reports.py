@@ -5,14 +5,14 @@ from __future__ import annotations
 import pytest
 
 from chartlake import schemas
+from chartlake.crosscheck import plain_sql
 from chartlake.operators.snapshots import TrailingWindow
 from chartlake.plans.publish import publish_reports
-from chartlake.reports import backfill, categories, queries, tags, videos
 from chartlake.plans.queries import publish_weekly_reports
+from chartlake.reports import backfill, categories, queries, tags, videos
 from chartlake.sources import report_folders
 from tests.builders import DAY, assert_rows, data_files, frame, jan, put, rows_of, snapshots, utc
 from tests.comparing import data_dir, duck
-from chartlake.crosscheck import plain_sql
 
 WEEK = TrailingWindow(DAY)
 
@@ -131,7 +131,9 @@ def test_leaders_come_from_all_history_and_only_views_keep_the_untitled(history)
 
 def test_a_backfill_replaces_exactly_its_days(history, tmp_path):
     def run(rows, first, last):
-        return backfill.save_by_day(backfill.top_tags_by_day(rows, first, last), str(tmp_path), first, last)
+        return backfill.save_by_day(
+            backfill.top_tags_by_day(rows, first, last), str(tmp_path), first, last
+        )
 
     assert ("retro",) in rows_of(run(history, jan(27), jan(29)), "tag")
     before = data_files(tmp_path)
@@ -150,7 +152,9 @@ def test_publishing_again_replaces_only_that_day(history, category_list, puts, t
     assert {n for _, n in publish(history.limit(0), DAY).values()} == {0}
     with stopping(5):
         publish(history, DAY)
-    sizes = {"popular_movies": 4, "tags_wc": 7, "tags_popular": 6, "tags_trends": 4, "tags_usage": 6}
+    sizes = {
+        "popular_movies": 4, "tags_wc": 7, "tags_popular": 6, "tags_trends": 4, "tags_usage": 6
+    }
     sizes |= {"categories": 2, "viewes": 9, "likes": 8, "comments": 8}
     assert publish(history, DAY) == {name: (f"20240129/{name}.orc", n) for name, n in sizes.items()}
     assert data_files(other_day) == untouched

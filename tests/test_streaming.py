@@ -89,7 +89,10 @@ def test_tag_queue(spark, export, feed, tmp_path):
 
 def test_trend_upserts(spark, export, feed, tmp_path):
     store = TrendStore(spark, f"{tmp_path}/store")
-    feed("trend_puts", partial(arrivals.upsert_puts, store=store, checkpoint=f"{tmp_path}/checkpoint"))
+    feed(
+        "trend_puts",
+        partial(arrivals.upsert_puts, store=store, checkpoint=f"{tmp_path}/checkpoint"),
+    )
     check(summarize_rows(store.rows()), export, "stream_trend_upserts")
 
 

@@ -40,7 +40,10 @@ def puts(spark, *log):
 
 
 def cells(trend_rows) -> dict:
-    return {(k, label): v for k, label, v in rows_of(rows.value_cells(trend_rows), "row_key", "label", "reading")}
+    return {
+        (k, label): v
+        for k, label, v in rows_of(rows.value_cells(trend_rows), "row_key", "label", "reading")
+    }
 
 
 def logging_service(folder: Path) -> InterestService:
@@ -77,7 +80,10 @@ def test_the_store_does_not_depend_on_order_batches_or_repeats(spark, tmp_path):
             n,
             rng.choice([KEY, KEY, "2024-01-28_live", "no day"]),
             f"2024-01-30 0{rng.randint(0, 2)}:00",
-            {f"value:{k}": rng.choice([None, str(n)]) for k in rng.sample(range(9), rng.randint(0, 3))},
+            {
+                f"value:{k}": rng.choice([None, str(n)])
+                for k in rng.sample(range(9), rng.randint(0, 3))
+            },
             rng.choice([None, f"tag {n}"]),
         )
         for n in range(40)
@@ -96,7 +102,9 @@ def test_the_store_does_not_depend_on_order_batches_or_repeats(spark, tmp_path):
 
 def test_a_stopped_upsert_loses_no_cell_and_other_days_stay(spark, tmp_path, stopping):
     store = TrendStore(spark, str(tmp_path))
-    store.upsert(puts(spark, put(1, KEY, "2024-01-30", {"value:a": "1"}), put(2, "2024-01-28_x", "2024-01-30", {})))
+    store.upsert(puts(
+        spark, put(1, KEY, "2024-01-30", {"value:a": "1"}), put(2, "2024-01-28_x", "2024-01-30", {})
+    ))
     other_day = data_files(tmp_path / "key_day=2024-01-28")
     with stopping(3):
         store.upsert(puts(spark, put(3, KEY, "2024-01-30", {"value:b": "2"})))
@@ -111,8 +119,12 @@ def test_rekeying_merges_spellings_into_a_new_store(spark, tmp_path):
     capitals = put(1, "2024-01-29_MUSIC", "2024-01-31", {"value:a": None, "value:c": "3"})
     old.upsert(puts(spark, capitals, put(2, KEY, "2024-01-30", {"value:a": "1", "value:b": "2"})))
     before = data_files(tmp_path / "old")
-    assert rows_of(rekey_store(old.rows(), old.table.path, new), "row_key", "n_old_keys") == [(KEY, 2)]
-    assert cells(new.rows()) == {(KEY, "value:a"): None, (KEY, "value:b"): "2", (KEY, "value:c"): "3"}
+    assert rows_of(
+        rekey_store(old.rows(), old.table.path, new), "row_key", "n_old_keys"
+    ) == [(KEY, 2)]
+    assert cells(new.rows()) == {
+        (KEY, "value:a"): None, (KEY, "value:b"): "2", (KEY, "value:c"): "3"
+    }
     assert data_files(tmp_path / "old") == before
     with pytest.raises(ValueError):
         rekey_store(old.rows(), old.table.path, old)
@@ -121,7 +133,9 @@ def test_rekeying_merges_spellings_into_a_new_store(spark, tmp_path):
 def test_unpacking_undoes_packing(spark, tmp_path):
     points = [(utc("2024-01-23") + timedelta(hours=h), h % 101, False) for h in range(168)]
     store = TrendStore(spark, str(tmp_path))
-    store.put(pack_trend_rows(frame(spark, ANSWERS, [(DAY, "Hip Hop", "ok", 1, points)])), [str(DAY)])
+    store.put(
+        pack_trend_rows(frame(spark, ANSWERS, [(DAY, "Hip Hop", "ok", 1, points)])), [str(DAY)]
+    )
     assert_rows(rows.unpack_trend_rows(store.rows()), [(DAY, "hip_hop", *p[:2]) for p in points])
 
 
@@ -135,7 +149,9 @@ def test_melting_undoes_the_wide_export(spark, tmp_path):
     assert exported.columns == ["as_of", "hour", "vol._2", "a`b", "absent"]
     melted = wide.melt_wide(spark, str(tmp_path), ["as_of", "hour"])
     assert melted.count() == 6
-    assert rows_of(melted.dropna(), "as_of", "tag", "hour", "interest") == rows_of(rows.unpack_trend_rows(log))
+    assert rows_of(melted.dropna(), "as_of", "tag", "hour", "interest") == rows_of(
+        rows.unpack_trend_rows(log)
+    )
 
 
 @pytest.mark.parametrize("tags", [[], ["ok", "()"], ["hip hop", "Hip_Hop"], ["Hour"], ["as of"]])
