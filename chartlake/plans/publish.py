@@ -36,21 +36,22 @@ def publish_reports(
 ) -> DataFrame:
     """Save the nine reports in the day's folder; returns each one's ``path`` and ``n_rows``.
 
-    The two costly rankings, of tags and of all-time leaders, are computed once for the five reports
-    that need them. The week itself is not cached: each report scans only its own few columns.
+    The three rankings run side by side, and once each however many reports need them. The week
+    itself is not cached: each report scans only its own few columns.
     """
     spark = videos.sparkSession
     with scratch(spark) as keep:
-        leading_tags, leaders = run_together(
+        popular, leading_tags, leaders = run_together(
             spark,
             [
+                partial(popular_videos, videos, window, url_prefix=url_prefix),
                 partial(keep, top_k(tags.tag_stats(videos, window), "counted", _TOP_TAGS, "tag")),
-                partial(keep, counter_leaders(videos, window)),
+                partial(counter_leaders, videos, window, keep=keep),
             ],
         )
         # The names under which consumers expect the reports, "viewes" included.
         reports = {
-            "popular_movies": popular_videos(videos, window, url_prefix=url_prefix),
+            "popular_movies": popular,
             "tags_wc": tags.tag_cloud_text(videos, window),
             "tags_popular": tags.top_tags(leading_tags, _TOP_TAGS),
             "tags_trends": tags.top_tag_trends(leading_tags, trend_rows, window),

@@ -12,7 +12,7 @@ from chartlake.operators.snapshots import TrailingWindow
 from chartlake.reports import backfill, categories, tags, videos
 from chartlake.sources.exports import REPORT_DAY, REPORT_WEEK, read_export
 from chartlake.sources.report_folders import write_report
-from chartlake.sources.scratch import materialize, new_folder
+from chartlake.sources.scratch import new_folder, scratch
 
 BACKFILL_FROM = REPORT_DAY - timedelta(weeks=3)
 
@@ -118,8 +118,7 @@ def leader_chart_points(
 ) -> DataFrame:
     """The hourly points that the line charts of views, likes and comments draw."""
     snapshots = _snapshots(spark, data_dir)
-    leaders = materialize(videos.counter_leaders(snapshots, week))
-    return videos.chart_points(snapshots, week, leaders)
+    return videos.chart_points(snapshots, week, videos.counter_leaders(snapshots, week))
 
 
 def video_peak_counters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,9 +176,10 @@ def _leader_series(
     data_dir: str,
     week: TrailingWindow,
     counter: str,
-    series: Callable[[DataFrame, TrailingWindow, DataFrame], DataFrame],
+    series: Callable[[DataFrame, TrailingWindow, videos.Leaders], DataFrame],
     name: str,
 ) -> DataFrame:
     snapshots = _snapshots(spark, data_dir)
-    leaders = materialize(videos.counter_leaders(snapshots, week, [counter]))
-    return _saved(series(snapshots, week, leaders), week, name)
+    with scratch(spark) as keep:
+        leaders = videos.counter_leaders(snapshots, week, [counter], keep=keep)
+        return _saved(series(snapshots, week, leaders), week, name)

@@ -13,7 +13,7 @@ from chartlake.functions.trend_keys import row_key
 from chartlake.operators.distributions import histogram, term_frequencies
 from chartlake.operators.ranking import top_k
 from chartlake.operators.snapshots import TrailingWindow, explode_tags
-from chartlake.trends.rows import get_trend_rows, unpack_trend_rows
+from chartlake.trends.rows import unpack_trend_rows, with_keys
 from chartlake.trends.series import align_on_shared_hours
 
 STOP_WORDS = ("a", "and", "of", "the")
@@ -46,9 +46,10 @@ def top_tag_trends(
         top_k(stats, "counted", k, "tag")
         .groupBy(sanitize_tag("tag").alias("name"))
         .agg(F.least(F.max("last_day"), F.lit(window.as_of)).alias("day"))
-        .select(row_key("day", "name").alias("row_key"))
+        .select(row_key("day", "name"))
     )
-    return align_on_shared_hours(unpack_trend_rows(get_trend_rows(trend_rows, keys)))
+    wanted = with_keys(trend_rows, [key for (key,) in keys.collect()])
+    return align_on_shared_hours(unpack_trend_rows(wanted))
 
 
 def tag_cloud_text(videos: DataFrame, window: TrailingWindow) -> DataFrame:

@@ -1,19 +1,32 @@
-"""Reports on videos: the most charted, and the counters of the all-time leaders."""
+"""Reports on videos: the most charted, and the counters of the all-time leaders.
+
+Each report first ranks all videos and fetches the ``k`` winning ids. Those are then written into
+the next scan as a filter, which skips nearly all of a table that is sorted by id.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.functions.times import hour_start, parse_timestamp
 from chartlake.functions.values import WATCH_URL, video_url
 from chartlake.operators.joins import lookup_join
 from chartlake.operators.ranking import highest_first, number_rows, top_k, top_k_per_group
-from chartlake.operators.snapshots import TrailingWindow, counter_peaks
+from chartlake.operators.snapshots import TrailingWindow, counter_peaks, timed_rows
 from chartlake.schemas import COUNTERS
+from chartlake.sources.scratch import Keep, materialize
+
+
+@dataclass(frozen=True)
+class Leaders:
+    """The ``ids`` with the highest peaks by counter, and their non-empty ``titles`` of all time."""
+
+    ids: Mapping[str, Sequence[str]]
+    titles: DataFrame
 
 
 def with_usable_title(videos: DataFrame) -> DataFrame:
@@ -29,13 +42,12 @@ def popular_videos(
     Places are given out before titles are looked at, so an untitled video uses one up.
     """
     week = window.rows(videos)
-    leaders = top_k(week.groupBy("id").agg(F.count("*").alias("counted")), "counted", k, "id")
+    leaders = top_k(week.groupBy("id").count(), "count", k, "id").collect()
+    titles = _rows_of(week, [leader.id for leader in leaders]).groupBy("id", "title").count()
+    counted = titles.withColumn("counted", F.sum("count").over(Window.partitionBy("id")))
     return (
-        with_usable_title(week)
-        .join(F.broadcast(leaders), "id")
-        .select("id", "title", "counted")
-        .distinct()
-        .withColumn("url", video_url("id", url_prefix))
+        with_usable_title(counted)
+        .select("id", "title", "counted", video_url("id", url_prefix).alias("url"))
         .orderBy(highest_first("counted", "id", "title"))
     )
 
@@ -50,63 +62,56 @@ def video_peaks(videos: DataFrame) -> DataFrame:
 
 
 def counter_leaders(
-    videos: DataFrame, window: TrailingWindow, counters: Sequence[str] = COUNTERS, k: int = 5
-) -> DataFrame:
-    """``counter``, ``id`` and ``title`` of the ``k`` videos with the highest peak of all time.
-
-    A leader has a row for each non-empty title it ever bore, or one with a null title. However many
-    counters are asked for, history is read twice: once for the peaks and once for the titles.
+    videos: DataFrame,
+    window: TrailingWindow,
+    counters: Sequence[str] = COUNTERS,
+    k: int = 5,
+    keep: Keep = materialize,
+) -> Leaders:
+    """For each counter, the ``k`` videos with the highest peak of all time.
+
+    However many counters are asked for, their peaks take one pass over history.
     """
-    history = window.history(videos).withColumn("title", F.nullif("title", F.lit("")))
-    peaks = history.groupBy("id").agg(
-        (F.count("title") > 0).alias("titled"), *(F.max(name).alias(name) for name in counters)
-    )
-    ranked = peaks.unpivot(["id", "titled"], list(counters), "counter", "peak")
-    leaders = top_k_per_group(ranked, ["counter"], "peak", k, "id")
-    return (
-        history.join(F.broadcast(leaders), "id")
-        .where(F.col("title").isNotNull() == F.col("titled"))
-        .select("counter", "id", "title")
-        .distinct()
+    history = window.history(videos)
+    peaks = history.groupBy("id").agg(*(F.max(name).alias(name) for name in counters))
+    ranked = peaks.unpivot("id", list(counters), "counter", "peak")
+    best = top_k_per_group(ranked, ["counter"], "peak", k, "id").collect()
+    titles = _rows_of(history, [row.id for row in best]).where(F.col("title") != "")
+    return Leaders(
+        {name: [row.id for row in best if row.counter == name] for name in counters},
+        keep(titles.select("id", "title").distinct()),
     )
 
 
-def viewed_series(videos: DataFrame, window: TrailingWindow, leaders: DataFrame) -> DataFrame:
+def viewed_series(videos: DataFrame, window: TrailingWindow, leaders: Leaders) -> DataFrame:
     """The window's view counts of the view leaders. An untitled one goes by its id."""
-    series = _counter_series(videos, window, leaders, "view_count")
+    series = _counter_series(videos, window, leaders, "view_count", "left")
     return series.select(F.coalesce("title", "id").alias("title"), "fetch_time", "view_count")
 
 
-def liked_series(videos: DataFrame, window: TrailingWindow, leaders: DataFrame) -> DataFrame:
+def liked_series(videos: DataFrame, window: TrailingWindow, leaders: Leaders) -> DataFrame:
     """The window's like counts of the like leaders. An untitled one is left out."""
-    return _counter_series(videos, window, leaders.dropna(subset="title"), "like_count")
+    return _counter_series(videos, window, leaders, "like_count", "inner")
 
 
-def commented_series(videos: DataFrame, window: TrailingWindow, leaders: DataFrame) -> DataFrame:
+def commented_series(videos: DataFrame, window: TrailingWindow, leaders: Leaders) -> DataFrame:
     """The window's comment counts of the comment leaders. An untitled one is left out."""
-    return _counter_series(videos, window, leaders.dropna(subset="title"), "comment_count")
+    return _counter_series(videos, window, leaders, "comment_count", "inner")
 
 
-def chart_points(videos: DataFrame, window: TrailingWindow, leaders: DataFrame) -> DataFrame:
-    """The three leader series reduced to a point per ``counter``, ``title`` and ``hour``.
+def chart_points(videos: DataFrame, window: TrailingWindow, leaders: Leaders) -> DataFrame:
+    """The leaders' series reduced to a point per ``counter``, ``id``, ``title`` and ``hour``.
 
     The series hold a row per fetch, far more than a line chart can draw. A point has the number of
     its readings and their lowest, mean and highest value.
     """
-    series = zip(COUNTERS, (viewed_series, liked_series, commented_series), strict=True)
-    readings = [
-        report(videos, window, leaders).select(
-            F.lit(counter).alias("counter"),
-            "title",
-            hour_start("fetch_time").alias("hour"),
-            F.col(counter).alias("reading"),
-        )
-        for counter, report in series
-    ]
-    return (
-        reduce(DataFrame.unionByName, readings)
-        .dropna()
-        .groupBy("counter", "title", "hour")
+    rows = _rows_of(window.rows(videos), [id for ids in leaders.ids.values() for id in ids])
+    led = {name: F.when(F.col("id").isin(ids), F.col(name)) for name, ids in leaders.ids.items()}
+    points = (
+        timed_rows(rows.withColumns(led))
+        .unpivot(["id", hour_start("fetch_time").alias("hour")], list(led), "counter", "reading")
+        .dropna(subset="reading")
+        .groupBy("counter", "id", "hour")
         .agg(
             F.count("*").alias("n_readings"),
             F.min("reading").alias("low"),
@@ -114,13 +119,24 @@ def chart_points(videos: DataFrame, window: TrailingWindow, leaders: DataFrame)
             F.max("reading").alias("high"),
         )
     )
+    title = F.coalesce("title", "id").alias("title")
+    return (
+        points.join(leaders.titles, "id", "left")
+        .where(F.col("title").isNotNull() | (F.col("counter") == "view_count"))
+        .select("counter", "id", title, "hour", "n_readings", "low", "mean", "high")
+    )
+
+
+def _rows_of(videos: DataFrame, ids: Sequence[str]) -> DataFrame:
+    return videos.where(F.col("id").isin(list(ids)))
 
 
 def _counter_series(
-    videos: DataFrame, window: TrailingWindow, leaders: DataFrame, counter: str
+    videos: DataFrame, window: TrailingWindow, leaders: Leaders, counter: str, how: str
 ) -> DataFrame:
-    titles = leaders.where(F.col("counter") == counter).select("id", "title")
-    readings = window.rows(videos).select("id", "fetch_time", counter)
-    return lookup_join(readings, titles, "id").select(
-        "id", "title", parse_timestamp("fetch_time").alias("fetch_time"), counter
+    """Each of the leaders' rows once per title. ``how`` says whether an untitled one stays."""
+    readings = _rows_of(window.rows(videos), leaders.ids[counter]).select(
+        "id", parse_timestamp("fetch_time").alias("fetch_time"), counter
     )
+    titled = lookup_join(readings, leaders.titles, "id", how)
+    return titled.select("id", "title", "fetch_time", counter)

@@ -6,6 +6,8 @@ then ``put_id``, wins each cell. Functions that take ``trend_rows`` accept eithe
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -85,6 +87,14 @@ def with_key_days(trend_rows: DataFrame, first: str, last: str) -> DataFrame:
     return trend_rows.where(in_range & key_day().isNotNull())
 
 
+def with_keys(trend_rows: DataFrame, keys: Collection[str]) -> DataFrame:
+    """The rows of a few keys, found by a filter of the scan; :func:`get_trend_rows` takes many."""
+    if _is_stored(trend_rows):
+        days = [key.partition("_")[0] for key in keys]
+        trend_rows = trend_rows.where(F.col("key_day").isin(*days, _UNDATED))
+    return trend_rows.where(F.col("row_key").isin(list(keys)))
+
+
 def get_trend_rows(trend_rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The current rows for the ``row_key`` values in ``keys``. A missing key gives no row."""
     wanted = keys.select("row_key").distinct()

@@ -8,11 +8,14 @@ from collections import Counter
 from datetime import date, timedelta
 from fractions import Fraction
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from chartlake.operators import distributions, joins, ranking, running, trailing
+from chartlake.operators.factors import factorize
 from chartlake.operators.snapshots import TrailingWindow, days_from
+from chartlake.sources.scratch import scratch
 from tests.builders import DAY, assert_rows, frame, jan, rows_of, utc
 
 KEYS = ["hot"] * 5 + ["a", "b", None]
@@ -136,3 +139,15 @@ def test_trailing_counts_cross_block_edges(spark, rng, days):
     assert_rows(
         trailing.count_per_window(merged, "key"), [(*key, n) for key, n in expected.items()]
     )
+
+
+def test_factors_rebuild_a_matrix_of_two_blocks(spark):
+    blocks = np.zeros((9, 7))
+    blocks[:5, :3] = np.outer([1, 2, 3, 4, 9], [1, 5, 2])
+    blocks[5:, 3:] = np.outer([7, 1, 1, 2], [3, 1, 4, 1])
+    cells = [(int(r), f"c{c}", float(value)) for (r, c), value in np.ndenumerate(blocks) if value]
+    with scratch(spark) as keep:
+        sides = factorize(frame(spark, "r int, c string, value double", cells), 2, 3, 1, keep)
+        left, right = (np.array([factors for _, factors in rows_of(side)]) for side in sides)
+    assert left.min() >= 0 and right.min() >= 0
+    assert left @ right.T == pytest.approx(blocks, abs=1e-6)

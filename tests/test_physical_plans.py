@@ -16,7 +16,8 @@ from chartlake.operators.joins import lookup_join
 from chartlake.operators.snapshots import between_days, day_tags
 from chartlake.reports import backfill, categories, tags, videos
 from chartlake.sources.exports import REPORT_WEEK, import_snapshots, read_export
-from chartlake.trends import analysis, rows
+from chartlake.trends import analysis, lookup, rows
+from chartlake.trends.store import TrendStore, rekey_store
 from tests.builders import DAY, jan
 from tests.comparing import data_dir
 
@@ -49,10 +50,12 @@ def exported(spark):
 def reports(history, exported) -> dict[str, DataFrame]:
     category_list, puts = exported("category_snapshots"), exported("trend_puts")
     stats = tags.tag_stats(history, REPORT_WEEK)
+    leaders = videos.counter_leaders(history, REPORT_WEEK)
     return {
         "popular": videos.popular_videos(history, REPORT_WEEK),
         "top tags": tags.top_tags(stats),
-        "tag trends": tags.top_tag_trends(stats, puts, REPORT_WEEK),
+        "views": videos.viewed_series(history, REPORT_WEEK, leaders),
+        "points": videos.chart_points(history, REPORT_WEEK, leaders),
         "words": tags.tag_word_weights(history, REPORT_WEEK),
         "histogram": tags.tag_count_histogram(history, REPORT_WEEK),
         "categories": categories.category_popularity(history, category_list, REPORT_WEEK),
@@ -77,7 +80,8 @@ def test_nothing_needs_a_product_join_or_python(reports, history, exported, conf
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     category_list, puts = exported("category_snapshots"), exported("trend_puts")
     others = [
-        videos.counter_leaders(history, REPORT_WEEK),
+        videos.counter_leaders(history, REPORT_WEEK, keep=lambda df: df).titles,
+        tags.top_tag_trends(tags.tag_stats(history, REPORT_WEEK), puts, REPORT_WEEK),
         categories.daily_counts_as_of_fetch(history, category_list),
         daily.tag_edits(history),
         fetches.counter_regressions(history),
@@ -95,6 +99,25 @@ def test_rankings_are_cut_before_the_shuffle(reports):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(reports["tags per category"]))
 
 
+def test_the_winners_of_a_ranking_reach_the_next_scan(reports, history, exported):
+    for name in ("popular", "views", "points"):
+        assert re.search(r"PushedFilters: \[.*In\(id, ", plan_of(reports[name])), name
+    stats = tags.tag_stats(history, REPORT_WEEK)
+    trends = tags.top_tag_trends(stats, exported("trend_puts"), REPORT_WEEK)
+    assert re.search(r"PushedFilters: \[.*In\(row_key, ", plan_of(trends))
+
+
+def test_hourly_series_are_never_broadcast(spark, exported, tmp_path):
+    service = lookup.recorded_service(exported("interest_responses"))
+    store = TrendStore(spark, str(tmp_path / "store"))
+    for df in (
+        lookup.enrich_with_trends(exported("tag_queue"), service, lookup.NO_WAITS),
+        rekey_store(exported("trend_puts"), str(tmp_path / "log"), store),
+    ):
+        broadcast = re.findall(r"\) BroadcastExchange\nInput [^\n]*", plan_of(df))
+        assert not re.search("points|answer|cells", "".join(broadcast))
+
+
 def test_payloads_and_times_are_parsed_once(history, exported):
     assert plan_of(chart_rows(open_pages(exported("chart_pages")))).count("from_json(") == 2
     assert plan_of(fetches.fetch_outages(history)).count("try_cast(") == 1

@@ -112,6 +112,7 @@ def test_a_stopped_upsert_loses_no_cell_and_other_days_stay(spark, tmp_path, sto
     assert data_files(tmp_path / "key_day=2024-01-28") == other_day
     wanted = frame(spark, "row_key string", [(KEY,), (KEY,), ("2024-01-29_missing",)])
     assert rows_of(rows.get_trend_rows(store.rows(), wanted), "row_key") == [(KEY,)]
+    assert rows_of(rows.with_keys(store.rows(), [KEY, "absent"]), "row_key") == [(KEY,)]
 
 
 def test_rekeying_merges_spellings_into_a_new_store(spark, tmp_path):
