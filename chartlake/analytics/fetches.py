@@ -20,6 +20,7 @@ from chartlake.functions.times import (
 )
 from chartlake.lake.pages import open_pages, page_items
 from chartlake.operators.distributions import exact_quantiles
+from chartlake.operators.joins import lookup_join
 from chartlake.operators.running import earlier_max
 from chartlake.operators.snapshots import timed_rows
 from chartlake.sources.scratch import materialize
@@ -43,10 +44,20 @@ def title_history(videos: DataFrame) -> DataFrame:
     """The periods in which each video bore each non-empty title; the last has no ``valid_to``.
 
     A title that comes back starts a new ``version``. Of two at one instant the greater counts.
+    Most videos keep one title, and only the others' fetches have to be put in order.
     """
+    titled = videos.where(F.col("title") != "").select("id", "title", "fetch_time")
+    first_fetch = F.min("fetch_time").alias("valid_from")
+    borne = materialize(timed_rows(titled).groupBy("id", "title").agg(first_fetch))
+    retitled = materialize(borne.groupBy("id").count().where(F.col("count") > 1).select("id"))
+    changing = _title_periods(timed_rows(lookup_join(titled, retitled, "id", "left_semi")))
+    steady = lookup_join(borne, retitled, "id", "left_anti").withColumn("version", F.lit(1))
+    return changing.unionByName(steady, allowMissingColumns=True)
+
+
+def _title_periods(fetches: DataFrame) -> DataFrame:
     titles = (
-        timed_rows(videos.where(F.col("title") != ""))
-        .groupBy("id", "fetch_time")
+        fetches.groupBy("id", "fetch_time")
         .agg(F.max("title").alias("title"))
         .withColumn("hour", time_bucket("fetch_time", HOUR_SECONDS))
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
@@ -22,6 +23,10 @@ Partition = str | date
 
 _BATCH_MARKER = "_last_batch"
 
+# Hadoop commits every finished task that it finds under this number, which is 0 unless it is set.
+# An append that shared the number with a killed one would add that one's rows a second time.
+_ATTEMPT_SETTING = "mapreduce.job.application.attempt.id"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -88,8 +93,10 @@ class Table:
         return sorted(row[0] for row in rows.select(self.partition_by[0]).distinct().collect())
 
     def append(self, rows: DataFrame) -> None:
+        """Add rows. A stop may leave some of them added, so callers first look what is there."""
         self.recover()
-        self._writer(rows).mode("append").save(self.path)
+        attempt = {_ATTEMPT_SETTING: 1 + secrets.randbelow(2**31 - 1)}
+        self._writer(rows).save(self.path, mode="append", **attempt)
 
     def replace(
         self, rows: DataFrame, partitions: Collection[Partition] = (), batch_id: int | None = None

@@ -59,6 +59,15 @@ def test_reading_some_partitions_does_not_look_at_the_others(table):
     assert_rows(table.read(["a", "absent"]), [(1, "a")])
 
 
+def test_an_append_does_not_pick_up_the_tasks_of_a_killed_one(spark, table):
+    # What stays behind when a job dies after one of its tasks has finished.
+    finished_task = f"{table.path}/_temporary/0/task_202401290000000000_0001_m_000000"
+    rows = frame(spark, SCHEMA, [(5, "a")])
+    rows.write.partitionBy("day").orc(finished_task)
+    table.append(rows)
+    assert_rows(table.read(["a"]), [(1, "a"), (5, "a")])
+
+
 def test_a_failing_write_leaves_nothing_behind(table):
     before = sorted(Path(table.path).iterdir())
     with pytest.raises(Exception, match="no good"):
