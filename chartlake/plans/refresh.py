@@ -16,7 +16,7 @@ from chartlake.sources.queue import TagQueue
 from chartlake.sources.scratch import scratch
 from chartlake.sources.tables import parquet_table
 from chartlake.streaming.drain import drain_queue
-from chartlake.trends.lookup import ANSWERS, InterestService, enrich_with_trends
+from chartlake.trends.lookup import ANSWERS, InterestService, enrich_with_trends, instalments
 from chartlake.trends.requests import LookupPolicy
 from chartlake.trends.series import SERIES, align_to_period, pack_trend_rows
 from chartlake.trends.store import TrendStore
@@ -70,7 +70,8 @@ def store_trends(
         pairs = keep(tags.select(_PAIR).distinct())
         days = tables.answers.partitions_of(pairs)
         unasked = pairs.join(tables.answered(days), _PAIR, "left_anti")
-        tables.answers.append(enrich_with_trends(unasked, service, policy))
+        for instalment in instalments(unasked, policy):
+            tables.answers.append(enrich_with_trends(instalment, service, policy))
 
         answered = tables.answered(days)
         looked_up = answered.unionByName(tables.unanswered(days), allowMissingColumns=True)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -118,6 +119,14 @@ def enrich_with_trends(
     return requests.mapInArrow(partial(ask_all, service.fetch, policy), ANSWERS)
 
 
+def instalments(tags: DataFrame, policy: LookupPolicy) -> Iterator[DataFrame]:
+    """Divide all of ``tags`` into parts that take about ``save_every_seconds`` each to look up."""
+    seconds = policy.pause_seconds and policy.pause_seconds * tags.count()
+    parts = max(math.ceil(seconds / policy.save_every_seconds), 1)
+    for part in range(parts):
+        yield tags.where(F.pmod(F.xxhash64("partition_dt", "tag"), parts) == part)
+
+
 def lookup_outcomes(answers: DataFrame) -> DataFrame:
     """Answers without their points: how many there were, and the highest."""
     return answers.select(

@@ -29,13 +29,15 @@ class LookupPolicy:
 
     A failed try is repeated up to ``retries`` times, after ``backoff_seconds`` and then twice as
     long each time. Any two requests in the whole cluster lie ``pause_seconds`` apart. ``lanes``
-    tasks share that rate, so that one tag's waits do not hold up the others.
+    tasks share that rate, so that one tag's waits do not hold up the others. Answers are saved
+    about every ``save_every_seconds``, which is the most that a lost machine can cost.
     """
 
     retries: int = 5
     backoff_seconds: float = 1.0
     pause_seconds: float = 12.0
     lanes: int = 4
+    save_every_seconds: float = 3_600.0
 
     @property
     def attempts(self) -> int:

@@ -10,7 +10,13 @@ from pathlib import Path
 import pytest
 
 from chartlake import schemas
-from chartlake.plans.refresh import TrendTables, refresh_trends, requeue_failed, run_night
+from chartlake.plans.refresh import (
+    TrendTables,
+    refresh_trends,
+    requeue_failed,
+    run_night,
+    store_trends,
+)
 from chartlake.sources.queue import TagQueue
 from chartlake.sources.tables import Table
 from chartlake.trends import requests, rows, wide
@@ -240,3 +246,14 @@ def test_a_night_stopped_between_its_writes_asks_for_nothing_twice(
     assert sorted(tag for _, tag in requests_made(tmp_path)) == ["music", "rare"]
     assert queue.pending_folders() == []
     assert data_files(tmp_path / "trends/store/key_day=2024-01-28") == other_day
+
+
+def test_paced_lookups_are_saved_as_they_go(spark, tables, tmp_path, stopping):
+    policy = LookupPolicy(backoff_seconds=0, pause_seconds=0.01, save_every_seconds=0.04)
+    tags, service = tag_rows(spark, *"abcdefghijkl"), logging_service(tmp_path)
+    with stopping(3, Table, "append"):
+        store_trends(tables, service, policy, tags)
+    assert 0 < tables.answered([DAY]).count() == len(requests_made(tmp_path)) < 12
+    store_trends(tables, service, policy, tags)
+    assert sorted(tag for _, tag in requests_made(tmp_path)) == list("abcdefghijkl")
+    assert tables.store.rows().count() == 12
