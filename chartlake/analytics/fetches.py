@@ -23,7 +23,7 @@ from chartlake.operators.distributions import exact_quantiles
 from chartlake.operators.joins import lookup_join
 from chartlake.operators.running import earlier_max
 from chartlake.operators.snapshots import timed_rows
-from chartlake.sources.scratch import materialize
+from chartlake.sources.scratch import Keep, materialize, scratch
 
 _ITEM_ID = schemas.struct_of(id=schemas.STRING)
 
@@ -48,21 +48,23 @@ def title_history(videos: DataFrame) -> DataFrame:
     """
     titled = videos.where(F.col("title") != "").select("id", "title", "fetch_time")
     first_fetch = F.min("fetch_time").alias("valid_from")
-    borne = materialize(timed_rows(titled).groupBy("id", "title").agg(first_fetch))
-    retitled = materialize(borne.groupBy("id").count().where(F.col("count") > 1).select("id"))
-    changing = _title_periods(timed_rows(lookup_join(titled, retitled, "id", "left_semi")))
-    steady = lookup_join(borne, retitled, "id", "left_anti").withColumn("version", F.lit(1))
-    return changing.unionByName(steady, allowMissingColumns=True)
+    with scratch(videos.sparkSession) as keep:
+        borne = keep(timed_rows(titled).groupBy("id", "title").agg(first_fetch))
+        retitled = keep(borne.groupBy("id").count().where(F.col("count") > 1).select("id"))
+        fetches = timed_rows(lookup_join(titled, retitled, "id", "left_semi"))
+        steady = lookup_join(borne, retitled, "id", "left_anti").withColumn("version", F.lit(1))
+        periods = _title_periods(fetches, keep).unionByName(steady, allowMissingColumns=True)
+        return materialize(periods)
 
 
-def _title_periods(fetches: DataFrame) -> DataFrame:
+def _title_periods(fetches: DataFrame, keep: Keep) -> DataFrame:
     titles = (
         fetches.groupBy("id", "fetch_time")
         .agg(F.max("title").alias("title"))
         .withColumn("hour", time_bucket("fetch_time", HOUR_SECONDS))
     )
     in_hour = Window.partitionBy("id", "hour").orderBy("fetch_time")
-    runs = materialize(
+    runs = keep(
         titles.withColumn("same", F.lag("title").over(in_hour).eqNullSafe(F.col("title")))
         .where(~F.col("same"))
         .select(

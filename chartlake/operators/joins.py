@@ -30,30 +30,36 @@ def lookup_join(
 def as_of_join(rows: DataFrame, versions: DataFrame, key: str, time: str, value: str) -> DataFrame:
     """Give each row the ``value`` that its ``key`` had at its ``time``; null before the first.
 
-    ``versions`` has those three columns and one row per key and time. Each period of a value is
-    filed under the days on which rows ask for it, so that a row meets only the periods of its own
-    day and a hot key spreads over its days.
+    ``versions`` has those three columns and one row per key and time. The periods of a value are
+    cut at midnight, so a row meets only those of its own day and a hot key spreads over its days.
     """
-    history = Window.partitionBy(key).orderBy(time)
+    key_day = [F.col(key).alias("_key"), utc_date(time).alias("_day")]
+    changes = versions.select(*key_day, F.col(time).alias("_from"), value)
+    openings = _opening_values(rows.select(key_day).distinct(), changes, value)
+    # A day's opening value has no ``_from``, and so comes first.
+    in_day = Window.partitionBy("_key", "_day").orderBy("_from")
+    repeats = F.col("_from").isNotNull() & F.lag(value).over(in_day).eqNullSafe(F.col(value))
     periods = (
-        versions.withColumn("_same", F.lag(value).over(history).eqNullSafe(F.col(value)))
-        .where(~F.col("_same"))
-        .select(
-            F.col(key).alias("_key"),
-            value,
-            F.col(time).alias("_from"),
-            F.lead(time).over(history).alias("_until"),
-        )
-    )
-    open_ended = F.col("_until").isNull()
-    asked = rows.select(F.col(key).alias("_key"), utc_date(time).alias("_day")).distinct()
-    by_day = asked.join(periods, "_key").where(
-        (utc_date("_from") <= F.col("_day")) & (open_ended | (utc_date("_until") >= F.col("_day")))
+        changes.unionByName(openings, allowMissingColumns=True)
+        .withColumn("_repeats", repeats)
+        .where(~F.col("_repeats"))
+        .withColumn("_until", F.lead("_from").over(in_day))
     )
     in_force = (
         (F.col(key) == F.col("_key"))
         & (utc_date(time) == F.col("_day"))
-        & (F.col("_from") <= F.col(time))
-        & (open_ended | (F.col(time) < F.col("_until")))
+        & (F.col("_from").isNull() | (F.col("_from") <= F.col(time)))
+        & (F.col("_until").isNull() | (F.col(time) < F.col("_until")))
+    )
+    return rows.join(periods, in_force, "left").select(*rows.columns, value)
+
+
+def _opening_values(asked: DataFrame, changes: DataFrame, value: str) -> DataFrame:
+    """For each key and day of either table, the last ``value`` of the days before."""
+    earlier = Window.partitionBy("_key").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        asked.unionByName(changes, allowMissingColumns=True)
+        .groupBy("_key", "_day")
+        .agg(F.max(F.struct("_from", value)).alias("_last"))
+        .select("_key", "_day", F.max("_last").over(earlier)[value].alias(value))
     )
-    return rows.join(by_day, in_force, "left").select(*rows.columns, value)
