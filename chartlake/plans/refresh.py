@@ -33,7 +33,7 @@ class TrendTables:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        # Both tables are written by the tasks that already hold the hours, without a shuffle.
+        # Answers and series are written by the tasks that hold their hours, without a shuffle.
         answers = parquet_table(spark, f"{root}/answers", ANSWERS, "partition_dt")
         self.answers = answers.without_rebalance()
         self.series = parquet_table(spark, f"{root}/series", SERIES, "as_of").without_rebalance()

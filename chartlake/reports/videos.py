@@ -1,7 +1,7 @@
 """Reports on videos: the most charted, and the counters of the all-time leaders.
 
 Each report first ranks all videos and fetches the ``k`` winning ids. Those are then written into
-the next scan as a filter, which skips nearly all of a table that is sorted by id.
+the next scan as a filter, so that a table sorted by id is read only around those ids.
 """
 
 from __future__ import annotations

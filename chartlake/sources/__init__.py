@@ -1 +1 @@
-"""Reading and writing: folders, tables, catalogs, the tag queue and the keyed trend store."""
+"""Reading and writing: folders, tables, catalogs, saved reports and the tag queue."""

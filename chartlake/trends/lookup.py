@@ -113,15 +113,18 @@ def enrich_with_trends(
     requests = pending_requests(tags)
     if service.attach:
         requests = service.attach(requests, policy)
-    # Without a pause to keep, nothing limits the number of tasks that ask at once.
+    # Bare requests are so small that Spark would hand them all to one task. They are spread by tag
+    # alone, as Spark may drop a repartition by the keys of the grouping before it.
     if policy.pause_seconds:
-        requests = requests.repartition(policy.lanes, "partition_dt", "tag")
+        requests = requests.repartition(policy.lanes, "tag")
+    elif not service.attach:
+        requests = requests.repartition(tags.sparkSession.sparkContext.defaultParallelism, "tag")
     return requests.mapInArrow(partial(ask_all, service.fetch, policy), ANSWERS)
 
 
 def instalments(tags: DataFrame, policy: LookupPolicy) -> Iterator[DataFrame]:
     """Divide all of ``tags`` into parts that take about ``save_every_seconds`` each to look up."""
-    seconds = policy.pause_seconds and policy.pause_seconds * tags.count()
+    seconds = policy.pause_seconds * tags.count() if policy.pause_seconds else 0
     parts = max(math.ceil(seconds / policy.save_every_seconds), 1)
     for part in range(parts):
         yield tags.where(F.pmod(F.xxhash64("partition_dt", "tag"), parts) == part)

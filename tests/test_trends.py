@@ -180,6 +180,12 @@ def test_each_tag_has_its_own_outcome(spark, tmp_path):
     assert len(requests_made(tmp_path)) == 6 + 3 + 6 + 1 + 1
 
 
+def test_without_a_pause_every_core_asks(spark, tmp_path):
+    tags = tag_rows(spark, *(f"tag {n}" for n in range(100)))
+    answers = enrich_with_trends(tags, logging_service(tmp_path), NO_WAITS)
+    assert answers.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
 def test_waits_between_retries_double(monkeypatch):
     waits = []
     monkeypatch.setattr(requests.time, "sleep", waits.append)
