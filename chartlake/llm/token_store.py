@@ -22,6 +22,7 @@ import json
 import uuid
 from collections.abc import Iterator
 from itertools import pairwise
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -93,7 +94,7 @@ def read_token_store(spark: SparkSession, folder: str, wanted: DataFrame | None
         places = list(zip(batch["size"].to_pylist(), batch["offset"].to_pylist()))
         ids = []
         for first, end in pairwise(run_bounds(names)):
-            system, path = FileSystem.from_uri(f"{folder}/{names[first]}")
+            system, path = _locate(f"{folder}/{names[first]}")
             with system.open_input_file(path) as shard:
                 for size, offset in places[first:end]:
                     stored = codec.decompress(shard.read_at(size, offset))
@@ -136,7 +137,7 @@ def _write_shards(
         shared = zstandard.ZstdCompressionDict(dictionary)
         codec = zstandard.ZstdCompressor(_LEVEL, shared, write_checksum=True, write_dict_id=False)
         name = f"shard-{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex}.bin"
-        system, path = FileSystem.from_uri(f"{folder}/{name}")
+        system, path = _locate(f"{folder}/{name}")
         tokens = 0
         with system.open_output_stream(path) as shard:
             for batch in batches:
@@ -161,13 +162,18 @@ def _with_global_starts(frames: DataFrame) -> DataFrame:
     return placed.withColumn("start", F.col("start") + F.col("before")).select(frames.columns)
 
 
+def _locate(uri: str) -> tuple[FileSystem, str]:
+    """Hadoop writes its paths without escapes, and Arrow expects them."""
+    return FileSystem.from_uri(quote(uri, safe=":/@"))
+
+
 def _write_file(uri: str, content: bytes) -> None:
-    system, path = FileSystem.from_uri(uri)
+    system, path = _locate(uri)
     with system.open_output_stream(path) as stream:
         stream.write(content)
 
 
 def _read_file(uri: str) -> bytes:
-    system, path = FileSystem.from_uri(uri)
+    system, path = _locate(uri)
     with system.open_input_stream(path) as stream:
         return stream.read()
