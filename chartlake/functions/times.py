@@ -11,23 +11,24 @@ HOUR_SECONDS = 3_600
 DAY_SECONDS = 86_400
 
 DAY_PATTERN = r"\d{4}-\d\d-\d\d"
-_MINUTE_PATTERN = DAY_PATTERN + r"[T ]\d\d:\d\d"
-_SECOND_PATTERN = _MINUTE_PATTERN + r":\d\d(\.\d+)?"
+_TIME_PATTERN = DAY_PATTERN + r"[T ]\d\d:\d\d(:\d\d(\.\d+)?)?"
+_ZONE_PATTERN = r"(Z|[+-]\d\d(:?\d\d)?)"
 
-# The ISO forms that count as readable, commonest first, and what completes each to a zoned instant.
+# The ISO forms that count as readable, commonest first, and the text of each as a zoned instant.
+# A cast takes a zone only after seconds, so they are put in where they are left out.
 _ISO_FORMS = {
-    _SECOND_PATTERN: "Z",
-    _SECOND_PATTERN + r"(Z|[+-]\d\d(:?\d\d)?)": "",
-    _MINUTE_PATTERN: ":00Z",
-    DAY_PATTERN: "T00:00:00Z",
+    DAY_PATTERN + r"[T ]\d\d:\d\d:\d\d(\.\d+)?": "concat({0}, 'Z')",
+    _TIME_PATTERN + _ZONE_PATTERN: "if(substr({0}, 17, 1) = ':', {0}, overlay({0}, ':00', 17, 0))",
+    _TIME_PATTERN: "concat({0}, ':00Z')",
+    DAY_PATTERN: "concat({0}, 'T00:00:00Z')",
 }
 
 
 def timestamp_sql(name: str) -> str:
     """The SQL text of :func:`parse_timestamp`, for views that are kept in a catalog."""
     forms = " ".join(
-        rf"WHEN {name} RLIKE r'^{pattern}\z' THEN concat({name}, '{ending}')"
-        for pattern, ending in _ISO_FORMS.items()
+        rf"WHEN {name} RLIKE r'^{pattern}\z' THEN {zoned.format(name)}"
+        for pattern, zoned in _ISO_FORMS.items()
     )
     return f"try_cast(CASE {forms} END AS TIMESTAMP)"
 

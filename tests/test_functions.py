@@ -25,6 +25,8 @@ def test_iso_times_are_utc_unless_zoned(spark, any_time_zone):
         "2024-01-29T08:00:00.123Z": utc("2024-01-29 08:00:00.123"),
         "2024-01-29T00:30:00+01:00": utc("2024-01-28 23:30"),
         "2024-03-10 02:30:00": utc("2024-03-10 02:30"),
+        "2024-01-29T08:00Z": utc("2024-01-29 08:00"),
+        "2024-01-29T09:00+01:00": utc("2024-01-29 08:00"),
         "2024-01-29 08:00": utc("2024-01-29 08:00"),
         "2024-01-29": utc("2024-01-29"),
     }
