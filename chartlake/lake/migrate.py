@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Collection
+from dataclasses import replace
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from chartlake import schemas
-from chartlake.functions.values import row_digest
+from chartlake.functions.values import quoted, row_digest
 from chartlake.schemas import camel_case
-from chartlake.sources.files import require_apart
-from chartlake.sources.tables import Table
+from chartlake.sources.files import Files, literal_path, require_apart
+from chartlake.sources.tables import Partition, Table
 
 
 class MigrationError(RuntimeError):
-    """The migrated table does not hold as many rows as its source."""
+    """A source file went unread, or the migrated table does not hold the rows of its source."""
 
 
 def both_layouts(schema: StructType) -> StructType:
@@ -33,27 +38,72 @@ def normalize_columns(df: DataFrame, schema: StructType = schemas.VIDEO_SNAPSHOT
 
     def column(field: StructField) -> Column:
         spellings = [name for name in df.columns if _bare(name) == _bare(field.name)]
-        values = [F.col(name).cast(field.dataType) for name in spellings]
+        values = [F.col(quoted(name)).cast(field.dataType) for name in spellings]
         return F.coalesce(*values, F.lit(None).cast(field.dataType)).alias(field.name)
 
     return df.select([column(field) for field in schema])
 
 
-def migrate_table(source_path: str, target: Table) -> int:
+def read_whole(table: Table, days: Collection[Partition]) -> DataFrame:
+    """Some days with every value that their files hold, whichever layout they are in.
+
+    Old names become current ones, and columns beyond the declared ones follow those. Files that
+    disagree about a column's type are refused.
+    """
+    declared = both_layouts(table.schema)
+    known = {_bare(name) for name in declared.names}
+    extra = [field for field in table.stored_schema(days) if _bare(field.name) not in known]
+    rows = replace(table, schema=StructType(declared.fields + extra)).read(days, missing_ok=True)
+    return normalize_columns(rows, StructType(table.schema.fields + extra))
+
+
+def migrate_table(source_path: str, target: Table) -> dict[str, int]:
     """Rewrite the ORC table at ``source_path``, in either layout or both, as ``target``.
 
-    It takes one scan and one write, with no shuffle, as the rows lie by day already. The source is
-    only read, and a rerun replaces what an earlier one wrote. The result is read back and counted
-    against the source; returns that count.
+    Day folders may be named ``partition_dt=<day>`` or just ``<day>``. It takes one scan and one
+    write, with no shuffle, as the rows lie by day already. The source is only read, and a rerun
+    replaces what an earlier one wrote.
+
+    A data file that is empty, broken or in no day folder is an error, and so is any day whose rows
+    as read back differ in number from the source's. Returns the rows of each source folder; an
+    unpartitioned source is one folder with an empty name.
     """
-    require_apart(target.spark, source_path, target.path)
-    source = Table(target.spark, source_path, both_layouts(target.schema), target.partition_by)
-    rows = normalize_columns(source.read(), target.schema)
-    target.without_rebalance().replace(rows)
-    expected, found = rows.count(), target.read().count()
+    spark, files = target.spark, Files(target.spark, source_path)
+    require_apart(spark, source_path, target.path)
+    folders = _readable_folders(files, source_path, bool(target.partition_by))
+    stored = StructType([f for f in both_layouts(target.schema) if f.name != "partition_dt"])
+    scan = spark.read.load(literal_path(source_path), "orc", stored, recursiveFileLookup="true")
+    scan = scan.withColumn("folder", files.entry_of_row(source_path) if target.partition_by else F.lit(""))
+    dated = scan.withColumn("partition_dt", F.substring_index("folder", "=", -1))
+    target.without_rebalance().replace(normalize_columns(dated, target.schema))
+
+    source_rows = dict.fromkeys(folders, 0) | dict(scan.groupBy("folder").count().collect())
+    expected = Counter()
+    for folder, n_rows in source_rows.items():
+        expected[_day_of(folder)] += n_rows
+    day = "partition_dt" if target.partition_by else F.lit("")
+    found = Counter(dict(target.read().groupBy(day).count().collect()))
     if found != expected:
-        raise MigrationError(f"{source_path} has {expected} rows, but {target.path} has {found}")
-    return found
+        wrong = sorted((found - expected) + (expected - found))
+        raise MigrationError(f"{target.path} and {source_path} differ in their rows: {wrong}")
+    return source_rows
+
+
+def adopt_day_folders(source_path: str, target: Table) -> DataFrame:
+    """:func:`migrate_table`, with a row for each source ``folder`` that describes its new day."""
+    rows = [(name, _day_of(name), n) for name, n in migrate_table(source_path, target).items()]
+    folders = target.spark.createDataFrame(rows, "folder string, partition_dt string, source_rows long")
+    counts = {
+        "day_rows": F.count("*"),
+        "n_videos": F.count_distinct("id"),
+        "with_title": F.count("title"),
+        "with_fetch_time": F.count("fetch_time"),
+    }
+    days = target.read().groupBy("partition_dt").agg(
+        *(count.alias(name) for name, count in counts.items()), F.max("view_count").alias("peak_views")
+    )
+    described = folders.join(days, "partition_dt", "left").fillna(0, list(counts))
+    return described.select(*folders.columns, *counts, "peak_views")
 
 
 def reconcile(legacy: DataFrame, current: DataFrame) -> DataFrame:
@@ -91,3 +141,27 @@ def reconcile(legacy: DataFrame, current: DataFrame) -> DataFrame:
 
 def _bare(name: str) -> str:
     return name.replace("_", "").lower()
+
+
+def _day_of(folder: str) -> str:
+    return folder.removeprefix("partition_dt=")
+
+
+def _names_a_day(folder: str) -> bool:
+    try:
+        return date.fromisoformat(_day_of(folder)).isoformat() == _day_of(folder)
+    except ValueError:
+        return False
+
+
+def _readable_folders(files: Files, root: str, by_day: bool) -> set[str]:
+    """The source's folders, once it is sure that a scan will read every data file in them."""
+    if files.exists(f"{root}/_pending"):
+        raise MigrationError(f"a rewrite of {root} was cut short; run that job again first")
+    folders = set(filter(_names_a_day, files.folders(root))) if by_day else {""}
+    for path, length in files.data_files(root):
+        if not length:
+            raise MigrationError(f"{root}/{path} is empty")
+        if by_day and path.partition("/")[0] not in folders:
+            raise MigrationError(f"{root}/{path} lies in no day folder")
+    return folders

@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
+from dataclasses import replace
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartlake import schemas
+from chartlake.functions.values import quoted
+from chartlake.lake.migrate import read_whole
+from chartlake.sources.files import Files
 from chartlake.sources.scratch import materialize, scratch
-from chartlake.sources.tables import Partition, Table
+from chartlake.sources.tables import Partition, Table, no_rows, scan_orc
 
 # The columns whose absence tells the layouts apart, and the name of each one's count.
 _TELLING_COLUMNS = {
@@ -19,6 +25,11 @@ _TELLING_COLUMNS = {
     "view_count": "with_views",
 }
 
+_COLUMN_SUMMARY = schemas.struct_of(
+    **dict.fromkeys(["table_name", "column_name", "data_type"], schemas.STRING),
+    **dict.fromkeys(["n_rows", "n_values"], schemas.LONG),
+)
+
 
 def list_table_files(table: Table) -> DataFrame:
     """``partition_dt``, ``path`` and ``length`` of each data file. No file is opened.
@@ -66,16 +77,50 @@ def catalog_inventory(spark: SparkSession, tables: Mapping[str, str]) -> DataFra
     return together.select("table_name", "partition_dt", "n_rows", "n_ids")
 
 
+def describe_columns(spark: SparkSession, roots: Mapping[str, str]) -> DataFrame:
+    """For ORC tables given as name and path, each stored column's type and non-null values.
+
+    A table without any file has no columns, and so no row here.
+    """
+
+    def describe(name: str, path: str) -> DataFrame:
+        rows, partitioned_by = scan_orc(spark, path)
+        if not rows.columns:
+            return no_rows(spark, _COLUMN_SUMMARY)
+        columns = [
+            F.struct(
+                F.lit(column).alias("column_name"),
+                F.lit("partition" if column in partitioned_by else kind).alias("data_type"),
+                F.count("*").alias("n_rows"),
+                F.count(quoted(column)).alias("n_values"),
+            )
+            for column, kind in rows.dtypes
+        ]
+        counted = rows.agg(F.array(columns).alias("columns"))
+        return counted.select(F.lit(name).alias("table_name"), F.inline("columns"))
+
+    return reduce(DataFrame.unionByName, [describe(*root) for root in roots.items()])
+
+
+def displaced_before(spark: SparkSession, root: str, day: date) -> list[str]:
+    """The folders that rewrites of a table displaced before a day. No reader needs them."""
+    names = Files(spark, root).folders(f"{root}/_replaced")
+    return [f"{root}/_replaced/{name}" for name in names if name < f"{day:%Y%m%d}"]
+
+
 def compact(table: Table, days: Collection[Partition] | None = None) -> DataFrame:
     """Rewrite some or all days without exact repeats, in as few files as their size allows.
 
-    Returns ``rows_before``, ``rows_after`` and ``n_videos`` per day.
+    Every value stays: old-layout files come out under the current names, and columns beyond the
+    declared ones are carried along and compared too. Returns ``rows_before``, ``rows_after`` and
+    ``n_videos`` per day.
     """
+    table.recover()
     days = table.partitions() if days is None else days
     with scratch(table.spark) as keep:
-        rows = table.read_partitions(days)
+        rows = read_whole(table, days)
         before = keep(rows.groupBy("partition_dt").agg(F.count("*").alias("rows_before")))
-        table.replace(rows.distinct())
+        replace(table, schema=rows.schema).replace(rows.distinct())
         rewritten = table.read_partitions(days)
         after = rewritten.groupBy("partition_dt").agg(*_size("rows_after", "n_videos"))
         return materialize(before.join(after, "partition_dt"))

@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from chartlake import schemas
 from chartlake.functions.times import parse_date, parse_timestamp, utc_date
@@ -48,8 +48,9 @@ def validate_snapshots(
     """
     spark = videos.sparkSession
     require_apart(spark, valid_path, quarantine_path)
-    valid = snapshot_table(spark, valid_path)
-    failed = snapshot_table(spark, quarantine_path, FAILED_SNAPSHOTS)
+    valid = snapshot_table(spark, valid_path, videos.schema)
+    with_rules = StructType([*videos.schema, FAILED_SNAPSHOTS["broken_rules"]])
+    failed = snapshot_table(spark, quarantine_path, with_rules)
     days = valid.partitions_of(videos)
     checked = check_rules(videos, categories)
     sound = F.array_size("broken_rules") == 0

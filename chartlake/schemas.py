@@ -78,6 +78,12 @@ CATEGORY_SNAPSHOTS = struct_of(
     id=STRING, title=STRING, assignable=STRING, channel_id=STRING, fetch_time=STRING
 )
 
+# The old layout of the category list.
+LEGACY_CATEGORIES = struct_of(**{camel_case(name): STRING for name in CATEGORY_SNAPSHOTS.names})
+
+# Words that the word cloud leaves out.
+STOP_WORDS = struct_of(word=STRING)
+
 # One raw answer of the chart or category service, numbered as it landed.
 LANDED_PAGES = struct_of(page_id=LONG, fetch_time=STRING, payload=STRING)
 

@@ -1,13 +1,16 @@
 """An export: a folder with one Parquet dataset per table, named ``<table>.parquet``.
 
-The ``queries`` module of each package answers its questions straight from such a folder.
+The ``queries`` module of each package answers its questions straight from such a folder. Most of
+them can be given a :class:`Lake` in its place, and then read the stored tables.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from chartlake import schemas
 from chartlake.operators.snapshots import TrailingWindow, between_days
@@ -21,13 +24,21 @@ from chartlake.sources.tables import Table, snapshot_table
 REPORT_DAY = date(2024, 1, 29)
 REPORT_WEEK = TrailingWindow(REPORT_DAY)
 
+type Lake = Mapping[str, Callable[[], DataFrame]]
+"""How to read each table that is not in an export, by the name that it would have there."""
+
+
+def _in_lower_case(schema: StructType) -> StructType:
+    """Exports come from a catalog, which shows the old camelCase names in lower case."""
+    return schemas.struct_of(**{field.name.lower(): field.dataType for field in schema})
+
+
 EXPORTED_TABLES = {
     "video_snapshots": schemas.VIDEO_SNAPSHOTS,
     "staged_snapshots": schemas.VIDEO_SNAPSHOTS,
-    # Exports come from a catalog, which shows the old camelCase names in lower case.
-    "legacy_snapshots": schemas.struct_of(
-        **{field.name.lower(): field.dataType for field in schemas.LEGACY_SNAPSHOTS}
-    ),
+    "legacy_snapshots": _in_lower_case(schemas.LEGACY_SNAPSHOTS),
+    "legacy_categories": _in_lower_case(schemas.LEGACY_CATEGORIES),
+    "stop_words": schemas.STOP_WORDS,
     "category_snapshots": schemas.CATEGORY_SNAPSHOTS,
     "chart_pages": schemas.LANDED_PAGES,
     "category_pages": schemas.LANDED_PAGES,
@@ -41,7 +52,11 @@ def export_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
-def read_export(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def read_export(spark: SparkSession, data_dir: str | Lake, table: str) -> DataFrame:
+    if isinstance(data_dir, Mapping):
+        if table not in data_dir:
+            raise ValueError(f"this query reads {table}, and no folder was given for that")
+        return data_dir[table]()
     return spark.read.schema(EXPORTED_TABLES[table]).parquet(export_path(data_dir, table))
 
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 def unique_name() -> str:
@@ -36,6 +38,32 @@ class Files:
         entries = self._system.listStatus(self._path(path))
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
+    def entries(self, path: str) -> list[str]:
+        """The names of the files and folders directly in ``path`` that are not hidden."""
+        found = self._system.listStatus(self._path(path)) if self.exists(path) else []
+        names = (entry.getPath().getName() for entry in found)
+        return sorted(name for name in names if not _is_hidden(name))
+
+    def data_files(self, path: str) -> Iterator[tuple[str, int]]:
+        """The relative path and length of every file at or under ``path`` that is not hidden.
+
+        Spark's scans pass over an empty file in silence, so only a listing shows it.
+        """
+        for entry in self._system.listStatus(self._path(path)):
+            name = entry.getPath().getName()
+            if _is_hidden(name):
+                continue
+            if entry.isDirectory():
+                yield from ((f"{name}/{rest}", n) for rest, n in self.data_files(f"{path}/{name}"))
+            else:
+                yield name, entry.getLen()
+
+    def entry_of_row(self, path: str) -> Column:
+        """In a scan of files under ``path``, the name of the entry of ``path`` that a row is from."""
+        depth = self._system.makeQualified(self._path(path)).depth()
+        parts = F.split(F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?/", ""), "/")
+        return F.url_decode(F.replace(parts[depth], F.lit("+"), F.lit("%2B")))
+
     def is_empty(self, path: str) -> bool:
         return len(self._system.listStatus(self._path(path))) == 0
 
@@ -67,6 +95,16 @@ class Files:
             self._system.delete(self._path(path), True)
 
 
+def literal_path(path: str) -> str:
+    """A path that Spark will not take for a pattern."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
+def _is_hidden(name: str) -> bool:
+    """Success markers, checksums and work in progress, by the rule that Spark's scans follow."""
+    return name.startswith(".") or (name.startswith("_") and "=" not in name)
+
+
 def require_apart(spark: SparkSession, source: str, target: str) -> None:
     """Refuse a target that is the source, lies within it or contains it."""
     first, second = (Files(spark, path).qualified(path) + "/" for path in (source, target))

@@ -75,6 +75,16 @@ class Table:
         scans = [self._scan(some, basePath=base) for base, some in paths.items()]
         return reduce(DataFrame.unionByName, scans) if scans else no_rows(self.spark, self.schema)
 
+    def stored_schema(self, only: Collection[Partition]) -> StructType:
+        """Every column that any file of some partitions has, read from the files' footers."""
+        wanted, folders = {str(value) for value in only}, self._folders()
+        paths = ["/".join(folder) for value, folder in folders.items() if value in wanted]
+        paths = [path for path in paths if Files(self.spark, path).entries(path)]
+        if not paths:
+            return StructType()
+        options = {"mergeSchema": "true", "recursiveFileLookup": "true"}
+        return self.spark.read.load(paths, self.format, **options).schema
+
     def recover(self) -> None:
         """Finish what a stopped writer had committed. Every write begins with this."""
         finish_swap(self.spark, self.path)
@@ -135,10 +145,16 @@ class Table:
             rows = self.read_partitions(touched).unionByName(rows)
         self.replace(combine(rows), touched, batch_id)
 
+    def last_batch(self) -> int:
+        """The number of the last micro-batch that was written; -1 if there was none."""
+        files, bases = Files(self.spark, self.path), (pending_folder(self.path), self.path)
+        marked = (int(name) for base in bases for name in files.folders(f"{base}/{_BATCH_MARKER}"))
+        return next(marked, -1)
+
     def holds_batch(self, batch_id: int) -> bool:
         """Whether this micro-batch was the last one written, so that a replay must skip it."""
         self.recover()
-        return Files(self.spark, self.path).exists(f"{self.path}/{_BATCH_MARKER}/{batch_id}")
+        return self.last_batch() == batch_id
 
     @property
     def _columns(self) -> list[str]:
@@ -194,6 +210,21 @@ def parquet_table(
     return Table(spark, path, schema, partition_by, sort_by, "parquet", "zstd")
 
 
+def scan_orc(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
+    """An ORC table of which only the path is known, and the columns that its folder names give.
+
+    The schema is the union of the files' own. A file that is empty or broken is an error.
+    """
+    lengths = dict(Files(spark, path).data_files(path))
+    if empty := [name for name, length in lengths.items() if not length]:
+        raise OSError(f"{path} has empty data files: {empty[:10]}")
+    if not lengths:
+        return no_rows(spark, StructType()), []
+    folders = (folder for name in lengths for folder in name.split("/")[:-1] if "=" in folder)
+    rows = spark.read.load(path, "orc", mergeSchema="true", ignoreCorruptFiles="false")
+    return rows, sorted({unquote(folder.partition("=")[0]) for folder in folders})
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
     return spark.range(0).select(nulls).limit(0)

@@ -37,12 +37,14 @@ def write_export(folder: Path, empty: bool = False, seed: int = 7) -> str:
         "staged_snapshots": _snapshots(rng, 40) + stored[:10] * 2,
         "legacy_snapshots": [_legacy(row) for row in _snapshots(rng, 30) + stored[20:30] * 2],
         "category_snapshots": [_category(rng) for _ in range(70)],
+        "stop_words": [{"word": word} for word in ("IT'S", "top", "top", "Vol")],
         "chart_pages": _pages(rng, _chart_item),
         "category_pages": _pages(rng, _category_item),
         "tag_queue": _queue(rng),
         "interest_responses": [_response(rng, n) for n in rng.sample(range(900), 150)],
         "trend_puts": [row for n in range(140) for row in [_put(rng, n)] * rng.choice([1, 1, 2])],
     }
+    tables["legacy_categories"] = [_legacy(_category(rng)) for _ in range(20)]
     for name, rows in tables.items():
         table = arrow_table(EXPORTED_TABLES[name], [] if empty else rows)
         pq.write_table(table, folder / f"{name}.parquet", row_group_size=100)

@@ -104,7 +104,8 @@ def test_pages_stay_ingested_after_compaction(spark, tmp_path):
     paths = str(tmp_path / "videos"), str(tmp_path / "rejects")
     ingest.ingest_chart_pages(pages, *paths)
     upkeep.compact(snapshot_table(spark, paths[0]))
-    assert ingest.ingest_chart_pages(pages, *paths).read().count() == 1
+    stored = ingest.ingest_chart_pages(pages, *paths).read()
+    assert rows_of(stored, "page_id", "position", "id") == [(1, 1, "a"), (2, 1, "a")]
 
 
 def test_category_pages_are_appended_once_even_after_a_stop(spark, tmp_path, stopping):
@@ -172,7 +173,7 @@ def test_migration_keeps_every_row_and_its_source(spark, mixed_lake, tmp_path, s
     target, again = (snapshot_table(spark, str(tmp_path / name)) for name in ("new", "again"))
     with stopping(3):
         migrate.migrate_table(mixed_lake.path, target)
-    assert migrate.migrate_table(mixed_lake.path, target) == 6
+    assert sum(migrate.migrate_table(mixed_lake.path, target).values()) == 6
     old_rows = target.read().where("id = 'o'")
     assert rows_of(old_rows, "title", "view_count", "category_id", "fetch_time") == [
         (None, 7, "", "x")
@@ -191,12 +192,63 @@ def test_migration_notices_foreign_rows_and_refuses_its_own_source(spark, mixed_
         migrate.migrate_table(mixed_lake.path, mixed_lake)
 
 
+def test_compaction_keeps_the_values_of_old_files(spark, mixed_lake):
+    old = [{"id": "o", "viewCount": n, "partition_dt": "2024-01-28"} for n in (8, 9, 9)]
+    legacy = snapshot_table(spark, mixed_lake.path, schemas.LEGACY_SNAPSHOTS)
+    legacy.append(frame(spark, legacy.schema, old))
+    checked = migrate.read_whole(mixed_lake, ["2024-01-28"]).where("id = 'o'")
+    assert rows_of(checked, "view_count") == [(7,), (8,), (9,), (9,)]
+    upkeep.compact(mixed_lake, ["2024-01-28"])
+    kept = mixed_lake.read(["2024-01-28"]).where("id = 'o'")
+    assert rows_of(kept, "view_count", "fetch_time") == [(7, "x"), (8, None), (9, None)]
+    assert len(upkeep.displaced_before(spark, mixed_lake.path, date.max)) == 1
+    assert upkeep.displaced_before(spark, mixed_lake.path, date(2024, 1, 1)) == []
+
+
+def test_bare_day_folders_are_adopted_and_accounted_for(spark, mixed_lake, tmp_path):
+    source = Path(mixed_lake.path)
+    (source / "partition_dt=2024-01-28").rename(source / "2024-01-28")
+    mixed_lake.append(snapshots(spark, snapshot("n", "2024-01-28 09:00:00", view_count=99)))
+    account = migrate.adopt_day_folders(str(source), snapshot_table(spark, str(tmp_path / "new")))
+    day = account.where("partition_dt = '2024-01-28'")
+    assert rows_of(day, "folder", "source_rows", "day_rows", "peak_views") == [
+        ("2024-01-28", 3, 4, 99),
+        ("partition_dt=2024-01-28", 1, 4, 99),
+    ]
+
+
+@pytest.mark.parametrize(
+    "name, content",
+    [("2024-02-30/a.orc", b"x"), ("loose.orc", b"x"), ("2024-01-01/a.orc", b""), ("2024-01-01/a", b"x")],
+)
+def test_a_file_that_goes_unread_fails_the_migration(spark, mixed_lake, tmp_path, name, content):
+    # A made-up file that is misplaced, empty or not ORC.
+    Path(mixed_lake.path, name).parent.mkdir(exist_ok=True)
+    Path(mixed_lake.path, name).write_bytes(content)
+    target = snapshot_table(spark, str(tmp_path / "new"))
+    with pytest.raises(Exception, match="no day folder|is empty|FAILED_READ_FILE"):
+        migrate.migrate_table(mixed_lake.path, target)
+    assert not target.partitions()
+
+
+def test_a_table_is_described_from_its_files_alone(spark, mixed_lake):
+    described = upkeep.describe_columns(spark, {"lake": mixed_lake.path})
+    assert set(rows_of(described)) >= {
+        ("lake", "viewCount", "int", 6, 2),
+        ("lake", "id", "string", 6, 6),
+        ("lake", "partition_dt", "partition", 6, 6),
+    }
+    next(Path(mixed_lake.path).glob("*/*.orc")).write_bytes(b"")
+    with pytest.raises(OSError, match="empty"):
+        upkeep.describe_columns(spark, {"lake": mixed_lake.path})
+
+
 def test_the_category_table_migrates_too(spark, tmp_path):
     old = frame(spark, "id string, channelId string, fetchTime string", [("1", "c", NOON)])
     old.write.orc(str(tmp_path / "old"))
     target = category_table(spark, str(tmp_path / "new"))
     for _ in range(2):
-        assert migrate.migrate_table(str(tmp_path / "old"), target) == 1
+        assert migrate.migrate_table(str(tmp_path / "old"), target) == {"": 1}
     assert_rows(target.read(), [("1", None, None, "c", NOON)])
 
 
