@@ -7,6 +7,7 @@ An item is a folder of ORC files that lands whole, by one rename. Where it lies
     quarantine/quarantined_on=<date>/reason=<why>/run=<run>/item=<name>/
     quarantine/quarantined_on=<date>/_unreadable/run=<run>/item=<name>/
     ledger/run=<run>/            one row for each item that left ``pending``
+    finished/partition_dt=<day>/ the tags of the done items, so that nobody lists ``done``
 
 Items are judged and moved in sets, so the number of Spark jobs does not grow with their number.
 A queue has one writer at a time.
@@ -30,7 +31,7 @@ from pyspark.sql.types import StructType
 from chartlake import schemas
 from chartlake.sources.files import Files, unique_name
 from chartlake.sources.scratch import scratch
-from chartlake.sources.tables import Table, no_rows
+from chartlake.sources.tables import Table, no_rows, parquet_table
 
 log = logging.getLogger(__name__)
 
@@ -51,6 +52,8 @@ LEDGER = schemas.struct_of(
 
 _PAIR = ["partition_dt", "tag"]
 
+_FINISHED = schemas.struct_of(partition_dt=schemas.DATE, tag=schemas.STRING)
+
 _QUARANTINED_ROWS = schemas.extended(
     schemas.QUEUE_ITEMS, quarantined_on=schemas.DATE, reason=schemas.STRING
 )
@@ -81,9 +84,12 @@ class Verdict:
 def failing_members[T](
     members: Sequence[T],
     action: Callable[[Sequence[T]], None],
-    blames_member: Callable[[Exception], bool] = lambda _: True,
+    blames_member: Callable[[Exception], bool],
 ) -> dict[T, Exception]:
-    """Run ``action`` on all members at once, halving a set that fails until the culprits remain."""
+    """Run ``action`` on all members at once, halving a set that fails until the culprits remain.
+
+    An error that is no member's fault is raised at once.
+    """
     try:
         action(members)
     except Exception as error:
@@ -97,6 +103,10 @@ def failing_members[T](
     return {}
 
 
+def is_file_damage(error: Exception) -> bool:
+    return any(kind in str(error) for kind in _DAMAGED_FILE_ERRORS)
+
+
 class TagQueue:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -104,6 +114,7 @@ class TagQueue:
         self.pending = Table(
             spark, f"{root}/pending", schemas.QUEUE_ITEMS, ["item", "partition_dt"], ["tag"]
         )
+        self._finished = parquet_table(spark, f"{root}/finished", _FINISHED, "partition_dt")
         self._files = Files(spark, root)
         self._settling = f"{root}/_settling"
 
@@ -125,28 +136,36 @@ class TagQueue:
         self.put(pairs.withColumn("item", item))
         return self.pending.read().where(F.col("item").endswith(suffix)).select(_PAIR)
 
-    def add_missing(self, pairs: DataFrame, purpose: str) -> DataFrame:
-        """:meth:`add` those of the distinct ``pairs`` that were not queued before.
+    def add_missing(self, pairs: DataFrame, purpose: str, again: bool = False) -> DataFrame:
+        """:meth:`add` those of the distinct ``pairs`` that are neither pending nor finished.
 
-        Repeating the call adds nothing. Only the days that ``pairs`` names are read.
+        With ``again`` finished pairs are added too. Repeating the call adds nothing, and only the
+        days that ``pairs`` names are read. What a damaged file held counts as missing.
         """
         self.recover()
         with scratch(self.spark) as keep:
             pairs = keep(pairs)
-            days = [row[0] for row in pairs.select("partition_dt").distinct().collect()]
-            known = self.queued().where(F.col("partition_dt").isin(days)).distinct()
-            return self.add(pairs.join(known, _PAIR, "left_anti"), purpose)
+            days = self._finished.partitions_of(pairs)
+            pending = self._read(self.pending.path, schemas.QUEUE_ITEMS, ignoreCorruptFiles="true")
+            known = pending.where(F.col("partition_dt").isin(days)).select(_PAIR)
+            if not again:
+                known = known.unionByName(self._finished_pairs().read_partitions(days))
+            return self.add(pairs.join(known.distinct(), _PAIR, "left_anti"), purpose)
 
     def queued(self) -> DataFrame:
         """The (``partition_dt``, ``tag``) rows of pending and finished items.
 
-        Quarantined and unreadable items do not count: their tags were never looked up.
+        Quarantined items do not count: their tags were never looked up. A pending file that cannot
+        be read is an error.
         """
-        pending, done = (
-            self._read(f"{self.root}/{state}", schemas.QUEUE_ITEMS, ignoreCorruptFiles="true")
-            for state in ("pending", "done")
-        )
-        return pending.unionByName(done).select(_PAIR)
+        if empty := self._with_empty_files(self.pending_folders()):
+            raise OSError(f"{self.pending.path} has empty files in {sorted(empty)}")
+        finished = self._finished_pairs().read(missing_ok=True).distinct()
+        return self.pending.read(missing_ok=True).select(_PAIR).unionByName(finished)
+
+    def done_items(self) -> DataFrame:
+        """The ``item``, ``partition_dt`` and ``tag`` rows of all that was handled."""
+        return self._read(f"{self.root}/done", schemas.QUEUE_ITEMS).select(_item_name(), *_PAIR)
 
     def quarantined(self) -> DataFrame:
         """The rows of the readable items in quarantine, with the date and the reason."""
@@ -158,7 +177,7 @@ class TagQueue:
 
     def pending_folders(self) -> list[str]:
         self.recover()
-        return [name for name in self._files.folders(self.pending.path) if name.startswith("item=")]
+        return [name for name in self._files.entries(self.pending.path) if name.startswith("item=")]
 
     def read_items(self, folders: Sequence[str]) -> DataFrame:
         """The rows of some pending items, under the declared schema."""
@@ -167,8 +186,11 @@ class TagQueue:
         return rows.select(_item_name(), *_PAIR)
 
     def inspect(self, folders: Sequence[str]) -> list[Verdict]:
-        """Read pending items through and judge each: a null tag or day damages the whole item."""
-        verdicts = {folder: Verdict(folder) for folder in folders}
+        """Read pending items through and judge each: a null tag or day damages the whole item.
+
+        An item is unreadable if any of its files is empty or broken, or if it yields no rows.
+        """
+        verdicts = {folder: Verdict(folder, "unreadable") for folder in folders}
         by_item = {verdict.item: verdict for verdict in verdicts.values()}
 
         def measure(some: Sequence[str]) -> None:
@@ -176,16 +198,21 @@ class TagQueue:
                 verdict = by_item[row.item]
                 verdict.reason, verdict.n_rows, verdict.n_tags, verdict.first_day = row[1:]
 
-        def is_damage(error: Exception) -> bool:
-            return any(kind in str(error) for kind in _DAMAGED_FILE_ERRORS)
-
-        for folder, error in failing_members(list(folders), measure, is_damage).items():
-            log.warning("queue item %s cannot be read: %s", verdicts[folder].item, error)
-            verdicts[folder].reason = "unreadable"
+        if whole := sorted(set(folders) - self._with_empty_files(folders)):
+            for folder, error in failing_members(whole, measure, is_file_damage).items():
+                log.warning("queue item %s cannot be read: %s", verdicts[folder].item, error)
         return list(verdicts.values())
 
+    def quarantine_strays(self, run_date: date) -> None:
+        """Set aside as unreadable whatever lies in ``pending`` without being an item."""
+        self.recover()
+        strays = (e for e in self._files.entries(self.pending.path) if not e.startswith("item="))
+        for some in batched(strays, ITEMS_PER_BATCH):
+            self.settle([Verdict(name, "unreadable") for name in some], run_date)
+
     def quarantine_damaged(self, run_date: date) -> None:
         """Set damaged and unreadable items aside under ``run_date``; the others stay pending."""
+        self.quarantine_strays(run_date)
         for folders in batched(self.pending_folders(), ITEMS_PER_BATCH):
             self.settle([verdict for verdict in self.inspect(folders) if verdict.reason], run_date)
 
@@ -197,6 +224,8 @@ class TagQueue:
         """
         if not verdicts:
             return
+        if sound := [verdict.folder for verdict in verdicts if not verdict.reason]:
+            self._finished_pairs().append(self.read_items(sound).select(_PAIR).distinct())
         run = f"run={unique_name()}"
         entries = [
             {
@@ -222,6 +251,19 @@ class TagQueue:
             entries = self.spark.read.schema(LEDGER).parquet(f"{self._settling}/*.parquet")
             self._move_settled(entries.select("folder", "moved_to").collect())
 
+    def _finished_pairs(self) -> Table:
+        """The table is derived from ``done``, and is made anew from it if it is missing."""
+        if self._files.exists(f"{self.root}/done") and not self._finished.partitions():
+            self._finished.replace(self.done_items().select(_PAIR).distinct())
+        return self._finished
+
+    def _with_empty_files(self, folders: Sequence[str]) -> set[str]:
+        return {
+            folder
+            for folder in folders
+            if not all(size for _, size in self._files.data_files(f"{self.pending.path}/{folder}"))
+        }
+
     def _move_settled(self, moves: Sequence[tuple[str, str]]) -> None:
         for folder, target in moves:
             if not self._files.exists(f"{self.root}/{target}"):

@@ -7,19 +7,23 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from itertools import batched
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from chartlake import schemas
 from chartlake.sources.files import Files
-from chartlake.sources.queue import ITEMS_PER_BATCH, TagQueue, Verdict, failing_members
+from chartlake.sources.queue import ITEMS_PER_BATCH, TagQueue, failing_members
 from chartlake.sources.streams import run_batches, watch_folder
 
 log = logging.getLogger(__name__)
 
 Handler = Callable[[DataFrame], None]
 
+# The classes of SQL states for bad values, and for errors that a query raises on purpose.
+_DATA_ERROR_STATES = ("22", "P0")
+
 _LANDED_FILES = schemas.struct_of(
     path=schemas.STRING,
     modificationTime=schemas.TIMESTAMP,
@@ -28,8 +32,19 @@ _LANDED_FILES = schemas.struct_of(
 )
 
 
+def is_data_error(error: Exception) -> bool:
+    """Whether an error speaks of the values that were handled, and not of storage or the cluster."""
+    if isinstance(error, PySparkException):
+        return (error.getSqlState() or "").startswith(_DATA_ERROR_STATES)
+    return isinstance(error, ValueError | LookupError | ArithmeticError)
+
+
 def drain_queue(
-    queue: TagQueue, handler: Handler, run_date: date, items_per_call: int = ITEMS_PER_BATCH
+    queue: TagQueue,
+    handler: Handler,
+    run_date: date,
+    items_per_call: int = ITEMS_PER_BATCH,
+    blames_item: Callable[[Exception], bool] = is_data_error,
 ) -> None:
     """Hand every sound pending item to ``handler``, retire it, and stop when none is left.
 
@@ -38,20 +53,34 @@ def drain_queue(
     ``tag`` rows of up to ``items_per_call`` items. It must be safe to repeat, as it sees an item
     again after a stop or when a failure is traced to one of its companions.
 
-    Damaged items and those on which ``handler`` fails are quarantined under ``run_date``. If it
-    fails on every item, the fault lies with the run: the error is raised and they stay pending.
+    Damaged items are quarantined under ``run_date``, and so is an item on which ``handler`` raises
+    an error that ``blames_item``. Any other error is the run's: it is raised at once and the items
+    stay pending. No outcome depends on how the items are batched.
 
     Progress is recorded by where the items lie. Each drain therefore starts a stream of its own,
     which also sees items that an earlier drain left or that were put back.
     """
+    queue.quarantine_strays(run_date)
     if not queue.pending_folders():
         return
 
-    def settle_batch(files: DataFrame, _: int) -> None:
+    def handle(folders: Sequence[str]) -> None:
+        handler(queue.read_items(folders))
+
+    def settle(folders: Sequence[str]) -> None:
+        verdicts = queue.inspect(folders)
+        queue.settle([verdict for verdict in verdicts if verdict.reason], run_date)
+        for group in batched([v for v in verdicts if not v.reason], items_per_call):
+            failures = failing_members([verdict.folder for verdict in group], handle, blames_item)
+            for verdict in group:
+                if verdict.folder in failures:
+                    log.error("queue item %s failed: %s", verdict.item, failures[verdict.folder])
+                    verdict.reason = "handler_failed"
+            queue.settle(group, run_date)
+
+    def settle_announced(files: DataFrame, _: int) -> None:
         announced = {row.folder for row in files.distinct().collect()}
-        folders = [folder for folder in queue.pending_folders() if folder in announced]
-        if folders:
-            _settle_items(queue, folders, handler, run_date, items_per_call)
+        settle([folder for folder in queue.pending_folders() if folder in announced])
 
     landed = watch_folder(
         queue.spark,
@@ -63,28 +92,7 @@ def drain_queue(
         ignoreMissingFiles="true",
     ).select(F.regexp_extract("path", r".*/(item=[^/]*)/", 1).alias("folder"))
     with Files(queue.spark, queue.root).temporary_folder(queue.root, "_drain") as checkpoint:
-        run_batches(landed, settle_batch, checkpoint)
-
-
-def _settle_items(
-    queue: TagQueue, folders: Sequence[str], handler: Handler, run_date: date, items_per_call: int
-) -> None:
-    verdicts = {verdict.folder: verdict for verdict in queue.inspect(folders)}
-    damaged = [verdict for verdict in verdicts.values() if verdict.reason]
-    sound = [folder for folder, verdict in verdicts.items() if not verdict.reason]
-    queue.settle(damaged, run_date)
-
-    def handle(some: Sequence[str]) -> None:
-        handler(queue.read_items(some))
-
-    failures: dict[str, Exception] = {}
-    for group in batched(sound, items_per_call):
-        failures |= failing_members(group, handle)
-        queue.settle([verdicts[folder] for folder in group if folder not in failures], run_date)
-    if failures and len(failures) == len(sound):
-        raise next(iter(failures.values()))
-    failed: list[Verdict] = [verdicts[folder] for folder in failures]
-    for verdict in failed:
-        log.error("queue item %s failed: %s", verdict.item, failures[verdict.folder])
-        verdict.reason = "handler_failed"
-    queue.settle(failed, run_date)
+        run_batches(landed, settle_announced, checkpoint)
+    # The stream never announces an item whose files are all empty, or that has none.
+    for folders in batched(queue.pending_folders(), ITEMS_PER_BATCH):
+        settle(folders)

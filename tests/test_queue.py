@@ -5,8 +5,10 @@ from pathlib import Path
 
 import pytest
 
+from chartlake.plans.backlog import BACKLOG_ROWS, import_backlog, release_quarantined
 from chartlake.plans.queue_tags import backfill_queue, queue_day
 from chartlake.sources.queue import TagQueue, failing_members
+from chartlake.streaming import drain
 from chartlake.streaming.drain import drain_queue
 from tests.builders import (
     DAY,
@@ -50,7 +52,7 @@ class Recorder:
     def __call__(self, rows) -> None:
         items = {item for item, in rows_of(rows, "item")}
         if items & self.failing:
-            raise Stop("the handler refuses")
+            raise ValueError("the handler refuses")
         self.calls.append(sorted(items))
 
 
@@ -69,7 +71,7 @@ def test_halving_finds_the_failing_members_in_few_calls():
         if {3, 700} & set(members):
             raise Stop
 
-    assert set(failing_members(range(1024), action)) == {3, 700}
+    assert set(failing_members(range(1024), action, lambda _: True)) == {3, 700}
     assert len(calls) < 45
 
 
@@ -150,10 +152,86 @@ def test_a_failing_item_does_not_stop_the_others(queue, items_per_call):
     assert ("b", "handler_failed") in rows_of(queue.quarantined(), "item", "reason")
 
 
-def test_items_stay_pending_when_the_whole_run_fails(queue):
-    with pytest.raises(Exception, match="the handler refuses"):
-        drain_queue(queue, Recorder("a", "b", "c"), DAY)
-    assert queue.pending_folders() == ["item=a", "item=b", "item=c"]
+def test_a_fault_of_the_run_costs_one_call_and_blames_no_item(queue):
+    calls = []
+
+    def handler(rows) -> None:
+        calls.append(rows)
+        raise OSError("the storage is away")
+
+    with pytest.raises(Exception, match="the storage is away"):
+        drain_queue(queue, handler, DAY)
+    assert len(calls) == 1 and queue.pending_folders() == ["item=a", "item=b", "item=c"]
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 10_000])
+def test_the_ledger_does_not_depend_on_the_batches(spark, tmp_path, monkeypatch, files_per_batch):
+    monkeypatch.setattr(drain, "ITEMS_PER_BATCH", files_per_batch)
+    queue = TagQueue(spark, str(tmp_path))
+    put(queue, [("a", DAY, "not a number"), ("b", DAY, "7")])
+    drain_queue(queue, lambda rows: rows.selectExpr("cast(tag AS INT)").collect(), DAY)
+    assert rows_of(queue.ledger(), "item", "reason") == [("a", "handler_failed"), ("b", None)]
+
+
+def test_a_lone_failing_item_is_quarantined(spark, tmp_path):
+    queue = TagQueue(spark, str(tmp_path))
+    put(queue, [("a", DAY, "x")])
+    drain_queue(queue, Recorder("a"), DAY)
+    assert rows_of(queue.ledger(), "item", "status") == [("a", "quarantined")]
+
+
+def test_every_entry_of_pending_is_settled(queue):
+    pending = Path(queue.pending.path)
+    for item in ("a", "c"):
+        min((pending / f"item={item}").rglob("*.orc")).write_bytes(b"")
+    with pytest.raises(OSError, match="empty files"):
+        queue.queued()
+    (pending / "item=hollow").mkdir()
+    (pending / "notes.txt").write_text("not an item")
+    handler = Recorder()
+    drain_queue(queue, handler, DAY)
+    assert handler.calls == [["b"]] and not data_files(pending)
+    unreadable = rows_of(queue.ledger().where("reason = 'unreadable'"), "item")
+    assert unreadable == [("a",), ("c",), ("hollow",), ("notes.txt",)]
+
+
+def test_finished_tags_are_known_without_reading_the_done_items(spark, queue):
+    drain_queue(queue, Recorder(), DAY)
+    for path in Path(queue.root, "done").rglob("*.orc"):
+        path.write_bytes(b"these made-up bytes are never read")
+    pairs = frame(spark, "partition_dt date, tag string", [(jan(25), "x"), (jan(25), "new")])
+    assert_rows(queue.add_missing(pairs, "test"), [(jan(25), "new")])
+    assert queue.queued().count() == 5
+
+
+@pytest.mark.parametrize("move", [3, 5, 7])
+def test_a_stopped_import_loses_and_repeats_nothing(spark, tmp_path, stopping, move):
+    queue, backlog = TagQueue(spark, str(tmp_path / "queue")), tmp_path / "back log"
+    put(queue, [("tags_2024-01-25.orc", jan(25), "already there")])
+    for day in (25, 26, 27):
+        rows = frame(spark, BACKLOG_ROWS, [(jan(day), "x"), (None, "")])
+        rows.coalesce(1).write.orc(str(backlog / f"tags_{jan(day)}.orc"))
+    next(backlog.glob("tags_2024-01-27.orc/*.orc")).write_bytes(b"made-up bytes that are not ORC")
+    with stopping(move):
+        import_backlog(str(backlog), queue, DAY)
+    for _ in range(2):
+        drain_queue(queue, Recorder(), DAY)
+        import_backlog(str(backlog), queue, DAY)
+    expected = [(jan(25), "already there"), *((jan(d), t) for d in (25, 26) for t in ("x", ""))]
+    assert_rows(queue.done_items().drop("item"), expected)
+    assert list(Path(queue.root).glob(f"quarantine/*={DAY}/_unreadable/*/tags_2024-01-27.orc"))
+    assert not list(backlog.iterdir()) and not queue.pending_folders()
+
+
+def test_quarantined_tags_are_released_once(queue):
+    put(queue, [("tags_2024-01-27_b", None, tag) for tag in ("y", "z", "", "new")])
+    put(queue, [("tags_2024-02-30", None, "lost"), ("a late", jan(27), "z"), ("a late", None, "z")])
+    queue.quarantine_damaged(DAY)
+    before = data_files(Path(queue.root, "quarantine"))
+    released = [(jan(27), "z", "a late"), (jan(27), "new", "tags_2024-01-27_b")]
+    assert_rows(release_quarantined(queue), released)
+    assert release_quarantined(queue).count() == 0
+    assert data_files(Path(queue.root, "quarantine")) == before
 
 
 @pytest.mark.parametrize("move", [2, 4, 6, 7, 9])
