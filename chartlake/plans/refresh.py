@@ -70,7 +70,7 @@ def store_trends(
         pairs = keep(tags.select(_PAIR).distinct())
         days = tables.answers.partitions_of(pairs)
         unasked = pairs.join(tables.answered(days), _PAIR, "left_anti")
-        for instalment in instalments(unasked, policy):
+        for instalment in instalments(keep(unasked) if policy.pause_seconds else unasked, policy):
             tables.answers.append(enrich_with_trends(instalment, service, policy))
 
         answered = tables.answered(days)
@@ -95,13 +95,16 @@ def refresh_trends(
     run_date: date,
     policy: LookupPolicy = LookupPolicy(),
 ) -> None:
-    """Drain the queue into ``tables``. An item is retired only once both copies are written."""
+    """Drain the queue into ``tables``. An item is retired only once both copies are written.
+
+    An outage of the service or of storage is raised, and leaves the items pending.
+    """
     drain_queue(queue, partial(store_trends, tables, service, policy), run_date)
 
 
 def requeue_failed(queue: TagQueue, tables: TrendTables, days: list[date]) -> DataFrame:
-    """Queue again the tags of these days that the service has never answered; returns them."""
-    return queue.add(tables.unanswered(days), "retry")
+    """Queue again these days' tags that were never answered and are not pending; returns them."""
+    return queue.add_missing(tables.unanswered(days), "retry", again=True)
 
 
 def run_night(
@@ -122,7 +125,7 @@ def run_night(
     written = pack_trend_rows(tables.answered([day])).select(
         "row_key", "source_tag", F.array_size("cells").alias("new_cells")
     )
-    held = tables.store.table.read_partitions([day]).select(
+    held = tables.store.rows_of_days([day]).select(
         "row_key", F.array_size("cells").cast("long").alias("total_cells")
     )
     return (

@@ -107,8 +107,8 @@ def enrich_with_trends(
 ) -> DataFrame:
     """Look up each distinct (``partition_dt``, ``tag``) and give one row of ``ANSWERS`` for it.
 
-    A tag that fails gets a row that says so and does not stop the others. Every action on the
-    result asks the service anew, so write it once and work from the copy.
+    A tag that fails gets a row that says so and does not stop the others; an ``Outage`` fails the
+    job. Every action on the result asks the service anew, so write it once and work from the copy.
     """
     requests = pending_requests(tags)
     if service.attach:

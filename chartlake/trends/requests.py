@@ -58,6 +58,10 @@ class Unanswered(Exception):
     """The service has no reply to this request at all, so trying again is pointless."""
 
 
+class Outage(Exception):
+    """The service is down for every tag. If the retries do not outlast that, the run fails."""
+
+
 # Points are (ts, interest, is_partial) tuples, mappings with those keys, or an Arrow array of them.
 Fetch = Callable[[Request], Sequence[tuple | Mapping] | pa.Array | None]
 
@@ -82,7 +86,10 @@ def ask(
     timeframe: str,
     context: pa.Scalar | None = None,
 ) -> tuple[str, int | None, pa.Array | None, str | None]:
-    """One tag's outcome, successful attempt, points and last error. Never raises for the tag."""
+    """One tag's outcome, successful attempt, points and last error.
+
+    Only an outage is raised, which a refused connection counts as: it says nothing about the tag.
+    """
     error = None
     for attempt in range(1, policy.attempts + 1):
         if attempt > 1 and policy.backoff_seconds:
@@ -94,6 +101,8 @@ def ask(
             return "unanswered", None, None, None
         except Exception as failure:
             error = f"{type(failure).__name__}: {failure}"
+            if isinstance(failure, Outage | ConnectionRefusedError) and attempt == policy.attempts:
+                raise Outage(error) from failure
         else:
             return "ok" if len(points) else "empty", attempt, points, None
     return "failed", None, None, error

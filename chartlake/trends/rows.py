@@ -73,6 +73,27 @@ def merge_rows(rows: DataFrame) -> DataFrame:
     return alone.unionByName(_newest_cells(lookup_join(rows, contested, "row_key", "left_semi")))
 
 
+def overlay_rows(stored: DataFrame, newer: DataFrame, retracted_put: int) -> DataFrame:
+    """Lay ``newer`` rows over ``stored`` ones, both one per key.
+
+    Under a key that is written, the cells of the put numbered ``retracted_put`` go as well.
+    """
+    old, new = (
+        rows.select("row_key", F.struct("*", _versioned_cells().alias("entries")).alias(name))
+        for rows, name in ((stored, "old"), (newer, "new"))
+    )
+
+    def stays(entry: Column) -> Column:
+        overwritten = F.array_contains("new.cells.label", entry.cells.label)
+        return (entry.versions.put_id != retracted_put) & ~overwritten
+
+    entries = F.concat(F.filter("old.entries", stays), "new.entries")
+    both = F.col("new").withField("cells", entries.cells).withField("versions", entries.versions)
+    row = F.when(F.col("old").isNull() | F.col("new").isNull(), F.coalesce("new", "old"))
+    joined = old.join(new, "row_key", "full").select(row.otherwise(both).alias("row"))
+    return joined.select(*(F.col("row")[name].alias(name) for name in STORED_ROWS.names))
+
+
 def current_rows(trend_rows: DataFrame) -> DataFrame:
     """One stored row per key."""
     return trend_rows if _is_stored(trend_rows) else merge_rows(as_stored(trend_rows))
@@ -96,11 +117,16 @@ def with_keys(trend_rows: DataFrame, keys: Collection[str]) -> DataFrame:
 
 
 def get_trend_rows(trend_rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The current rows for the ``row_key`` values in ``keys``. A missing key gives no row."""
-    wanted = keys.select("row_key").distinct()
+    """The current rows for the ``row_key`` values in ``keys``. A missing key gives no row.
+
+    Keys begin with their day, so the range that they span keeps the scan to the days asked for.
+    """
+    wanted = keys.select("row_key").dropna().distinct()
+    first, last, days = wanted.agg(F.min("row_key"), F.max("row_key"), F.collect_set(store_day())).first()
+    trend_rows = trend_rows.where(F.col("row_key").between(F.lit(first), F.lit(last)))
     if _is_stored(trend_rows):
-        wanted = wanted.withColumn("key_day", store_day())
-    return current_rows(lookup_join(trend_rows, wanted, wanted.columns, "left_semi"))
+        trend_rows = trend_rows.where(F.col("key_day").isin(days))
+    return current_rows(lookup_join(trend_rows, wanted, "row_key", "left_semi"))
 
 
 def value_cells(trend_rows: DataFrame) -> DataFrame:
@@ -187,11 +213,14 @@ def _is_stored(trend_rows: DataFrame) -> bool:
     return "versions" in trend_rows.columns
 
 
-def _newest_cells(rows: DataFrame) -> DataFrame:
+def _versioned_cells() -> Column:
     shared = F.array_repeat(F.get("versions", 0), F.array_size("cells"))
     versions = F.when(F.array_size("versions") == 1, shared).otherwise(F.col("versions"))
-    entries = F.arrays_zip("cells", versions.alias("versions"))
-    cells = rows.select("*", F.posexplode_outer(entries).alias("position", "entry"))
+    return F.arrays_zip("cells", versions.alias("versions"))
+
+
+def _newest_cells(rows: DataFrame) -> DataFrame:
+    cells = rows.select("*", F.posexplode_outer(_versioned_cells()).alias("position", "entry"))
     # What belongs to a row as a whole travels with its first cell, or alone if it has none.
     first = F.zeroifnull("position") == 0
     winners = cells.groupBy("row_key", F.col("entry.cells.label").alias("label")).agg(

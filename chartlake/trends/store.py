@@ -1,45 +1,65 @@
-"""The keyed trend store: Parquet, partitioned by the day in the key and sorted by key."""
+"""The keyed trend store: Parquet, in a few parts for each day in the keys, sorted by key."""
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.schemas import TREND_PUTS
+from chartlake.schemas import STRING, TREND_PUTS, extended
 from chartlake.sources.files import require_apart
-from chartlake.sources.scratch import scratch
-from chartlake.sources.tables import parquet_table
-from chartlake.trends.rows import STORED_ROWS, as_stored, merge_rows, store_day
+from chartlake.sources.tables import Partition, Table
+from chartlake.trends.rows import STORED_ROWS, as_stored, merge_rows, overlay_rows, store_day
+
+# The put number of cells that a lookup wrote. No write log uses it.
+_LOOKUP_PUT = -(2**63)
+
+# The keys of a day are dealt into this many parts, which is part of the layout on disk.
+_PARTS_PER_DAY = 4
 
 
 class TrendStore:
-    """One row per key, changed cell by cell. A write rewrites only the days that it names."""
+    """One row per key, changed cell by cell. A write rewrites only the parts that it names."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = parquet_table(spark, path, STORED_ROWS, "key_day", sort_by=["row_key"])
+        schema, folders = extended(STORED_ROWS, part=STRING), ["part", "key_day"]
+        self.table = Table(spark, path, schema, folders, ["row_key"], "parquet", "zstd")
 
     def rows(self) -> DataFrame:
-        return self.table.read(missing_ok=True)
+        return self.table.read(missing_ok=True).drop("part")
+
+    def rows_of_days(self, days: Collection[Partition]) -> DataFrame:
+        """The rows of some key days, as the store's writer reads them."""
+        return self.table.read_partitions(_parts_of(days)).drop("part")
 
     def upsert(self, puts: DataFrame) -> None:
         """Apply puts: a newer cell replaces the same cell and the other cells stay.
 
         Puts may come in any order and any number of times.
         """
-        self.table.merge(as_stored(puts), merge_rows)
+        rows = _in_parts(as_stored(puts))
+        self.table.merge(rows, lambda both: _in_parts(merge_rows(both.drop("part"))))
 
     def put(self, packed: DataFrame, days: list[str]) -> None:
-        """Write packed rows of the given key days as newer than anything those days hold."""
-        latest = self.table.read_partitions(days).agg(F.max("last_put_time")).scalar()
-        put_time = F.greatest(F.lit(datetime.now(UTC)), latest + F.expr("INTERVAL 1 MICROSECOND"))
+        """Write looked-up rows, one per key, as newer than anything that their key ``days`` hold.
+
+        A row replaces all that earlier lookups wrote under its key, since another tag's hours are
+        on another scale. Cells from the write log stay where the row has none.
+        """
+        stored = self.rows_of_days(days)
+        held = _parts_of(days) & set(self.table.partitions())
+        put_time = F.lit(datetime.now(UTC))
+        if held:
+            latest = stored.agg(F.max("last_put_time")).scalar()
+            put_time = F.greatest(put_time, latest + F.expr("INTERVAL 1 MICROSECOND"))
         meta = F.struct(F.col("meta_date").alias("date"), F.col("meta_tag").alias("tag"))
         puts = packed.withColumns(
-            {"put_id": F.lit(0).cast("long"), "put_time": put_time, "meta": meta}
+            {"put_id": F.lit(_LOOKUP_PUT).cast("long"), "put_time": put_time, "meta": meta}
         )
-        with scratch(self.table.spark) as keep:
-            self.upsert(keep(puts.select(TREND_PUTS.names)))
+        rows = as_stored(puts.select(TREND_PUTS.names))
+        self.table.replace(_in_parts(overlay_rows(stored, rows, _LOOKUP_PUT) if held else rows))
 
     def replay(self, log: DataFrame, batches: int = 2) -> None:
         """Apply a whole write log in ``batches`` consecutive stretches of log numbers.
@@ -72,3 +92,12 @@ def rekey_store(trend_rows: DataFrame, source: str, target: TrendStore) -> DataF
     return target.rows().join(spellings, "row_key", "left").select(
         "row_key", "n_old_keys", F.sort_array("cells").alias("cells")
     )
+
+
+def _in_parts(rows: DataFrame) -> DataFrame:
+    number = F.pmod(F.xxhash64("row_key"), F.lit(_PARTS_PER_DAY))
+    return rows.withColumn("part", F.concat_ws("_", "key_day", number))
+
+
+def _parts_of(days: Collection[Partition]) -> set[str]:
+    return {f"{day}_{number}" for day in days for number in range(_PARTS_PER_DAY)}

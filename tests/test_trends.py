@@ -52,6 +52,12 @@ def cells(trend_rows) -> dict:
     }
 
 
+def files_of_day(store: Path, day: int) -> dict[str, bytes]:
+    files = {name: data for name, data in data_files(store).items() if f"key_day={jan(day)}" in name}
+    assert files
+    return files
+
+
 def logging_service(folder: Path) -> InterestService:
     """A made-up service that notes each request in a file, and fails for tags that say so."""
     log = str(folder / "requests.log")
@@ -111,11 +117,11 @@ def test_a_stopped_upsert_loses_no_cell_and_other_days_stay(spark, tmp_path, sto
     store.upsert(puts(
         spark, put(1, KEY, "2024-01-30", {"value:a": "1"}), put(2, "2024-01-28_x", "2024-01-30", {})
     ))
-    other_day = data_files(tmp_path / "key_day=2024-01-28")
+    other_day = files_of_day(tmp_path, 28)
     with stopping(3):
         store.upsert(puts(spark, put(3, KEY, "2024-01-30", {"value:b": "2"})))
     assert cells(store.rows()) == {(KEY, "value:a"): "1", (KEY, "value:b"): "2"}
-    assert data_files(tmp_path / "key_day=2024-01-28") == other_day
+    assert files_of_day(tmp_path, 28) == other_day
     wanted = frame(spark, "row_key string", [(KEY,), (KEY,), ("2024-01-29_missing",)])
     assert rows_of(rows.get_trend_rows(store.rows(), wanted), "row_key") == [(KEY,)]
     assert rows_of(rows.with_keys(store.rows(), [KEY, "absent"]), "row_key") == [(KEY,)]
@@ -229,6 +235,42 @@ def test_a_backlog_is_stored_under_its_own_days(spark, queue, tables, tmp_path):
     assert stored["2024-01-02_live", "value:2023-12-27_00"] == str(ord("l"))
     assert [tag for _, tag in requests_made(tmp_path)].count("Music") == 1
     assert_rows(requeue_failed(queue, tables, [jan(2), DAY]), [(DAY, "down")])
+    assert requeue_failed(queue, tables, [jan(2), DAY]).count() == 0
+
+
+@pytest.mark.parametrize("error", [requests.Outage, ConnectionRefusedError])
+def test_an_outage_fails_the_run_and_leaves_the_items_pending(spark, queue, tables, error):
+    def fetch(request):
+        raise error("the service is down")
+
+    queue.put(frame(spark, "item string, partition_dt date, tag string", [("a", DAY, "music")]))
+    with pytest.raises(Exception, match="the service is down"):
+        refresh_trends(queue, tables, InterestService(fetch), DAY, NO_WAITS)
+    assert queue.pending_folders() == ["item=a"] and queue.ledger().count() == 0
+
+
+def test_colliding_tags_give_the_same_store_in_one_drain_or_two(spark, tmp_path):
+    def fetch(request):
+        hours = [0, 1] if request.tag == "music" else [1, 2]
+        start = datetime.fromisoformat("2024-01-23T00:00Z")
+        return [(start + timedelta(hours=h), ord(request.tag[0]), False) for h in hours]
+
+    stores = []
+    for name, drains in {"one": [["music", "Music"]], "two": [["music"], ["Music"]]}.items():
+        tables = TrendTables(spark, str(tmp_path / name))
+        tables.store.upsert(puts(spark, put(1, KEY, "2024-01-30", {LAST_HOUR: "5"})))
+        for tags in drains:
+            store_trends(tables, InterestService(fetch), NO_WAITS, tag_rows(spark, *tags))
+        stores.append(cells(tables.store.rows()))
+    assert stores[0] == stores[1] and sorted(stores[0].values()) == ["5", "77", "77"]
+
+
+def test_a_put_rewrites_only_its_part_of_the_day(spark, tmp_path):
+    store = TrendStore(spark, str(tmp_path))
+    store.upsert(puts(spark, *(put(n, f"{KEY}{n}", "2024-01-30", {}) for n in range(40))))
+    before = set(files_of_day(tmp_path, 29))
+    store.upsert(puts(spark, put(99, f"{KEY}0", "2024-01-31", {FIRST_HOUR: "1"})))
+    assert len(before) == 4 and len(before - set(files_of_day(tmp_path, 29))) == 1
 
 
 @pytest.mark.parametrize("owner, write", [(TrendStore, "put"), (Table, "replace")])
@@ -237,7 +279,7 @@ def test_a_night_stopped_between_its_writes_asks_for_nothing_twice(
 ):
     future = put(1, KEY, "2999-01-01", {FIRST_HOUR: "1", "value:2024-01-24_00": "2"})
     tables.store.upsert(puts(spark, future, put(2, "2024-01-28_x", "2024-01-29", {})))
-    other_day = data_files(tmp_path / "trends/store/key_day=2024-01-28")
+    other_day = files_of_day(tmp_path / "trends/store", 28)
     history = snapshots(spark, snapshot("v", tags="music;rare"))
 
     def night():
@@ -251,7 +293,7 @@ def test_a_night_stopped_between_its_writes_asks_for_nothing_twice(
     assert tables.series.read().count() == 168 + 1
     assert sorted(tag for _, tag in requests_made(tmp_path)) == ["music", "rare"]
     assert queue.pending_folders() == []
-    assert data_files(tmp_path / "trends/store/key_day=2024-01-28") == other_day
+    assert files_of_day(tmp_path / "trends/store", 28) == other_day
 
 
 def test_paced_lookups_are_saved_as_they_go(spark, tables, tmp_path, stopping):
