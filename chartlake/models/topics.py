@@ -14,6 +14,9 @@ from chartlake.operators.ranking import top_k_per_group
 from chartlake.reports.tags import STOP_WORDS
 from chartlake.sources.scratch import Keep, materialize, scratch
 
+# How much of a word's first use is put down to chance.
+_CHANCE_USES = 0.9
+
 
 def discover_topics(
     videos: DataFrame,
@@ -52,11 +55,13 @@ def discover_topics(
 def _word_weights(uses: DataFrame, keep: Keep) -> DataFrame:
     """``id``, ``word`` and ``value``: rare words weigh more, and every video weighs the same.
 
-    A word of a single video ties it to no other, so it has no part in any topic.
+    Every word takes part. One that few videos use says little about what they have in common, so
+    its rarity is discounted by the share of its uses that a second video bears out.
     """
     n_videos = uses.select("id").distinct().count()
-    shared = uses.groupBy("word").count().where(F.col("count") > 1)
-    rarity = keep(shared.select("word", F.log1p(n_videos / F.col("count")).alias("rarity")))
+    count = F.col("count")
+    discounted = F.log1p(n_videos / count) * (count - _CHANCE_USES) / count
+    rarity = keep(uses.groupBy("word").count().select("word", discounted.alias("rarity")))
     rated = lookup_join(uses, rarity, "word")
     lengths = rated.groupBy("id").agg(F.sqrt(F.sum(F.pow("rarity", 2))).alias("length"))
     return lookup_join(rated, lengths, "id").select(

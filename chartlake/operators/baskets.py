@@ -4,6 +4,9 @@ Pairing all the items of a basket takes quadratic work, and one basket may hold
 items. So each item's largest basket, its anchor, is never paired up if it is large. What the anchor
 adds is found by asking whether it holds a partner that the item met elsewhere. The results are
 exact, because a partner met only in the anchor shares just one basket with the item.
+
+Two baskets that share many items would still be paired up once. Such items are twins, and where a
+result has no row per pair, one of them can stand for all.
 """
 
 from __future__ import annotations
@@ -22,6 +25,20 @@ from chartlake.sources.scratch import Keep
 TILE = 64
 
 
+def twin_classes(pairs: DataFrame) -> DataFrame:
+    """For each item ``name`` of distinct (basket, item) pairs, the items in just the same baskets.
+
+    ``first`` is the smallest of them, ``twins`` their number and ``support`` that of their baskets.
+    A set of baskets is recognised by its size and a 128-bit digest.
+    """
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "owner")) for seed in (1, 2)]
+    items = pairs.toDF("owner", "name").groupBy("name").agg(
+        F.struct(F.count("*").alias("support"), *halves).alias("baskets")
+    )
+    classes = items.groupBy("baskets").agg(F.min("name").alias("first"), F.count("*").alias("twins"))
+    return lookup_join(items, classes, "baskets").select("name", "first", "twins", "baskets.support")
+
+
 @dataclass(frozen=True)
 class Baskets:
     """Baskets and items under 64-bit codes, which keeps the shuffles narrow.
@@ -83,16 +100,27 @@ class Baskets:
             .select("item", "partner", "together")
         )
 
-    def partner_counts(self) -> DataFrame:
-        """``item`` and ``partners``: how many different items it shares any basket with."""
+    def partner_counts(self, weights: DataFrame | None = None) -> DataFrame:
+        """``item`` and ``partners``: how many different items it shares any basket with.
+
+        With ``weights``, an ``item`` counts as a partner as often as its ``weight`` says.
+        """
+        if weights is None:
+            weights = self.items.select("item", F.lit(1).alias("weight"))
         met = self._meetings().where(F.col("item") != F.col("partner"))
         probed = self._probe_anchors(met.select("item", "anchor", "partner").distinct())
-        elsewhere = probed.where(~F.col("in_anchor"))
+        elsewhere = lookup_join(
+            probed.where(~F.col("in_anchor")), weights.withColumnRenamed("item", "partner"), "partner"
+        )
+        loads = self._large().join(weights, "item").groupBy(F.col("basket").alias("anchor"))
+        anchored = lookup_join(
+            self._anchors().join(weights, "item"), loads.agg(F.sum("weight").alias("load")), "anchor"
+        )
         return (
-            elsewhere.select("item", F.lit(1).alias("n"))
-            .unionByName(self._anchors().select("item", (F.col("anchor_size") - 1).alias("n")))
+            elsewhere.select("item", "weight")
+            .union(anchored.select("item", F.col("load") - F.col("weight")))
             .groupBy("item")
-            .agg(F.sum("n").alias("partners"))
+            .agg(F.sum("weight").alias("partners"))
         )
 
     def _large(self) -> DataFrame:
@@ -100,9 +128,7 @@ class Baskets:
 
     def _anchors(self) -> DataFrame:
         largest = F.max(F.struct("size", "basket"))
-        return self._large().groupBy("item").agg(
-            largest["basket"].alias("anchor"), largest["size"].alias("anchor_size")
-        )
+        return self._large().groupBy("item").agg(largest["basket"].alias("anchor"))
 
     def _meetings(self) -> DataFrame:
         """A row for each ``item`` and ``partner`` in a basket other than the item's ``anchor``."""
