@@ -6,8 +6,8 @@ shorter string inside the window: equal windows have equal anchors, and neighbou
 share theirs, so they travel together as one segment.
 
 1. Anchors alone are shuffled, to learn which of them occur in more than one document.
-2. The segments of each such anchor form a text. In its suffix array equal windows are neighbours,
-   and all but those of the smallest ``doc_id`` are repeats.
+2. The distinct segments of each such anchor form a text. In its suffix array equal windows are
+   neighbours, and all but those of the smallest ``doc_id`` are repeats.
 
 Hot groups are reduced first, so that no suffix array grows with them: later copies of a whole
 document, later copies of a crowded anchor's segment, and then, if the anchor is crowded still,
@@ -20,6 +20,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +33,8 @@ from chartlake.sources.scratch import Keep, materialize
 _SEGMENT_WINDOWS = 255
 _SCAN_BYTES = 2 << 20
 _BUCKET_TEXT_BYTES = 12 << 20
-_SORT_BYTES = 1 << 19
+_CUT_BYTES = 1 << 19
+_SORT_BYTES = 1 << 20
 _ANCHOR_FIELDS = {
     "anchor": np.int64,
     "doc_id": np.int64,
@@ -206,7 +208,7 @@ def _cut_segments(texts: DataFrame, places: DataFrame) -> DataFrame:
         return [batch["doc_id"].take(text), *(found.field(name) for name in names), segments]
 
     schema = "doc_id long, anchor long, start int, size int, lane_bytes long, bytes binary"
-    return tasks.map_batches(texts.join(wanted, "doc_id"), cut, schema, "text", _SORT_BYTES)
+    return tasks.map_batches(texts.join(wanted, "doc_id"), cut, schema, "text", _CUT_BYTES)
 
 
 def _search(segments: DataFrame, min_bytes: int, lane_bytes: int, keep: Keep) -> DataFrame:
@@ -237,19 +239,27 @@ def _sorted_repeats(segments: DataFrame, min_bytes: int) -> DataFrame:
 
     def search(batch: pa.RecordBatch) -> list:
         found, counts = arrays.flat_lists(batch["segments"])
-        data, bounds = arrays.flat_bytes(found.field("bytes"))
-        doc_ids, segment = found.field("doc_id").to_numpy(), arrays.owners(bounds)
-        suffixes = suffix_arrays(data, bounds[counts])
-        suffixes = suffixes[suffixes + min_bytes <= bounds[segment[suffixes] + 1]]
-        heads = sliding_window_view(data, min_bytes)[suffixes].view(f"S{min_bytes}").ravel()
-        equal, holders = arrays.run_bounds(heads), doc_ids[segment[suffixes]]
-        first = np.repeat(np.minimum.reduceat(holders, equal[:-1]), np.diff(equal))
-        repeated = np.sort(suffixes[holders > first])
-        runs = arrays.run_bounds(repeated - np.arange(len(repeated)))
-        starts = repeated[runs[:-1]]
-        owner = segment[starts]
-        starts += found.field("start").to_numpy()[owner] - bounds[owner]
-        return [doc_ids[owner], starts, np.diff(runs) + min_bytes - 1]
+        doc_ids, starts = (found.field(name).to_numpy() for name in ("doc_id", "start"))
+        distinct = found.field("bytes").dictionary_encode()
+        codes, sizes = distinct.indices.to_numpy(), pc.binary_length(found.field("bytes")).to_numpy()
+        # Equal segments enter the text once, for the one that lies first in the corpus.
+        order = np.lexsort((doc_ids, codes))
+        leads = order[arrays.run_bounds(codes[order])[:-1]]
+        lane = arrays.owners(counts)[leads]
+        rivalled = np.bincount(lane)[lane] > 1
+        texts = distinct.dictionary.filter(rivalled)
+        segment, shift, size = _repeated_runs(texts, lane[rivalled], doc_ids[leads][rivalled], min_bytes)
+        # A segment that one document holds twice has the same repeats both times.
+        later = doc_ids > doc_ids[leads[codes]]
+        runs = np.bincount(np.flatnonzero(rivalled)[segment], minlength=len(leads))
+        holders = np.flatnonzero(~later)
+        picked = arrays.ranges(arrays.bounds_of(runs)[codes[holders]], runs[codes[holders]])
+        holders = np.repeat(holders, runs[codes[holders]])
+        return [
+            np.concatenate([doc_ids[later], doc_ids[holders]]),
+            np.concatenate([starts[later], starts[holders] + shift[picked]]),
+            np.concatenate([sizes[later], size[picked]]),
+        ]
 
     # Texts of like length finish together, which keeps the steps of a batch full.
     ordered = lanes.where(F.size("segments") > 1).sortWithinPartitions("lane_bytes")
@@ -257,6 +267,25 @@ def _sorted_repeats(segments: DataFrame, min_bytes: int) -> DataFrame:
     return tasks.map_batches(ordered, search, schema, "lane_bytes", _SORT_BYTES)
 
 
+def _repeated_runs(
+    segments: pa.Array, lane: np.ndarray, doc_ids: np.ndarray, min_bytes: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The segment, start in it and size of each run of windows that a smaller id has in the lane."""
+    if not len(segments):
+        return tuple(np.empty((3, 0), np.int64))
+    data, bounds = arrays.flat_bytes(segments)
+    segment = arrays.owners(bounds)
+    suffixes = suffix_arrays(data, bounds[arrays.run_bounds(lane)])
+    suffixes = suffixes[suffixes + min_bytes <= bounds[segment[suffixes] + 1]]
+    heads = sliding_window_view(data, min_bytes)[suffixes].view(f"S{min_bytes}").ravel()
+    equal, holders = arrays.run_bounds(heads), doc_ids[segment[suffixes]]
+    first = np.repeat(np.minimum.reduceat(holders, equal[:-1]), np.diff(equal))
+    repeated = np.sort(suffixes[holders > first])
+    runs = arrays.run_bounds(repeated - np.arange(len(repeated)))
+    starts = repeated[runs[:-1]]
+    return segment[starts], starts - bounds[segment[starts]], np.diff(runs) + min_bytes - 1
+
+
 def _merged(found: DataFrame) -> DataFrame:
     """Each document's ranges in order, with those that overlap or touch made one."""
     gathered = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("ranges"))
