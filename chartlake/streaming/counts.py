@@ -1,140 +1,165 @@
 """Exact counts of videos, kept current as snapshots arrive.
 
-A distinct count cannot simply be added to, so each job keeps a log of sightings beside its counts.
-A batch raises the counts by what the log does not show yet, and is then logged itself. The counts
-are committed with the batch's number and logging twice is harmless, so a replay changes nothing.
+A distinct count cannot simply be added to, so each job keeps a log of what it has seen beside its
+counts. Either job gives the same counts if a batch comes again after a stop.
 """
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
-from collections.abc import Callable
-from datetime import timedelta
+from collections.abc import Callable, Collection
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from chartlake import schemas
 from chartlake.functions.times import hour_start, parse_date, utc_date
 from chartlake.operators.joins import lookup_join
-from chartlake.operators.snapshots import explode_tags, join_same_day_category, timed_rows
+from chartlake.operators.snapshots import category_days, explode_tags, timed_rows
 from chartlake.operators.trailing import count_per_window, merge_bits, window_bits
 from chartlake.schemas import DATE, LONG, STRING, TIMESTAMP
 from chartlake.sources.scratch import scratch
 from chartlake.sources.streams import run_batches
-from chartlake.sources.tables import parquet_table
+from chartlake.sources.tables import no_rows, parquet_table
 
+_HOUR = schemas.struct_of(day=DATE, hour_start=TIMESTAMP)
+_HOUR_COUNTS = schemas.extended(_HOUR, category=STRING, n_rows=LONG, n_videos=LONG)
+_HOUR_SIGHTINGS = schemas.extended(
+    _HOUR, category_id=STRING, partition_dt=STRING, id=STRING, n_rows=LONG, batch=LONG
+)
+_TITLES = schemas.struct_of(category_id=STRING, partition_dt=STRING, category=STRING)
 
-class RunningCounts(ABC):
-    """Both tables are partitioned by their first column, a day."""
+_WEEK_COUNTS = schemas.struct_of(as_of=DATE, tag=STRING, counted=LONG)
+_TAG_SIGHTINGS = schemas.struct_of(partition_dt=DATE, id=STRING, tags=STRING)
 
-    INPUT: list[str]
-    KEYS: StructType
-    MEASURES: list[str]
-    SIGHTINGS: StructType
 
-    def __init__(self, spark: SparkSession, root: str):
-        counts = schemas.extended(self.KEYS, **dict.fromkeys(self.MEASURES, LONG))
-        self.counts = parquet_table(spark, f"{root}/counts", counts, counts.names[0])
-        self.sightings = parquet_table(
-            spark, f"{root}/sightings", self.SIGHTINGS, self.SIGHTINGS.names[0]
-        )
+class CategoryHours:
+    """Snapshots and distinct videos per fetch hour and same-day category title.
+
+    Snapshots are logged under their category id, and a day is counted from that log whenever it
+    gets new snapshots or new titles. So a category list may land after the snapshots that it names.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, read_categories: Callable[[], DataFrame]):
+        self.counts = parquet_table(spark, f"{root}/counts", _HOUR_COUNTS, "day")
+        self.sightings = parquet_table(spark, f"{root}/sightings", _HOUR_SIGHTINGS, "day")
+        self.titles = parquet_table(spark, f"{root}/titles", _TITLES)
         self.checkpoint = f"{root}/checkpoint"
+        self.read_categories = read_categories
 
     def read(self) -> DataFrame:
-        return self.counts.read(missing_ok=True)
+        return self.counts.read(missing_ok=True).drop("day")
 
     def follow(self, snapshots: DataFrame, every: str | None = None) -> None:
         """Take in a stream of snapshots until it has caught up, or ``every`` so often for good."""
-        run_batches(snapshots.select(self.INPUT), self.add, self.checkpoint, every)
+        if self.sightings.exists():
+            self.recount()
+        needed = snapshots.select("id", "category_id", "fetch_time", "partition_dt")
+        run_batches(needed, self.add, self.checkpoint, every)
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
+        """The batch's number is logged with its rows, which tells a replay from new snapshots."""
+        seen = (
+            timed_rows(batch)
+            .groupBy(hour_start("fetch_time").alias("hour_start"), "category_id", "partition_dt", "id")
+            .agg(F.count("*").alias("n_rows"))
+            .withColumns({"day": utc_date("hour_start"), "batch": F.lit(batch_id).cast("long")})
+        )
         with scratch(self.counts.spark) as keep:
-            seen = keep(self._sightings_in(batch))
-            if not self.counts.holds_batch(batch_id):
-                self.counts.merge(keep(self._gains(seen)), self._summed, batch_id)
+            seen = keep(seen)
             self.sightings.append(seen)
+            self.recount(self.sightings.partitions_of(seen))
 
-    @abstractmethod
-    def _sightings_in(self, batch: DataFrame) -> DataFrame:
-        """The batch reduced to rows for the log."""
-
-    @abstractmethod
-    def _gains(self, seen: DataFrame) -> DataFrame:
-        """What those rows add to the counts, given the log so far."""
-
-    def _summed(self, counts: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in self.MEASURES]
-        return counts.groupBy(self.KEYS.names).agg(*sums)
-
-
-class CategoryHours(RunningCounts):
-    """Snapshots and distinct videos per fetch hour and same-day category title.
-
-    ``read_categories`` is called for every batch, so a stream that runs for days sees each day's
-    category list. That list must be stored before the day's snapshots arrive.
+    def recount(self, days: Collection[date] = ()) -> None:
+        """Count these fetch days again, and those with snapshots that have gained a title."""
+        with scratch(self.counts.spark) as keep:
+            titles = keep(category_days(self.read_categories()).dropna())
+            new = titles.subtract(self.titles.read(missing_ok=True))
+            retitled = [day for (day,) in new.select("partition_dt").distinct().collect()]
+            if retitled:
+                logged = self.sightings.read(missing_ok=True)
+                named = logged.where(F.col("partition_dt").isin(retitled))
+                days = {*days, *self.sightings.partitions_of(named)}
+            if days:
+                seen = self.sightings.read_partitions(days).distinct()
+                counts = (
+                    lookup_join(seen, titles, ["category_id", "partition_dt"])
+                    .groupBy(*_HOUR.names, "category")
+                    .agg(F.sum("n_rows").alias("n_rows"), F.count_distinct("id").alias("n_videos"))
+                )
+                self.counts.replace(counts, days)
+            if retitled:
+                self.titles.append(new)
+
+
+class WeeklyTagCounts:
+    """For each day ``as_of`` and non-empty tag, the distinct videos of the week ending then.
+
+    A batch writes only its new sightings and what they add to the counts. Those gains are folded
+    into the counts every ``fold_every`` batches and when the stream has caught up.
     """
 
-    INPUT = ["id", "category_id", "fetch_time", "partition_dt"]
-    KEYS = schemas.struct_of(day=DATE, hour_start=TIMESTAMP, category=STRING)
-    MEASURES = ["n_rows", "n_videos"]
-    SIGHTINGS = schemas.extended(KEYS, id=STRING)
-
-    def __init__(self, spark: SparkSession, root: str, read_categories: Callable[[], DataFrame]):
-        super().__init__(spark, root)
-        self.read_categories = read_categories
-
-    def read(self) -> DataFrame:
-        return super().read().drop("day")
-
-    def _sightings_in(self, batch: DataFrame) -> DataFrame:
-        hour = hour_start("fetch_time").alias("hour_start")
-        titled = self.read_categories().dropna(subset="title")
-        return (
-            join_same_day_category(timed_rows(batch), titled)
-            .groupBy(hour, "category", "id")
-            .agg(F.count("*").alias("n_rows"))
-            .withColumn("day", utc_date("hour_start"))
-        )
-
-    def _gains(self, seen: DataFrame) -> DataFrame:
-        sighting = self.SIGHTINGS.names
-        logged = self.sightings.read_partitions(self.sightings.partitions_of(seen))
-        again = logged.join(seen, sighting, "left_semi").distinct().withColumn("old", F.lit(True))
-        return (
-            seen.join(again, sighting, "left")
-            .groupBy(self.KEYS.names)
-            .agg(F.sum("n_rows").alias("n_rows"), F.count_if(F.isnull("old")).alias("n_videos"))
+    def __init__(self, spark: SparkSession, root: str, days: int = 7, fold_every: int = 24):
+        gains = schemas.extended(_WEEK_COUNTS, batch=LONG)
+        self.counts = parquet_table(spark, f"{root}/counts", _WEEK_COUNTS, "as_of")
+        self.gains = parquet_table(spark, f"{root}/gains", gains, "batch")
+        self.sightings = parquet_table(
+            spark, f"{root}/sightings", _TAG_SIGHTINGS, "partition_dt", sort_by=["id"]
         )
+        self.checkpoint = f"{root}/checkpoint"
+        self.days, self.fold_every = days, fold_every
 
+    def read(self) -> DataFrame:
+        counts, waiting = self.counts.read(missing_ok=True), self._unfolded()
+        return _summed(counts.union(self.gains.read(waiting).drop("batch"))) if waiting else counts
 
-class WeeklyTagCounts(RunningCounts):
-    """For each day ``as_of`` and non-empty tag, the distinct videos of the week ending then."""
-
-    INPUT = ["id", "tags", "partition_dt"]
-    KEYS = schemas.struct_of(as_of=DATE, tag=STRING)
-    MEASURES = ["counted"]
-    SIGHTINGS = schemas.struct_of(partition_dt=DATE, id=STRING, tags=STRING)
-
-    def __init__(self, spark: SparkSession, root: str, days: int = 7):
-        super().__init__(spark, root)
-        self.days = days
-
-    def _sightings_in(self, batch: DataFrame) -> DataFrame:
-        return batch.select(parse_date().alias("partition_dt"), "id", "tags").dropna().distinct()
+    def follow(self, snapshots: DataFrame, every: str | None = None) -> None:
+        """Take in a stream of snapshots until it has caught up, or ``every`` so often for good."""
+        run_batches(snapshots.select(_TAG_SIGHTINGS.names), self.add, self.checkpoint, every)
+        self.fold()
 
-    def _gains(self, seen: DataFrame) -> DataFrame:
+    def add(self, batch: DataFrame, batch_id: int) -> None:
+        """The gains are committed with the batch's number before the log takes the sightings in."""
+        seen = batch.select(parse_date().alias("partition_dt"), "id", "tags").dropna().distinct()
+        with scratch(self.counts.spark) as keep:
+            new = keep(seen)
+            days = self.sightings.partitions_of(new)
+            if self.sightings.exists():
+                logged = self.sightings.read_partitions(days)
+                new = keep(new.join(logged, _TAG_SIGHTINGS.names, "left_anti"))
+            if not self.gains.holds_batch(batch_id):
+                gains = self._gains(new, days).withColumn("batch", F.lit(batch_id))
+                self.gains.replace(gains, batch_id=batch_id)
+            self.sightings.append(new)
+        if len(self._unfolded()) >= self.fold_every:
+            self.fold()
+
+    def fold(self) -> None:
+        """The counts are committed with the last batch that they hold, so no gain is added twice."""
+        if waiting := self._unfolded():
+            gains = self.gains.read_partitions(waiting).drop("batch")
+            self.counts.merge(gains, _summed, max(waiting))
+        if folded := self.gains.partitions():
+            self.gains.replace(no_rows(self.gains.spark, self.gains.schema), folded)
+
+    def _unfolded(self) -> list[int]:
+        last = self.counts.last_batch()
+        return [batch for batch in map(int, self.gains.partitions()) if batch > last]
+
+    def _gains(self, new: DataFrame, days: list[date]) -> DataFrame:
         """1 for each (video, tag, week) that no logged row within a week of the batch covers."""
         reach = [timedelta(days=n) for n in range(-self.days, self.days + 1)]
-        nearby = {day + step for day in self.sightings.partitions_of(seen) for step in reach}
-        logged = self.sightings.read_partitions(nearby)
-        earlier = lookup_join(logged, seen.select("id").distinct(), "id", "left_semi")
+        logged = self.sightings.read_partitions({day + step for day in days for step in reach})
+        earlier = lookup_join(logged, new.select("id").distinct(), "id", "left_semi")
         old = self._weeks(earlier).withColumnRenamed("bits", "old")
         first_seen = F.col("bits").bitwiseAND(F.bitwise_not(F.zeroifnull("old")))
-        gained = self._weeks(seen).join(old, ["id", "tag", "block"], "left")
+        gained = self._weeks(new).join(old, ["id", "tag", "block"], "left")
         return count_per_window(gained.withColumn("bits", first_seen), "tag")
 
     def _weeks(self, texts: DataFrame) -> DataFrame:
         per_text = merge_bits(window_bits(texts, self.days), "id", "tags")
         return merge_bits(explode_tags(per_text, keep_empty=False), "id", "tag")
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("as_of", "tag").agg(F.sum("counted").alias("counted"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,7 +27,8 @@ class ChartStays:
     """A stay ends when a video is absent for more than ``gap``.
 
     The table is partitioned by the day on which a stay ends so far. A batch can only prolong or
-    unite stays that end no more than ``gap`` before its earliest row, so older days are not read.
+    unite stays of its own videos that lie within ``gap`` of its rows, so older days are not read
+    and only the days of those stays are rewritten.
     """
 
     def __init__(self, spark: SparkSession, root: str, gap: timedelta = timedelta(hours=12)):
@@ -60,9 +61,19 @@ class ChartStays:
             since = pieces.agg(utc_date(reach).cast("string")).first()[0]
             if since is None:
                 return
-            days = [day for day in self.table.partitions() if day >= since]
-            open_stays = self.table.read_partitions(days).select(STAYS.names)
-            self.table.replace(self._united(open_stays.unionByName(pieces)), days, batch_id)
+            recent = [day for day in self.table.partitions() if day >= since]
+            days = self._days_reached(self.table.read_partitions(recent), pieces) if recent else []
+            stored = self.table.read_partitions(days).select(STAYS.names)
+            self.table.replace(self._united(stored.unionByName(pieces)), days, batch_id)
+
+    def _days_reached(self, stays: DataFrame, pieces: DataFrame) -> list[date]:
+        gap = F.lit(timedelta(seconds=self.gap_seconds))
+        spans = pieces.groupBy("id").agg(
+            (F.min("stay_start") - gap).alias("earliest"), (F.max("stay_end") + gap).alias("latest")
+        )
+        near = (F.col("stay_end") >= F.col("earliest")) & (F.col("stay_start") <= F.col("latest"))
+        reached = stays.join(spans, "id").where(near).select("end_day")
+        return self.table.partitions_of(reached.union(pieces.select(utc_date("stay_end"))))
 
     def _united(self, pieces: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("id").orderBy("stay_start", "stay_end")

@@ -23,7 +23,7 @@ from chartlake.streaming.stays import ChartStays
 from chartlake.trends.rows import summarize_rows
 from chartlake.trends.store import TrendStore
 from tests.awkward_export import write_export
-from tests.builders import assert_rows, frame, snapshot, snapshots, utc
+from tests.builders import assert_rows, data_files, frame, snapshot, snapshots, utc
 from tests.comparing import assert_matches_sql
 
 
@@ -102,6 +102,37 @@ def test_weekly_tag_counts(spark, export, feed, tmp_path):
     check(counts.read(), export, "stream_weekly_tag_counts")
 
 
+def test_a_sighting_is_logged_once_and_the_counts_are_rewritten_now_and_then(spark, tmp_path):
+    counts = WeeklyTagCounts(spark, str(tmp_path), fold_every=2)
+    for batch_id in range(3):
+        counts.add(snapshots(spark, snapshot("a", tags="x")), batch_id)
+    assert counts.sightings.read().count() == 1 and not counts.counts.exists()
+    assert {row.counted for row in counts.read().collect()} == {1}
+    counts.add(snapshots(spark, snapshot("b", tags="x")), 3)
+    assert not counts.gains.partitions()
+    assert [row.counted for row in counts.read().collect()] == [2] * 8
+
+
+def test_snapshots_that_come_before_their_category_list_are_counted_when_it_lands(spark, tmp_path):
+    lists = category_table(spark, f"{tmp_path}/categories")
+    hours = CategoryHours(spark, f"{tmp_path}/hours", partial(lists.read, missing_ok=True))
+    hours.add(snapshots(spark, snapshot("a", "2024-01-28 08:30:00", category_id="10")), 0)
+    assert hours.read().count() == 0
+    lists.append(frame(spark, lists.schema, [{"id": "10", "title": "M", "fetch_time": "2024-01-28"}]))
+    hours.add(snapshots(spark, snapshot("b", "2024-01-29 08:30:00", category_id="10")), 1)
+    assert_rows(hours.read(), [(utc("2024-01-28 08:00"), "M", 1, 1)])
+
+
+def test_a_late_row_rewrites_only_the_days_of_the_stays_that_it_reaches(spark, tmp_path):
+    stays = ChartStays(spark, str(tmp_path))
+    stays.add(snapshots(spark, *(snapshot("a", f"2024-01-{d} 08:00:00") for d in range(10, 29))), 0)
+    before = set(data_files(tmp_path / "stays"))
+    stays.add(snapshots(spark, *(snapshot(id, "2024-01-11 09:00:00") for id in "ab")), 1)
+    rewritten = before - set(data_files(tmp_path / "stays"))
+    assert [name.partition("/")[0] for name in rewritten] == ["end_day=2024-01-11"]
+    assert stays.read().count() == 20
+
+
 def test_category_hours_see_a_list_that_is_fetched_after_the_stream_began(spark, tmp_path):
     lists = category_table(spark, f"{tmp_path}/categories")
     hours = CategoryHours(spark, f"{tmp_path}/hours", lists.read)
