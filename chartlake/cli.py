@@ -29,6 +29,9 @@ _HELP = {
     "puts": "Parquet folder in which puts to the keyed store land",
     "rejects": "folder for rejected pages",
     "queue": "folder of the tag queue",
+    "backlog": "folder of plain ORC datasets named tags_<day>.orc",
+    "stop_words": "Parquet dataset of the words that the word cloud leaves out",
+    "keep_days": "for how many days displaced folders are kept",
     "trends": "folder of the answers, series and keyed store",
     "state": "folder of the one-row-per-video table",
     "reports": "folder that the reports were published to",

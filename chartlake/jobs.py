@@ -5,30 +5,33 @@ A job that returns a DataFrame has it shown as its summary.
 
 from __future__ import annotations
 
+import inspect
 import logging
 import pkgutil
 from collections.abc import Callable
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chartlake import schemas
 from chartlake.functions.tags import TAG_SEPARATOR
 from chartlake.functions.values import WATCH_URL
-from chartlake.lake import ingest, upkeep
+from chartlake.lake import ingest, migrate, upkeep
 from chartlake.lake.latest import LatestVideoState
-from chartlake.lake.migrate import migrate_table
 from chartlake.lake.validate import validate_snapshots
-from chartlake.operators.snapshots import TrailingWindow, days_from
-from chartlake.plans.publish import publish_reports
+from chartlake.operators.snapshots import TrailingWindow, between_days, days_from
+from chartlake.plans import backlog as salvage
+from chartlake.plans import publish as publishing
 from chartlake.plans.queue_tags import backfill_queue, queue_day
 from chartlake.plans.refresh import TrendTables, refresh_trends, requeue_failed, run_night
 from chartlake.reports import backfill
 from chartlake.sources import catalog
+from chartlake.sources.exports import EXPORTED_TABLES
 from chartlake.sources.queue import TagQueue
 from chartlake.sources.report_folders import read_report
 from chartlake.sources.streams import watch_folder
-from chartlake.sources.tables import category_table, snapshot_table
+from chartlake.sources.tables import category_table, no_rows, snapshot_table
 from chartlake.streaming import arrivals
 from chartlake.streaming.counts import CategoryHours, WeeklyTagCounts
 from chartlake.streaming.stays import ChartStays
@@ -68,15 +71,30 @@ def append(spark: SparkSession, staged: str, videos: str) -> DataFrame:
 
 
 @job
-def migrate_snapshots(spark: SparkSession, source: str, output: str) -> None:
-    """Rewrite a snapshot lake of old and current files as one current table."""
-    log.info("migrated %d rows", migrate_table(source, snapshot_table(spark, output)))
+def migrate_snapshots(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Rewrite day folders of old and current files as one table, and account for each folder."""
+    return migrate.adopt_day_folders(source, snapshot_table(spark, output)).orderBy("folder")
 
 
 @job
 def migrate_categories(spark: SparkSession, source: str, output: str) -> None:
     """Rewrite a folder of old and current category files as one current table."""
-    log.info("migrated %d rows", migrate_table(source, category_table(spark, output)))
+    rows = migrate.migrate_table(source, category_table(spark, output))
+    log.info("migrated %d rows", sum(rows.values()))
+
+
+@job
+def describe(spark: SparkSession, source: str) -> DataFrame:
+    """Show the columns that the files of any ORC table have, with their types and counts."""
+    return upkeep.describe_columns(spark, {source: source})
+
+
+@job
+def list_displaced(spark: SparkSession, source: str, keep_days: int = 7) -> None:
+    """Print the folders that a table's rewrites displaced some days ago, for the retention tool."""
+    before = datetime.now(UTC).date() - timedelta(days=keep_days)
+    for folder in upkeep.displaced_before(spark, source, before):
+        print(folder)
 
 
 @job
@@ -113,7 +131,7 @@ def validate(
     last: date,
 ) -> DataFrame:
     """Split days of the snapshot table into valid and failing rows."""
-    rows = _snapshots(spark, videos, days_from(first, last))
+    rows = migrate.read_whole(snapshot_table(spark, videos), days_from(first, last))
     return validate_snapshots(rows, category_table(spark, categories).read(), output, quarantine)
 
 
@@ -138,6 +156,18 @@ def backfill_tags(spark: SparkSession, videos: str, queue: str, first: date, las
     log.info("queued %d missing tags", queued.count())
 
 
+@job
+def import_backlog(spark: SparkSession, backlog: str, queue: str, day: date) -> None:
+    """Take a folder of plain ORC tag datasets into the queue, setting unreadable ones aside."""
+    salvage.import_backlog(backlog, TagQueue(spark, queue), day)
+
+
+@job
+def release(spark: SparkSession, queue: str) -> None:
+    """Queue the usable tags of quarantined items."""
+    log.info("released %d tags", salvage.release_quarantined(TagQueue(spark, queue)).count())
+
+
 @job
 def refresh(
     spark: SparkSession,
@@ -212,7 +242,7 @@ def publish(
     url_prefix: str = WATCH_URL,
 ) -> DataFrame:
     """Save the nine weekly reports of a day and show their manifest."""
-    return publish_reports(
+    return publishing.publish_reports(
         _snapshots(spark, videos),
         category_table(spark, categories).read(),
         TrendTables(spark, trends).store.rows(),
@@ -222,6 +252,28 @@ def publish(
     )
 
 
+@job
+def publish_charts(
+    spark: SparkSession,
+    videos: str,
+    categories: str,
+    trends: str,
+    stop_words: str,
+    output: str,
+    day: date,
+) -> DataFrame:
+    """Save the data behind the seven charts of a day and show how many rows each has."""
+    charts = publishing.publish_charts(
+        _snapshots(spark, videos),
+        category_table(spark, categories).read(),
+        TrendTables(spark, trends).store.rows(),
+        _stop_words(spark, stop_words),
+        day,
+        output,
+    )
+    return charts.groupBy("chart").count()
+
+
 @job
 def show_report(spark: SparkSession, reports: str, report: str, day: date) -> DataFrame:
     """Show the first rows of a published report."""
@@ -285,11 +337,49 @@ def follow_stays(spark: SparkSession, landing: str, output: str, every: str = ""
 @job
 def query(spark: SparkSession, name: str, export: str, output: str = "") -> DataFrame | None:
     """Run a query over an export. Its rows are written as Parquet, or else the first are shown."""
-    package, _, function = name.partition(".")
-    result = pkgutil.resolve_name(f"chartlake.{package}.queries:{function}")(spark, export)
+    result = _query(name)(spark, export)
+    return result.write.parquet(output) if output else result
+
+
+@job
+def analyze(
+    spark: SparkSession,
+    name: str,
+    day: date,
+    videos: str = "",
+    categories: str = "",
+    trends: str = "",
+    pages: str = "",
+    stop_words: str = "",
+    output: str = "",
+) -> DataFrame | None:
+    """Run a report, analysis or model on the lake as it stood on a day, given the folders it reads."""
+    readers = {
+        "video_snapshots": (videos, lambda: between_days(_snapshots(spark, videos), None, day)),
+        "category_snapshots": (categories, lambda: category_table(spark, categories).read()),
+        "trend_puts": (trends, lambda: TrendTables(spark, trends).store.rows()),
+        "chart_pages": (pages, partial(_pages, spark, pages)),
+        "stop_words": (stop_words, partial(_stop_words, spark, stop_words)),
+        # A migrated lake holds its old days in the snapshot table.
+        "legacy_snapshots": (videos, partial(no_rows, spark, EXPORTED_TABLES["legacy_snapshots"])),
+    }
+    lake = {table: read for table, (folder, read) in readers.items() if folder}
+    days = {"week": TrailingWindow(day), "as_of": day, "day": day, "first": day, "last": day}
+    function = _query(name)
+    taken = {key: days[key] for key in inspect.signature(function).parameters if key in days}
+    result = function(spark, lake, **taken)
     return result.write.parquet(output) if output else result
 
 
+def _query(name: str) -> Callable[..., DataFrame]:
+    package, _, function = name.partition(".")
+    return pkgutil.resolve_name(f"chartlake.{package}.queries:{function}")
+
+
+def _stop_words(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(schemas.STOP_WORDS).parquet(path)
+
+
 def _snapshots(spark: SparkSession, path: str, days: list[date] | None = None) -> DataFrame:
     return snapshot_table(spark, path).read(days)
 

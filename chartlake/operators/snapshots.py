@@ -61,8 +61,12 @@ class TrailingWindow:
     days: int = 7
     until: date | None = None
 
+    @property
+    def first(self) -> date:
+        return self.as_of - timedelta(days=self.days)
+
     def rows(self, df: DataFrame) -> DataFrame:
-        return between_days(df, self.as_of - timedelta(days=self.days), self.until)
+        return between_days(df, self.first, self.until)
 
     def history(self, df: DataFrame) -> DataFrame:
         """The window and everything before it."""

@@ -1,10 +1,11 @@
-"""Publishing the nine weekly reports of a day together."""
+"""Publishing a day's nine weekly reports together, and the data behind its seven charts."""
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.functions.values import WATCH_URL
@@ -13,12 +14,14 @@ from chartlake.operators.snapshots import TrailingWindow
 from chartlake.reports import tags
 from chartlake.reports.categories import category_popularity
 from chartlake.reports.videos import (
+    chart_points,
     commented_series,
     counter_leaders,
     liked_series,
     popular_videos,
     viewed_series,
 )
+from chartlake.schemas import COUNTERS
 from chartlake.session import run_together
 from chartlake.sources.report_folders import report_path, write_reports
 from chartlake.sources.scratch import scratch
@@ -71,3 +74,53 @@ def publish_reports(
         for name, report in saved.items()
     ]
     return reduce(DataFrame.unionByName, entries)
+
+
+def publish_charts(
+    videos: DataFrame,
+    categories: DataFrame,
+    trend_rows: DataFrame,
+    stop_words: DataFrame,
+    day: date,
+    root: str,
+) -> DataFrame:
+    """Save each chart's rows as ``chart_<name>`` in the day's folder; returns them as read back.
+
+    A row is a ``label`` and a ``value``, with an ``id`` and an ``hour`` where the chart has them.
+    Snapshots of later days are ignored, so a past day's charts come out as they would have then.
+    """
+    spark, window = videos.sparkSession, TrailingWindow(day, until=day)
+    with scratch(spark) as keep:
+        trends, leaders = run_together(
+            spark,
+            [
+                partial(tags.top_tag_trends, tags.tag_stats(videos, window), trend_rows, window),
+                partial(counter_leaders, videos, window, keep=keep),
+            ],
+        )
+        words = tags.cloud_words(tags.tag_word_weights(videos, window), stop_words)
+        popularity = category_popularity(videos, categories, window)
+        points = keep(chart_points(videos, window, leaders))
+        charts = {
+            "words": _chart(words, "word", "relative_size"),
+            "tag_trends": _chart(trends, "tag", "interest"),
+            "tag_usage": _chart(tags.tag_count_histogram(videos, window), "bin_start", "proportion"),
+            "categories": _chart(popularity, "category", "number_of_videos"),
+        }
+        for counter in COUNTERS:
+            charts[counter] = _chart(points.where(F.col("counter") == counter), "title", "mean_value")
+        saved = write_reports(spark, {f"chart_{n}": rows for n, rows in charts.items()}, root, day)
+    named = [saved[f"chart_{name}"].select(F.lit(name).alias("chart"), "*") for name in charts]
+    return reduce(DataFrame.unionByName, named)
+
+
+def _chart(rows: DataFrame, label: str, value: str) -> DataFrame:
+    def if_any(name: str, kind: str) -> Column:
+        return (F.col(name) if name in rows.columns else F.lit(None)).cast(kind).alias(name)
+
+    return rows.select(
+        F.col(label).cast("string").alias("label"),
+        if_any("id", "string"),
+        if_any("hour", "timestamp"),
+        F.col(value).cast("double").alias("value"),
+    )

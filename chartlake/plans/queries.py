@@ -8,12 +8,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from chartlake.operators.snapshots import TrailingWindow
-from chartlake.plans.publish import publish_reports
+from chartlake.plans.backlog import release_quarantined
+from chartlake.plans.publish import publish_charts, publish_reports
 from chartlake.plans.queue_tags import backfill_queue, queue_day
 from chartlake.plans.refresh import TrendTables, refresh_trends, requeue_failed, run_night
+from chartlake.session import run_together
 from chartlake.sources.exports import REPORT_DAY, import_queue, import_snapshots, read_export
 from chartlake.sources.queue import TagQueue
 from chartlake.sources.scratch import new_folder
+from chartlake.sources.tables import category_table
 from chartlake.trends.lookup import NO_WAITS, InterestService, enrich_with_trends, recorded_service
 
 
@@ -43,6 +46,15 @@ def quarantine_queue_items(
     return queue.quarantined()
 
 
+def release_quarantined_tags(
+    spark: SparkSession, data_dir: str, run_date: date = REPORT_DAY
+) -> DataFrame:
+    """The usable tags of damaged items that the queue lacked, as queued again."""
+    queue = import_queue(spark, data_dir)
+    queue.quarantine_damaged(run_date)
+    return release_quarantined(queue)
+
+
 def refresh_tag_trends(
     spark: SparkSession, data_dir: str, run_date: date = REPORT_DAY
 ) -> DataFrame:
@@ -85,5 +97,23 @@ def publish_weekly_reports(
     )
 
 
+def publish_chart_data(
+    spark: SparkSession, data_dir: str, day: date = date(2024, 1, 24)
+) -> DataFrame:
+    """The saved rows behind the seven charts of a past day, computed from a stored lake."""
+    read, root = partial(read_export, spark, data_dir), new_folder(spark, "lake")
+    categories, store = category_table(spark, f"{root}/categories"), TrendTables(spark, root).store
+    videos, *_ = run_together(
+        spark,
+        [
+            partial(import_snapshots, spark, data_dir),
+            partial(categories.append, read("category_snapshots")),
+            partial(store.upsert, read("trend_puts")),
+        ],
+    )
+    tables = videos.read(), categories.read(), store.rows(), read("stop_words")
+    return publish_charts(*tables, day, f"{root}/reports")
+
+
 def _service(spark: SparkSession, data_dir: str) -> InterestService:
     return recorded_service(read_export(spark, data_dir, "interest_responses"))

@@ -10,7 +10,7 @@ leaders AS (
 ),
 titles AS (SELECT DISTINCT id, title AS borne FROM videos WHERE title <> '')
 SELECT counter, id, coalesce(borne, id) AS title, date_trunc('hour', fetch_time) AS hour,
-       count(*) AS n_readings, min(reading) AS low, avg(reading) AS mean, max(reading) AS high
+       count(*) AS n_readings, min(reading) AS low, avg(reading) AS mean_value, max(reading) AS high
 FROM readings JOIN leaders USING (counter, id) LEFT JOIN titles USING (id)
 WHERE partition_dt >= DATE '2024-01-22' AND fetch_time IS NOT NULL AND reading IS NOT NULL
   AND (borne IS NOT NULL OR counter = 'view_count')

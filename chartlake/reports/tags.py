@@ -67,19 +67,20 @@ def tag_word_weights(
     return term_frequencies(texts, join_tags(distinct_tags(), " "), stop_words, weight="count")
 
 
-def cloud_words(
-    weights: DataFrame, k: int = 200, stop_words: Collection[str] = STOP_WORDS
-) -> DataFrame:
-    """Of :func:`tag_word_weights`, the ``k`` words to draw, each with its ``size`` up to 1.
+def cloud_words(weights: DataFrame, stop_words: DataFrame, k: int = 200) -> DataFrame:
+    """Of :func:`tag_word_weights`, the ``k`` words to draw, each with its ``relative_size`` up to 1.
 
-    Numbers are left out, a possessive counts for its word, and a plural for its singular if that
-    occurs too.
+    Numbers and the ``word`` values of ``stop_words``, in any case, are left out. A possessive counts
+    for its word, and a plural for its singular if that occurs too.
     """
+    stops = stop_words.select(F.lower("word").alias("stop"))
     word = F.regexp_replace("term", "'s$", "")
     words = (
-        weights.groupBy(word.alias("word"))
+        weights.join(stops, F.col("term") == F.col("stop"), "left_anti")
+        .groupBy(word.alias("word"))
         .agg(F.sum("weight").alias("weight"))
-        .where(~F.col("word").rlike(r"^\d+$") & ~F.col("word").isin(list(stop_words)))
+        .where(~F.col("word").rlike(r"^\d+$") & ~F.col("word").isin(*STOP_WORDS))
+        .join(stops, F.col("word") == F.col("stop"), "left_anti")
     )
     plurals = words.where(~F.col("word").endswith("s")).select(
         F.concat("word", F.lit("s")).alias("word"), F.col("word").alias("singular")
@@ -90,7 +91,8 @@ def cloud_words(
         .agg(F.sum("weight").alias("weight"))
     )
     heaviest = F.max("weight").over(Window.partitionBy())
-    return top_k(merged, "weight", k, "word").withColumn("size", F.col("weight") / heaviest)
+    shown = top_k(merged, "weight", k, "word")
+    return shown.withColumn("relative_size", F.col("weight") / heaviest)
 
 
 def tags_per_video(videos: DataFrame, window: TrailingWindow) -> DataFrame:

@@ -6,6 +6,7 @@ the next scan as a filter, so that a table sorted by id is read only around thos
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -20,13 +21,21 @@ from chartlake.operators.snapshots import TrailingWindow, counter_peaks, timed_r
 from chartlake.schemas import COUNTERS
 from chartlake.sources.scratch import Keep, materialize
 
+# The most rows of a series that one task makes, and the most title text that is broadcast.
+ROWS_PER_TASK = 2_000_000
+_BROADCAST_BYTES = 64 << 20
+
 
 @dataclass(frozen=True)
 class Leaders:
-    """The ``ids`` with the highest peaks by counter, and their non-empty ``titles`` of all time."""
+    """The ``ids`` with the highest peaks by counter, and their non-empty ``titles`` of all time.
+
+    ``series_rows`` is how many rows each id gives: those in the window, once for each title.
+    """
 
     ids: Mapping[str, Sequence[str]]
     titles: DataFrame
+    series_rows: Mapping[str, int]
 
 
 def with_usable_title(videos: DataFrame) -> DataFrame:
@@ -73,13 +82,20 @@ def counter_leaders(
     However many counters are asked for, their peaks take one pass over history.
     """
     history = window.history(videos)
-    peaks = history.groupBy("id").agg(*(F.max(name).alias(name) for name in counters))
-    ranked = peaks.unpivot("id", list(counters), "counter", "peak")
+    peaks = history.groupBy("id").agg(
+        F.count_if(F.col("partition_dt") >= window.first.isoformat()).alias("in_window"),
+        *(F.max(name).alias(name) for name in counters),
+    )
+    ranked = peaks.unpivot(["id", "in_window"], list(counters), "counter", "peak")
     best = top_k_per_group(ranked, ["counter"], "peak", k, "id").collect()
     titles = _rows_of(history, [row.id for row in best]).where(F.col("title") != "")
+    titles = keep(titles.select("id", "title").distinct())
+    sizes = titles.groupBy("id").agg(F.count("*"), F.sum(F.octet_length("title") + 64)).collect()
+    n_titles = {id: count for id, count, _ in sizes}
     return Leaders(
         {name: [row.id for row in best if row.counter == name] for name in counters},
-        keep(titles.select("id", "title").distinct()),
+        F.broadcast(titles) if sum(size for *_, size in sizes) <= _BROADCAST_BYTES else titles,
+        {row.id: row.in_window * n_titles.get(row.id, 1) for row in best},
     )
 
 
@@ -115,7 +131,7 @@ def chart_points(videos: DataFrame, window: TrailingWindow, leaders: Leaders) ->
         .agg(
             F.count("*").alias("n_readings"),
             F.min("reading").alias("low"),
-            F.avg("reading").alias("mean"),
+            F.avg("reading").alias("mean_value"),
             F.max("reading").alias("high"),
         )
     )
@@ -123,7 +139,7 @@ def chart_points(videos: DataFrame, window: TrailingWindow, leaders: Leaders) ->
     return (
         points.join(leaders.titles, "id", "left")
         .where(F.col("title").isNotNull() | (F.col("counter") == "view_count"))
-        .select("counter", "id", title, "hour", "n_readings", "low", "mean", "high")
+        .select("counter", "id", title, "hour", "n_readings", "low", "mean_value", "high")
     )
 
 
@@ -134,9 +150,15 @@ def _rows_of(videos: DataFrame, ids: Sequence[str]) -> DataFrame:
 def _counter_series(
     videos: DataFrame, window: TrailingWindow, leaders: Leaders, counter: str, how: str
 ) -> DataFrame:
-    """Each of the leaders' rows once per title. ``how`` says whether an untitled one stays."""
+    """Each of the leaders' rows once per title. ``how`` says whether an untitled one stays.
+
+    A hot video's rows lie in few files, so they are dealt out in turn before titles multiply them.
+    """
     readings = _rows_of(window.rows(videos), leaders.ids[counter]).select(
         "id", parse_timestamp("fetch_time").alias("fetch_time"), counter
     )
+    tasks = math.ceil(sum(leaders.series_rows[id] for id in leaders.ids[counter]) / ROWS_PER_TASK)
+    if tasks > 1:
+        readings = readings.repartition(tasks)
     titled = lookup_join(readings, leaders.titles, "id", how)
     return titled.select("id", "title", "fetch_time", counter)

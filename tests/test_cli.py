@@ -76,6 +76,14 @@ def test_from_landed_pages_to_published_reports(spark, tmp_path):
         "publish": dict(
             videos=videos, categories=categories, trends=trends, output=tmp_path / "out", day=day
         ),
+        "publish-charts": {
+            **dict(videos=videos, categories=categories, trends=trends, day="2024-01-28"),
+            **{"stop-words": export_path(export, "stop_words"), "output": tmp_path / "out"},
+        },
+        "describe": dict(source=videos),
+        "list-displaced": dict(source=videos),
+        "import-backlog": dict(backlog=tmp_path / "no backlog", queue=queue),
+        "release": dict(queue=queue),
         "show-report": dict(reports=tmp_path / "out", report="tags_popular", day=day),
         "rekey": dict(trends=trends, output=tmp_path / "rekeyed"),
         "export-wide": dict(trends=trends, tags="music;hip hop", output=tmp_path / "wide"),
@@ -88,11 +96,27 @@ def test_from_landed_pages_to_published_reports(spark, tmp_path):
         assert run(job, **options) == 0, job
     assert set(rows_of(TagQueue(spark, str(queue)).ledger(), "status")) == {("done",)}
     assert len(list(tmp_path.glob("out/20240129/*.orc"))) == 9
+    assert len(list(tmp_path.glob("out/20240128/chart_*.orc"))) == 7
     assert spark.read.orc(f"{tmp_path}/out/20240129/tags_trends.orc").count() > 0
     assert spark.table("typed_videos").count() == snapshot_table(spark, str(videos)).read().count()
     assert spark.read.parquet(f"{tmp_path}/wide").columns == ["hour", "music", "hip_hop", "as_of"]
 
 
+def test_an_analysis_runs_on_the_lake_as_it_stood_on_any_day(spark, tmp_path):
+    export, videos = data_dir("sf0.001"), tmp_path / "videos"
+    snapshot_table(spark, str(videos)).append(read_export(spark, export, "video_snapshots"))
+    lake = {"videos": videos, "day": "2024-01-17"}
+    assert run("analyze", name="reports.weekly_tag_stats", output=tmp_path / "tags", **lake) == 0
+    expected = duck(export).sql("""
+        SELECT tag, count(DISTINCT id), max(partition_dt::DATE)
+        FROM (SELECT *, unnest(string_split(lower(tags), ';')) AS tag FROM video_snapshots)
+        WHERE partition_dt BETWEEN '2024-01-10' AND '2024-01-17' GROUP BY tag
+    """)
+    assert set(rows_of(spark.read.parquet(f"{tmp_path}/tags"))) == set(expected.fetchall())
+    assert run("analyze", name="analytics.chart_runs", **lake) == 0
+    assert run("analyze", name="reports.category_popularity", **lake) == 1
+
+
 def test_streams_catch_up_with_their_landing_folders(spark, tmp_path):
     export = data_dir("sf0.001")
     landing, categories, pages, puts = (

@@ -18,7 +18,7 @@ from chartlake.reports import backfill, categories, tags, videos
 from chartlake.sources.exports import REPORT_WEEK, import_snapshots, read_export
 from chartlake.trends import analysis, lookup, rows
 from chartlake.trends.store import TrendStore, rekey_store
-from tests.builders import DAY, jan
+from tests.builders import DAY, frame, jan, snapshot, snapshots
 from tests.comparing import data_dir
 
 # A cluster in small: no broadcasts, many partitions, and a few thousand rows make a key hot.
@@ -156,3 +156,21 @@ def test_a_hot_trend_key_is_split_before_its_cells_are_merged(spark, configure):
     merged = rows.describe_rows(puts)
     assert len(merged.collect()) == 13_334
     assert re.search(r"Join\(skew=true\) LeftSemi", plan_of(merged))
+
+
+def test_a_hot_videos_series_is_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(videos, "ROWS_PER_TASK", 10_000)
+    rows = [snapshot("hot", title=f"title {n % 50}", like_count=1) for n in range(2_000)]
+    history = snapshots(spark, *rows).coalesce(1)
+    series = videos.liked_series(history, REPORT_WEEK, videos.counter_leaders(history, REPORT_WEEK))
+    assert [n for _, n in series.groupBy(F.spark_partition_id()).count().collect()] == [10_000] * 10
+
+
+def test_the_range_of_the_wanted_keys_reaches_the_scan_of_the_write_log(spark, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    keys = frame(spark, "row_key string", [("2024-01-25_live",), ("2024-01-26_music",)])
+    found = rows.get_trend_rows(read_export(spark, data_dir("sf0.001"), "trend_puts"), keys)
+    with redirect_stdout(StringIO()) as plan:
+        found.explain("formatted")
+    pushed = re.findall(r"PushedFilters: .*", plan.getvalue())
+    assert pushed and all("GreaterThanOrEqual(row_key,2024-01-25_live)" in line for line in pushed)
