@@ -93,7 +93,7 @@ def eight_bytes_from(data: np.ndarray) -> np.ndarray:
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Numbers as a compressed cell. Bytes of equal weight go together, so small ones cost little."""
+    """Numbers as a compressed cell. Bytes of equal weight go together, so zeros cost little."""
     planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
     return zstandard.compress(planes.tobytes(), 1)
 

@@ -26,6 +26,7 @@ from chartlake.sources.scratch import materialize
 # Two reserved keys, counted like n-grams: the contexts of unigrams and of a text's first word.
 _ANY_WORD, _TEXT_START = arrays.mix(np.array([1, 2], np.uint64))
 _PARTITION_TEXT_BYTES = 6 << 20
+_COUNTS = "partition int, ngrams binary, counts binary"
 
 
 @dataclass(frozen=True)
@@ -37,7 +38,9 @@ class NgramCounts:
     partitions: int
 
 
-def count_ngrams(docs: DataFrame, order: int = 3, min_count: int = 1, rounds: int = 2) -> NgramCounts:
+def count_ngrams(
+    docs: DataFrame, order: int = 3, min_count: int = 1, rounds: int = 2
+) -> NgramCounts:
     """Count the n-grams of all documents, from single words up to ``order``.
 
     Words are split at ASCII white space, with A-Z in lower case, and no n-gram crosses documents.
@@ -45,15 +48,17 @@ def count_ngrams(docs: DataFrame, order: int = 3, min_count: int = 1, rounds: in
     through in ``rounds``, which divides the disk space that the shuffle needs.
     """
     spark, texts = docs.sparkSession, tasks.texts_of(docs)
-    partitions = rounds * tasks.parts_for(spark, tasks.total_bytes(texts) // rounds, _PARTITION_TEXT_BYTES)
+    round_bytes = tasks.total_bytes(texts) // rounds
+    partitions = rounds * tasks.parts_for(spark, round_bytes, _PARTITION_TEXT_BYTES)
 
     def count_round(turn: int) -> DataFrame:
         def explode(batch: pa.RecordBatch) -> list:
             keys = _all_keys(hash_words(batch["text"]), order)
-            ngrams, counts = np.unique(_of_round(keys, partitions, rounds, turn), return_counts=True)
+            keys = _of_round(keys, partitions, rounds, turn)
+            ngrams, counts = np.unique(keys, return_counts=True)
             return _cells(partitions, ngrams, counts)
 
-        return tasks.map_batches(texts, explode, "partition int, ngrams binary, counts binary", "text")
+        return tasks.map_batches(texts, explode, _COUNTS, "text")
 
     def add_up(cells: pa.Table) -> list:
         ngrams = arrays.unpack_all(cells["ngrams"], np.uint64)
@@ -64,10 +69,9 @@ def count_ngrams(docs: DataFrame, order: int = 3, min_count: int = 1, rounds: in
         frequent = totals >= min_count
         return _cells(partitions, ngrams[runs[:-1]][frequent], totals[frequent])
 
-    schema = "partition int, ngrams binary, counts binary"
     with tasks.steps(spark):
         parts = [
-            materialize(tasks.map_groups(count_round(turn), ["partition"], add_up, schema))
+            materialize(tasks.map_groups(count_round(turn), ["partition"], add_up, _COUNTS))
             for turn in range(rounds)
         ]
     return NgramCounts(reduce(DataFrame.union, parts), order, partitions)
@@ -102,7 +106,7 @@ def score_documents(
             return [[batch["block"][0].as_py()] * len(numbers), numbers, cells]
 
         schema = "block long, partition int, ngrams binary"
-        return tasks.map_batches(blocks.withColumn("one", F.lit(1)), explode, schema, "one", 1)
+        return tasks.map_batches(blocks, explode, schema, limit=1)
 
     def look_up(asked: pa.Table, stored: pa.Table) -> list:
         ngrams = np.append(arrays.unpack_all(stored["ngrams"], np.uint64), np.uint64(2**64 - 1))
@@ -119,7 +123,8 @@ def score_documents(
         counts = arrays.unpack_all(replies.sort_by("partition")["counts"], np.int64)
         counts = np.maximum(counts - leave_one_out, 0)
         places = np.unique(_all_keys(words, order), return_inverse=True)[1]
-        return [arrays.flat_lists(block["doc_ids"])[0], *_sums(words, counts[places], order, penalty)]
+        doc_ids = arrays.flat_lists(block["doc_ids"])[0]
+        return [doc_ids, *_sums(words, counts[places], order, penalty)]
 
     with tasks.steps(docs.sparkSession) as keep:
         schema = "doc_ids array<long>, texts array<binary>"
@@ -129,10 +134,12 @@ def score_documents(
         for turn in range(rounds):
             stored = model.table.where(F.col("partition") % rounds == turn)
             schema = "block long, partition int, counts binary"
-            joined = tasks.map_paired_groups(requests(blocks, turn), stored, ["partition"], look_up, schema)
+            asked = requests(blocks, turn)
+            joined = tasks.map_paired_groups(asked, stored, ["partition"], look_up, schema)
             replies.append(keep(joined))
         schema = "doc_id long, n_words long, log_score double, top_order long"
-        sums = tasks.map_paired_groups(blocks, reduce(DataFrame.union, replies), ["block"], score, schema)
+        answered = reduce(DataFrame.union, replies)
+        sums = tasks.map_paired_groups(blocks, answered, ["block"], score, schema)
         return materialize(
             sums.select(
                 "doc_id",
@@ -149,7 +156,8 @@ def score_corpus(docs: DataFrame, order: int = 3, penalty: float = 0.4) -> DataF
 
     An n-gram seen once then has a count of zero, so storing it would change no score.
     """
-    return score_documents(docs, count_ngrams(docs, order, min_count=2), penalty, leave_one_out=True)
+    counts = count_ngrams(docs, order, min_count=2)
+    return score_documents(docs, counts, penalty, leave_one_out=True)
 
 
 def _all_keys(words: Words, order: int) -> np.ndarray:

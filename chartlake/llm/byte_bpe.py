@@ -88,14 +88,14 @@ def edit_documents(edits: DataFrame, ranks_file: str) -> DataFrame:
 
 
 class PrefixEncoder:
-    """The encoder of one rank file. Bytes are handled as Latin-1 text, which the automaton reads."""
+    """The encoder of one rank file. Bytes are handled as Latin-1 text, for the automaton."""
 
     def __init__(self, ranks: bytes):
         entries = (line.split() for line in ranks.splitlines() if line)
         self._ids = {base64.b64decode(token).decode("latin-1"): int(id_) for token, id_ in entries}
         tokens = {id_: token for token, id_ in self._ids.items()}
         self._tokens = [tokens.get(id_, "") for id_ in range(max(tokens) + 1)]
-        self._bytes = pa.array([token.encode("latin-1") for token in self._tokens], pa.large_binary())
+        self._bytes = pa.array([t.encode("latin-1") for t in self._tokens], pa.large_binary())
         self._longest = max(map(len, self._tokens))
         self._halves: dict[int, tuple[int, int]] = {}
         self._pairs: dict[int, bool] = {}
@@ -109,7 +109,7 @@ class PrefixEncoder:
         self.memo = ChunkMemo(self._encode_chunks)
 
     def extend(self, last: list[int], piece: str) -> None:
-        """Complete ``last``, where ``last[n]`` is the last token of the first n bytes of a piece."""
+        """Complete ``last``, where ``last[n]`` is the last token of a piece's first n bytes."""
         known, pairs, size = len(last) - 1, self._pairs, len(self._tokens)
         for end, (token, length) in self._endings.iter(piece, max(known - self._longest, 0)):
             if end < known:
@@ -197,7 +197,7 @@ class EncodedText:
     def replace(self, start: int, end: int, text: str) -> None:
         """Replace a range of characters, and encode from there until the pre-tokens agree again."""
         if not 0 <= start <= end <= len(self.text):
-            raise ValueError(f"{start} to {end} is no range of a text of {len(self.text)} characters")
+            raise ValueError(f"{start} to {end} is no range of {len(self.text)} characters")
         bounds = bounds_of([len(piece.text) for piece in self._pieces]).tolist()
         self.text = self.text[:start] + text + self.text[end:]
         shift = len(text) - (end - start)

@@ -24,7 +24,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def cut_chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The texts cut wherever ASCII white space follows a word, and the bounds of each text's chunks.
+    """The texts cut where ASCII white space follows a word, and the bounds of each one's chunks.
 
     No pre-token runs from a word into white space, so chunks can be tokenized on their own.
     """

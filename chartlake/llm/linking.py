@@ -15,7 +15,8 @@ def in_tile_pairs(rows: DataFrame, tile: Column, active_tiles: Column, tiles: Co
     The first ``active_tiles`` meet themselves and all later tiles. The others meet only those.
     """
     last = F.when(F.col("tile") < active_tiles, tiles).otherwise(active_tiles) - 1
-    paired = rows.withColumn("tile", tile).withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+    other = F.explode(F.sequence(F.lit(0), last))
+    paired = rows.withColumn("tile", tile).withColumn("other", other)
     ends = {"low": F.least("tile", "other"), "high": F.greatest("tile", "other")}
     return paired.withColumns(ends).drop("other")
 

@@ -74,7 +74,8 @@ class MinMaxHashing:
         highest = np.zeros_like(lowest)
         for shingles, low, high in zip(sets, lowest, highest):
             for start in range(0, len(shingles), _SHINGLES_AT_ONCE):
-                permuted = multipliers * shingles[start : start + _SHINGLES_AT_ONCE].astype(np.uint32)
+                some = shingles[start : start + _SHINGLES_AT_ONCE]
+                permuted = multipliers * some.astype(np.uint32)
                 np.minimum(low, permuted.min(axis=1), out=low)
                 np.maximum(high, permuted.max(axis=1), out=high)
         return np.hstack([lowest, highest])
@@ -98,14 +99,15 @@ def near_duplicate_groups(docs: DataFrame, hashing: MinMaxHashing = MinMaxHashin
     Words are split at ASCII white space, with A-Z in lower case. ``component_id`` is the smallest
     id that links lead to, and that document is the one ``kept``, so of equal texts the first stays.
     A null, empty or blank text has no shingles and links with nothing. Texts of any length count
-    whole, rows that repeat a ``doc_id`` share one component, no rows give no rows, and other columns
-    are ignored.
+    whole, rows that repeat a ``doc_id`` share one component, no rows give no rows, and other
+    columns are ignored.
     """
     texts = texts_of(docs)
     with steps(docs.sparkSession) as keep:
         signed = keep(_signed(texts, hashing))
         firsts = signed.groupBy("digest").agg(F.min("doc_id").alias("first"))
-        classes = lookup_join(signed.select("doc_id", "n_shingles", "digest"), firsts, "digest", "left")
+        sizes = signed.select("doc_id", "n_shingles", "digest")
+        classes = lookup_join(sizes, firsts, "digest", "left")
         classes = keep(classes.withColumn("first", F.coalesce("first", "doc_id")).drop("digest"))
         distinct = classes.where((F.col("doc_id") == F.col("first")) & (F.col("n_shingles") > 0))
         candidates = _candidate_edges(signed.join(distinct, "doc_id", "left_semi"), hashing, keep)
@@ -158,7 +160,9 @@ def _candidate_edges(signed: DataFrame, hashing: MinMaxHashing, keep: Keep) -> D
     A bucket too large for a tile is tied together unseen, and left to the comparison of full sets.
     """
     entries = signed.select("doc_id", F.explode("buckets").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("doc_id").alias("root"))
+    buckets = entries.groupBy("bucket").agg(
+        F.count("*").alias("size"), F.min("doc_id").alias("root")
+    )
     shared = keep(lookup_join(entries, keep(buckets.where(F.col("size") > 1)), "bucket"))
     small = shared.where(F.col("size") <= hashing.tile_docs).join(signed, "doc_id")
     gathered = small.groupBy("bucket").agg(
@@ -171,7 +175,7 @@ def _candidate_edges(signed: DataFrame, hashing: MinMaxHashing, keep: Keep) -> D
         ids = members.field("doc_id").to_numpy()
         sketches = arrays.flat_bytes(members.field("sketch"))[0].reshape(len(ids), -1)
         roots = np.concatenate(
-            [start + _plausible_roots(sketches[start:end], hashing) for start, end in pairwise(bounds)]
+            [a + _plausible_roots(sketches[a:b], hashing) for a, b in pairwise(bounds)]
         )
         return _edges(ids, roots)
 

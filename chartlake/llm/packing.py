@@ -21,6 +21,8 @@ from chartlake.llm.tasks import hash_part, map_batches, map_groups, texts_of
 from chartlake.llm.word_tokens import WordTokenizer
 from chartlake.sources.scratch import materialize
 
+_LONGEST_FIRST = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
+
 
 @dataclass(frozen=True)
 class Capacity:
@@ -80,7 +82,7 @@ def pack_pieces(
     schema = StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
 
     def pack(shard: pa.Table) -> list:
-        shard = shard.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
+        shard = shard.sort_by(_LONGEST_FIRST)
         bins, offsets = best_fit(shard["length"].to_numpy(), capacity)
         first = shard["sequence_id"][0].as_py() << 32
         return [*shard.drop_columns("sequence_id").columns, first + bins, offsets]
@@ -94,7 +96,8 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     pieces = F.array_sort(F.collect_list(F.struct("offset", "length", "ids")))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda head, piece: F.concat(head, piece))
     sequences = packed.groupBy("sequence_id").agg(pieces.alias("pieces"))
-    return sequences.select("sequence_id", ids.alias("ids"), F.col("pieces.length").alias("lengths"))
+    lengths = F.col("pieces.length").alias("lengths")
+    return sequences.select("sequence_id", ids.alias("ids"), lengths)
 
 
 def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.ndarray]:

@@ -1,8 +1,8 @@
 """Approximate largest inner products through a permutation index.
 
 A vector is represented by its nearest pivots in order, and posted in the inverted file of each
-with its position. A query reads the files of its own nearest pivots, ranks the vectors by Spearman's
-footrule between the two orders, and scores the best of them exactly.
+with its position. A query reads the files of its own nearest pivots, ranks the vectors by
+Spearman's footrule between the two orders, and scores the best of them exactly.
 
 One more coordinate puts all vectors on a sphere, where the nearest has the largest inner product
 (Neyshabur and Srebro, 2015). The vectors are dealt by hash into shards with inverted files of their
@@ -44,7 +44,8 @@ class Pivots:
 
     def _nearest(self, rows: np.ndarray, count: int) -> np.ndarray:
         blocks = np.array_split(rows, -(-len(rows) // 1024))
-        return np.vstack([np.argsort(-b @ self.points.T)[:, :count].astype(np.int16) for b in blocks])
+        orders = (np.argsort(-block @ self.points.T)[:, :count] for block in blocks)
+        return np.vstack([order.astype(np.int16) for order in orders])
 
 
 class _Shard:
@@ -133,7 +134,9 @@ class PermutationIndex:
         truth = self.exact_search(queries, k).join(found, ["query_id", "vec_id"], "left")
         return truth.agg(F.coalesce(F.avg(F.coalesce("hit", F.lit(0.0))), F.lit(1.0))).first()[0]
 
-    def tuned(self, recall: float = 0.97, k: int = 20, sample_queries: int = 256) -> PermutationIndex:
+    def tuned(
+        self, recall: float = 0.97, k: int = 20, sample_queries: int = 256
+    ) -> PermutationIndex:
         """The index with the ``rerank_share`` that reaches a recall on some of its own vectors."""
         truth = self.exact_search(bounded_sample(self.entries, "vec_id", sample_queries), k)
         share = truth.agg(F.percentile("depth", recall)).first()[0]
@@ -154,7 +157,8 @@ class PermutationIndex:
             rows = vectors.matrix(block["embedding"])
             found = [find(shard, *query) for query in zip(rows, ids, pivots.of_queries(rows))]
             places, scores, depths = map(np.concatenate, zip(*found))
-            return [np.repeat(ids, [len(one[0]) for one in found]), shard.ids[places], scores, depths]
+            query_ids = np.repeat(ids, [len(neighbours) for neighbours, *_ in found])
+            return [query_ids, shard.ids[places], scores, depths]
 
         answers = map_paired_groups(
             asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(self.shards - 1)))),
@@ -163,7 +167,8 @@ class PermutationIndex:
             answer,
             "query_id long, vec_id long, score double, depth double",
         )
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(nearest_first)
         ranked = answers.select("query_id", rank.alias("rank"), "vec_id", "score", "depth")
         return ranked.where(F.col("rank") <= k)
 
@@ -191,7 +196,7 @@ def build_index(
     if commonest is None:
         return PermutationIndex(usable.withColumn("shard", F.lit(0)), None, 1)
     usable = usable.where(F.size("embedding") == commonest.length)
-    sample = np.array([row.embedding for row in bounded_sample(usable, "vec_id", sample_pivots).collect()])
+    sample = vectors.matrix(bounded_sample(usable, "vec_id", sample_pivots).toArrow()["embedding"])
     points = np.unique(_on_sphere(sample, commonest.scale), axis=0)
     # A long part of a short permutation says no more than its start does.
     most = max(len(points) // 2, 1)

@@ -47,7 +47,7 @@ _STRONGEST_PRIOR = 1e6
 
 @dataclass(frozen=True)
 class TextModel:
-    """One logistic model per label, over steps in the shape measures and counts of telling words."""
+    """One logistic model per label, over steps in a text's shape and counts of telling words."""
 
     thresholds: np.ndarray
     words: np.ndarray
@@ -65,7 +65,7 @@ class TextModel:
 def train_text_model(
     docs: DataFrame, labels: DataFrame, sample_docs: int = 16_000, words_per_label: int = 64
 ) -> TextModel:
-    """Fit on at most ``sample_docs`` of the documents that ``labels`` has a ``quality`` or ``toxic`` for.
+    """Fit on at most ``sample_docs`` documents with a ``quality`` or ``toxic`` in ``labels``.
 
     A null label is unknown, and repeated rows of ``labels`` are averaged. A label without examples
     of both kinds gives no evidence, and without any example every text is taken to be sound.
@@ -88,7 +88,8 @@ def train_text_model(
     widths = np.cumsum([len(_LABELS), _shapes(pa.array([b""])).shape[1], len(words)])
     table = np.frombuffer(b"".join(row.row for row in found), "<f4").reshape(-1, widths[-1])
     targets, shapes, counts = np.split(table, widths[:-1], axis=1)
-    thresholds = np.quantile(shapes if found else np.zeros((1, shapes.shape[1])), _SHAPE_QUANTILES, axis=0)
+    seen = shapes if found else np.zeros((1, shapes.shape[1]))
+    thresholds = np.quantile(seen, _SHAPE_QUANTILES, axis=0)
     features = _features(shapes, counts, thresholds)
     fits = [_fit(features, target, rate) for target, rate in zip(targets.T, _LABELS.values())]
     weights, rates = zip(*fits)
@@ -98,7 +99,7 @@ def train_text_model(
 def classify_documents(
     docs: DataFrame, model: TextModel, host: Column, path: Column, threshold: float = 0.5
 ) -> DataFrame:
-    """``doc_id``, ``kept``, and per label the posterior ``p_<label>`` and the site's ``prior_<label>``.
+    """``doc_id``, ``kept``, and for each label its ``p_<label>`` and the site's ``prior_<label>``.
 
     A document is kept if it is at least ``threshold`` likely to be of good quality and less likely
     than that to be toxic. A null or blank text is never kept. A null ``host`` or ``path`` is a site
@@ -108,9 +109,11 @@ def classify_documents(
 
     def read(batch: pa.RecordBatch) -> list:
         has_words = [bool(text.strip()) for text in batch["text"].to_pylist()]
-        return [batch["doc_id"], batch["host"], batch["path"], has_words, *model.evidence(batch["text"]).T]
+        evidence = model.evidence(batch["text"])
+        return [batch["doc_id"], batch["host"], batch["path"], has_words, *evidence.T]
 
-    site = [F.coalesce(c.cast("string"), F.lit("")).alias(n) for n, c in [("host", host), ("path", path)]]
+    levels = {"host": host, "path": path}
+    site = [F.ifnull(level.cast("string"), F.lit("")).alias(name) for name, level in levels.items()]
     rows = docs.select(F.col("doc_id").cast("long"), *site, _text_bytes())
     schema = "doc_id long, host string, path string, has_words boolean"
     schema += "".join(f", {name} double" for name in _LABELS)
@@ -120,14 +123,16 @@ def classify_documents(
             own = _probability(F.col(name) + float(np.log(rate / (1 - rate))))
             scored = with_site_prior(scored.withColumn("own", own), keep)
             posterior = _probability(F.col(name) + F.log(F.col("prior") / (1 - F.col("prior"))))
-            scored = scored.withColumn(f"p_{name}", posterior).withColumnRenamed("prior", f"prior_{name}")
-        kept = F.col("has_words") & (F.col("p_quality") >= threshold) & (F.col("p_toxic") < threshold)
+            scored = scored.withColumn(f"p_{name}", posterior)
+            scored = scored.withColumnRenamed("prior", f"prior_{name}")
+        sound = (F.col("p_quality") >= threshold) & (F.col("p_toxic") < threshold)
+        kept = F.col("has_words") & sound
         shown = [f"{kind}_{name}" for name in _LABELS for kind in ("p", "prior")]
         return materialize(scored.select("doc_id", kept.alias("kept"), *shown))
 
 
 def site_of_url(url: Column) -> tuple[Column, Column]:
-    """The host of a URL without ``www.``, and the first folder of its path; null if it is unreadable."""
+    """A URL's host without ``www.`` and the first folder of its path; null if it is unreadable."""
     host = F.regexp_replace(F.lower(F.try_parse_url(url, F.lit("HOST"))), r"^www\.", "")
     return host, F.regexp_extract(F.try_parse_url(url, F.lit("PATH")), "^/([^/]*)/", 1)
 
@@ -140,7 +145,9 @@ def with_site_prior(scored: DataFrame, keep: Keep) -> DataFrame:
     """
     totals = [F.count("*").alias("n"), F.sum("own").alias("total")]
     paths = keep(scored.groupBy("host", "path").agg(*totals))
-    hosts = paths.groupBy("host").agg(F.sum("n").alias("host_n"), F.sum("total").alias("host_total"))
+    hosts = paths.groupBy("host").agg(
+        F.sum("n").alias("host_n"), F.sum("total").alias("host_total")
+    )
     overall = paths.agg(F.try_divide(F.sum("total") + 0.5, F.sum("n") + 1)).first()[0] or 0.5
     host_strength = _prior_strength(hosts.toDF("host", "n", "total"), F.lit(overall))
     sites = lookup_join(paths, hosts, "host")
@@ -155,7 +162,8 @@ def with_site_prior(scored: DataFrame, keep: Keep) -> DataFrame:
     total = F.col("total") - F.col("own") + path_strength * host_rate(F.col("own"), 1)
     prior = total / (F.col("n") - 1 + path_strength)
     bounded = F.least(F.greatest(prior, F.lit(_SURE)), F.lit(1 - _SURE))
-    return lookup_join(scored, sites, ["host", "path"]).select(*scored.columns, bounded.alias("prior"))
+    placed = lookup_join(scored, sites, ["host", "path"])
+    return placed.select(*scored.columns, bounded.alias("prior"))
 
 
 def _prior_strength(groups: DataFrame, expected: Column) -> float:
@@ -184,7 +192,8 @@ def _shapes(texts: pa.Array) -> np.ndarray:
     words = hash_words(texts)
     single, _, triple = words.ngrams(3)
     rows = []
-    for (start, end), (first, last) in zip(pairwise(bounds.tolist()), pairwise(words.bounds.tolist())):
+    spans = zip(pairwise(bounds.tolist()), pairwise(words.bounds.tolist()))
+    for (start, end), (first, last) in spans:
         size, count = max(end - start, 1), max(last - first, 1)
         shares = np.bincount(kinds[start:end], minlength=len(_BYTE_KINDS) + 1) / size
         runs = np.diff(arrays.run_bounds(np.sort(single[first:last])))
@@ -222,7 +231,8 @@ def _telling_words(sample: DataFrame, per_label: int) -> np.ndarray:
         tallies = []
         for name in _LABELS:
             label = np.repeat(batch[name].fill_null(np.nan).to_numpy(), list(map(len, sets)))
-            tallies += [np.bincount(which, x, len(words)) for x in (label >= 0, np.nan_to_num(label))]
+            amounts = label >= 0, np.nan_to_num(label)
+            tallies += [np.bincount(which, amount, len(words)) for amount in amounts]
         return [words, *tallies]
 
     columns = [f"{name}_{tally}" for name in _LABELS for tally in ("docs", "sum")]
@@ -252,7 +262,8 @@ def _fit(features: np.ndarray, target: np.ndarray, default_rate: float) -> tuple
 
     def loss(weights: np.ndarray) -> float:
         scores = features @ weights.astype(np.float32)
-        return np.sum(np.logaddexp(0, scores) - target * scores) + np.sum((weights - start) ** 2) / 4
+        ridge = np.sum((weights - start) ** 2) / 4
+        return np.sum(np.logaddexp(0, scores) - target * scores) + ridge
 
     weights = start
     for _ in range(25):

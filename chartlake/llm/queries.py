@@ -30,7 +30,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def pack_documents(docs: DataFrame) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens, and its checksum."""
-    pieces = packing.token_pieces(docs, WordTokenizer(tokenizer_file("word_bpe_49k.json"), end_id=0))
+    tokenizer = WordTokenizer(tokenizer_file("word_bpe_49k.json"), end_id=0)
+    pieces = packing.token_pieces(docs, tokenizer)
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
@@ -43,7 +44,8 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document encoded by byte-level BPE and decoded again."""
     docs = read_table(spark, data_dir, "documents")
-    encoded = byte_bpe.encode_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken"), round_trip=True)
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    encoded = byte_bpe.encode_documents(docs, ranks, round_trip=True)
     return encoded.select(
         "doc_id",
         (F.length("ids") / ID.itemsize).cast("long").alias("n_tokens"),
@@ -70,12 +72,14 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding's links and group within its label, at a cosine of 0.98."""
-    return range_join.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.98)
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return range_join.near_duplicate_vectors(embeddings, threshold=0.98)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document is fit to train on."""
-    return judge_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    docs = read_table(spark, data_dir, "documents")
+    return judge_quality(docs, read_table(spark, data_dir, "labels"))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,5 +104,6 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it exceeds a context of 1024."""
-    counts = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    docs = read_table(spark, data_dir, "documents")
+    counts = count_tokens(docs, tokenizer_file("byte_bpe_50k.json"))
     return counts.withColumn("over_limit", F.col("n_tokens") > 1024)

@@ -13,7 +13,6 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,7 +82,9 @@ def _choose_pivots(sample: DataFrame, count: int) -> dict[int, np.ndarray]:
     }
 
 
-def cells_to_join(points: np.ndarray, pivots: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
+def cells_to_join(
+    points: np.ndarray, pivots: np.ndarray, radius: float
+) -> tuple[np.ndarray, np.ndarray]:
     """Each point's home, and a row of flags for the cells that it must be in."""
     squares = vectors.squared_distances(points, pivots)
     home = squares.argmin(axis=1)
@@ -99,9 +100,7 @@ def _place(
 ) -> DataFrame:
     """A row for each vector and cell. A label uses as many pivots as its vectors fill tiles."""
     cells = distinct.groupBy("label").agg(F.ceil(F.count("*") / tile_rows).alias("cells"))
-    sized = lookup_join(distinct, cells, "label").withColumns(
-        {"length": F.size("embedding"), "one": F.lit(1)}
-    )
+    sized = lookup_join(distinct, cells, "label").withColumn("length", F.size("embedding"))
 
     def place(batch: pa.RecordBatch) -> list:
         kinds = np.stack([batch["length"].to_numpy(), batch["cells"].to_numpy()], axis=1)
@@ -114,11 +113,11 @@ def _place(
             rows.append(chosen[row])
             cell_numbers.append(cell)
             at_home.append(cell == home[row])
-        firsts = pc.take(batch["first"], np.concatenate(rows))
+        firsts = batch["first"].take(np.concatenate(rows))
         return [firsts, np.concatenate(cell_numbers), np.concatenate(at_home)]
 
     schema = "first long, cell int, at_home boolean"
-    visits = map_batches(sized.drop("label"), place, schema, "one", _ROWS_AT_ONCE)
+    visits = map_batches(sized.drop("label"), place, schema, limit=_ROWS_AT_ONCE)
     return keep(visits.join(distinct, "first").withColumn("length", F.size("embedding")))
 
 

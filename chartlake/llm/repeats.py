@@ -16,6 +16,7 @@ later copies of each of its windows.
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -42,6 +43,7 @@ _ANCHOR_FIELDS = {
     "windows": np.uint8,
     "known": np.bool_,
 }
+_RANGES = "doc_id long, start int, size int"
 _SPAN = "struct<start: long, end: long>"
 
 
@@ -58,8 +60,8 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 50, lane_bytes: int = 4096)
     texts = tasks.texts_of(docs).where(F.length("text") >= min_bytes)
     with tasks.steps(docs.sparkSession) as keep:
         digest = F.unhex(F.sha2("text", 256)).alias("bytes")
-        whole = texts.select("doc_id", F.lit(0).alias("start"), F.length("text").alias("size"), digest)
-        whole = keep(whole)
+        extent = F.lit(0).alias("start"), F.length("text").alias("size")
+        whole = keep(texts.select("doc_id", *extent, digest))
         copies = keep(_with_first(whole).where("later").select("doc_id", "start", "size"))
         size = whole.agg(F.sum("size")).first()[0] or 0
         buckets = tasks.parts_for(docs.sparkSession, size, _BUCKET_TEXT_BYTES)
@@ -138,7 +140,7 @@ def anchored_segments(
 
 
 def _shared_anchors(texts: DataFrame, min_bytes: int, buckets: int) -> DataFrame:
-    """``anchor``, ``doc_id``, ``start`` and ``size`` of the segments whose anchor is in two documents.
+    """``anchor``, ``doc_id``, ``start`` and ``size`` of segments whose anchor two documents have.
 
     If one batch shows that already, only one of its segments goes to the anchor's bucket and the
     others are spread, which keeps a hot anchor from filling one task.
@@ -153,9 +155,12 @@ def _shared_anchors(texts: DataFrame, min_bytes: int, buckets: int) -> DataFrame
         bucket = np.where(known & ~leads, starts + doc_ids, anchors) % buckets
         order = np.sort(bucket << 32 | np.arange(len(bucket))) & 0xFFFFFFFF
         edges = arrays.run_bounds(bucket[order])
-        fields = zip([anchors, doc_ids, starts - bounds[text], windows, known], _ANCHOR_FIELDS.values())
-        columns = [np.split(values[order].astype(kind), edges[1:-1]) for values, kind in fields]
-        return [bucket[order[edges[:-1]]], *([arrays.pack(cell) for cell in c] for c in columns)]
+        fields = anchors, doc_ids, starts - bounds[text], windows, known
+        cells = [
+            [arrays.pack(cell) for cell in np.split(values[order].astype(kind), edges[1:-1])]
+            for values, kind in zip(fields, _ANCHOR_FIELDS.values())
+        ]
+        return [bucket[order[edges[:-1]]], *cells]
 
     def screen(cells: pa.Table) -> list:
         anchors, doc_ids, starts, windows, known = (
@@ -169,11 +174,11 @@ def _shared_anchors(texts: DataFrame, min_bytes: int, buckets: int) -> DataFrame
     ordered = texts.sortWithinPartitions("doc_id")
     schema = ", ".join(["bucket long", *(f"{name} binary" for name in _ANCHOR_FIELDS)])
     dealt = tasks.map_batches(ordered, deal, schema, "text", _SCAN_BYTES)
-    return tasks.map_groups(dealt, ["bucket"], screen, "anchor long, doc_id long, start int, size int")
+    return tasks.map_groups(dealt, ["bucket"], screen, f"anchor long, {_RANGES}")
 
 
 def _in_several(anchors: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each anchor is in several documents, and whether this is the one that stands for it."""
+    """Whether each anchor is in several documents, and whether this is its first occurrence."""
     order = np.argsort(anchors)
     edges, ids = arrays.run_bounds(anchors[order]), doc_ids[order]
     differs = np.minimum.reduceat(ids, edges[:-1]) != np.maximum.reduceat(ids, edges[:-1])
@@ -237,40 +242,46 @@ def _sorted_repeats(segments: DataFrame, min_bytes: int) -> DataFrame:
         F.collect_list(F.struct("doc_id", "start", "bytes")).alias("segments")
     )
 
-    def search(batch: pa.RecordBatch) -> list:
-        found, counts = arrays.flat_lists(batch["segments"])
-        doc_ids, starts = (found.field(name).to_numpy() for name in ("doc_id", "start"))
-        distinct = found.field("bytes").dictionary_encode()
-        codes, sizes = distinct.indices.to_numpy(), pc.binary_length(found.field("bytes")).to_numpy()
-        # Equal segments enter the text once, for the one that lies first in the corpus.
-        order = np.lexsort((doc_ids, codes))
-        leads = order[arrays.run_bounds(codes[order])[:-1]]
-        lane = arrays.owners(counts)[leads]
-        rivalled = np.bincount(lane)[lane] > 1
-        texts = distinct.dictionary.filter(rivalled)
-        segment, shift, size = _repeated_runs(texts, lane[rivalled], doc_ids[leads][rivalled], min_bytes)
-        # A segment that one document holds twice has the same repeats both times.
-        later = doc_ids > doc_ids[leads[codes]]
-        runs = np.bincount(np.flatnonzero(rivalled)[segment], minlength=len(leads))
-        holders = np.flatnonzero(~later)
-        picked = arrays.ranges(arrays.bounds_of(runs)[codes[holders]], runs[codes[holders]])
-        holders = np.repeat(holders, runs[codes[holders]])
-        return [
-            np.concatenate([doc_ids[later], doc_ids[holders]]),
-            np.concatenate([starts[later], starts[holders] + shift[picked]]),
-            np.concatenate([sizes[later], size[picked]]),
-        ]
-
     # Texts of like length finish together, which keeps the steps of a batch full.
     ordered = lanes.where(F.size("segments") > 1).sortWithinPartitions("lane_bytes")
-    schema = "doc_id long, start int, size int"
-    return tasks.map_batches(ordered, search, schema, "lane_bytes", _SORT_BYTES)
+    search = partial(_search_lanes, min_bytes=min_bytes)
+    return tasks.map_batches(ordered, search, _RANGES, "lane_bytes", _SORT_BYTES)
+
+
+def _search_lanes(lanes: pa.RecordBatch, min_bytes: int) -> list[np.ndarray]:
+    found, counts = arrays.flat_lists(lanes["segments"])
+    doc_ids, starts = (found.field(name).to_numpy() for name in ("doc_id", "start"))
+    sizes = pc.binary_length(found.field("bytes")).to_numpy()
+
+    # Equal segments enter the text once, for the document that has them first.
+    distinct = found.field("bytes").dictionary_encode()
+    codes = distinct.indices.to_numpy()
+    order = np.lexsort((doc_ids, codes))
+    leads = order[arrays.run_bounds(codes[order])[:-1]]
+    later = doc_ids > doc_ids[leads[codes]]
+
+    lane = arrays.owners(counts)[leads]
+    rivals = np.flatnonzero(np.bincount(lane)[lane] > 1)
+    segment, shift, size = _repeated_runs(
+        distinct.dictionary.take(rivals), lane[rivals], doc_ids[leads[rivals]], min_bytes
+    )
+
+    # A segment that its first document holds twice has the same runs both times.
+    holders = np.flatnonzero(~later)
+    runs = np.bincount(rivals[segment], minlength=len(leads))
+    picked = arrays.ranges(arrays.bounds_of(runs)[codes[holders]], runs[codes[holders]])
+    holders = np.repeat(holders, runs[codes[holders]])
+    return [
+        np.concatenate([doc_ids[later], doc_ids[holders]]),
+        np.concatenate([starts[later], starts[holders] + shift[picked]]),
+        np.concatenate([sizes[later], size[picked]]),
+    ]
 
 
 def _repeated_runs(
     segments: pa.Array, lane: np.ndarray, doc_ids: np.ndarray, min_bytes: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The segment, start in it and size of each run of windows that a smaller id has in the lane."""
+    """The segment, start and size of each run of windows that a smaller id has in its lane."""
     if not len(segments):
         return tuple(np.empty((3, 0), np.int64))
     data, bounds = arrays.flat_bytes(segments)
@@ -288,7 +299,8 @@ def _repeated_runs(
 
 def _merged(found: DataFrame) -> DataFrame:
     """Each document's ranges in order, with those that overlap or touch made one."""
-    gathered = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("ranges"))
+    listed = F.collect_list(F.struct("start", "size"))
+    gathered = found.groupBy("doc_id").agg(listed.alias("ranges"))
 
     def merge(batch: pa.RecordBatch) -> list:
         ranges, counts = arrays.flat_lists(batch["ranges"])
@@ -296,7 +308,8 @@ def _merged(found: DataFrame) -> DataFrame:
         starts, ends = np.sort(starts), np.sort(starts + ranges.field("size").to_numpy())
         gaps = np.flatnonzero(starts[1:] > ends[:-1])
         starts, ends = starts[np.append(0, gaps + 1)], ends[np.append(gaps, -1)]
-        spans = pa.StructArray.from_arrays([starts & 0xFFFFFFFF, ends & 0xFFFFFFFF], ["start", "end"])
+        within_text = [starts & 0xFFFFFFFF, ends & 0xFFFFFFFF]
+        spans = pa.StructArray.from_arrays(within_text, ["start", "end"])
         return [batch["doc_id"], arrays.list_column(spans, arrays.run_bounds(starts >> 32))]
 
     return tasks.map_batches(gathered, merge, f"doc_id long, spans array<{_SPAN}>")

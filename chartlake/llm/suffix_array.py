@@ -24,7 +24,9 @@ def suffix_arrays(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.delete(order - lane - 1, lanes[:-1])
 
 
-def _group_by_lyndon_prefix(symbols: np.ndarray, lanes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _group_by_lyndon_prefix(
+    symbols: np.ndarray, lanes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Each suffix's group, named by its first slot in the array, and where its Lyndon prefix ends.
 
     Groups start out by first symbol and are taken in descending order. A member's previous smaller
@@ -75,7 +77,7 @@ def _group_by_lyndon_prefix(symbols: np.ndarray, lanes: np.ndarray) -> tuple[np.
 
 
 def _order_within_groups(group: np.ndarray, following: np.ndarray, lanes: np.ndarray) -> np.ndarray:
-    """Going up the array, each suffix puts those whose Lyndon prefix it follows next in their group."""
+    """Going up the array, each suffix places those whose Lyndon prefix it follows."""
     size, roots = len(group), lanes[:-1]
     following[roots] = size
     followers = _sort_with_places(following)[1]

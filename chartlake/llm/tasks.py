@@ -32,7 +32,7 @@ _STEP_SETTINGS = {
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` as UTF-8 bytes. A null text is empty; rows without an id are left out."""
+    """``doc_id`` and ``text`` as UTF-8 bytes. Null text is empty; a row needs an id to count."""
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     rows = docs.select(F.col("doc_id").cast("long"), text.alias("text"))
     return rows.where(F.col("doc_id").isNotNull())
@@ -43,14 +43,14 @@ def map_batches(
     work: Callable[[pa.RecordBatch], Sequence],
     schema: str,
     sized_by: str | None = None,
-    batch_bytes: int = BATCH_BYTES,
+    limit: int = BATCH_BYTES,
 ) -> DataFrame:
     """Apply ``work``, which returns the columns of ``schema``, to every batch of rows.
 
-    Batches are cut to about ``batch_bytes`` of the column ``sized_by``, which holds either the
-    bytes themselves or their number. No row is ever cut.
+    Batches are cut to about ``limit`` bytes of the column ``sized_by``, which holds either the
+    bytes themselves or their number, or else to ``limit`` rows. No row is ever cut.
     """
-    return map_partitions(rows, lambda parts: map(work, parts), schema, sized_by, batch_bytes)
+    return map_partitions(rows, lambda parts: map(work, parts), schema, sized_by, limit)
 
 
 def map_partitions(
@@ -58,13 +58,13 @@ def map_partitions(
     work: Callable[[Iterator[pa.RecordBatch]], Iterator[Sequence]],
     schema: str,
     sized_by: str | None = None,
-    batch_bytes: int = BATCH_BYTES,
+    limit: int = BATCH_BYTES,
 ) -> DataFrame:
     """Like :func:`map_batches`, for ``work`` that carries something from one batch to the next."""
     types = _output_types(rows.sparkSession, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (part for batch in batches for part in _cut(batch, sized_by, batch_bytes))
+        parts = (part for batch in batches for part in _cut(batch, sized_by, limit))
         for columns in work(parts):
             yield from _table(columns, types).to_batches()
 
@@ -72,7 +72,10 @@ def map_partitions(
 
 
 def map_groups(
-    rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], Sequence], schema: str | StructType
+    rows: DataFrame,
+    keys: Sequence[str],
+    work: Callable[[pa.Table], Sequence],
+    schema: str | StructType,
 ) -> DataFrame:
     """Apply ``work`` to each group. The caller's keys must bound the size of a group."""
     types = _output_types(rows.sparkSession, schema)
@@ -132,7 +135,7 @@ def hash_part(parts: Column | int, *keys: Column | str) -> Column:
 
 def _cut(batch: pa.RecordBatch, sized_by: str | None, limit: int) -> list[pa.RecordBatch]:
     if sized_by is None:
-        return [batch] if len(batch) else []
+        return [batch[start : start + limit] for start in range(0, len(batch), limit)]
     column = batch[sized_by]
     sizes = column if pa.types.is_integer(column.type) else pc.binary_length(column)
     cuts = run_bounds(bounds_of(sizes.fill_null(0).to_numpy())[:-1] // limit)

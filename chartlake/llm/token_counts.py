@@ -59,7 +59,8 @@ class MergeCounter:
         pairs = np.array([*pairs, np.iinfo(np.int64).max])
         self._ranks = np.argsort(pairs, kind="stable")
         self._pairs = pairs[self._ranks]
-        specials = sorted((t["content"] for t in description["added_tokens"]), key=len, reverse=True)
+        specials = [token["content"] for token in description["added_tokens"]]
+        specials.sort(key=len, reverse=True)
         self._specials = regex.compile("|".join(map(regex.escape, specials)) or "(?!)")
         self.memo = ChunkMemo(self._count_chunks)
 
@@ -102,7 +103,8 @@ class MergeCounter:
             sizes.append(len(found))
             specials.append(len(stretches) - 1)
         distinct = pa.array(pieces, pa.large_string()).dictionary_encode()
-        counts = self.surviving_symbols(*flat_bytes(distinct.dictionary))[distinct.indices.to_numpy()]
+        counts = self.surviving_symbols(*flat_bytes(distinct.dictionary))
+        counts = counts[distinct.indices.to_numpy()]
         return pa.array(run_sums(counts, bounds_of(sizes)) + np.array(specials, np.int64))
 
 
@@ -115,7 +117,7 @@ def load_counter(description: bytes) -> MergeCounter:
 def _require_byte_level(description: dict) -> None:
     splitter, model = description["pre_tokenizer"] or {}, description["model"]
     plain_specials = not any(
-        token["lstrip"] or token["rstrip"] or token["single_word"] or len(token["content"].split()) != 1
+        token["lstrip"] or token["rstrip"] or token["single_word"] or " " in token["content"]
         for token in description["added_tokens"]
     )
     if not (

@@ -76,7 +76,9 @@ def write_token_store(
     _write_file(f"{folder}/manifest.json", json.dumps(manifest).encode())
 
 
-def read_token_store(spark: SparkSession, folder: str, wanted: DataFrame | None = None) -> DataFrame:
+def read_token_store(
+    spark: SparkSession, folder: str, wanted: DataFrame | None = None
+) -> DataFrame:
     """``doc_id``, ``start``, ``n_tokens`` and packed 32-bit ``ids`` of all or the ``wanted`` ids.
 
     ``start`` counts the ids of all documents before. Only the frames asked for are read. A wrong
@@ -86,7 +88,7 @@ def read_token_store(spark: SparkSession, folder: str, wanted: DataFrame | None
     manifest = json.loads(_read_file(f"{folder}/manifest.json"))
     dictionary = _read_file(f"{folder}/dictionary.zdict")
     if hashlib.sha256(dictionary).hexdigest() != manifest["dictionary_sha256"]:
-        raise ValueError(f"the dictionary in {folder} is not the one that its frames were made with")
+        raise ValueError(f"the frames in {folder} were made with another dictionary")
 
     def read(batch: pa.RecordBatch) -> list:
         codec = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))
@@ -117,7 +119,9 @@ def _serialized(texts: DataFrame, tokenizer: WordTokenizer, width: np.dtype) ->
     return map_batches(texts, serialize, "ids binary", "text")
 
 
-def _id_arrays(batch: pa.RecordBatch, tokenizer: WordTokenizer, width: np.dtype) -> list[np.ndarray]:
+def _id_arrays(
+    batch: pa.RecordBatch, tokenizer: WordTokenizer, width: np.dtype
+) -> list[np.ndarray]:
     ids, bounds = tokenizer.encode(batch["text"])
     return np.split(ids.astype(width), bounds[1:-1])
 
@@ -131,7 +135,7 @@ def _train(samples: list[bytes], size: int) -> bytes:
 def _write_shards(
     texts: DataFrame, tokenizer: WordTokenizer, width: np.dtype, dictionary: bytes, folder: str
 ) -> DataFrame:
-    """Write one file for each range of ids, and return index rows whose ``start`` counts within it."""
+    """Write a file for each range of ids; the index rows' ``start`` counts within the file."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         shared = zstandard.ZstdCompressionDict(dictionary)

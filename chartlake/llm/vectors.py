@@ -31,7 +31,7 @@ def squared_distances(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 
 def farthest_first(rows: np.ndarray, count: int) -> np.ndarray:
-    """Up to ``count`` distinct rows, each the farthest from those before, so any prefix is spread."""
+    """Up to ``count`` distinct rows, each the farthest from those before it."""
     chosen, gaps = [0], ((rows - rows[0]) ** 2).sum(axis=1)
     while len(chosen) < count and gaps.max() > 1e-12:
         chosen.append(gaps.argmax())

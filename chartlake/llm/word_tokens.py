@@ -24,9 +24,10 @@ class WordTokenizer:
         self.end_id = end_id
         library = _library_tokenizer(self._description)
         self.largest_id = max(library.get_vocab_size() - 1, end_id)
-        whole, *words = (library.encode(t, add_special_tokens=False) for t in [_PROBE, *_PROBE.split()])
+        probes = [_PROBE, *_PROBE.split()]
+        whole, *words = (library.encode(probe, add_special_tokens=False) for probe in probes)
         if whole.ids != [id_ for word in words for id_ in word.ids]:
-            raise ValueError(f"the tokens of {tokenizer_file} depend on the white space between words")
+            raise ValueError(f"the tokens of {tokenizer_file} depend on white space")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and their bounds."""
@@ -47,7 +48,7 @@ def _memo(description: str) -> ChunkMemo:
     tokenizer = _library_tokenizer(description)
 
     def encode(chunks: list[bytes]) -> pa.Array:
-        """A call costs as much as a word does, so words go in together and offsets tell them apart."""
+        """A call costs as much as a word, so words go in together and offsets tell them apart."""
         words = [chunk.decode("utf-8", "replace") for chunk in chunks]
         starts = bounds_of([len(word) + 1 for word in words])
         ids, places = [], []

@@ -18,7 +18,7 @@ _LOWER_CASE = bytes(range(256)).lower()
 
 
 class Words(NamedTuple):
-    """The words of all texts in order; text ``i`` has those from ``bounds[i]`` to the next bound."""
+    """The words of all texts in order; those of text ``i`` begin at ``bounds[i]``."""
 
     hashes: np.ndarray
     bounds: np.ndarray

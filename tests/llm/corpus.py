@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections.abc import Iterable, Sequence
+from operator import itemgetter
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -66,7 +67,7 @@ def by_id(rows: DataFrame, *columns: str) -> list:
     """The values of some columns in the order of the first column of ``rows``, each id once."""
     found = sorted(rows.collect(), key=lambda row: row[0])
     assert [row[0] for row in found] == list(range(len(found)))
-    return [tuple(row[c] for c in columns) if len(columns) > 1 else row[columns[0]] for row in found]
+    return list(map(itemgetter(*columns), found))
 
 
 def unpacked(ids: bytes) -> list[int]:

@@ -14,7 +14,8 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 def export(spark, folder, texts: list, labels: list) -> str:
     rows = [(n, text, None, f"site{n % 3}", len(text or "")) for n, text in enumerate(texts)]
     with_clashes(frame(spark, DOCUMENTS, rows)).write.parquet(f"{folder}/documents.parquet")
-    frame(spark, "doc_id long, quality int, toxic int", labels).write.parquet(f"{folder}/labels.parquet")
+    labelled = frame(spark, "doc_id long, quality int, toxic int", labels)
+    labelled.write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 
@@ -24,7 +25,8 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     junk = [prose(seed, 120).upper().replace(" ", "!! ") for seed in range(300, 340)]
     rude = [prose(seed, 150).replace(" ", " nitwit ", 3) for seed in range(400, 440)]
     passage = prose(500, 55)
-    planted = [clean[0], edited(clean[1], 1, 1), *(f"{prose(n, 90)}. {passage}" for n in (501, 502))]
+    sharing = [f"{prose(seed, 90)}. {passage}" for seed in (501, 502)]
+    planted = [clean[0], edited(clean[1], 1, 1), *sharing]
     texts = [*clean, *junk, *rude, *planted, None, ""]
     labels = [(n, int(not 120 <= n < 160), int(n >= 160)) for n in range(200) if n % 4]
     folder = export(spark, tmp_path, texts, labels)

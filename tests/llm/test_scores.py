@@ -83,7 +83,8 @@ def test_sparse_sites_are_shrunk_towards_the_level_above(spark):
     rates |= {("mixed", "good"): 0.95, ("mixed", "bad"): 0.05}
     rows = [(*site, float(rng.random() < rate)) for site, rate in rates.items() for _ in range(60)]
     rows += [("alone", "a", 0.0), ("pair", "a", 0.0), ("pair", "a", 0.0), ("h19", "new", 0.0)]
-    scored = quality.with_site_prior(frame(spark, "host string, path string, own double", rows), materialize)
+    scored = frame(spark, "host string, path string, own double", rows)
+    scored = quality.with_site_prior(scored, materialize)
     prior = {(r.host, r.path): r[2] for r in scored.groupBy("host", "path").avg("prior").collect()}
     assert prior["alone", "a"] == pytest.approx(sum(row[2] for row in rows) / len(rows), abs=0.01)
     assert prior["h0", "a"] < 0.05 < prior["pair", "a"] < prior["alone", "a"]
@@ -102,7 +103,8 @@ def test_without_telling_labels_every_text_is_kept(spark, labels):
 
 def test_sites_come_from_urls(spark):
     urls = ["https://WWW.Example.org/en/1?x=2", "http://a.example.org/2", "not a url", None]
-    sites = frame(spark, "url string", [(u,) for u in urls]).select(*quality.site_of_url(F.col("url")))
+    pages = frame(spark, "url string", [(url,) for url in urls])
+    sites = pages.select(*quality.site_of_url(F.col("url")))
     assert list(map(tuple, sites.collect())) == [
         ("example.org", "en"),
         ("a.example.org", ""),

@@ -127,4 +127,5 @@ def test_tokenizers_of_another_kind_are_refused(spark):
 def test_empty_tables_and_repeated_rows(spark):
     for docs, rows in [(documents(spark, []), 0), (documents(spark, [None]), 2)]:
         assert count_tokens(docs.union(docs), tokenizer_file(MERGES)).count() == rows
-        assert byte_bpe.encode_documents(docs.union(docs), tokenizer_file(RANKS), True).count() == rows
+        encoded = byte_bpe.encode_documents(docs.union(docs), tokenizer_file(RANKS), True)
+        assert encoded.count() == rows
