@@ -82,7 +82,8 @@ def tag_centrality(videos: DataFrame, iterations: int = 20, damping: float = 0.8
 
         def links() -> DataFrame:
             baskets, tags = _without_twins(uses, keep)
-            weights = tags.where(F.col("name") == F.col("first")).selectExpr("item", "twins AS weight")
+            firsts = tags.where(F.col("name") == F.col("first"))
+            weights = firsts.select("item", F.col("twins").alias("weight"))
             counted = lookup_join(tags, baskets.partner_counts(weights), "item", "left")
             n_links = F.zeroifnull("partners") + F.col("twins") - 1
             return keep(counted.select("name", n_links.alias("n_links")))
@@ -117,7 +118,7 @@ def frequent_tag_sets(
 
 
 def _without_twins(uses: DataFrame, keep: Keep, min_videos: int = 1) -> tuple[Baskets, DataFrame]:
-    """Baskets with one tag for all that have the same videos, and the ``item`` that each tag has."""
+    """Baskets with one tag for all that have the same videos, and each tag's ``item``."""
     classes = keep(twin_classes(uses).where(F.col("support") >= min_videos))
     firsts = classes.where(F.col("name") == F.col("first")).select(F.col("name").alias("tag"))
     baskets = Baskets.encode(lookup_join(uses, firsts, "tag", "left_semi"), keep, min_videos)

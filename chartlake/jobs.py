@@ -353,7 +353,7 @@ def analyze(
     stop_words: str = "",
     output: str = "",
 ) -> DataFrame | None:
-    """Run a report, analysis or model on the lake as it stood on a day, given the folders it reads."""
+    """Run a report, analysis or model on the lake as it stood on a day."""
     readers = {
         "video_snapshots": (videos, lambda: between_days(_snapshots(spark, videos), None, day)),
         "category_snapshots": (categories, lambda: category_table(spark, categories).read()),

@@ -73,7 +73,8 @@ def migrate_table(source_path: str, target: Table) -> dict[str, int]:
     folders = _readable_folders(files, source_path, bool(target.partition_by))
     stored = StructType([f for f in both_layouts(target.schema) if f.name != "partition_dt"])
     scan = spark.read.load(literal_path(source_path), "orc", stored, recursiveFileLookup="true")
-    scan = scan.withColumn("folder", files.entry_of_row(source_path) if target.partition_by else F.lit(""))
+    folder = files.entry_of_row(source_path) if target.partition_by else F.lit("")
+    scan = scan.withColumn("folder", folder)
     dated = scan.withColumn("partition_dt", F.substring_index("folder", "=", -1))
     target.without_rebalance().replace(normalize_columns(dated, target.schema))
 
@@ -92,7 +93,8 @@ def migrate_table(source_path: str, target: Table) -> dict[str, int]:
 def adopt_day_folders(source_path: str, target: Table) -> DataFrame:
     """:func:`migrate_table`, with a row for each source ``folder`` that describes its new day."""
     rows = [(name, _day_of(name), n) for name, n in migrate_table(source_path, target).items()]
-    folders = target.spark.createDataFrame(rows, "folder string, partition_dt string, source_rows long")
+    schema = "folder string, partition_dt string, source_rows long"
+    folders = target.spark.createDataFrame(rows, schema)
     counts = {
         "day_rows": F.count("*"),
         "n_videos": F.count_distinct("id"),
@@ -100,7 +102,8 @@ def adopt_day_folders(source_path: str, target: Table) -> DataFrame:
         "with_fetch_time": F.count("fetch_time"),
     }
     days = target.read().groupBy("partition_dt").agg(
-        *(count.alias(name) for name, count in counts.items()), F.max("view_count").alias("peak_views")
+        *(count.alias(name) for name, count in counts.items()),
+        F.max("view_count").alias("peak_views"),
     )
     described = folders.join(days, "partition_dt", "left").fillna(0, list(counts))
     return described.select(*folders.columns, *counts, "peak_views")

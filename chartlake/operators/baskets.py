@@ -35,8 +35,11 @@ def twin_classes(pairs: DataFrame) -> DataFrame:
     items = pairs.toDF("owner", "name").groupBy("name").agg(
         F.struct(F.count("*").alias("support"), *halves).alias("baskets")
     )
-    classes = items.groupBy("baskets").agg(F.min("name").alias("first"), F.count("*").alias("twins"))
-    return lookup_join(items, classes, "baskets").select("name", "first", "twins", "baskets.support")
+    classes = items.groupBy("baskets").agg(
+        F.min("name").alias("first"), F.count("*").alias("twins")
+    )
+    classed = lookup_join(items, classes, "baskets")
+    return classed.select("name", "first", "twins", "baskets.support")
 
 
 @dataclass(frozen=True)
@@ -110,11 +113,13 @@ class Baskets:
         met = self._meetings().where(F.col("item") != F.col("partner"))
         probed = self._probe_anchors(met.select("item", "anchor", "partner").distinct())
         elsewhere = lookup_join(
-            probed.where(~F.col("in_anchor")), weights.withColumnRenamed("item", "partner"), "partner"
+            probed.where(~F.col("in_anchor")), weights.toDF("partner", "weight"), "partner"
         )
         loads = self._large().join(weights, "item").groupBy(F.col("basket").alias("anchor"))
         anchored = lookup_join(
-            self._anchors().join(weights, "item"), loads.agg(F.sum("weight").alias("load")), "anchor"
+            self._anchors().join(weights, "item"),
+            loads.agg(F.sum("weight").alias("load")),
+            "anchor",
         )
         return (
             elsewhere.select("item", "weight")

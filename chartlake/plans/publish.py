@@ -99,16 +99,18 @@ def publish_charts(
             ],
         )
         words = tags.cloud_words(tags.tag_word_weights(videos, window), stop_words)
+        usage = tags.tag_count_histogram(videos, window)
         popularity = category_popularity(videos, categories, window)
         points = keep(chart_points(videos, window, leaders))
         charts = {
             "words": _chart(words, "word", "relative_size"),
             "tag_trends": _chart(trends, "tag", "interest"),
-            "tag_usage": _chart(tags.tag_count_histogram(videos, window), "bin_start", "proportion"),
+            "tag_usage": _chart(usage, "bin_start", "proportion"),
             "categories": _chart(popularity, "category", "number_of_videos"),
         }
         for counter in COUNTERS:
-            charts[counter] = _chart(points.where(F.col("counter") == counter), "title", "mean_value")
+            line = points.where(F.col("counter") == counter)
+            charts[counter] = _chart(line, "title", "mean_value")
         saved = write_reports(spark, {f"chart_{n}": rows for n, rows in charts.items()}, root, day)
     named = [saved[f"chart_{name}"].select(F.lit(name).alias("chart"), "*") for name in charts]
     return reduce(DataFrame.unionByName, named)

@@ -68,10 +68,10 @@ def tag_word_weights(
 
 
 def cloud_words(weights: DataFrame, stop_words: DataFrame, k: int = 200) -> DataFrame:
-    """Of :func:`tag_word_weights`, the ``k`` words to draw, each with its ``relative_size`` up to 1.
+    """Of :func:`tag_word_weights`, the ``k`` words to draw, with a ``relative_size`` up to 1.
 
-    Numbers and the ``word`` values of ``stop_words``, in any case, are left out. A possessive counts
-    for its word, and a plural for its singular if that occurs too.
+    Numbers and the ``word`` values of ``stop_words``, in any case, are left out. A possessive
+    counts for its word, and a plural for its singular if that occurs too.
     """
     stops = stop_words.select(F.lower("word").alias("stop"))
     word = F.regexp_replace("term", "'s$", "")

@@ -59,7 +59,7 @@ class Files:
                 yield name, entry.getLen()
 
     def entry_of_row(self, path: str) -> Column:
-        """In a scan of files under ``path``, the name of the entry of ``path`` that a row is from."""
+        """In a scan of files under ``path``, the name of the entry there that a row is from."""
         depth = self._system.makeQualified(self._path(path)).depth()
         parts = F.split(F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?/", ""), "/")
         return F.url_decode(F.replace(parts[depth], F.lit("+"), F.lit("%2B")))

@@ -61,7 +61,8 @@ class CategoryHours:
         """The batch's number is logged with its rows, which tells a replay from new snapshots."""
         seen = (
             timed_rows(batch)
-            .groupBy(hour_start("fetch_time").alias("hour_start"), "category_id", "partition_dt", "id")
+            .withColumn("hour_start", hour_start("fetch_time"))
+            .groupBy("hour_start", "category_id", "partition_dt", "id")
             .agg(F.count("*").alias("n_rows"))
             .withColumns({"day": utc_date("hour_start"), "batch": F.lit(batch_id).cast("long")})
         )
@@ -135,7 +136,7 @@ class WeeklyTagCounts:
             self.fold()
 
     def fold(self) -> None:
-        """The counts are committed with the last batch that they hold, so no gain is added twice."""
+        """The counts are committed with the last batch that they hold, so none is added twice."""
         if waiting := self._unfolded():
             gains = self.gains.read_partitions(waiting).drop("batch")
             self.counts.merge(gains, _summed, max(waiting))

@@ -33,7 +33,7 @@ _LANDED_FILES = schemas.struct_of(
 
 
 def is_data_error(error: Exception) -> bool:
-    """Whether an error speaks of the values that were handled, and not of storage or the cluster."""
+    """Whether an error speaks of the values handled, and not of storage or the cluster."""
     if isinstance(error, PySparkException):
         return (error.getSqlState() or "").startswith(_DATA_ERROR_STATES)
     return isinstance(error, ValueError | LookupError | ArithmeticError)

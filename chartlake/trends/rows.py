@@ -122,7 +122,8 @@ def get_trend_rows(trend_rows: DataFrame, keys: DataFrame) -> DataFrame:
     Keys begin with their day, so the range that they span keeps the scan to the days asked for.
     """
     wanted = keys.select("row_key").dropna().distinct()
-    first, last, days = wanted.agg(F.min("row_key"), F.max("row_key"), F.collect_set(store_day())).first()
+    extent = F.min("row_key"), F.max("row_key"), F.collect_set(store_day())
+    first, last, days = wanted.agg(*extent).first()
     trend_rows = trend_rows.where(F.col("row_key").between(F.lit(first), F.lit(last)))
     if _is_stored(trend_rows):
         trend_rows = trend_rows.where(F.col("key_day").isin(days))

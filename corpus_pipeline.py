@@ -30,7 +30,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each long passage in the first document that has it, and bring ``n_chars`` up to date."""
+    """Leave each long passage in the first document that has it, and update ``n_chars``."""
     return strip_repeats(docs, REPEAT_BYTES).withColumn("n_chars", F.length("text").cast("long"))
 
 

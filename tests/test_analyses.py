@@ -48,7 +48,8 @@ def test_pairs_links_and_families(history):
 
 def test_two_videos_that_share_twenty_thousand_tags_are_not_paired_up(spark):
     shared = ";".join(f"t{n:05}" for n in range(20_000))
-    rows = snapshot("a", tags=f"{shared};own"), snapshot("b", tags=shared), snapshot("c", tags="own;c")
+    tags = {"a": f"{shared};own", "b": shared, "c": "own;c"}
+    rows = [snapshot(video, tags=text) for video, text in tags.items()]
     history = snapshots(spark, *rows)
     links = tag_network.tag_centrality(history, iterations=1).groupBy("n_links").count()
     assert_rows(links, [(20_000, 20_000), (20_001, 1), (1, 1)])

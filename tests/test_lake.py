@@ -219,7 +219,12 @@ def test_bare_day_folders_are_adopted_and_accounted_for(spark, mixed_lake, tmp_p
 
 @pytest.mark.parametrize(
     "name, content",
-    [("2024-02-30/a.orc", b"x"), ("loose.orc", b"x"), ("2024-01-01/a.orc", b""), ("2024-01-01/a", b"x")],
+    [
+        ("2024-02-30/a.orc", b"x"),
+        ("loose.orc", b"x"),
+        ("2024-01-01/a.orc", b""),
+        ("2024-01-01/a", b"x"),
+    ],
 )
 def test_a_file_that_goes_unread_fails_the_migration(spark, mixed_lake, tmp_path, name, content):
     # A made-up file that is misplaced, empty or not ORC.

@@ -118,7 +118,8 @@ def test_snapshots_that_come_before_their_category_list_are_counted_when_it_land
     hours = CategoryHours(spark, f"{tmp_path}/hours", partial(lists.read, missing_ok=True))
     hours.add(snapshots(spark, snapshot("a", "2024-01-28 08:30:00", category_id="10")), 0)
     assert hours.read().count() == 0
-    lists.append(frame(spark, lists.schema, [{"id": "10", "title": "M", "fetch_time": "2024-01-28"}]))
+    fetch = {"id": "10", "title": "M", "fetch_time": "2024-01-28"}
+    lists.append(frame(spark, lists.schema, [fetch]))
     hours.add(snapshots(spark, snapshot("b", "2024-01-29 08:30:00", category_id="10")), 1)
     assert_rows(hours.read(), [(utc("2024-01-28 08:00"), "M", 1, 1)])
 

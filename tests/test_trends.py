@@ -53,7 +53,7 @@ def cells(trend_rows) -> dict:
 
 
 def files_of_day(store: Path, day: int) -> dict[str, bytes]:
-    files = {name: data for name, data in data_files(store).items() if f"key_day={jan(day)}" in name}
+    files = {name: data for name, data in data_files(store).items() if f"={jan(day)}/" in name}
     assert files
     return files
 
