@@ -20,7 +20,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.llm import arrays, vectors
-from chartlake.llm.tasks import bounded_sample, hash_part, map_batches, map_paired_groups
+from chartlake.llm.tasks import (
+    bounded_sample,
+    hash_part,
+    map_batches,
+    map_paired_groups,
+    task_per_part,
+)
 from chartlake.sources.scratch import materialize
 
 _BLOCK_QUERIES = 4096
@@ -135,11 +141,14 @@ class PermutationIndex:
         return truth.agg(F.coalesce(F.avg(F.coalesce("hit", F.lit(0.0))), F.lit(1.0))).first()[0]
 
     def tuned(
-        self, recall: float = 0.97, k: int = 20, sample_queries: int = 256
+        self, recall: float = 0.98, k: int = 20, sample_queries: int = 256
     ) -> PermutationIndex:
-        """The index with the ``rerank_share`` that reaches a recall on some of its own vectors."""
-        truth = self.exact_search(bounded_sample(self.entries, "vec_id", sample_queries), k)
-        share = truth.agg(F.percentile("depth", recall)).first()[0]
+        """The index with the ``rerank_share`` that reaches a recall on some of its own vectors.
+
+        They are drawn apart from the pivots, whose neighbours are the easiest to find.
+        """
+        queries = bounded_sample(self.entries, "vec_id", sample_queries, seed="tuning")
+        share = self.exact_search(queries, k).agg(F.percentile("depth", recall)).first()[0]
         return replace(self, rerank_share=1.0 if share is None else share)
 
     def _ranked(self, queries: DataFrame, k: int, find: Callable[..., tuple]) -> DataFrame:
@@ -160,10 +169,15 @@ class PermutationIndex:
             query_ids = np.repeat(ids, [len(neighbours) for neighbours, *_ in found])
             return [query_ids, shard.ids[places], scores, depths]
 
+        def meeting(rows: DataFrame, other: str, count: int) -> DataFrame:
+            paired = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+            paired = paired.withColumn("meeting", F.col("shard") * blocks + F.col("block"))
+            return task_per_part(paired, "meeting", self.shards * blocks)
+
         answers = map_paired_groups(
-            asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(self.shards - 1)))),
-            self.entries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))),
-            ["shard", "block"],
+            meeting(asked, "shard", self.shards),
+            meeting(self.entries, "block", blocks),
+            ["meeting"],
             answer,
             "query_id long, vec_id long, score double, depth double",
         )

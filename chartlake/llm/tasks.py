@@ -112,9 +112,9 @@ def steps(spark: SparkSession) -> Iterator[Keep]:
             spark.conf.set(key, value)
 
 
-def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
+def bounded_sample(rows: DataFrame, key: str, limit: int, seed: str = "sample") -> DataFrame:
     """At most ``limit`` rows to fit a model on, chosen by the hash of a unique key."""
-    draw = F.xxhash64(key, F.lit("sample"))
+    draw = F.xxhash64(key, F.lit(seed))
     stride = max(rows.count() // limit, 1)
     return rows.where(F.pmod(draw, F.lit(stride)) == 0).orderBy(draw).limit(limit)
 
@@ -128,6 +128,14 @@ def total_bytes(texts: DataFrame) -> int:
     return texts.agg(F.sum(F.length("text"))).first()[0] or 0
 
 
+def task_per_part(rows: DataFrame, part: Column | str, parts: int) -> DataFrame:
+    """Give each of some consecutively numbered parts a task of its own.
+
+    Hashing the numbers would put several parts in one task and none in the next.
+    """
+    return rows.repartitionById(parts, part)
+
+
 def hash_part(parts: Column | int, *keys: Column | str) -> Column:
     """A number below ``parts`` that the keys decide, so that a rerun task deals rows alike."""
     return F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int")
