@@ -63,7 +63,7 @@ class TextModel:
 
 
 def train_text_model(
-    docs: DataFrame, labels: DataFrame, sample_docs: int = 16_000, words_per_label: int = 64
+    docs: DataFrame, labels: DataFrame, sample_docs: int = 16_000, words_per_label: int = 256
 ) -> TextModel:
     """Fit on at most ``sample_docs`` documents with a ``quality`` or ``toxic`` in ``labels``.
 
@@ -75,8 +75,13 @@ def train_text_model(
     with steps(docs.sparkSession) as keep:
         labelled = keep(known.join(texts.select("doc_id"), "doc_id", "left_semi"))
         chosen = F.broadcast(bounded_sample(labelled, "doc_id", sample_docs))
-        sample = keep(texts.join(chosen, "doc_id"))
-        words = _telling_words(sample, words_per_label)
+        # Copies count once, or every rare word of a much-copied text would seem telling.
+        sample = keep(
+            texts.join(chosen, "doc_id")
+            .groupBy("text")
+            .agg(F.min("doc_id").alias("doc_id"), *(F.avg(name).alias(name) for name in _LABELS))
+        )
+        words = _telling_words(sample, words_per_label, keep)
 
         def measure(batch: pa.RecordBatch) -> list:
             labelled_as = [batch[name].fill_null(np.nan).to_numpy() for name in _LABELS]
@@ -84,14 +89,15 @@ def train_text_model(
             return [batch["doc_id"], [row.tobytes() for row in np.column_stack(rows).astype("<f4")]]
 
         measured = map_batches(sample, measure, "doc_id long, row binary", "text")
-        found = sorted(measured.limit(sample_docs).collect())
+        found = measured.toArrow().sort_by("doc_id")["row"]
     widths = np.cumsum([len(_LABELS), _shapes(pa.array([b""])).shape[1], len(words)])
-    table = np.frombuffer(b"".join(row.row for row in found), "<f4").reshape(-1, widths[-1])
+    table = arrays.flat_bytes(found)[0].view("<f4").reshape(-1, widths[-1])
     targets, shapes, counts = np.split(table, widths[:-1], axis=1)
-    seen = shapes if found else np.zeros((1, shapes.shape[1]))
+    seen = shapes if len(found) else np.zeros((1, shapes.shape[1]))
     thresholds = np.quantile(seen, _SHAPE_QUANTILES, axis=0)
     features = _features(shapes, counts, thresholds)
-    fits = [_fit(features, target, rate) for target, rate in zip(targets.T, _LABELS.values())]
+    shape_steps = slice(1, 1 + thresholds.size)
+    fits = [_fit(features, shape_steps, *label) for label in zip(targets.T, _LABELS.values())]
     weights, rates = zip(*fits)
     return TextModel(thresholds, words, np.column_stack(weights), np.array(rates))
 
@@ -221,7 +227,7 @@ def _features(shapes: np.ndarray, counts: np.ndarray, thresholds: np.ndarray) ->
     return np.hstack([np.ones((len(shapes), 1)), above, np.log2(1 + counts)], dtype=np.float32)
 
 
-def _telling_words(sample: DataFrame, per_label: int) -> np.ndarray:
+def _telling_words(sample: DataFrame, per_label: int, keep: Keep) -> np.ndarray:
     """The hashes of the words whose presence depends most on a label, in order."""
 
     def explode(batch: pa.RecordBatch) -> list:
@@ -240,7 +246,7 @@ def _telling_words(sample: DataFrame, per_label: int) -> np.ndarray:
     tallies = map_batches(sample, explode, schema, "text")
     tallies = tallies.groupBy("word").agg(*(F.sum(column).alias(column) for column in columns))
     rates = sample.agg(*(F.avg(name).alias(name) for name in _LABELS)).first().asDict()
-    chosen = set()
+    tallies, chosen = keep(tallies), set()
     for name, rate in rates.items():
         if rate is not None and 0 < rate < 1:
             docs, total = F.col(f"{name}_docs"), F.col(f"{name}_sum")
@@ -250,8 +256,13 @@ def _telling_words(sample: DataFrame, per_label: int) -> np.ndarray:
     return np.sort(np.array(list(chosen), np.int64).view(np.uint64))
 
 
-def _fit(features: np.ndarray, target: np.ndarray, default_rate: float) -> tuple[np.ndarray, float]:
-    """Ridge logistic regression by Newton's method, and the smoothed share of positive examples."""
+def _fit(
+    features: np.ndarray, shape_steps: slice, target: np.ndarray, default_rate: float
+) -> tuple[np.ndarray, float]:
+    """Ridge logistic regression by Newton's method, and the smoothed share of positive examples.
+
+    If no step in a text's shape depends on the label, all are left out: they could only fit noise.
+    """
     known = ~np.isnan(target)
     features, target = features[known], target[known]
     rate = (float(target.sum()) + default_rate) / (len(target) + 1)
@@ -259,6 +270,10 @@ def _fit(features: np.ndarray, target: np.ndarray, default_rate: float) -> tuple
     start[0] = np.log(rate / (1 - rate))
     if len(np.unique(target)) < 2:
         return start, rate
+    centred = features[:, shape_steps] - features[:, shape_steps].mean(axis=0)
+    chi_square = (target @ centred) ** 2 / ((centred**2).sum(axis=0) * target.var() + _SURE)
+    if chi_square.max() < _TELLING / 2:
+        features[:, shape_steps] = 0
 
     def loss(weights: np.ndarray) -> float:
         scores = features @ weights.astype(np.float32)
