@@ -53,7 +53,8 @@ def token_pieces(docs: DataFrame, tokenizer: WordTokenizer, max_tokens: int = 20
     """``doc_id``, ``piece``, ``start``, ``length`` and packed ``ids`` of each piece of a document.
 
     Only documents longer than ``max_tokens`` are cut, and only their last piece is shorter. A null
-    or empty text is one piece that holds the end id. Other columns are ignored.
+    or empty text is one piece that holds the end id, and a repeated row gives its pieces each time.
+    Rows without an id and other columns are ignored.
     """
 
     def cut(batch: pa.RecordBatch) -> list:

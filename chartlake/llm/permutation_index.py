@@ -58,7 +58,7 @@ class _Shard:
     """The inverted files of some vectors, in the order of their ids."""
 
     def __init__(self, entries: pa.Table, pivots: Pivots):
-        entries = entries.sort_by("vec_id")
+        entries = _by_id(entries)
         self.ids, self.rows = entries["vec_id"].to_numpy(), vectors.matrix(entries["embedding"])
         posted = arrays.flat_lists(entries["pivots"])[0].to_numpy()
         order = np.argsort(posted, kind="stable")
@@ -162,8 +162,8 @@ class PermutationIndex:
         def answer(block: pa.Table, entries: pa.Table) -> list:
             if not len(entries):
                 return [[], [], [], []]
-            shard, ids = _Shard(entries, pivots), block["vec_id"].to_numpy()
-            rows = vectors.matrix(block["embedding"])
+            shard, block = _Shard(entries, pivots), _by_id(block)
+            ids, rows = block["vec_id"].to_numpy(), vectors.matrix(block["embedding"])
             found = [find(shard, *query) for query in zip(rows, ids, pivots.of_queries(rows))]
             places, scores, depths = map(np.concatenate, zip(*found))
             query_ids = np.repeat(ids, [len(neighbours) for neighbours, *_ in found])
@@ -198,7 +198,8 @@ def build_index(
 
     Queries read the files of their ``probed`` nearest. Vectors that are null, zero, hold a null or
     non-finite component or are not of the commonest length take no part. Equal vectors are all
-    indexed, no rows give an index that finds nothing, and other columns are ignored.
+    indexed, but a repeated row counts once, also as a query. No rows give an index that finds
+    nothing, and rows without an id and other columns are ignored.
     """
     if not posted <= probed or sample_pivots >= 1 << 15:
         raise ValueError("posted may not exceed probed, and the pivots must be fewer than 32,768")
@@ -233,6 +234,11 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     return rows.where(F.col("vec_id").isNotNull() & vectors.is_usable("embedding"))
 
 
+def _by_id(rows: pa.Table) -> pa.Table:
+    """The rows in the order of their ids, each id once."""
+    return rows.take(np.unique(rows["vec_id"].to_numpy(), return_index=True)[1])
+
+
 def _on_sphere(rows: np.ndarray, scale: float) -> np.ndarray:
     scaled = rows / scale
     return np.column_stack([scaled, np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0))])

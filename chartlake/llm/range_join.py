@@ -41,16 +41,18 @@ def near_duplicate_vectors(
     Two vectors of the same ``label`` and length are linked if their cosine, in double precision, is
     at least ``threshold``. ``component_id`` is the smallest id that links lead to, and that row is
     ``kept``. Equal vectors are all linked to each other. A null label, and a vector that is null,
-    zero or holds a null or non-finite component, link with nothing. No rows give no rows, and other
-    columns are ignored. Pivots come from at most ``sample_rows`` vectors; neither they nor the tile
-    size change the result.
+    zero or holds a null or non-finite component, link with nothing. A repeated row is one vector and
+    gets its result each time. Rows without an id and other columns are ignored, and no rows give
+    no rows. Pivots come from at most ``sample_rows`` vectors; neither they nor the tile size change
+    the result.
     """
     rows = embeddings.select(F.col("vec_id").cast("long"), "label", "embedding")
+    rows = rows.dropna(subset="vec_id")
     usable = rows.where(F.col("label").isNotNull() & vectors.is_usable("embedding"))
     with steps(embeddings.sparkSession) as keep:
         distinct = keep(
             usable.groupBy("label", "embedding").agg(
-                F.min("vec_id").alias("first"), F.count("*").alias("copies")
+                F.min("vec_id").alias("first"), F.count_distinct("vec_id").alias("copies")
             )
         )
         pivots = _choose_pivots(bounded_sample(distinct, "first", sample_rows), max_pivots)

@@ -26,6 +26,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartlake.functions.values import quoted
 from chartlake.llm import arrays, tasks
 from chartlake.llm.suffix_array import suffix_arrays
 from chartlake.operators.joins import lookup_join
@@ -52,8 +53,9 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 50, lane_bytes: int = 4096)
 
     Windows never cross documents and are judged on the input. A text that repeats only itself has
     no spans, nor has a null or short one; of equal texts the first stays whole. Texts of any length
-    are searched whole, no rows give no rows, and other columns are ignored. ``lane_bytes`` is the
-    most that one suffix array is built over, and changes no result.
+    are searched whole, no rows give no rows, and other columns are ignored. A repeated row is the
+    same document, and so no earlier one; a ``doc_id`` may not stand for two texts. ``lane_bytes``
+    is the most that one suffix array is built over, and changes no result.
     """
     if min_bytes < 8:
         raise ValueError("a repeat must be at least 8 bytes long")
@@ -75,7 +77,8 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 50, lane_bytes: int = 4096)
 def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     """``doc_id``, ``n_bytes``, the removed ``spans`` and the ``kept`` bytes of every document.
 
-    A null text is empty. Spans are exact in bytes, so ``kept`` may hold part of a character.
+    Every row with an id gives one row, and a null text is empty. Spans are exact in bytes, so
+    ``kept`` may hold part of a character.
     """
     marked = tasks.texts_of(docs).join(repeated_spans(docs, min_bytes), "doc_id", "left")
     marked = marked.withColumn("spans", F.coalesce("spans", F.array().cast(f"array<{_SPAN}>")))
@@ -89,22 +92,24 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
 
 
 def strip_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
-    """``docs`` with the repeats cut out of ``text``; those of which nothing is left are dropped.
+    """``docs`` with the repeats cut out of ``text``; those that are all repeats are dropped.
 
     A character goes if any of its bytes does, so the text stays valid. Other rows pass unchanged.
     """
     spans = repeated_spans(docs, min_bytes)
 
-    def cut(batch: pa.RecordBatch) -> list:
-        kept = _without(batch["text"], batch["spans"], whole_characters=True)
-        return [batch["doc_id"], [text.decode("utf-8", "replace") for text in kept]]
+    @F.arrow_udf("binary")
+    def cut(texts: pa.Array, cuts: pa.Array) -> pa.Array:
+        return pa.array(_without(texts, cuts, whole_characters=True), pa.binary())
 
-    touched = tasks.texts_of(docs).join(spans, "doc_id")
-    rest = tasks.map_batches(touched, cut, "doc_id long, text string", "text")
-    joined = docs.join(rest, docs["doc_id"] == rest["doc_id"], "left")
-    text = F.coalesce(rest["text"], docs["text"]).alias("text")
-    columns = [text if name == "text" else docs[f"`{name}`"] for name in docs.columns]
-    return joined.where(rest["text"].isNull() | (rest["text"] != "")).select(columns)
+    joined = docs.join(spans, docs["doc_id"] == spans["doc_id"], "left")
+    # Only the texts that lose something are sent to Python.
+    touched = spans["spans"].isNotNull()
+    rest = cut(F.when(touched, docs["text"].cast("binary")), spans["spans"]).cast("string")
+    text = F.when(touched, rest).otherwise(docs["text"]).alias("text")
+    removed = F.aggregate(spans["spans"], F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
+    columns = [text if name == "text" else docs[quoted(name)] for name in docs.columns]
+    return joined.where(~touched | (removed < F.octet_length(docs["text"]))).select(columns)
 
 
 def anchored_segments(
@@ -317,9 +322,9 @@ def _merged(found: DataFrame) -> DataFrame:
 
 def _without(texts: pa.Array, spans: pa.Array, whole_characters: bool = False) -> list[bytes]:
     results = []
-    for text, cuts in zip(texts.to_pylist(), spans.to_pylist()):
+    for text, cuts in zip(texts.fill_null(b"").to_pylist(), spans.to_pylist()):
         edges = [0]
-        for start, end in ((cut["start"], cut["end"]) for cut in cuts):
+        for start, end in ((cut["start"], cut["end"]) for cut in cuts or []):
             while whole_characters and start and text[start] & 0xC0 == 0x80:
                 start -= 1
             while whole_characters and end < len(text) and text[end] & 0xC0 == 0x80:

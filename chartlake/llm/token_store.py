@@ -56,7 +56,7 @@ def write_token_store(
 
     The dictionary is trained on at most ``sample_docs`` short documents. A null or empty text is
     stored as the end id alone, texts of any length are stored whole, no documents give an empty
-    store, and other columns are ignored. ``doc_id`` must be unique.
+    store, and a repeated row is stored each time. Rows without an id and other columns are ignored.
     """
     spark, texts = docs.sparkSession, texts_of(docs)
     files = Files(spark, folder)
