@@ -78,9 +78,7 @@ def _ingest(
     finished = parquet_table(spark, f"{table.path}/_ingested/pages", _PAGE_IDS)
     with scratch(spark) as keep:
         fresh = pages.join(finished.read(missing_ok=True), "page_id", "left_anti")
-        # An accepted page is needed only as its items from here on.
-        payload_if_rejected = F.when(F.col("reason").isNotNull(), F.col("payload"))
-        opened = keep(landed.open_pages(fresh).withColumn("payload", payload_if_rejected))
+        opened = keep(landed.without_accepted_payloads(landed.open_pages(fresh)))
         begun = _stored_on_days_of(table, opened).select("page_id", "position")
         rows = to_rows(opened).join(begun, ["page_id", "position"], "left_anti")
         run_together(

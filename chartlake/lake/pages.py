@@ -68,6 +68,11 @@ def open_pages(pages: DataFrame) -> DataFrame:
     return parsed.select(*pages.columns, items.alias("items"), reason.alias("reason"))
 
 
+def without_accepted_payloads(opened: DataFrame) -> DataFrame:
+    """An accepted page is needed only as its items, so its payload need not be written down."""
+    return opened.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
+
+
 def rejected_pages(opened: DataFrame) -> DataFrame:
     return opened.where(F.col("reason").isNotNull()).select(REJECTED_PAGES.names)
 

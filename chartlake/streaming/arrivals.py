@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chartlake import schemas
 from chartlake.functions.times import parse_date, parse_timestamp
 from chartlake.lake.ingest import set_pages_aside
-from chartlake.lake.pages import chart_rows, open_pages
+from chartlake.lake.pages import chart_rows, open_pages, without_accepted_payloads
 from chartlake.operators.snapshots import counter_peaks, day_tags
 from chartlake.session import run_together
 from chartlake.sources.queue import TagQueue
@@ -48,7 +48,7 @@ def ingest_readings(
 
     def handle(batch: DataFrame, _: int) -> None:
         with scratch(readings.spark) as keep:
-            opened = keep(open_pages(batch))
+            opened = keep(without_accepted_payloads(open_pages(batch)))
             rows = chart_rows(opened).withColumns(
                 {"fetch_time": parse_timestamp("fetch_time"), "partition_dt": parse_date()}
             )
