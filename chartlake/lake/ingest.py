@@ -78,6 +78,10 @@ def _ingest(
     finished = parquet_table(spark, f"{table.path}/_ingested/pages", _PAGE_IDS)
     with scratch(spark) as keep:
         fresh = pages.join(finished.read(missing_ok=True), "page_id", "left_anti")
+        if finished.exists():
+            # Ids rise as pages land, so this bound lets the scan skip the old payloads.
+            oldest = fresh.agg(F.min("page_id")).first()[0]
+            fresh = fresh.where(F.col("page_id") >= F.lit(oldest))
         opened = keep(landed.without_accepted_payloads(landed.open_pages(fresh)))
         begun = _stored_on_days_of(table, opened).select("page_id", "position")
         rows = to_rows(opened).join(begun, ["page_id", "position"], "left_anti")
