@@ -37,6 +37,7 @@ _SCAN_BYTES = 2 << 20
 _BUCKET_TEXT_BYTES = 12 << 20
 _CUT_BYTES = 1 << 19
 _SORT_BYTES = 1 << 20
+_WINDOWED_BYTES = 1 << 18
 _ANCHOR_FIELDS = {
     "anchor": np.int64,
     "doc_id": np.int64,
@@ -117,13 +118,7 @@ def anchored_segments(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The anchor, first position and number of windows of each segment of the texts in ``data``."""
     anchor_bytes = min(max(min_bytes // 2 + 3, 8), 32)
-    eights, places = arrays.eight_bytes_from(data), len(data) - anchor_bytes + 1
-    hashes = np.zeros(places, np.uint64)
-    for shift in sorted({*range(0, anchor_bytes - 7, 8), anchor_bytes - 8}):
-        hashes += eights[shift : shift + places]
-        hashes *= arrays.GOLDEN
-        hashes ^= hashes >> 32
-    hashes *= arrays.GOLDEN
+    hashes = _string_hashes(data, anchor_bytes)
     reach, choices = 1, min_bytes - anchor_bytes + 1
     while reach < choices:
         step = min(reach, choices - reach)
@@ -144,6 +139,25 @@ def anchored_segments(
     return arrays.mix(hashes[starts]).view(np.int64), starts, np.minimum(windows, _SEGMENT_WINDOWS)
 
 
+def _string_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """The hash of the ``length`` bytes from every position that has as many."""
+    eights, places = arrays.eight_bytes_from(data), len(data) - length + 1
+    hashes = np.zeros(places, np.uint64)
+    for shift in sorted({*range(0, length - 7, 8), length - 8}):
+        hashes += eights[shift : shift + places]
+        hashes *= arrays.GOLDEN
+        hashes ^= hashes >> 32
+    return hashes * arrays.GOLDEN
+
+
+def _dealt(bucket: np.ndarray, *columns: np.ndarray) -> list:
+    """For each bucket that occurs, its number and a packed cell of each column."""
+    order = np.sort(bucket << 32 | np.arange(len(bucket))) & 0xFFFFFFFF
+    edges = arrays.run_bounds(bucket[order])
+    cells = [list(map(arrays.pack, np.split(column[order], edges[1:-1]))) for column in columns]
+    return [bucket[order[edges[:-1]]], *cells]
+
+
 def _shared_anchors(texts: DataFrame, min_bytes: int, buckets: int) -> DataFrame:
     """``anchor``, ``doc_id``, ``start`` and ``size`` of segments whose anchor two documents have.
 
@@ -158,14 +172,8 @@ def _shared_anchors(texts: DataFrame, min_bytes: int, buckets: int) -> DataFrame
         doc_ids = batch["doc_id"].to_numpy()[text]
         known, leads = _in_several(anchors, doc_ids)
         bucket = np.where(known & ~leads, starts + doc_ids, anchors) % buckets
-        order = np.sort(bucket << 32 | np.arange(len(bucket))) & 0xFFFFFFFF
-        edges = arrays.run_bounds(bucket[order])
         fields = anchors, doc_ids, starts - bounds[text], windows, known
-        cells = [
-            [arrays.pack(cell) for cell in np.split(values[order].astype(kind), edges[1:-1])]
-            for values, kind in zip(fields, _ANCHOR_FIELDS.values())
-        ]
-        return [bucket[order[edges[:-1]]], *cells]
+        return _dealt(bucket, *map(np.asarray, fields, _ANCHOR_FIELDS.values()))
 
     def screen(cells: pa.Table) -> list:
         anchors, doc_ids, starts, windows, known = (
@@ -177,8 +185,9 @@ def _shared_anchors(texts: DataFrame, min_bytes: int, buckets: int) -> DataFrame
 
     # Sorted input makes a task that is run again form the same batches.
     ordered = texts.sortWithinPartitions("doc_id")
-    schema = ", ".join(["bucket long", *(f"{name} binary" for name in _ANCHOR_FIELDS)])
+    schema = ", ".join(["bucket int", *(f"{name} binary" for name in _ANCHOR_FIELDS)])
     dealt = tasks.map_batches(ordered, deal, schema, "text", _SCAN_BYTES)
+    dealt = tasks.task_per_part(dealt, "bucket", buckets)
     return tasks.map_groups(dealt, ["bucket"], screen, f"anchor long, {_RANGES}")
 
 
@@ -226,21 +235,75 @@ def _search(segments: DataFrame, min_bytes: int, lane_bytes: int, keep: Keep) ->
     span, crowded = ["doc_id", "start", "size"], F.col("lane_bytes") > lane_bytes
     compared = keep(_with_first(segments.where(crowded).drop("lane_bytes")))
     distinct = keep(_with_lane_bytes(compared.where(~F.col("later")).drop("later")))
-    shift = F.explode(F.sequence(F.lit(0), F.col("size") - min_bytes))
-    windows = distinct.where(crowded).withColumn("shift", shift).select(
-        "doc_id",
-        (F.col("start") + F.col("shift")).alias("start"),
-        F.lit(min_bytes).alias("size"),
-        F.substring("bytes", F.col("shift") + 1, min_bytes).alias("bytes"),
-    )
     lanes = segments.unionByName(distinct).where(~crowded)
     return (
         keep(_sorted_repeats(lanes, min_bytes))
         .union(compared.where("later").select(span))
-        .union(keep(_with_first(windows).where("later").select(span)))
+        .union(_repeated_windows(distinct.where(crowded).select(*span, "bytes"), min_bytes, keep))
     )
 
 
+def _repeated_windows(segments: DataFrame, min_bytes: int, keep: Keep) -> DataFrame:
+    """The repeats among the distinct segments of crowded anchors, which no one task could hold.
+
+    Each batch settles the windows that it has twice. Only the others are dealt by their hash, so
+    a bucket gets a hot window once from each batch.
+    """
+    window = f"S{min_bytes}"
+
+    def windows_of(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        """All bytes, and each window's position there, its document and its start in that."""
+        data, bounds = arrays.flat_bytes(batch["bytes"])
+        counts = np.diff(bounds) - min_bytes + 1
+        starts = arrays.ranges(batch["start"].to_numpy(), counts).astype(np.int32)
+        doc_ids = np.repeat(batch["doc_id"].to_numpy(), counts)
+        return data, arrays.ranges(bounds[:-1], counts), doc_ids, starts
+
+    def thin(batch: pa.RecordBatch) -> list:
+        data, at, doc_ids, starts = windows_of(batch)
+        later = _have_earlier(_windows_at(data, at, min_bytes), doc_ids)
+        runs = arrays.run_bounds(2 * (at - np.arange(len(at))) + later)
+        firsts, sizes = runs[:-1], np.diff(runs) + min_bytes - 1
+        picked = data[arrays.ranges(at[firsts], sizes)]
+        pieces = arrays.binary_column(picked, arrays.bounds_of(sizes))
+        return [doc_ids[firsts], starts[firsts], sizes, later[firsts], pieces]
+
+    def deal(batch: pa.RecordBatch) -> list:
+        data, at, doc_ids, starts = windows_of(batch)
+        bucket = (_string_hashes(data, min_bytes)[at] >> 32).astype(np.int64) % buckets
+        return _dealt(bucket, doc_ids, starts, _windows_at(data, at, min_bytes))
+
+    def compare(cells: pa.Table) -> list:
+        doc_ids = arrays.unpack_all(cells["doc_ids"], np.int64)
+        later = _have_earlier(arrays.unpack_all(cells["windows"], window), doc_ids)
+        starts = arrays.unpack_all(cells["starts"], np.int32)[later]
+        return [doc_ids[later], starts, np.full(len(starts), min_bytes)]
+
+    schema = f"{_RANGES}, later boolean, bytes binary"
+    thinned = keep(tasks.map_batches(segments, thin, schema, "bytes", _WINDOWED_BYTES))
+    unsettled = thinned.where(~F.col("later"))
+    windows = unsettled.agg(F.sum(F.col("size") - min_bytes + 1)).first()[0] or 0
+    buckets = max(-(-windows * min_bytes // _BUCKET_TEXT_BYTES), 1)
+    schema = "bucket int, doc_ids binary, starts binary, windows binary"
+    dealt = tasks.map_batches(unsettled, deal, schema, "bytes", _WINDOWED_BYTES)
+    dealt = tasks.task_per_part(dealt, "bucket", buckets)
+    across = tasks.map_groups(dealt, ["bucket"], compare, _RANGES)
+    return thinned.where("later").select(across.columns).union(across)
+
+
+def _windows_at(data: np.ndarray, positions: np.ndarray, length: int) -> np.ndarray:
+    return sliding_window_view(data, length)[positions].view(f"S{length}").ravel()
+
+
+def _have_earlier(windows: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+    """Whether a smaller id has each window too."""
+    bounds = np.arange(len(windows) + 1)
+    codes = arrays.binary_column(windows, bounds).dictionary_encode().indices.to_numpy()
+    firsts = np.full(len(codes), np.iinfo(np.int64).max)
+    np.minimum.at(firsts, codes, doc_ids)
+    return doc_ids > firsts[codes]
+
+
 def _sorted_repeats(segments: DataFrame, min_bytes: int) -> DataFrame:
     """The runs of repeated windows that each anchor's suffix array shows."""
     lanes = segments.groupBy("anchor", "lane_bytes").agg(
@@ -293,7 +356,7 @@ def _repeated_runs(
     segment = arrays.owners(bounds)
     suffixes = suffix_arrays(data, bounds[arrays.run_bounds(lane)])
     suffixes = suffixes[suffixes + min_bytes <= bounds[segment[suffixes] + 1]]
-    heads = sliding_window_view(data, min_bytes)[suffixes].view(f"S{min_bytes}").ravel()
+    heads = _windows_at(data, suffixes, min_bytes)
     equal, holders = arrays.run_bounds(heads), doc_ids[segment[suffixes]]
     first = np.repeat(np.minimum.reduceat(holders, equal[:-1]), np.diff(equal))
     repeated = np.sort(suffixes[holders > first])
