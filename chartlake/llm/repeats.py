@@ -32,12 +32,15 @@ from chartlake.llm.suffix_array import suffix_arrays
 from chartlake.operators.joins import lookup_join
 from chartlake.sources.scratch import Keep, materialize
 
+# The most windows of a segment, and the text that one bucket of a shuffle stands for.
 _SEGMENT_WINDOWS = 255
-_SCAN_BYTES = 2 << 20
 _BUCKET_TEXT_BYTES = 12 << 20
-_CUT_BYTES = 1 << 19
+# The bytes that each step takes at once: the more its arrays grow, the fewer.
+_SCAN_BYTES = 2 << 20
 _SORT_BYTES = 1 << 20
+_CUT_BYTES = 1 << 19
 _WINDOWED_BYTES = 1 << 18
+
 _ANCHOR_FIELDS = {
     "anchor": np.int64,
     "doc_id": np.int64,
