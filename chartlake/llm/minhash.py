@@ -110,9 +110,11 @@ def near_duplicate_groups(docs: DataFrame, hashing: MinMaxHashing = MinMaxHashin
         classes = lookup_join(sizes, firsts, "digest", "left")
         classes = keep(classes.withColumn("first", F.coalesce("first", "doc_id")).drop("digest"))
         distinct = classes.where((F.col("doc_id") == F.col("first")) & (F.col("n_shingles") > 0))
-        candidates = _candidate_edges(signed.join(distinct, "doc_id", "left_semi"), hashing, keep)
-        clusters = connected_components(candidates, keep).toDF("doc_id", "cluster")
-        members = keep(clusters.join(distinct.drop("first"), "doc_id").join(texts, "doc_id"))
+        shared = _shared_buckets(signed.join(distinct, "doc_id", "left_semi"), keep)
+        clusters = connected_components(_candidate_edges(shared, signed, hashing), keep)
+        crowding = shared.groupBy("doc_id", "n_shingles").agg(F.sum("size").alias("crowding"))
+        members = clusters.toDF("doc_id", "cluster").join(crowding, "doc_id")
+        members = keep(members.join(texts, "doc_id"))
         components = _confirmed_components(members, hashing, keep).toDF("first", "root")
         component = F.coalesce("root", "first")
         return materialize(
@@ -154,19 +156,23 @@ def _signed(texts: DataFrame, hashing: MinMaxHashing) -> DataFrame:
     return map_batches(texts, sign, schema, "text")
 
 
-def _candidate_edges(signed: DataFrame, hashing: MinMaxHashing, keep: Keep) -> DataFrame:
+def _shared_buckets(signed: DataFrame, keep: Keep) -> DataFrame:
+    """A row for each document in a ``bucket`` of several, with its ``size`` and smallest id."""
+    entries = signed.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
+    buckets = entries.groupBy("bucket").agg(
+        F.count("*").alias("size"), F.min("doc_id").alias("root")
+    )
+    return keep(lookup_join(entries, keep(buckets.where(F.col("size") > 1)), "bucket"))
+
+
+def _candidate_edges(shared: DataFrame, signed: DataFrame, hashing: MinMaxHashing) -> DataFrame:
     """Edges that connect, at least, any two linked documents in a common bucket.
 
     A bucket too large for a tile is tied together unseen, and left to the comparison of full sets.
     """
-    entries = signed.select("doc_id", F.explode("buckets").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(
-        F.count("*").alias("size"), F.min("doc_id").alias("root")
-    )
-    shared = keep(lookup_join(entries, keep(buckets.where(F.col("size") > 1)), "bucket"))
     small = shared.where(F.col("size") <= hashing.tile_docs).join(signed, "doc_id")
     gathered = small.groupBy("bucket").agg(
-        F.collect_list(F.struct("doc_id", "sketch")).alias("members"),
+        F.sort_array(F.collect_list(F.struct("doc_id", "sketch"))).alias("members"),
         F.sum(F.length("sketch")).alias("bytes"),
     )
 
@@ -193,34 +199,71 @@ def _plausible_roots(sketches: np.ndarray, hashing: MinMaxHashing) -> np.ndarray
 def _confirmed_components(members: DataFrame, hashing: MinMaxHashing, keep: Keep) -> DataFrame:
     """The components of the true links within each cluster.
 
-    Most clusters are one tile. A larger one is tiled twice at random, which connects the bulk of a
-    group of copies. The members left outside its largest component then meet every other member.
+    Most clusters are one tile. A larger one is tiled twice at random, and its hub joins every tile:
+    the member in the most crowded buckets, which is the original if the others are edits of one.
+    That connects the bulk of a group of copies, and :func:`_remaining_edges` settles the rest.
     """
-    sizes = keep(members.groupBy("cluster").agg(_tiles(F.lit(True), hashing).alias("tiles")))
-    members = lookup_join(members, sizes, "cluster")
-    tiling = F.explode(F.sequence(F.lit(0), F.least(F.col("tiles") - 1, F.lit(1))))
-    tiled = members.withColumn("low", tiling).withColumns(
-        {"high": hash_part(F.col("tiles"), "doc_id", "low"), "known": F.col("doc_id")}
+    hub = F.max(F.struct("crowding", "doc_id"))["doc_id"].alias("hub")
+    sizes = keep(members.groupBy("cluster").agg(_tiles(F.lit(True), hashing).alias("tiles"), hub))
+    members, last = lookup_join(members, sizes, "cluster"), F.col("tiles") - 1
+    own_tile = F.array(hash_part(F.col("tiles"), "doc_id", "low"))
+    is_hub = F.col("doc_id") == F.col("hub")
+    visited = F.when(is_hub, F.sequence(F.lit(0), last)).otherwise(own_tile)
+    tiled = (
+        members.withColumn("low", F.explode(F.sequence(F.lit(0), F.least(last, F.lit(1)))))
+        .withColumn("high", F.explode(visited))
+        .withColumn("known", F.col("doc_id"))
     )
     components = keep(connected_components(_confirmed_edges(tiled, hashing), keep))
-    large = members.where(F.col("tiles") > 1).drop("tiles")
-    if sizes.where(F.col("tiles") > 1).isEmpty():
+    if sizes.where(last > 0).isEmpty():
         return components
-    labelled = large.join(components.toDF("doc_id", "known"), "doc_id", "left")
-    labelled = keep(labelled.withColumn("known", F.coalesce("known", "doc_id")))
-    parts = labelled.groupBy("cluster", "known").count()
+    large = members.where(last > 0).join(components.toDF("doc_id", "known"), "doc_id", "left")
+    large = keep(large.withColumn("known", F.coalesce("known", "doc_id")))
+    edges = keep(_remaining_edges(large, hashing, keep))
+    return components if edges.isEmpty() else connected_components(components.union(edges), keep)
+
+
+def _remaining_edges(members: DataFrame, hashing: MinMaxHashing, keep: Keep) -> DataFrame:
+    """Let those outside a cluster's largest ``known`` component meet all its other members."""
+    parts = members.groupBy("cluster", "known").count()
     bulks = parts.groupBy("cluster").agg(F.max(F.struct("count", "known"))["known"].alias("bulk"))
-    marked = lookup_join(labelled, keep(bulks), "cluster")
-    outside = F.col("known") != F.col("bulk")
-    plans = marked.groupBy("cluster").agg(
-        _tiles(outside, hashing).alias("outer"), _tiles(~outside, hashing).alias("inner")
-    )
-    planned = lookup_join(marked, keep(plans.where(F.col("outer") > 0)), "cluster")
-    tile = F.when(outside, hash_part(F.col("outer"), "doc_id")).otherwise(
-        F.col("outer") + hash_part(F.col("inner"), "doc_id")
-    )
-    paired = in_tile_pairs(planned, tile, F.col("outer"), F.col("outer") + F.col("inner"))
-    return connected_components(components.union(_confirmed_edges(paired, hashing)), keep)
+    members = lookup_join(members, keep(bulks), "cluster")
+    outside, outer, inner = F.col("known") != F.col("bulk"), F.col("outer"), F.col("inner")
+    counts = _tiles(outside, hashing).alias("outer"), _tiles(~outside, hashing).alias("inner")
+    plans = keep(members.groupBy("cluster").agg(*counts))
+    # One outer tile costs no more than a pass over the cluster. Many are worth thinning out.
+    if not plans.where(outer > 1).isEmpty():
+        members = keep(_without_loners(members, hashing, keep))
+        plans = keep(members.groupBy("cluster").agg(*counts))
+    planned = lookup_join(members, plans.where(outer > 0), "cluster")
+    tile = F.when(outside, hash_part(outer, "doc_id")).otherwise(outer + hash_part(inner, "doc_id"))
+    return _confirmed_edges(in_tile_pairs(planned, tile, outer, outer + inner), hashing)
+
+
+def _without_loners(members: DataFrame, hashing: MinMaxHashing, keep: Keep) -> DataFrame:
+    """Leave out the members that have too many shingles of their own to link with any other.
+
+    Pages that share nothing but a template fill its buckets, and would otherwise all meet.
+    """
+
+    def owners(batch: pa.RecordBatch) -> list:
+        sets = hashing.shingle_sets(batch["text"])
+        row = arrays.owners(arrays.bounds_of([len(shingles) for shingles in sets]))
+        clusters = arrays.mix(batch["cluster"].to_numpy().view(np.uint64))
+        keys = (np.concatenate(sets) ^ clusters[row]).view(np.int64)
+        keys, first, uses = np.unique(keys, return_index=True, return_counts=True)
+        return [keys, batch["doc_id"].take(row[first]), uses]
+
+    texts = members.select("cluster", "doc_id", "text")
+    used = map_batches(texts, owners, "shingle long, doc_id long, uses long", "text")
+    once = used.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.sum("uses").alias("uses"))
+    own = keep(once.where(F.col("uses") == 1).groupBy("doc_id").agg(F.count("*").alias("own")))
+    counted = members.join(own, "doc_id", "left").fillna({"own": 0})
+    # Any partner adds its own shingles to the union, and has at least as many as the fewest.
+    fewest = counted.groupBy("cluster").agg(F.min("own").alias("fewest"))
+    size = F.col("n_shingles")
+    possible = 100 * (size - F.col("own")) >= hashing.percent * (size + F.col("fewest"))
+    return lookup_join(counted, fewest, "cluster").where(possible).select(members.columns)
 
 
 def _tiles(among: Column, hashing: MinMaxHashing) -> Column:
@@ -232,6 +275,8 @@ def _tiles(among: Column, hashing: MinMaxHashing) -> Column:
 
 def _confirmed_edges(tiled: DataFrame, hashing: MinMaxHashing) -> DataFrame:
     def confirm(tile: pa.Table) -> list:
+        # In this order a component's root is its smallest id, and its edges are a finished star.
+        tile = tile.sort_by("doc_id")
         sets = hashing.shingle_sets(tile["text"])
         roots = _linked_roots(sets, tile["known"].to_numpy(), hashing.percent)
         return _edges(tile["doc_id"].to_numpy(), roots)

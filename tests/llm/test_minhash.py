@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from chartlake.llm import minhash
 from chartlake.llm.minhash import MinMaxHashing, drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpus import by_id, documents, edited, odd_corpus, prose, smallest_reachable
 
@@ -52,6 +53,24 @@ def test_groups_larger_than_a_tile_lose_no_link(spark):
     assert groups(spark, texts, MinMaxHashing(2, tile_docs=8)) == brute_force(texts, 2)
 
 
+def test_pages_that_share_only_a_template_are_not_paired_up(spark, monkeypatch):
+    template, paired, pair_up = prose(8, 200), [], minhash.in_tile_pairs
+
+    def counting(rows, *tiles):
+        paired.append(pair_up(rows, *tiles).count())
+        return pair_up(rows, *tiles)
+
+    def page(n: int, own_words: int) -> str:
+        return template + "".join(f" own{n}x{word}" for word in range(own_words))
+
+    monkeypatch.setattr(minhash, "in_tile_pairs", counting)
+    # The middle ones link with the bare template and not with each other.
+    texts = [*(page(n, 70) for n in range(150)), *(page(n, 35) for n in range(150, 300)), template]
+    expected = brute_force(texts, 2)
+    assert groups(spark, texts, MinMaxHashing(2, tile_docs=8)) == expected
+    assert sum(kept for *_, kept in expected) == 151 and paired == [0]
+
+
 def test_both_ends_of_a_permutation_estimate_the_similarity_without_bias():
     rng, hashing, estimates = np.random.default_rng(0), MinMaxHashing(), []
     for _ in range(400):
