@@ -8,6 +8,7 @@ between sites leaves to chance, and serves as the prior that a document's eviden
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -41,6 +42,8 @@ _KIND_OF_BYTE = bytes(
 _SHAPE_QUANTILES = [0.005, 0.02, 0.05, 0.1, 0.3, 0.5, 0.7, 0.85, 0.9, 0.95, 0.98, 0.995]
 # A word is telling if its chi-square against a label reaches this, which chance all but never does.
 _TELLING = 40
+_ROWS_AT_ONCE = 512
+_SETTLED = 1e-2
 _SURE = 1e-6
 _STRONGEST_PRIOR = 1e6
 
@@ -84,15 +87,17 @@ def train_text_model(
         words = _telling_words(sample, words_per_label, keep)
 
         def measure(batch: pa.RecordBatch) -> list:
-            labelled_as = [batch[name].fill_null(np.nan).to_numpy() for name in _LABELS]
-            rows = [*labelled_as, _shapes(batch["text"]), _word_counts(batch["text"], words)]
-            return [batch["doc_id"], [row.tobytes() for row in np.column_stack(rows).astype("<f4")]]
-
-        measured = map_batches(sample, measure, "doc_id long, row binary", "text")
-        found = measured.toArrow().sort_by("doc_id")["row"]
-    widths = np.cumsum([len(_LABELS), _shapes(pa.array([b""])).shape[1], len(words)])
-    table = arrays.flat_bytes(found)[0].view("<f4").reshape(-1, widths[-1])
-    targets, shapes, counts = np.split(table, widths[:-1], axis=1)
+            targets = [batch[name].fill_null(np.nan).to_numpy() for name in _LABELS]
+            reals = np.column_stack([*targets, _shapes(batch["text"])]).astype(np.float32)
+            matrices = reals, _word_counts(batch["text"], words)
+            return [batch["doc_id"], *([row.tobytes() for row in rows] for rows in matrices)]
+
+        measured = map_batches(sample, measure, "doc_id long, reals binary, counts binary", "text")
+        found = measured.toArrow().sort_by("doc_id")
+    width = len(_LABELS) + _shapes(pa.array([b""])).shape[1]
+    reals = arrays.flat_bytes(found["reals"])[0].view(np.float32).reshape(len(found), width)
+    counts = arrays.flat_bytes(found["counts"])[0].reshape(len(found), len(words))
+    targets, shapes = np.split(reals, [len(_LABELS)], axis=1)
     seen = shapes if len(found) else np.zeros((1, shapes.shape[1]))
     thresholds = np.quantile(seen, _SHAPE_QUANTILES, axis=0)
     features = _features(shapes, counts, thresholds)
@@ -210,7 +215,7 @@ def _shapes(texts: pa.Array) -> np.ndarray:
 
 
 def _word_counts(texts: pa.Array, words: np.ndarray) -> np.ndarray:
-    """How often each text holds each of some sorted words."""
+    """How often each text holds each of some sorted words: the binary digits of the count."""
     found = hash_words(texts, NON_LETTERS)
     # The low bits rule out nearly every other word at the price of one lookup.
     possible = np.zeros(1 << 16, bool)
@@ -219,12 +224,16 @@ def _word_counts(texts: pa.Array, words: np.ndarray) -> np.ndarray:
     at = at[np.isin(found.hashes[at], words)]
     cells = (np.searchsorted(found.bounds, at, "right") - 1) * len(words)
     cells += np.searchsorted(words, found.hashes[at])
-    return np.bincount(cells, minlength=len(texts) * len(words)).reshape(len(texts), len(words))
+    cells, counts = np.unique(cells, return_counts=True)
+    digits = np.zeros((len(texts), len(words)), np.uint8)
+    digits.flat[cells] = np.frexp(counts)[1]
+    return digits
 
 
 def _features(shapes: np.ndarray, counts: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+    """One byte per feature, which keeps the whole training sample within a few megabytes."""
     above = (shapes[:, None, :] > thresholds).reshape(len(shapes), thresholds.size)
-    return np.hstack([np.ones((len(shapes), 1)), above, np.log2(1 + counts)], dtype=np.float32)
+    return np.hstack([np.ones((len(shapes), 1), np.uint8), above, counts])
 
 
 def _telling_words(sample: DataFrame, per_label: int, keep: Keep) -> np.ndarray:
@@ -270,25 +279,33 @@ def _fit(
     start[0] = np.log(rate / (1 - rate))
     if len(np.unique(target)) < 2:
         return start, rate
-    centred = features[:, shape_steps] - features[:, shape_steps].mean(axis=0)
-    chi_square = (target @ centred) ** 2 / ((centred**2).sum(axis=0) * target.var() + _SURE)
-    if chi_square.max() < _TELLING / 2:
+    above = features[:, shape_steps]
+    share, lean = above.mean(axis=0), np.einsum("i,ij->j", target - target.mean(), above)
+    if (lean**2 / (len(target) * share * (1 - share) * target.var() + _SURE)).max() < _TELLING / 2:
         features[:, shape_steps] = 0
 
+    def blocks() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for first in range(0, len(target), _ROWS_AT_ONCE):
+            rows = slice(first, first + _ROWS_AT_ONCE)
+            yield features[rows].astype(np.float32), target[rows]
+
     def loss(weights: np.ndarray) -> float:
-        scores = features @ weights.astype(np.float32)
-        ridge = np.sum((weights - start) ** 2) / 4
-        return np.sum(np.logaddexp(0, scores) - target * scores) + ridge
+        scored = ((rows @ weights.astype(np.float32), truth) for rows, truth in blocks())
+        misfit = sum(np.sum(np.logaddexp(0, scores) - truth * scores) for scores, truth in scored)
+        return misfit + np.sum((weights - start) ** 2) / 4
 
     weights = start
     for _ in range(25):
-        fitted = 0.5 + 0.5 * np.tanh(features @ weights.astype(np.float32) / 2)
-        slope = features.T @ (fitted - target) + (weights - start) / 2
-        curvature = (features.T * (fitted * (1 - fitted))) @ features + np.eye(len(start)) / 2
+        slope, curvature = (weights - start) / 2, np.eye(len(start)) / 2
+        for rows, truth in blocks():
+            fitted = 0.5 + 0.5 * np.tanh(rows @ weights.astype(np.float32) / 2)
+            slope += (fitted - truth) @ rows
+            rows *= np.sqrt(fitted * (1 - fitted))[:, None]
+            curvature += rows.T @ rows
         step, before = np.linalg.solve(curvature, slope), loss(weights)
-        while loss(weights - step) > before and np.abs(step).max() > 1e-3:
+        while loss(weights - step) > before and np.abs(step).max() > _SETTLED:
             step /= 2
         weights = weights - step
-        if np.abs(step).max() <= 1e-3:
+        if np.abs(step).max() <= _SETTLED:
             break
     return weights, rate
