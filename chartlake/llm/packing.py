@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chartlake.llm.arrays import binary_column, bounds_of, owners, ranges
-from chartlake.llm.tasks import hash_part, map_batches, map_groups, texts_of
+from chartlake.llm.tasks import hash_part, map_batches, map_groups, task_per_part, texts_of
 from chartlake.llm.word_tokens import WordTokenizer
 from chartlake.sources.scratch import materialize
 
@@ -89,7 +89,7 @@ def pack_pieces(
         return [*shard.drop_columns("sequence_id").columns, first + bins, offsets]
 
     dealt = pieces.withColumn("sequence_id", hash_part(shards, "doc_id", "piece"))
-    return map_groups(dealt, ["sequence_id"], pack, schema)
+    return map_groups(task_per_part(dealt, "sequence_id", shards), ["sequence_id"], pack, schema)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
