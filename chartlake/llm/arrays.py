@@ -49,6 +49,12 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order."""
+    ordered = np.sort(values)
+    return ordered[run_bounds(ordered)[:-1]]
+
+
 def run_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sum of each run; zero for an empty one."""
     sums = np.zeros(len(bounds) - 1, np.result_type(values, np.int64))

@@ -101,8 +101,8 @@ def score_documents(
     def requests(blocks: DataFrame, turn: int) -> DataFrame:
         def explode(batch: pa.RecordBatch) -> list:
             keys = _all_keys(hash_words(batch["texts"].flatten()), order)
-            ordered = np.sort(_of_round(keys, partitions, rounds, turn))
-            numbers, cells = _cells(partitions, ordered[arrays.run_bounds(ordered)[:-1]])
+            asked = arrays.distinct(_of_round(keys, partitions, rounds, turn))
+            numbers, cells = _cells(partitions, asked)
             return [[batch["block"][0].as_py()] * len(numbers), numbers, cells]
 
         schema = "block long, partition int, ngrams binary"

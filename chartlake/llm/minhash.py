@@ -61,7 +61,7 @@ class MinMaxHashing:
         words = hash_words(texts)
         grams = words.ngrams(self.shingle_words)[-1]
         return [
-            _distinct(grams[max(min(start + self.shingle_words, end) - 1, start) : end])
+            arrays.distinct(grams[max(min(start + self.shingle_words, end) - 1, start) : end])
             for start, end in pairwise(words.bounds.tolist())
         ]
 
@@ -133,11 +133,6 @@ def drop_near_duplicates(docs: DataFrame, hashing: MinMaxHashing = MinMaxHashing
     return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(docs["*"])
 
 
-def _distinct(values: np.ndarray) -> np.ndarray:
-    ordered = np.sort(values)
-    return ordered[arrays.run_bounds(ordered)[:-1]]
-
-
 def _signed(texts: DataFrame, hashing: MinMaxHashing) -> DataFrame:
     """``sketch`` holds one byte of each signature value, enough to estimate a similarity."""
 

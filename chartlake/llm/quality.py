@@ -1,9 +1,9 @@
 """A quality filter that weighs a document's own evidence against the record of its site.
 
 A logistic model, fitted on a bounded sample of labelled documents, reads the shape of a text and
-its most telling words. Its probabilities are then averaged over all documents of each host and of
-each path within a host. Every average is shrunk towards the level above, by as much as the spread
-between sites leaves to chance, and serves as the prior that a document's evidence updates.
+its most telling words and stems. Its probabilities are then averaged over all documents of each
+host and of each path within a host. Every average is shrunk towards the level above, by as much as
+the spread between sites leaves to chance, and is the prior that a document's evidence updates.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from chartlake.llm import arrays
 from chartlake.llm.tasks import bounded_sample, map_batches, steps
-from chartlake.llm.words import NON_LETTERS, hash_words
+from chartlake.llm.words import hash_terms, hash_words
 from chartlake.operators.joins import lookup_join
 from chartlake.sources.scratch import Keep, materialize
 
@@ -40,8 +40,11 @@ _KIND_OF_BYTE = bytes(
     for byte in range(256)
 )
 _SHAPE_QUANTILES = [0.005, 0.02, 0.05, 0.1, 0.3, 0.5, 0.7, 0.85, 0.9, 0.95, 0.98, 0.995]
+# A stem counts as a word of its own, so that a word's other forms are known without examples.
+_STEM_BYTES = range(4, 8)
 # A word is telling if its chi-square against a label reaches this, which chance all but never does.
 _TELLING = 40
+_TALLY_BYTES = 2 << 20
 _ROWS_AT_ONCE = 512
 _SETTLED = 1e-2
 _SURE = 1e-6
@@ -216,17 +219,17 @@ def _shapes(texts: pa.Array) -> np.ndarray:
 
 def _word_counts(texts: pa.Array, words: np.ndarray) -> np.ndarray:
     """How often each text holds each of some sorted words: the binary digits of the count."""
-    found = hash_words(texts, NON_LETTERS)
     # The low bits rule out nearly every other word at the price of one lookup.
     possible = np.zeros(1 << 16, bool)
     possible[words.astype(np.uint16)] = True
-    at = np.flatnonzero(possible[found.hashes.astype(np.uint16)])
-    at = at[np.isin(found.hashes[at], words)]
-    cells = (np.searchsorted(found.bounds, at, "right") - 1) * len(words)
-    cells += np.searchsorted(words, found.hashes[at])
-    cells, counts = np.unique(cells, return_counts=True)
     digits = np.zeros((len(texts), len(words)), np.uint8)
-    digits.flat[cells] = np.frexp(counts)[1]
+    for found in hash_terms(texts, _STEM_BYTES):
+        at = np.flatnonzero(possible[found.hashes.astype(np.uint16)])
+        at = at[np.isin(found.hashes[at], words)]
+        cells = (np.searchsorted(found.bounds, at, "right") - 1) * len(words)
+        cells += np.searchsorted(words, found.hashes[at])
+        cells, counts = np.unique(cells, return_counts=True)
+        digits.flat[cells] = np.frexp(counts)[1]
     return digits
 
 
@@ -240,8 +243,9 @@ def _telling_words(sample: DataFrame, per_label: int, keep: Keep) -> np.ndarray:
     """The hashes of the words whose presence depends most on a label, in order."""
 
     def explode(batch: pa.RecordBatch) -> list:
-        found = hash_words(batch["text"], NON_LETTERS)
-        sets = [np.unique(found.hashes[a:b].view(np.int64)) for a, b in pairwise(found.bounds)]
+        kinds = hash_terms(batch["text"], _STEM_BYTES)
+        by_text = zip(*(np.split(kind.hashes.view(np.int64), kind.bounds[1:-1]) for kind in kinds))
+        sets = [arrays.distinct(np.concatenate(terms)) for terms in by_text]
         words, which = np.unique(np.concatenate(sets), return_inverse=True)
         tallies = []
         for name in _LABELS:
@@ -252,7 +256,7 @@ def _telling_words(sample: DataFrame, per_label: int, keep: Keep) -> np.ndarray:
 
     columns = [f"{name}_{tally}" for name in _LABELS for tally in ("docs", "sum")]
     schema = ", ".join(["word long", *(f"{column} double" for column in columns)])
-    tallies = map_batches(sample, explode, schema, "text")
+    tallies = map_batches(sample, explode, schema, "text", _TALLY_BYTES)
     tallies = tallies.groupBy("word").agg(*(F.sum(column).alias(column) for column in columns))
     rates = sample.agg(*(F.avg(name).alias(name) for name in _LABELS)).first().asDict()
     tallies, chosen = keep(tallies), set()

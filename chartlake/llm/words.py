@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -12,8 +13,8 @@ from chartlake.llm.arrays import GOLDEN, bounds_of, eight_bytes_from, flat_bytes
 _BYTES = np.arange(256, dtype=np.uint8)
 # Tables by byte value: space and the five control characters from tab to carriage return;
 # every ASCII character but the letters; and each byte with A-Z in lower case.
-WHITE_SPACE = (_BYTES == 0x20) | ((_BYTES >= 0x09) & (_BYTES <= 0x0D))
-NON_LETTERS = (_BYTES < 0x80) & ~np.array([bytes([byte]).isalpha() for byte in range(256)])
+_WHITE_SPACE = (_BYTES == 0x20) | ((_BYTES >= 0x09) & (_BYTES <= 0x0D))
+_NON_LETTERS = (_BYTES < 0x80) & ~np.array([bytes([byte]).isalpha() for byte in range(256)])
 _LOWER_CASE = bytes(range(256)).lower()
 
 
@@ -37,8 +38,24 @@ class Words(NamedTuple):
         return grams
 
 
-def hash_words(texts: pa.Array, separators: np.ndarray = WHITE_SPACE) -> Words:
-    """The runs of bytes between separators, with A-Z in lower case."""
+def hash_words(texts: pa.Array) -> Words:
+    """The runs of bytes between ASCII white space, with A-Z in lower case."""
+    lowered, starts, sizes, bounds = _split(texts, _WHITE_SPACE)
+    return Words(_hash_spans(lowered, starts, sizes), bounds)
+
+
+def hash_terms(texts: pa.Array, stem_bytes: Sequence[int]) -> Iterator[Words]:
+    """The runs of letters, and then for each stem size below 8 the starts of the longer ones."""
+    lowered, starts, sizes, bounds = _split(texts, _NON_LETTERS)
+    yield Words(_hash_spans(lowered, starts, sizes), bounds)
+    heads = eight_bytes_from(lowered)[starts]
+    for size in stem_bytes:
+        longer = sizes > size
+        yield Words(mix(heads[longer] << 64 - 8 * size), bounds_of(longer)[bounds])
+
+
+def _split(texts: pa.Array, separators: np.ndarray) -> tuple[np.ndarray, ...]:
+    """All bytes in lower case, each word's start and size, and the bounds of each text's words."""
     data, bounds = flat_bytes(texts)
     raw = data.tobytes()
     inside = ~np.frombuffer(raw.translate(separators.tobytes()), bool)
@@ -48,7 +65,7 @@ def hash_words(texts: pa.Array, separators: np.ndarray = WHITE_SPACE) -> Words:
     starts = np.flatnonzero(inside & ~continues[:-1])
     sizes = np.flatnonzero(inside & ~continues[1:]) + 1 - starts
     lowered = np.frombuffer(raw.translate(_LOWER_CASE), np.uint8)
-    return Words(_hash_spans(lowered, starts, sizes), np.searchsorted(starts, bounds))
+    return lowered, starts, sizes, np.searchsorted(starts, bounds)
 
 
 def _hash_spans(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
