@@ -5,6 +5,10 @@ has its home in the cell of its nearest pivot. By the triangle inequality it can
 vector of another cell only if that cell's pivot is at most 2r farther than its own, and only if it
 lies within r of the plane halfway between the two. It visits such cells if their number is lower
 than its home's, so every pair meets in exactly one cell and the cells are joined independently.
+
+The vectors within r/2 of their pivot, and out of reach of all other cells, are their cell's *core*.
+Any two of them are linked by the same inequality, so they are counted and never compared with each
+other. Crowds of near copies get a pivot at their centre for that purpose.
 """
 
 from __future__ import annotations
@@ -26,6 +30,8 @@ from chartlake.sources.scratch import Keep, materialize
 # Rounding can only add a visit, never lose one.
 _SLACK = 1e-6
 _ROWS_AT_ONCE = 2048
+# So many sampled vectors within reach of one of them make a crowd.
+_CROWD = 8
 _CELL = ["label", "length", "cell"]
 
 
@@ -41,10 +47,10 @@ def near_duplicate_vectors(
     Two vectors of the same ``label`` and length are linked if their cosine, in double precision, is
     at least ``threshold``. ``component_id`` is the smallest id that links lead to, and that row is
     ``kept``. Equal vectors are all linked to each other. A null label, and a vector that is null,
-    zero or holds a null or non-finite component, link with nothing. A repeated row is one vector and
-    gets its result each time. Rows without an id and other columns are ignored, and no rows give
-    no rows. Pivots come from at most ``sample_rows`` vectors; neither they nor the tile size change
-    the result.
+    zero or holds a null or non-finite component, link with nothing. A repeated row is one vector
+    and gets its result each time. Rows without an id and other columns are ignored, and no rows
+    give no rows. Pivots come from at most ``sample_rows`` vectors; neither they nor the tile size
+    change the result.
     """
     rows = embeddings.select(F.col("vec_id").cast("long"), "label", "embedding")
     rows = rows.dropna(subset="vec_id")
@@ -55,9 +61,10 @@ def near_duplicate_vectors(
                 F.min("vec_id").alias("first"), F.count_distinct("vec_id").alias("copies")
             )
         )
-        pivots = _choose_pivots(bounded_sample(distinct, "first", sample_rows), max_pivots)
-        placed = _place(distinct, pivots, (2 - 2 * threshold) ** 0.5, tile_rows, keep)
-        found = keep(_join_cells(placed, threshold, tile_rows, keep))
+        radius = (2 - 2 * threshold) ** 0.5
+        pivots = _choose_pivots(bounded_sample(distinct, "first", sample_rows), max_pivots, radius)
+        placed = _place(distinct, pivots, radius, tile_rows, keep)
+        found = keep(_join_cells(placed, threshold, tile_rows, keep).union(_core_links(placed)))
         links = found.groupBy("first").agg(F.sum("links").alias("links"))
         roots = connected_components(found.select("first", "root"), keep).toDF("first", "root")
         classes = distinct.join(links, "first", "left").join(roots, "first", "left")
@@ -73,56 +80,87 @@ def near_duplicate_vectors(
         )
 
 
-def _choose_pivots(sample: DataFrame, count: int) -> dict[int, np.ndarray]:
-    """Unit pivots for each length of vector."""
+def _choose_pivots(sample: DataFrame, count: int, radius: float) -> dict[int, np.ndarray]:
+    """Pivots for each length of vector."""
     by_length = defaultdict(list)
     for row in sample.select("embedding").collect():
         by_length[len(row.embedding)].append(row.embedding)
     return {
-        length: vectors.farthest_first(vectors.unit_rows(np.array(rows)), count)
+        length: pivots_among(vectors.unit_rows(np.array(rows)), count, radius)
         for length, rows in by_length.items()
     }
 
 
+def pivots_among(points: np.ndarray, count: int, radius: float) -> np.ndarray:
+    """The centres of crowds, the largest first, and then points that lie far from each other.
+
+    Other pivots keep three radii from a centre, so that no boundary comes near its core.
+    """
+
+    def within(distance: float, centres: np.ndarray) -> np.ndarray:
+        return vectors.squared_distances(points, np.atleast_2d(centres)) <= distance**2
+
+    blocks = np.array_split(points, -(-len(points) // 256))
+    crowds = np.concatenate([within(radius, block).sum(axis=0) for block in blocks])
+    centres, free = [], np.ones(len(points), bool)
+    for point in np.argsort(-crowds, kind="stable")[: np.count_nonzero(crowds >= _CROWD)]:
+        if free[point]:
+            centres.append(points[within(radius, points[point])[:, 0]].mean(axis=0))
+            free &= ~within(3 * radius, centres[-1])[:, 0]
+    return vectors.farthest_first(points[free], count, centres)
+
+
 def cells_to_join(
     points: np.ndarray, pivots: np.ndarray, radius: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each point's home, and a row of flags for the cells that it must be in."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each point's home, flags for the cells that it must be in, and whether it is in a core."""
     squares = vectors.squared_distances(points, pivots)
     home = squares.argmin(axis=1)
     own = squares[np.arange(len(points)), home][:, None]
     apart = np.sqrt(vectors.squared_distances(pivots, pivots))[home]
     within_reach = np.sqrt(squares) <= np.sqrt(own) + 2 * radius + _SLACK
     near_boundary = squares - own <= 2 * radius * apart + _SLACK
-    return home, within_reach & near_boundary & (np.arange(len(pivots)) <= home[:, None])
+    reached = within_reach & near_boundary
+    in_core = (np.sqrt(own[:, 0]) <= radius / 2 - _SLACK) & (reached.sum(axis=1) == 1)
+    return home, reached & (np.arange(len(pivots)) <= home[:, None]), in_core
 
 
 def _place(
     distinct: DataFrame, pivots: dict[int, np.ndarray], radius: float, tile_rows: int, keep: Keep
 ) -> DataFrame:
-    """A row for each vector and cell. A label uses as many pivots as its vectors fill tiles."""
+    """A row for each vector and cell. A label uses as many pivots as its vectors fill tiles.
+
+    A core vector counts as a guest in its own cell, where it meets all that are ``at_home``.
+    """
     cells = distinct.groupBy("label").agg(F.ceil(F.count("*") / tile_rows).alias("cells"))
     sized = lookup_join(distinct, cells, "label").withColumn("length", F.size("embedding"))
 
     def place(batch: pa.RecordBatch) -> list:
         kinds = np.stack([batch["length"].to_numpy(), batch["cells"].to_numpy()], axis=1)
-        rows, cell_numbers, at_home = [], [], []
+        visits = []
         for length, count in np.unique(kinds, axis=0):
             chosen = np.flatnonzero((kinds == (length, count)).all(axis=1))
             points = vectors.unit_rows(vectors.matrix(batch["embedding"].take(chosen)))
-            home, flags = cells_to_join(points, pivots.get(length, points[:1])[:count], radius)
+            used = pivots.get(length, np.zeros((1, length)))[:count]
+            home, flags, in_core = cells_to_join(points, used, radius)
             row, cell = np.nonzero(flags)
-            rows.append(chosen[row])
-            cell_numbers.append(cell)
-            at_home.append(cell == home[row])
-        firsts = batch["first"].take(np.concatenate(rows))
-        return [firsts, np.concatenate(cell_numbers), np.concatenate(at_home)]
+            visits.append([chosen[row], cell, (cell == home[row]) & ~in_core[row], in_core[row]])
+        rows, *places = map(np.concatenate, zip(*visits))
+        return [batch["first"].take(rows), *places]
 
-    schema = "first long, cell int, at_home boolean"
+    schema = "first long, cell int, at_home boolean, in_core boolean"
     visits = map_batches(sized.drop("label"), place, schema, limit=_ROWS_AT_ONCE)
     return keep(visits.join(distinct, "first").withColumn("length", F.size("embedding")))
 
 
+def _core_links(placed: DataFrame) -> DataFrame:
+    """For each core vector: its links with the rest of the core, and the first vector there."""
+    members = placed.where("in_core").select(*_CELL, "first", "copies")
+    cores = members.groupBy(*_CELL).agg(F.sum("copies").alias("size"), F.min("first").alias("root"))
+    links = (F.col("size") - F.col("copies")).alias("links")
+    return lookup_join(members, cores, _CELL).select("first", links, "root")
+
+
 def _join_cells(placed: DataFrame, threshold: float, tile_rows: int, keep: Keep) -> DataFrame:
     """For each tile pair that a vector has links in: their number, and a vector that it reaches."""
     plans = placed.groupBy(*_CELL).agg(

@@ -30,10 +30,11 @@ def squared_distances(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.maximum(squares - 2 * rows @ others.T, 0)
 
 
-def farthest_first(rows: np.ndarray, count: int) -> np.ndarray:
-    """Up to ``count`` distinct rows, each the farthest from those before it."""
-    chosen, gaps = [0], ((rows - rows[0]) ** 2).sum(axis=1)
-    while len(chosen) < count and gaps.max() > 1e-12:
-        chosen.append(gaps.argmax())
-        gaps = np.minimum(gaps, ((rows - rows[chosen[-1]]) ** 2).sum(axis=1))
-    return rows[chosen]
+def farthest_first(rows: np.ndarray, count: int, first: list[np.ndarray]) -> np.ndarray:
+    """Up to ``count`` points: the ``first`` ones, then the rows farthest from those before them."""
+    chosen = first[:count] or [rows[0]]
+    gaps = squared_distances(rows, np.array(chosen)).min(axis=1)
+    while len(chosen) < count and gaps.max(initial=0) > 1e-12:
+        chosen.append(rows[gaps.argmax()])
+        gaps = np.minimum(gaps, ((rows - chosen[-1]) ** 2).sum(axis=1))
+    return np.array(chosen)

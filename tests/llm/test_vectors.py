@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from chartlake.llm.permutation_index import build_index
-from chartlake.llm.range_join import cells_to_join, near_duplicate_vectors
+from chartlake.llm.range_join import cells_to_join, near_duplicate_vectors, pivots_among
 from chartlake.llm.vectors import unit_rows
 from tests.llm.corpus import by_id, embeddings, smallest_reachable
 
@@ -48,6 +48,31 @@ def test_most_vectors_stay_in_few_cells():
     assert cells_to_join(points, points[:40], 0.05)[1].sum() < 2 * len(points)
 
 
+def crowded(seed: int, length: int, crowd: int) -> np.ndarray:
+    """A tight crowd, a halo that thins out around it, and vectors that lie anywhere."""
+    rng = np.random.default_rng(seed)
+    spread = np.concatenate([[0.02] * crowd, rng.uniform(0.05, 0.8, 150), [50] * 150])
+    noise = unit_rows(rng.normal(size=(len(spread), length))) * spread[:, None]
+    return stored(rng.permutation(np.eye(length)[0] + noise))
+
+
+@pytest.mark.parametrize("length", [3, 32])
+def test_a_crowd_and_its_halo_match_all_pairs(spark, length):
+    rows = crowded(length, length, 700)
+    rows = np.vstack([rows, rows[:40]])
+    labels = np.arange(len(rows)) % 7 // 6
+    close = (unit_rows(rows) @ unit_rows(rows).T >= 0.98) & np.equal.outer(labels, labels)
+    found = near_duplicate_vectors(embeddings(spark, rows, labels.tolist()), tile_rows=64)
+    roots = smallest_reachable(len(rows), zip(*np.nonzero(np.triu(close))))
+    assert by_id(found, "n_links", "component_id") == list(zip(close.sum(axis=1) - 1, roots))
+
+
+def test_a_crowd_of_near_copies_is_not_compared_with_itself():
+    points = unit_rows(crowded(0, 32, 20_000))
+    in_core = cells_to_join(points, pivots_among(points[:4096], 512, 0.2), 0.2)[2]
+    assert in_core.sum() >= 20_000
+
+
 def test_recall_on_vectors_of_unequal_norm(spark):
     rng = np.random.default_rng(1)
     rows = stored(rng.normal(size=(6000, 24)) * rng.uniform(0.7, 1.3, (6000, 1)))
