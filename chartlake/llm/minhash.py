@@ -23,6 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartlake.functions.values import quoted
 from chartlake.llm import arrays
 from chartlake.llm.linking import in_tile_pairs, spanning_roots
 from chartlake.llm.tasks import hash_part, map_batches, map_groups, steps, texts_of
@@ -128,9 +129,22 @@ def near_duplicate_groups(docs: DataFrame, hashing: MinMaxHashing = MinMaxHashin
 
 
 def drop_near_duplicates(docs: DataFrame, hashing: MinMaxHashing = MinMaxHashing()) -> DataFrame:
-    """The rows of ``docs`` that are the first of their group."""
-    kept = near_duplicate_groups(docs, hashing).where("kept")
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(docs["*"])
+    """One row of ``docs`` for each group: that of its first document, with all its columns.
+
+    Of rows that repeat this ``doc_id`` only one stays, chosen by the hash of its text. Null, empty
+    and blank texts are groups of their own, and rows without an id are dropped.
+    """
+    kept = near_duplicate_groups(docs, hashing).where("kept").groupBy("doc_id").count()
+
+    def rows_of(ids: DataFrame) -> DataFrame:
+        return docs.join(ids.select("doc_id"), "doc_id", "left_semi").select(docs["*"])
+
+    once, repeated = kept.where(F.col("count") == 1), kept.where(F.col("count") > 1)
+    if repeated.isEmpty():
+        return rows_of(once)
+    row = F.struct(*map(quoted, docs.columns))
+    picked = rows_of(repeated).groupBy("doc_id").agg(F.min_by(row, F.xxhash64("text")).alias("row"))
+    return rows_of(once).union(picked.select("row.*"))
 
 
 def _signed(texts: DataFrame, hashing: MinMaxHashing) -> DataFrame:

@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes all that its predecessor kept, as written to Parquet and read again, so a lost
-executor costs no more than part of one stage.
+executor costs no more than part of one stage. Every stage reads texts of any length whole and gives
+no rows for no rows. All but the last hand on the columns of their input, whatever their names.
 """
 
 from __future__ import annotations
@@ -19,23 +20,39 @@ REPEAT_BYTES = 100
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop junk, toxic documents and those without text, as learnt from the ``labels`` table."""
+    """Drop junk and toxic documents, as learnt from the ``labels`` table.
+
+    Rows with a null or blank text or without an id go too. A null source or language is a site of
+    its own, and a repeated row stays or goes each time.
+    """
     kept = judge_quality(docs, read_table(spark, sf_dir, "labels")).where("kept")
     return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(docs["*"])
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of exact and near copies, by five-word shingles and a similarity of 0.8, keep the first."""
+    """Of exact and near copies, by five-word shingles and a similarity of 0.8, keep the first.
+
+    A repeated row stays once. A null or blank text is a copy of nothing, and a row without an id
+    goes.
+    """
     return drop_near_duplicates(docs, MinMaxHashing(shingle_words=5, percent=80))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each long passage in the first document that has it, and update ``n_chars``."""
+    """Leave each long passage in the first document that has it, and update ``n_chars``.
+
+    A document that is all repeats goes. Null and short texts and rows without an id pass unchanged,
+    and a repeated row is cut alike each time.
+    """
     return strip_repeats(docs, REPEAT_BYTES).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence of at most 2048 tokens."""
+    """Place every piece of every document in a sequence of at most 2048 tokens.
+
+    A null or empty text is its end token alone, a repeated row is placed each time, and a row
+    without an id is left out. Pieces of equal length are placed in the order of their ids.
+    """
     return pack_documents(docs)
 
 

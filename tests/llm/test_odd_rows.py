@@ -49,7 +49,7 @@ def exports(spark, tmp_path_factory) -> tuple[str, str]:
         (queries.nearest_neighbours, 1, []),
         (queries.packed_sequences, 2, ["sequence_id", "offset"]),
         (queries.stored_token_ids, 2, ["start"]),
-        (corpus_pipeline.run, 2, ["sequence_id", "offset"]),
+        (corpus_pipeline.run, 1, ["sequence_id", "offset"]),
     ],
 )
 def test_a_repeated_row_gets_the_same_result(spark, exports, query, times, placed_by):

@@ -43,6 +43,16 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     assert {row.doc_id for row in corpus_pipeline.run(spark, folder).collect()} == set(kept[2])
 
 
+def test_one_row_of_a_repeated_id_stays(spark):
+    texts = {1: [prose(1, 80)] * 3, 2: [prose(2, 80), prose(3, 80)], 3: [None] * 2, 4: ["alone"]}
+    rows = [(n, text, "en", "site", 0) for n, versions in texts.items() for text in versions]
+    docs = with_clashes(frame(spark, DOCUMENTS, rows))
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert kept.dtypes == docs.dtypes
+    found = sorted(kept.select("doc_id", "text").collect())
+    assert [n for n, text in found if text in texts[n]] == [1, 2, 3, 4]
+
+
 @pytest.mark.parametrize("texts", [[], odd_corpus()])
 def test_every_stage_takes_odd_and_empty_input(spark, tmp_path, texts):
     folder = export(spark, tmp_path, texts, [])
