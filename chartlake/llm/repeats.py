@@ -58,8 +58,9 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 50, lane_bytes: int = 4096)
     Windows never cross documents and are judged on the input. A text that repeats only itself has
     no spans, nor has a null or short one; of equal texts the first stays whole. Texts of any length
     are searched whole, no rows give no rows, and other columns are ignored. A repeated row is the
-    same document, and so no earlier one; a ``doc_id`` may not stand for two texts. ``lane_bytes``
-    is the most that one suffix array is built over, and changes no result.
+    same document, and so no earlier one. A ``doc_id`` with two texts to search is refused, as its
+    spans could fit only one. ``lane_bytes`` is the most that one suffix array is built over, and
+    changes no result.
     """
     if min_bytes < 8:
         raise ValueError("a repeat must be at least 8 bytes long")
@@ -68,6 +69,7 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 50, lane_bytes: int = 4096)
         digest = F.unhex(F.sha2("text", 256)).alias("bytes")
         extent = F.lit(0).alias("start"), F.length("text").alias("size")
         whole = keep(texts.select("doc_id", *extent, digest))
+        _require_one_text_each(whole)
         copies = keep(_with_first(whole).where("later").select("doc_id", "start", "size"))
         size = whole.agg(F.sum("size")).first()[0] or 0
         buckets = tasks.parts_for(docs.sparkSession, size, _BUCKET_TEXT_BYTES)
@@ -142,6 +144,12 @@ def anchored_segments(
     return arrays.mix(hashes[starts]).view(np.int64), starts, np.minimum(windows, _SEGMENT_WINDOWS)
 
 
+def _require_one_text_each(digests: DataFrame) -> None:
+    ids = digests.groupBy("doc_id").agg((F.min("bytes") != F.max("bytes")).alias("ambiguous"))
+    if ambiguous := ids.where("ambiguous").first():
+        raise ValueError(f"doc_id {ambiguous.doc_id} stands for several texts")
+
+
 def _string_hashes(data: np.ndarray, length: int) -> np.ndarray:
     """The hash of the ``length`` bytes from every position that has as many."""
     eights, places = arrays.eight_bytes_from(data), len(data) - length + 1

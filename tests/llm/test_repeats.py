@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from chartlake.llm.arrays import bounds_of
 from chartlake.llm.repeats import remove_repeats, strip_repeats
 from chartlake.llm.suffix_array import suffix_arrays
+from tests.builders import frame
 from tests.llm.corpus import by_id, documents, edited, odd_corpus, prose
 
 
@@ -85,5 +86,11 @@ def test_stripping_keeps_columns_and_whole_characters(spark):
     assert texts == {0: f"é{passage}é", 1: "one  two", 3: None, 4: ""}
 
 
+def test_an_id_with_two_texts_is_refused(spark):
+    docs = frame(spark, "doc_id long, text string", [(7, prose(1, 30)), (7, prose(2, 90))])
+    with pytest.raises(ValueError, match="doc_id 7"):
+        remove_repeats(docs)
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
