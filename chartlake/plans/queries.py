@@ -62,7 +62,7 @@ def refresh_tag_trends(
     tables = TrendTables(spark, new_folder(spark, "trends"))
     queue = import_queue(spark, data_dir)
     refresh_trends(queue, tables, _service(spark, data_dir), run_date, NO_WAITS)
-    return tables.series.read(missing_ok=True)
+    return tables.series.read()
 
 
 def requeue_failed_lookups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from chartlake.sources.tables import parquet_table
 from chartlake.streaming.drain import drain_queue
 from chartlake.trends.lookup import ANSWERS, InterestService, enrich_with_trends, instalments
 from chartlake.trends.requests import LookupPolicy
-from chartlake.trends.series import SERIES, align_to_period, pack_trend_rows
+from chartlake.trends.series import SeriesTable, pack_trend_rows
 from chartlake.trends.store import TrendStore
 
 _PAIR = ["partition_dt", "tag"]
@@ -33,10 +33,10 @@ class TrendTables:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        # Answers and series are written by the tasks that hold their hours, without a shuffle.
+        # Answers are written by the tasks that got them, without a shuffle.
         answers = parquet_table(spark, f"{root}/answers", ANSWERS, "partition_dt")
         self.answers = answers.without_rebalance()
-        self.series = parquet_table(spark, f"{root}/series", SERIES, "as_of").without_rebalance()
+        self.series = SeriesTable(spark, f"{root}/series")
         self.store = TrendStore(spark, f"{root}/store")
 
     def answered(self, days: list[date]) -> DataFrame:
@@ -49,11 +49,18 @@ class TrendTables:
 
     def unanswered(self, days: list[date]) -> DataFrame:
         """``partition_dt`` and ``tag`` of the tags whose every lookup has failed."""
+        return self._never(_ANSWERED, days)
+
+    def without_points(self, days: list[date]) -> DataFrame:
+        """``partition_dt`` and ``tag`` of the unanswered tags and those with an empty answer."""
+        return self._never(["ok"], days)
+
+    def _never(self, outcomes: list[str], days: list[date]) -> DataFrame:
         return (
             self.answers.read_partitions(days)
             .groupBy(_PAIR)
-            .agg(F.bool_or(F.col("outcome").isin(_ANSWERED)).alias("answered"))
-            .where(~F.col("answered"))
+            .agg(F.bool_or(F.col("outcome").isin(outcomes)).alias("happened"))
+            .where(~F.col("happened"))
             .select(_PAIR)
         )
 
@@ -74,7 +81,6 @@ def store_trends(
             tables.answers.append(enrich_with_trends(instalment, service, policy))
 
         answered = tables.answered(days)
-        looked_up = answered.unionByName(tables.unanswered(days), allowMissingColumns=True)
         # Every tag that cleans to a touched key competes for it, whichever item it came in.
         key = trend_row_key("partition_dt", "tag").alias("row_key")
         touched = pairs.select(key).distinct()
@@ -82,7 +88,8 @@ def store_trends(
         run_together(
             spark,
             [
-                partial(tables.series.replace, align_to_period(looked_up)),
+                partial(tables.series.add, answered.join(pairs, _PAIR, "left_semi"), days),
+                partial(tables.series.mark_failed, tables.without_points(days), days),
                 partial(tables.store.put, pack_trend_rows(rivals), [str(day) for day in days]),
             ],
         )

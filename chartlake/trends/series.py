@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartlake import schemas
@@ -15,6 +17,7 @@ from chartlake.functions.trend_keys import (
     row_key,
 )
 from chartlake.functions.values import computed_once
+from chartlake.sources.tables import parquet_table
 
 # The long series table: 168 rows for an answered tag, and one marked as failed for any other.
 SERIES = schemas.struct_of(
@@ -26,6 +29,39 @@ SERIES = schemas.struct_of(
 )
 
 
+class SeriesTable:
+    """``SERIES`` as one Parquet dataset in ``failed=<bool>/as_of=<day>`` folders.
+
+    A tag's hours never change once written, so they are only added to. Just the failure marks are
+    rewritten, and a retry costs no more than its own hours and a row for each failed tag.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        stored = schemas.struct_of(**{f.name: f.dataType for f in SERIES if f.name != "failed"})
+        # Without a shuffle all hours of a tag lie in one file, which a stop keeps or loses whole.
+        self._hours, self._marks = (
+            parquet_table(spark, f"{path}/failed={failed}", stored, "as_of").without_rebalance()
+            for failed in ("false", "true")
+        )
+
+    def read(self) -> DataFrame:
+        hours = self._hours.read(missing_ok=True).withColumn("failed", F.lit(False))
+        return hours.union(self._marks.read(missing_ok=True).withColumn("failed", F.lit(True)))
+
+    def add(self, answers: DataFrame, days: list[date]) -> None:
+        """Write the hours of those ``answers`` of some days that have points and are not stored."""
+        openings = self._hours.read_partitions(days).where(F.col("hour") == period_start("as_of"))
+        written = openings.select(F.col("as_of").alias("partition_dt"), "tag")
+        new = answers.where(F.array_size("points") > 0).join(written, written.columns, "left_anti")
+        self._hours.append(align_to_period(new))
+
+    def mark_failed(self, pairs: DataFrame, days: list[date]) -> None:
+        """Mark these ``partition_dt`` and ``tag`` rows as failed, and no other tag of the days."""
+        unknown = {name: F.lit(None).cast(SERIES[name].dataType) for name in ("hour", "interest")}
+        marks = pairs.withColumnRenamed("partition_dt", "as_of").withColumns(unknown)
+        self._marks.replace(marks, days)
+
+
 def align_to_period(answers: DataFrame) -> DataFrame:
     """Answers as ``SERIES``: every hour of the request period and no other, gaps as null."""
     hours = period_hours("partition_dt")

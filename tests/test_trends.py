@@ -238,6 +238,19 @@ def test_a_backlog_is_stored_under_its_own_days(spark, queue, tables, tmp_path):
     assert requeue_failed(queue, tables, [jan(2), DAY]).count() == 0
 
 
+def test_a_retry_adds_its_own_hours_and_rewrites_no_others(spark, tables, tmp_path):
+    service, folder = logging_service(tmp_path), tmp_path / "trends/series"
+    impatient = LookupPolicy(retries=0, backoff_seconds=0, pause_seconds=0)
+    store_trends(tables, service, impatient, tag_rows(spark, "music", "flaky", "rare"))
+    assert_rows(tables.series.read().where("failed").select("tag"), [("flaky",), ("rare",)])
+    before = data_files(folder / "failed=false")
+    store_trends(tables, service, NO_WAITS, tag_rows(spark, "flaky", "music"))
+    assert before.items() < data_files(folder / "failed=false").items()
+    expected = [("flaky", False, 168), ("music", False, 168), ("rare", True, 1)]
+    assert_rows(tables.series.read().groupBy("tag", "failed").count(), expected)
+    assert spark.read.parquet(str(folder)).count() == 2 * 168 + 1
+
+
 @pytest.mark.parametrize("error", [requests.Outage, ConnectionRefusedError])
 def test_an_outage_fails_the_run_and_leaves_the_items_pending(spark, queue, tables, error):
     def fetch(request):
