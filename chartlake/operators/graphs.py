@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.operators.joins import lookup_join
@@ -55,13 +58,20 @@ def _are_stars(links: DataFrame) -> bool:
 
 
 def basket_page_rank(
-    members: DataFrame, keep: Keep, iterations: int = 20, damping: float = 0.85
+    members: DataFrame,
+    keep: Keep,
+    iterations: int = 20,
+    damping: float = 0.85,
+    lane_rows: int = 100_000,
 ) -> DataFrame:
     """``item`` and ``score``: PageRank where items are linked by the baskets they share.
 
     ``members`` is ``Baskets.members``. The links, quadratic in a basket's size, are never listed.
     Each item puts its score per unit of link weight into its baskets and takes out what the others
     put in, so an iteration is linear in the memberships.
+
+    These are partitioned once by item and once by basket, and only the scores move after that. An
+    item or basket is split into a lane for every ``lane_rows`` memberships, which changes no score.
     """
     items = keep(
         members.groupBy("item").agg(
@@ -69,28 +79,53 @@ def basket_page_rank(
         )
     )
     n = max(items.count(), 1)
+
+    def lanes(rows: Column, of: str) -> Column:
+        return F.ceil(rows / lane_rows).cast("int").alias(f"{of}_lanes")
+
     # Each item also gets a basket of its own, through which it takes its own contributions back.
     own = items.select(
-        (-1 - F.col("item")).alias("basket"), "item", (-F.col("baskets")).alias("sign")
+        (-1 - F.col("item")).alias("basket"),
+        "item",
+        (-F.col("baskets")).alias("sign"),
+        lanes(F.lit(1), "basket"),
     )
-    shared = members.select("basket", "item", F.lit(1).alias("sign"))
+    shared = members.select(
+        "basket", "item", F.lit(1).alias("sign"), lanes(F.col("size"), "basket")
+    )
+    item_lanes, share = lanes(F.col("baskets"), "item"), F.col("sign") / F.col("weight")
     flows = keep(
         lookup_join(shared.unionByName(own), items, "item").select(
-            "basket", "item", (F.col("sign") / F.col("weight")).alias("share")
+            "basket", "basket_lanes", "item", item_lanes, share.alias("share")
         )
     )
-    scores = items.select("item", F.lit(1 / n).alias("score"))
-    for iteration in range(1, iterations + 1):
-        pots = (
-            lookup_join(flows, scores, "item")
-            .groupBy("basket")
-            .agg(F.sum(F.col("share") * F.col("score")).alias("pot"))
-        )
-        scores = (
-            lookup_join(flows, pots, "basket")
-            .groupBy("item")
-            .agg(((1 - damping) / n + damping * F.sum("pot")).alias("score"))
-        )
-        if iteration % _ITERATIONS_PER_WRITE == 0:
-            scores = keep(scores)
-    return scores
+    put_in = F.sum(F.col("share") * F.col("score")).alias("pot")
+    taken_out = ((1 - damping) / n + damping * F.sum("pot")).alias("score")
+    scores = items.select("item", item_lanes, F.lit(1 / n).alias("score"))
+    with _in_lanes(flows, "item") as by_item, _in_lanes(flows, "basket") as by_basket:
+        for left in reversed(range(iterations)):
+            pots = _meet(by_item, scores, "item").groupBy("basket", "basket_lanes").agg(put_in)
+            scores = _meet(by_basket, pots, "basket").groupBy("item", "item_lanes").agg(taken_out)
+            if left % _ITERATIONS_PER_WRITE == 0:
+                scores = keep(scores)
+    return scores.select("item", "score")
+
+
+@contextmanager
+def _in_lanes(flows: DataFrame, key: str) -> Iterator[DataFrame]:
+    """``flows`` cached by ``key`` and ``lane``. A lost partition is read again from its table."""
+    lane = F.pmod(F.xxhash64("item", "basket"), F.col(f"{key}_lanes")).cast("int")
+    dealt = flows.withColumn("lane", lane).drop(f"{key}_lanes").repartition(key, "lane")
+    cached = dealt.sortWithinPartitions(key, "lane").persist()
+    try:
+        # Spark knows how a cache is partitioned only once it is filled.
+        cached.count()
+        yield cached
+    finally:
+        cached.unpersist()
+
+
+def _meet(laned: DataFrame, values: DataFrame, key: str) -> DataFrame:
+    """Send each key's value to all its lanes, so that the rows there need no shuffle."""
+    lane = F.explode(F.sequence(F.lit(0), F.col(f"{key}_lanes") - 1))
+    return laned.join(values.withColumn("lane", lane).drop(f"{key}_lanes"), [key, "lane"])

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import combinations, permutations
+from itertools import combinations, pairwise, permutations
 
 import pytest
 
@@ -70,7 +71,8 @@ def test_a_giant_basket_is_never_paired(spark):
     assert rows_of(baskets.partner_counts().groupBy("partners").count()) == [(199_999, 200_000)]
 
 
-def test_page_rank_equals_the_walk_over_listed_links(sets, baskets, names):
+@pytest.mark.parametrize("lane_rows", [3, 1000])
+def test_page_rank_equals_the_walk_over_listed_links(sets, baskets, names, lane_rows):
     links = Counter(pair for tags in sets for pair in permutations(tags, 2))
     weight = Counter()
     for (source, _), n in links.items():
@@ -81,10 +83,24 @@ def test_page_rank_equals_the_walk_over_listed_links(sets, baskets, names):
         for (source, target), n in links.items():
             inflow[target] += scores[source] * n / weight[source]
         scores = {tag: 0.15 / len(weight) + 0.85 * inflow[tag] for tag in weight}
-    found = rows_of(basket_page_rank(baskets.members, materialize, iterations=5))
+    found = rows_of(basket_page_rank(baskets.members, materialize, 5, lane_rows=lane_rows))
     assert {names[item]: score for item, score in found} == pytest.approx(scores, rel=1e-12)
 
 
+def test_page_rank_shuffles_scores_and_not_memberships(baskets, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plans = []
+
+    def keep(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return materialize(rows)
+
+    basket_page_rank(baskets.members, keep, iterations=1)
+    nodes = re.findall(r"\+- (SortMergeJoin|Exchange|InMemoryTableScan)", plans[-1])
+    readers = [above for above, node in pairwise(nodes) if node == "InMemoryTableScan"]
+    assert readers == ["SortMergeJoin"] * 2
+
+
 def test_frequent_itemsets(sets, pairs):
     counts = Counter(
         c for tags in sets for size in (2, 3, 4) for c in combinations(sorted(tags), size)
