@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.functions.values import quoted
@@ -53,23 +53,22 @@ _SPAN = "struct<start: long, end: long>"
 
 
 def repeated_spans(docs: DataFrame, min_bytes: int = 50, lane_bytes: int = 4096) -> DataFrame:
-    """``doc_id`` and ``spans``, the maximal byte ranges that repeats cover, where there are any.
+    """``doc_id``, ``digest`` and ``spans`` of each text with repeats: the byte ranges they cover.
 
     Windows never cross documents and are judged on the input. A text that repeats only itself has
     no spans, nor has a null or short one; of equal texts the first stays whole. Texts of any length
     are searched whole, no rows give no rows, and other columns are ignored. A repeated row is the
-    same document, and so no earlier one. A ``doc_id`` with two texts to search is refused, as its
-    spans could fit only one. ``lane_bytes`` is the most that one suffix array is built over, and
-    changes no result.
+    same document, and so no earlier one. Different texts under one ``doc_id`` are documents of
+    their own, in the order of their SHA-256 ``digest``. ``lane_bytes`` is the most that one suffix
+    array is built over, and changes no result.
     """
     if min_bytes < 8:
         raise ValueError("a repeat must be at least 8 bytes long")
     texts = tasks.texts_of(docs).where(F.length("text") >= min_bytes)
     with tasks.steps(docs.sparkSession) as keep:
-        digest = F.unhex(F.sha2("text", 256)).alias("bytes")
-        extent = F.lit(0).alias("start"), F.length("text").alias("size")
-        whole = keep(texts.select("doc_id", *extent, digest))
-        _require_one_text_each(whole)
+        listed, texts = _numbered(texts, keep)
+        whole = listed.select("number", F.lit(0), "size", "digest")
+        whole = whole.toDF("doc_id", "start", "size", "bytes")
         copies = keep(_with_first(whole).where("later").select("doc_id", "start", "size"))
         size = whole.agg(F.sum("size")).first()[0] or 0
         buckets = tasks.parts_for(docs.sparkSession, size, _BUCKET_TEXT_BYTES)
@@ -77,7 +76,8 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 50, lane_bytes: int = 4096)
         shared = keep(_shared_anchors(originals, min_bytes, buckets))
         segments = keep(_cut_segments(texts, _with_lane_bytes(shared)))
         found = _search(segments, min_bytes, lane_bytes, keep)
-        return materialize(_merged(copies.union(found)))
+        merged = _merged(copies.union(found)).withColumnRenamed("doc_id", "number")
+        return materialize(merged.join(listed, "number").select("doc_id", "digest", "spans"))
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
@@ -86,7 +86,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     Every row with an id gives one row, and a null text is empty. Spans are exact in bytes, so
     ``kept`` may hold part of a character.
     """
-    marked = tasks.texts_of(docs).join(repeated_spans(docs, min_bytes), "doc_id", "left")
+    texts = tasks.texts_of(docs).withColumn("digest", _digest(F.col("text")))
+    marked = texts.join(repeated_spans(docs, min_bytes), ["doc_id", "digest"], "left")
     marked = marked.withColumn("spans", F.coalesce("spans", F.array().cast(f"array<{_SPAN}>")))
 
     def cut(batch: pa.RecordBatch) -> list:
@@ -108,7 +109,8 @@ def strip_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     def cut(texts: pa.Array, cuts: pa.Array) -> pa.Array:
         return pa.array(_without(texts, cuts, whole_characters=True), pa.binary())
 
-    joined = docs.join(spans, docs["doc_id"] == spans["doc_id"], "left")
+    same_text = [docs["doc_id"] == spans["doc_id"], _digest(docs["text"]) == spans["digest"]]
+    joined = docs.join(spans, same_text, "left")
     # Only the texts that lose something are sent to Python.
     touched = spans["spans"].isNotNull()
     rest = cut(F.when(touched, docs["text"].cast("binary")), spans["spans"]).cast("string")
@@ -144,10 +146,23 @@ def anchored_segments(
     return arrays.mix(hashes[starts]).view(np.int64), starts, np.minimum(windows, _SEGMENT_WINDOWS)
 
 
-def _require_one_text_each(digests: DataFrame) -> None:
-    ids = digests.groupBy("doc_id").agg((F.min("bytes") != F.max("bytes")).alias("ambiguous"))
-    if ambiguous := ids.where("ambiguous").first():
-        raise ValueError(f"doc_id {ambiguous.doc_id} stands for several texts")
+def _digest(text: Column) -> Column:
+    return F.unhex(F.sha2(text.cast("binary"), 256))
+
+
+def _numbered(texts: DataFrame, keep: Keep) -> tuple[DataFrame, DataFrame]:
+    """Each document's ``doc_id``, ``digest``, ``size`` and ``number``, and the texts by number.
+
+    Numbers ascend with the ids, which serve as they are unless one stands for several texts.
+    """
+    digested = texts.withColumn("digest", _digest(F.col("text")))
+    listed = keep(digested.select("doc_id", "digest", F.length("text").alias("size")).distinct())
+    if listed.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
+        return listed.withColumn("number", F.col("doc_id")), texts
+    ordered = listed.orderBy("doc_id", "digest")
+    listed = keep(ordered.withColumn("number", F.monotonically_increasing_id()))
+    renumbered = lookup_join(digested, listed, ["doc_id", "digest"])
+    return listed, keep(renumbered.select(F.col("number").alias("doc_id"), "text"))
 
 
 def _string_hashes(data: np.ndarray, length: int) -> np.ndarray:

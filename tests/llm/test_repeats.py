@@ -1,12 +1,15 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
+from hashlib import sha256
 from itertools import groupby
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from chartlake.llm.arrays import bounds_of
 from chartlake.llm.repeats import remove_repeats, strip_repeats
@@ -86,10 +89,23 @@ def test_stripping_keeps_columns_and_whole_characters(spark):
     assert texts == {0: f"é{passage}é", 1: "one  two", 3: None, 4: ""}
 
 
-def test_an_id_with_two_texts_is_refused(spark):
-    docs = frame(spark, "doc_id long, text string", [(7, prose(1, 30)), (7, prose(2, 90))])
-    with pytest.raises(ValueError, match="doc_id 7"):
-        remove_repeats(docs)
+def test_texts_that_share_an_id_are_documents_of_their_own(spark):
+    early, shared = prose(1, 30), prose(2, 40)
+    rows = [(-3, early), (7, f"{prose(3, 20)} {early} {shared}"), (7, f"{shared} {prose(4, 90)}")]
+    rows += [(7, "short"), (2**62, f"{prose(4, 50)} {prose(5, 20)}")]
+    rows.sort(key=lambda row: (row[0], sha256(row[1].encode()).digest()))
+    results = brute_force([text for _, text in rows], 50)
+    expected = [(doc_id, *result) for (doc_id, _), result in zip(rows, results)]
+    docs = frame(spark, "doc_id long, text string", rows * 2).repartition(3)
+    found = remove_repeats(docs).select("doc_id", "n_bytes", F.size("spans"), "kept").collect()
+    assert Counter((*row[:3], bytes(row.kept)) for row in found) == Counter(expected * 2)
+
+
+def test_a_short_text_is_not_cut_with_another_of_its_id(spark):
+    passage = prose(1, 30)
+    rows = [(1, passage), (2, passage), (2, "short"), (2, None)]
+    stripped = strip_repeats(frame(spark, "doc_id long, text string", rows))
+    assert Counter(stripped.collect()) == Counter([(1, passage), (2, "short"), (2, None)])
 
 
 def test_an_empty_table(spark):
