@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chartlake.llm import vectors
 from chartlake.llm.linking import in_tile_pairs, spanning_roots
@@ -146,11 +147,11 @@ def _place(
             row, cell = np.nonzero(flags)
             visits.append([chosen[row], cell, (cell == home[row]) & ~in_core[row], in_core[row]])
         rows, *places = map(np.concatenate, zip(*visits))
-        return [batch["first"].take(rows), *places]
+        return [*batch.take(rows).columns, *places]
 
-    schema = "first long, cell int, at_home boolean, in_core boolean"
-    visits = map_batches(sized.drop("label"), place, schema, limit=_ROWS_AT_ONCE)
-    return keep(visits.join(distinct, "first").withColumn("length", F.size("embedding")))
+    added = StructType.fromDDL("cell int, at_home boolean, in_core boolean")
+    schema = StructType([*sized.schema, *added])
+    return keep(map_batches(sized, place, schema, limit=_ROWS_AT_ONCE).drop("cells"))
 
 
 def _core_links(placed: DataFrame) -> DataFrame:
