@@ -1,4 +1,4 @@
-"""The words of a batch of texts as 64-bit hashes, and their n-grams."""
+"""The words of a batch of texts, spelled out or as 64-bit hashes, and their n-grams."""
 
 from __future__ import annotations
 
@@ -8,7 +8,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from chartlake.llm.arrays import GOLDEN, bounds_of, eight_bytes_from, flat_bytes, mix, ranges
+from chartlake.llm.arrays import (
+    GOLDEN,
+    binary_column,
+    bounds_of,
+    eight_bytes_from,
+    flat_bytes,
+    mix,
+    ranges,
+)
 
 _BYTES = np.arange(256, dtype=np.uint8)
 # Tables by byte value: space and the five control characters from tab to carriage return;
@@ -54,6 +62,32 @@ def hash_terms(texts: pa.Array, stem_bytes: Sequence[int]) -> Iterator[Words]:
         yield Words(mix(heads[longer] << 64 - 8 * size), bounds_of(longer)[bounds])
 
 
+def spell_words(data: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The words of bytes that end in white space, each with a space after it, and their ends."""
+    inside = ~np.frombuffer(data.tobytes().translate(_WHITE_SPACE.tobytes()), bool)
+    closes = ~inside & np.roll(inside, 1)
+    return split_spelled(np.where(inside, data, 0x20)[inside | closes]), np.flatnonzero(closes)
+
+
+def split_spelled(data: np.ndarray) -> pa.Array:
+    """The words of bytes in which each has one space after it, which it keeps."""
+    return binary_column(data, np.append(0, np.flatnonzero(data == 0x20) + 1))
+
+
+def join_spelled(words: pa.Array, bounds: np.ndarray) -> pa.Array:
+    """Each run of spelled words as one text, without the space at its end."""
+    data, offsets = flat_bytes(words)
+    filled = np.diff(bounds) > 0
+    ends = offsets[bounds]
+    return binary_column(np.delete(data, ends[1:][filled] - 1), ends - bounds_of(filled))
+
+
+def as_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts with a line feed after each, and the bounds of the texts."""
+    data, bounds = flat_bytes(texts)
+    return np.insert(data, bounds[1:], 0x0A), bounds + np.arange(len(bounds))
+
+
 def _split(texts: pa.Array, separators: np.ndarray) -> tuple[np.ndarray, ...]:
     """All bytes in lower case, each word's start and size, and the bounds of each text's words."""
     data, bounds = flat_bytes(texts)
