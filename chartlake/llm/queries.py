@@ -5,12 +5,14 @@ Token ids and texts are reported by their digests, which keeps a result small en
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.llm import backoff, byte_bpe, minhash, packing, quality, range_join, repeats
 from chartlake.llm.chunks import ID, tokenizer_file
+from chartlake.llm.collocations import mine_collocations
 from chartlake.llm.permutation_index import build_index
+from chartlake.llm.secret_scan import SHAPES, find_secrets
 from chartlake.llm.token_counts import count_tokens
 from chartlake.llm.token_store import read_token_store, write_token_store
 from chartlake.llm.word_tokens import WordTokenizer
@@ -107,3 +109,27 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     counts = count_tokens(docs, tokenizer_file("byte_bpe_50k.json"))
     return counts.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 most cohesive phrases of two to four words."""
+    return mine_collocations(read_table(spark, data_dir, "documents"))
+
+
+def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, and counts and a digest of the shapes."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("findings", lambda finding: finding.kind.isin(*kinds))
+
+    def listed(findings: Column) -> Column:
+        spans = F.transform(findings, lambda f: F.concat_ws(":", f.kind, f.start, f.end))
+        return F.array_join(spans, ",")
+
+    return find_secrets(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in SHAPES),
+        F.sha2(listed(of_kinds(*SHAPES)), 256).alias("base_sha256"),
+        listed(F.col("findings")).alias("spans"),
+        F.array_max("findings.bits").alias("max_bits"),
+    )
