@@ -98,7 +98,7 @@ def publish_charts(
                 partial(counter_leaders, videos, window, keep=keep),
             ],
         )
-        words = tags.cloud_words(tags.tag_word_weights(videos, window), stop_words)
+        words = tags.cloud_words(tags.tag_word_weights(videos, window, ()), stop_words)
         usage = tags.tag_count_histogram(videos, window)
         popularity = category_popularity(videos, categories, window)
         points = keep(chart_points(videos, window, leaders))

@@ -43,8 +43,8 @@ def tag_cloud_words(
     spark: SparkSession, data_dir: str, week: TrailingWindow = REPORT_WEEK
 ) -> DataFrame:
     """The two hundred words that the cloud shows, and their sizes."""
-    stop_words = read_export(spark, data_dir, "stop_words")
-    return tags.cloud_words(tag_word_weights(spark, data_dir, week), stop_words)
+    weights = tags.tag_word_weights(read_export(spark, data_dir, "video_snapshots"), week, ())
+    return tags.cloud_words(weights, read_export(spark, data_dir, "stop_words"))
 
 
 def weekly_tag_stats(

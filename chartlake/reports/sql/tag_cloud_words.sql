@@ -3,8 +3,7 @@ stops AS (SELECT lower(word) FROM stop_words),
 words AS (
     SELECT regexp_replace(term, '''s$', '') AS word
     FROM (SELECT unnest(regexp_extract_all(tag, '[\p{L}\p{N}_][\p{L}\p{N}_'']*')) AS term FROM row_tags)
-    WHERE word NOT IN ('a', 'and', 'of', 'the') AND NOT regexp_full_match(word, '\d+')
-      AND term NOT IN (FROM stops) AND word NOT IN (FROM stops)
+    WHERE NOT regexp_full_match(word, '\d+') AND word NOT IN (FROM stops)
 )
 SELECT shown AS word, count(*) AS weight, count(*)::DOUBLE / max(count(*)) OVER () AS relative_size
 FROM (

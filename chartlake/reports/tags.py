@@ -70,16 +70,15 @@ def tag_word_weights(
 def cloud_words(weights: DataFrame, stop_words: DataFrame, k: int = 200) -> DataFrame:
     """Of :func:`tag_word_weights`, the ``k`` words to draw, with a ``relative_size`` up to 1.
 
-    Numbers and the ``word`` values of ``stop_words``, in any case, are left out. A possessive
-    counts for its word, and a plural for its singular if that occurs too.
+    A possessive counts for its word. Numbers and the ``word`` values of ``stop_words``, in any
+    case, are then left out, and a plural counts for its singular if that remains too.
     """
     stops = stop_words.select(F.lower("word").alias("stop"))
     word = F.regexp_replace("term", "'s$", "")
     words = (
-        weights.join(stops, F.col("term") == F.col("stop"), "left_anti")
-        .groupBy(word.alias("word"))
+        weights.groupBy(word.alias("word"))
         .agg(F.sum("weight").alias("weight"))
-        .where(~F.col("word").rlike(r"^\d+$") & ~F.col("word").isin(*STOP_WORDS))
+        .where(~F.col("word").rlike(r"^\d+$"))
         .join(stops, F.col("word") == F.col("stop"), "left_anti")
     )
     plurals = words.where(~F.col("word").endswith("s")).select(

@@ -100,9 +100,10 @@ def test_word_weights_count_every_snapshot(history):
 
 def test_cloud_words_fold_plurals_and_possessives_and_drop_numbers(spark):
     terms = {"cat": 1, "cats": 2, "cat's": 1, "news": 2, "bas": 1, "bass": 1, "2024": 9, "the's": 9}
-    weights = frame(spark, "term string, weight long", [*terms.items(), ("how", 9), ("let's", 9)])
-    words = tags.cloud_words(weights, frame(spark, "word string", [("HOW",), ("let's",)]), k=3)
-    assert_rows(words, [("cat", 4, 1.0), ("news", 2, 0.5), ("bas", 1, 0.25)])
+    weights = frame(spark, "term string, weight long", [*terms.items(), ("how", 9), ("let's", 3)])
+    stop_words = frame(spark, "word string", [("HOW",), ("the",), ("let's",)])
+    words = tags.cloud_words(weights, stop_words, k=4)
+    assert_rows(words, [("cat", 4, 1.0), ("let", 3, 0.75), ("news", 2, 0.5), ("bas", 1, 0.25)])
 
 
 def test_tags_per_video_lists_each_count(history):
