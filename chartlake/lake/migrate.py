@@ -6,88 +6,115 @@ from collections import Counter
 from collections.abc import Collection
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from chartlake import schemas
 from chartlake.functions.values import quoted, row_digest
+from chartlake.operators.checksums import checksums, differing_columns
+from chartlake.operators.tally import Tally
 from chartlake.schemas import camel_case
+from chartlake.session import run_together
 from chartlake.sources.files import Files, literal_path, require_apart
+from chartlake.sources.listing import SCANNED_FILE, STRICTLY, entry_name, list_files, stored_schema
 from chartlake.sources.tables import Partition, Table
 
+_DAY = "partition_dt"
+
 
 class MigrationError(RuntimeError):
-    """A source file went unread, or the migrated table does not hold the rows of its source."""
+    """A source file went unread, or the migrated table does not hold the values of its source."""
 
 
 def both_layouts(schema: StructType) -> StructType:
     """``schema`` with the old spelling of each column too, so that one scan reads either layout."""
-    renamed = [field for field in schema if "_" in field.name and field.name != "partition_dt"]
+    renamed = [field for field in schema if "_" in field.name and field.name != _DAY]
     return StructType(
         schema.fields + [StructField(camel_case(field.name), field.dataType) for field in renamed]
     )
 
 
+def extra_fields(stored: StructType, schema: StructType) -> list[StructField]:
+    """Those of the ``stored`` columns that ``schema`` has in neither spelling."""
+    known = {name.lower() for name in both_layouts(schema).names}
+    return [field for field in stored if field.name.lower() not in known]
+
+
 def normalize_columns(df: DataFrame, schema: StructType = schemas.VIDEO_SNAPSHOTS) -> DataFrame:
     """Bring rows of either layout, or of a scan of both, under ``schema``. No value changes.
 
-    A column takes whichever of its spellings is filled, and is null if the input has none.
+    A column takes whichever of its spellings is filled, and is null if the input has none. Columns
+    beyond the declared ones follow those as they are.
     """
-
-    def column(field: StructField) -> Column:
-        spellings = [name for name in df.columns if _bare(name) == _bare(field.name)]
-        values = [F.col(quoted(name)).cast(field.dataType) for name in spellings]
-        return F.coalesce(*values, F.lit(None).cast(field.dataType)).alias(field.name)
-
-    return df.select([column(field) for field in schema])
+    declared = [F.coalesce(*_spellings(df, field)).alias(field.name) for field in schema]
+    return df.select(*declared, *(quoted(field.name) for field in extra_fields(df.schema, schema)))
 
 
 def read_whole(table: Table, days: Collection[Partition]) -> DataFrame:
     """Some days with every value that their files hold, whichever layout they are in.
 
     Old names become current ones, and columns beyond the declared ones follow those. Files that
-    disagree about a column's type are refused.
+    disagree about a column's type by more than its width are refused.
     """
-    declared = both_layouts(table.schema)
-    known = {_bare(name) for name in declared.names}
-    extra = [field for field in table.stored_schema(days) if _bare(field.name) not in known]
-    rows = replace(table, schema=StructType(declared.fields + extra)).read(days, missing_ok=True)
-    return normalize_columns(rows, StructType(table.schema.fields + extra))
+    extra = extra_fields(table.stored_schema(days), table.schema)
+    everything = StructType(both_layouts(table.schema).fields + extra)
+    rows = replace(table, schema=everything).read(days, missing_ok=True)
+    return normalize_columns(rows, table.schema)
 
 
 def migrate_table(source_path: str, target: Table) -> dict[str, int]:
     """Rewrite the ORC table at ``source_path``, in either layout or both, as ``target``.
 
-    Day folders may be named ``partition_dt=<day>`` or just ``<day>``. It takes one scan and one
-    write, with no shuffle, as the rows lie by day already. The source is only read, and a rerun
-    replaces what an earlier one wrote.
+    Day folders may be named ``partition_dt=<day>`` or just ``<day>``, and columns beyond the
+    declared ones are carried along. The values are scanned once and written with no shuffle, as the
+    rows lie by day already. The source is only read, and a rerun replaces its earlier copy.
 
-    A data file that is empty, broken or in no day folder is an error, and so is any day whose rows
-    as read back differ in number from the source's. Returns the rows of each source folder; an
-    unpartitioned source is one folder with an empty name.
+    Each column's checksum is gathered from the source during the write. Nothing is published unless
+    the files as read back have the same checksums, and each day as many rows as its source folders.
+    A data file that is empty, broken or in no day folder is an error too. Returns the rows of each
+    source folder; an unpartitioned source is one folder with an empty name.
     """
-    spark, files = target.spark, Files(target.spark, source_path)
+    spark, by_day = target.spark, bool(target.partition_by)
     require_apart(spark, source_path, target.path)
-    folders = _readable_folders(files, source_path, bool(target.partition_by))
-    stored = StructType([f for f in both_layouts(target.schema) if f.name != "partition_dt"])
-    scan = spark.read.load(literal_path(source_path), "orc", stored, recursiveFileLookup="true")
-    folder = files.entry_of_row(source_path) if target.partition_by else F.lit("")
-    scan = scan.withColumn("folder", folder)
-    dated = scan.withColumn("partition_dt", F.substring_index("folder", "=", -1))
-    target.without_rebalance().replace(normalize_columns(dated, target.schema))
-
-    source_rows = dict.fromkeys(folders, 0) | dict(scan.groupBy("folder").count().collect())
-    expected = Counter()
-    for folder, n_rows in source_rows.items():
-        expected[_day_of(folder)] += n_rows
-    day = "partition_dt" if target.partition_by else F.lit("")
-    found = Counter(dict(target.read().groupBy(day).count().collect()))
-    if found != expected:
-        wrong = sorted((found - expected) + (expected - found))
-        raise MigrationError(f"{target.path} and {source_path} differ in their rows: {wrong}")
-    return source_rows
+    folders = _source_folders(source_path, target)
+    require_readable = partial(_require_readable, spark, source_path, folders if by_day else None)
+    _, source_rows, stored = run_together(
+        spark,
+        [
+            require_readable,
+            partial(_rows_by_folder, spark, source_path, by_day),
+            partial(stored_schema, spark, [source_path], "orc"),
+        ],
+    )
+    extra = extra_fields(stored, target.schema)
+    declared = [field for field in target.schema if field.name != _DAY]
+    scan = _scan(spark, source_path, StructType(both_layouts(StructType(declared)).fields + extra))
+    folder = entry_name(spark, source_path, SCANNED_FILE, decode=False)
+    day = F.col(_DAY) if by_day else F.lit("")
+    if by_day:
+        scan = scan.withColumn(_DAY, F.substring_index(folder, "=", -1))
+
+    held = {field.name: _spellings(scan, field) for field in declared}
+    held |= {field.name: [F.col(quoted(field.name))] for field in extra}
+    source_sums = Tally(scan, sums=checksums(held, day))
+
+    def verify(written: DataFrame) -> None:
+        sums = checksums({name: [F.col(quoted(name))] for name in held}, day)
+        days = written.groupBy(day).agg(F.count("*"), sums).collect()
+        surplus = Counter({day: n_rows for day, n_rows, _ in days})
+        for name, n_rows in source_rows.items():
+            surplus[_day_of(name)] -= n_rows
+        if wrong := sorted(day for day, n_rows in surplus.items() if n_rows):
+            raise MigrationError(f"the copy of {source_path} differs in its rows: {wrong}")
+        if wrong := differing_columns(held, [source_sums["sums"]], [row[2] for row in days]):
+            raise MigrationError(f"the copy of {source_path} differs in the values of {wrong}")
+
+    widened = replace(target, schema=StructType(target.schema.fields + extra), rebalance=False)
+    widened.replace(normalize_columns(source_sums.rows, target.schema), verify=verify)
+    return dict.fromkeys(folders, 0) | source_rows
 
 
 def adopt_day_folders(source_path: str, target: Table) -> DataFrame:
@@ -142,8 +169,11 @@ def reconcile(legacy: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
-def _bare(name: str) -> str:
-    return name.replace("_", "").lower()
+def _spellings(df: DataFrame, field: StructField) -> list[Column]:
+    """The columns that stand for a declared one, in its type; one of nulls if there is none."""
+    names = field.name.lower(), camel_case(field.name).lower()
+    found = [F.col(quoted(name)) for name in df.columns if name.lower() in names]
+    return [column.cast(field.dataType) for column in found or [F.lit(None)]]
 
 
 def _day_of(folder: str) -> str:
@@ -157,14 +187,35 @@ def _names_a_day(folder: str) -> bool:
         return False
 
 
-def _readable_folders(files: Files, root: str, by_day: bool) -> set[str]:
-    """The source's folders, once it is sure that a scan will read every data file in them."""
+def _source_folders(root: str, target: Table) -> list[str]:
+    """The source's day folders, provided that they are whole and the target has no others."""
+    files = Files(target.spark, root)
     if files.exists(f"{root}/_pending"):
         raise MigrationError(f"a rewrite of {root} was cut short; run that job again first")
-    folders = set(filter(_names_a_day, files.folders(root))) if by_day else {""}
-    for path, length in files.data_files(root):
-        if not length:
-            raise MigrationError(f"{root}/{path} is empty")
-        if by_day and path.partition("/")[0] not in folders:
-            raise MigrationError(f"{root}/{path} lies in no day folder")
+    if not target.partition_by:
+        return [""]
+    folders = list(filter(_names_a_day, files.entries(root)))
+    if foreign := sorted(set(target.partitions()) - set(map(_day_of, folders))):
+        raise MigrationError(f"{target.path} holds days that {root} does not: {foreign}")
     return folders
+
+
+def _require_readable(spark: SparkSession, root: str, day_folders: list[str] | None) -> None:
+    """Refuse a source with a data file that a scan would pass over or could give no day."""
+    fault = F.when(F.col("length") == 0, "is empty")
+    if day_folders is not None:
+        misplaced = ~F.regexp_extract("path", "^([^/]*)/", 1).isin(day_folders)
+        fault = fault.when(misplaced, "lies in no day folder")
+    if found := list_files(spark, root).select("path", fault.alias("fault")).dropna().first():
+        raise MigrationError(f"{root}/{found.path} {found.fault}")
+
+
+def _rows_by_folder(spark: SparkSession, root: str, by_day: bool) -> dict[str, int]:
+    """No column is read, and a path is taken apart once for each file."""
+    files = _scan(spark, root, StructType()).groupBy(F.col(SCANNED_FILE).alias("file")).count()
+    folder = entry_name(spark, root, "file") if by_day else F.lit("")
+    return dict(files.groupBy(folder).sum("count").collect())
+
+
+def _scan(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    return spark.read.load(literal_path(root), "orc", schema, recursiveFileLookup=True, **STRICTLY)

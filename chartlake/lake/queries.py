@@ -104,7 +104,7 @@ def sql_over_chart_views(
 
 def list_partition_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, files and bytes per day of the stored history."""
-    return upkeep.partition_inventory(import_snapshots(spark, data_dir))
+    return upkeep.partition_inventory(import_snapshots(spark, data_dir)).drop("n_empty_files")
 
 
 def compact_day_partitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from chartlake import schemas
 from chartlake.functions.values import quoted
 from chartlake.lake.migrate import read_whole
 from chartlake.sources.files import Files
+from chartlake.sources.listing import list_files
 from chartlake.sources.scratch import materialize, scratch
 from chartlake.sources.tables import Partition, Table, no_rows, scan_orc
 
@@ -32,22 +33,31 @@ _COLUMN_SUMMARY = schemas.struct_of(
 
 
 def list_table_files(table: Table) -> DataFrame:
-    """``partition_dt``, ``path`` and ``length`` of each data file. No file is opened.
+    """``partition_dt``, ``path`` and ``length`` of each data file, even an empty one.
 
-    Success markers, checksums and hidden files are not data files.
+    No file is opened. Success markers, checksums and hidden files are not data files, and a file
+    in no day folder has a null day.
     """
-    files = table.spark.read.load(table.path, "binaryFile", recursiveFileLookup="true")
-    day = F.regexp_extract("path", r".*/partition_dt=([^/]*)/", 1)
-    return files.select(day.alias("partition_dt"), "path", "length")
+    day = F.nullif(F.regexp_extract("path", "^partition_dt=([^/]*)/", 1), F.lit(""))
+    path = F.concat(F.lit(f"{table.path}/"), "path")
+    files = list_files(table.spark, table.path)
+    return files.select(day.alias("partition_dt"), path.alias("path"), "length")
 
 
 def partition_inventory(table: Table) -> DataFrame:
-    """Rows, data files and bytes per day folder."""
+    """Rows, data files, bytes and empty files per day folder.
+
+    Scans pass over an empty file in silence, though it usually stands for rows that were lost.
+    """
     rows = table.read().groupBy("partition_dt").agg(F.count("*").alias("n_rows"))
     files = (
         list_table_files(table)
         .groupBy("partition_dt")
-        .agg(F.count("*").alias("n_files"), F.sum("length").alias("n_bytes"))
+        .agg(
+            F.count("*").alias("n_files"),
+            F.sum("length").alias("n_bytes"),
+            F.count_if(F.col("length") == 0).alias("n_empty_files"),
+        )
     )
     return rows.join(files, "partition_dt", "right").fillna({"n_rows": 0})
 
@@ -104,7 +114,7 @@ def describe_columns(spark: SparkSession, roots: Mapping[str, str]) -> DataFrame
 
 def displaced_before(spark: SparkSession, root: str, day: date) -> list[str]:
     """The folders that rewrites of a table displaced before a day. No reader needs them."""
-    names = Files(spark, root).folders(f"{root}/_replaced")
+    names = Files(spark, root).entries(f"{root}/_replaced")
     return [f"{root}/_replaced/{name}" for name in names if name < f"{day:%Y%m%d}"]
 
 

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 from itertools import batched
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake import schemas
 from chartlake.functions.times import DAY_PATTERN, parse_date
-from chartlake.sources.files import Files, literal_path, require_apart, unique_name
-from chartlake.sources.queue import ITEMS_PER_BATCH, TagQueue, failing_members, is_file_damage
+from chartlake.sources.faults import unreadable_members
+from chartlake.sources.files import Files, for_each, literal_path, require_apart, unique_name
+from chartlake.sources.listing import SCANNED_FILE, list_files, relative_path
+from chartlake.sources.queue import ITEMS_PER_BATCH, TagQueue, item_of_folder
 from chartlake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -24,57 +27,91 @@ BACKLOG_ROWS = schemas.struct_of(partition_dt=schemas.DATE, tags=schemas.STRING)
 _PAIR = ["partition_dt", "tag"]
 
 
+@dataclass(frozen=True)
+class _Datasets:
+    """Datasets of tags that lie ``depth`` levels below ``root``: a backlog's or the queue's own."""
+
+    spark: SparkSession
+    root: str
+    depth: int = 1
+
+    def rows(self, entries: Sequence[str], skip_damage: bool = False) -> DataFrame:
+        """``entry``, ``item``, ``partition_dt`` and ``tag`` of the datasets at these paths."""
+        paths = [literal_path(f"{self.root}/{entry}") for entry in entries]
+        schema = schemas.extended(BACKLOG_ROWS, tag=schemas.STRING)
+        options = {"recursiveFileLookup": True, "ignoreCorruptFiles": skip_damage}
+        path = relative_path(self.spark, self.root, SCANNED_FILE)
+        day_folder = parse_date(F.regexp_extract(path, f"/partition_dt=({DAY_PATTERN})/", 1))
+        rows = self.spark.read.load(paths, "orc", schema, **options).select(
+            self._entry(path),
+            item_of_folder(F.substring_index(self._entry(path), "/", -1)).alias("item"),
+            F.coalesce("partition_dt", day_folder).alias("partition_dt"),
+            F.coalesce("tags", "tag").alias("tag"),
+        )
+        return rows.withColumn("partition_dt", _day_of_row())
+
+    def readable(self, entries: Sequence[str]) -> list[str]:
+        """Those of the datasets that have files, none of which is empty or broken."""
+
+        def read_through(some: Sequence[str]) -> None:
+            self.rows(some).write.format("noop").mode("append").save()
+
+        if not entries:
+            return []
+        files = list_files(self.spark, self.root, entries)
+        shortest = files.groupBy(self._entry(F.col("path"))).agg(F.min("length")).collect()
+        whole = sorted(entry for entry, length in shortest if length)
+        broken = unreadable_members(whole, read_through)
+        return [entry for entry in whole if entry not in broken]
+
+    def _entry(self, path: Column) -> Column:
+        return F.substring_index(path, "/", self.depth).alias("entry")
+
+
 def import_backlog(backlog: str, queue: TagQueue, run_date: date) -> None:
     """Make each plain ORC dataset in ``backlog`` a pending item of its name, and empty the folder.
 
-    A dataset with an empty or broken file is quarantined whole under ``run_date``. The others are
-    kept under ``imported`` in the queue once their tags are pending. Tags that an item of the same
-    name holds or has handled are neither lost nor repeated, so a stopped import may be run again.
-    Both folders must lie on one file system.
+    A dataset with an empty or broken file is quarantined whole under ``run_date``, but a fault of
+    storage condemns none. The others are kept under ``imported`` in the queue once their tags are
+    pending. Tags that an item of the same name holds or has handled are neither lost nor repeated,
+    so a stopped import may be run again. Both folders must lie on one file system.
     """
-    spark, files = queue.spark, Files(queue.spark, backlog)
-    require_apart(spark, backlog, queue.root)
-
-    def rows_of(names: Sequence[str]) -> DataFrame:
-        paths = [literal_path(f"{backlog}/{name}") for name in names]
-        rows = spark.read.load(paths, "orc", BACKLOG_ROWS, recursiveFileLookup="true")
-        rows = rows.withColumns({"item": files.entry_of_row(backlog), "tag": F.col("tags")})
-        return rows.select("item", _day_of_row(), "tag")
-
-    def read_through(names: Sequence[str]) -> None:
-        rows_of(names).write.format("noop").mode("append").save()
+    files, datasets = Files(queue.spark, backlog), _Datasets(queue.spark, backlog)
+    require_apart(queue.spark, backlog, queue.root)
 
-    def is_whole(name: str) -> bool:
-        lengths = [length for _, length in files.data_files(f"{backlog}/{name}")]
-        return bool(lengths) and all(lengths)
+    def move(names: Sequence[str], folder: str) -> None:
+        for_each(lambda name: files.move(f"{backlog}/{name}", f"{folder}/{name}"), names)
 
     queue.quarantine_strays(run_date)
     for names in batched(files.entries(backlog), ITEMS_PER_BATCH):
-        whole = [name for name in names if is_whole(name)]
-        broken = failing_members(whole, read_through, is_file_damage) if whole else {}
-        readable = [name for name in whole if name not in broken]
-        if readable:
+        if readable := datasets.readable(names):
             handled = queue.done_items().where(F.col("item").isin(readable))
-            fresh = rows_of(readable).join(handled, ["item", *_PAIR], "left_anti")
+            rows = datasets.rows(readable).drop("entry")
+            fresh = rows.join(handled, handled.columns, "left_anti")
             queue.put(fresh.unionByName(queue.pending.read_partitions(readable)).distinct())
-        imported = f"{queue.root}/imported/run={unique_name()}"
-        for name in readable:
-            files.move(f"{backlog}/{name}", f"{imported}/{name}")
-        for name in sorted(set(names) - set(readable)):
-            log.warning("backlog dataset %s cannot be read", name)
-            files.move(f"{backlog}/{name}", f"{queue.pending.path}/{name}")
-        queue.quarantine_strays(run_date)
+        move(readable, f"{queue.root}/imported/run={unique_name()}")
+        if unreadable := sorted(set(names) - set(readable)):
+            log.warning("these backlog datasets cannot be read: %s", unreadable)
+            move(unreadable, queue.pending.path)
+            queue.quarantine_strays(run_date)
 
 
 def release_quarantined(queue: TagQueue) -> DataFrame:
     """Queue the usable tags of quarantined items, unless another item holds or held them.
 
-    The quarantine itself is left as it is. Returns the released pairs as read back, each with the
-    smallest ``source_item`` that gives it.
+    An item that was set aside as unreadable takes part once all of it reads again, as after a file
+    was restored. The quarantine itself is left as it is. Returns the released pairs as read back,
+    each with the smallest ``source_item`` that gives it.
     """
     queue.recover()
-    usable = queue.quarantined().select("item", _day_of_row(), "tag").dropna()
-    sources = materialize(usable.groupBy(_PAIR).agg(F.min("item").alias("source_item")))
+    rows = queue.quarantined().select("item", _day_of_row(), "tag")
+    for entries in batched(queue.unreadable_entries(), ITEMS_PER_BATCH):
+        datasets = _Datasets(queue.spark, f"{queue.root}/quarantine", entries[0].count("/") + 1)
+        # Most stay broken for good. One lenient scan rules those out without a search for each.
+        hopeful = datasets.rows(entries, skip_damage=True).select("entry").distinct().collect()
+        if mended := datasets.readable([entry for (entry,) in hopeful]):
+            rows = rows.unionByName(datasets.rows(mended).drop("entry"))
+    sources = materialize(rows.dropna().groupBy(_PAIR).agg(F.min("item").alias("source_item")))
     return queue.add_missing(sources.select(_PAIR), "release").join(sources, _PAIR)
 
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+import threading
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -19,6 +22,10 @@ SETTINGS = {
     "spark.speculation": "false",
 }
 
+# For each session, the settings as every open block of many_small_files found them.
+_found_settings: dict[SparkSession, list[dict[str, str]]] = defaultdict(list)
+_settings_lock = threading.Lock()
+
 
 def start_session(
     name: str, master: str | None = None, settings: Mapping[str, str] | None = None
@@ -28,6 +35,30 @@ def start_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def many_small_files(spark: SparkSession) -> Iterator[None]:
+    """Within the block, divide work as suits files that cost more to open than to read.
+
+    Spark otherwise lists each folder in a task of its own, and gives a thousand small files that
+    are to be written to a single task. Blocks may overlap; the last to end restores the settings.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * cores),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    }
+    with _settings_lock:
+        _found_settings[spark].append({key: spark.conf.get(key) for key in settings})
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            for key, value in _found_settings[spark].pop().items():
+                spark.conf.set(key, value)
+
+
 def run_together[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark jobs side by side and return their results in order.
 

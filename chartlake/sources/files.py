@@ -4,12 +4,19 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Collection, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+# Each operation mostly waits for the file system's reply, so this many are under way at once.
+_CONCURRENT_OPERATIONS = 16
+
+# Success markers, checksums and work in progress, by the rule that Spark's scans follow.
+HIDDEN_NAME = r"^(\.|_[^=]*$)"
 
 
 def unique_name() -> str:
@@ -21,7 +28,8 @@ class Files:
     """The file system that holds ``root``. All paths passed to it must lie on the same one."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._spark = spark
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -31,38 +39,26 @@ class Files:
         """The path with its scheme and without ``..`` or doubled slashes."""
         return self._system.makeQualified(self._path(path)).toString()
 
-    def folders(self, path: str) -> list[str]:
-        """The names of the folders directly in ``path``; none if it does not exist."""
+    def depth(self, path: str) -> int:
+        """How many folders deep the path lies in its file system."""
+        return self._system.makeQualified(self._path(path)).depth()
+
+    def names(self, path: str) -> list[str]:
+        """The names of all that lies directly in ``path``; none if it does not exist."""
         if not self.exists(path):
             return []
-        entries = self._system.listStatus(self._path(path))
-        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+        found = self._paths(self._system.listStatus(self._path(path)))
+        return sorted(entry.rpartition("/")[2] for entry in found)
 
     def entries(self, path: str) -> list[str]:
         """The names of the files and folders directly in ``path`` that are not hidden."""
-        found = self._system.listStatus(self._path(path)) if self.exists(path) else []
-        names = (entry.getPath().getName() for entry in found)
-        return sorted(name for name in names if not _is_hidden(name))
+        return [name for name in self.names(path) if not re.match(HIDDEN_NAME, name)]
 
-    def data_files(self, path: str) -> Iterator[tuple[str, int]]:
-        """The relative path and length of every file at or under ``path`` that is not hidden.
-
-        Spark's scans pass over an empty file in silence, so only a listing shows it.
-        """
-        for entry in self._system.listStatus(self._path(path)):
-            name = entry.getPath().getName()
-            if _is_hidden(name):
-                continue
-            if entry.isDirectory():
-                yield from ((f"{name}/{rest}", n) for rest, n in self.data_files(f"{path}/{name}"))
-            else:
-                yield name, entry.getLen()
-
-    def entry_of_row(self, path: str) -> Column:
-        """In a scan of files under ``path``, the name of the entry there that a row is from."""
-        depth = self._system.makeQualified(self._path(path)).depth()
-        parts = F.split(F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?/", ""), "/")
-        return F.url_decode(F.replace(parts[depth], F.lit("+"), F.lit("%2B")))
+    def matching(self, path: str, pattern: str) -> list[str]:
+        """The relative paths under ``path`` that fit a glob pattern and end in no hidden name."""
+        found = self._paths(self._system.globStatus(self._path(f"{literal_path(path)}/{pattern}")))
+        tails = (entry.split("/")[-len(pattern.split("/")) :] for entry in found)
+        return sorted("/".join(tail) for tail in tails if not re.match(HIDDEN_NAME, tail[-1]))
 
     def is_empty(self, path: str) -> bool:
         return len(self._system.listStatus(self._path(path))) == 0
@@ -94,17 +90,33 @@ class Files:
         finally:
             self._system.delete(self._path(path), True)
 
+    def _paths(self, statuses: JavaObject | None) -> list[str]:
+        """The paths of a listing. They cross over from the JVM as one text, not one by one."""
+        paths = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        joined = as_sequence(self._spark, paths).mkString("\0") if paths else ""
+        return joined.split("\0") if joined else []
+
+
+def as_sequence(spark: SparkSession, array: JavaObject) -> JavaObject:
+    """An array in the JVM as a Scala sequence there."""
+    return getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(array)
+
+
+def for_each[T](operation: Callable[[T], None], operands: Collection[T]) -> None:
+    """Do independent folder operations side by side. The first failure is raised once all end."""
+    if len(operands) == 1:
+        return operation(*operands)
+    with ThreadPoolExecutor(_CONCURRENT_OPERATIONS) as pool:
+        running = [pool.submit(operation, operand) for operand in operands]
+    for outcome in running:
+        outcome.result()
+
 
 def literal_path(path: str) -> str:
     """A path that Spark will not take for a pattern."""
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
 
 
-def _is_hidden(name: str) -> bool:
-    """Success markers, checksums and work in progress, by the rule that Spark's scans follow."""
-    return name.startswith(".") or (name.startswith("_") and "=" not in name)
-
-
 def require_apart(spark: SparkSession, source: str, target: str) -> None:
     """Refuse a target that is the source, lies within it or contains it."""
     first, second = (Files(spark, path).qualified(path) + "/" for path in (source, target))

@@ -16,7 +16,8 @@ A queue has one writer at a time.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass
 from datetime import date
 from itertools import batched
@@ -29,7 +30,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from chartlake import schemas
-from chartlake.sources.files import Files, unique_name
+from chartlake.session import many_small_files
+from chartlake.sources.faults import unreadable_members
+from chartlake.sources.files import Files, for_each, unique_name
+from chartlake.sources.listing import STRICTLY, count_indexed, decoded, list_files
 from chartlake.sources.scratch import scratch
 from chartlake.sources.tables import Table, no_rows, parquet_table
 
@@ -58,8 +62,8 @@ _QUARANTINED_ROWS = schemas.extended(
     schemas.QUEUE_ITEMS, quarantined_on=schemas.DATE, reason=schemas.STRING
 )
 
-# Spark's errors for files that are at fault themselves, as opposed to a failing cluster.
-_DAMAGED_FILE_ERRORS = ("FAILED_READ_FILE", "CONFLICTING_", "INVALID_PARTITION_VALUE")
+# The underscore hides unreadable items from scans, which they would break.
+_UNREADABLE = "_unreadable"
 
 # How Spark names the folder of an empty value.
 _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
@@ -81,32 +85,6 @@ class Verdict:
         return "" if name == _EMPTY_NAME else name
 
 
-def failing_members[T](
-    members: Sequence[T],
-    action: Callable[[Sequence[T]], None],
-    blames_member: Callable[[Exception], bool],
-) -> dict[T, Exception]:
-    """Run ``action`` on all members at once, halving a set that fails until the culprits remain.
-
-    An error that is no member's fault is raised at once.
-    """
-    try:
-        action(members)
-    except Exception as error:
-        if not blames_member(error):
-            raise
-        if len(members) == 1:
-            return {members[0]: error}
-        half = len(members) // 2
-        first = failing_members(members[:half], action, blames_member)
-        return first | failing_members(members[half:], action, blames_member)
-    return {}
-
-
-def is_file_damage(error: Exception) -> bool:
-    return any(kind in str(error) for kind in _DAMAGED_FILE_ERRORS)
-
-
 class TagQueue:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -124,7 +102,8 @@ class TagQueue:
         A pending item that is listed in ``items`` and gets no row is withdrawn.
         """
         self.recover()
-        self.pending.replace(rows, items)
+        with many_small_files(self.spark):
+            self.pending.replace(rows, items)
 
     def add(self, pairs: DataFrame, purpose: str) -> DataFrame:
         """Queue (``partition_dt``, ``tag``) rows as new items, one per day.
@@ -158,7 +137,7 @@ class TagQueue:
         Quarantined items do not count: their tags were never looked up. A pending file that cannot
         be read is an error.
         """
-        if empty := self._with_empty_files(self.pending_folders()):
+        if (folders := self.pending_folders()) and (empty := self._with_empty_files(folders)):
             raise OSError(f"{self.pending.path} has empty files in {sorted(empty)}")
         finished = self._finished_pairs().read(missing_ok=True).distinct()
         return self.pending.read(missing_ok=True).select(_PAIR).unionByName(finished)
@@ -172,6 +151,10 @@ class TagQueue:
         rows = self._read(f"{self.root}/quarantine", _QUARANTINED_ROWS)
         return rows.select("quarantined_on", _item_name(), "reason", *_PAIR)
 
+    def unreadable_entries(self) -> list[str]:
+        """What was set aside as unreadable, as paths below ``quarantine``."""
+        return self._files.matching(f"{self.root}/quarantine", f"*/{_UNREADABLE}/*/*")
+
     def ledger(self) -> DataFrame:
         return self._read(f"{self.root}/ledger", LEDGER, format="parquet")
 
@@ -182,25 +165,32 @@ class TagQueue:
     def read_items(self, folders: Sequence[str]) -> DataFrame:
         """The rows of some pending items, under the declared schema."""
         paths = [f"{self.pending.path}/{folder}" for folder in folders]
-        rows = self.spark.read.load(paths, "orc", schemas.QUEUE_ITEMS, basePath=self.pending.path)
+        options = {"basePath": self.pending.path, **STRICTLY}
+        with many_small_files(self.spark):
+            rows = self.spark.read.load(paths, "orc", schemas.QUEUE_ITEMS, **options)
         return rows.select(_item_name(), *_PAIR)
 
     def inspect(self, folders: Sequence[str]) -> list[Verdict]:
         """Read pending items through and judge each: a null tag or day damages the whole item.
 
-        An item is unreadable if any of its files is empty or broken, or if it yields no rows.
+        An item is unreadable if it yields no rows, or if one of its files is empty or is found
+        broken twice over. A fault of storage blames no item, and is raised if it lasts.
         """
         verdicts = {folder: Verdict(folder, "unreadable") for folder in folders}
-        by_item = {verdict.item: verdict for verdict in verdicts.values()}
+        by_item = {verdict.item: folder for folder, verdict in verdicts.items()}
 
         def measure(some: Sequence[str]) -> None:
-            for row in _item_statistics(self.read_items(some)).collect():
-                verdict = by_item[row.item]
-                verdict.reason, verdict.n_rows, verdict.n_tags, verdict.first_day = row[1:]
-
-        if whole := sorted(set(folders) - self._with_empty_files(folders)):
-            for folder, error in failing_members(whole, measure, is_file_damage).items():
-                log.warning("queue item %s cannot be read: %s", verdicts[folder].item, error)
+            rows = self.read_items(some)
+            items = _item_statistics(rows).collect()
+            # Only if some file gave no row can one be empty, which is worth a listing.
+            all_gave_rows = sum(item.n_files for item in items) == count_indexed(rows)
+            hollow = set() if all_gave_rows else self._with_empty_files(some)
+            for name, _, *findings in items:
+                if by_item[name] not in hollow:
+                    verdicts[by_item[name]] = Verdict(by_item[name], *findings)
+
+        for folder, error in unreadable_members(sorted(folders), measure).items():
+            log.warning("queue item %s cannot be read: %s", verdicts[folder].item, error)
         return list(verdicts.values())
 
     def quarantine_strays(self, run_date: date) -> None:
@@ -258,16 +248,16 @@ class TagQueue:
         return self._finished
 
     def _with_empty_files(self, folders: Sequence[str]) -> set[str]:
-        return {
-            folder
-            for folder in folders
-            if not all(size for _, size in self._files.data_files(f"{self.pending.path}/{folder}"))
-        }
+        empty = list_files(self.spark, self.pending.path, folders).where(F.col("length") == 0)
+        holders = empty.select(F.substring_index("path", "/", 1)).distinct()
+        return {folder for (folder,) in holders.collect()}
 
     def _move_settled(self, moves: Sequence[tuple[str, str]]) -> None:
-        for folder, target in moves:
-            if not self._files.exists(f"{self.root}/{target}"):
-                self._files.move(f"{self.pending.path}/{folder}", f"{self.root}/{target}")
+        def move(entry: tuple[str, str]) -> None:
+            with suppress(FileExistsError):
+                self._files.move(f"{self.pending.path}/{entry[0]}", f"{self.root}/{entry[1]}")
+
+        for_each(move, moves)
         self._files.move(self._settling, f"{self.root}/ledger/run={unique_name()}")
 
     def _read(
@@ -278,6 +268,12 @@ class TagQueue:
         return self.spark.read.load(path, format, schema, **options).select(schema.names)
 
 
+def item_of_folder(folder: Column) -> Column:
+    """:attr:`Verdict.item` for a column. Whatever is not an item's folder goes by its own name."""
+    name = decoded(F.replace(F.substr(folder, F.lit(len("item=") + 1)), F.lit(_EMPTY_NAME)))
+    return F.when(folder.startswith("item="), name).otherwise(folder)
+
+
 def _item_name() -> Column:
     """A folder name cannot tell an empty item name from null, and no item is null."""
     return F.ifnull("item", F.lit("")).alias("item")
@@ -286,8 +282,7 @@ def _item_name() -> Column:
 def _destination(reason: str | None, run_date: date) -> str:
     if reason is None:
         return "done"
-    # The underscore hides unreadable items from scans, which they would break.
-    kind = "_unreadable" if reason == "unreadable" else f"reason={reason}"
+    kind = _UNREADABLE if reason == "unreadable" else f"reason={reason}"
     return f"quarantine/quarantined_on={run_date}/{kind}"
 
 
@@ -295,6 +290,9 @@ def _item_statistics(rows: DataFrame) -> DataFrame:
     reason = F.when(F.count("tag") < F.count("*"), "null_tag").when(
         F.count("partition_dt") < F.count("*"), "null_day"
     )
-    return rows.groupBy("item").agg(
-        reason, F.count("*"), F.count_distinct("tag"), F.min("partition_dt")
+    n_files = F.size(F.collect_set("file")).alias("n_files")
+    return (
+        rows.withColumn("file", F.input_file_name())
+        .groupBy("item")
+        .agg(n_files, reason, F.count("*"), F.count_distinct("tag"), F.min("partition_dt"))
     )

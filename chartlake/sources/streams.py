@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -35,12 +36,25 @@ def run_batches(
 
     Without ``every`` this returns once all that had arrived is handled; with an interval such as
     ``"5 minutes"`` it keeps running. After a stop the last batch may come again, so ``handle``
-    must be safe to repeat.
+    must be safe to repeat. What it raises is raised here as it is, so that callers can catch it.
     """
+    raised = []
+
+    def guarded(batch: DataFrame, number: int) -> None:
+        try:
+            handle(batch, number)
+        except Exception as error:
+            raised.append(error)
+            raise
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(guarded).option("checkpointLocation", checkpoint)
     query = writer.trigger(**trigger).start()
     try:
         query.awaitTermination()
+    except StreamingQueryException:
+        if raised:
+            raise raised[-1] from raised[-1].__cause__
+        raise
     finally:
         query.stop()

@@ -17,7 +17,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from chartlake.sources.files import Files, unique_name
+from chartlake.sources.files import Files, for_each, unique_name
+
+_SUCCESS_MARKER = "_SUCCESS"
 
 
 def pending_folder(root: str) -> str:
@@ -44,9 +46,12 @@ def finish_swap(spark: SparkSession, root: str) -> None:
     files = Files(spark, root)
     if not files.exists(f"{root}/_pending"):
         return
-    for name in files.folders(pending_folder(root)):
+
+    def swap(name: str) -> None:
         if files.exists(f"{root}/{name}"):
             files.move(f"{root}/{name}", f"{root}/_pending/old/{name}")
         if not files.is_empty(f"{pending_folder(root)}/{name}"):
             files.move(f"{pending_folder(root)}/{name}", f"{root}/{name}")
+
+    for_each(swap, [name for name in files.names(pending_folder(root)) if name != _SUCCESS_MARKER])
     files.move(f"{root}/_pending", f"{root}/_replaced/{unique_name()}")

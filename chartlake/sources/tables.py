@@ -16,7 +16,8 @@ from pyspark.sql.types import StructType
 
 from chartlake import schemas
 from chartlake.functions.values import quoted
-from chartlake.sources.files import Files
+from chartlake.sources.files import Files, literal_path
+from chartlake.sources.listing import list_files, stored_schema
 from chartlake.sources.swap import finish_swap, pending_folder, replacing
 
 Partition = str | date
@@ -79,11 +80,7 @@ class Table:
         """Every column that any file of some partitions has, read from the files' footers."""
         wanted, folders = {str(value) for value in only}, self._folders()
         paths = ["/".join(folder) for value, folder in folders.items() if value in wanted]
-        paths = [path for path in paths if Files(self.spark, path).entries(path)]
-        if not paths:
-            return StructType()
-        options = {"mergeSchema": "true", "recursiveFileLookup": "true"}
-        return self.spark.read.load(paths, self.format, **options).schema
+        return stored_schema(self.spark, paths, self.format)
 
     def recover(self) -> None:
         """Finish what a stopped writer had committed. Every write begins with this."""
@@ -109,22 +106,33 @@ class Table:
         self._writer(rows).save(self.path, mode="append", **attempt)
 
     def replace(
-        self, rows: DataFrame, partitions: Collection[Partition] = (), batch_id: int | None = None
+        self,
+        rows: DataFrame,
+        partitions: Collection[Partition] = (),
+        batch_id: int | None = None,
+        verify: Callable[[DataFrame], None] | None = None,
     ) -> None:
         """Replace the partitions that ``rows`` fall in, all or none; the others stay untouched.
 
         ``rows`` may be computed from this table. Those of ``partitions`` that get no row are
         dropped. A stream's ``batch_id`` is committed with the rows, for :meth:`holds_batch`.
-        An unpartitioned table is replaced whole, as a folder of its parent.
+        An unpartitioned table is replaced whole, as a folder of its parent. ``verify`` gets the
+        new rows as read back before they are committed, and nothing changes if it raises.
         """
+
+        def write(path: str) -> None:
+            self._writer(rows).save(path)
+            if verify:
+                verify(self._scan([path]))
+
         files = Files(self.spark, self.path)
         if not self.partition_by:
             parent, _, name = files.qualified(self.path).rpartition("/")
             with replacing(self.spark, parent) as staging:
-                self._writer(rows).save(f"{staging}/{name}")
+                write(f"{staging}/{name}")
             return
         with replacing(self.spark, self.path) as staging:
-            self._writer(rows).save(staging)
+            write(staging)
             for value in partitions:
                 files.make_folder(f"{staging}/{self.partition_by[0]}={value}")
             if batch_id is not None:
@@ -148,7 +156,7 @@ class Table:
     def last_batch(self) -> int:
         """The number of the last micro-batch that was written; -1 if there was none."""
         files, bases = Files(self.spark, self.path), (pending_folder(self.path), self.path)
-        marked = (int(name) for base in bases for name in files.folders(f"{base}/{_BATCH_MARKER}"))
+        marked = (int(name) for base in bases for name in files.entries(f"{base}/{_BATCH_MARKER}"))
         return next(marked, -1)
 
     def holds_batch(self, batch_id: int) -> bool:
@@ -166,7 +174,7 @@ class Table:
         return {
             unquote(name.partition("=")[2]): (base, name)
             for base in (self.path, pending_folder(self.path))
-            for name in files.folders(base)
+            for name in files.entries(base)
             if "=" in name
         }
 
@@ -215,14 +223,19 @@ def scan_orc(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
 
     The schema is the union of the files' own. A file that is empty or broken is an error.
     """
-    lengths = dict(Files(spark, path).data_files(path))
-    if empty := [name for name, length in lengths.items() if not length]:
-        raise OSError(f"{path} has empty data files: {empty[:10]}")
-    if not lengths:
+    keys = F.regexp_extract_all("path", F.lit("([^/=]*)=[^/]*/"))
+    n_files, empty, layouts = (
+        list_files(spark, path)
+        .agg(F.count("*"), F.min(F.when(F.col("length") == 0, F.col("path"))), F.collect_set(keys))
+        .first()
+    )
+    if empty is not None:
+        raise OSError(f"the data file {path}/{empty} is empty")
+    if not n_files:
         return no_rows(spark, StructType()), []
-    folders = (folder for name in lengths for folder in name.split("/")[:-1] if "=" in folder)
-    rows = spark.read.load(path, "orc", mergeSchema="true", ignoreCorruptFiles="false")
-    return rows, sorted({unquote(folder.partition("=")[0]) for folder in folders})
+    schema = stored_schema(spark, [path], "orc")
+    rows = spark.read.load(literal_path(path), "orc", schema, ignoreCorruptFiles="false")
+    return rows, sorted({unquote(key) for layout in layouts for key in layout})
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

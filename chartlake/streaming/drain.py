@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass, field
 from datetime import date
 from itertools import batched
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 from chartlake import schemas
+from chartlake.session import many_small_files
+from chartlake.sources.faults import failing_members
 from chartlake.sources.files import Files
-from chartlake.sources.queue import ITEMS_PER_BATCH, TagQueue, failing_members
+from chartlake.sources.listing import LISTED_FILES
+from chartlake.sources.queue import ITEMS_PER_BATCH, TagQueue, Verdict
 from chartlake.sources.streams import run_batches, watch_folder
+from chartlake.sources.tables import no_rows
 
 log = logging.getLogger(__name__)
 
@@ -24,12 +28,13 @@ Handler = Callable[[DataFrame], None]
 # The classes of SQL states for bad values, and for errors that a query raises on purpose.
 _DATA_ERROR_STATES = ("22", "P0")
 
-_LANDED_FILES = schemas.struct_of(
-    path=schemas.STRING,
-    modificationTime=schemas.TIMESTAMP,
-    length=schemas.LONG,
-    content=BinaryType(),
-)
+
+class Postponed(Exception):
+    """Raised by a handler that has dealt with all its items but these, which stay pending."""
+
+    def __init__(self, items: Collection[str]):
+        super().__init__(f"{len(items)} items wait for a later run")
+        self.items = items
 
 
 def is_data_error(error: Exception) -> bool:
@@ -53,46 +58,103 @@ def drain_queue(
     ``tag`` rows of up to ``items_per_call`` items. It must be safe to repeat, as it sees an item
     again after a stop or when a failure is traced to one of its companions.
 
-    Damaged items are quarantined under ``run_date``, and so is an item on which ``handler`` raises
-    an error that ``blames_item``. Any other error is the run's: it is raised at once and the items
-    stay pending. No outcome depends on how the items are batched.
+    Damaged items are quarantined under ``run_date``, and so is an item on which ``handler`` twice
+    raises an error that ``blames_item``. But a handler that fails in the same way on no rows, or on
+    every one of several items, is itself broken. Its error is then raised, like any that blames no
+    item, and the items stay pending. No outcome depends on how the items are batched.
 
     Progress is recorded by where the items lie. Each drain therefore starts a stream of its own,
     which also sees items that an earlier drain left or that were put back.
     """
     queue.quarantine_strays(run_date)
-    if not queue.pending_folders():
+    drain = _Drain(queue, handler, run_date, items_per_call, blames_item)
+    if not drain.unseen():
         return
 
-    def handle(folders: Sequence[str]) -> None:
-        handler(queue.read_items(folders))
-
-    def settle(folders: Sequence[str]) -> None:
-        verdicts = queue.inspect(folders)
-        queue.settle([verdict for verdict in verdicts if verdict.reason], run_date)
-        for group in batched([v for v in verdicts if not v.reason], items_per_call):
-            failures = failing_members([verdict.folder for verdict in group], handle, blames_item)
-            for verdict in group:
-                if verdict.folder in failures:
-                    log.error("queue item %s failed: %s", verdict.item, failures[verdict.folder])
-                    verdict.reason = "handler_failed"
-            queue.settle(group, run_date)
-
-    def settle_announced(files: DataFrame, _: int) -> None:
-        announced = {row.folder for row in files.distinct().collect()}
-        settle([folder for folder in queue.pending_folders() if folder in announced])
-
-    landed = watch_folder(
+    def settle_announced(landed: DataFrame, _: int) -> None:
+        announced = {row.folder for row in landed.distinct().collect()}
+        drain.settle([folder for folder in drain.unseen() if folder in announced])
+
+    files = Files(queue.spark, queue.root)
+    with many_small_files(queue.spark), files.temporary_folder(queue.root, "_drain") as checkpoint:
+        run_batches(_landed_items(queue), settle_announced, checkpoint)
+    # The stream never announces an item whose files are all empty, or that has none.
+    for folders in batched(drain.unseen(), ITEMS_PER_BATCH):
+        drain.settle(folders)
+    drain.quarantine_refused()
+
+
+@dataclass
+class _Drain:
+    """One pass over the queue. Refused items wait until all the others have had their turn."""
+
+    queue: TagQueue
+    handler: Handler
+    run_date: date
+    items_per_call: int
+    blames_item: Callable[[Exception], bool]
+    refused: dict[str, tuple[Verdict, Exception]] = field(default_factory=dict)
+    postponed: set[str] = field(default_factory=set)
+    handler_works: bool = False
+
+    def unseen(self) -> list[str]:
+        folders = (name for name in self.queue.pending_folders() if name not in self.refused)
+        return [name for name in folders if Verdict(name).item not in self.postponed]
+
+    def settle(self, folders: Sequence[str]) -> None:
+        verdicts = self.queue.inspect(folders)
+        self.queue.settle([verdict for verdict in verdicts if verdict.reason], self.run_date)
+        for group in batched([v for v in verdicts if not v.reason], self.items_per_call):
+            errors = failing_members([v.folder for v in group], self._handle, self._is_items_fault)
+            self.refused |= {v.folder: (v, errors[v.folder]) for v in group if v.folder in errors}
+            done = [v for v in group if v.folder not in errors and v.item not in self.postponed]
+            self.queue.settle(done, self.run_date)
+
+    def quarantine_refused(self) -> None:
+        errors = [error for _, error in self.refused.values()]
+        if not self.handler_works and len(errors) > 1 and len(set(map(_gist, errors))) == 1:
+            errors[0].add_note(f"All {len(errors)} items failed alike, so none is blamed.")
+            raise errors[0]
+        for group in batched(self.refused.values(), ITEMS_PER_BATCH):
+            for verdict, error in group:
+                log.error("queue item %s failed: %s", verdict.item, error)
+                verdict.reason = "handler_failed"
+            self.queue.settle([verdict for verdict, _ in group], self.run_date)
+
+    def _handle(self, folders: Sequence[str]) -> None:
+        try:
+            self.handler(self.queue.read_items(folders))
+        except Postponed as rest:
+            self.postponed.update(rest.items)
+        self.handler_works = True
+
+    def _is_items_fault(self, error: Exception) -> bool:
+        """A control call on no rows shows whether the handler needs an item to fail like this."""
+        if not self.blames_item(error):
+            return False
+        nothing = no_rows(self.queue.spark, schemas.QUEUE_ITEMS)
+        try:
+            self.handler(nothing.select("item", "partition_dt", "tag"))
+        except Exception as control:
+            if _gist(control) == _gist(error):
+                error.add_note("The handler fails on no rows too, so no item is blamed.")
+                return False
+        return True
+
+
+def _landed_items(queue: TagQueue) -> DataFrame:
+    """A stream of the item's ``folder`` for each pending file."""
+    files = watch_folder(
         queue.spark,
         queue.pending.path,
-        _LANDED_FILES,
+        LISTED_FILES,
         "binaryFile",
         ITEMS_PER_BATCH,
         recursiveFileLookup="true",
         ignoreMissingFiles="true",
-    ).select(F.regexp_extract("path", r".*/(item=[^/]*)/", 1).alias("folder"))
-    with Files(queue.spark, queue.root).temporary_folder(queue.root, "_drain") as checkpoint:
-        run_batches(landed, settle_announced, checkpoint)
-    # The stream never announces an item whose files are all empty, or that has none.
-    for folders in batched(queue.pending_folders(), ITEMS_PER_BATCH):
-        settle(folders)
+    )
+    return files.select(F.regexp_extract("path", r".*/(item=[^/]*)/", 1).alias("folder"))
+
+
+def _gist(error: Exception) -> tuple[type, str]:
+    return type(error), str(error).strip().partition("\n")[0]

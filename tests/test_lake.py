@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow.orc
 import pytest
+from pyspark.sql import functions as F
 
 from chartlake import schemas
 from chartlake.lake import ingest, migrate, upkeep
@@ -139,10 +140,20 @@ def test_a_delivery_adds_only_rows_that_are_not_stored(spark, table):
 
 def test_inventory_counts_data_files_only(table):
     sizes = [len(data) for data in data_files(Path(table.path, "partition_dt=2024-01-28")).values()]
-    assert ("2024-01-28", 2, 2, sum(sizes)) in rows_of(upkeep.partition_inventory(table))
+    assert ("2024-01-28", 2, 2, sum(sizes), 0) in rows_of(upkeep.partition_inventory(table))
     assert upkeep.list_table_files(table).count() == 4
 
 
+def test_inventory_shows_empty_files_and_a_day_that_has_no_others(table):
+    Path(table.path, "partition_dt=2024-01-30").mkdir()
+    for day in (29, 30):
+        Path(table.path, f"partition_dt=2024-01-{day}", "cut short.orc").touch()
+    inventory = upkeep.partition_inventory(table).where("n_empty_files > 0").drop("n_bytes")
+    assert rows_of(inventory) == [("2024-01-29", 1, 2, 1), ("2024-01-30", 0, 1, 1)]
+    empty = upkeep.list_table_files(table).where("length = 0")
+    assert all(Path(path).name == "cut short.orc" for (path,) in rows_of(empty, "path"))
+
+
 def test_compaction_loses_no_day_when_stopped(table, stopping):
     distinct = rows_of(table.read().distinct())
     with stopping(5):
@@ -192,6 +203,64 @@ def test_migration_notices_foreign_rows_and_refuses_its_own_source(spark, mixed_
         migrate.migrate_table(mixed_lake.path, mixed_lake)
 
 
+def test_migration_carries_columns_beyond_the_declared_ones(spark, mixed_lake, tmp_path):
+    pages, rejects = landed(spark, (7, NOON, page({"id": "p"}))), str(tmp_path / "rejects")
+    ingest.ingest_chart_pages(pages, mixed_lake.path, rejects)
+    odd = spark.sql("SELECT 'q' id, 5 view_count, 'x' _id, map('k', 1) `a.b`, 2L position")
+    odd.write.orc(f"{mixed_lake.path}/partition_dt=2024-01-29", mode="append")
+    target = snapshot_table(spark, str(tmp_path / "new"))
+    migrate.migrate_table(mixed_lake.path, target)
+    migrated = spark.read.orc(target.path).where("id IN ('p', 'q')")
+    assert rows_of(migrated, "id", "view_count", "page_id", "position", "_id", "`a.b`") == [
+        ("p", None, 7, 1, None, None),
+        ("q", 5, None, 2, "x", [("k", 1)]),
+    ]
+    assert ingest.ingest_chart_pages(pages, target.path, rejects).read().count() == 8
+
+
+@pytest.mark.parametrize(
+    "column, spoiled, complaint",
+    [
+        ("category_id", "NULL", r"values of \['category_id'\]"),
+        ("view_count", "if(view_count = 2, 3, view_count)", r"values of \['view_count'\]"),
+        ("id", "if(partition_dt = '2024-01-27', translate(id, 'bc', 'cb'), id)", "whole rows"),
+        ("partition_dt", "replace(partition_dt, '-29', '-28')", "2024-01-28', '2024-01-29"),
+    ],
+)
+def test_a_lost_column_or_changed_value_fails_the_migration_and_publishes_nothing(
+    spark, mixed_lake, tmp_path, monkeypatch, column, spoiled, complaint
+):
+    normalize = migrate.normalize_columns
+
+    def spoiling(rows, schema):
+        wrong = F.expr(spoiled).cast(schema[column].dataType)
+        return normalize(rows, schema).withColumn(column, wrong)
+
+    monkeypatch.setattr(migrate, "normalize_columns", spoiling)
+    mixed_lake.append(snapshots(spark, snapshot("c", "2024-01-27 09:00:00")))
+    target = snapshot_table(spark, str(tmp_path / "new"))
+    with pytest.raises(migrate.MigrationError, match=complaint):
+        migrate.migrate_table(mixed_lake.path, target)
+    assert not target.partitions()
+
+
+def test_a_row_with_both_spellings_migrates_only_if_they_agree(spark, tmp_path):
+    source, target = str(tmp_path / "old"), category_table(spark, str(tmp_path / "new"))
+    spark.sql("SELECT '1' id, 'c' channel_id, 'c' channelId").write.orc(source)
+    migrate.migrate_table(source, target)
+    spark.sql("SELECT '2' id, 'c' channel_id, 'd' channelId").write.orc(source, mode="append")
+    with pytest.raises(migrate.MigrationError, match="channel_id"):
+        migrate.migrate_table(source, target)
+    assert rows_of(target.read(), "id", "channel_id") == [("1", "c")]
+
+
+def test_a_source_without_files_migrates_to_no_rows(spark, tmp_path):
+    (tmp_path / "old" / "2024-01-29").mkdir(parents=True)
+    target = snapshot_table(spark, str(tmp_path / "new"))
+    assert migrate.migrate_table(str(tmp_path / "old"), target) == {"2024-01-29": 0}
+    assert target.read().count() == 0
+
+
 def test_compaction_keeps_the_values_of_old_files(spark, mixed_lake):
     old = [{"id": "o", "viewCount": n, "partition_dt": "2024-01-28"} for n in (8, 9, 9)]
     legacy = snapshot_table(spark, mixed_lake.path, schemas.LEGACY_SNAPSHOTS)

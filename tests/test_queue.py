@@ -1,15 +1,18 @@
 from __future__ import annotations
 
 import os
+import threading
 from pathlib import Path
 
 import pytest
 
 from chartlake.plans.backlog import BACKLOG_ROWS, import_backlog, release_quarantined
 from chartlake.plans.queue_tags import backfill_queue, queue_day
-from chartlake.sources.queue import TagQueue, failing_members
+from chartlake.sources.faults import failing_members
+from chartlake.sources.files import Files
+from chartlake.sources.queue import TagQueue
 from chartlake.streaming import drain
-from chartlake.streaming.drain import drain_queue
+from chartlake.streaming.drain import Postponed, drain_queue
 from tests.builders import (
     DAY,
     Stop,
@@ -53,7 +56,8 @@ class Recorder:
         items = {item for item, in rows_of(rows, "item")}
         if items & self.failing:
             raise ValueError("the handler refuses")
-        self.calls.append(sorted(items))
+        if items:
+            self.calls.append(sorted(items))
 
 
 @pytest.fixture
@@ -250,3 +254,108 @@ def test_an_empty_queue_is_a_successful_run(spark, tmp_path):
     queue = TagQueue(spark, str(tmp_path / "never written"))
     drain_queue(queue, Recorder(), DAY)
     assert queue.ledger().count() == 0
+
+
+def test_a_handler_that_fails_on_no_rows_too_quarantines_nothing(queue):
+    calls = []
+
+    def handler(rows) -> None:
+        calls.append(rows.count())
+        os.environ["A_SETTING_THAT_IS_MISSING"]
+
+    with pytest.raises(KeyError, match="A_SETTING_THAT_IS_MISSING"):
+        drain_queue(queue, handler, DAY)
+    assert calls == [4, 0] and queue.pending_folders() == ["item=a", "item=b", "item=c"]
+
+
+@pytest.mark.parametrize("items_per_call", [1, 100])
+def test_a_handler_that_fails_alike_on_every_item_quarantines_nothing(queue, items_per_call):
+    with pytest.raises(ValueError, match="All 3 items failed alike"):
+        drain_queue(queue, Recorder("a", "b", "c"), DAY, items_per_call)
+    assert queue.pending_folders() == ["item=a", "item=b", "item=c"]
+
+
+def test_a_handler_that_needs_a_row_can_still_refuse_an_item(queue):
+    drain_queue(queue, lambda rows: 1 / len(min(rows_of(rows, "tag"))[0]), DAY)
+    assert rows_of(queue.ledger().where("reason = 'handler_failed'"), "item") == [("b",)]
+
+
+def test_postponed_items_stay_pending_and_are_offered_once(queue):
+    calls = []
+
+    def handler(rows) -> None:
+        calls.append(rows)
+        raise Postponed(["b"])
+
+    drain_queue(queue, handler, DAY)
+    assert len(calls) == 1 and queue.pending_folders() == ["item=b"]
+    assert rows_of(queue.ledger().where("status = 'done'"), "item") == [("a",), ("c",)]
+
+
+def test_items_are_moved_side_by_side(queue, monkeypatch):
+    all_three, move = threading.Barrier(3, timeout=30), Files.move
+
+    def move_together(files: Files, source: str, target: str) -> None:
+        if "/done/" in target:
+            all_three.wait()
+        move(files, source, target)
+
+    monkeypatch.setattr(Files, "move", move_together)
+    drain_queue(queue, Recorder(), DAY)
+    assert rows_of(queue.done_items().select("item").distinct()) == [("a",), ("b",), ("c",)]
+
+
+def disturb_reads(queue: TagQueue, monkeypatch, reads: int, content: bytes | None) -> None:
+    """Once each of the first few reads has listed it, item c's file vanishes or is garbled."""
+    [path] = Path(queue.pending.path, "item=c").rglob("*.orc")
+    sound, read_items, calls = path.read_bytes(), queue.read_items, []
+
+    def disturbed(folders):
+        if path.parent.exists():
+            path.write_bytes(sound)
+        calls.append(read_items(folders))
+        if len(calls) <= reads:
+            path.unlink() if content is None else path.write_bytes(content * len(sound))
+        return calls[-1]
+
+    monkeypatch.setattr(queue, "read_items", disturbed)
+
+
+@pytest.mark.parametrize("content", [None, b"?"])
+def test_a_read_that_fails_once_condemns_no_item(queue, monkeypatch, content):
+    disturb_reads(queue, monkeypatch, 1, content)
+    [verdict] = queue.inspect(["item=c"])
+    assert (verdict.reason, verdict.n_rows) == (None, 1)
+
+
+def test_a_lasting_fault_of_storage_fails_the_drain_and_condemns_no_item(queue, monkeypatch):
+    pending = queue.pending_folders()
+    disturb_reads(queue, monkeypatch, 99, None)
+    with pytest.raises(Exception, match="FAILED_READ_FILE.FILE_NOT_EXIST"):
+        drain_queue(queue, Recorder(), DAY)
+    assert queue.pending_folders() == pending and queue.ledger().count() == 0
+
+
+def test_unreadable_items_are_released_once_all_their_files_read_again(spark, tmp_path):
+    queue, backlog = TagQueue(spark, str(tmp_path / "queue")), tmp_path / "backlog"
+    put(queue, [("a/b 1%", jan(25), "x"), ("a/b 1%", jan(26), "y"), ("lost", DAY, "z")])
+    old = frame(spark, BACKLOG_ROWS, [(None, "old")])
+    old.coalesce(1).write.orc(str(backlog / "tags_2024-01-02.orc"))
+    files = [path for path in tmp_path.rglob("*.orc") if path.is_file()]
+    sound = {(path.parent.name, path.name): path.read_bytes() for path in files}
+    for path in files:
+        path.write_bytes(b"made-up bytes that are not ORC")
+    import_backlog(str(backlog), queue, DAY)
+    queue.quarantine_damaged(DAY)
+
+    def released_after_restoring(folder: str) -> list[tuple]:
+        [path] = Path(queue.root, "quarantine").rglob(f"{folder}/*.orc")
+        path.write_bytes(sound[folder, path.name])
+        return rows_of(release_quarantined(queue))
+
+    assert len(queue.unreadable_entries()) == 3
+    assert released_after_restoring("partition_dt=2024-01-25") == []
+    both_days = [(jan(25), "x", "a/b 1%"), (jan(26), "y", "a/b 1%")]
+    assert released_after_restoring("partition_dt=2024-01-26") == both_days
+    dataset = "tags_2024-01-02.orc"
+    assert released_after_restoring(dataset) == [(jan(2), "old", dataset)]
