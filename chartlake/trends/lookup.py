@@ -23,7 +23,7 @@ from chartlake.functions.trend_keys import (
 )
 from chartlake.trends.requests import Fetch, LookupPolicy, ask_all, replay
 
-# What came of one lookup. The outcome is ok, empty (no points), failed or unanswered.
+# What came of one lookup. The outcome is ok, empty (no points), failed, unanswered or postponed.
 ANSWERS = schemas.struct_of(
     partition_dt=schemas.DATE,
     tag=schemas.STRING,
@@ -44,7 +44,8 @@ _THROTTLED_STATUS = 429
 class InterestService:
     """Where search interest comes from.
 
-    ``fetch`` runs on the executors, takes one :class:`Request` and returns its points or raises.
+    ``fetch`` runs on the executors, takes one :class:`Request` and returns its points or raises:
+    an ``OSError`` such as a time-out if no reply came, and anything else if the reply was an error.
     ``attach`` may first join a ``context`` column to the requests, for a service that needs data
     too large to ship with a task.
     """
@@ -103,12 +104,18 @@ def request_keys(tags: DataFrame) -> DataFrame:
 
 
 def enrich_with_trends(
-    tags: DataFrame, service: InterestService, policy: LookupPolicy = LookupPolicy()
+    tags: DataFrame,
+    service: InterestService,
+    policy: LookupPolicy = LookupPolicy(),
+    postpone: bool = False,
 ) -> DataFrame:
     """Look up each distinct (``partition_dt``, ``tag``) and give one row of ``ANSWERS`` for it.
 
-    A tag that fails gets a row that says so and does not stop the others; an ``Outage`` fails the
-    job. Every action on the result asks the service anew, so write it once and work from the copy.
+    A tag that fails gets a row that says so and does not stop the others. If probes show that the
+    service itself is down, the job fails with an ``Outage``. With ``postpone`` it keeps the answers
+    that it has instead, and marks the other tags as postponed.
+
+    Every action on the result asks the service anew, so write it once and work from the copy.
     """
     requests = pending_requests(tags)
     if service.attach:
@@ -119,7 +126,7 @@ def enrich_with_trends(
         requests = requests.repartition(policy.lanes, "tag")
     elif not service.attach:
         requests = requests.repartition(tags.sparkSession.sparkContext.defaultParallelism, "tag")
-    return requests.mapInArrow(partial(ask_all, service.fetch, policy), ANSWERS)
+    return requests.mapInArrow(partial(ask_all, service.fetch, policy, postpone), ANSWERS)
 
 
 def instalments(tags: DataFrame, policy: LookupPolicy) -> Iterator[DataFrame]:

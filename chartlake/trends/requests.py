@@ -9,8 +9,10 @@ from __future__ import annotations
 import math
 import sys
 import time
+from collections import defaultdict, deque
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import TaskContext, cloudpickle
@@ -31,6 +33,10 @@ class LookupPolicy:
     long each time. Any two requests in the whole cluster lie ``pause_seconds`` apart. ``lanes``
     tasks share that rate, so that one tag's waits do not hold up the others. Answers are saved
     about every ``save_every_seconds``, which is the most that a lost machine can cost.
+
+    When ``trip_after`` tags in a row do not get through, a lane stops and asks for a tag that is
+    known to work: the last one answered, or else ``probe_tag``. It does so up to ``probes`` times,
+    with waits that go on doubling, before it takes the service to be down.
     """
 
     retries: int = 5
@@ -38,11 +44,19 @@ class LookupPolicy:
     pause_seconds: float = 12.0
     lanes: int = 4
     save_every_seconds: float = 3_600.0
+    trip_after: int = 3
+    probes: int = 4
+    probe_tag: str = "news"
 
     @property
     def attempts(self) -> int:
         return self.retries + 1
 
+    def back_off(self, failures: int) -> None:
+        """Sleep for as long as is due after this many failures in a row."""
+        if failures and self.backoff_seconds:
+            time.sleep(self.backoff_seconds * 2 ** (failures - 1))
+
 
 @dataclass(frozen=True)
 class Request:
@@ -58,8 +72,26 @@ class Unanswered(Exception):
     """The service has no reply to this request at all, so trying again is pointless."""
 
 
+class Refused(Exception):
+    """The service replied, but with an error for this request."""
+
+
 class Outage(Exception):
-    """The service is down for every tag. If the retries do not outlast that, the run fails."""
+    """The service is down for every tag. If the probes do not outlast that, the run fails."""
+
+
+# Errors that mean that no reply came. Time-outs and lost connections are all kinds of OSError.
+_TRANSPORT_ERRORS = (OSError, Outage)
+
+
+class Answer(NamedTuple):
+    """What came of one tag. ``got_through`` is false if its last try had no reply."""
+
+    outcome: str
+    attempt: int | None = None
+    points: pa.Array | None = None
+    error: str | None = None
+    got_through: bool = True
 
 
 # Points are (ts, interest, is_partial) tuples, mappings with those keys, or an Arrow array of them.
@@ -85,38 +117,85 @@ def ask(
     tag: str,
     timeframe: str,
     context: pa.Scalar | None = None,
-) -> tuple[str, int | None, pa.Array | None, str | None]:
-    """One tag's outcome, successful attempt, points and last error.
-
-    Only an outage is raised, which a refused connection counts as: it says nothing about the tag.
-    """
-    error = None
+) -> Answer:
+    """Try one tag until it is answered or its retries are used up. Nothing is raised."""
     for attempt in range(1, policy.attempts + 1):
-        if attempt > 1 and policy.backoff_seconds:
-            time.sleep(policy.backoff_seconds * 2 ** (attempt - 2))
+        policy.back_off(attempt - 1)
         wait_for_turn(lane, policy.lanes, policy.pause_seconds)
         try:
             points = _checked(fetch(Request(tag, timeframe, attempt, context)))
         except Unanswered:
-            return "unanswered", None, None, None
+            return Answer("unanswered")
         except Exception as failure:
             error = f"{type(failure).__name__}: {failure}"
-            if isinstance(failure, Outage | ConnectionRefusedError) and attempt == policy.attempts:
-                raise Outage(error) from failure
+            got_through = not isinstance(failure, _TRANSPORT_ERRORS)
         else:
-            return "ok" if len(points) else "empty", attempt, points, None
-    return "failed", None, None, error
+            return Answer("ok" if len(points) else "empty", attempt, points)
+    return Answer("failed", error=error, got_through=got_through)
+
+
+class CircuitBreaker:
+    """One lane's guard against spending its quota on a service that is down.
+
+    A tag that does not get through may be at fault itself or may have met an outage, and only a
+    request for another tag can tell. A service can also lack just one period, so each timeframe is
+    judged by itself; but the waits for a recovery are spent only once.
+    """
+
+    def __init__(self, fetch: Fetch, policy: LookupPolicy, lane: int):
+        self.fetch, self.policy, self.lane = fetch, policy, lane
+        self.probe_tag = policy.probe_tag
+        self.outage: str | None = None
+
+    def ask_about(self, timeframe: str, tags: Mapping[str, pa.Scalar | None]) -> dict[str, Answer]:
+        """The answer for each tag and its context. Those that an outage hits are ``postponed``."""
+        answers, suspects, asked_again = {}, [], set()
+        waiting = deque(tags if not self.outage or self._probe(timeframe) else ())
+        while waiting and not self.outage:
+            tag = waiting.popleft()
+            answers[tag] = ask(self.fetch, self.policy, self.lane, tag, timeframe, tags[tag])
+            if answers[tag].attempt:
+                self.probe_tag = tag
+            suspects = [] if answers[tag].got_through else [*suspects, tag]
+            if suspects and (len(suspects) >= self.policy.trip_after or not waiting):
+                if not self._probe(timeframe):
+                    self._await_recovery(timeframe)
+                    for victim in suspects if self.outage else set(suspects) - asked_again:
+                        del answers[victim]
+                        waiting.append(victim)
+                    asked_again.update(suspects)
+                suspects = []
+        return dict.fromkeys(tags, Answer("postponed", error=self.outage)) | answers
+
+    def _probe(self, timeframe: str) -> bool:
+        once = replace(self.policy, retries=0)
+        answer = ask(self.fetch, once, self.lane, self.probe_tag, timeframe)
+        self.outage = None if answer.got_through else answer.error
+        return answer.got_through
+
+    def _await_recovery(self, timeframe: str) -> None:
+        for failed_probes in range(1, self.policy.probes):
+            self.policy.back_off(self.policy.retries + failed_probes)
+            if self._probe(timeframe):
+                return
 
 
 def ask_all(
-    fetch: Fetch, policy: LookupPolicy, batches: Iterator[pa.RecordBatch]
+    fetch: Fetch, policy: LookupPolicy, postpone: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Answer a task's requests in order."""
-    lane = TaskContext.get().partitionId() % policy.lanes
+    """Answer a task's requests. Unless they may be postponed, an outage is raised."""
+    breaker = CircuitBreaker(fetch, policy, TaskContext.get().partitionId() % policy.lanes)
     for batch in filter(len, batches):
         contexts = batch["context"] if "context" in batch.schema.names else [None] * len(batch)
-        requests = zip(batch["tag"].to_pylist(), batch["timeframe"].to_pylist(), contexts)
-        outcomes, attempts, points, errors = zip(*(ask(fetch, policy, lane, *r) for r in requests))
+        requests = list(zip(batch["timeframe"].to_pylist(), batch["tag"].to_pylist()))
+        asked, answers = defaultdict(dict), {}
+        for (timeframe, tag), context in zip(requests, contexts):
+            asked[timeframe][tag] = context
+        for timeframe, tags in asked.items():
+            answers[timeframe] = breaker.ask_about(timeframe, tags)
+            if breaker.outage and not postpone:
+                raise Outage(breaker.outage)
+        outcomes, attempts, points, errors, _ = zip(*(answers[at][tag] for at, tag in requests))
         yield pa.record_batch(
             {
                 "partition_dt": batch["partition_dt"],
@@ -135,7 +214,7 @@ def replay(request: Request) -> pa.Array | None:
         raise Unanswered(request.tag)
     answer = request.context["answer"]
     if not answer.is_valid or request.attempt < answer["attempt"].as_py():
-        raise ConnectionError(f"try {request.attempt} was refused")
+        raise Refused(f"try {request.attempt} did not succeed")
     return answer["points"].values
 
 

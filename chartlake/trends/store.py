@@ -1,8 +1,8 @@
-"""The keyed trend store: Parquet, in a few parts for each day in the keys, sorted by key."""
+"""The keyed trend store: Parquet, in parts that hold a range of a day's keys, sorted by key."""
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,55 +11,64 @@ from pyspark.sql import functions as F
 from chartlake.schemas import STRING, TREND_PUTS, extended
 from chartlake.sources.files import require_apart
 from chartlake.sources.tables import Partition, Table
+from chartlake.trends.key_ranges import KeyRanges, day_of_part, is_range
 from chartlake.trends.rows import STORED_ROWS, as_stored, merge_rows, overlay_rows, store_day
 
 # The put number of cells that a lookup wrote. No write log uses it.
 _LOOKUP_PUT = -(2**63)
 
-# The keys of a day are dealt into this many parts, which is part of the layout on disk.
-_PARTS_PER_DAY = 4
+# A key holds a week of cells at most, so this many make a file of a few megabytes.
+KEYS_PER_PART = 16_384
 
 
 class TrendStore:
-    """One row per key, changed cell by cell. A write rewrites only the parts that it names."""
+    """One row per key, changed cell by cell.
 
-    def __init__(self, spark: SparkSession, path: str):
+    A write reads and rewrites only the parts that hold its keys, and keeps each at about
+    ``keys_per_part``. So n keys cost at most n parts, however large their day has become.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys_per_part: int = KEYS_PER_PART):
         schema, folders = extended(STORED_ROWS, part=STRING), ["part", "key_day"]
         self.table = Table(spark, path, schema, folders, ["row_key"], "parquet", "zstd")
+        self.keys_per_part = keys_per_part
 
     def rows(self) -> DataFrame:
         return self.table.read(missing_ok=True).drop("part")
 
     def rows_of_days(self, days: Collection[Partition]) -> DataFrame:
         """The rows of some key days, as the store's writer reads them."""
-        return self.table.read_partitions(_parts_of(days)).drop("part")
+        return self.table.read_partitions(self._parts_of(days)).drop("part")
 
     def upsert(self, puts: DataFrame) -> None:
         """Apply puts: a newer cell replaces the same cell and the other cells stay.
 
         Puts may come in any order and any number of times.
         """
-        rows = _in_parts(as_stored(puts))
-        self.table.merge(rows, lambda both: _in_parts(merge_rows(both.drop("part"))))
+        rows = as_stored(puts)
+        self._rewrite(rows, lambda stored: merge_rows(stored.unionByName(rows) if stored else rows))
 
     def put(self, packed: DataFrame, days: list[str]) -> None:
-        """Write looked-up rows, one per key, as newer than anything that their key ``days`` hold.
+        """Write looked-up rows, one per key of these ``days``, as newer than what their keys hold.
 
         A row replaces all that earlier lookups wrote under its key, since another tag's hours are
-        on another scale. Cells from the write log stay where the row has none.
+        on another scale. Cells from the write log stay where the row has none. ``packed`` is read
+        more than once.
         """
-        stored = self.rows_of_days(days)
-        held = _parts_of(days) & set(self.table.partitions())
-        put_time = F.lit(datetime.now(UTC))
-        if held:
-            latest = stored.agg(F.max("last_put_time")).scalar()
-            put_time = F.greatest(put_time, latest + F.expr("INTERVAL 1 MICROSECOND"))
-        meta = F.struct(F.col("meta_date").alias("date"), F.col("meta_tag").alias("tag"))
-        puts = packed.withColumns(
-            {"put_id": F.lit(_LOOKUP_PUT).cast("long"), "put_time": put_time, "meta": meta}
-        )
-        rows = as_stored(puts.select(TREND_PUTS.names))
-        self.table.replace(_in_parts(overlay_rows(stored, rows, _LOOKUP_PUT) if held else rows))
+
+        def overlay(stored: DataFrame | None) -> DataFrame:
+            put_time = F.lit(datetime.now(UTC))
+            if stored:
+                latest = stored.agg(F.max("last_put_time")).scalar()
+                put_time = F.greatest(put_time, latest + F.expr("INTERVAL 1 MICROSECOND"))
+            meta = F.struct(F.col("meta_date").alias("date"), F.col("meta_tag").alias("tag"))
+            puts = packed.withColumns(
+                {"put_id": F.lit(_LOOKUP_PUT).cast("long"), "put_time": put_time, "meta": meta}
+            )
+            rows = as_stored(puts.select(TREND_PUTS.names))
+            return overlay_rows(stored, rows, _LOOKUP_PUT) if stored else rows
+
+        self._rewrite(packed.withColumn("key_day", store_day()), overlay, days)
 
     def replay(self, log: DataFrame, batches: int = 2) -> None:
         """Apply a whole write log in ``batches`` consecutive stretches of log numbers.
@@ -73,6 +82,32 @@ class TrendStore:
         for start in range(first, last + 1, stretch):
             self.upsert(log.where(F.col("put_id").between(start, min(start + stretch - 1, last))))
 
+    def _parts_of(self, days: Collection[Partition]) -> list[str]:
+        wanted = {str(day) for day in days}
+        return [part for part in self.table.partitions() if day_of_part(part) in wanted]
+
+    def _rewrite(
+        self,
+        batch: DataFrame,
+        merged: Callable[[DataFrame | None], DataFrame],
+        days: Collection[str] | None = None,
+    ) -> None:
+        """Replace the parts that hold the keys of ``batch`` by ``merged(their rows, if any)``."""
+        keys = batch.select("row_key", "key_day")
+        if days is None and self.table.partitions():
+            days = [day for (day,) in keys.select("key_day").distinct().collect()]
+        held = self._parts_of(days or ())
+        ranges = KeyRanges.of_parts(held)
+        # Any key touches a day that is one part. A day in the older quarters is divided anew.
+        named = set(self.table.partitions_of(ranges.assign(keys)) if ranges.halved else held)
+        touched = [part for part in held if part in named or not is_range(part)]
+        stored = self.table.read_partitions(touched).drop("part") if touched else None
+        if stored:
+            keys = keys.union(stored.select(keys.columns))
+        n_keys = dict(ranges.assign(keys.distinct()).groupBy("part").count().collect())
+        finer = ranges.refined(n_keys, self.keys_per_part)
+        self.table.replace(finer.assign(merged(stored)), touched)
+
 
 def rekey_store(trend_rows: DataFrame, source: str, target: TrendStore) -> DataFrame:
     """Copy the rows read from ``source`` to ``target`` under lower-case keys.
@@ -92,12 +127,3 @@ def rekey_store(trend_rows: DataFrame, source: str, target: TrendStore) -> DataF
     return target.rows().join(spellings, "row_key", "left").select(
         "row_key", "n_old_keys", F.sort_array("cells").alias("cells")
     )
-
-
-def _in_parts(rows: DataFrame) -> DataFrame:
-    number = F.pmod(F.xxhash64("row_key"), F.lit(_PARTS_PER_DAY))
-    return rows.withColumn("part", F.concat_ws("_", "key_day", number))
-
-
-def _parts_of(days: Collection[Partition]) -> set[str]:
-    return {f"{day}_{number}" for day in days for number in range(_PARTS_PER_DAY)}

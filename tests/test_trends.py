@@ -5,9 +5,11 @@ from __future__ import annotations
 import random
 import time
 from datetime import datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from chartlake import schemas
 from chartlake.plans.refresh import (
@@ -66,7 +68,7 @@ def logging_service(folder: Path) -> InterestService:
         with open(log, "a") as file:
             file.write(f"{time.time()}|{request.tag}\n")
         if request.tag == "down" or (request.tag == "flaky" and request.attempt < 3):
-            raise ConnectionError("too many requests")
+            raise requests.Refused("too many requests")
         if request.tag == "rare":
             return []
         start = datetime.fromisoformat(request.timeframe[:10] + "T00:00Z")
@@ -177,7 +179,7 @@ def test_each_tag_has_its_own_outcome(spark, tmp_path):
     tags = tag_rows(spark, "music", "music", "flaky", "rare", "down", "garbled", None)
     answers = enrich_with_trends(tags, logging_service(tmp_path), NO_WAITS)
     assert rows_of(answers, "tag", "outcome", "attempt", "error") == [
-        ("down", "failed", None, "ConnectionError: too many requests"),
+        ("down", "failed", None, "Refused: too many requests"),
         ("flaky", "ok", 3, None),
         ("garbled", "failed", None, "ValueError: every point needs a time of its own"),
         ("music", "ok", 1, None),
@@ -278,12 +280,68 @@ def test_colliding_tags_give_the_same_store_in_one_drain_or_two(spark, tmp_path)
     assert stores[0] == stores[1] and sorted(stores[0].values()) == ["5", "77", "77"]
 
 
-def test_a_put_rewrites_only_its_part_of_the_day(spark, tmp_path):
+def many_puts(spark, n_keys: int, put_id: int = 1):
+    """A put for each of a day's keys, with a cell that does not compress."""
+    return spark.range(n_keys, numPartitions=4).selectExpr(
+        f"{put_id}L AS put_id",
+        f"'{KEY}' || id AS row_key",
+        "timestamp'2024-01-30' AS put_time",
+        "named_struct('date', '', 'tag', '') AS meta",
+        f"array(named_struct('label', 'value:{put_id}', 'reading', sha2(hex(id), 512))) AS cells",
+    )
+
+
+def rewritten(folder: Path, write) -> dict[str, bytes]:
+    before = data_files(folder)
+    write()
+    return {name: data for name, data in data_files(folder).items() if name not in before}
+
+
+def test_the_bytes_rewritten_for_some_keys_do_not_grow_with_the_day(spark, tmp_path):
+    sizes = {}
+    for n_keys in (6_400, 51_200):
+        folder = tmp_path / str(n_keys)
+        store = TrendStore(spark, str(folder), keys_per_part=200)
+        store.upsert(many_puts(spark, n_keys))
+        # The worst case: no two keys share a part.
+        apart = store.table.read().groupBy("part").agg(F.min("row_key")).limit(10).collect()
+        batch = many_puts(spark, n_keys, 2).where(F.col("row_key").isin([k for _, k in apart]))
+        files = rewritten(folder, partial(store.upsert, batch))
+        sizes[n_keys] = sum(map(len, files.values()))
+        assert len(files) == 10 and len(store.table.partitions()) == n_keys // 200
+        assert rows.value_cells(store.rows()).count() == n_keys + 10
+    assert sizes[51_200] < 1.3 * sizes[6_400]
+
+
+def test_parts_split_as_they_grow_and_every_key_stays_in_one(spark, tmp_path, stopping):
+    store = TrendStore(spark, str(tmp_path), keys_per_part=4)
+    for put_id, n_keys in enumerate([3, 9, 60]):
+        if n_keys == 60:
+            with stopping(4):
+                store.upsert(many_puts(spark, n_keys, put_id))
+        store.upsert(many_puts(spark, n_keys, put_id))
+    sizes = [n for _, n in store.table.read().groupBy("part").count().collect()]
+    assert sum(sizes) == 60 and len(sizes) >= 12 and max(sizes) <= 12
+    held = store.rows().groupBy(F.size("cells")).count()
+    assert_rows(held, [(3, 3), (2, 6), (1, 51)])
+
+
+def test_a_lookup_rewrites_only_the_part_of_its_key(spark, tmp_path):
+    store = TrendStore(spark, str(tmp_path), keys_per_part=20)
+    store.upsert(many_puts(spark, 80))
+    answer = frame(spark, ANSWERS, [(DAY, "music7", "ok", 1, [(utc("2024-01-23"), 5, False)])])
+    assert len(store.table.partitions()) == 4
+    assert len(rewritten(tmp_path, partial(store.put, pack_trend_rows(answer), [str(DAY)]))) == 1
+    assert len(cells(store.rows())) == 81 and store.rows().count() == 80
+
+
+def test_a_day_in_numbered_quarters_is_divided_anew_when_it_is_written(spark, tmp_path):
     store = TrendStore(spark, str(tmp_path))
-    store.upsert(puts(spark, *(put(n, f"{KEY}{n}", "2024-01-30", {}) for n in range(40))))
-    before = set(files_of_day(tmp_path, 29))
-    store.upsert(puts(spark, put(99, f"{KEY}0", "2024-01-31", {FIRST_HOUR: "1"})))
-    assert len(before) == 4 and len(before - set(files_of_day(tmp_path, 29))) == 1
+    quarter = F.concat_ws("_", "key_day", F.pmod(F.xxhash64("row_key"), F.lit(4)))
+    store.table.replace(rows.as_stored(many_puts(spark, 40)).withColumn("part", quarter))
+    store.upsert(many_puts(spark, 1, put_id=2))
+    assert store.table.partitions() == [f"{DAY}_h"]
+    assert len(cells(store.rows())) == 41 and store.rows().count() == 40
 
 
 @pytest.mark.parametrize("owner, write", [(TrendStore, "put"), (Table, "replace")])
