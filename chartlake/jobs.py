@@ -23,6 +23,7 @@ from chartlake.lake.validate import validate_snapshots
 from chartlake.operators.snapshots import TrailingWindow, between_days, days_from
 from chartlake.plans import backlog as salvage
 from chartlake.plans import publish as publishing
+from chartlake.plans.catch_up import catch_up_nights
 from chartlake.plans.queue_tags import backfill_queue, queue_day
 from chartlake.plans.refresh import TrendTables, refresh_trends, requeue_failed, run_night
 from chartlake.reports import backfill
@@ -35,7 +36,7 @@ from chartlake.sources.tables import category_table, no_rows, snapshot_table
 from chartlake.streaming import arrivals
 from chartlake.streaming.counts import CategoryHours, WeeklyTagCounts
 from chartlake.streaming.stays import ChartStays
-from chartlake.trends import wide
+from chartlake.trends import archive, wide
 from chartlake.trends.lookup import InterestService, recorded_service
 from chartlake.trends.requests import LookupPolicy
 from chartlake.trends.store import rekey_store
@@ -110,7 +111,7 @@ def register(
 
 @job
 def inventory(spark: SparkSession, videos: str) -> DataFrame:
-    """Show rows, files and bytes per day of the snapshot table."""
+    """Show rows, files, bytes and empty files per day of the snapshot table."""
     return upkeep.partition_inventory(snapshot_table(spark, videos))
 
 
@@ -179,10 +180,11 @@ def refresh(
     backoff: float = LookupPolicy.backoff_seconds,
     retries: int = LookupPolicy.retries,
 ) -> None:
-    """Look up every queued tag and store its search interest."""
+    """Look up every queued tag, store its search interest and report the outcomes."""
     policy = LookupPolicy(retries, backoff, pause)
     tables = TrendTables(spark, trends)
-    refresh_trends(TagQueue(spark, queue), tables, _service(spark, service), day, policy)
+    report = refresh_trends(TagQueue(spark, queue), tables, _service(spark, service), day, policy)
+    log.info("%s", report)
 
 
 @job
@@ -217,6 +219,41 @@ def nightly(
     log.info("the store holds %d series for %s", keys.count(), day)
 
 
+@job
+def catch_up(
+    spark: SparkSession,
+    videos: str,
+    queue: str,
+    trends: str,
+    service: str,
+    first: date,
+    last: date,
+    pause: float = LookupPolicy.pause_seconds,
+    backoff: float = LookupPolicy.backoff_seconds,
+    retries: int = LookupPolicy.retries,
+) -> DataFrame:
+    """Make up for missed nights and account for each. Fails if any night did, keeping its tags."""
+    nights = catch_up_nights(
+        _snapshots(spark, videos, days_from(first, last)),
+        TagQueue(spark, queue),
+        TrendTables(spark, trends),
+        _service(spark, service),
+        first,
+        last,
+        LookupPolicy(retries, backoff, pause),
+    ).orderBy("as_of")
+    if failed := [str(night.as_of) for night in nights.where("status = 'failed'").collect()]:
+        nights.show(len(days_from(first, last)))
+        raise RuntimeError(f"these nights failed and stay in the queue: {', '.join(failed)}")
+    return nights
+
+
+@job
+def import_archive(spark: SparkSession, source: str, output: str) -> None:
+    """Take an archive of wide trend files without a time column into a long hourly table."""
+    log.info("imported %d days", len(archive.import_archive(spark, source, output).partitions()))
+
+
 @job
 def rekey(spark: SparkSession, trends: str, output: str) -> None:
     """Copy the keyed store to a new trends folder under the lower-case keys that reports use."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
 from datetime import date, timedelta
 from functools import partial
 
@@ -9,9 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartlake.operators.snapshots import TrailingWindow
 from chartlake.plans.backlog import release_quarantined
+from chartlake.plans.catch_up import catch_up_nights
 from chartlake.plans.publish import publish_charts, publish_reports
 from chartlake.plans.queue_tags import backfill_queue, queue_day
-from chartlake.plans.refresh import TrendTables, refresh_trends, requeue_failed, run_night
+from chartlake.plans.refresh import (
+    RunFailed,
+    TrendTables,
+    keys_of_night,
+    refresh_trends,
+    requeue_failed,
+    run_night,
+)
 from chartlake.session import run_together
 from chartlake.sources.exports import REPORT_DAY, import_queue, import_snapshots, read_export
 from chartlake.sources.queue import TagQueue
@@ -58,10 +67,11 @@ def release_quarantined_tags(
 def refresh_tag_trends(
     spark: SparkSession, data_dir: str, run_date: date = REPORT_DAY
 ) -> DataFrame:
-    """The hourly series that draining the queue stores."""
+    """The hourly series that draining the queue stores; if the run fails, each tag's failure."""
     tables = TrendTables(spark, new_folder(spark, "trends"))
     queue = import_queue(spark, data_dir)
-    refresh_trends(queue, tables, _service(spark, data_dir), run_date, NO_WAITS)
+    with suppress(RunFailed):
+        refresh_trends(queue, tables, _service(spark, data_dir), run_date, NO_WAITS)
     return tables.series.read()
 
 
@@ -80,7 +90,23 @@ def nightly_tag_trends_run(spark: SparkSession, data_dir: str, day: date = REPOR
     tables.store.upsert(read_export(spark, data_dir, "trend_puts"))
     videos = read_export(spark, data_dir, "video_snapshots")
     queue = TagQueue(spark, new_folder(spark, "queue"))
-    return run_night(videos, queue, tables, _service(spark, data_dir), day, NO_WAITS)
+    with suppress(RunFailed):
+        run_night(videos, queue, tables, _service(spark, data_dir), day, NO_WAITS)
+    return keys_of_night(tables, day)
+
+
+def catch_up_trend_nights(
+    spark: SparkSession,
+    data_dir: str,
+    first: date = date(2024, 1, 24),
+    last: date = date(2024, 1, 31),
+) -> DataFrame:
+    """How each of some missed nights ends when it is made up for on the existing store."""
+    tables = TrendTables(spark, new_folder(spark, "trends"))
+    tables.store.upsert(read_export(spark, data_dir, "trend_puts"))
+    videos = read_export(spark, data_dir, "video_snapshots")
+    queue = TagQueue(spark, new_folder(spark, "queue"))
+    return catch_up_nights(videos, queue, tables, _service(spark, data_dir), first, last, NO_WAITS)
 
 
 def publish_weekly_reports(

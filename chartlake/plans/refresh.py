@@ -2,27 +2,70 @@
 
 from __future__ import annotations
 
+import logging
+from collections import Counter
+from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.functions.trend_keys import trend_row_key
 from chartlake.operators.joins import lookup_join
+from chartlake.operators.tally import Tally
 from chartlake.plans.queue_tags import queue_day
 from chartlake.session import run_together
 from chartlake.sources.queue import TagQueue
-from chartlake.sources.scratch import scratch
+from chartlake.sources.scratch import Keep, scratch
 from chartlake.sources.tables import parquet_table
-from chartlake.streaming.drain import drain_queue
+from chartlake.streaming.drain import Postponed, drain_queue
 from chartlake.trends.lookup import ANSWERS, InterestService, enrich_with_trends, instalments
-from chartlake.trends.requests import LookupPolicy
+from chartlake.trends.requests import LookupPolicy, Outage
 from chartlake.trends.series import SeriesTable, pack_trend_rows
 from chartlake.trends.store import TrendStore
 
+log = logging.getLogger(__name__)
+
 _PAIR = ["partition_dt", "tag"]
 _ANSWERED = ["ok", "empty"]
+_OUTCOMES = [*_ANSWERED, "failed", "unanswered", "postponed"]
+
+
+@dataclass
+class RunReport:
+    """What came of a run's tags, as counted while its rows were being written.
+
+    ``counts`` has the ``tags``, those that were ``known`` from an earlier run, each outcome of the
+    others, and the ``rows_written`` and ``cells_written`` to the store. ``open_days`` are the
+    nights left for a later run, and ``outage`` is the error that showed the service to be down.
+    """
+
+    counts: Counter[str] = field(default_factory=Counter)
+    open_days: set[date] = field(default_factory=set)
+    outage: str | None = None
+
+    def add(self, other: RunReport) -> None:
+        self.counts.update(other.counts)
+        self.open_days |= other.open_days
+        self.outage = self.outage or other.outage
+
+    @property
+    def n_answered(self) -> int:
+        return sum(self.counts[name] for name in ("known", *_ANSWERED))
+
+    def __str__(self) -> str:
+        names = ("tags", "known", *_OUTCOMES, "rows_written", "cells_written")
+        counts = ", ".join(f"{name} {self.counts[name]}" for name in names)
+        return f"{counts}; open nights: {', '.join(map(str, sorted(self.open_days))) or 'none'}"
+
+
+class RunFailed(Outage):
+    """The service was down or answered no tag at all. What is unfinished is still in the queue."""
+
+    def __init__(self, report: RunReport):
+        super().__init__(f"{report.outage or 'no tag was answered'} ({report})")
+        self.report = report
 
 
 class TrendTables:
@@ -66,33 +109,49 @@ class TrendTables:
 
 
 def store_trends(
-    tables: TrendTables, service: InterestService, policy: LookupPolicy, tags: DataFrame
-) -> None:
+    tables: TrendTables,
+    service: InterestService,
+    policy: LookupPolicy,
+    tags: DataFrame,
+    mark_open: bool = True,
+) -> RunReport:
     """Look up the (``partition_dt``, ``tag``) rows, each for its own day, and write both copies.
 
-    Tags that the service has already answered for that day are not asked for again.
+    Tags that the service has already answered for that day are not asked for again. A night stays
+    open, and gets no series yet, if an outage cut it short or none of its tags was ever answered.
+    With ``mark_open`` its unanswered tags are marked as failed all the same.
     """
-    spark = tags.sparkSession
+    spark, report = tags.sparkSession, RunReport()
     with scratch(spark) as keep:
-        pairs = keep(tags.select(_PAIR).distinct())
-        days = tables.answers.partitions_of(pairs)
+        extent = {"n": F.count("*"), "days": F.collect_set("partition_dt")}
+        queued = Tally(tags.select(_PAIR).distinct(), **extent)
+        pairs, days = keep(queued.rows), sorted(queued["days"])
         unasked = pairs.join(tables.answered(days), _PAIR, "left_anti")
+        silent = set(days)
         for instalment in instalments(keep(unasked) if policy.pause_seconds else unasked, policy):
-            tables.answers.append(enrich_with_trends(instalment, service, policy))
-
-        answered = tables.answered(days)
-        # Every tag that cleans to a touched key competes for it, whichever item it came in.
-        key = trend_row_key("partition_dt", "tag").alias("row_key")
-        touched = pairs.select(key).distinct()
-        rivals = lookup_join(answered.select("*", key), touched, "row_key", "left_semi")
-        run_together(
+            if report.open_days:
+                is_open = F.col("partition_dt").isin(*report.open_days)
+                report.counts["postponed"] += instalment.where(is_open).count()
+                instalment = instalment.where(~is_open)
+            answers = enrich_with_trends(instalment, service, policy, postpone=True)
+            silent -= _log_answers(tables, answers, report)
+        report.counts.update(known=queued["n"] - report.counts.total(), tags=queued["n"])
+        if silent:
+            silent -= set(tables.answers.partitions_of(tables.answered(sorted(silent))))
+        report.open_days |= silent
+
+        done = [day for day in days if day not in report.open_days]
+        answered, marked = tables.answered(done), days if mark_open else done
+        *_, written = run_together(
             spark,
             [
-                partial(tables.series.add, answered.join(pairs, _PAIR, "left_semi"), days),
-                partial(tables.series.mark_failed, tables.without_points(days), days),
-                partial(tables.store.put, pack_trend_rows(rivals), [str(day) for day in days]),
+                partial(tables.series.add, answered.join(pairs, _PAIR, "left_semi"), done),
+                partial(tables.series.mark_failed, tables.without_points(marked), marked),
+                partial(_put_rows, tables.store, answered, pairs, done, keep),
             ],
         )
+    report.counts.update(written)
+    return report
 
 
 def refresh_trends(
@@ -101,12 +160,28 @@ def refresh_trends(
     service: InterestService,
     run_date: date,
     policy: LookupPolicy = LookupPolicy(),
-) -> None:
+    mark_open: bool = True,
+) -> RunReport:
     """Drain the queue into ``tables``. An item is retired only once both copies are written.
 
-    An outage of the service or of storage is raised, and leaves the items pending.
+    The items of a night that stays open remain pending, and so do all if none of their tags has an
+    answer. That, or an outage of the service, is raised as ``RunFailed`` once the rest is stored.
+    A fault of storage is raised at once.
     """
-    drain_queue(queue, partial(store_trends, tables, service, policy), run_date)
+    total = RunReport()
+
+    def handle(items: DataFrame) -> None:
+        report = store_trends(tables, service, policy, items, mark_open)
+        total.add(report)
+        if report.open_days or not report.n_answered:
+            if report.n_answered:
+                items = items.where(F.col("partition_dt").isin(*report.open_days))
+            raise Postponed([item for (item,) in items.select("item").distinct().collect()])
+
+    drain_queue(queue, handle, run_date)
+    if total.outage or (total.counts["tags"] and not total.n_answered):
+        raise RunFailed(total)
+    return total
 
 
 def requeue_failed(queue: TagQueue, tables: TrendTables, days: list[date]) -> DataFrame:
@@ -122,13 +197,17 @@ def run_night(
     day: date,
     policy: LookupPolicy = LookupPolicy(),
 ) -> DataFrame:
-    """Queue the day's tags, then work off the queue.
+    """Queue the day's tags, then work off the queue. Returns :func:`keys_of_night`."""
+    queue_day(videos, queue, day)
+    log.info("%s", refresh_trends(queue, tables, service, day, policy))
+    return keys_of_night(tables, day)
 
-    Returns, for each of the day's keys that holds a cell, the ``source_tag`` whose lookup went into
-    it, the ``new_cells`` which that wrote and its ``total_cells``.
+
+def keys_of_night(tables: TrendTables, day: date) -> DataFrame:
+    """Each of the day's keys that holds a cell, with its ``total_cells``.
+
+    ``source_tag`` is the tag whose lookup went into it, and ``new_cells`` are those it wrote.
     """
-    queue_day(videos, queue, day)
-    refresh_trends(queue, tables, service, day, policy)
     written = pack_trend_rows(tables.answered([day])).select(
         "row_key", "source_tag", F.array_size("cells").alias("new_cells")
     )
@@ -145,3 +224,35 @@ def run_night(
             "total_cells",
         )
     )
+
+
+def _log_answers(tables: TrendTables, answers: DataFrame, report: RunReport) -> set[date]:
+    """Append the answers and add their outcomes to ``report``. Returns the days that got any."""
+
+    def days_with(*outcomes: str) -> Column:
+        return F.collect_set(F.when(F.col("outcome").isin(*outcomes), F.col("partition_dt")))
+
+    tally = Tally(
+        answers,
+        **{outcome: F.count_if(F.col("outcome") == outcome) for outcome in _OUTCOMES},
+        answered_days=days_with(*_ANSWERED),
+        open_days=days_with("postponed"),
+        outage=F.max(F.when(F.col("outcome") == "postponed", F.col("error"))),
+    )
+    tables.answers.append(tally.rows)
+    counts = Counter({outcome: tally[outcome] for outcome in _OUTCOMES})
+    report.add(RunReport(counts, set(tally["open_days"]), tally["outage"]))
+    return set(tally["answered_days"])
+
+
+def _put_rows(
+    store: TrendStore, answered: DataFrame, pairs: DataFrame, days: list[date], keep: Keep
+) -> dict[str, int]:
+    # Every tag that cleans to a touched key competes for it, whichever item it came in.
+    key = trend_row_key("partition_dt", "tag").alias("row_key")
+    touched = pairs.select(key).distinct()
+    rivals = lookup_join(answered.select("*", key), touched, "row_key", "left_semi")
+    sizes = {"rows_written": F.count("*"), "cells_written": F.zeroifnull(F.sum(F.size("cells")))}
+    packed = Tally(pack_trend_rows(rivals), **sizes)
+    store.put(keep(packed.rows), [str(day) for day in days])
+    return {name: packed[name] for name in sizes}

@@ -13,7 +13,7 @@ from chartlake.jobs import JOBS
 from chartlake.sources.exports import export_path, read_export
 from chartlake.sources.queue import TagQueue
 from chartlake.sources.tables import category_table, snapshot_table
-from tests.builders import rows_of
+from tests.builders import rows_of, snapshot, snapshots
 from tests.comparing import data_dir, duck
 
 
@@ -41,6 +41,17 @@ def test_a_failed_run_exits_with_one_and_an_empty_queue_with_zero(spark, tmp_pat
     assert run("queue-tags", videos=tmp_path / "missing", queue=folders["queue"]) == 1
 
 
+def test_a_night_without_any_answer_exits_with_one_and_stays_queued(spark, tmp_path):
+    videos, queue = tmp_path / "videos", TagQueue(spark, str(tmp_path / "queue"))
+    unrecorded = snapshot("v", "2020-02-02", tags="music")
+    snapshot_table(spark, str(videos)).append(snapshots(spark, unrecorded))
+    recording = export_path(data_dir("sf0.001"), "interest_responses")
+    lookups = dict(queue=queue.root, trends=tmp_path / "t", service=recording, pause=0, backoff=0)
+    assert run("catch-up", videos=videos, first="2020-02-01", last="2020-02-02", **lookups) == 1
+    assert run("refresh", **lookups) == 1
+    assert rows_of(queue.pending.read(), "tag") == [("music",)]
+
+
 def test_from_landed_pages_to_published_reports(spark, tmp_path):
     export = data_dir("sf0.001")
     videos, categories, queue, trends, staged = (
@@ -72,6 +83,7 @@ def test_from_landed_pages_to_published_reports(spark, tmp_path):
         "merge-state": dict(staged=staged, state=tmp_path / "state"),
         "backfill-tags": dict(videos=videos, queue=queue, **days),
         "nightly": dict(videos=videos, queue=queue, trends=trends, day=day, **service),
+        "catch-up": dict(videos=videos, queue=queue, trends=trends, **days, **service),
         "retry-failed": dict(queue=queue, trends=trends, **days),
         "publish": dict(
             videos=videos, categories=categories, trends=trends, output=tmp_path / "out", day=day
