@@ -9,14 +9,14 @@ share theirs, so they travel together as one segment.
 2. The distinct segments of each such anchor form a text. In its suffix array equal windows are
    neighbours, and all but those of the smallest ``doc_id`` are repeats.
 
-Hot groups are reduced first, so that no suffix array grows with them: later copies of a whole
-document, later copies of a crowded anchor's segment, and then, if the anchor is crowded still,
-later copies of each of its windows.
+Exact copies are reduced first, so that no suffix array grows with them: later copies of a whole
+document, and later copies of a crowded anchor's segment. An anchor that is crowded still is split:
+its segments are cut again by longer anchors, and each of those gets a suffix array in turn.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from chartlake.functions.values import quoted
 from chartlake.llm import arrays, tasks
+from chartlake.llm.dealing import Dealer
 from chartlake.llm.suffix_array import suffix_arrays
 from chartlake.operators.joins import lookup_join
 from chartlake.sources.scratch import Keep, materialize
@@ -39,7 +40,8 @@ _BUCKET_TEXT_BYTES = 12 << 20
 _SCAN_BYTES = 2 << 20
 _SORT_BYTES = 1 << 20
 _CUT_BYTES = 1 << 19
-_WINDOWED_BYTES = 1 << 18
+# When anchors are made longer, a window has this many times fewer to choose from.
+_NARROWING = 4
 
 _ANCHOR_FIELDS = {
     "anchor": np.int64,
@@ -121,10 +123,9 @@ def strip_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
 
 
 def anchored_segments(
-    data: np.ndarray, bounds: np.ndarray, min_bytes: int
+    data: np.ndarray, bounds: np.ndarray, min_bytes: int, anchor_bytes: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The anchor, first position and number of windows of each segment of the texts in ``data``."""
-    anchor_bytes = min(max(min_bytes // 2 + 3, 8), 32)
     hashes = _string_hashes(data, anchor_bytes)
     reach, choices = 1, min_bytes - anchor_bytes + 1
     while reach < choices:
@@ -146,6 +147,14 @@ def anchored_segments(
     return arrays.mix(hashes[starts]).view(np.int64), starts, np.minimum(windows, _SEGMENT_WINDOWS)
 
 
+def _anchor_sizes(min_bytes: int) -> list[int]:
+    """The bytes of an anchor at each level of splitting. At the last it is the window itself."""
+    sizes = [min(max(min_bytes // 2 + 3, 8), 32)]
+    while sizes[-1] < min_bytes:
+        sizes.append(min_bytes + 1 - max((min_bytes + 1 - sizes[-1]) // _NARROWING, 1))
+    return sizes
+
+
 def _digest(text: Column) -> Column:
     return F.unhex(F.sha2(text.cast("binary"), 256))
 
@@ -176,45 +185,33 @@ def _string_hashes(data: np.ndarray, length: int) -> np.ndarray:
     return hashes * arrays.GOLDEN
 
 
-def _dealt(bucket: np.ndarray, *columns: np.ndarray) -> list:
-    """For each bucket that occurs, its number and a packed cell of each column."""
-    order = np.sort(bucket << 32 | np.arange(len(bucket))) & 0xFFFFFFFF
-    edges = arrays.run_bounds(bucket[order])
-    cells = [list(map(arrays.pack, np.split(column[order], edges[1:-1]))) for column in columns]
-    return [bucket[order[edges[:-1]]], *cells]
-
-
 def _shared_anchors(texts: DataFrame, min_bytes: int, buckets: int) -> DataFrame:
     """``anchor``, ``doc_id``, ``start`` and ``size`` of segments whose anchor two documents have.
 
     If one batch shows that already, only one of its segments goes to the anchor's bucket and the
     others are spread, which keeps a hot anchor from filling one task.
     """
+    dealer, anchor_bytes = Dealer(buckets, _ANCHOR_FIELDS), _anchor_sizes(min_bytes)[0]
 
     def deal(batch: pa.RecordBatch) -> list:
         data, bounds = arrays.flat_bytes(batch["text"])
-        anchors, starts, windows = anchored_segments(data, bounds, min_bytes)
+        anchors, starts, windows = anchored_segments(data, bounds, min_bytes, anchor_bytes)
         text = np.searchsorted(bounds, starts, "right") - 1
         doc_ids = batch["doc_id"].to_numpy()[text]
         known, leads = _in_several(anchors, doc_ids)
         bucket = np.where(known & ~leads, starts + doc_ids, anchors) % buckets
-        fields = anchors, doc_ids, starts - bounds[text], windows, known
-        return _dealt(bucket, *map(np.asarray, fields, _ANCHOR_FIELDS.values()))
+        return dealer.deal(bucket, anchors, doc_ids, starts - bounds[text], windows, known)
 
-    def screen(cells: pa.Table) -> list:
-        anchors, doc_ids, starts, windows, known = (
-            arrays.unpack_all(cells[name], kind) for name, kind in _ANCHOR_FIELDS.items()
-        )
+    def screen(*fields: np.ndarray) -> list:
+        anchors, doc_ids, starts, windows, known = fields
         shared = known | _in_several(anchors, doc_ids)[0]
         sizes = windows[shared].astype(np.int32) + min_bytes - 1
         return [anchors[shared], doc_ids[shared], starts[shared], sizes]
 
     # Sorted input makes a task that is run again form the same batches.
     ordered = texts.sortWithinPartitions("doc_id")
-    schema = ", ".join(["bucket int", *(f"{name} binary" for name in _ANCHOR_FIELDS)])
-    dealt = tasks.map_batches(ordered, deal, schema, "text", _SCAN_BYTES)
-    dealt = tasks.task_per_part(dealt, "bucket", buckets)
-    return tasks.map_groups(dealt, ["bucket"], screen, f"anchor long, {_RANGES}")
+    dealt = tasks.map_batches(ordered, deal, dealer.schema, "text", _SCAN_BYTES)
+    return dealer.map_buckets(dealt, screen, f"anchor long, {_RANGES}")
 
 
 def _in_several(anchors: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -258,78 +255,39 @@ def _cut_segments(texts: DataFrame, places: DataFrame) -> DataFrame:
 
 def _search(segments: DataFrame, min_bytes: int, lane_bytes: int, keep: Keep) -> DataFrame:
     """``doc_id``, ``start`` and ``size`` of ranges that together cover all repeated windows."""
-    span, crowded = ["doc_id", "start", "size"], F.col("lane_bytes") > lane_bytes
-    compared = keep(_with_first(segments.where(crowded).drop("lane_bytes")))
-    distinct = keep(_with_lane_bytes(compared.where(~F.col("later")).drop("later")))
-    lanes = segments.unionByName(distinct).where(~crowded)
-    return (
-        keep(_sorted_repeats(lanes, min_bytes))
-        .union(compared.where("later").select(span))
-        .union(_repeated_windows(distinct.where(crowded).select(*span, "bytes"), min_bytes, keep))
-    )
-
-
-def _repeated_windows(segments: DataFrame, min_bytes: int, keep: Keep) -> DataFrame:
-    """The repeats among the distinct segments of crowded anchors, which no one task could hold.
+    crowded, lanes, copies = F.col("lane_bytes") > lane_bytes, [], []
+    for longer in [*_anchor_sizes(min_bytes)[1:], None]:
+        compared = keep(_with_first(segments.where(crowded).drop("lane_bytes")))
+        distinct = keep(_with_lane_bytes(compared.where(~F.col("later")).drop("later")))
+        copies.append(compared.where("later").select("doc_id", "start", "size"))
+        lanes.append(segments.where(~crowded))
+        if longer is None or distinct.where(crowded).isEmpty():
+            break
+        lanes.append(distinct.where(~crowded))
+        segments = keep(_with_lane_bytes(keep(_recut(distinct.where(crowded), min_bytes, longer))))
+    overlaps = keep(_sorted_repeats(reduce(DataFrame.unionByName, lanes, distinct), min_bytes))
+    return reduce(DataFrame.union, copies, overlaps)
+
+
+def _recut(segments: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFrame:
+    """The same windows, as segments of anchors that are ``anchor_bytes`` long."""
 
-    Each batch settles the windows that it has twice. Only the others are dealt by their hash, so
-    a bucket gets a hot window once from each batch.
-    """
-    window = f"S{min_bytes}"
-
-    def windows_of(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-        """All bytes, and each window's position there, its document and its start in that."""
+    def cut(batch: pa.RecordBatch) -> list:
         data, bounds = arrays.flat_bytes(batch["bytes"])
-        counts = np.diff(bounds) - min_bytes + 1
-        starts = arrays.ranges(batch["start"].to_numpy(), counts).astype(np.int32)
-        doc_ids = np.repeat(batch["doc_id"].to_numpy(), counts)
-        return data, arrays.ranges(bounds[:-1], counts), doc_ids, starts
-
-    def thin(batch: pa.RecordBatch) -> list:
-        data, at, doc_ids, starts = windows_of(batch)
-        later = _have_earlier(_windows_at(data, at, min_bytes), doc_ids)
-        runs = arrays.run_bounds(2 * (at - np.arange(len(at))) + later)
-        firsts, sizes = runs[:-1], np.diff(runs) + min_bytes - 1
-        picked = data[arrays.ranges(at[firsts], sizes)]
-        pieces = arrays.binary_column(picked, arrays.bounds_of(sizes))
-        return [doc_ids[firsts], starts[firsts], sizes, later[firsts], pieces]
+        anchors, starts, windows = anchored_segments(data, bounds, min_bytes, anchor_bytes)
+        source, sizes = np.searchsorted(bounds, starts, "right") - 1, windows + min_bytes - 1
+        pieces = arrays.binary_column(data[arrays.ranges(starts, sizes)], arrays.bounds_of(sizes))
+        starts += batch["start"].to_numpy()[source] - bounds[source]
+        return [batch["doc_id"].take(source), anchors, starts, sizes, pieces]
 
-    def deal(batch: pa.RecordBatch) -> list:
-        data, at, doc_ids, starts = windows_of(batch)
-        bucket = (_string_hashes(data, min_bytes)[at] >> 32).astype(np.int64) % buckets
-        return _dealt(bucket, doc_ids, starts, _windows_at(data, at, min_bytes))
-
-    def compare(cells: pa.Table) -> list:
-        doc_ids = arrays.unpack_all(cells["doc_ids"], np.int64)
-        later = _have_earlier(arrays.unpack_all(cells["windows"], window), doc_ids)
-        starts = arrays.unpack_all(cells["starts"], np.int32)[later]
-        return [doc_ids[later], starts, np.full(len(starts), min_bytes)]
-
-    schema = f"{_RANGES}, later boolean, bytes binary"
-    thinned = keep(tasks.map_batches(segments, thin, schema, "bytes", _WINDOWED_BYTES))
-    unsettled = thinned.where(~F.col("later"))
-    windows = unsettled.agg(F.sum(F.col("size") - min_bytes + 1)).first()[0] or 0
-    buckets = max(-(-windows * min_bytes // _BUCKET_TEXT_BYTES), 1)
-    schema = "bucket int, doc_ids binary, starts binary, windows binary"
-    dealt = tasks.map_batches(unsettled, deal, schema, "bytes", _WINDOWED_BYTES)
-    dealt = tasks.task_per_part(dealt, "bucket", buckets)
-    across = tasks.map_groups(dealt, ["bucket"], compare, _RANGES)
-    return thinned.where("later").select(across.columns).union(across)
+    schema = "doc_id long, anchor long, start int, size int, bytes binary"
+    return tasks.map_batches(segments, cut, schema, "bytes", _CUT_BYTES // _NARROWING)
 
 
 def _windows_at(data: np.ndarray, positions: np.ndarray, length: int) -> np.ndarray:
     return sliding_window_view(data, length)[positions].view(f"S{length}").ravel()
 
 
-def _have_earlier(windows: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
-    """Whether a smaller id has each window too."""
-    bounds = np.arange(len(windows) + 1)
-    codes = arrays.binary_column(windows, bounds).dictionary_encode().indices.to_numpy()
-    firsts = np.full(len(codes), np.iinfo(np.int64).max)
-    np.minimum.at(firsts, codes, doc_ids)
-    return doc_ids > firsts[codes]
-
-
 def _sorted_repeats(segments: DataFrame, min_bytes: int) -> DataFrame:
     """The runs of repeated windows that each anchor's suffix array shows."""
     lanes = segments.groupBy("anchor", "lane_bytes").agg(

@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from chartlake.llm import dealing, repeats
 from chartlake.llm.arrays import bounds_of
 from chartlake.llm.repeats import remove_repeats, strip_repeats
 from chartlake.llm.suffix_array import suffix_arrays
@@ -73,6 +74,21 @@ def test_hot_passages_and_hot_copies_are_exact(spark):
     assert removed(spark, texts, 50) == brute_force(texts, 50)
 
 
+def test_crowded_anchors_are_split_until_each_fits_a_suffix_array(spark, monkeypatch):
+    sorted_repeats, largest = repeats._sorted_repeats, []
+
+    def watched(lanes, min_bytes):
+        largest.append(lanes.groupBy("anchor").sum("size").agg(F.max("sum(size)")).first()[0])
+        return sorted_repeats(lanes, min_bytes)
+
+    monkeypatch.setattr(repeats, "_sorted_repeats", watched)
+    monkeypatch.setattr(dealing, "FAN_OUT", 2)
+    rng, passage = random.Random(1), prose(9, 20)[:47]
+    edges = ("".join(rng.choices("abcdefgh", k=30)) for _ in range(1200))
+    texts = [f"{edge[:15]}{passage}{edge[15:]}" for edge in edges]
+    assert removed(spark, texts, 50) == brute_force(texts, 50) and largest[0] <= 4096
+
+
 @pytest.mark.parametrize("size", [8, 13])
 def test_short_windows_over_two_letters(spark, size):
     rng = random.Random(size)
