@@ -5,8 +5,8 @@ for each order it had to back off. The counts never leave the cluster: they are
 by the n-grams' hashes. The documents' exploded n-grams are joined to it by the same partitions, and
 the scores are summed per document.
 
-Rows hold packed columns, one cell for each partition and block of documents. Within a block every
-n-gram is listed once, so the commonest word costs a partition no more than the rarest.
+N-grams travel as packed cells (see :mod:`dealing`). Within a block of documents each is listed
+once, so the commonest word costs a partition no more than the rarest.
 """
 
 from __future__ import annotations
@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.llm import arrays, tasks
+from chartlake.llm.dealing import Dealer
 from chartlake.llm.words import Words, hash_words
-from chartlake.sources.scratch import materialize
+from chartlake.sources.scratch import Keep, materialize
 
 # Two reserved keys, counted like n-grams: the contexts of unigrams and of a text's first word.
 _ANY_WORD, _TEXT_START = arrays.mix(np.array([1, 2], np.uint64))
@@ -44,36 +45,35 @@ def count_ngrams(
     """Count the n-grams of all documents, from single words up to ``order``.
 
     Words are split at ASCII white space, with A-Z in lower case, and no n-gram crosses documents.
-    Null and empty texts add nothing, and repeated rows count each time. The partitions are worked
-    through in ``rounds``, which divides the disk space that the shuffle needs.
+    Null and empty texts add nothing, repeated rows count each time, and no rows give no counts. The
+    partitions are worked through in ``rounds``, which divides the disk space of the shuffle.
     """
     spark, texts = docs.sparkSession, tasks.texts_of(docs)
     round_bytes = tasks.total_bytes(texts) // rounds
-    partitions = rounds * tasks.parts_for(spark, round_bytes, _PARTITION_TEXT_BYTES)
+    buckets = tasks.parts_for(spark, round_bytes, _PARTITION_TEXT_BYTES)
+    dealer = Dealer(buckets, {"ngrams": np.uint64, "counts": np.int64})
+    partitions = rounds * buckets
 
     def count_round(turn: int) -> DataFrame:
         def explode(batch: pa.RecordBatch) -> list:
             keys = _all_keys(hash_words(batch["text"]), order)
             keys = _of_round(keys, partitions, rounds, turn)
             ngrams, counts = np.unique(keys, return_counts=True)
-            return _cells(partitions, ngrams, counts)
+            return dealer.deal(_partition_of(ngrams, partitions) // rounds, ngrams, counts)
 
-        return tasks.map_batches(texts, explode, _COUNTS, "text")
+        dealt = tasks.map_batches(texts, explode, dealer.schema, "text")
+        return dealer.map_buckets(dealt, add_up, _COUNTS)
 
-    def add_up(cells: pa.Table) -> list:
-        ngrams = arrays.unpack_all(cells["ngrams"], np.uint64)
+    def add_up(ngrams: np.ndarray, counts: np.ndarray) -> list:
         by_key = np.argsort(ngrams)
-        ngrams, counts = ngrams[by_key], arrays.unpack_all(cells["counts"], np.int64)[by_key]
-        runs = arrays.run_bounds(ngrams)
-        totals = arrays.run_sums(counts, runs)
+        runs = arrays.run_bounds(ngrams[by_key])
+        totals = arrays.run_sums(counts[by_key], runs)
         frequent = totals >= min_count
-        return _cells(partitions, ngrams[runs[:-1]][frequent], totals[frequent])
+        cells = ([arrays.pack(column[frequent])] for column in (ngrams[by_key[runs[:-1]]], totals))
+        return [_partition_of(ngrams[:1], partitions), *cells]
 
     with tasks.steps(spark):
-        parts = [
-            materialize(tasks.map_groups(count_round(turn), ["partition"], add_up, _COUNTS))
-            for turn in range(rounds)
-        ]
+        parts = [materialize(count_round(turn)) for turn in range(rounds)]
     return NgramCounts(reduce(DataFrame.union, parts), order, partitions)
 
 
@@ -89,57 +89,51 @@ def score_documents(
     The last is the share of words that needed no backing off. Single words are smoothed by adding
     one, so an unseen word has a finite score. ``leave_one_out`` takes one off every count, for
     documents that were themselves counted. A text without words has a ``log_score`` of 0 and null
-    ratios. Texts of any length are scored whole, every row with an id gives one row, and other
-    columns are ignored.
+    ratios. Texts of any length are scored whole, every row with an id gives one row, no rows give
+    no rows, and other columns are ignored.
     """
     order, partitions = model.order, model.partitions
 
-    def to_block(batch: pa.RecordBatch) -> list:
-        ends = np.array([0, len(batch)])
-        return [arrays.list_column(batch[name], ends) for name in ("doc_id", "text")]
-
-    def requests(blocks: DataFrame, turn: int) -> DataFrame:
+    def requests(turn: int) -> DataFrame:
         def explode(batch: pa.RecordBatch) -> list:
             keys = _all_keys(hash_words(batch["texts"].flatten()), order)
             asked = arrays.distinct(_of_round(keys, partitions, rounds, turn))
-            numbers, cells = _cells(partitions, asked)
-            return [[batch["block"][0].as_py()] * len(numbers), numbers, cells]
+            block = np.full(len(asked), batch["bucket"][0].as_py(), np.int32)
+            return asking.deal(_partition_of(asked, partitions) // rounds, asked, block)
 
-        schema = "block long, partition int, ngrams binary"
-        return tasks.map_batches(blocks, explode, schema, limit=1)
+        return asking.gathered(tasks.map_batches(blocks, explode, asking.schema, limit=1))
 
     def look_up(asked: pa.Table, stored: pa.Table) -> list:
         ngrams = np.append(arrays.unpack_all(stored["ngrams"], np.uint64), np.uint64(2**64 - 1))
         counts = np.append(arrays.unpack_all(stored["counts"], np.int64), 0)
-        replies = []
-        for cell in asked["ngrams"].to_pylist():
-            wanted = arrays.unpack(cell, np.uint64)
-            places = np.searchsorted(ngrams, wanted)
-            replies.append(arrays.pack(counts[places] * (ngrams[places] == wanted)))
-        return [asked["block"], asked["partition"], replies]
+        wanted, block = asking.unpack(asked)
+        places = np.searchsorted(ngrams, wanted)
+        partition = np.repeat(_partition_of(wanted[:1], partitions).astype(np.int32), len(wanted))
+        return answering.deal(block, partition, counts[places] * (ngrams[places] == wanted))
 
     def score(block: pa.Table, replies: pa.Table) -> list:
         words = hash_words(arrays.flat_lists(block["texts"])[0])
-        counts = arrays.unpack_all(replies.sort_by("partition")["counts"], np.int64)
-        counts = np.maximum(counts - leave_one_out, 0)
+        partition, counts = answering.unpack(replies)
+        counts = np.maximum(counts[np.argsort(partition, kind="stable")] - leave_one_out, 0)
         places = np.unique(_all_keys(words, order), return_inverse=True)[1]
         doc_ids = arrays.flat_lists(block["doc_ids"])[0]
         return [doc_ids, *_sums(words, counts[places], order, penalty)]
 
     with tasks.steps(docs.sparkSession) as keep:
-        schema = "doc_ids array<long>, texts array<binary>"
-        blocks = tasks.map_batches(tasks.texts_of(docs), to_block, schema, "text")
-        blocks = keep(blocks.withColumn("block", F.monotonically_increasing_id()))
+        blocks, n_blocks = _in_blocks(tasks.texts_of(docs), keep)
+        asking = Dealer(-(-partitions // rounds), {"ngrams": np.uint64, "block": np.int32})
+        answering = Dealer(n_blocks, {"partition": np.int32, "counts": np.int64})
+        table = model.table.withColumn("bucket", F.floor(F.col("partition") / rounds).cast("int"))
         replies = []
         for turn in range(rounds):
-            stored = model.table.where(F.col("partition") % rounds == turn)
-            schema = "block long, partition int, counts binary"
-            asked = requests(blocks, turn)
-            joined = tasks.map_paired_groups(asked, stored, ["partition"], look_up, schema)
+            stored = table.where(F.col("partition") % rounds == turn)
+            sides = requests(turn), tasks.task_per_part(stored, "bucket", asking.buckets)
+            joined = tasks.map_paired_groups(*sides, ["bucket"], look_up, answering.schema)
             replies.append(keep(joined))
         schema = "doc_id long, n_words long, log_score double, top_order long"
-        answered = reduce(DataFrame.union, replies)
-        sums = tasks.map_paired_groups(blocks, answered, ["block"], score, schema)
+        answered = answering.gathered(reduce(DataFrame.union, replies))
+        blocks = tasks.task_per_part(blocks, "bucket", n_blocks)
+        sums = tasks.map_paired_groups(blocks, answered, ["bucket"], score, schema)
         return materialize(
             sums.select(
                 "doc_id",
@@ -160,6 +154,21 @@ def score_corpus(docs: DataFrame, order: int = 3, penalty: float = 0.4) -> DataF
     return score_documents(docs, counts, penalty, leave_one_out=True)
 
 
+def _in_blocks(texts: DataFrame, keep: Keep) -> tuple[DataFrame, int]:
+    """A row of ``doc_ids`` and ``texts`` for each batch, and a bound on their ``bucket``."""
+
+    def to_block(batch: pa.RecordBatch) -> list:
+        ends = np.array([0, len(batch)])
+        return [arrays.list_column(batch[name], ends) for name in ("doc_id", "text")]
+
+    blocks = tasks.map_batches(texts, to_block, "doc_ids array<long>, texts array<binary>", "text")
+    nth = F.monotonically_increasing_id() % (1 << 32)
+    blocks = keep(blocks.withColumns({"task": F.spark_partition_id(), "nth": nth}))
+    n_tasks, most = (n or 1 for n in blocks.agg(F.max("task") + 1, F.max("nth") + 1).first())
+    bucket = (F.col("nth") * n_tasks + F.col("task")).cast("int")
+    return blocks.select(bucket.alias("bucket"), "doc_ids", "texts"), n_tasks * most
+
+
 def _all_keys(words: Words, order: int) -> np.ndarray:
     """The n-grams that end at each word, order after order, and then the reserved keys."""
     texts = np.count_nonzero(np.diff(words.bounds))
@@ -176,14 +185,6 @@ def _of_round(ngrams: np.ndarray, partitions: int, rounds: int, turn: int) -> np
     return ngrams[(np.arange(partitions) % rounds == turn)[_partition_of(ngrams, partitions)]]
 
 
-def _cells(partitions: int, ngrams: np.ndarray, *more: np.ndarray) -> list:
-    """Sorted n-grams and their columns as one row of packed cells for each partition."""
-    numbers = _partition_of(ngrams, partitions)
-    runs = arrays.run_bounds(numbers)
-    cells = ([arrays.pack(c[a:b]) for a, b in zip(runs, runs[1:])] for c in (ngrams, *more))
-    return [numbers[runs[:-1]].astype(np.int32), *cells]
-
-
 def _sums(words: Words, counts: np.ndarray, order: int, penalty: float) -> list[np.ndarray]:
     """Per text: its words, the sum of their log scores, and how many were seen at the top order."""
     size, sizes = len(words.hashes), np.diff(words.bounds)
