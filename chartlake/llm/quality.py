@@ -1,14 +1,14 @@
 """A quality filter that weighs a document's own evidence against the record of its site.
 
-A logistic model, fitted on a bounded sample of labelled documents, reads the shape of a text and
-its most telling words and stems. Its probabilities are then averaged over all documents of each
+A sparse logistic model, fitted on a bounded sample of labelled documents, reads the shape of a text
+and its hashed words and stems. Its probabilities are then averaged over all documents of each
 host and of each path within a host. Every average is shrunk towards the level above, by as much as
 the spread between sites leaves to chance, and is the prior that a document's evidence updates.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.llm import arrays
+from chartlake.llm import arrays, lasso
 from chartlake.llm.tasks import bounded_sample, map_batches, steps
 from chartlake.llm.words import hash_terms, hash_words
 from chartlake.operators.joins import lookup_join
@@ -42,11 +42,9 @@ _KIND_OF_BYTE = bytes(
 _SHAPE_QUANTILES = [0.005, 0.02, 0.05, 0.1, 0.3, 0.5, 0.7, 0.85, 0.9, 0.95, 0.98, 0.995]
 # A stem counts as a word of its own, so that a word's other forms are known without examples.
 _STEM_BYTES = range(4, 8)
-# A word is telling if its chi-square against a label reaches this, which chance all but never does.
-_TELLING = 40
+# How many words a label takes into its fit at a time. It goes on until no other word would help.
+_WORDS_PER_PASS = 256
 _TALLY_BYTES = 2 << 20
-_ROWS_AT_ONCE = 512
-_SETTLED = 1e-2
 _SURE = 1e-6
 _STRONGEST_PRIOR = 1e6
 
@@ -68,46 +66,43 @@ class TextModel:
         return self.features(texts) @ self.weights - np.log(self.base_rates / (1 - self.base_rates))
 
 
-def train_text_model(
-    docs: DataFrame, labels: DataFrame, sample_docs: int = 16_000, words_per_label: int = 256
-) -> TextModel:
+def train_text_model(docs: DataFrame, labels: DataFrame, sample_docs: int = 16_000) -> TextModel:
     """Fit on at most ``sample_docs`` documents with a ``quality`` or ``toxic`` in ``labels``.
 
+    Every word and stem of the sample is a feature. Spark sums the pull of each on the errors that
+    are left, and only those that are worth their price (see :mod:`lasso`) come to be fitted.
+
     A null label is unknown, and repeated rows of ``labels`` are averaged. A label without examples
     of both kinds gives no evidence, and without any example every text is taken to be sound.
     """
-    known = labels.groupBy("doc_id").agg(*(F.avg(name).alias(name) for name in _LABELS))
-    texts = docs.select("doc_id", _text_bytes())
+
+    def reals(batch: pa.RecordBatch) -> np.ndarray:
+        targets = [batch[name].fill_null(np.nan).to_numpy() for name in _LABELS]
+        return np.column_stack([*targets, _shapes(batch["text"])]).astype(np.float32)
+
+    def counts_of(words: np.ndarray) -> np.ndarray:
+        counts = _measured(sample, lambda batch: _word_counts(batch["text"], words))[1]
+        return counts.reshape(len(examples), len(words))
+
     with steps(docs.sparkSession) as keep:
-        labelled = keep(known.join(texts.select("doc_id"), "doc_id", "left_semi"))
-        chosen = F.broadcast(bounded_sample(labelled, "doc_id", sample_docs))
-        # Copies count once, or every rare word of a much-copied text would seem telling.
-        sample = keep(
-            texts.join(chosen, "doc_id")
-            .groupBy("text")
-            .agg(F.min("doc_id").alias("doc_id"), *(F.avg(name).alias(name) for name in _LABELS))
-        )
-        words = _telling_words(sample, words_per_label, keep)
-
-        def measure(batch: pa.RecordBatch) -> list:
-            targets = [batch[name].fill_null(np.nan).to_numpy() for name in _LABELS]
-            reals = np.column_stack([*targets, _shapes(batch["text"])]).astype(np.float32)
-            matrices = reals, _word_counts(batch["text"], words)
-            return [batch["doc_id"], *([row.tobytes() for row in rows] for rows in matrices)]
-
-        measured = map_batches(sample, measure, "doc_id long, reals binary, counts binary", "text")
-        found = measured.toArrow().sort_by("doc_id")
-    width = len(_LABELS) + _shapes(pa.array([b""])).shape[1]
-    reals = arrays.flat_bytes(found["reals"])[0].view(np.float32).reshape(len(found), width)
-    counts = arrays.flat_bytes(found["counts"])[0].reshape(len(found), len(words))
-    targets, shapes = np.split(reals, [len(_LABELS)], axis=1)
-    seen = shapes if len(found) else np.zeros((1, shapes.shape[1]))
-    thresholds = np.quantile(seen, _SHAPE_QUANTILES, axis=0)
-    features = _features(shapes, counts, thresholds)
-    shape_steps = slice(1, 1 + thresholds.size)
-    fits = [_fit(features, shape_steps, *label) for label in zip(targets.T, _LABELS.values())]
-    weights, rates = zip(*fits)
-    return TextModel(thresholds, words, np.column_stack(weights), np.array(rates))
+        sample = _labelled_sample(docs, labels, sample_docs, keep)
+        examples, measured = _measured(sample, reals)
+        width = len(_LABELS) + _shapes(pa.array([b""])).shape[1]
+        targets, shapes = np.hsplit(measured.view(np.float32).reshape(-1, width), [len(_LABELS)])
+        seen = shapes if len(examples) else np.zeros((1, shapes.shape[1]))
+        thresholds = np.quantile(seen, _SHAPE_QUANTILES, axis=0)
+        learners = [_Learner(*label) for label in zip(targets.T, _LABELS.values())]
+        words = np.empty(0, np.uint64)
+        features = _features(shapes, np.empty((len(examples), 0), np.uint8), thresholds)
+        while learning := [learner for learner in learners if learner.refit(features)]:
+            if not len(new := _words_worth_fitting(sample, examples, learning, words, keep)):
+                break
+            words, features = np.append(words, new), np.hstack([features, counts_of(new)])
+    weights = np.column_stack([learner.final_weights(features) for learner in learners])
+    of_shapes, of_words = np.vsplit(weights, [len(weights) - len(words)])
+    used = [place for place in np.argsort(words) if of_words[place].any()]
+    rates = np.array([learner.rate for learner in learners])
+    return TextModel(thresholds, words[used], np.vstack([of_shapes, of_words[used]]), rates)
 
 
 def classify_documents(
@@ -120,29 +115,22 @@ def classify_documents(
     of its own. Texts of any length are read whole, every row gives one row, no rows give no rows,
     and other columns are ignored.
     """
+    return _judged(docs, model, host, path, threshold).drop("content")
 
-    def read(batch: pa.RecordBatch) -> list:
-        has_words = [bool(text.strip()) for text in batch["text"].to_pylist()]
-        evidence = model.evidence(batch["text"])
-        return [batch["doc_id"], batch["host"], batch["path"], has_words, *evidence.T]
 
-    levels = {"host": host, "path": path}
-    site = [F.ifnull(level.cast("string"), F.lit("")).alias(name) for name, level in levels.items()]
-    rows = docs.select(F.col("doc_id").cast("long"), *site, _text_bytes())
-    schema = "doc_id long, host string, path string, has_words boolean"
-    schema += "".join(f", {name} double" for name in _LABELS)
-    with steps(docs.sparkSession) as keep:
-        scored = keep(map_batches(rows, read, schema, "text"))
-        for name, rate in zip(_LABELS, model.base_rates):
-            own = _probability(F.col(name) + float(np.log(rate / (1 - rate))))
-            scored = with_site_prior(scored.withColumn("own", own), keep)
-            posterior = _probability(F.col(name) + F.log(F.col("prior") / (1 - F.col("prior"))))
-            scored = scored.withColumn(f"p_{name}", posterior)
-            scored = scored.withColumnRenamed("prior", f"prior_{name}")
-        sound = (F.col("p_quality") >= threshold) & (F.col("p_toxic") < threshold)
-        kept = F.col("has_words") & sound
-        shown = [f"{kind}_{name}" for name in _LABELS for kind in ("p", "prior")]
-        return materialize(scored.select("doc_id", kept.alias("kept"), *shown))
+def keep_sound_documents(
+    docs: DataFrame, model: TextModel, host: Column, path: Column, threshold: float = 0.5
+) -> DataFrame:
+    """The rows of ``docs`` that :func:`classify_documents` keeps, with all their columns.
+
+    Rows that share an id are each judged by their own text and site. Rows without one go.
+    """
+    kept = _judged(docs, model, host, path, threshold).where("kept")
+    keys = kept.select(F.struct("doc_id", "content").alias("key"))
+    content = F.xxhash64(*_content(host, path)).alias("content")
+    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), content).alias("key")
+    rows = docs.dropna(subset="doc_id").select(key, F.struct(docs["*"]).alias("row"))
+    return rows.join(keys, "key", "left_semi").select("row.*")
 
 
 def site_of_url(url: Column) -> tuple[Column, Column]:
@@ -151,42 +139,76 @@ def site_of_url(url: Column) -> tuple[Column, Column]:
     return host, F.regexp_extract(F.try_parse_url(url, F.lit("PATH")), "^/([^/]*)/", 1)
 
 
-def with_site_prior(scored: DataFrame, keep: Keep) -> DataFrame:
-    """Add the ``prior`` that the ``own`` probabilities of a row's ``host`` and ``path`` give it.
+def with_site_priors(scored: DataFrame, priors: Mapping[str, str], keep: Keep) -> DataFrame:
+    """Add, for each column of probabilities, the prior that a row's ``host`` and ``path`` give it.
+
+    ``priors`` maps those columns to the names of their priors. Both levels are beta-binomial. A
+    row's own probability is left out of its prior, so that its evidence counts once.
 
-    Both levels are beta-binomial. A row's own probability is left out of its prior, so that its
-    evidence counts once.
+    The sums of all sites are one written table, which is joined once: as a broadcast if Spark finds
+    it small enough, and otherwise with the hot sites split.
     """
-    totals = [F.count("*").alias("n"), F.sum("own").alias("total")]
-    paths = keep(scored.groupBy("host", "path").agg(*totals))
-    hosts = paths.groupBy("host").agg(
-        F.sum("n").alias("host_n"), F.sum("total").alias("host_total")
-    )
-    overall = paths.agg(F.try_divide(F.sum("total") + 0.5, F.sum("n") + 1)).first()[0] or 0.5
-    host_strength = _prior_strength(hosts.toDF("host", "n", "total"), F.lit(overall))
-    sites = lookup_join(paths, hosts, "host")
-
-    def host_rate(left_out: Column, count: int) -> Column:
-        total = F.col("host_total") - left_out + host_strength * overall
-        return total / (F.col("host_n") - count + host_strength)
-
-    # A host's only path says nothing about how paths differ.
-    siblings = sites.where(F.col("n") < F.col("host_n"))
-    path_strength = _prior_strength(siblings, host_rate(F.lit(0.0), 0))
-    total = F.col("total") - F.col("own") + path_strength * host_rate(F.col("own"), 1)
-    prior = total / (F.col("n") - 1 + path_strength)
-    bounded = F.least(F.greatest(prior, F.lit(_SURE)), F.lit(1 - _SURE))
-    placed = lookup_join(scored, sites, ["host", "path"])
-    return placed.select(*scored.columns, bounded.alias("prior"))
-
-
-def _prior_strength(groups: DataFrame, expected: Column) -> float:
+    summed = {"n": F.lit(1)} | {f"{own}_total": F.col(own) for own in priors}
+    paths = scored.groupBy("host", "path").agg(*(F.sum(x).alias(n) for n, x in summed.items()))
+    paths = keep(paths)
+    hosts = paths.groupBy("host").agg(*(F.sum(name).alias(f"host_{name}") for name in summed))
+    sites = keep(lookup_join(paths, hosts, "host"))
+    n_rows, *totals = (total or 0 for total in paths.agg(*map(F.sum, summed)).first())
+
+    def prior(own: str, overall: float) -> Column:
+        total, host_total = F.col(f"{own}_total"), F.col(f"host_{own}_total")
+        host_strength = _prior_strength(hosts, F.col("host_n"), host_total, F.lit(overall))
+
+        def host_rate(left_out: Column, count: int) -> Column:
+            shrunk = host_total - left_out + host_strength * overall
+            return shrunk / (F.col("host_n") - count + host_strength)
+
+        # A host's only path says nothing about how paths differ.
+        siblings = sites.where(F.col("n") < F.col("host_n"))
+        path_strength = _prior_strength(siblings, F.col("n"), total, host_rate(F.lit(0.0), 0))
+        shrunk = total - F.col(own) + path_strength * host_rate(F.col(own), 1)
+        rate = shrunk / (F.col("n") - 1 + path_strength)
+        return F.least(F.greatest(rate, F.lit(_SURE)), F.lit(1 - _SURE)).alias(priors[own])
+
+    added = [prior(own, (total + 0.5) / (n_rows + 1)) for own, total in zip(priors, totals)]
+    return lookup_join(scored, sites, ["host", "path"]).select(*scored.columns, *added)
+
+
+def _judged(
+    docs: DataFrame, model: TextModel, host: Column, path: Column, threshold: float
+) -> DataFrame:
+    """:func:`classify_documents` with the hash of each row's ``content``."""
+
+    def read(batch: pa.RecordBatch) -> list:
+        has_words = [bool(text.strip()) for text in batch["text"].to_pylist()]
+        evidence = model.evidence(batch["text"])
+        return [*batch.drop_columns("text").columns, has_words, *evidence.T]
+
+    rows = docs.select(F.col("doc_id").cast("long"), *_content(host, path))
+    rows = rows.withColumn("content", F.xxhash64("host", "path", "text"))
+    schema = "doc_id long, host string, path string, content long, has_words boolean"
+    schema += "".join(f", {name} double" for name in _LABELS)
+    alone = {
+        f"own_{name}": _updated(F.lit(float(rate)), name)
+        for name, rate in zip(_LABELS, model.base_rates)
+    }
+    posteriors = {f"p_{name}": _updated(F.col(f"prior_{name}"), name) for name in _LABELS}
+    with steps(docs.sparkSession) as keep:
+        scored = keep(map_batches(rows, read, schema, "text")).withColumns(alone)
+        priors = {f"own_{name}": f"prior_{name}" for name in _LABELS}
+        scored = with_site_priors(scored, priors, keep).withColumns(posteriors)
+        sound = (F.col("p_quality") >= threshold) & (F.col("p_toxic") < threshold)
+        kept = (F.col("has_words") & sound).alias("kept")
+        shown = [f"{kind}_{name}" for name in _LABELS for kind in ("p", "prior")]
+        return materialize(scored.select("doc_id", "content", kept, *shown))
+
+
+def _prior_strength(groups: DataFrame, n: Column, total: Column, expected: Column) -> float:
     """How many documents the level above is worth, by the method of moments.
 
     A group of n varies by 1 + (n - 1) / (strength + 1) times the binomial variance.
     """
-    n = F.col("n")
-    ratio = F.pow(F.col("total") - n * expected, 2) / (n * expected * (1 - expected) + _SURE)
+    ratio = F.pow(total - n * expected, 2) / (n * expected * (1 - expected) + _SURE)
     excess = groups.where(n > 1).agg(F.try_divide(F.sum(ratio - 1), F.sum(n - 1))).first()[0] or 0
     return min(max(1 / excess - 1, 1.0), _STRONGEST_PRIOR) if excess > 0 else _STRONGEST_PRIOR
 
@@ -195,8 +217,15 @@ def _text_bytes() -> Column:
     return F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text")
 
 
-def _probability(log_odds: Column) -> Column:
-    return 1 / (1 + F.exp(-log_odds))
+def _content(host: Column, path: Column) -> list[Column]:
+    """All that a row is judged by: its ``host``, ``path`` and ``text``."""
+    levels = {"host": host, "path": path}
+    site = [F.ifnull(level.cast("string"), F.lit("")).alias(name) for name, level in levels.items()]
+    return [*site, _text_bytes()]
+
+
+def _updated(prior: Column, evidence: str) -> Column:
+    return 1 / (1 + F.exp(-F.col(evidence) - F.log(prior / (1 - prior))))
 
 
 def _shapes(texts: pa.Array) -> np.ndarray:
@@ -239,77 +268,89 @@ def _features(shapes: np.ndarray, counts: np.ndarray, thresholds: np.ndarray) ->
     return np.hstack([np.ones((len(shapes), 1), np.uint8), above, counts])
 
 
-def _telling_words(sample: DataFrame, per_label: int, keep: Keep) -> np.ndarray:
-    """The hashes of the words whose presence depends most on a label, in order."""
-
-    def explode(batch: pa.RecordBatch) -> list:
-        kinds = hash_terms(batch["text"], _STEM_BYTES)
-        by_text = zip(*(np.split(kind.hashes.view(np.int64), kind.bounds[1:-1]) for kind in kinds))
-        sets = [arrays.distinct(np.concatenate(terms)) for terms in by_text]
-        words, which = np.unique(np.concatenate(sets), return_inverse=True)
-        tallies = []
-        for name in _LABELS:
-            label = np.repeat(batch[name].fill_null(np.nan).to_numpy(), list(map(len, sets)))
-            amounts = label >= 0, np.nan_to_num(label)
-            tallies += [np.bincount(which, amount, len(words)) for amount in amounts]
-        return [words, *tallies]
-
-    columns = [f"{name}_{tally}" for name in _LABELS for tally in ("docs", "sum")]
+def _labelled_sample(docs: DataFrame, labels: DataFrame, limit: int, keep: Keep) -> DataFrame:
+    """Distinct labelled texts, each numbered as an ``example`` by its hash."""
+    means = [F.avg(name).alias(name) for name in _LABELS]
+    texts = docs.select("doc_id", _text_bytes())
+    labelled = keep(labels.groupBy("doc_id").agg(*means).join(texts, "doc_id", "left_semi"))
+    chosen = F.broadcast(bounded_sample(labelled, "doc_id", limit))
+    # Copies count once, or every rare word of a much-copied text would seem telling.
+    distinct = texts.join(chosen, "doc_id").groupBy("text").agg(*means)
+    return keep(distinct.withColumn("example", F.xxhash64("text")))
+
+
+def _measured(
+    sample: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of the examples in order, and the bytes of the row that each is measured as."""
+
+    def run(batch: pa.RecordBatch) -> list:
+        return [batch["example"], [row.tobytes() for row in measure(batch)]]
+
+    found = map_batches(sample, run, "example long, row binary", "text").toArrow()
+    found = found.sort_by("example")
+    return found["example"].to_numpy(), arrays.flat_bytes(found["row"])[0]
+
+
+class _Learner:
+    """One label's fit while features are being added. ``rate`` is its smoothed share."""
+
+    def __init__(self, target: np.ndarray, default_rate: float):
+        self.known = ~np.isnan(target)
+        self.target = target[self.known]
+        self.rate = (float(self.target.sum()) + default_rate) / (len(self.target) + 1)
+        self.fit = lasso.Fit(np.log([self.rate / (1 - self.rate)]), self.target - self.rate)
+
+    def refit(self, features: np.ndarray) -> bool:
+        """Go on from the last fit. False if there is nothing to tell apart."""
+        start = np.pad(self.fit.weights, (0, features.shape[1] - len(self.fit.weights)))
+        self.fit = lasso.Fit(start, self.fit.errors)
+        if varies := len(np.unique(self.target)) > 1:
+            self.fit = lasso.fit(features[self.known], self.target, start)
+        return varies
+
+    def final_weights(self, features: np.ndarray) -> np.ndarray:
+        """The chosen features fitted once more without their prices, which make all too weak."""
+        weights, chosen = self.fit.weights.copy(), np.append(True, self.fit.weights[1:] != 0)
+        if chosen[1:].any():
+            some = features[np.ix_(self.known, chosen)]
+            weights[chosen] = lasso.fit(some, self.target, weights[chosen], sparse=False).weights
+        return weights
+
+
+def _words_worth_fitting(
+    sample: DataFrame,
+    examples: np.ndarray,
+    learners: list[_Learner],
+    fitted: np.ndarray,
+    keep: Keep,
+) -> np.ndarray:
+    """The hashes, in order, of the words not yet ``fitted`` whose pull most exceeds their price."""
+    known = np.array([learner.known for learner in learners])
+    errors = np.zeros(known.shape)
+    errors[known] = np.concatenate([learner.fit.errors for learner in learners])
+
+    def tally(batch: pa.RecordBatch) -> list:
+        kinds = list(hash_terms(batch["text"], _STEM_BYTES))
+        terms = pa.array(np.concatenate([kind.hashes for kind in kinds])).dictionary_encode()
+        texts = np.concatenate([arrays.owners(kind.bounds) for kind in kinds])
+        cells, counts = np.unique(texts << 32 | terms.indices.to_numpy(), return_counts=True)
+        example = np.searchsorted(examples, batch["example"].to_numpy())[cells >> 32]
+        words, digits = terms.dictionary.to_numpy(), np.frexp(counts)[1]
+        values = digits * known[:, example]
+        amounts = (*(values * errors[:, example]), *values, *values**2)
+        new = ~np.isin(words, fitted)
+        sums = [np.bincount(cells & 0xFFFFFFFF, amount, len(words))[new] for amount in amounts]
+        return [words[new].view(np.int64), *sums]
+
+    columns = [f"{name}{n}" for name in ("pull", "sum", "squares") for n in range(len(learners))]
     schema = ", ".join(["word long", *(f"{column} double" for column in columns)])
-    tallies = map_batches(sample, explode, schema, "text", _TALLY_BYTES)
-    tallies = tallies.groupBy("word").agg(*(F.sum(column).alias(column) for column in columns))
-    rates = sample.agg(*(F.avg(name).alias(name) for name in _LABELS)).first().asDict()
-    tallies, chosen = keep(tallies), set()
-    for name, rate in rates.items():
-        if rate is not None and 0 < rate < 1:
-            docs, total = F.col(f"{name}_docs"), F.col(f"{name}_sum")
-            chi_square = F.try_divide(F.pow(total - docs * rate, 2), docs * rate * (1 - rate))
-            best = tallies.where(chi_square >= _TELLING).orderBy(chi_square.desc(), "word")
-            chosen |= {row.word for row in best.select("word").limit(per_label).collect()}
+    tallies = map_batches(sample, tally, schema, "text", _TALLY_BYTES)
+    tallies = keep(tallies.groupBy("word").agg(*(F.sum(name).alias(name) for name in columns)))
+    chosen = set()
+    for n, learner in enumerate(learners):
+        spread = F.abs(F.col(f"squares{n}") - F.col(f"sum{n}") ** 2 / len(learner.target))
+        worth = F.abs(f"pull{n}") / lasso.price(spread, learner.fit.noise)
+        best = tallies.where(worth > 1).orderBy(worth.desc(), "word").limit(_WORDS_PER_PASS)
+        chosen |= {row.word for row in best.select("word").collect()}
     return np.sort(np.array(list(chosen), np.int64).view(np.uint64))
-
-
-def _fit(
-    features: np.ndarray, shape_steps: slice, target: np.ndarray, default_rate: float
-) -> tuple[np.ndarray, float]:
-    """Ridge logistic regression by Newton's method, and the smoothed share of positive examples.
-
-    If no step in a text's shape depends on the label, all are left out: they could only fit noise.
-    """
-    known = ~np.isnan(target)
-    features, target = features[known], target[known]
-    rate = (float(target.sum()) + default_rate) / (len(target) + 1)
-    start = np.zeros(features.shape[1])
-    start[0] = np.log(rate / (1 - rate))
-    if len(np.unique(target)) < 2:
-        return start, rate
-    above = features[:, shape_steps]
-    share, lean = above.mean(axis=0), np.einsum("i,ij->j", target - target.mean(), above)
-    if (lean**2 / (len(target) * share * (1 - share) * target.var() + _SURE)).max() < _TELLING / 2:
-        features[:, shape_steps] = 0
-
-    def blocks() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for first in range(0, len(target), _ROWS_AT_ONCE):
-            rows = slice(first, first + _ROWS_AT_ONCE)
-            yield features[rows].astype(np.float32), target[rows]
-
-    def loss(weights: np.ndarray) -> float:
-        scored = ((rows @ weights.astype(np.float32), truth) for rows, truth in blocks())
-        misfit = sum(np.sum(np.logaddexp(0, scores) - truth * scores) for scores, truth in scored)
-        return misfit + np.sum((weights - start) ** 2) / 4
-
-    weights = start
-    for _ in range(25):
-        slope, curvature = (weights - start) / 2, np.eye(len(start)) / 2
-        for rows, truth in blocks():
-            fitted = 0.5 + 0.5 * np.tanh(rows @ weights.astype(np.float32) / 2)
-            slope += (fitted - truth) @ rows
-            rows *= np.sqrt(fitted * (1 - fitted))[:, None]
-            curvature += rows.T @ rows
-        step, before = np.linalg.solve(curvature, slope), loss(weights)
-        while loss(weights - step) > before and np.abs(step).max() > _SETTLED:
-            step /= 2
-        weights = weights - step
-        if np.abs(step).max() <= _SETTLED:
-            break
-    return weights, rate

@@ -6,10 +6,12 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from chartlake.llm import quality
+from chartlake.llm import dealing, lasso, quality
 from chartlake.llm.backoff import count_ngrams, score_corpus, score_documents
 from chartlake.llm.queries import judge_quality, read_table
 from chartlake.sources.scratch import materialize
@@ -51,6 +53,20 @@ def test_corpus_scores_match_brute_force(spark):
     assert by_id(scores, "n_words", "perplexity")[:3] == [(0, None)] * 3
 
 
+def test_dealing_in_several_levels_changes_no_score(spark, monkeypatch):
+    monkeypatch.setattr(dealing, "FAN_OUT", 3)
+    texts = [prose(seed, 60, 200) for seed in range(100)]
+    scores = score_corpus(documents(spark, texts, parts=7))
+    assert by_id(scores, "log_score") == pytest.approx(brute_force(texts, texts, 3, 1))
+
+
+@pytest.mark.parametrize("buckets", [1, 512, 513, 90_000, 20_000_000])
+def test_a_batch_makes_few_cells_however_many_buckets_there_are(buckets):
+    wanted = np.random.default_rng(0).integers(buckets, size=100_000)
+    cells = dealing.Dealer(buckets, {"value": np.int64}).deal(wanted, wanted)
+    assert len(cells[0]) <= dealing.FAN_OUT
+
+
 @pytest.mark.parametrize("order", [1, 4])
 def test_other_documents_are_scored_against_the_counts(spark, order):
     corpus = [prose(seed, 80, 50) for seed in range(50)]
@@ -84,7 +100,7 @@ def test_sparse_sites_are_shrunk_towards_the_level_above(spark):
     rows = [(*site, float(rng.random() < rate)) for site, rate in rates.items() for _ in range(60)]
     rows += [("alone", "a", 0.0), ("pair", "a", 0.0), ("pair", "a", 0.0), ("h19", "new", 0.0)]
     scored = frame(spark, "host string, path string, own double", rows)
-    scored = quality.with_site_prior(scored, materialize)
+    scored = quality.with_site_priors(scored, {"own": "prior"}, materialize)
     prior = {(r.host, r.path): r[2] for r in scored.groupBy("host", "path").avg("prior").collect()}
     assert prior["alone", "a"] == pytest.approx(sum(row[2] for row in rows) / len(rows), abs=0.01)
     assert prior["h0", "a"] < 0.05 < prior["pair", "a"] < prior["alone", "a"]
@@ -92,6 +108,65 @@ def test_sparse_sites_are_shrunk_towards_the_level_above(spark):
     assert prior["mixed", "bad"] < 0.3 and prior["mixed", "good"] > 0.7
 
 
+def plain_priors(rows: list[tuple[str, str, float]]) -> list[float]:
+    """Two-level empirical Bayes, each row's own value left out, by loops over the rows."""
+
+    def at(*site: str) -> list[float]:
+        return [row[2] for row in rows if row[: len(site)] == site]
+
+    def shrunk(values: list[float], towards: float, strength: float, *left_out: float) -> float:
+        total, count = sum(values) - sum(left_out), len(values) - len(left_out)
+        return (total + strength * towards) / (count + strength)
+
+    def strength(groups: list[tuple[list[float], float]]) -> float:
+        groups = [(len(values), sum(values), p) for values, p in groups if len(values) > 1]
+        excess = sum((total - n * p) ** 2 / (n * p * (1 - p)) - 1 for n, total, p in groups)
+        return sum(n - 1 for n, _, _ in groups) / excess - 1
+
+    overall, sites = shrunk(at(), 0.5, 1), {row[:2] for row in rows}
+    of_hosts = strength([(at(host), overall) for host in {host for host, _ in sites}])
+    siblings = [site for site in sites if at(*site) != at(site[0])]
+    of_paths = strength([(at(*s), shrunk(at(s[0]), overall, of_hosts)) for s in siblings])
+    return [
+        shrunk(at(host, path), shrunk(at(host), overall, of_hosts, own), of_paths, own)
+        for host, path, own in rows
+    ]
+
+
+def test_priors_match_a_plain_empirical_bayes(spark):
+    rng = random.Random(1)
+    sites = [(f"h{n}", path, n % 5 / 8 + rng.random() / 2) for n in range(14) for path in "abc"]
+    drawn = rng.choices(sites[:-2], [rng.random() ** 3 for _ in sites[:-2]], k=900)
+    rows = [(host, path, 0.9 * (rng.random() < rate) + 0.05) for host, path, rate in drawn]
+    numbered = [(n, *row, 1 - row[2]) for n, row in enumerate(rows)]
+    scored = frame(spark, "id long, host string, path string, good double, bad double", numbered)
+    found = quality.with_site_priors(scored, {"good": "p", "bad": "q"}, materialize)
+    assert by_id(found, "p") == pytest.approx(plain_priors(rows), rel=1e-4)
+    assert by_id(found, "q") == pytest.approx([1 - p for p in plain_priors(rows)], rel=1e-4)
+
+
+def test_the_sparse_fit_gives_weight_to_just_the_features_that_are_worth_their_price():
+    rng = np.random.default_rng(0)
+    features = np.column_stack([np.ones(3000), rng.random((3000, 300)) < 0.05]).astype(np.uint8)
+    target = 1.0 * (features[:, 1:6].any(axis=1) ^ (rng.random(3000) < 0.03))
+    fit = lasso.fit(features, target, np.zeros(301))
+    pull = fit.errors @ features - lasso.RIDGE * fit.weights
+    worth = np.abs(pull) / lasso.price(3000 * features.var(axis=0), fit.noise)
+    assert np.flatnonzero(fit.weights).tolist() == [0, 1, 2, 3, 4, 5]
+    assert worth[1:6] == pytest.approx(1, abs=0.02) and worth[6:].max() < 1
+
+
+def test_the_model_learns_every_telling_word_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setattr(quality, "_WORDS_PER_PASS", 16)
+    # Insults made up for the test, too short to have stems.
+    rude = [f"z{first}{second}" for first in "bcdfgh" for second in "jklmnp"]
+    texts = [f"{prose(n, 30)} {rude[n // 3 % 36] if n % 3 == 0 else 'zoo'}" for n in range(2160)]
+    labels = frame(spark, LABELS, [(n, 1, int(n % 3 == 0)) for n in range(2160)])
+    model = quality.train_text_model(documents(spark, texts), labels)
+    unseen = pa.array([f"{prose(-1, 30)} {word}" for word in [*rude, "zoo"]])
+    assert (model.evidence(unseen)[:, 1] > 1).tolist() == [True] * 36 + [False]
+
+
 @pytest.mark.parametrize("labels", [[], [(9, 1, 0), (9, 1, None), (10, None, None), (99, 0, 1)]])
 def test_without_telling_labels_every_text_is_kept(spark, labels):
     texts = odd_corpus()
