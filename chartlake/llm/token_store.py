@@ -5,7 +5,7 @@ dictionary trained on the corpus, each document is small and can still be read w
 
 A store is a folder with
 
-- ``dictionary.zdict``, empty if there were too few documents to train one;
+- ``dictionary.zdict``, empty if there were too few ids to train one;
 - ``shard-*.bin``, the frames of a range of documents in ascending ``doc_id`` order, each of
   little-endian ids of 16 bits, or of 32 where the vocabulary needs them;
 - ``index/``, Parquet: ``doc_id``, ``file``, ``offset``, ``size``, ``start`` and ``n_tokens``;
@@ -32,7 +32,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chartlake.llm.arrays import bounds_of, run_bounds
+from chartlake.llm.arrays import binary_column, bounds_of, owners, ranges, run_bounds
 from chartlake.llm.chunks import ID
 from chartlake.llm.tasks import bounded_sample, map_batches, map_partitions, steps, texts_of
 from chartlake.llm.word_tokens import WordTokenizer
@@ -40,7 +40,8 @@ from chartlake.operators.joins import lookup_join
 from chartlake.sources.files import Files
 
 _LEVEL = 3
-_SHORT_TEXT_BYTES = 4096
+# The dictionary is trained on slices of this many ids, as if each were a short document.
+_SLICE_IDS = 1024
 _FEWEST_SAMPLES = 16
 _INDEX = "doc_id long, file string, offset long, size long, start long, n_tokens long"
 
@@ -54,9 +55,10 @@ def write_token_store(
 ) -> None:
     """Tokenize every document and write a store to a new ``folder`` that all executors share.
 
-    The dictionary is trained on at most ``sample_docs`` short documents. A null or empty text is
-    stored as the end id alone, texts of any length are stored whole, no documents give an empty
-    store, and a repeated row is stored each time. Rows without an id and other columns are ignored.
+    The dictionary is trained on at most ``sample_docs`` slices of as many documents, short or long.
+    A null or empty text is stored as the end id alone, texts of any length are stored whole, and no
+    documents give an empty store. A repeated row is stored each time, and the texts of one id in
+    byte order. Rows without an id and other columns are ignored.
     """
     spark, texts = docs.sparkSession, texts_of(docs)
     files = Files(spark, folder)
@@ -66,8 +68,9 @@ def write_token_store(
     folder = files.qualified(folder)
     width = np.dtype("<u2" if tokenizer.largest_id < 1 << 16 else "<u4")
     with steps(spark) as keep:
-        short = texts.where(F.length("text") <= _SHORT_TEXT_BYTES)
-        sample = _serialized(bounded_sample(short, "doc_id", sample_docs), tokenizer, width)
+        chosen = F.broadcast(keep(bounded_sample(texts.select("doc_id"), "doc_id", sample_docs)))
+        slices = _sliced(texts.join(chosen, "doc_id", "left_semi"), tokenizer, width)
+        sample = slices.orderBy(F.xxhash64("doc_id", "ids")).limit(sample_docs)
         dictionary = _train([row.ids for row in sample.collect()], dictionary_bytes)
         frames = keep(_write_shards(texts, tokenizer, width, dictionary, folder))
         _with_global_starts(frames).write.parquet(f"{folder}/index")
@@ -112,11 +115,15 @@ def read_token_store(
     return map_batches(ordered, read, "doc_id long, start long, n_tokens long, ids binary", "size")
 
 
-def _serialized(texts: DataFrame, tokenizer: WordTokenizer, width: np.dtype) -> DataFrame:
+def _sliced(texts: DataFrame, tokenizer: WordTokenizer, width: np.dtype) -> DataFrame:
     def serialize(batch: pa.RecordBatch) -> list:
-        return [[ids.tobytes() for ids in _id_arrays(batch, tokenizer, width)]]
+        ids, bounds = tokenizer.encode(batch["text"])
+        counts = -(-np.diff(bounds) // _SLICE_IDS)
+        text = owners(bounds_of(counts))
+        cuts = np.append(bounds[text] + _SLICE_IDS * ranges(0, counts), len(ids))
+        return [batch["doc_id"].take(text), binary_column(ids.astype(width), cuts)]
 
-    return map_batches(texts, serialize, "ids binary", "text")
+    return map_batches(texts, serialize, "doc_id long, ids binary", "text")
 
 
 def _id_arrays(
@@ -154,7 +161,7 @@ def _write_shards(
                 places = [offsets[:-1], np.diff(offsets), starts[:-1], np.diff(starts)]
                 yield [batch["doc_id"], [name] * len(batch), *places]
 
-    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     return map_partitions(ordered, write, _INDEX, "text")
 
 

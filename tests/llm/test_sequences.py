@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from fractions import Fraction
 from itertools import accumulate
 from pathlib import Path
 
@@ -14,6 +15,7 @@ from chartlake.llm.chunks import tokenizer_file
 from chartlake.llm.packing import Capacity, assemble_sequences, best_fit, pack_pieces, token_pieces
 from chartlake.llm.token_store import read_token_store, write_token_store
 from chartlake.llm.word_tokens import WordTokenizer
+from tests.builders import frame
 from tests.llm.corpus import by_id, documents, odd_corpus, prose, unpacked, with_clashes
 
 END = 3
@@ -55,6 +57,37 @@ def test_every_capacity_is_respected(rule):
         assert [0, *accumulate(lengths[bins == number])][:-1] == offsets[bins == number].tolist()
 
 
+def plain_best_fit(lengths: list[int], capacity: Capacity) -> list[tuple[int, int]]:
+    """Each piece's bin and offset, by trying it in every open bin."""
+
+    def load(pieces: list[int]) -> list[Fraction]:
+        amounts = sum(pieces), len(pieces), sum(n * n for n in pieces)
+        return [Fraction(amount, int(limit)) for amount, limit in zip(amounts, capacity.limits)]
+
+    def misfit(pieces: list[int]) -> Fraction:
+        shares = zip(map(Fraction, capacity.weights), load(pieces), load(pieces[-1:]))
+        if capacity.rule == "residual_norm":
+            return sum(weight * (1 - filled) ** 2 for weight, filled, _ in shares)
+        return -sum(weight * filled * own for weight, filled, own in shares)
+
+    bins, places = [], []
+    for length in lengths:
+        fitting = [n for n, held in enumerate(bins) if max(load([*held, length])) <= 1]
+        chosen = min(fitting, key=lambda n: misfit([*bins[n], length]), default=len(bins))
+        bins += [[]] * (chosen == len(bins))
+        places.append((chosen, sum(bins[chosen])))
+        bins[chosen].append(length)
+    return places
+
+
+@pytest.mark.parametrize("rule", ["residual_norm", "dot_product"])
+@pytest.mark.parametrize("weights", [(1, 0, 0), (1, 1, 1), (0.25, 2, 1)])
+def test_every_piece_goes_where_a_plain_best_fit_puts_it(rule, weights):
+    lengths = np.random.default_rng(2).integers(1, 60, 150)
+    capacity = Capacity(128, 4, 4096, weights, rule)
+    assert list(zip(*best_fit(lengths, capacity))) == plain_best_fit(lengths.tolist(), capacity)
+
+
 def test_the_weights_decide_between_bins():
     lengths = np.array([7, 4, 1, 1])
     by_tokens = best_fit(np.array([6, 5, 2, 2, 1]), Capacity(10, weights=(1, 0, 0)))[0]
@@ -100,6 +133,21 @@ def test_the_dictionary_makes_short_documents_smaller(spark, tokenizer, tmp_path
         write_token_store(docs, tokenizer, str(tmp_path / "plain"))
 
 
+def test_a_corpus_of_few_long_texts_gets_a_dictionary(spark, tokenizer, tmp_path):
+    texts, folder = [prose(seed, 6000) for seed in range(4)], tmp_path / "store"
+    write_token_store(documents(spark, texts), tokenizer, str(folder))
+    assert (folder / "dictionary.zdict").stat().st_size > 1000
+    stored = by_id(read_token_store(spark, str(folder)), "ids")
+    assert list(map(unpacked, stored)) == expected_ids(texts)
+
+
+def test_the_texts_of_one_id_are_stored_in_byte_order(spark, tokenizer, tmp_path):
+    docs = frame(spark, "doc_id long, text string", [(1, "b"), (1, "c"), (0, "d"), (1, "a")])
+    write_token_store(docs, tokenizer, str(tmp_path / "store"))
+    stored = read_token_store(spark, str(tmp_path / "store")).orderBy("start").collect()
+    assert [unpacked(row.ids) for row in stored] == expected_ids([*"dabc"])
+
+
 @pytest.mark.parametrize("count", [0, 1, 40])
 def test_stores_of_nothing_but_null_texts(spark, tokenizer, tmp_path, count):
     write_token_store(documents(spark, [None] * count), tokenizer, str(tmp_path / "store"))
