@@ -9,7 +9,7 @@ with appended bytes and stays valid up to an edit, so neither needs a new start.
 from __future__ import annotations
 
 import base64
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
@@ -20,7 +20,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from chartlake.llm.arrays import binary_column, bounds_of, flat_bytes
+from chartlake.llm.arrays import binary_column, flat_bytes
 from chartlake.llm.chunks import ID, ChunkMemo, encode_by_chunks
 from chartlake.llm.tasks import map_batches, texts_of
 
@@ -38,7 +38,8 @@ def encode_documents(docs: DataFrame, ranks_file: str, round_trip: bool = False)
 
     The ids are those of the tiktoken library without special tokens. ``round_trip`` adds
     ``decoded``, the bytes that they decode to. Null and empty texts have no ids, texts of any
-    length are encoded whole, every row with an id gives one row, and other columns are ignored.
+    length are encoded whole, every row with an id gives one row, no rows give no rows, and other
+    columns are ignored.
     """
     ranks = Path(ranks_file).read_bytes()
 
@@ -189,6 +190,8 @@ class EncodedText:
     def __init__(self, encoder: PrefixEncoder, text: str = ""):
         self._encoder, self.text = encoder, ""
         self._pieces: list[_Piece] = []
+        # Where each pre-token starts, and where the last one ends.
+        self._bounds = [0]
         self.append(text)
 
     def append(self, text: str) -> None:
@@ -198,24 +201,30 @@ class EncodedText:
         """Replace a range of characters, and encode from there until the pre-tokens agree again."""
         if not 0 <= start <= end <= len(self.text):
             raise ValueError(f"{start} to {end} is no range of {len(self.text)} characters")
-        bounds = bounds_of([len(piece.text) for piece in self._pieces]).tolist()
         self.text = self.text[:start] + text + self.text[end:]
-        shift = len(text) - (end - start)
+        bounds, shift = self._bounds, len(text) - (end - start)
         # The pattern looks at most two characters past the end of a match.
-        first = max(bisect_right(bounds, start - 2) - 1, 0)
-        old = dict(zip(bounds[first:], self._pieces[first:]))
-        pieces = self._pieces[:first]
+        first, resumed = max(bisect_right(bounds, start - 2) - 1, 0), len(self._pieces)
+        pieces, starts = [], []
         for match in SPLIT_PATTERN.finditer(self.text, bounds[first]):
-            if match.start() - shift >= end and match.start() - shift in old:
-                pieces += self._pieces[bisect_right(bounds, match.start() - shift) - 1 :]
+            at = match.start()
+            if at - shift >= end and self._piece_at(at - shift):
+                resumed = bisect_left(bounds, at - shift)
                 break
-            pieces.append(self._encode(match[0], old.get(match.start()), start - match.start()))
-        self._pieces = pieces
+            pieces.append(self._encode(match[0], self._piece_at(at), start - at))
+            starts.append(at)
+        self._pieces[first:resumed] = pieces
+        bounds[first:] = starts + [bound + shift for bound in bounds[resumed:]]
 
     def ids(self) -> list[int]:
         read = self._encoder.read_back
         return [id_ for piece in self._pieces for id_ in read(piece.last, _as_bytes(piece.text))]
 
+    def _piece_at(self, start: int) -> _Piece | None:
+        place = bisect_left(self._bounds, start)
+        starts_here = place < len(self._pieces) and self._bounds[place] == start
+        return self._pieces[place] if starts_here else None
+
     def _encode(self, text: str, former: _Piece | None, unchanged: int) -> _Piece:
         """The table of the pre-token that started here before holds up to the edit."""
         last = [_NOTHING]

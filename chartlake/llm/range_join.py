@@ -49,7 +49,8 @@ def near_duplicate_vectors(
     at least ``threshold``. ``component_id`` is the smallest id that links lead to, and that row is
     ``kept``. Equal vectors are all linked to each other. A null label, and a vector that is null,
     zero or holds a null or non-finite component, link with nothing. A repeated row is one vector
-    and gets its result each time. Rows without an id and other columns are ignored, and no rows
+    and gets its result each time. Components are sets of ids, so an id with several vectors may
+    join theirs, even across labels. Rows without an id and other columns are ignored, and no rows
     give no rows. Pivots come from at most ``sample_rows`` vectors; neither they nor the tile size
     change the result.
     """

@@ -29,7 +29,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     Nothing is added, truncated or padded; a special string inside a text is one token. Null and
     empty texts count zero, texts of any length are counted whole, every row with an id gives one
-    row, and other columns are ignored. Any other kind of tokenizer file is refused.
+    row, no rows give no rows, and other columns are ignored. Any other kind of tokenizer file is
+    refused.
     """
     description = Path(tokenizer_file).read_bytes()
     _require_byte_level(json.loads(description))

@@ -86,6 +86,14 @@ def test_appends_and_edits_stay_exact(text, changes):
         assert draft.ids() == by_tiktoken().encode_ordinary(text)
 
 
+def test_an_append_does_not_go_over_the_whole_text():
+    draft = byte_bpe.EncodedText(byte_bpe.load_encoder(content(RANKS)), "one more word " * 50)
+    early, draft._pieces[:-3] = draft._pieces[:-3], [None] * (len(draft._pieces) - 3)
+    draft.append("and another")
+    draft._pieces[: len(early)] = early
+    assert draft.ids() == by_tiktoken().encode_ordinary(draft.text)
+
+
 def test_a_vocabulary_of_many_languages(spark):
     name, texts = "byte_bpe_multi_50k.tiktoken", odd_corpus()
     encoded = byte_bpe.encode_documents(documents(spark, texts), tokenizer_file(name))
