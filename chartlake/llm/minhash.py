@@ -131,20 +131,20 @@ def near_duplicate_groups(docs: DataFrame, hashing: MinMaxHashing = MinMaxHashin
 def drop_near_duplicates(docs: DataFrame, hashing: MinMaxHashing = MinMaxHashing()) -> DataFrame:
     """One row of ``docs`` for each group: that of its first document, with all its columns.
 
-    Of rows that repeat this ``doc_id`` only one stays, chosen by the hash of its text. Null, empty
-    and blank texts are groups of their own, and rows without an id are dropped.
+    A repeated row stays once. Different texts under one ``doc_id`` are documents of their own, in
+    the order of their SHA-256. Null, empty and blank texts are groups of their own, and rows
+    without an id are dropped.
     """
-    kept = near_duplicate_groups(docs, hashing).where("kept").groupBy("doc_id").count()
-
-    def rows_of(ids: DataFrame) -> DataFrame:
-        return docs.join(ids.select("doc_id"), "doc_id", "left_semi").select(docs["*"])
-
-    once, repeated = kept.where(F.col("count") == 1), kept.where(F.col("count") > 1)
-    if repeated.isEmpty():
-        return rows_of(once)
+    docs = docs.where(F.col("doc_id").isNotNull())
+    if docs.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
+        kept = near_duplicate_groups(docs, hashing).where("kept").select("doc_id")
+        return docs.join(kept, "doc_id", "left_semi").select(docs["*"])
     row = F.struct(*map(quoted, docs.columns))
-    picked = rows_of(repeated).groupBy("doc_id").agg(F.min_by(row, F.xxhash64("text")).alias("row"))
-    return rows_of(once).union(picked.select("row.*"))
+    versions = docs.groupBy("doc_id", F.sha2(F.col("text").cast("binary"), 256).alias("digest"))
+    picked = versions.agg(F.min_by(row, F.xxhash64(F.to_json(row))).alias("row"))
+    number = F.monotonically_increasing_id().alias("doc_id")
+    numbered = materialize(picked.orderBy("doc_id", "digest").select(number, "row"))
+    return drop_near_duplicates(numbered.select("*", "row.text"), hashing).select("row.*")
 
 
 def _signed(texts: DataFrame, hashing: MinMaxHashing) -> DataFrame:

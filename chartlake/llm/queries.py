@@ -19,6 +19,8 @@ from chartlake.llm.word_tokens import WordTokenizer
 from chartlake.sources.exports import export_path
 from chartlake.sources.scratch import new_folder
 
+SEQUENCE_TOKENS = 2048
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(export_path(data_dir, table))
@@ -30,11 +32,32 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return quality.classify_documents(docs, model, host=F.col("source"), path=F.col("lang"))
 
 
+def filter_by_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows that :func:`judge_quality` keeps."""
+    model = quality.train_text_model(docs, labels)
+    return quality.keep_sound_documents(docs, model, host=F.col("source"), path=F.col("lang"))
+
+
 def pack_documents(docs: DataFrame) -> DataFrame:
-    """Where each piece of each document lies in sequences of 2048 tokens, and its checksum."""
+    """Where each piece of each document lies in sequences of 2048 tokens, and its checksum.
+
+    A sequence may hold a document for each of its tokens, so only the tokens limit it.
+    """
+    capacity = packing.Capacity(tokens=SEQUENCE_TOKENS, documents=SEQUENCE_TOKENS)
+    return packing.pack_pieces(_pieces(docs).drop("ids"), capacity)
+
+
+def fill_sequences(docs: DataFrame, placements: DataFrame) -> DataFrame:
+    """The sequences that :func:`pack_documents` laid out for ``docs``, with their token ids."""
+    piece = ["doc_id", "piece", "ids_crc32"]
+    tokens = _pieces(docs).select(*piece, "ids").dropDuplicates(piece)
+    return packing.assemble_sequences(placements.join(tokens.hint("merge"), piece))
+
+
+def _pieces(docs: DataFrame) -> DataFrame:
     tokenizer = WordTokenizer(tokenizer_file("word_bpe_49k.json"), end_id=0)
-    pieces = packing.token_pieces(docs, tokenizer)
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    pieces = packing.token_pieces(docs, tokenizer, SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import random
 from collections.abc import Iterable, Sequence
+from functools import cache
 from operator import itemgetter
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
+from chartlake.llm.chunks import tokenizer_file
 from tests.builders import frame
 
 # Names that the operators use for columns of their own.
@@ -70,6 +73,16 @@ def by_id(rows: DataFrame, *columns: str) -> list:
     return list(map(itemgetter(*columns), found))
 
 
+@cache
+def library_tokenizer(name: str) -> Tokenizer:
+    return Tokenizer.from_file(tokenizer_file(name))
+
+
+def word_ids(text: str | None, end_id: int) -> list[int]:
+    encoded = library_tokenizer("word_bpe_49k.json").encode(text or "", add_special_tokens=False)
+    return [*encoded.ids, end_id]
+
+
 def unpacked(ids: bytes) -> list[int]:
     return np.frombuffer(ids, "<u4").tolist()
 
