@@ -7,13 +7,17 @@ no rows for no rows. All but the last hand on the columns of their input, whatev
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.llm.minhash import MinMaxHashing, drop_near_duplicates
-from chartlake.llm.queries import judge_quality, pack_documents, read_table
+from chartlake.llm.queries import fill_sequences, filter_by_quality, pack_documents, read_table
 from chartlake.llm.repeats import strip_repeats
-from chartlake.sources.scratch import materialize
+from chartlake.sources.scratch import materialize, new_folder
+
+log = logging.getLogger(__name__)
 
 # Any passage of over fifty words is longer than this, and most stock phrases are shorter.
 REPEAT_BYTES = 100
@@ -23,17 +27,16 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Drop junk and toxic documents, as learnt from the ``labels`` table.
 
     Rows with a null or blank text or without an id go too. A null source or language is a site of
-    its own, and a repeated row stays or goes each time.
+    its own. Every row is judged by its own text, so a repeated row stays or goes each time.
     """
-    kept = judge_quality(docs, read_table(spark, sf_dir, "labels")).where("kept")
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(docs["*"])
+    return filter_by_quality(docs, read_table(spark, sf_dir, "labels"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of exact and near copies, by five-word shingles and a similarity of 0.8, keep the first.
 
-    A repeated row stays once. A null or blank text is a copy of nothing, and a row without an id
-    goes.
+    A repeated row stays once, and different texts under one id are documents of their own. A null
+    or blank text is a copy of nothing, and a row without an id goes.
     """
     return drop_near_duplicates(docs, MinMaxHashing(shingle_words=5, percent=80))
 
@@ -64,9 +67,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of an export. No documents give no rows."""
+def run(spark: SparkSession, sf_dir: str, sequences: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` of an export, and return where each piece was placed.
+
+    The training sequences themselves are saved as Parquet in the new folder ``sequences``, by
+    default one in the shared folder. No documents give no rows.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        texts, docs = docs, materialize(stage(spark, docs, sf_dir))
+    sequences = sequences or new_folder(spark, "sequences")
+    fill_sequences(texts, docs).write.parquet(sequences, compression="zstd")
+    log.info("the training sequences are in %s", sequences)
     return docs
