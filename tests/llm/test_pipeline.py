@@ -1,12 +1,14 @@
 from __future__ import annotations
 
+from collections import Counter, defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from chartlake.sources.scratch import materialize
 from tests.builders import frame
-from tests.llm.corpus import edited, odd_corpus, prose, with_clashes
+from tests.llm.corpus import edited, odd_corpus, prose, unpacked, with_clashes, word_ids
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -40,22 +42,46 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     assert set(kept[1]) == {*range(120), 202, 203}
     assert kept[2] == kept[1] | {203: kept[2][203]} and prose(502, 90).startswith(kept[2][203])
     assert docs.where(F.col("n_chars") != F.length("text")).isEmpty()
-    assert {row.doc_id for row in corpus_pipeline.run(spark, folder).collect()} == set(kept[2])
+
+    placed = corpus_pipeline.run(spark, folder, f"{folder}/sequences").collect()
+    saved = spark.read.parquet(f"{folder}/sequences").select("sequence_id", "ids").collect()
+    sequences, rebuilt = {number: unpacked(ids) for number, ids in saved}, defaultdict(list)
+    for row in sorted(placed):
+        rebuilt[row.doc_id] += sequences[row.sequence_id][row.offset : row.offset + row.length]
+    assert rebuilt == {doc_id: word_ids(text, 0) for doc_id, text in kept[2].items()}
+    assert sum(map(len, sequences.values())) == sum(map(len, rebuilt.values()))
+
+
+def with_texts(spark, *rows: tuple):
+    return with_clashes(frame(spark, DOCUMENTS, [(*row, "en", "site", 0) for row in rows]))
+
+
+def test_each_text_of_an_id_is_judged_by_itself(spark, tmp_path):
+    # Junk made up from clean prose for the test.
+    texts = [prose(n, 120) if n % 3 else prose(n, 120).upper() + "!" * 99 for n in range(92)]
+    folder = export(spark, tmp_path, [], [(n, int(n % 3 > 0), 0) for n in range(90)])
+    docs = with_texts(spark, *enumerate(texts[:90]), (99, texts[90]), (99, texts[91]), (99, None))
+    kept = corpus_pipeline.keep_good_documents(spark, docs, folder)
+    assert kept.dtypes == docs.dtypes
+    assert [row.text for row in kept.where("doc_id = 99").collect()] == [texts[91]]
 
 
-def test_one_row_of_a_repeated_id_stays(spark):
-    texts = {1: [prose(1, 80)] * 3, 2: [prose(2, 80), prose(3, 80)], 3: [None] * 2, 4: ["alone"]}
-    rows = [(n, text, "en", "site", 0) for n, versions in texts.items() for text in versions]
-    docs = with_clashes(frame(spark, DOCUMENTS, rows))
+def test_a_repeated_row_stays_once_and_no_text_is_lost_to_another_of_its_id(spark):
+    a, b, c = (prose(seed, 80) for seed in (1, 2, 3))
+    stay = [(1, a), (1, b), (2, c), (3, None), (4, "alone")]
+    docs = with_texts(spark, *stay, (2, c), (2, c), (3, None), (5, a), (9, b), (None, "no id"))
     kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
     assert kept.dtypes == docs.dtypes
-    found = sorted(kept.select("doc_id", "text").collect())
-    assert [n for n, text in found if text in texts[n]] == [1, 2, 3, 4]
+    assert Counter(kept.select("doc_id", "text").collect()) == Counter(stay)
 
 
 @pytest.mark.parametrize("texts", [[], odd_corpus()])
 def test_every_stage_takes_odd_and_empty_input(spark, tmp_path, texts):
     folder = export(spark, tmp_path, texts, [])
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    for _, stage in corpus_pipeline.STAGES:
-        assert stage(spark, docs, folder).isEmpty() == (not texts)
+    *filtered, placed = (stage(spark, docs, folder) for _, stage in corpus_pipeline.STAGES)
+    sound, distinct, cut = (sorted(rows.select("doc_id", "text").collect()) for rows in filtered)
+    assert sound == [(n, text) for n, text in enumerate(texts) if (text or "").strip()]
+    assert distinct == cut == list(enumerate(texts))[:-1]
+    tokens = sorted(placed.groupBy("doc_id").sum("length").collect())
+    assert tokens == [(n, len(word_ids(text, 0))) for n, text in enumerate(texts)]
