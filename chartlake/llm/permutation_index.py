@@ -1,88 +1,147 @@
 """Approximate largest inner products through a permutation index.
 
-A vector is represented by its nearest pivots in order, and posted in the inverted file of each
-with its position. A query reads the files of its own nearest pivots, ranks the vectors by
-Spearman's footrule between the two orders, and scores the best of them exactly.
+A vector is represented by its nearest pivots in order, and posted with that order in the inverted
+files of the first few. A query goes only to the files of its own nearest pivots. There it ranks the
+vectors by Spearman's footrule between the two orders, and scores the best of them exactly.
 
 One more coordinate puts all vectors on a sphere, where the nearest has the largest inner product
-(Neyshabur and Srebro, 2015). The vectors are dealt by hash into shards with inverted files of their
-own, so neither a popular pivot nor a group of copies overloads a task.
+(Neyshabur and Srebro, 2015). The files are laid end to end and cut into shards of equal size, so a
+popular pivot's file spans several. Equal vectors, and equal queries, are handled as one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartlake.llm import arrays, vectors
-from chartlake.llm.tasks import (
-    bounded_sample,
-    hash_part,
-    map_batches,
-    map_paired_groups,
-    task_per_part,
-)
-from chartlake.sources.scratch import materialize
-
-_BLOCK_QUERIES = 4096
+from chartlake.llm import arrays, tasks, vectors
+from chartlake.operators.joins import lookup_join
+from chartlake.sources.scratch import Keep, materialize
+
+_BLOCK_QUERIES = 8192
+_ROWS_AT_ONCE = 256
 _LEAST_CANDIDATES_PER_NEIGHBOUR = 4
+# Orders of fewer pivots say too little, so the few vectors of such a length are all scored.
+_FEWEST_PIVOTS = 64
+_ORDERED = ["vec_id", "embedding", "pivots"]
+_MEETING = ["shard", "block"]
 
 
 @dataclass(frozen=True)
 class Pivots:
-    """Points on the unit sphere, and the largest norm among the indexed vectors."""
+    """For vectors of one length: points on the unit sphere, whose files are numbered in a row.
+
+    ``scale`` is the largest norm among those vectors, and an order names ``ranked`` pivots.
+    """
 
     points: np.ndarray
     scale: float
-    posted: int
-    probed: int
+    first_file: int
+    ranked: int
 
     def of_vectors(self, rows: np.ndarray) -> np.ndarray:
-        return self._nearest(_on_sphere(rows, self.scale), self.posted)
+        return self._nearest(_on_sphere(rows, self.scale), self.ranked)
+
+    def of_queries(self, rows: np.ndarray, count: int | None = None) -> np.ndarray:
+        return self._nearest(np.pad(vectors.unit_rows(rows), [(0, 0), (0, 1)]), count)
 
-    def of_queries(self, rows: np.ndarray) -> np.ndarray:
-        return self._nearest(np.pad(vectors.unit_rows(rows), [(0, 0), (0, 1)]), self.probed)
+    def _nearest(self, rows: np.ndarray, count: int | None) -> np.ndarray:
+        farness, count = -rows @ self.points.T, min(count or len(self.points), len(self.points))
+        nearest = np.argpartition(farness, count - 1)[:, :count]
+        order = np.argsort(np.take_along_axis(farness, nearest, 1))
+        return np.take_along_axis(nearest, order, 1)
 
-    def _nearest(self, rows: np.ndarray, count: int) -> np.ndarray:
-        blocks = np.array_split(rows, -(-len(rows) // 1024))
-        orders = (np.argsort(-block @ self.points.T)[:, :count] for block in blocks)
-        return np.vstack([order.astype(np.int16) for order in orders])
+
+@dataclass(frozen=True)
+class InvertedFiles:
+    """The pivots of each length, and where each file begins among all postings."""
+
+    pivots: dict[int, Pivots]
+    posted: int
+    shard_rows: int
+    bounds: np.ndarray | None = None
+
+    @property
+    def spare_file(self) -> int:
+        """The last file, which holds the vectors of all lengths without pivots."""
+        return sum(len(pivots.points) for pivots in self.pivots.values())
+
+    def by_length[T: (pa.Table, pa.RecordBatch)](self, rows: T) -> Iterator[tuple[Pivots, T]]:
+        lengths = np.diff(arrays.flat_lists(rows["embedding"])[1])
+        for length in np.unique(lengths).tolist():
+            spare = Pivots(np.zeros((1, length + 1)), math.inf, self.spare_file, 1)
+            yield self.pivots.get(length, spare), rows.filter(lengths == length)
+
+    def postings(self, entries: DataFrame) -> DataFrame:
+        """Each entry once for each ``file`` that holds it, with the ``shard`` of that posting."""
+
+        def post(batch: pa.RecordBatch) -> list:
+            files, bounds = arrays.flat_lists(batch["files"])
+            files, rows = files.to_numpy(), batch.take(arrays.owners(bounds))
+            draws = (arrays.mix(rows["vec_id"].to_numpy().view(np.uint64)) >> 1).astype(np.int64)
+            places = self.bounds[files] + draws % np.diff(self.bounds)[files]
+            return [*rows.select(_ORDERED).columns, files, places // self.shard_rows]
+
+        return tasks.map_batches(entries, post, f"{_ordered(entries)}, file int, shard int")
+
+    def visits(self, queries: DataFrame, probes: int | None) -> DataFrame:
+        """Each query once for each ``shard`` with any of its nearest ``files``, or of all."""
+
+        def route(pivots: Pivots, batch: pa.RecordBatch) -> list:
+            asked = probes and max(probes, pivots.ranked)
+            orders = pivots.of_queries(vectors.matrix(batch["embedding"]), asked)
+            files = pivots.first_file + np.sort(orders[:, :probes])
+            starts, ends = self.bounds[files.ravel()], self.bounds[files.ravel() + 1]
+            first = starts // self.shard_rows
+            spans = np.where(ends > starts, (ends - 1) // self.shard_rows - first + 1, 0)
+            shard, read = arrays.ranges(first, spans), np.repeat(np.arange(files.size), spans)
+            query = read // files.shape[1]
+            bounds = arrays.run_bounds(query << 32 | shard)
+            rows = batch.take(query[bounds[:-1]])
+            order = _as_lists(orders[query[bounds[:-1]], : pivots.ranked])
+            listed = arrays.list_column(files.ravel()[read], bounds)
+            return [rows["vec_id"], rows["embedding"], order, listed, shard[bounds[:-1]]]
+
+        return self.map_lengths(queries, route, f"{_ordered(queries)}, files array<int>, shard int")
+
+    def map_lengths(self, rows: DataFrame, work: Callable[..., list], schema: str) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+            return (work(*alike) for batch in batches for alike in self.by_length(batch))
+
+        return tasks.map_partitions(rows, run, schema, limit=_ROWS_AT_ONCE)
 
 
 class _Shard:
-    """The inverted files of some vectors, in the order of their ids."""
-
-    def __init__(self, entries: pa.Table, pivots: Pivots):
-        entries = _by_id(entries)
-        self.ids, self.rows = entries["vec_id"].to_numpy(), vectors.matrix(entries["embedding"])
-        posted = arrays.flat_lists(entries["pivots"])[0].to_numpy()
-        order = np.argsort(posted, kind="stable")
-        self._holders, positions = np.divmod(order, pivots.posted)
-        self._positions = positions.astype(np.int16)
-        self._files = arrays.bounds_of(np.bincount(posted, minlength=len(pivots.points)))
-        self._pivots = pivots
-
-    def footrule_keys(self, probed: np.ndarray) -> np.ndarray:
-        """Keys that order the vectors by their footrule distance from a query, and then by id.
-
-        A pivot missing from an order counts as standing at its end, so each pivot that both orders
-        hold takes twice the lesser of its two distances from the end off the largest footrule.
-        """
-        sizes = self._files[probed + 1] - self._files[probed]
-        postings = arrays.ranges(self._files[probed], sizes)
-        asked = np.repeat(np.arange(len(probed), dtype=np.int16), sizes)
-        saved = self._pivots.probed - np.maximum(asked, self._positions[postings])
-        count = len(self.ids)
-        return np.arange(count) - count * np.bincount(self._holders[postings], saved, count)
-
-    def best(self, query: np.ndarray, own_id: int, among: np.ndarray, k: int) -> tuple:
+    """A shard's postings of one length. Its vectors are in the order of their ids."""
+
+    def __init__(self, pivots: Pivots, postings: pa.Table):
+        self.ids, firsts, holders = np.unique(postings["vec_id"].to_numpy(), True, True)
+        self.pivots, self.rows = pivots, vectors.matrix(postings["embedding"].take(firsts))
+        orders = arrays.flat_lists(postings["pivots"].take(firsts))[0]
+        self.orders = orders.to_numpy().reshape(len(firsts), -1)
+        by_file = np.argsort(files := postings["file"].to_numpy())
+        self._files, self._holders = files[by_file], holders[by_file]
+
+    def read(self, files: np.ndarray) -> np.ndarray:
+        """The places of the vectors in some files."""
+        starts, ends = np.searchsorted(self._files, [files, files + 1])
+        return arrays.distinct(self._holders[arrays.ranges(starts, ends - starts)])
+
+    def footrule(self, order: np.ndarray, among: np.ndarray) -> np.ndarray:
+        """How far some vectors' orders are from a query's. A missing pivot stands at the end."""
+        places = np.arange(len(order), dtype=np.int16)
+        in_query = np.full(len(self.pivots.points), len(order), np.int16)
+        in_query[order] = places
+        return 2 * np.maximum(in_query[self.orders[among]] - places, 0).sum(axis=1)
+
+    def best(self, query: np.ndarray, among: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The places and exact scores of the ``k`` best of some vectors, ties to the smaller id."""
-        among = among[self.ids[among] != own_id]
         scores = np.einsum("ij,j->i", self.rows[among], query)
         if len(among) > k:
             contending = scores >= np.partition(scores, -k)[-k]
@@ -91,48 +150,46 @@ class _Shard:
         return among[top], scores[top]
 
 
+# Given a shard, a query, its order and the vectors it reads: some places, their scores and efforts.
+_Find = Callable[[_Shard, np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, ...]]
+
+
 @dataclass(frozen=True)
 class PermutationIndex:
-    """``entries`` has ``shard``, ``vec_id``, ``embedding`` and its nearest ``pivots``.
+    """``entries`` has each distinct vector under its first id, and ``copies`` its other ids.
 
-    ``rerank_share`` is the part of each shard, by footrule, that is scored exactly.
+    A query reads the files of its ``probes`` nearest pivots, and scores the ``rerank_share`` of
+    their vectors that is nearest by footrule. :meth:`tuned` sets both.
     """
 
     entries: DataFrame
-    pivots: Pivots | None
-    shards: int
+    copies: DataFrame
+    files: InvertedFiles
+    probes: int = 256
     rerank_share: float = 0.25
 
     def search(self, queries: DataFrame, k: int = 20) -> DataFrame:
         """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's ``k`` best found.
 
-        ``queries`` has ``vec_id`` and ``embedding``, and the row with a query's own id is no
-        candidate. Ties go to the smaller id, and with fewer than ``k`` candidates all are returned.
-        A query that the index would not hold gets no rows. Other columns are ignored.
+        ``queries`` has ``vec_id`` and ``embedding``. A query meets the vectors of its own length,
+        but for the row with its own id. Ties go to the smaller id, and with fewer than ``k``
+        candidates all are returned. Queries are read as :func:`build_index` reads its rows.
         """
         share = self.rerank_share
 
-        def approximate(shard: _Shard, query: np.ndarray, own_id: int, probed: np.ndarray) -> tuple:
-            count = max(int(share * len(shard.ids)) + 1, _LEAST_CANDIDATES_PER_NEIGHBOUR * k)
-            count = min(count, len(shard.ids))
-            nearest = np.argpartition(shard.footrule_keys(probed), count - 1)[:count]
-            places, scores = shard.best(query, own_id, nearest, k)
+        def rerank(shard: _Shard, query: np.ndarray, order: np.ndarray, read: np.ndarray) -> tuple:
+            count = max(int(share * len(read)) + 1, _LEAST_CANDIDATES_PER_NEIGHBOUR * k)
+            if count < len(read):
+                distances = shard.footrule(order, read)
+                read = read[distances <= np.partition(distances, count - 1)[count - 1]]
+            places, scores = shard.best(query, read, k + 1)
             return places, scores, np.zeros(len(places))
 
-        return self._ranked(queries, k, approximate).drop("depth")
+        return self._answer(queries, k, rerank)
 
     def exact_search(self, queries: DataFrame, k: int = 20) -> DataFrame:
-        """The true ``k`` best by brute force, with the ``depth`` at which the footrule has each.
-
-        That is the share of its shard which ranks before it.
-        """
-
-        def exhaustive(shard: _Shard, query: np.ndarray, own_id: int, probed: np.ndarray) -> tuple:
-            places, scores = shard.best(query, own_id, np.arange(len(shard.ids)), k)
-            keys = shard.footrule_keys(probed)
-            return places, scores, (keys < keys[places, None]).mean(axis=1)
-
-        return self._ranked(queries, k, exhaustive)
+        """The true ``k`` best, by brute force."""
+        return replace(self, probes=self.files.spare_file + 1, rerank_share=1).search(queries, k)
 
     def recall(self, queries: DataFrame, k: int = 20) -> float:
         """The share of the true ``k`` best that a search finds; 1 if there are none."""
@@ -141,102 +198,169 @@ class PermutationIndex:
         return truth.agg(F.coalesce(F.avg(F.coalesce("hit", F.lit(0.0))), F.lit(1.0))).first()[0]
 
     def tuned(
-        self, recall: float = 0.98, k: int = 20, sample_queries: int = 256
+        self, recall: float = 0.96, k: int = 20, sample_queries: int = 256
     ) -> PermutationIndex:
-        """The index with the ``rerank_share`` that reaches a recall on some of its own vectors.
+        """The index with the ``probes`` and ``rerank_share`` for a recall on its own vectors.
 
-        They are drawn apart from the pivots, whose neighbours are the easiest to find.
+        Each of the two may lose as much. The queries are drawn apart from the pivots, whose
+        neighbours are the easiest to find.
         """
-        queries = bounded_sample(self.entries, "vec_id", sample_queries, seed="tuning")
-        share = self.exact_search(queries, k).agg(F.percentile("depth", recall)).first()[0]
-        return replace(self, rerank_share=1.0 if share is None else share)
-
-    def _ranked(self, queries: DataFrame, k: int, find: Callable[..., tuple]) -> DataFrame:
-        """Send the queries to every shard in blocks, and keep the best of the shards' answers."""
-        pivots = self.pivots
-        length = 0 if pivots is None else pivots.points.shape[1] - 1
-        asked = materialize(_usable(queries).where(F.size("embedding") == length))
-        blocks = max(-(-asked.count() // _BLOCK_QUERIES), 1)
-        asked = asked.withColumn("block", hash_part(blocks, "vec_id", F.lit("block")))
-
-        def answer(block: pa.Table, entries: pa.Table) -> list:
-            if not len(entries):
-                return [[], [], [], []]
-            shard, block = _Shard(entries, pivots), _by_id(block)
-            ids, rows = block["vec_id"].to_numpy(), vectors.matrix(block["embedding"])
-            found = [find(shard, *query) for query in zip(rows, ids, pivots.of_queries(rows))]
-            places, scores, depths = map(np.concatenate, zip(*found))
-            query_ids = np.repeat(ids, [len(neighbours) for neighbours, *_ in found])
-            return [query_ids, shard.ids[places], scores, depths]
-
-        def meeting(rows: DataFrame, other: str, count: int) -> DataFrame:
-            paired = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
-            paired = paired.withColumn("meeting", F.col("shard") * blocks + F.col("block"))
-            return task_per_part(paired, "meeting", self.shards * blocks)
-
-        answers = map_paired_groups(
-            meeting(asked, "shard", self.shards),
-            meeting(self.entries, "block", blocks),
-            ["meeting"],
-            answer,
-            "query_id long, vec_id long, score double, depth double",
+        posted = self.files.posted
+
+        def probes(shard: _Shard, query: np.ndarray, _: np.ndarray, read: np.ndarray) -> tuple:
+            places, scores = shard.best(query, read, k + 1)
+            turns = np.argsort(shard.pivots.of_queries(query[None])[0])
+            return places, scores, 1.0 + turns[shard.orders[places, :posted]].min(axis=1)
+
+        def share(shard: _Shard, query: np.ndarray, order: np.ndarray, read: np.ndarray) -> tuple:
+            places, scores = shard.best(query, read, k + 1)
+            distances = np.sort(shard.footrule(order, read))
+            ahead = np.searchsorted(distances, shard.footrule(order, places))
+            return places, scores, ahead / max(len(read), 1)
+
+        def enough(files: int | None, effort: _Find) -> float:
+            """The effort that nearly all of the best neighbours in so many files are found by."""
+            best = self._best_entries(queries, k + 1, files, effort, keep)
+            others = best.where(F.col("query") != F.col("first"))
+            return others.agg(F.percentile("effort", recall**0.5)).first()[0] or 0
+
+        with tasks.steps(self.entries.sparkSession) as keep:
+            queries = keep(tasks.bounded_sample(self.entries, "vec_id", sample_queries, "tuning"))
+            n_files = max(math.ceil(enough(None, probes)), 1)
+            return replace(self, probes=n_files, rerank_share=enough(n_files, share))
+
+    def _answer(self, queries: DataFrame, k: int, find: _Find) -> DataFrame:
+        """One more than ``k`` is found for each distinct query, since one may be its own row."""
+        by_id = F.row_number().over(Window.partitionBy("first").orderBy("vec_id"))
+        leading = self.copies.withColumn("nth", by_id).where(F.col("nth") <= k)
+        leading = leading.groupBy("first").agg(F.collect_list("vec_id").alias("others"))
+        ids = F.array_prepend(F.coalesce("others", F.array().cast("array<long>")), F.col("first"))
+        ranking = F.sort_array(F.collect_list(F.struct(-F.col("score"), "vec_id", "score")))
+        not_own = F.filter("best", lambda found: found.vec_id != F.col("query_id"))
+        with tasks.steps(queries.sparkSession) as keep:
+            distinct, copies = _distinct_vectors(queries, keep)
+            entries = self._best_entries(distinct, k + 1, self.probes, find, keep)
+            best = (
+                lookup_join(entries, leading, "first", "left")
+                .withColumn("vec_id", F.explode(ids))
+                .groupBy("query")
+                .agg(F.slice(ranking, 1, k + 1).alias("best"))
+            )
+            asked = distinct.select("vec_id", "vec_id").union(copies).toDF("query_id", "query")
+            listed = lookup_join(asked, best, "query").select(
+                "query_id", F.posexplode(F.slice(not_own, 1, k)).alias("place", "found")
+            )
+            rank = (F.col("place") + 1).alias("rank")
+            return materialize(listed.select("query_id", rank, "found.vec_id", "found.score"))
+
+    def _best_entries(
+        self, queries: DataFrame, k: int, probes: int | None, find: _Find, keep: Keep
+    ) -> DataFrame:
+        """``query``, ``first``, ``score`` and least ``effort`` of the ``k`` best found."""
+        files = self.files
+
+        def answer(visits: pa.Table, postings: pa.Table) -> list:
+            held = {len(rows["embedding"][0]): rows for _, rows in files.by_length(postings)}
+            found = [np.empty((4, 0), np.int64)]
+            for pivots, block in files.by_length(visits):
+                rows = vectors.matrix(block["embedding"])
+                if rows.shape[1] in held:
+                    shard = _Shard(pivots, held[rows.shape[1]])
+                    columns = (block[name].to_numpy() for name in ("vec_id", "pivots", "files"))
+                    for row, query, order, wanted in zip(rows, *columns):
+                        places, *values = find(shard, row, order, shard.read(wanted))
+                        found.append([np.full(len(places), query), shard.ids[places], *values])
+            return [np.concatenate(column) for column in zip(*found)]
+
+        # Only a shard that very many queries visit is copied, once for each block of them.
+        visits = keep(files.visits(queries.select("vec_id", "embedding"), probes))
+        blocks = F.ceil(F.count("*") / _BLOCK_QUERIES).cast("int")
+        shards = keep(visits.groupBy("shard").agg(blocks.alias("blocks")))
+        meetings = shards.agg(F.sum("blocks")).first()[0] or 1
+
+        def in_blocks(rows: DataFrame, block: Column) -> DataFrame:
+            dealt = lookup_join(rows, shards, "shard").withColumn("block", block)
+            return dealt.drop("blocks").repartition(meetings, *_MEETING)
+
+        every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+        visits = in_blocks(visits, tasks.hash_part(F.col("blocks"), "vec_id"))
+        postings = in_blocks(files.postings(self.entries), every_block)
+        schema = "query long, first long, score double, effort double"
+        answers = tasks.map_paired_groups(visits, postings, _MEETING, answer, schema)
+        once = answers.groupBy("query", "first").agg(
+            F.max("score").alias("score"), F.min("effort").alias("effort")
         )
-        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        rank = F.row_number().over(nearest_first)
-        ranked = answers.select("query_id", rank.alias("rank"), "vec_id", "score", "depth")
-        return ranked.where(F.col("rank") <= k)
+        nth = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "first"))
+        return once.withColumn("nth", nth).where(F.col("nth") <= k)
 
 
 def build_index(
     embeddings: DataFrame,
-    sample_pivots: int = 1024,
-    posted: int = 48,
-    probed: int = 64,
-    shard_rows: int = 8192,
+    sample_pivots: int = 16_384,
+    ranked: int = 64,
+    posted: int = 3,
+    shard_rows: int = 16_384,
 ) -> PermutationIndex:
-    """Index every vector under its ``posted`` nearest of at most ``sample_pivots`` sampled pivots.
+    """Give each vector the order of its ``ranked`` nearest pivots, in the files of ``posted``.
 
-    Queries read the files of their ``probed`` nearest. Vectors that are null, zero, hold a null or
-    non-finite component or are not of the commonest length take no part. Equal vectors are all
-    indexed, but a repeated row counts once, also as a query. No rows give an index that finds
-    nothing, and rows without an id and other columns are ignored.
+    The pivots are a sample of eight times the square root of the number of vectors, and at most
+    ``sample_pivots``. Vectors of every length are indexed, but none that is null, zero or holds a
+    null or non-finite component. A repeated row counts once, and of several vectors under one id
+    the smallest stands for it. No rows give an index that finds nothing, and rows without an id and
+    other columns are ignored.
     """
-    if not posted <= probed or sample_pivots >= 1 << 15:
-        raise ValueError("posted may not exceed probed, and the pivots must be fewer than 32,768")
-    usable = _usable(embeddings)
-    norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + F.pow(x, 2)))
-    lengths = usable.groupBy(F.size("embedding").alias("length"))
-    lengths = lengths.agg(F.count("*").alias("rows"), F.max(norm).alias("scale"))
-    commonest = lengths.orderBy(F.desc("rows"), "length").first()
-    if commonest is None:
-        return PermutationIndex(usable.withColumn("shard", F.lit(0)), None, 1)
-    usable = usable.where(F.size("embedding") == commonest.length)
-    sample = vectors.matrix(bounded_sample(usable, "vec_id", sample_pivots).toArrow()["embedding"])
-    points = np.unique(_on_sphere(sample, commonest.scale), axis=0)
-    # A long part of a short permutation says no more than its start does.
-    most = max(len(points) // 2, 1)
-    pivots = Pivots(points, commonest.scale, min(posted, most), min(probed, most))
-
-    def post(batch: pa.RecordBatch) -> list:
-        nearest = pivots.of_vectors(vectors.matrix(batch["embedding"]))
-        bounds = np.arange(len(batch) + 1) * pivots.posted
-        return [batch["vec_id"], batch["embedding"], arrays.list_column(nearest.ravel(), bounds)]
-
-    kind = usable.schema["embedding"].dataType.simpleString()
-    entries = map_batches(usable, post, f"vec_id long, embedding {kind}, pivots array<short>")
-    shards = -(-commonest.rows // shard_rows)
-    entries = materialize(entries.withColumn("shard", hash_part(shards, "vec_id")))
-    return PermutationIndex(entries, pivots, shards)
-
-
-def _usable(embeddings: DataFrame) -> DataFrame:
+    if not 0 < posted <= ranked or sample_pivots >= 1 << 15:
+        raise ValueError("posted may not exceed ranked, and the pivots must be fewer than 32,768")
+
+    def represent(pivots: Pivots, batch: pa.RecordBatch) -> list:
+        orders = pivots.of_vectors(vectors.matrix(batch["embedding"]))
+        holders = _as_lists(pivots.first_file + orders[:, :posted])
+        return [batch["vec_id"], batch["embedding"], _as_lists(orders), holders]
+
+    with tasks.steps(embeddings.sparkSession) as keep:
+        distinct, copies = _distinct_vectors(embeddings, keep)
+        count = min(8 * math.isqrt(distinct.count()) + 1, sample_pivots)
+        files = InvertedFiles(_choose_pivots(distinct, count, ranked), posted, shard_rows)
+        schema = f"{_ordered(distinct)}, files array<int>"
+        entries = materialize(files.map_lengths(distinct, represent, schema))
+        sizes = dict(entries.select(F.explode("files")).groupBy("col").count().collect())
+        bounds = arrays.bounds_of([sizes.get(file, 0) for file in range(files.spare_file + 1)])
+        return PermutationIndex(entries, materialize(copies), replace(files, bounds=bounds))
+
+
+def _distinct_vectors(embeddings: DataFrame, keep: Keep) -> tuple[DataFrame, DataFrame]:
+    """Each usable ``embedding`` with its smallest ``vec_id``, and the other ids with that."""
     rows = embeddings.select(F.col("vec_id").cast("long"), "embedding")
-    return rows.where(F.col("vec_id").isNotNull() & vectors.is_usable("embedding"))
+    rows = rows.where(F.col("vec_id").isNotNull() & vectors.is_usable("embedding"))
+    rows = keep(rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
+    equal = rows.groupBy("embedding")
+    groups = keep(equal.agg(F.min("vec_id").alias("first"), F.count("*").alias("n")))
+    copies = lookup_join(rows, groups.where(F.col("n") > 1), "embedding").select("vec_id", "first")
+    distinct = groups.select(F.col("first").alias("vec_id"), "embedding")
+    return distinct, copies.where(F.col("vec_id") != F.col("first"))
+
+
+def _choose_pivots(distinct: DataFrame, count: int, ranked: int) -> dict[int, Pivots]:
+    sample = tasks.bounded_sample(distinct, "vec_id", count).toArrow()["embedding"]
+    lengths = np.diff(arrays.flat_lists(sample)[1])
+    common = np.flatnonzero(np.bincount(lengths) >= _FEWEST_PIVOTS).tolist()
+    norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + F.pow(x, 2)))
+    by_length = distinct.where(F.size("embedding").isin(common)).groupBy(F.size("embedding"))
+    pivots, first_file = {}, 0
+    for length, scale in sorted(by_length.agg(F.max(norm)).collect()):
+        points = _on_sphere(vectors.matrix(sample.filter(lengths == length)), scale)
+        # A long part of a short permutation says no more than its start does.
+        pivots[length] = Pivots(points, scale, first_file, min(ranked, len(points) // 2))
+        first_file += len(points)
+    return pivots
+
+
+def _ordered(rows: DataFrame) -> str:
+    return f"vec_id long, embedding {dict(rows.dtypes)['embedding']}, pivots array<short>"
 
 
-def _by_id(rows: pa.Table) -> pa.Table:
-    """The rows in the order of their ids, each id once."""
-    return rows.take(np.unique(rows["vec_id"].to_numpy(), return_index=True)[1])
+def _as_lists(rows: np.ndarray) -> pa.Array:
+    return arrays.list_column(rows.ravel(), rows.shape[1] * np.arange(len(rows) + 1))
 
 
 def _on_sphere(rows: np.ndarray, scale: float) -> np.ndarray:
