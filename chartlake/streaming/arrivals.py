@@ -9,12 +9,14 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chartlake import schemas
 from chartlake.functions.times import parse_date, parse_timestamp
 from chartlake.lake.ingest import set_pages_aside
 from chartlake.lake.pages import chart_rows, open_pages, without_accepted_payloads
 from chartlake.operators.snapshots import counter_peaks, day_tags
+from chartlake.operators.tally import Tally
 from chartlake.session import run_together
 from chartlake.sources.queue import TagQueue
 from chartlake.sources.scratch import scratch
@@ -28,12 +30,33 @@ COUNTER_READINGS = schemas.struct_of(
     partition_dt=schemas.DATE,
     **dict.fromkeys(schemas.COUNTERS, schemas.LONG),
 )
+_KEY = ["id", "fetch_time", "partition_dt"]
 
 
 def readings_table(spark: SparkSession, path: str) -> Table:
     return parquet_table(spark, path, COUNTER_READINGS, "partition_dt", sort_by=["id"])
 
 
+def add_readings(readings: Table, rows: DataFrame) -> None:
+    """Bring the table up to the highest counters of ``rows``. Repeating that writes nothing.
+
+    Readings that it lacks are appended. A day is rewritten only if one of its stored counters
+    rises, which takes two pages of one instant that disagree.
+    """
+    with scratch(readings.spark) as keep:
+        batch = Tally(_highest(rows), days=F.collect_set("partition_dt"))
+        new = keep(batch.rows)
+        if held := set(map(str, batch["days"])) & set(readings.partitions()):
+            was = F.struct(*schemas.COUNTERS).alias("was")
+            new = keep(new.join(readings.read_partitions(held).select(*_KEY, was), _KEY, "left"))
+            rises = [F.greatest(name, f"was.{name}").alias(name) for name in schemas.COUNTERS]
+            raised = new.where(F.struct(rises) != F.col("was")).drop("was")
+            if not raised.isEmpty():
+                readings.merge(raised, _highest)
+            new = new.where(F.col("was").isNull())
+        readings.append(new)
+
+
 def ingest_readings(
     pages: DataFrame, readings: Table, rejects_path: str, checkpoint: str, every: str | None = None
 ) -> None:
@@ -42,10 +65,6 @@ def ingest_readings(
     Each counter is the highest seen for that instant, so a page that lands twice changes nothing.
     """
 
-    def highest(rows: DataFrame) -> DataFrame:
-        peaks = counter_peaks(*schemas.COUNTERS)
-        return rows.groupBy("id", "fetch_time", "partition_dt").agg(*peaks)
-
     def handle(batch: DataFrame, _: int) -> None:
         with scratch(readings.spark) as keep:
             opened = keep(without_accepted_payloads(open_pages(batch)))
@@ -55,7 +74,7 @@ def ingest_readings(
             run_together(
                 readings.spark,
                 [
-                    partial(readings.merge, keep(highest(rows)), highest),
+                    partial(add_readings, readings, rows),
                     partial(set_pages_aside, opened, rejects_path),
                 ],
             )
@@ -79,3 +98,7 @@ def upsert_puts(
 ) -> None:
     """Keep the keyed store current from puts that arrive out of order and repeated."""
     run_batches(puts, lambda batch, _: store.upsert(batch), checkpoint, every)
+
+
+def _highest(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(_KEY).agg(*counter_peaks(*schemas.COUNTERS))

@@ -7,7 +7,8 @@ counts. Either job gives the same counts if a batch comes again after a stop.
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,17 +17,21 @@ from chartlake import schemas
 from chartlake.functions.times import hour_start, parse_date, utc_date
 from chartlake.operators.joins import lookup_join
 from chartlake.operators.snapshots import category_days, explode_tags, timed_rows
+from chartlake.operators.tally import Tally
 from chartlake.operators.trailing import count_per_window, merge_bits, window_bits
 from chartlake.schemas import DATE, LONG, STRING, TIMESTAMP
+from chartlake.session import run_together
 from chartlake.sources.scratch import scratch
 from chartlake.sources.streams import run_batches
 from chartlake.sources.tables import no_rows, parquet_table
 
 _HOUR = schemas.struct_of(day=DATE, hour_start=TIMESTAMP)
 _HOUR_COUNTS = schemas.extended(_HOUR, category=STRING, n_rows=LONG, n_videos=LONG)
+# ``hour`` is ``hour_start`` in seconds. Scans can skip files by a number, but not by a timestamp.
 _HOUR_SIGHTINGS = schemas.extended(
-    _HOUR, category_id=STRING, partition_dt=STRING, id=STRING, n_rows=LONG, batch=LONG
+    _HOUR, hour=LONG, category_id=STRING, partition_dt=STRING, id=STRING, n_rows=LONG, batch=LONG
 )
+_HOURS_OF_DAYS = schemas.struct_of(partition_dt=STRING, hour=LONG)
 _TITLES = schemas.struct_of(category_id=STRING, partition_dt=STRING, category=STRING)
 
 _WEEK_COUNTS = schemas.struct_of(as_of=DATE, tag=STRING, counted=LONG)
@@ -36,13 +41,15 @@ _TAG_SIGHTINGS = schemas.struct_of(partition_dt=DATE, id=STRING, tags=STRING)
 class CategoryHours:
     """Snapshots and distinct videos per fetch hour and same-day category title.
 
-    Snapshots are logged under their category id, and a day is counted from that log whenever it
+    Snapshots are logged under their category id, and an hour is counted from that log whenever it
     gets new snapshots or new titles. So a category list may land after the snapshots that it names.
+    ``hours`` says in which hours each day folder has snapshots, so such a list reads no others.
     """
 
     def __init__(self, spark: SparkSession, root: str, read_categories: Callable[[], DataFrame]):
         self.counts = parquet_table(spark, f"{root}/counts", _HOUR_COUNTS, "day")
-        self.sightings = parquet_table(spark, f"{root}/sightings", _HOUR_SIGHTINGS, "day")
+        self.sightings = parquet_table(spark, f"{root}/sightings", _HOUR_SIGHTINGS, "day", ["hour"])
+        self.hours = parquet_table(spark, f"{root}/hours", _HOURS_OF_DAYS, "partition_dt")
         self.titles = parquet_table(spark, f"{root}/titles", _TITLES)
         self.checkpoint = f"{root}/checkpoint"
         self.read_categories = read_categories
@@ -65,30 +72,35 @@ class CategoryHours:
             .groupBy("hour_start", "category_id", "partition_dt", "id")
             .agg(F.count("*").alias("n_rows"))
             .withColumns({"day": utc_date("hour_start"), "batch": F.lit(batch_id).cast("long")})
+            .withColumn("hour", F.unix_seconds("hour_start"))
         )
         with scratch(self.counts.spark) as keep:
-            seen = keep(seen)
-            self.sightings.append(seen)
-            self.recount(self.sightings.partitions_of(seen))
-
-    def recount(self, days: Collection[date] = ()) -> None:
-        """Count these fetch days again, and those with snapshots that have gained a title."""
+            tally = Tally(seen, hours=F.collect_set("hour"))
+            seen = keep(tally.rows)
+            hours = seen.select(_HOURS_OF_DAYS.names).distinct()
+            appends = partial(self.sightings.append, seen), partial(self.hours.append, hours)
+            run_together(self.counts.spark, appends)
+            self.recount(tally["hours"])
+
+    def recount(self, hours: Collection[int] = ()) -> None:
+        """Count these fetch hours again, and those with snapshots that have gained a title."""
         with scratch(self.counts.spark) as keep:
             titles = keep(category_days(self.read_categories()).dropna())
             new = titles.subtract(self.titles.read(missing_ok=True))
             retitled = [day for (day,) in new.select("partition_dt").distinct().collect()]
             if retitled:
-                logged = self.sightings.read(missing_ok=True)
-                named = logged.where(F.col("partition_dt").isin(retitled))
-                days = {*days, *self.sightings.partitions_of(named)}
-            if days:
-                seen = self.sightings.read_partitions(days).distinct()
+                named = self.hours.read_partitions(retitled).select("hour").distinct()
+                hours = {*hours, *(hour for (hour,) in named.collect())}
+            if days := {datetime.fromtimestamp(hour, UTC).date() for hour in hours}:
+                seen = self.sightings.read_partitions(days).where(F.col("hour").isin(*hours))
                 counts = (
-                    lookup_join(seen, titles, ["category_id", "partition_dt"])
+                    lookup_join(seen.distinct(), titles, ["category_id", "partition_dt"])
                     .groupBy(*_HOUR.names, "category")
                     .agg(F.sum("n_rows").alias("n_rows"), F.count_distinct("id").alias("n_videos"))
                 )
-                self.counts.replace(counts, days)
+                stored = self.counts.read_partitions(days)
+                others = stored.where(~F.unix_seconds("hour_start").isin(*hours))
+                self.counts.replace(counts.unionByName(others), days)
             if retitled:
                 self.titles.append(new)
 

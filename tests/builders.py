@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -75,6 +75,13 @@ def assert_rows(df: DataFrame, expected: Iterable[tuple]) -> None:
     assert Counter(map(comparable, rows_of(df))) == Counter(map(comparable, expected))
 
 
+def written_by(write: Callable[[], object], folder: Path) -> dict[str, bytes]:
+    """The visible files that a write leaves under a folder and that were not there before."""
+    before = data_files(folder)
+    write()
+    return {name: data for name, data in data_files(folder).items() if name not in before}
+
+
 def data_files(folder: Path | str) -> dict[str, bytes]:
     """The visible files under a folder, by relative path."""
     paths = (path.relative_to(folder) for path in Path(folder).rglob("*") if path.is_file())

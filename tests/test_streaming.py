@@ -23,7 +23,7 @@ from chartlake.streaming.stays import ChartStays
 from chartlake.trends.rows import summarize_rows
 from chartlake.trends.store import TrendStore
 from tests.awkward_export import write_export
-from tests.builders import assert_rows, data_files, frame, snapshot, snapshots, utc
+from tests.builders import assert_rows, data_files, frame, snapshot, snapshots, utc, written_by
 from tests.comparing import assert_matches_sql
 
 
@@ -80,6 +80,53 @@ def test_readings(spark, export, feed, tmp_path):
     assert rejects.count() == rejects.distinct().count() >= 8
 
 
+def fetches(spark, videos: int, hours: str, views: str = "id") -> DataFrame:
+    """Snapshots of some videos at each of some full hours of one day."""
+    return spark.range(videos).selectExpr("id", f"explode({hours}) AS hour").selectExpr(
+        "sha2(hex(id), 256) AS id",
+        "make_timestamp(2024, 1, 29, hour, 0, 0) AS fetch_time",
+        "date'2024-01-29' AS partition_dt",
+        "'10' AS category_id",
+        *(f"bigint({views}) AS {name}_count" for name in ("view", "like", "comment")),
+    )
+
+
+def test_a_small_batch_of_readings_writes_as_much_on_a_large_day_as_on_a_small_one(spark, tmp_path):
+    sizes = []
+    for videos in (10, 3_000):
+        readings = arrivals.readings_table(spark, f"{tmp_path}/{videos}")
+        arrivals.add_readings(readings, fetches(spark, videos, "sequence(0, 20)"))
+        add = partial(arrivals.add_readings, readings, fetches(spark, 10, "array(20, 21)", "null"))
+        sizes.append(sum(map(len, written_by(add, tmp_path).values())))
+        assert not written_by(add, tmp_path)
+    assert sizes[1] < 1.1 * sizes[0]
+    arrivals.add_readings(readings, fetches(spark, 2, "array(20, 21)", "0"))
+    assert readings.read().where("view_count = 0").count() == 21 + 2
+
+
+def test_a_small_batch_recounts_only_its_own_hours(spark, tmp_path):
+    lists, sizes = category_table(spark, f"{tmp_path}/categories"), []
+
+    def land_list(day: str) -> None:
+        lists.append(frame(spark, lists.schema, [{"id": "10", "title": "M", "fetch_time": day}]))
+
+    def add(videos: int, at: str, batch_id: int) -> None:
+        rows = fetches(spark, videos, at)
+        hours.add(rows.select([rows[name].cast("string") for name in rows.columns]), batch_id)
+
+    land_list("2024-01-29")
+    for videos in (10, 3_000):
+        hours = CategoryHours(spark, f"{tmp_path}/{videos}", lists.read)
+        add(videos, "sequence(0, 20)", 0)
+        sizes.append(sum(map(len, written_by(partial(add, 5, "array(21)", 1), tmp_path).values())))
+    assert sizes[1] < 1.1 * sizes[0]
+    # A made-up sighting that would show if its hour were counted again.
+    hours.sightings.append(hours.sightings.read().orderBy("hour").limit(1).replace(0, 7, "batch"))
+    land_list("2024-01-30")
+    add(6, "array(21)", 2)
+    assert_rows(hours.read().groupBy("n_rows", "n_videos").count(), [(3000, 3000, 21), (11, 6, 1)])
+
+
 def test_tag_queue(spark, export, feed, tmp_path):
     queue = TagQueue(spark, f"{tmp_path}/queue")
     job = partial(arrivals.queue_new_tags, queue=queue, checkpoint=f"{tmp_path}/checkpoint")

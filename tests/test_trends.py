@@ -37,6 +37,7 @@ from tests.builders import (
     snapshot,
     snapshots,
     utc,
+    written_by,
 )
 
 KEY = "2024-01-29_music"
@@ -291,12 +292,6 @@ def many_puts(spark, n_keys: int, put_id: int = 1):
     )
 
 
-def rewritten(folder: Path, write) -> dict[str, bytes]:
-    before = data_files(folder)
-    write()
-    return {name: data for name, data in data_files(folder).items() if name not in before}
-
-
 def test_the_bytes_rewritten_for_some_keys_do_not_grow_with_the_day(spark, tmp_path):
     sizes = {}
     for n_keys in (6_400, 51_200):
@@ -306,7 +301,7 @@ def test_the_bytes_rewritten_for_some_keys_do_not_grow_with_the_day(spark, tmp_p
         # The worst case: no two keys share a part.
         apart = store.table.read().groupBy("part").agg(F.min("row_key")).limit(10).collect()
         batch = many_puts(spark, n_keys, 2).where(F.col("row_key").isin([k for _, k in apart]))
-        files = rewritten(folder, partial(store.upsert, batch))
+        files = written_by(partial(store.upsert, batch), folder)
         sizes[n_keys] = sum(map(len, files.values()))
         assert len(files) == 10 and len(store.table.partitions()) == n_keys // 200
         assert rows.value_cells(store.rows()).count() == n_keys + 10
@@ -331,7 +326,7 @@ def test_a_lookup_rewrites_only_the_part_of_its_key(spark, tmp_path):
     store.upsert(many_puts(spark, 80))
     answer = frame(spark, ANSWERS, [(DAY, "music7", "ok", 1, [(utc("2024-01-23"), 5, False)])])
     assert len(store.table.partitions()) == 4
-    assert len(rewritten(tmp_path, partial(store.put, pack_trend_rows(answer), [str(DAY)]))) == 1
+    assert len(written_by(partial(store.put, pack_trend_rows(answer), [str(DAY)]), tmp_path)) == 1
     assert len(cells(store.rows())) == 81 and store.rows().count() == 80
 
 
