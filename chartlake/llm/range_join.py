@@ -17,7 +17,7 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -49,19 +49,20 @@ def near_duplicate_vectors(
     at least ``threshold``. ``component_id`` is the smallest id that links lead to, and that row is
     ``kept``. Equal vectors are all linked to each other. A null label, and a vector that is null,
     zero or holds a null or non-finite component, link with nothing. A repeated row is one vector
-    and gets its result each time. Components are sets of ids, so an id with several vectors may
-    join theirs, even across labels. Rows without an id and other columns are ignored, and no rows
+    and gets its result each time. Of several usable vectors under one id, the smallest by label
+    and value stands for all its rows. Rows without an id and other columns are ignored, and no rows
     give no rows. Pivots come from at most ``sample_rows`` vectors; neither they nor the tile size
     change the result.
     """
     rows = embeddings.select(F.col("vec_id").cast("long"), "label", "embedding")
     rows = rows.dropna(subset="vec_id")
-    usable = rows.where(F.col("label").isNotNull() & vectors.is_usable("embedding"))
+    usable = F.col("label").isNotNull() & vectors.is_usable("embedding")
     with steps(embeddings.sparkSession) as keep:
+        rows = _one_vector_per_id(rows, usable, keep)
         distinct = keep(
-            usable.groupBy("label", "embedding").agg(
-                F.min("vec_id").alias("first"), F.count_distinct("vec_id").alias("copies")
-            )
+            rows.where(usable)
+            .groupBy("label", "embedding")
+            .agg(F.min("vec_id").alias("first"), F.count_distinct("vec_id").alias("copies"))
         )
         radius = (2 - 2 * threshold) ** 0.5
         pivots = _choose_pivots(bounded_sample(distinct, "first", sample_rows), max_pivots, radius)
@@ -82,6 +83,15 @@ def near_duplicate_vectors(
         )
 
 
+def _one_vector_per_id(rows: DataFrame, usable: Column, keep: Keep) -> DataFrame:
+    """The same rows, with the ``label`` and ``embedding`` that stand for their id."""
+    if rows.groupBy("vec_id").count().where(F.col("count") > 1).isEmpty():
+        return rows
+    smallest = F.min(F.when(usable, F.struct("label", "embedding"))).alias("chosen")
+    chosen = lookup_join(rows.select("vec_id"), rows.groupBy("vec_id").agg(smallest), "vec_id")
+    return keep(chosen.select("vec_id", "chosen.*"))
+
+
 def _choose_pivots(sample: DataFrame, count: int, radius: float) -> dict[int, np.ndarray]:
     """Pivots for each length of vector."""
     by_length = defaultdict(list)

@@ -10,6 +10,7 @@ import pytest
 from chartlake.llm.permutation_index import build_index
 from chartlake.llm.range_join import cells_to_join, near_duplicate_vectors, pivots_among
 from chartlake.llm.vectors import unit_rows
+from tests.builders import frame
 from tests.llm.corpus import by_id, embeddings, smallest_reachable
 
 
@@ -94,6 +95,41 @@ def test_recall_on_vectors_of_unequal_norm(spark):
     assert index.recall(queries) == pytest.approx(hits / (20 * len(found)))
 
 
+def test_queries_of_every_length_are_answered(spark):
+    rng = np.random.default_rng(2)
+    rows = [stored(rng.normal(size=length)) for length in [6] * 700 + [9] * 600 + [3] * 30 + [1]]
+    table = embeddings(spark, rows)
+    found = build_index(table).tuned(k=5).search(table.where("vec_id % 5 = 0"), k=5).collect()
+    for length, queries in {6: range(0, 700, 5), 9: range(700, 1300, 5), 3: [1300, 1325]}.items():
+        pairs = set()
+        for query in queries:
+            rivals = [n for n, row in enumerate(rows) if len(row) == length and n != query]
+            pairs |= {(query, n) for n in sorted(rivals, key=lambda n: -rows[n] @ rows[query])[:5]}
+        assert len(pairs & {(row.query_id, row.vec_id) for row in found}) >= 0.9 * len(pairs)
+
+
+def test_a_query_visits_only_the_shards_of_its_pivots(spark):
+    rng = np.random.default_rng(3)
+    rows = unit_rows(rng.normal(size=(100, 16)).repeat(60, 0) + 0.3 * rng.normal(size=(6000, 16)))
+    index = build_index(embeddings(spark, rows), shard_rows=200).tuned()
+    queries = index.entries.select("vec_id", "embedding").where("vec_id % 60 = 0")
+    shards = [n for _, n in index.files.postings(index.entries).groupBy("shard").count().collect()]
+    assert len(shards) == 90 and max(shards) < 250
+    assert index.files.visits(queries, index.probes).count() < 100 * len(shards) / 8
+    found = {(row.query_id, row.vec_id) for row in index.search(queries).collect()}
+    truth = {(q, n) for q in range(0, 6000, 60) for n in np.argsort(-rows @ rows[q])[1:21]}
+    assert len(found & truth) >= 0.93 * len(truth)
+
+
+def test_an_id_with_several_vectors(spark):
+    rows = [(1, [1.0, 0.0], 0), (1, [0.0, 2.0], 7), (2, [1.0, 0.0], 0), (3, [0.0, 3.0], 7)]
+    table = frame(spark, "vec_id long, embedding array<float>, label int", rows)
+    nearest = build_index(table).search(table.where("vec_id = 1"))
+    assert sorted(nearest.collect()) == [(1, 1, 3, 6.0), (1, 2, 2, 0.0)]
+    linked = [(1, 1, 1, True), (1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]
+    assert sorted(near_duplicate_vectors(table).collect()) == linked
+
+
 def test_ties_go_to_the_smaller_id_and_few_candidates_are_all_returned(spark):
     table = embeddings(spark, [[1.0, 1.0]] * 300 + [[2.0, 2.0]])
     found = build_index(table, shard_rows=150).tuned().search(table.where("vec_id = 1"), k=4)
