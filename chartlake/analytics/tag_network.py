@@ -7,18 +7,19 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.functions.tags import join_tags
-from chartlake.operators.baskets import Baskets, twin_classes
+from chartlake.operators.baskets import Baskets
 from chartlake.operators.graphs import basket_page_rank, connected_components
 from chartlake.operators.itemsets import frequent_itemsets
 from chartlake.operators.joins import lookup_join
 from chartlake.operators.snapshots import video_tags
 from chartlake.session import run_together
-from chartlake.sources.scratch import Keep, materialize, scratch
+from chartlake.sources.scratch import materialize, scratch
 
 
 def tag_pairs(videos: DataFrame, min_videos: int = 2) -> DataFrame:
@@ -51,15 +52,9 @@ def tag_families(
     videos that have either. A family is all that chains of links connect.
     """
     with scratch(videos.sparkSession) as keep:
-        baskets, tags = _without_twins(keep(video_tags(videos)), keep, min_videos)
-        pairs = baskets.pair_counts(min_videos, min_overlap)
-        roots = connected_components(pairs.select("item", "partner"), keep)
-        # Twins are linked to each other, even if to nothing else.
-        named = (
-            lookup_join(tags, roots.withColumnRenamed("node", "item"), "item", "left")
-            .where(F.col("root").isNotNull() | (F.col("twins") > 1))
-            .withColumn("root", F.coalesce("root", "item"))
-        )
+        baskets = Baskets.encode(keep(video_tags(videos)), keep, min_videos)
+        links = baskets.with_twins(keep).spanning_links(min_videos, min_overlap)
+        named = connected_components(links, keep).toDF("item", "root").join(baskets.items, "item")
         families = named.groupBy("root").agg(
             F.min("name").alias("family"), F.count("*").alias("family_size")
         )
@@ -73,24 +68,17 @@ def tag_centrality(videos: DataFrame, iterations: int = 20, damping: float = 0.8
     Two tags are linked with the weight of the videos that have both.
     """
     with scratch(videos.sparkSession) as keep:
-        uses = keep(video_tags(videos))
-
-        def scores() -> DataFrame:
-            baskets = Baskets.encode(uses, keep)
-            ranked = basket_page_rank(baskets.members, keep, iterations, damping)
-            return ranked.join(baskets.items, "item").select("name", "score")
-
-        def links() -> DataFrame:
-            baskets, tags = _without_twins(uses, keep)
-            firsts = tags.where(F.col("name") == F.col("first"))
-            weights = firsts.select("item", F.col("twins").alias("weight"))
-            counted = lookup_join(tags, baskets.partner_counts(weights), "item", "left")
-            n_links = F.zeroifnull("partners") + F.col("twins") - 1
-            return keep(counted.select("name", n_links.alias("n_links")))
-
-        scored, linked = run_together(videos.sparkSession, [scores, links])
-        both = scored.join(linked, "name")
-        return materialize(both.select(F.col("name").alias("tag"), "n_links", "score"))
+        baskets = Baskets.encode(keep(video_tags(videos)), keep)
+        scored, linked = run_together(
+            videos.sparkSession,
+            [
+                partial(basket_page_rank, baskets.members, keep, iterations, damping),
+                lambda: keep(baskets.with_twins(keep).partner_counts()),
+            ],
+        )
+        named = scored.join(linked, "item").join(baskets.items, "item")
+        n_links = F.col("partners").alias("n_links")
+        return materialize(named.select(F.col("name").alias("tag"), n_links, "score"))
 
 
 def frequent_tag_sets(
@@ -117,15 +105,6 @@ def frequent_tag_sets(
         )
 
 
-def _without_twins(uses: DataFrame, keep: Keep, min_videos: int = 1) -> tuple[Baskets, DataFrame]:
-    """Baskets with one tag for all that have the same videos, and each tag's ``item``."""
-    classes = keep(twin_classes(uses).where(F.col("support") >= min_videos))
-    firsts = classes.where(F.col("name") == F.col("first")).select(F.col("name").alias("tag"))
-    baskets = Baskets.encode(lookup_join(uses, firsts, "tag", "left_semi"), keep, min_videos)
-    codes = baskets.items.select(F.col("name").alias("first"), "item")
-    return baskets, lookup_join(classes, codes, "first")
-
-
 def _with_both_ends(pairs: DataFrame, baskets: Baskets) -> DataFrame:
     """Add the name and support of the item as ``one`` and of the partner as ``other``."""
     for code, end in (("item", "one"), ("partner", "other")):

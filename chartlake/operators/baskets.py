@@ -5,14 +5,15 @@ items. So each item's largest basket, its anchor, is never paired up if it is la
 adds is found by asking whether it holds a partner that the item met elsewhere. The results are
 exact, because a partner met only in the anchor shares just one basket with the item.
 
-Two baskets that share many items would still be paired up once. Such items are twins, and where a
-result has no row per pair, one of them can stand for all.
+Two baskets that share many items would still be paired up once. Items in just the same large
+baskets are twins, and where a result has no row per pair, one of them can stand for all.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -87,12 +88,7 @@ class Baskets:
         """
         if min_count < 2:
             raise ValueError("pairs that share a single basket cannot be listed without pairing it")
-
-        def enough(together: Column) -> Column:
-            either = F.col("support") + F.col("partner_support") - together
-            similar = together * min_jaccard.denominator >= either * min_jaccard.numerator
-            return (together >= min_count) & similar
-
+        enough = partial(_are_linked, min_count=min_count, min_jaccard=min_jaccard)
         met = self._meetings().where((F.col("item") < F.col("partner")) & enough(F.col("support")))
         counts = met.groupBy("item", "support", "anchor", "partner", "partner_support").count()
         hopeful = counts.where(enough(F.col("count") + F.col("anchor").isNotNull().cast("int")))
@@ -128,6 +124,27 @@ class Baskets:
             .agg(F.sum("weight").alias("partners"))
         )
 
+    def shared(self, pairs: DataFrame) -> DataFrame:
+        """For distinct pairs of a rarer ``item`` and a ``partner``, the baskets with ``both``."""
+        met = self._meetings().where(F.col("item") < F.col("partner"))
+        counted = pairs.join(met.groupBy("item", "partner").count(), ["item", "partner"], "left")
+        probed = self._probe_anchors(lookup_join(counted, self._anchors(), "item", "left"))
+        both = F.zeroifnull("count") + F.col("in_anchor").cast("int")
+        return probed.select("item", "partner", both.alias("both"))
+
+    def with_twins(self, keep: Keep) -> TwinnedBaskets:
+        """The same baskets, with one item standing for its twins in the large ones."""
+        classes = twin_classes(self._large().select("basket", "item"))
+        classes = keep(classes.toDF("item", "first", "twins", "n_large"))
+        firsts = classes.where(F.col("item") == F.col("first")).select("item")
+        standing = lookup_join(self._large().drop("size"), firsts, "item", "left_semi")
+        sizes = standing.groupBy("basket").agg(F.count("*").alias("size"))
+        large = replace(self, members=keep(lookup_join(standing, sizes, "basket")))
+        small = replace(self, members=self.members.where(F.col("size") <= self.tile))
+        met = small._meetings().where(F.col("item") < F.col("partner"))
+        pairs = met.groupBy("item", "support", "partner", "partner_support").count()
+        return TwinnedBaskets(classes, large, pairs, keep)
+
     def _large(self) -> DataFrame:
         return self.members.where(F.col("size") > self.tile)
 
@@ -160,3 +177,77 @@ class Baskets:
         )
         probed = lookup_join(meetings, held, ["anchor", "partner"], "left")
         return probed.withColumn("in_anchor", F.col("held").isNotNull()).drop("held")
+
+
+@dataclass(frozen=True)
+class TwinnedBaskets:
+    """The large baskets are worked out for classes of twins, and the small ones correct that.
+
+    ``classes`` has each ``item`` of a large basket, with the ``first`` and so the rarest of its
+    class, their number as ``twins`` and that of their baskets as ``n_large``. ``large`` holds only
+    the firsts. ``small_pairs`` has the pairs that meet in small baskets, and their ``count``.
+    """
+
+    classes: DataFrame
+    large: Baskets
+    small_pairs: DataFrame
+    keep: Keep
+
+    def partner_counts(self) -> DataFrame:
+        """``item`` and ``partners``: how many different items it shares any basket with."""
+        weights = self._firsts().select("item", F.col("twins").alias("weight"))
+        of_classes = self.large.partner_counts(weights).withColumnRenamed("item", "first")
+        in_large = lookup_join(self.classes, of_classes, "first", "left").select(
+            "item", (F.zeroifnull("partners") + F.col("twins") - 1).alias("partners")
+        )
+        elsewhere = self._with_large_baskets(self.small_pairs).where(F.col("both") == 0)
+        ends = elsewhere.select(F.explode(F.array("item", "partner")), F.lit(1))
+        return in_large.union(ends).groupBy("item").agg(F.sum("partners").alias("partners"))
+
+    def spanning_links(self, min_count: int, min_jaccard: Fraction) -> DataFrame:
+        """Pairs that connect just what those of :meth:`Baskets.pair_counts` do, and are far fewer.
+
+        If the large baskets alone link two items, they link either to the rarest of the other's
+        class as well. So only those are paired, and an item that reaches one is tied to its own.
+        """
+        enough = partial(_are_linked, min_count=min_count, min_jaccard=min_jaccard)
+        hopeful = self._with_large_baskets(self.small_pairs.where(enough(F.col("support"))))
+        helped = hopeful.where(enough(F.col("count") + F.col("both")))
+        firsts = self.keep(self.large.pair_counts(min_count, min_jaccard))
+
+        supports = self.large.items.select("item", "support")
+        own = self._firsts().where(F.col("n_large") >= min_count).select("item", "item", "n_large")
+        offers = firsts.union(firsts.select("partner", "item", "together")).union(own)
+        offers = lookup_join(offers, supports.toDF("partner", "partner_support"), "partner")
+        part, whole = min_jaccard.as_integer_ratio()
+        leeway = F.col("together") * (part + whole) - F.col("partner_support") * part
+        easiest = F.max_by(F.struct("together", "partner_support"), leeway).alias("offer")
+        reach = offers.groupBy(F.col("item").alias("first")).agg(easiest).select("first", "offer.*")
+        tied = lookup_join(self.classes.join(supports, "item"), reach, "first")
+        return (
+            helped.select("item", "partner")
+            .union(firsts.select("item", "partner"))
+            .union(tied.where(enough(F.col("together"))).select("item", "first"))
+        )
+
+    def _firsts(self) -> DataFrame:
+        return self.classes.where(F.col("item") == F.col("first"))
+
+    def _with_large_baskets(self, pairs: DataFrame) -> DataFrame:
+        """Add ``both``: how many large baskets hold the ``item`` and the ``partner``."""
+        pairs = lookup_join(pairs, self.classes.drop("twins"), "item", "left")
+        theirs = self.classes.select("item", "first").toDF("partner", "other")
+        pairs = self.keep(lookup_join(pairs, theirs, "partner", "left"))
+        ends = {"low": F.least("first", "other"), "high": F.greatest("first", "other")}
+        apart = F.coalesce(F.col("first") != F.col("other"), F.lit(False))
+        asked = pairs.where(apart).withColumns(ends)
+        shared = self.large.shared(asked.select(*ends).distinct().toDF("item", "partner"))
+        as_twins = F.zeroifnull(F.when(F.col("first") == F.col("other"), F.col("n_large")))
+        answered = lookup_join(asked, shared.toDF(*ends, "both"), [*ends]).drop(*ends)
+        return answered.unionByName(pairs.where(~apart).withColumn("both", as_twins))
+
+
+def _are_linked(together: Column, min_count: int, min_jaccard: Fraction) -> Column:
+    either = F.col("support") + F.col("partner_support") - together
+    similar = together * min_jaccard.denominator >= either * min_jaccard.numerator
+    return (together >= min_count) & similar

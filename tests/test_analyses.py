@@ -57,6 +57,16 @@ def test_two_videos_that_share_twenty_thousand_tags_are_not_paired_up(spark):
     assert_rows(families, [("t00000", 20_000, 20_000)])
 
 
+def test_nor_are_they_when_each_of_the_tags_has_another_video(spark):
+    tags = [f"t{n:05}" for n in range(20_000)]
+    rows = [snapshot(video, tags=";".join(tags)) for video in "ab"]
+    history = snapshots(spark, *rows, *(snapshot(tag, tags=f"{tag};own {tag}") for tag in tags))
+    links = tag_network.tag_centrality(history, iterations=1).groupBy("n_links").count()
+    assert_rows(links, [(20_000, 20_000), (1, 20_000)])
+    families = tag_network.tag_families(history).groupBy("family", "family_size").count()
+    assert_rows(families, [("t00000", 20_000, 20_000)])
+
+
 def test_a_word_of_a_single_video_takes_part_in_the_topics(spark):
     topics = discover_topics(snapshots(spark, snapshot("a", tags="alone")), k=1)
     assert_rows(topics, [("a", 0, 1.0, ["alone"])])

@@ -63,6 +63,36 @@ def test_partner_counts(sets, baskets, names):
     assert {names[item]: n for item, n in rows_of(baskets.partner_counts())} == partners
 
 
+@pytest.mark.parametrize("seed, min_jaccard", [(1, Fraction(1, 2)), (2, Fraction(2, 5))])
+def test_twins_in_the_large_baskets_change_no_partner_count_and_no_family(spark, seed, min_jaccard):
+    rng = random.Random(seed)
+    blocks = [set(range(start, start + 4)) for start in range(0, 120, 4)]
+    sets = [set().union(*rng.sample(blocks, rng.choice([2, 3, 7]))) for _ in range(14)]
+    sets += [set(rng.sample(range(130), rng.randint(1, 3))) for _ in range(50)] * 2
+    support = Counter(item for items in sets for item in items)
+    together = Counter(pair for items in sets for pair in permutations(items, 2))
+    rows = frame(spark, "id int, item int", [(n, i) for n, items in enumerate(sets) for i in items])
+    baskets = Baskets.encode(rows, materialize, tile=4)
+    twinned, names = baskets.with_twins(materialize), dict(rows_of(baskets.items, "item", "name"))
+
+    def families(links) -> set[frozenset]:
+        found = set()
+        for link in map(frozenset, links):
+            met = {family for family in found if family & link}
+            found = found - met | {link.union(*met)}
+        return {family for family in found if len(family) > 1}
+
+    partners = {names[item]: n for item, n in rows_of(twinned.partner_counts())}
+    assert partners == Counter(item for item, _ in together)
+    expected = families(
+        (a, b)
+        for (a, b), n in together.items()
+        if n >= 2 and n >= min_jaccard * (support[a] + support[b] - n)
+    )
+    links = rows_of(twinned.spanning_links(2, min_jaccard))
+    assert len(expected) > 10 and families((names[a], names[b]) for a, b in links) == expected
+
+
 def test_a_giant_basket_is_never_paired(spark):
     giant = spark.range(200_000).selectExpr("-1L AS id", "id AS tag")
     small = spark.range(1_000).selectExpr("id DIV 2 AS id", "id AS tag")
