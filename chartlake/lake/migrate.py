@@ -10,7 +10,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import IntegralType, StructField, StructType
 
 from chartlake import schemas
 from chartlake.functions.values import quoted, row_digest
@@ -43,6 +43,20 @@ def extra_fields(stored: StructType, schema: StructType) -> list[StructField]:
     return [field for field in stored if field.name.lower() not in known]
 
 
+def reading_schema(stored: StructType, schema: StructType) -> StructType:
+    """The schema under which one scan gets every value of files with the ``stored`` columns.
+
+    A scan would silently round a fraction, or make null of a text, to fit it into a counter. No
+    checksum could show that, so such files are refused.
+    """
+    declared = both_layouts(schema)
+    counters = {f.name.lower() for f in declared if isinstance(f.dataType, IntegralType)}
+    for field in stored:
+        if field.name.lower() in counters and not isinstance(field.dataType, IntegralType):
+            raise MigrationError(f"the files hold {field.name} as {field.dataType.simpleString()}")
+    return StructType(declared.fields + extra_fields(stored, schema))
+
+
 def normalize_columns(df: DataFrame, schema: StructType = schemas.VIDEO_SNAPSHOTS) -> DataFrame:
     """Bring rows of either layout, or of a scan of both, under ``schema``. No value changes.
 
@@ -59,8 +73,7 @@ def read_whole(table: Table, days: Collection[Partition]) -> DataFrame:
     Old names become current ones, and columns beyond the declared ones follow those. Files that
     disagree about a column's type by more than its width are refused.
     """
-    extra = extra_fields(table.stored_schema(days), table.schema)
-    everything = StructType(both_layouts(table.schema).fields + extra)
+    everything = reading_schema(table.stored_schema(days), table.schema)
     rows = replace(table, schema=everything).read(days, missing_ok=True)
     return normalize_columns(rows, table.schema)
 
@@ -91,7 +104,7 @@ def migrate_table(source_path: str, target: Table) -> dict[str, int]:
     )
     extra = extra_fields(stored, target.schema)
     declared = [field for field in target.schema if field.name != _DAY]
-    scan = _scan(spark, source_path, StructType(both_layouts(StructType(declared)).fields + extra))
+    scan = _scan(spark, source_path, reading_schema(stored, StructType(declared)))
     folder = entry_name(spark, source_path, SCANNED_FILE, decode=False)
     day = F.col(_DAY) if by_day else F.lit("")
     if by_day:

@@ -105,6 +105,8 @@ class TrendStore:
         if stored:
             keys = keys.union(stored.select(keys.columns))
         n_keys = dict(ranges.assign(keys.distinct()).groupBy("part").count().collect())
+        if days is not None and (others := set(map(day_of_part, n_keys)) - set(days)):
+            raise ValueError(f"the rows have keys of other days than those given: {sorted(others)}")
         finer = ranges.refined(n_keys, self.keys_per_part)
         self.table.replace(finer.assign(merged(stored)), touched)
 

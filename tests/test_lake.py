@@ -254,6 +254,12 @@ def test_a_row_with_both_spellings_migrates_only_if_they_agree(spark, tmp_path):
     assert rows_of(target.read(), "id", "channel_id") == [("1", "c")]
 
 
+def test_counters_that_a_scan_would_have_to_convert_are_refused(spark, tmp_path):
+    spark.sql("SELECT 'v' id, '1,204' viewCount").write.orc(f"{tmp_path}/old/2024-01-29")
+    with pytest.raises(migrate.MigrationError, match="viewCount as string"):
+        migrate.migrate_table(f"{tmp_path}/old", snapshot_table(spark, f"{tmp_path}/new"))
+
+
 def test_a_source_without_files_migrates_to_no_rows(spark, tmp_path):
     (tmp_path / "old" / "2024-01-29").mkdir(parents=True)
     target = snapshot_table(spark, str(tmp_path / "new"))

@@ -328,6 +328,8 @@ def test_a_lookup_rewrites_only_the_part_of_its_key(spark, tmp_path):
     assert len(store.table.partitions()) == 4
     assert len(written_by(partial(store.put, pack_trend_rows(answer), [str(DAY)]), tmp_path)) == 1
     assert len(cells(store.rows())) == 81 and store.rows().count() == 80
+    with pytest.raises(ValueError, match="other days"):
+        store.put(pack_trend_rows(answer), ["2024-01-28"])
 
 
 def test_a_day_in_numbered_quarters_is_divided_anew_when_it_is_written(spark, tmp_path):
