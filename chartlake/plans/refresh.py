@@ -61,10 +61,10 @@ class RunReport:
 
 
 class RunFailed(Outage):
-    """The service was down or answered no tag at all. What is unfinished is still in the queue."""
+    """The service was down or left a night unanswered. What is unfinished is still queued."""
 
     def __init__(self, report: RunReport):
-        super().__init__(f"{report.outage or 'no tag was answered'} ({report})")
+        super().__init__(f"{report.outage or 'a night of which no tag was answered'} ({report})")
         self.report = report
 
 
@@ -197,9 +197,15 @@ def run_night(
     day: date,
     policy: LookupPolicy = LookupPolicy(),
 ) -> DataFrame:
-    """Queue the day's tags, then work off the queue. Returns :func:`keys_of_night`."""
+    """Queue the day's tags, then work off the queue. Returns :func:`keys_of_night`.
+
+    The run fails if its own night stays open, however well the backlog went.
+    """
     queue_day(videos, queue, day)
-    log.info("%s", refresh_trends(queue, tables, service, day, policy))
+    report = refresh_trends(queue, tables, service, day, policy)
+    if day in report.open_days:
+        raise RunFailed(report)
+    log.info("%s", report)
     return keys_of_night(tables, day)
 
 

@@ -145,17 +145,20 @@ class CircuitBreaker:
     def __init__(self, fetch: Fetch, policy: LookupPolicy, lane: int):
         self.fetch, self.policy, self.lane = fetch, policy, lane
         self.probe_tag = policy.probe_tag
+        self.probe_context: pa.Scalar | None = None
         self.outage: str | None = None
 
     def ask_about(self, timeframe: str, tags: Mapping[str, pa.Scalar | None]) -> dict[str, Answer]:
         """The answer for each tag and its context. Those that an outage hits are ``postponed``."""
         answers, suspects, asked_again = {}, [], set()
+        # Until a tag is answered a probe borrows a context, for a service that cannot do without.
+        self.probe_context = next(iter(tags.values()), None)
         waiting = deque(tags if not self.outage or self._probe(timeframe) else ())
         while waiting and not self.outage:
             tag = waiting.popleft()
             answers[tag] = ask(self.fetch, self.policy, self.lane, tag, timeframe, tags[tag])
             if answers[tag].attempt:
-                self.probe_tag = tag
+                self.probe_tag, self.probe_context = tag, tags[tag]
             suspects = [] if answers[tag].got_through else [*suspects, tag]
             if suspects and (len(suspects) >= self.policy.trip_after or not waiting):
                 if not self._probe(timeframe):
@@ -169,7 +172,7 @@ class CircuitBreaker:
 
     def _probe(self, timeframe: str) -> bool:
         once = replace(self.policy, retries=0)
-        answer = ask(self.fetch, once, self.lane, self.probe_tag, timeframe)
+        answer = ask(self.fetch, once, self.lane, self.probe_tag, timeframe, self.probe_context)
         self.outage = None if answer.got_through else answer.error
         return answer.got_through
 

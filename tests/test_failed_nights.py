@@ -8,7 +8,7 @@ from functools import partial
 import pytest
 
 from chartlake.plans.catch_up import catch_up_nights
-from chartlake.plans.refresh import RunFailed, TrendTables, refresh_trends
+from chartlake.plans.refresh import RunFailed, TrendTables, refresh_trends, run_night
 from chartlake.sources.queue import TagQueue
 from chartlake.trends import requests
 from chartlake.trends.lookup import NO_WAITS, InterestService, enrich_with_trends
@@ -151,6 +151,14 @@ def test_a_tag_that_never_works_is_retired_along_with_the_next_good_night(queue,
     assert queue.pending_folders() == ["item=dead"]
 
 
+def test_a_good_backlog_does_not_hide_that_the_night_itself_failed(spark, queue, tables):
+    fill(queue, backlog=(jan(28), "music"))
+    videos = snapshots(spark, snapshot("v", tags="refused"))
+    with pytest.raises(RunFailed, match=f"open nights: {DAY}"):
+        run_night(videos, queue, tables, service(), DAY, NO_WAITS)
+    assert queue.pending_folders() == [f"item=tags_{DAY}.orc"]
+
+
 def test_failed_nights_hold_up_no_other_and_are_made_up_for_later(spark, queue, tables, stopping):
     tags = "music;Music;rare;refused"
     videos = snapshots(spark, *(snapshot("v", f"2024-01-{d}", tags=tags) for d in (25, 26, 27, 29)))
