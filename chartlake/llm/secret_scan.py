@@ -22,7 +22,7 @@ from chartlake.llm.words import hash_terms
 from chartlake.operators.joins import lookup_join
 from chartlake.sources.scratch import materialize
 
-# Each shape's pattern, the group of it that must be long enough, and that length.
+# Each shape's pattern, the group of it that is the secret, and the least length of that.
 SHAPES = {
     "assign": (
         r"""(?i:(password|passwd|secret|token|api_?key))["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
@@ -62,11 +62,11 @@ _PIECES_BYTES = 1 << 15
 def find_secrets(docs: DataFrame, strong_bits: float = 40.0) -> DataFrame:
     """``doc_id`` and the ``findings`` of every document, by start and then in the order of KINDS.
 
-    A finding has a ``start``, an exclusive ``end``, both in code points, and a ``kind``. Matches of
-    one shape are leftmost and do not overlap; different kinds may. A value in a credential's
-    context is ``strong`` from ``strong_bits`` on and else ``weak``, and comes with its ``bits`` and
-    the ``patterns`` of its segments. It is no finding if it is a placeholder or reads as plain
-    words. The secrets themselves are not returned.
+    A finding has the value's ``start`` and exclusive ``end`` in code points, and a ``kind``.
+    Matches of one shape are leftmost and do not overlap; different kinds may. A value in a
+    credential's context is ``strong`` from ``strong_bits`` on and else ``weak``, and comes with its
+    ``bits`` and the ``patterns`` of its segments. It is no finding if it is a placeholder or reads
+    as plain words. The secrets themselves are not returned.
 
     A null or empty text has no findings, and texts and values of any length are read whole. Each
     row with an id gives one row, a repeated one each time; no rows give no rows, and other columns
@@ -134,7 +134,7 @@ def _scan(batch: pa.RecordBatch) -> list:
     shaped, values = [[]] * len(batch), [[]] * len(batch)
     for row, text in _cued(batch["text"]).items():
         shaped[row] = [
-            (*found.span(), kind, None, None)
+            (*found.span(group), kind, None, None)
             for kind, (pattern, group, shortest) in SHAPES.items()
             for found in re.finditer(pattern, text, re.ASCII)
             if len(found[group]) >= shortest
