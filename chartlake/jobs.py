@@ -282,7 +282,7 @@ def publish(
     return publishing.publish_reports(
         _snapshots(spark, videos),
         category_table(spark, categories).read(),
-        TrendTables(spark, trends).store.rows(),
+        _series_of_week(spark, trends, day),
         TrailingWindow(day),
         output,
         url_prefix,
@@ -303,7 +303,7 @@ def publish_charts(
     charts = publishing.publish_charts(
         _snapshots(spark, videos),
         category_table(spark, categories).read(),
-        TrendTables(spark, trends).store.rows(),
+        _series_of_week(spark, trends, day),
         _stop_words(spark, stop_words),
         day,
         output,
@@ -413,6 +413,10 @@ def _query(name: str) -> Callable[..., DataFrame]:
     return pkgutil.resolve_name(f"chartlake.{package}.queries:{function}")
 
 
+def _series_of_week(spark: SparkSession, trends: str, day: date) -> DataFrame:
+    return TrendTables(spark, trends).store.rows(days_from(TrailingWindow(day).first, day))
+
+
 def _stop_words(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.STOP_WORDS).parquet(path)
 

@@ -33,8 +33,10 @@ class TrendStore:
         self.table = Table(spark, path, schema, folders, ["row_key"], "parquet", "zstd")
         self.keys_per_part = keys_per_part
 
-    def rows(self) -> DataFrame:
-        return self.table.read(missing_ok=True).drop("part")
+    def rows(self, days: Collection[Partition] | None = None) -> DataFrame:
+        """All rows, or those of some key days without so much as listing the other parts."""
+        parts = None if days is None else self._parts_of(days)
+        return self.table.read(parts, missing_ok=True).drop("part")
 
     def rows_of_days(self, days: Collection[Partition]) -> DataFrame:
         """The rows of some key days, as the store's writer reads them."""
