@@ -43,8 +43,9 @@ class Dealer:
     def gathered(self, dealt: DataFrame) -> DataFrame:
         """The cells of each ``bucket`` in a task of its own."""
         for span, finer in zip(self._spans, self._spans[1:]):
+            # A lane goes by the sending task, which may pack other cells when it is run again.
             lanes = F.least(F.lit(span), self.buckets - F.col("bucket"))
-            lane = F.col("bucket") + tasks.hash_part(lanes, *self.fields)
+            lane = F.col("bucket") + F.spark_partition_id() % lanes
             spread = tasks.task_per_part(dealt.withColumn("lane", lane), "lane", self.buckets)
             dealt = tasks.map_groups(spread, ["lane"], partial(self._deal_on, finer), self.schema)
         return tasks.task_per_part(dealt, "bucket", self.buckets)
