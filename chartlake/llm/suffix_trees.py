@@ -17,6 +17,7 @@ costs one more level. Hashes only route; the trees compare the words themselves.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack
 from functools import partial, reduce
 from itertools import pairwise
 from typing import NamedTuple
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from chartlake.llm import arrays, tasks
 from chartlake.llm.words import as_lines, hash_words, join_spelled, spell_words, split_spelled
 from chartlake.operators.joins import lookup_join
-from chartlake.sources.scratch import Keep, materialize
+from chartlake.sources.scratch import Keep, materialize, scratch
 
 FAN_OUT = 1024
 BUDGET_BYTES = 16 << 20
@@ -153,10 +154,13 @@ def count_phrases(
     rows = docs.select(F.lit(0).cast("long"), lang, text, F.length(text).cast("long") * max_words)
     rows = rows.toDF(*_PART, "text", "bytes").where(F.col("bytes") > 0)
     read, nodes = partial(Suffixes.of_texts, depth=max_words), []
-    with tasks.steps(docs.sparkSession) as keep:
+    with tasks.steps(docs.sparkSession) as keep, ExitStack() as level:
         while rows is not None:
             plans = _weigh_prefixes(rows, read, budget_bytes, keep)
-            cells = keep(_deal(lookup_join(rows, plans, _PART), read, budget_bytes))
+            # One level's cells are removed as soon as the next level's are written.
+            with level.pop_all():
+                keep_level = level.enter_context(scratch(docs.sparkSession))
+                cells = keep_level(_deal(lookup_join(rows, plans, _PART), read, budget_bytes))
             slots = keep(_pack_slots(cells, budget_bytes))
             read = partial(Suffixes.of_cells, depth=max_words)
             nodes.append(keep(_build_subtrees(cells, slots, read, min_count)))
