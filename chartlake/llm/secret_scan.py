@@ -3,7 +3,8 @@
 Three shapes are reported wherever they stand. Beyond those, every value in a credential's context
 is priced by :mod:`guess_cost`, which tells random keys and human passwords from prose and
 placeholders. A word costs by its share of the corpus itself, so no language needs a word list. The
-counts stay a table, to which the possible words of each distinct value are joined.
+counts stay a table, to which the possible words of each distinct value are joined. Every table here
+grows with the corpus, so none is broadcast.
 """
 
 from __future__ import annotations
@@ -80,12 +81,13 @@ def find_secrets(docs: DataFrame, strong_bits: float = 40.0) -> DataFrame:
         uses = scanned.select("row", F.inline("values"))
         uses = uses.withColumn("digest", F.unhex(F.sha2("value", 256)))
         values = keep(uses.select("digest", "value").distinct())
-        judged = keep(judge_values(values, keep(_count_words(texts)), strong_bits))
+        judged = judge_values(values, keep(_count_words(texts)), strong_bits)
+        secrets = keep(judged.dropna(subset="kind"))
         finding = F.struct("start", "end", "kind", "bits", "patterns")
-        priced = lookup_join(uses.drop("value"), judged.dropna(subset="kind"), "digest")
+        priced = lookup_join(uses.drop("value"), secrets.hint("merge"), "digest")
         priced = priced.groupBy("row").agg(F.collect_list(finding).alias("priced"))
         both = F.concat("shaped", F.coalesce("priced", F.array().cast(_FINDINGS)))
-        found = scanned.join(priced, "row", "left")
+        found = scanned.join(priced.hint("merge"), "row", "left")
         return materialize(found.select("doc_id", _in_order(both).alias("findings")))
 
 
@@ -118,10 +120,11 @@ def judge_values(values: DataFrame, word_counts: DataFrame, strong_bits: float)
     asked = tasks.map_batches(pieces, list_words, schema, "piece", _PIECES_BYTES)
     total = word_counts.agg(F.sum("count")).first()[0] or 1
     price = F.struct("word", F.log2(F.lit(total) / F.col("count")))
-    words = lookup_join(asked, word_counts, "hash").groupBy("digest")
+    words = lookup_join(asked, word_counts.hint("merge"), "hash").groupBy("digest")
     words = words.agg(F.map_from_entries(F.collect_set(price)).alias("words"))
+    with_words = values.join(words.hint("merge"), "digest", "left")
     schema = "digest binary, kind string, bits double, patterns array<string>"
-    return tasks.map_batches(values.join(words, "digest", "left"), judge, schema, "value")
+    return tasks.map_batches(with_words, judge, schema, "value")
 
 
 def _cued(texts: pa.Array) -> dict[int, str]:
