@@ -22,6 +22,8 @@ SETTINGS = {
     "spark.speculation": "false",
 }
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 # For each session, the settings as every open block of many_small_files found them.
 _found_settings: dict[SparkSession, list[dict[str, str]]] = defaultdict(list)
 _settings_lock = threading.Lock()
@@ -36,21 +38,18 @@ def start_session(
 
 
 @contextmanager
-def many_small_files(spark: SparkSession) -> Iterator[None]:
+def many_small_files(spark: SparkSession, writing: bool = False) -> Iterator[None]:
     """Within the block, divide work as suits files that cost more to open than to read.
 
-    Spark otherwise lists each folder in a task of its own, and gives a thousand small files that
-    are to be written to a single task. Blocks may overlap; the last to end restores the settings.
+    Spark otherwise lists each folder in a task of its own, and when ``writing`` gives a thousand
+    small files to a single task. Blocks may overlap; the last to end restores the settings.
     """
-    cores = spark.sparkContext.defaultParallelism
-    settings = {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * cores),
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
-    }
     with _settings_lock:
-        _found_settings[spark].append({key: spark.conf.get(key) for key in settings})
-        for key, value in settings.items():
-            spark.conf.set(key, value)
+        found = {key: spark.conf.get(key) for key in (_LISTING_TASKS, _SMALLEST_TASK)}
+        _found_settings[spark].append(found)
+        spark.conf.set(_LISTING_TASKS, 2 * spark.sparkContext.defaultParallelism)
+        if writing:
+            spark.conf.set(_SMALLEST_TASK, "16k")
     try:
         yield
     finally:

@@ -102,7 +102,7 @@ class TagQueue:
         A pending item that is listed in ``items`` and gets no row is withdrawn.
         """
         self.recover()
-        with many_small_files(self.spark):
+        with many_small_files(self.spark, writing=True):
             self.pending.replace(rows, items)
 
     def add(self, pairs: DataFrame, purpose: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartlake import schemas
+from chartlake.session import many_small_files
 from chartlake.sources.files import Files, require_apart
 from chartlake.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch, shared_folder
 from chartlake.sources.tables import Table
@@ -104,6 +106,17 @@ def test_scratch_tables_go_and_materialized_ones_stay(spark):
     assert rows_of(result) == [(0,), (1,), (2,)]
 
 
+def test_overlapping_blocks_for_small_files_leave_the_settings_as_they_were(spark, configure):
+    setting = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    configure({setting: "3m"})
+    with ExitStack() as earlier:
+        earlier.enter_context(many_small_files(spark, writing=True))
+        with many_small_files(spark, writing=True):
+            earlier.close()
+            assert spark.conf.get(setting) != "3m"
+    assert spark.conf.get(setting) == "3m"
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
