@@ -30,7 +30,6 @@ _LEAST_CANDIDATES_PER_NEIGHBOUR = 4
 # Orders of fewer pivots say too little, so the few vectors of such a length are all scored.
 _FEWEST_PIVOTS = 64
 _ORDERED = ["vec_id", "embedding", "pivots"]
-_MEETING = ["shard", "block"]
 
 
 @dataclass(frozen=True)
@@ -127,6 +126,11 @@ class _Shard:
         self.orders = orders.to_numpy().reshape(len(firsts), -1)
         by_file = np.argsort(files := postings["file"].to_numpy())
         self._files, self._holders = files[by_file], holders[by_file]
+        # For each pivot, the vectors whose orders name it and how far from the end they do.
+        named_by, position = np.divmod(np.argsort(self.orders, None, "stable"), pivots.ranked)
+        cuts = np.cumsum(np.bincount(self.orders.ravel(), minlength=len(pivots.points)))
+        self._named_by = np.split(named_by, cuts)
+        self._from_end = np.split(pivots.ranked - position.astype(float), cuts)
 
     def read(self, files: np.ndarray) -> np.ndarray:
         """The places of the vectors in some files."""
@@ -134,15 +138,22 @@ class _Shard:
         return arrays.distinct(self._holders[arrays.ranges(starts, ends - starts)])
 
     def footrule(self, order: np.ndarray, among: np.ndarray) -> np.ndarray:
-        """How far some vectors' orders are from a query's. A missing pivot stands at the end."""
-        places = np.arange(len(order), dtype=np.int16)
-        in_query = np.full(len(self.pivots.points), len(order), np.int16)
-        in_query[order] = places
-        return 2 * np.maximum(in_query[self.orders[among]] - places, 0).sum(axis=1)
+        """How far some vectors' orders are from a query's.
+
+        A pivot missing from an order counts as standing at its end, so each pivot that both orders
+        hold takes twice the lesser of its two distances from the end off the largest footrule.
+        """
+        pivots, length = order.tolist(), len(order)
+        holders = [self._named_by[pivot] for pivot in pivots]
+        in_query = np.repeat(np.arange(length, 0.0, -1), list(map(len, holders)))
+        lesser = np.minimum(in_query, np.concatenate([self._from_end[pivot] for pivot in pivots]))
+        saved = np.bincount(np.concatenate(holders), lesser, len(self.ids))
+        return length * (length + 1) - 2 * saved[among]
 
     def best(self, query: np.ndarray, among: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The places and exact scores of the ``k`` best of some vectors, ties to the smaller id."""
-        scores = np.einsum("ij,j->i", self.rows[among], query)
+        rows = self.rows if len(among) == len(self.rows) else self.rows.take(among, axis=0)
+        scores = np.einsum("ij,j->i", rows, query)
         if len(among) > k:
             contending = scores >= np.partition(scores, -k)[-k]
             among, scores = among[contending], scores[contending]
@@ -275,18 +286,21 @@ class PermutationIndex:
         # Only a shard that very many queries visit is copied, once for each block of them.
         visits = keep(files.visits(queries.select("vec_id", "embedding"), probes))
         blocks = F.ceil(F.count("*") / _BLOCK_QUERIES).cast("int")
-        shards = keep(visits.groupBy("shard").agg(blocks.alias("blocks")))
+        shards = visits.groupBy("shard").agg(blocks.alias("blocks"))
+        before = F.sum("blocks").over(Window.orderBy("shard")) - F.col("blocks")
+        shards = keep(shards.withColumn("before", before.cast("int")))
         meetings = shards.agg(F.sum("blocks")).first()[0] or 1
 
         def in_blocks(rows: DataFrame, block: Column) -> DataFrame:
             dealt = lookup_join(rows, shards, "shard").withColumn("block", block)
-            return dealt.drop("blocks").repartition(meetings, *_MEETING)
+            meeting = (F.col("before") + F.col("block")).alias("meeting")
+            return tasks.task_per_part(dealt.select(meeting, *rows.columns), "meeting", meetings)
 
         every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
         visits = in_blocks(visits, tasks.hash_part(F.col("blocks"), "vec_id"))
         postings = in_blocks(files.postings(self.entries), every_block)
         schema = "query long, first long, score double, effort double"
-        answers = tasks.map_paired_groups(visits, postings, _MEETING, answer, schema)
+        answers = tasks.map_paired_groups(visits, postings, ["meeting"], answer, schema)
         once = answers.groupBy("query", "first").agg(
             F.max("score").alias("score"), F.min("effort").alias("effort")
         )

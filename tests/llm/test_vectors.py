@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from chartlake.llm.permutation_index import build_index
+from chartlake.llm.permutation_index import Pivots, _Shard, build_index
 from chartlake.llm.range_join import cells_to_join, near_duplicate_vectors, pivots_among
 from chartlake.llm.vectors import unit_rows
 from tests.builders import frame
@@ -95,6 +96,16 @@ def test_recall_on_vectors_of_unequal_norm(spark):
     assert index.recall(queries) == pytest.approx(hits / (20 * len(found)))
 
 
+def test_the_footrule_is_the_sum_of_the_pivots_displacements():
+    rng = np.random.default_rng(4)
+    orders = [rng.permutation(20)[:6].tolist() for _ in range(30)]
+    postings = {"vec_id": range(30), "embedding": [[1.0]] * 30, "pivots": orders, "file": [0] * 30}
+    shard = _Shard(Pivots(np.zeros((20, 2)), 1.0, 0, 6), pa.table(postings))
+    places = np.array([[[*order, pivot].index(pivot) for pivot in range(20)] for order in orders])
+    found = shard.footrule(np.array(orders[0]), np.arange(30))
+    assert found.tolist() == np.abs(places - places[0]).sum(axis=1).tolist()
+
+
 def test_queries_of_every_length_are_answered(spark):
     rng = np.random.default_rng(2)
     rows = [stored(rng.normal(size=length)) for length in [6] * 700 + [9] * 600 + [3] * 30 + [1]]
