@@ -34,7 +34,7 @@ from chartlake.operators.joins import lookup_join
 from chartlake.sources.scratch import Keep, materialize, scratch
 
 FAN_OUT = 1024
-BUDGET_BYTES = 16 << 20
+BUDGET_BYTES = 8 << 20
 UNKNOWN_LANGUAGE = "und"
 
 # No phrase reaches across one of these characters.
