@@ -49,6 +49,7 @@ _HELP = {
     "pause": "seconds between any two requests in the cluster",
     "backoff": "seconds before the first retry; each further wait is twice as long",
     "retries": "how often a failed request is repeated",
+    "timeout": "seconds after which a request without a reply has failed (0: never)",
     "url_prefix": "what precedes a video id in a link",
     "name": "package and name of a query, such as reports.top_tags",
     "export": "folder with one <table>.parquet per table",

@@ -179,9 +179,10 @@ def refresh(
     pause: float = LookupPolicy.pause_seconds,
     backoff: float = LookupPolicy.backoff_seconds,
     retries: int = LookupPolicy.retries,
+    timeout: float = LookupPolicy.timeout_seconds,
 ) -> None:
     """Look up every queued tag, store its search interest and report the outcomes."""
-    policy = LookupPolicy(retries, backoff, pause)
+    policy = LookupPolicy(retries, backoff, pause, timeout_seconds=timeout)
     tables = TrendTables(spark, trends)
     report = refresh_trends(TagQueue(spark, queue), tables, _service(spark, service), day, policy)
     log.info("%s", report)
@@ -206,6 +207,7 @@ def nightly(
     pause: float = LookupPolicy.pause_seconds,
     backoff: float = LookupPolicy.backoff_seconds,
     retries: int = LookupPolicy.retries,
+    timeout: float = LookupPolicy.timeout_seconds,
 ) -> None:
     """Queue a day's tags, look them up and merge the series into the store."""
     keys = run_night(
@@ -214,7 +216,7 @@ def nightly(
         TrendTables(spark, trends),
         _service(spark, service),
         day,
-        LookupPolicy(retries, backoff, pause),
+        LookupPolicy(retries, backoff, pause, timeout_seconds=timeout),
     )
     log.info("the store holds %d series for %s", keys.count(), day)
 
@@ -231,6 +233,7 @@ def catch_up(
     pause: float = LookupPolicy.pause_seconds,
     backoff: float = LookupPolicy.backoff_seconds,
     retries: int = LookupPolicy.retries,
+    timeout: float = LookupPolicy.timeout_seconds,
 ) -> DataFrame:
     """Make up for missed nights and account for each. Fails if any night did, keeping its tags."""
     nights = catch_up_nights(
@@ -240,7 +243,7 @@ def catch_up(
         _service(spark, service),
         first,
         last,
-        LookupPolicy(retries, backoff, pause),
+        LookupPolicy(retries, backoff, pause, timeout_seconds=timeout),
     ).orderBy("as_of")
     if failed := [str(night.as_of) for night in nights.where("status = 'failed'").collect()]:
         nights.show(len(days_from(first, last)))

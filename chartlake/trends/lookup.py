@@ -33,8 +33,8 @@ ANSWERS = schemas.struct_of(
     error=schemas.STRING,
 )
 
-# A recording has no quota to respect.
-NO_WAITS = LookupPolicy(backoff_seconds=0, pause_seconds=0)
+# A recording has no quota to respect, and cannot hang.
+NO_WAITS = LookupPolicy(backoff_seconds=0, pause_seconds=0, timeout_seconds=0)
 
 _SUCCESS_STATUS = 200
 _THROTTLED_STATUS = 429
@@ -45,9 +45,9 @@ class InterestService:
     """Where search interest comes from.
 
     ``fetch`` runs on the executors, takes one :class:`Request` and returns its points or raises:
-    an ``OSError`` such as a time-out if no reply came, and anything else if the reply was an error.
-    ``attach`` may first join a ``context`` column to the requests, for a service that needs data
-    too large to ship with a task.
+    an ``OSError`` such as a time-out if no reply came, ``Throttled`` if it was told to slow down,
+    and anything else if the reply was an error. ``attach`` may first join a ``context`` column to
+    the requests, for a service that needs data too large to ship with a task.
     """
 
     fetch: Fetch

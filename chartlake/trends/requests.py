@@ -11,7 +11,9 @@ import sys
 import time
 from collections import defaultdict, deque
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, wait
 from dataclasses import dataclass, replace
+from threading import Thread
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -34,9 +36,12 @@ class LookupPolicy:
     tasks share that rate, so that one tag's waits do not hold up the others. Answers are saved
     about every ``save_every_seconds``, which is the most that a lost machine can cost.
 
-    When ``trip_after`` tags in a row do not get through, a lane stops and asks for a tag that is
-    known to work: the last one answered, or else ``probe_tag``. It does so up to ``probes`` times,
-    with waits that go on doubling, before it takes the service to be down.
+    When ``trip_after`` tags in a row fail, a lane stops and asks for a tag that is known to work:
+    the last one answered, or else ``probe_tag``. It does so up to ``probes`` times, with waits that
+    go on doubling, before it takes the service to be down.
+
+    A try without a reply after ``timeout_seconds`` has failed; 0 sets no limit. A wait that the
+    service asks for is kept up to ``longest_wait_seconds``, and a longer one ends the run.
     """
 
     retries: int = 5
@@ -47,6 +52,8 @@ class LookupPolicy:
     trip_after: int = 3
     probes: int = 4
     probe_tag: str = "news"
+    timeout_seconds: float = 60.0
+    longest_wait_seconds: float = 900.0
 
     @property
     def attempts(self) -> int:
@@ -80,6 +87,17 @@ class Outage(Exception):
     """The service is down for every tag. If the probes do not outlast that, the run fails."""
 
 
+class Throttled(Outage):
+    """The service wants fewer requests, whatever the tag, and none for ``retry_after`` seconds."""
+
+    def __init__(self, retry_after: float = 0.0):
+        super().__init__(retry_after)
+        self.retry_after = retry_after
+
+    def __str__(self) -> str:
+        return f"too many requests, retry after {self.retry_after:g} s"
+
+
 # Errors that mean that no reply came. Time-outs and lost connections are all kinds of OSError.
 _TRANSPORT_ERRORS = (OSError, Outage)
 
@@ -95,7 +113,8 @@ class Answer(NamedTuple):
 
 
 # Points are (ts, interest, is_partial) tuples, mappings with those keys, or an Arrow array of them.
-Fetch = Callable[[Request], Sequence[tuple | Mapping] | pa.Array | None]
+Points = Sequence[tuple | Mapping] | pa.Array | None
+Fetch = Callable[[Request], Points]
 
 
 def wait_for_turn(lane: int, lanes: int, pause: float) -> None:
@@ -110,43 +129,68 @@ def wait_for_turn(lane: int, lanes: int, pause: float) -> None:
         time.sleep(max((cycle * lanes + lane) * pause - now, 0.0))
 
 
-def ask(
-    fetch: Fetch,
-    policy: LookupPolicy,
-    lane: int,
-    tag: str,
-    timeframe: str,
-    context: pa.Scalar | None = None,
-) -> Answer:
-    """Try one tag until it is answered or its retries are used up. Nothing is raised."""
-    for attempt in range(1, policy.attempts + 1):
-        policy.back_off(attempt - 1)
+def fetch_within(seconds: float, fetch: Fetch, request: Request) -> Points:
+    """Raise ``TimeoutError`` if ``fetch`` takes longer, so that one hung call cannot block a lane.
+
+    Such a call cannot be ended from outside. Its thread is left behind and its reply is ignored.
+    """
+    if not seconds:
+        return fetch(request)
+    reply = Future()
+
+    def call() -> None:
+        try:
+            reply.set_result(fetch(request))
+        except BaseException as failure:
+            reply.set_exception(failure)
+
+    Thread(target=call, daemon=True).start()
+    if wait([reply], seconds).not_done:
+        raise TimeoutError(f"no reply within {seconds:g} s")
+    return reply.result()
+
+
+def ask(fetch: Fetch, policy: LookupPolicy, lane: int, request: Request) -> Answer:
+    """Make this try and further ones until the tag is answered or its retries are used up.
+
+    Nothing is raised. The tag is ``postponed`` if the service asks for too long a wait.
+    """
+    for failures in range(policy.attempts):
+        policy.back_off(failures)
         wait_for_turn(lane, policy.lanes, policy.pause_seconds)
         try:
-            points = _checked(fetch(Request(tag, timeframe, attempt, context)))
+            points = _checked(fetch_within(policy.timeout_seconds, fetch, request))
         except Unanswered:
             return Answer("unanswered")
         except Exception as failure:
             error = f"{type(failure).__name__}: {failure}"
             got_through = not isinstance(failure, _TRANSPORT_ERRORS)
+            if isinstance(failure, Throttled) and failure.retry_after > 0:
+                if failure.retry_after > policy.longest_wait_seconds:
+                    return Answer("postponed", error=error, got_through=False)
+                time.sleep(failure.retry_after)
         else:
-            return Answer("ok" if len(points) else "empty", attempt, points)
+            return Answer("ok" if len(points) else "empty", request.attempt, points)
+        request = replace(request, attempt=request.attempt + 1)
     return Answer("failed", error=error, got_through=got_through)
 
 
 class CircuitBreaker:
     """One lane's guard against spending its quota on a service that is down.
 
-    A tag that does not get through may be at fault itself or may have met an outage, and only a
-    request for another tag can tell. A service can also lack just one period, so each timeframe is
-    judged by itself; but the waits for a recovery are spent only once.
+    A tag that fails may be at fault itself or may have met an outage, and only a request for
+    another tag can tell. A service is down if that gets no reply, or if it refuses the very request
+    that it answered before, as it does when a key expires. It can also lack just one period, so
+    each timeframe is judged by itself; but the waits for a recovery are spent only once.
     """
 
     def __init__(self, fetch: Fetch, policy: LookupPolicy, lane: int):
         self.fetch, self.policy, self.lane = fetch, policy, lane
         self.probe_tag = policy.probe_tag
         self.probe_context: pa.Scalar | None = None
+        self.last_answered: dict[str, Request] = {}
         self.outage: str | None = None
+        self.shut_out = False
 
     def ask_about(self, timeframe: str, tags: Mapping[str, pa.Scalar | None]) -> dict[str, Answer]:
         """The answer for each tag and its context. Those that an outage hits are ``postponed``."""
@@ -156,11 +200,10 @@ class CircuitBreaker:
         waiting = deque(tags if not self.outage or self._probe(timeframe) else ())
         while waiting and not self.outage:
             tag = waiting.popleft()
-            answers[tag] = ask(self.fetch, self.policy, self.lane, tag, timeframe, tags[tag])
-            if answers[tag].attempt:
-                self.probe_tag, self.probe_context = tag, tags[tag]
-            suspects = [] if answers[tag].got_through else [*suspects, tag]
-            if suspects and (len(suspects) >= self.policy.trip_after or not waiting):
+            answer = answers[tag] = self._ask(Request(tag, timeframe, 1, tags[tag]), self.policy)
+            refused = answer.outcome == "failed" and timeframe in self.last_answered
+            suspects = [*suspects, tag] if refused or not answer.got_through else []
+            if suspects and (len(suspects) >= self.policy.trip_after or not waiting or self.outage):
                 if not self._probe(timeframe):
                     self._await_recovery(timeframe)
                     for victim in suspects if self.outage else set(suspects) - asked_again:
@@ -170,14 +213,31 @@ class CircuitBreaker:
                 suspects = []
         return dict.fromkeys(tags, Answer("postponed", error=self.outage)) | answers
 
+    def _ask(self, request: Request, policy: LookupPolicy) -> Answer:
+        answer = ask(self.fetch, policy, self.lane, request)
+        if answer.attempt:
+            self.probe_tag = request.tag
+            self.last_answered[request.timeframe] = replace(request, attempt=answer.attempt)
+        if answer.outcome == "postponed":
+            self.outage, self.shut_out = answer.error, True
+        return answer
+
     def _probe(self, timeframe: str) -> bool:
-        once = replace(self.policy, retries=0)
-        answer = ask(self.fetch, once, self.lane, self.probe_tag, timeframe, self.probe_context)
-        self.outage = None if answer.got_through else answer.error
-        return answer.got_through
+        if self.shut_out:
+            return False
+        proven = self.last_answered.get(timeframe)
+        request = proven or Request(self.probe_tag, timeframe, 1, self.probe_context)
+        answer = self._ask(request, replace(self.policy, retries=0))
+        # Once a service that has answered is down, a refusal does not show it to be back.
+        must_answer = proven or (self.outage and self.last_answered)
+        works = answer.got_through and not (must_answer and answer.outcome == "failed")
+        self.outage = None if works else answer.error
+        return works
 
     def _await_recovery(self, timeframe: str) -> None:
         for failed_probes in range(1, self.policy.probes):
+            if self.shut_out:
+                return
             self.policy.back_off(self.policy.retries + failed_probes)
             if self._probe(timeframe):
                 return
@@ -221,7 +281,7 @@ def replay(request: Request) -> pa.Array | None:
     return answer["points"].values
 
 
-def _checked(points: Sequence | pa.Array | None) -> pa.Array:
+def _checked(points: Points) -> pa.Array:
     if points is None or len(points) == 0:
         return _NO_POINTS
     points = pa.array(points, ARROW_POINTS.value_type)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
@@ -12,11 +14,12 @@ from chartlake.plans.refresh import RunFailed, TrendTables, refresh_trends, run_
 from chartlake.sources.queue import TagQueue
 from chartlake.trends import requests
 from chartlake.trends.lookup import NO_WAITS, InterestService, enrich_with_trends
-from chartlake.trends.requests import CircuitBreaker, LookupPolicy, Refused
+from chartlake.trends.requests import CircuitBreaker, LookupPolicy, Refused, Throttled
 from chartlake.trends.store import TrendStore
 from tests.builders import DAY, assert_rows, frame, jan, rows_of, snapshot, snapshots
 
 ONE_TRY = LookupPolicy(retries=0, backoff_seconds=0, pause_seconds=0)
+WEEK, WEEK_BEFORE = "2024-01-23T00 2024-01-29T23", "2024-01-22T00 2024-01-28T23"
 
 
 def service(times_out=lambda request: False, refuses=lambda request: False) -> InterestService:
@@ -42,10 +45,21 @@ def outcomes(times_out, tags: str, policy: LookupPolicy = ONE_TRY) -> tuple[list
         return times_out(request.tag, len(asked))
 
     breaker = CircuitBreaker(service(noted).fetch, policy, 0)
-    answers = breaker.ask_about("2024-01-23T00 2024-01-29T23", dict.fromkeys(tags))
+    answers = breaker.ask_about(WEEK, dict.fromkeys(tags))
     return [answers[tag].outcome for tag in tags], asked
 
 
+def raising(error: Exception, when):
+    """A ``times_out`` that raises another error in place of the time-out."""
+
+    def fault(*about) -> bool:
+        if when(*about):
+            raise error
+        return False
+
+    return fault
+
+
 @pytest.fixture
 def tables(spark, tmp_path) -> TrendTables:
     return TrendTables(spark, str(tmp_path / "trends"))
@@ -93,6 +107,72 @@ def test_a_tag_that_brings_the_service_down_is_given_up_on():
     assert outcomes(times_out, "ab") == (["ok", "failed"], [*"abaabaa"])
 
 
+def test_a_service_that_refuses_what_it_answered_before_is_down():
+    expired = raising(Refused("status 403"), lambda _, number: number > 2)
+    assert outcomes(expired, "abcdefgh") == (["ok"] * 2 + ["postponed"] * 6, [*"abcdebbbb"])
+
+
+def test_a_refusing_service_costs_the_next_period_one_probe():
+    asked = []
+    expired = service(refuses=lambda request: asked.append(request.tag) or len(asked) > 1)
+    breaker = CircuitBreaker(expired.fetch, ONE_TRY, 0)
+    breaker.ask_about(WEEK, dict.fromkeys("ab"))
+    later = breaker.ask_about(WEEK_BEFORE, dict.fromkeys("cdef"))
+    assert {answer.outcome for answer in later.values()} == {"postponed"} and asked == [*"abaaaaa"]
+
+
+def test_refused_tags_are_at_fault_while_an_answered_one_still_works():
+    picky = raising(Refused("status 400"), lambda tag, _: tag not in "dh")
+    found, asked = outcomes(picky, "abcdefgh")
+    assert found == (["failed"] * 3 + ["ok"]) * 2 and asked == [*"abcdefgdh"]
+
+
+def test_a_probe_repeats_the_try_that_was_answered():
+    recording = service(refuses=lambda request: request.tag != "a" or request.attempt < 3)
+    answers = CircuitBreaker(recording.fetch, NO_WAITS, 0).ask_about(WEEK, dict.fromkeys("abcd"))
+    assert [answer[:2] for answer in answers.values()] == [("ok", 3)] + [("failed", None)] * 3
+
+
+def test_throttling_blames_no_tag():
+    found, asked = outcomes(raising(Throttled(), lambda *_: True), "abcdefgh")
+    assert found == ["postponed"] * 8 and asked == [*"abc"] + ["news"] * 4
+
+
+def test_a_short_wait_that_the_service_asks_for_is_kept(monkeypatch):
+    waits = []
+    monkeypatch.setattr(requests.time, "sleep", waits.append)
+    busy = raising(Throttled(90), lambda _, number: number == 2)
+    assert outcomes(busy, "abc", NO_WAITS) == (["ok"] * 3, [*"abbc"]) and waits == [90]
+
+
+@pytest.mark.parametrize("last", [2, 3, 5, 6])
+def test_a_spent_quota_ends_the_lane_without_another_request(last):
+    asked = []
+
+    def times_out(request) -> bool:
+        asked.append(request.tag)
+        if len(asked) == last:
+            raise Throttled(86_400)
+        return len(asked) > 1
+
+    breaker = CircuitBreaker(service(times_out).fetch, ONE_TRY, 0)
+    weeks = [breaker.ask_about(week, dict.fromkeys("abcde")) for week in (WEEK, WEEK_BEFORE)]
+    assert [a.outcome for week in weeks for a in week.values()] == ["ok"] + ["postponed"] * 9
+    assert len(asked) == last and "retry after 86400 s" in breaker.outage
+
+
+def test_a_hung_request_times_out_and_holds_up_no_other(spark):
+    hanging = service(lambda request: request.tag == "hung" and time.sleep(600))
+    rows = [(DAY, "hung"), (DAY, "refused"), (DAY, "x")]
+    tags = frame(spark, "partition_dt date, tag string", rows)
+    answers = enrich_with_trends(tags, hanging, replace(ONE_TRY, timeout_seconds=2))
+    assert rows_of(answers, "tag", "outcome", "error") == [
+        ("hung", "failed", "TimeoutError: no reply within 2 s"),
+        ("refused", "failed", "Refused: status 400"),
+        ("x", "ok", None),
+    ]
+
+
 def test_time_outs_on_every_tag_are_an_outage_and_on_one_tag_are_not(spark):
     tags = frame(spark, "partition_dt date, tag string", [(DAY, "slow"), (DAY, "music")])
     answers = enrich_with_trends(tags, service(lambda request: request.tag == "slow"), NO_WAITS)
@@ -125,7 +205,8 @@ def test_a_run_without_any_answer_fails_and_a_later_one_makes_up_for_it(
     assert not queue.pending_folders()
 
 
-def test_the_answers_before_an_outage_are_kept(queue, tables, tmp_path):
+@pytest.mark.parametrize("fault", ["times_out", "refuses"])
+def test_the_answers_before_an_outage_are_kept(queue, tables, tmp_path, fault):
     log = tmp_path / "requests"
 
     def after_three(request) -> bool:
@@ -136,7 +217,7 @@ def test_the_answers_before_an_outage_are_kept(queue, tables, tmp_path):
     paced = LookupPolicy(0, 0, pause_seconds=0.01, lanes=1, save_every_seconds=0.06)
     fill(queue, a=(DAY, *"abcdefghijkl"))
     with pytest.raises(RunFailed) as failure:
-        refresh_trends(queue, tables, service(after_three), DAY, paced)
+        refresh_trends(queue, tables, service(**{fault: after_three}), DAY, paced)
     assert +failure.value.report.counts == dict(tags=12, ok=3, postponed=9)
     report = refresh_trends(queue, tables, service(), DAY, NO_WAITS)
     assert (report.counts["known"], report.counts["ok"]) == (3, 9)

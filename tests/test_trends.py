@@ -198,7 +198,8 @@ def test_without_a_pause_every_core_asks(spark, tmp_path):
 def test_waits_between_retries_double(monkeypatch):
     waits = []
     monkeypatch.setattr(requests.time, "sleep", waits.append)
-    outcome = requests.ask(lambda _: 1 / 0, LookupPolicy(pause_seconds=0), 0, "tag", "week")
+    request = requests.Request("tag", "week", 1)
+    outcome = requests.ask(lambda _: 1 / 0, LookupPolicy(pause_seconds=0), 0, request)
     assert outcome[0] == "failed" and waits == [1, 2, 4, 8, 16]
 
 
