@@ -81,16 +81,8 @@ def collapse_runs(docs: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
     """
 
     def collapse(batch: pa.RecordBatch) -> list:
-        data, text_bounds = as_lines(batch["text"])
-        words, word_ends = spell_words(data)
-        bounds = np.searchsorted(word_ends, text_bounds)
-        codes = words.dictionary_encode().indices.to_numpy()
-        starts, periods, ends = find_runs(codes, bounds, rule)
-
-        covering = np.zeros(len(words) + 1, np.int64)
-        np.add.at(covering, starts + periods, 1)
-        np.add.at(covering, ends, -1)
-        kept = np.cumsum(covering[:-1]) == 0
+        words, _, bounds, (starts, periods, ends) = _search(*as_lines(batch["text"]), rule)
+        kept = _outside(starts + periods, ends, len(words))
         collapsed = join_spelled(words.filter(kept), arrays.bounds_of(kept)[bounds])
 
         listed = np.searchsorted(starts, bounds)
@@ -103,6 +95,24 @@ def collapse_runs(docs: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
     return found.withColumn("collapsed", F.col("collapsed").cast("string"))
 
 
+def strip_loops(docs: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
+    """``docs`` without the words that :func:`collapse_runs` drops, but in their own layout.
+
+    A word goes with the white space before it. Every other byte stays, so a text without a run is
+    unchanged, and a null one stays null. All rows and other columns stay, and none is shuffled.
+    """
+
+    def strip(batch: pa.RecordBatch) -> pa.Array:
+        data, text_bounds = as_lines(batch[0].fill_null(b""))
+        _, word_ends, _, (starts, periods, ends) = _search(data, text_bounds, rule)
+        kept = _outside(word_ends[starts + periods - 1], word_ends[ends - 1], len(data))
+        kept[text_bounds[1:] - 1] = False
+        return arrays.binary_column(data[kept], arrays.bounds_of(kept)[text_bounds])
+
+    stripped = tasks.map_column(docs.sparkSession, strip, "binary", F.col("text").cast("binary"))
+    return docs.withColumn("text", F.when(F.col("text").isNotNull(), stripped.cast("string")))
+
+
 def most_repeated(runs: Column | str = "runs") -> Column:
     """The first of the runs that hold their period most often, compared exactly; null if none."""
 
@@ -145,6 +155,24 @@ def find_runs(codes: np.ndarray, bounds: np.ndarray, rule: RunRule) -> Runs:
     return runs
 
 
+def _search(
+    data: np.ndarray, text_bounds: np.ndarray, rule: RunRule
+) -> tuple[pa.Array, np.ndarray, np.ndarray, Runs]:
+    """The words of some lines, the byte after each, the bounds of each line's, and their runs."""
+    words, word_ends = spell_words(data)
+    bounds = np.searchsorted(word_ends, text_bounds)
+    codes = words.dictionary_encode().indices.to_numpy()
+    return words, word_ends, bounds, find_runs(codes, bounds, rule)
+
+
+def _outside(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Whether each position below ``size`` lies in none of some ranges, which may overlap."""
+    covering = np.zeros(size + 1, np.int32)
+    np.add.at(covering, starts, 1)
+    np.add.at(covering, ends, -1)
+    return np.cumsum(covering[:-1], dtype=np.int32) == 0
+
+
 def _gaps_to_next(codes: np.ndarray) -> np.ndarray:
     """How far on each word comes again; the number of words if it never does."""
     pairs = np.sort(codes.astype(np.int64) << 32 | np.arange(len(codes)))

@@ -71,6 +71,26 @@ def map_partitions(
     return rows.mapInArrow(run, schema)
 
 
+def map_column(
+    spark: SparkSession,
+    work: Callable[[pa.RecordBatch], Sequence],
+    result_type: str,
+    *arguments: Column | str,
+) -> Column:
+    """A column that ``work`` computes from batches of the arguments, cut by the bytes of the first.
+
+    The rows' other columns never leave the JVM.
+    """
+    types = _output_types(spark, f"result {result_type}")
+
+    def run(*columns: pa.Array) -> pa.Array:
+        batch = pa.record_batch(list(columns), [str(place) for place in range(len(columns))])
+        parts = [_table([work(part)], types) for part in _cut(batch, "0", BATCH_BYTES)]
+        return pa.concat_tables([types.empty_table(), *parts])["result"].combine_chunks()
+
+    return F.arrow_udf(run, result_type)(*arguments)
+
+
 def map_groups(
     rows: DataFrame,
     keys: Sequence[str],

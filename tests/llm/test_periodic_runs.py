@@ -9,7 +9,13 @@ import pytest
 from chartlake.llm import periodic_runs
 from chartlake.llm.arrays import bounds_of
 from chartlake.llm.convolution import occurrences, squared_differences
-from chartlake.llm.periodic_runs import RunRule, collapse_runs, find_runs, most_repeated
+from chartlake.llm.periodic_runs import (
+    RunRule,
+    collapse_runs,
+    find_runs,
+    most_repeated,
+    strip_loops,
+)
 from tests.builders import frame
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
@@ -32,6 +38,13 @@ def plain_collapse(words: list[str], runs: list[tuple[int, int, int]]) -> str:
     return " ".join(word for at, word in enumerate(words) if at not in dropped)
 
 
+def plain_strip(text: str | None) -> str | None:
+    runs = plain_runs(words_of(text))
+    dropped = {at for start, length, period in runs for at in range(start + period, start + length)}
+    spaced = re.findall(r"\s*\S+|\s+", text or "", re.ASCII)
+    return text and "".join(word for at, word in enumerate(spaced) if at not in dropped)
+
+
 def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
@@ -112,6 +125,18 @@ def test_odd_texts_are_collapsed_like_any_other(spark):
     ]
 
 
+def test_stripping_keeps_the_layout_and_the_other_columns(spark):
+    rng = random.Random(8)
+    texts = ["Title\n\n" + "Buy  now\n" * 12 + "\tThe end. ", *ODD_TEXTS]
+    for _ in range(150):
+        words = nested_loops(rng) + nested_loops(rng)
+        texts.append("".join("aé🙂"[n] + rng.choice([" ", "\n", "\t ", "\r\n"]) for n in words))
+    stripped = strip_loops(documents(spark, texts))
+    expected = documents(spark, map(plain_strip, texts))
+    assert sorted(stripped.collect()) == sorted(expected.collect())
+    assert by_id(stripped, "text")[0] == "Title\n\nBuy  now\n\tThe end. "
+
+
 def test_a_very_long_text_is_searched_to_its_end_for_any_period(spark):
     lead, unit = prose(5, 100_000), f"again {prose(6, 29_999)}"
     [found] = collapse_runs(documents(spark, [f"{lead} end {unit} {unit} {unit}"])).collect()
@@ -122,6 +147,8 @@ def test_repeated_rows_rows_without_an_id_and_no_rows(spark):
     docs = frame(spark, "doc_id long, text string", [(1, "a " * 30)] * 2 + [(None, "a " * 30)])
     assert collapse_runs(docs).collect() == [(1, 30, [(0, 30, 1)], "a")] * 2
     assert collapse_runs(docs.limit(0)).count() == 0
+    assert strip_loops(docs).collect() == [(1, "a "), (1, "a "), (None, "a ")]
+    assert strip_loops(docs.limit(0)).collect() == []
 
 
 def test_the_first_of_the_most_repeated_runs_is_picked(spark):
