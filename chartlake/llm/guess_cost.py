@@ -1,7 +1,8 @@
 """How many guesses a password takes, in bits, for an attacker who knows how people make them.
 
 The value is cut into words, dates, repeats, keyboard walks and brute-force spans so that their
-costs add up to the least (Wheeler, "zxcvbn: Low-Budget Password Strength Estimation", 2016).
+costs add up to the least (Wheeler, "zxcvbn: Low-Budget Password Strength Estimation", 2016). Any
+part of a walk or repeat may be a segment, since a word often runs into one: ``summer|tyuiop``.
 """
 
 from __future__ import annotations
@@ -10,14 +11,17 @@ import math
 import re
 import string
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
-from itertools import chain, groupby, pairwise
+from collections.abc import Callable, Iterator, Mapping
+from itertools import accumulate, chain, groupby, pairwise
 from typing import NamedTuple
 
 # What it costs to guess that a segment begins, and of which pattern it is.
 SEGMENT_BITS = 2.0
 # The lengths of a word. The repeated unit of a repeat is no longer either.
 SHORTEST_WORD, LONGEST_WORD = 3, 16
+SHORTEST_WALK = 3
+# What it costs to guess that a walk goes on, that it turns, and that shift is pressed or let go.
+STEP_BITS, TURN_BITS, SHIFT_BITS = 0.5, 1.5, 2.0
 
 # Words that are far more common as passwords than in prose, the commonest first.
 COMMON_PASSWORDS = """password admin welcome letmein iloveyou monkey dragon login master princess
@@ -52,7 +56,11 @@ _DATE_FORMS = {re.compile(f"(?=({_YEAR}))", re.ASCII): 150} | {
     for year, years in ((_YEAR, 150), (r"\d\d", 100))
     for first, second, third in ((_DAY, _MONTH, year), (_MONTH, _DAY, year), (year, _MONTH, _DAY))
 }
-_REPEATS = [re.compile(rf"(.{{{size}}})\1+", re.DOTALL) for size in range(1, LONGEST_WORD + 1)]
+# For each size of a unit, at least so many characters in a row that all recur one unit later.
+_REPEATS = [
+    re.compile(rf"(?:(.)(?=.{{{size - 1}}}\1)){{{size},}}+", re.DOTALL)
+    for size in range(1, LONGEST_WORD + 1)
+]
 # The kinds of characters that brute force must try, and how many each has.
 _ALPHABETS = {"[0-9]": 10, "[a-z]": 26, "[A-Z]": 26, "[^0-9a-zA-Z]": 33}
 
@@ -64,22 +72,46 @@ class Segment(NamedTuple):
     bits: float
 
 
+class Stretch(NamedTuple):
+    """A range in which every part of ``shortest`` characters or more follows a pattern.
+
+    A part costs ``opening(its start) + closing(its end)``. So one start is the best for all ends
+    until a later one beats it, and the parts need not be listed.
+    """
+
+    start: int
+    end: int
+    pattern: str
+    shortest: int
+    opening: Callable[[int], float]
+    closing: Callable[[int], float]
+
+    def best_parts(self, least: list[float]) -> Iterator[Segment]:
+        """The best part for each end in turn, given the ``least`` costs of the shorter prefixes."""
+        start, lowest = self.start, math.inf
+        for end in range(self.start + self.shortest, self.end + 1):
+            latest = end - self.shortest
+            if (cost := least[latest] + self.opening(latest)) < lowest:
+                start, lowest = latest, cost
+            yield Segment(start, end, self.pattern, self.opening(start) + self.closing(end))
+
+
 def cheapest_segments(value: str, word_bits: Mapping[str, float]) -> list[Segment]:
     """The segments that cover ``value`` at the least cost, in time linear in its length.
 
     ``word_bits`` prices those of the value's :func:`possible_words` that are words.
     """
-    ending = defaultdict(list)
-    for segment in patterned_segments(value, word_bits):
-        ending[segment.end].append(segment)
-    per_character = character_bits(value)
-    least, last, forced_from = [0.0], [None], 0
+    # Each source offers one segment for every end from its first on, until it runs out.
+    first_ending = defaultdict(list)
+    for segment in chain(_words(value, word_bits), _dates(value)):
+        first_ending[segment.end].append(iter([segment]))
+    least, last, sources = [0.0], [None], []
+    for stretch in chain(_repeats(value), _walks(value), [_brute_force(value)]):
+        first_ending[stretch.start + stretch.shortest].append(stretch.best_parts(least))
     for end in range(1, len(value) + 1):
-        # The best start of a brute-force span stays the best until a later one beats it.
-        if least[end - 1] < least[forced_from] + (end - 1 - forced_from) * per_character:
-            forced_from = end - 1
-        forced = Segment(forced_from, end, "brute_force", (end - forced_from) * per_character)
-        best = min([*ending.pop(end, ()), forced], key=lambda s: least[s.start] + s.bits)
+        sources = [*first_ending.pop(end, ()), *sources]
+        offers = {source: offer for source in sources if (offer := next(source, None))}
+        best, sources = min(offers.values(), key=lambda s: least[s.start] + s.bits), list(offers)
         least.append(least[best.start] + best.bits + SEGMENT_BITS)
         last.append(best)
     chosen = [last[-1]]
@@ -106,11 +138,6 @@ def possible_words(value: str) -> Iterator[tuple[int, str]]:
                     yield start, reading[start:end]
 
 
-def patterned_segments(value: str, word_bits: Mapping[str, float]) -> Iterator[Segment]:
-    """Every stretch of ``value`` that follows a pattern. They may overlap."""
-    return chain(_words(value, word_bits), _dates(value), _repeats(value), _walks(value))
-
-
 def _words(value: str, word_bits: Mapping[str, float]) -> Iterator[Segment]:
     for start, word in possible_words(value):
         for pattern, prices in (("common", _COMMON_BITS), ("word", word_bits)):
@@ -128,25 +155,55 @@ def _dates(value: str) -> Iterator[Segment]:
             yield Segment(*found.span(1), "date", math.log2(dates) + separator_bits)
 
 
-def _repeats(value: str) -> Iterator[Segment]:
-    """The copies that follow a unit cost only their size and number; the unit is priced apart."""
-    for repeat in _REPEATS[: len(value) // 2]:
+def _brute_force(value: str) -> Stretch:
+    bits = character_bits(value)
+    return Stretch(0, len(value), "brute_force", 1, lambda at: -at * bits, lambda at: at * bits)
+
+
+def _repeats(value: str) -> Iterator[Stretch]:
+    for size, repeat in enumerate(_REPEATS[: len(value) // 2], 1):
         for found in repeat.finditer(value):
-            yield Segment(found.end(1), found.end(), "repeat", math.log2(len(found[0])))
+            unit = found[0][:size]
+            # A unit that is itself a repeat offers nothing that its own unit does not.
+            if unit not in (unit * 2)[1:-1]:
+                yield _repeat(found.start(), found.end() + size, size)
+
+
+def _repeat(start: int, end: int, size: int) -> Stretch:
+    """The copies after a unit cost only how far they reach; the unit is priced apart."""
+    return Stretch(start + size, end, "repeat", size, lambda _: 0, lambda at: math.log2(at - start))
 
 
-def _walks(value: str) -> Iterator[Segment]:
-    """Three or more touching keys cost a first key, a length, and a place and way for each turn."""
+def _walks(value: str) -> Iterator[Stretch]:
     places = (_KEY_PLACES.get(key) for key in value)
     steps = (a and b and (b[0] - a[0], b[1] - a[1]) for a, b in pairwise(places))
     start = 0
     for touching, run in groupby(steps, _KEY_STEPS.__contains__):
-        legs = [len(list(leg)) for _, leg in groupby(run)]
-        end = start + sum(legs) + 1
-        if touching and end - start >= 3:
-            route = math.log2(len(_SHIFTED)) + len(legs) * math.log2(len(_KEY_STEPS) * sum(legs))
-            yield Segment(start, end, "keyboard", route + _shift_bits(value[start:end]))
-        start = end - 1
+        route = list(run)
+        if touching and len(route) + 1 >= SHORTEST_WALK:
+            yield _walk(value, start, route)
+        start += len(route)
+
+
+def _walk(value: str, start: int, route: list[tuple[int, int]]) -> Stretch:
+    """Touching keys cost a first key and direction, and then each step, turn and use of shift."""
+    end, direction = start + len(route) + 1, math.log2(len(_KEY_STEPS))
+    shifted = [key in _SHIFTED for key in value[start:end]]
+    step_bits = (
+        STEP_BITS + (step != before) * (TURN_BITS + direction) + (was != now) * SHIFT_BITS
+        for (before, step), (was, now) in zip(pairwise([route[0], *route]), pairwise(shifted))
+    )
+    up_to_key = [0.0, *accumulate(step_bits)]
+
+    def opening(at: int) -> float:
+        first, second = shifted[at - start : at - start + 2]
+        two_keys = math.log2(len(_SHIFTED)) + direction + STEP_BITS
+        return two_keys + (first + (first != second)) * SHIFT_BITS - up_to_key[at - start + 1]
+
+    def closing(at: int) -> float:
+        return up_to_key[at - start - 1]
+
+    return Stretch(start, end, "keyboard", SHORTEST_WALK, opening, closing)
 
 
 def _shift_bits(typed: str) -> float:

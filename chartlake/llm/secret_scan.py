@@ -9,7 +9,9 @@ grows with the corpus, so none is broadcast.
 
 from __future__ import annotations
 
+import hashlib
 import re
+from collections.abc import Collection, Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,7 @@ SHAPES = {
     "hex": ("[0-9a-f]{32,}", 0, 32),
 }
 KINDS = [*SHAPES, "strong", "weak"]
+STRONG_BITS = 40.0
 
 _PASSWORD = "pass(?:word|wd|phrase|code)|pwd"
 _NAME = rf"{_PASSWORD}|secret|token|credentials?|(?:api|access|private|secret)[_-]?key|(?:\b|_)pass"
@@ -60,7 +63,7 @@ _PIECE_CHARACTERS = 256
 _PIECES_BYTES = 1 << 15
 
 
-def find_secrets(docs: DataFrame, strong_bits: float = 40.0) -> DataFrame:
+def find_secrets(docs: DataFrame, strong_bits: float = STRONG_BITS) -> DataFrame:
     """``doc_id`` and the ``findings`` of every document, by start and then in the order of KINDS.
 
     A finding has the value's ``start`` and exclusive ``end`` in code points, and a ``kind``.
@@ -73,8 +76,39 @@ def find_secrets(docs: DataFrame, strong_bits: float = 40.0) -> DataFrame:
     row with an id gives one row, a repeated one each time; no rows give no rows, and other columns
     are ignored.
     """
-    texts = tasks.texts_of(docs)
-    schema = f"doc_id long, shaped {_FINDINGS}, values array<struct<{_PLACE}, value: string>>"
+    return _findings(docs, strong_bits).drop("text_digest")
+
+
+def redact_secrets(
+    docs: DataFrame, mask: str = "[REDACTED]", kinds: Collection[str] = tuple(KINDS)
+) -> DataFrame:
+    """``docs`` with ``mask`` in place of what :func:`find_secrets` finds of these ``kinds``.
+
+    Findings that overlap or touch get one mask. Every row with an id stays, with its other columns,
+    and so does every other character; a null text stays null. Only the few rows with a word such as
+    "password" are joined to the findings, and the others are not shuffled.
+    """
+
+    def redact(batch: pa.RecordBatch) -> list[str | None]:
+        rows = zip(*(column.to_pylist() for column in batch.columns))
+        return [text and _masked(text, findings or (), mask, kinds) for text, findings in rows]
+
+    found = _findings(docs, STRONG_BITS).where(F.size("findings") > 0).groupBy("text_digest")
+    found = materialize(found.agg(F.first("findings").alias("findings"))).hint("merge")
+    rows = docs.where(F.col("doc_id").isNotNull())
+    has_cue = F.col("text").rlike(_CUES).eqNullSafe(True)
+    digest = F.unhex(F.sha2("text", 256)).alias("text_digest")
+    cued = rows.where(has_cue).select(F.struct("*").alias("row"), digest)
+    text = tasks.map_column(docs.sparkSession, redact, "string", "row.text", "findings")
+    joined = lookup_join(cued, found, "text_digest", "left")
+    redacted = joined.select(F.inline(F.array(F.col("row").withField("text", text))))
+    return rows.where(~has_cue).union(redacted)
+
+
+def _findings(docs: DataFrame, strong_bits: float) -> DataFrame:
+    """:func:`find_secrets`, with the ``text_digest`` of each text that may hold a secret."""
+    texts, in_context = tasks.texts_of(docs), f"array<struct<{_PLACE}, value: string>>"
+    schema = f"doc_id long, text_digest binary, shaped {_FINDINGS}, values {in_context}"
     with tasks.steps(docs.sparkSession) as keep:
         scanned = tasks.map_batches(texts, _scan, schema, "text")
         scanned = keep(scanned.withColumn("row", F.monotonically_increasing_id()))
@@ -88,7 +122,8 @@ def find_secrets(docs: DataFrame, strong_bits: float = 40.0) -> DataFrame:
         priced = priced.groupBy("row").agg(F.collect_list(finding).alias("priced"))
         both = F.concat("shaped", F.coalesce("priced", F.array().cast(_FINDINGS)))
         found = scanned.join(priced.hint("merge"), "row", "left")
-        return materialize(found.select("doc_id", _in_order(both).alias("findings")))
+        findings = _in_order(both).alias("findings")
+        return materialize(found.select("doc_id", "text_digest", findings))
 
 
 def judge_values(values: DataFrame, word_counts: DataFrame, strong_bits: float) -> DataFrame:
@@ -134,8 +169,9 @@ def _cued(texts: pa.Array) -> dict[int, str]:
 
 
 def _scan(batch: pa.RecordBatch) -> list:
-    shaped, values = [[]] * len(batch), [[]] * len(batch)
+    digests, shaped, values = [None] * len(batch), [[]] * len(batch), [[]] * len(batch)
     for row, text in _cued(batch["text"]).items():
+        digests[row] = hashlib.sha256(batch["text"][row].as_buffer()).digest()
         shaped[row] = [
             (*found.span(group), kind, None, None)
             for kind, (pattern, group, shortest) in SHAPES.items()
@@ -143,7 +179,17 @@ def _scan(batch: pa.RecordBatch) -> list:
             if len(found[group]) >= shortest
         ]
         values[row] = [(*m.span(m.lastindex), m[m.lastindex]) for m in _CONTEXT.finditer(text)]
-    return [batch["doc_id"], shaped, values]
+    return [batch["doc_id"], digests, shaped, values]
+
+
+def _masked(text: str, findings: Iterable[dict], mask: str, kinds: Collection[str]) -> str:
+    kept, reached = [], 0
+    for finding in findings:
+        if finding["kind"] in kinds:
+            if finding["start"] > reached or not kept:
+                kept.append(text[reached : finding["start"]])
+            reached = max(reached, finding["end"])
+    return mask.join([*kept, text[reached:]])
 
 
 def _count_words(texts: DataFrame) -> DataFrame:
