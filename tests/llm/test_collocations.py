@@ -3,15 +3,17 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 
+import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from chartlake.llm import collocations, queries, suffix_trees
 from chartlake.llm.collocations import mine_collocations, nested_phrases, score_phrases
+from chartlake.llm.plain_sql import PHRASE_COLLOCATIONS_SQL
 from chartlake.llm.suffix_trees import count_phrases, first_fit_decreasing
 from tests.builders import assert_rows, frame, rows_of
-from tests.comparing import data_dir
+from tests.comparing import assert_same_table, data_dir
 from tests.llm.corpus import odd_corpus, prose, with_clashes
 
 COUNTS = "lang string, phrase string, n_words int, count long"
@@ -57,6 +59,17 @@ def test_the_sample_corpus_gives_what_plain_counting_does(spark):
     assert_rows(found, expected)
 
 
+def test_the_query_returns_what_its_sql_states(spark, tmp_path):
+    tied = "Zz top. É é; 🙂 x\x0bｚ y! no no no no no, New\tYork  City? new york"
+    rows = [(lang, text) for text in [*odd_corpus(), *[tied] * 30] for lang in ("en", "und", None)]
+    corpus(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    connection = duckdb.connect()
+    connection.read_parquet(f"{tmp_path}/documents.parquet/*.parquet").create_view("documents")
+    expected = connection.sql(PHRASE_COLLOCATIONS_SQL).to_arrow_table()
+    assert expected.num_rows > 100
+    assert_same_table(queries.phrase_collocations(spark, str(tmp_path)).toArrow(), expected)
+
+
 def test_odd_rows_and_ties_are_ranked_alike_in_several_heats(spark, monkeypatch):
     monkeypatch.setattr(collocations, "_RANKING_FAN_IN", 8)
     tied = "Zz top. É é; 🙂 x\x0bｚ y! no no no no no, New\tYork  City? new york"
