@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartlake import schemas
 from chartlake.functions.tags import TAG_SEPARATOR
+from chartlake.functions.trend_keys import trend_row_key
 from chartlake.functions.values import WATCH_URL
 from chartlake.lake import ingest, migrate, upkeep
 from chartlake.lake.latest import LatestVideoState
@@ -39,6 +40,7 @@ from chartlake.streaming.stays import ChartStays
 from chartlake.trends import archive, wide
 from chartlake.trends.lookup import InterestService, recorded_service
 from chartlake.trends.requests import LookupPolicy
+from chartlake.trends.rows import unpack_trend_rows
 from chartlake.trends.store import rekey_store
 
 log = logging.getLogger(__name__)
@@ -264,6 +266,18 @@ def rekey(spark: SparkSession, trends: str, output: str) -> None:
     log.info("the new store has %d keys", rekey_store(old.rows(), old.table.path, new).count())
 
 
+@job
+def get_series(
+    spark: SparkSession, trends: str, tags: str, first: date, last: date, output: str = ""
+) -> DataFrame | None:
+    """Fetch by key the hourly series stored for some tags on some days, and write or show them."""
+    asked = [(day, tag) for day in days_from(first, last) for tag in tags.split(TAG_SEPARATOR)]
+    pairs = spark.createDataFrame(asked, "day date, tag string")
+    keys = pairs.select(trend_row_key("day", "tag").alias("row_key"))
+    series = unpack_trend_rows(TrendTables(spark, trends).store.get(keys))
+    return series.write.parquet(output) if output else series.orderBy("as_of", "tag", "hour")
+
+
 @job
 def export_wide(spark: SparkSession, trends: str, tags: str, output: str) -> DataFrame:
     """Write some tags' stored series side by side, a row per day and hour."""

@@ -8,6 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartlake.operators.joins import lookup_join
 from chartlake.schemas import STRING, TREND_PUTS, extended
 from chartlake.sources.files import require_apart
 from chartlake.sources.tables import Partition, Table
@@ -24,7 +25,7 @@ KEYS_PER_PART = 16_384
 class TrendStore:
     """One row per key, changed cell by cell.
 
-    A write reads and rewrites only the parts that hold its keys, and keeps each at about
+    A read or write by key opens only the parts that hold its keys, and a write keeps each at about
     ``keys_per_part``. So n keys cost at most n parts, however large their day has become.
     """
 
@@ -42,6 +43,20 @@ class TrendStore:
         """The rows of some key days, as the store's writer reads them."""
         return self.table.read_partitions(self._parts_of(days)).drop("part")
 
+    def get(self, keys: DataFrame) -> DataFrame:
+        """The rows of the ``row_key`` values in ``keys``. A missing or null key gives no row.
+
+        Parts are ranges of hashes, so a filter on :meth:`rows` would open every file of the keys'
+        days. Here the keys name their parts. ``keys`` may be of any size, and is read twice.
+        """
+        wanted, held = keys.select("row_key").dropna().distinct(), self.table.partitions()
+        placed = KeyRanges.of_parts(held).assign(wanted.withColumn("key_day", store_day()))
+        named = set(self.table.partitions_of(placed))
+        days = set(map(day_of_part, named))
+        parts = [p for p in held if p in named or (not is_range(p) and day_of_part(p) in days)]
+        stored = self.table.read(parts, missing_ok=True).drop("part")
+        return lookup_join(stored, wanted, "row_key", "left_semi")
+
     def upsert(self, puts: DataFrame) -> None:
         """Apply puts: a newer cell replaces the same cell and the other cells stay.
 

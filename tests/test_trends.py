@@ -11,7 +11,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from chartlake import schemas
+from chartlake import jobs, schemas
 from chartlake.plans.refresh import (
     TrendTables,
     refresh_trends,
@@ -309,6 +309,24 @@ def test_the_bytes_rewritten_for_some_keys_do_not_grow_with_the_day(spark, tmp_p
     assert sizes[51_200] < 1.3 * sizes[6_400]
 
 
+def test_a_read_by_key_opens_only_the_parts_of_its_keys(spark, tmp_path):
+    store = TrendStore(spark, f"{tmp_path}/store", keys_per_part=20)
+    present = [f"{DAY}_music{n}" for n in (3, 77)]
+    keys = frame(spark, "row_key string", [(key,) for key in [*present * 2, "no day", "x", None]])
+    assert store.get(keys).isEmpty()
+    store.upsert(many_puts(spark, 640))
+    store.upsert(puts(spark, put(1, "no day", "2024-01-30", {})))
+    found = store.get(keys)
+    assert rows_of(found, "row_key") == [(key,) for key in [*present, "no day"]]
+    assert len(found.inputFiles()) <= 3 < 32 < len(store.rows().inputFiles())
+
+
+def test_series_are_fetched_by_their_raw_tags(spark, tables, tmp_path):
+    tables.store.upsert(puts(spark, put(1, f"{DAY}_hip_hop", "2024-01-30", {LAST_HOUR: "7"})))
+    series = jobs.get_series(spark, f"{tmp_path}/trends", "Hip Hop;absent", jan(28), DAY)
+    assert_rows(series, [(DAY, "hip_hop", utc("2024-01-29 23:00"), 7)])
+
+
 def test_parts_split_as_they_grow_and_every_key_stays_in_one(spark, tmp_path, stopping):
     store = TrendStore(spark, str(tmp_path), keys_per_part=4)
     for put_id, n_keys in enumerate([3, 9, 60]):
@@ -337,6 +355,7 @@ def test_a_day_in_numbered_quarters_is_divided_anew_when_it_is_written(spark, tm
     store = TrendStore(spark, str(tmp_path))
     quarter = F.concat_ws("_", "key_day", F.pmod(F.xxhash64("row_key"), F.lit(4)))
     store.table.replace(rows.as_stored(many_puts(spark, 40)).withColumn("part", quarter))
+    assert store.get(many_puts(spark, 3)).count() == 3
     store.upsert(many_puts(spark, 1, put_id=2))
     assert store.table.partitions() == [f"{DAY}_h"]
     assert len(cells(store.rows())) == 41 and store.rows().count() == 40
