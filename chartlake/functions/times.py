@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -78,3 +80,15 @@ def whole_seconds_between(start: Column | str, end: Column | str) -> Column:
     """``end - start`` in seconds, rounded down."""
     micros = F.unix_micros(end) - F.unix_micros(start)
     return F.call_function("div", micros - F.pmod(micros, F.lit(1_000_000)), F.lit(1_000_000))
+
+
+def in_hours(instant: str, hours: Collection[int]) -> Column:
+    """Whether an instant lies in one of some hour buckets, as ranges that let a scan skip files."""
+    hours = sorted(set(hours))
+    if not hours:
+        return F.lit(False)
+    if hours[-1] - hours[0] >= len(hours):
+        half = len(hours) // 2
+        return in_hours(instant, hours[:half]) | in_hours(instant, hours[half:])
+    start, end = (F.timestamp_seconds(F.lit(h * HOUR_SECONDS)) for h in (hours[0], hours[-1] + 1))
+    return (F.col(instant) >= start) & (F.col(instant) < end)

@@ -12,7 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake import schemas
-from chartlake.functions.times import parse_date, parse_timestamp
+from chartlake.functions.times import (
+    HOUR_SECONDS,
+    in_hours,
+    parse_date,
+    parse_timestamp,
+    time_bucket,
+)
 from chartlake.lake.ingest import set_pages_aside
 from chartlake.lake.pages import chart_rows, open_pages, without_accepted_payloads
 from chartlake.operators.snapshots import counter_peaks, day_tags
@@ -34,21 +40,24 @@ _KEY = ["id", "fetch_time", "partition_dt"]
 
 
 def readings_table(spark: SparkSession, path: str) -> Table:
-    return parquet_table(spark, path, COUNTER_READINGS, "partition_dt", sort_by=["id"])
+    return parquet_table(spark, path, COUNTER_READINGS, "partition_dt", ["fetch_time", "id"])
 
 
 def add_readings(readings: Table, rows: DataFrame) -> None:
     """Bring the table up to the highest counters of ``rows``. Repeating that writes nothing.
 
-    Readings that it lacks are appended. A day is rewritten only if one of its stored counters
+    Readings that it lacks are appended, so a file spans little time, and those outside the hours of
+    ``rows`` are skipped by their statistics. A day is rewritten only if one of its stored counters
     rises, which takes two pages of one instant that disagree.
     """
     with scratch(readings.spark) as keep:
-        batch = Tally(_highest(rows), days=F.collect_set("partition_dt"))
+        hours = F.collect_set(time_bucket("fetch_time", HOUR_SECONDS))
+        batch = Tally(_highest(rows), days=F.collect_set("partition_dt"), hours=hours)
         new = keep(batch.rows)
         if held := set(map(str, batch["days"])) & set(readings.partitions()):
             was = F.struct(*schemas.COUNTERS).alias("was")
-            new = keep(new.join(readings.read_partitions(held).select(*_KEY, was), _KEY, "left"))
+            stored = readings.read_partitions(held).where(in_hours("fetch_time", batch["hours"]))
+            new = keep(new.join(stored.select(*_KEY, was), _KEY, "left"))
             rises = [F.greatest(name, f"was.{name}").alias(name) for name in schemas.COUNTERS]
             raised = new.where(F.struct(rises) != F.col("was")).drop("was")
             if not raised.isEmpty():

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from chartlake.crosscheck import plain_sql
+from chartlake.functions.times import in_hours
 from chartlake.sources.exports import EXPORTED_TABLES, read_export
 from chartlake.sources.queue import TagQueue
 from chartlake.sources.streams import watch_folder
@@ -104,6 +105,19 @@ def test_a_small_batch_of_readings_writes_as_much_on_a_large_day_as_on_a_small_o
     assert readings.read().where("view_count = 0").count() == 21 + 2
 
 
+def test_a_batch_of_readings_reads_only_the_files_of_its_hours(spark, tmp_path, monkeypatch):
+    readings, filters = arrivals.readings_table(spark, f"{tmp_path}/readings"), []
+    for hours in ("array(0, 1)", "sequence(2, 19)", "array(20)"):
+        readings.append(fetches(spark, 100, hours))
+    monkeypatch.setattr(arrivals, "in_hours", lambda *a: filters.append(in_hours(*a)) or filters[0])
+    arrivals.add_readings(readings, fetches(spark, 5, "array(1, 20, 21)"))
+    assert readings.read().count() == 21 * 100 + 5
+    stored = readings.read().where(filters[0])
+    assert len(stored.collect()) == 205
+    scan = stored._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 305
+
+
 def test_a_small_batch_recounts_only_its_own_hours(spark, tmp_path):
     lists, sizes = category_table(spark, f"{tmp_path}/categories"), []
 
