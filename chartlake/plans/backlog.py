@@ -15,7 +15,7 @@ from chartlake import schemas
 from chartlake.functions.times import DAY_PATTERN, parse_date
 from chartlake.sources.faults import unreadable_members
 from chartlake.sources.files import Files, for_each, literal_path, require_apart, unique_name
-from chartlake.sources.listing import SCANNED_FILE, list_files, relative_path
+from chartlake.sources.listing import SCANNED_FILE, STRICTLY, list_files, relative_path
 from chartlake.sources.queue import ITEMS_PER_BATCH, TagQueue, item_of_folder
 from chartlake.sources.scratch import materialize
 
@@ -39,7 +39,7 @@ class _Datasets:
         """``entry``, ``item``, ``partition_dt`` and ``tag`` of the datasets at these paths."""
         paths = [literal_path(f"{self.root}/{entry}") for entry in entries]
         schema = schemas.extended(BACKLOG_ROWS, tag=schemas.STRING)
-        options = {"recursiveFileLookup": True, "ignoreCorruptFiles": skip_damage}
+        options = {**STRICTLY, "recursiveFileLookup": True, "ignoreCorruptFiles": skip_damage}
         path = relative_path(self.spark, self.root, SCANNED_FILE)
         day_folder = parse_date(F.regexp_extract(path, f"/partition_dt=({DAY_PATTERN})/", 1))
         rows = self.spark.read.load(paths, "orc", schema, **options).select(

@@ -359,3 +359,19 @@ def test_unreadable_items_are_released_once_all_their_files_read_again(spark, tm
     assert released_after_restoring("partition_dt=2024-01-26") == both_days
     dataset = "tags_2024-01-02.orc"
     assert released_after_restoring(dataset) == [(jan(2), "old", dataset)]
+
+
+def test_a_file_that_goes_missing_during_an_import_costs_no_tag(
+    spark, tmp_path, configure, monkeypatch
+):
+    configure({"spark.sql.files.ignoreMissingFiles": "true"})
+    queue, dataset = TagQueue(spark, f"{tmp_path}/queue"), tmp_path / f"backlog/tags_{DAY}.orc"
+    for tag in ("music", "live"):
+        frame(spark, BACKLOG_ROWS, [(DAY, tag)]).coalesce(1).write.orc(str(dataset), "append")
+    file, away, put = next(dataset.glob("*.orc")), tmp_path / "away", queue.put
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="FILE_NOT_EXIST"):
+        patch.setattr(queue, "put", lambda rows: file.rename(away) and put(rows))
+        import_backlog(str(dataset.parent), queue, DAY)
+    away.rename(file)
+    import_backlog(str(dataset.parent), queue, DAY)
+    assert_rows(queue.queued(), [(DAY, "live"), (DAY, "music")])
