@@ -19,8 +19,14 @@ from chartlake.session import run_together
 from chartlake.sources.queue import TagQueue
 from chartlake.sources.scratch import Keep, scratch
 from chartlake.sources.tables import parquet_table
-from chartlake.streaming.drain import Postponed, drain_queue
-from chartlake.trends.lookup import ANSWERS, InterestService, enrich_with_trends, instalments
+from chartlake.streaming.drain import ITEM_OUTCOMES, Postponed, drain_queue
+from chartlake.trends.lookup import (
+    ANSWERS,
+    InterestService,
+    enrich_with_trends,
+    instalments,
+    proven_requests,
+)
 from chartlake.trends.requests import LookupPolicy, Outage
 from chartlake.trends.series import SeriesTable, pack_trend_rows
 from chartlake.trends.store import TrendStore
@@ -39,14 +45,17 @@ class RunReport:
     ``counts`` has the ``tags``, those that were ``known`` from an earlier run, each outcome of the
     others, and the ``rows_written`` and ``cells_written`` to the store. ``open_days`` are the
     nights left for a later run, and ``outage`` is the error that showed the service to be down.
+    ``items`` has the outcomes of the queue's items.
     """
 
     counts: Counter[str] = field(default_factory=Counter)
     open_days: set[date] = field(default_factory=set)
     outage: str | None = None
+    items: Counter[str] = field(default_factory=Counter)
 
     def add(self, other: RunReport) -> None:
         self.counts.update(other.counts)
+        self.items.update(other.items)
         self.open_days |= other.open_days
         self.outage = self.outage or other.outage
 
@@ -57,7 +66,9 @@ class RunReport:
     def __str__(self) -> str:
         names = ("tags", "known", *_OUTCOMES, "rows_written", "cells_written")
         counts = ", ".join(f"{name} {self.counts[name]}" for name in names)
-        return f"{counts}; open nights: {', '.join(map(str, sorted(self.open_days))) or 'none'}"
+        nights = ", ".join(map(str, sorted(self.open_days))) or "none"
+        items = ", ".join(f"{name} {self.items[name]}" for name in ITEM_OUTCOMES)
+        return f"{counts}; open nights: {nights}; items: {items}"
 
 
 class RunFailed(Outage):
@@ -90,6 +101,10 @@ class TrendTables:
         logged = self.answers.read_partitions(days)
         return logged.where(F.col("outcome").isin(_ANSWERED)).select(*_PAIR, "points")
 
+    def logged_days(self) -> set[date]:
+        """The days for which any lookup was logged."""
+        return set(map(date.fromisoformat, self.answers.partitions()))
+
     def unanswered(self, days: list[date]) -> DataFrame:
         """``partition_dt`` and ``tag`` of the tags whose every lookup has failed."""
         return self._never(_ANSWERED, days)
@@ -127,14 +142,8 @@ def store_trends(
         queued = Tally(tags.select(_PAIR).distinct(), **extent)
         pairs, days = keep(queued.rows), sorted(queued["days"])
         unasked = pairs.join(tables.answered(days), _PAIR, "left_anti")
-        silent = set(days)
-        for instalment in instalments(keep(unasked) if policy.pause_seconds else unasked, policy):
-            if report.open_days:
-                is_open = F.col("partition_dt").isin(*report.open_days)
-                report.counts["postponed"] += instalment.where(is_open).count()
-                instalment = instalment.where(~is_open)
-            answers = enrich_with_trends(instalment, service, policy, postpone=True)
-            silent -= _log_answers(tables, answers, report)
+        unasked = keep(unasked) if policy.pause_seconds else unasked
+        silent = set(days) - _look_up(tables, service, policy, unasked, days, report)
         report.counts.update(known=queued["n"] - report.counts.total(), tags=queued["n"])
         if silent:
             silent -= set(tables.answers.partitions_of(tables.answered(sorted(silent))))
@@ -178,7 +187,7 @@ def refresh_trends(
                 items = items.where(F.col("partition_dt").isin(*report.open_days))
             raise Postponed([item for (item,) in items.select("item").distinct().collect()])
 
-    drain_queue(queue, handle, run_date)
+    total.items = drain_queue(queue, handle, run_date)
     if total.outage or (total.counts["tags"] and not total.n_answered):
         raise RunFailed(total)
     return total
@@ -232,6 +241,36 @@ def keys_of_night(tables: TrendTables, day: date) -> DataFrame:
     )
 
 
+def _look_up(
+    tables: TrendTables,
+    service: InterestService,
+    policy: LookupPolicy,
+    pairs: DataFrame,
+    days: list[date],
+    report: RunReport,
+) -> set[date]:
+    """Ask in instalments and log each one. Returns the days that got an answer.
+
+    Each instalment is told of a request that was answered for each of its days, and for the latest
+    other night. So access that ended since then is seen as an outage, and is blamed on no tag.
+    """
+    logged, proven, answered = tables.logged_days(), {}, set()
+    unread = logged.intersection(days).union(sorted(logged.difference(days))[-1:])
+    for instalment in instalments(pairs, policy):
+        if unread:
+            proven |= proven_requests(tables.answers.read_partitions(unread), service, policy)
+        if report.open_days:
+            is_open = F.col("partition_dt").isin(*report.open_days)
+            report.counts["postponed"] += instalment.where(is_open).count()
+            instalment = instalment.where(~is_open)
+        answers = enrich_with_trends(
+            instalment, service, policy, postpone=True, proven=proven.values()
+        )
+        answered |= _log_answers(tables, answers, report)
+        unread = answered - proven.keys()
+    return answered
+
+
 def _log_answers(tables: TrendTables, answers: DataFrame, report: RunReport) -> set[date]:
     """Append the answers and add their outcomes to ``report``. Returns the days that got any."""
 

@@ -193,12 +193,13 @@ class TagQueue:
             log.warning("queue item %s cannot be read: %s", verdicts[folder].item, error)
         return list(verdicts.values())
 
-    def quarantine_strays(self, run_date: date) -> None:
-        """Set aside as unreadable whatever lies in ``pending`` without being an item."""
+    def quarantine_strays(self, run_date: date) -> int:
+        """Set aside as unreadable, and count, what lies in ``pending`` without being an item."""
         self.recover()
-        strays = (e for e in self._files.entries(self.pending.path) if not e.startswith("item="))
+        strays = [e for e in self._files.entries(self.pending.path) if not e.startswith("item=")]
         for some in batched(strays, ITEMS_PER_BATCH):
             self.settle([Verdict(name, "unreadable") for name in some], run_date)
+        return len(strays)
 
     def quarantine_damaged(self, run_date: date) -> None:
         """Set damaged and unreadable items aside under ``run_date``; the others stay pending."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
 from datetime import date
@@ -25,6 +26,8 @@ log = logging.getLogger(__name__)
 
 Handler = Callable[[DataFrame], None]
 
+ITEM_OUTCOMES = ("done", "quarantined", "postponed")
+
 # The classes of SQL states for bad values, and for errors that a query raises on purpose.
 _DATA_ERROR_STATES = ("22", "P0")
 
@@ -50,7 +53,7 @@ def drain_queue(
     run_date: date,
     items_per_call: int = ITEMS_PER_BATCH,
     blames_item: Callable[[Exception], bool] = is_data_error,
-) -> None:
+) -> Counter[str]:
     """Hand every sound pending item to ``handler``, retire it, and stop when none is left.
 
     The stream announces files without opening them, so a corrupt one cannot block it; each item is
@@ -64,12 +67,13 @@ def drain_queue(
     item, and the items stay pending. No outcome depends on how the items are batched.
 
     Progress is recorded by where the items lie. Each drain therefore starts a stream of its own,
-    which also sees items that an earlier drain left or that were put back.
+    which also sees items that an earlier drain left or that were put back. Returns the number of
+    items with each of the ``ITEM_OUTCOMES``.
     """
-    queue.quarantine_strays(run_date)
     drain = _Drain(queue, handler, run_date, items_per_call, blames_item)
+    drain.settled["quarantined"] = queue.quarantine_strays(run_date)
     if not drain.unseen():
-        return
+        return drain.outcomes()
 
     def settle_announced(landed: DataFrame, _: int) -> None:
         announced = {row.folder for row in landed.distinct().collect()}
@@ -82,6 +86,7 @@ def drain_queue(
     for folders in batched(drain.unseen(), ITEMS_PER_BATCH):
         drain.settle(folders)
     drain.quarantine_refused()
+    return drain.outcomes()
 
 
 @dataclass
@@ -95,20 +100,24 @@ class _Drain:
     blames_item: Callable[[Exception], bool]
     refused: dict[str, tuple[Verdict, Exception]] = field(default_factory=dict)
     postponed: set[str] = field(default_factory=set)
+    settled: Counter[str] = field(default_factory=Counter)
     handler_works: bool = False
 
+    def outcomes(self) -> Counter[str]:
+        return self.settled + Counter(postponed=len(self.postponed))
+
     def unseen(self) -> list[str]:
         folders = (name for name in self.queue.pending_folders() if name not in self.refused)
         return [name for name in folders if Verdict(name).item not in self.postponed]
 
     def settle(self, folders: Sequence[str]) -> None:
         verdicts = self.queue.inspect(folders)
-        self.queue.settle([verdict for verdict in verdicts if verdict.reason], self.run_date)
+        self._move([verdict for verdict in verdicts if verdict.reason])
         for group in batched([v for v in verdicts if not v.reason], self.items_per_call):
             errors = failing_members([v.folder for v in group], self._handle, self._is_items_fault)
             self.refused |= {v.folder: (v, errors[v.folder]) for v in group if v.folder in errors}
             done = [v for v in group if v.folder not in errors and v.item not in self.postponed]
-            self.queue.settle(done, self.run_date)
+            self._move(done)
 
     def quarantine_refused(self) -> None:
         errors = [error for _, error in self.refused.values()]
@@ -119,7 +128,11 @@ class _Drain:
             for verdict, error in group:
                 log.error("queue item %s failed: %s", verdict.item, error)
                 verdict.reason = "handler_failed"
-            self.queue.settle([verdict for verdict, _ in group], self.run_date)
+            self._move([verdict for verdict, _ in group])
+
+    def _move(self, verdicts: Sequence[Verdict]) -> None:
+        self.queue.settle(verdicts, self.run_date)
+        self.settled.update("quarantined" if verdict.reason else "done" for verdict in verdicts)
 
     def _handle(self, folders: Sequence[str]) -> None:
         try:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +22,7 @@ from chartlake.functions.trend_keys import (
     trend_period,
     trend_row_key,
 )
-from chartlake.trends.requests import Fetch, LookupPolicy, ask_all, replay
+from chartlake.trends.requests import Fetch, LookupPolicy, Request, ask_all, contexts_of, replay
 
 # What came of one lookup. The outcome is ok, empty (no points), failed, unanswered or postponed.
 ANSWERS = schemas.struct_of(
@@ -108,12 +109,14 @@ def enrich_with_trends(
     service: InterestService,
     policy: LookupPolicy = LookupPolicy(),
     postpone: bool = False,
+    proven: Iterable[Request] = (),
 ) -> DataFrame:
     """Look up each distinct (``partition_dt``, ``tag``) and give one row of ``ANSWERS`` for it.
 
     A tag that fails gets a row that says so and does not stop the others. If probes show that the
     service itself is down, the job fails with an ``Outage``. With ``postpone`` it keeps the answers
-    that it has instead, and marks the other tags as postponed.
+    that it has instead, and marks the other tags as postponed. A service that refuses every tag
+    from the start is only found to be down if it refuses one of the :func:`proven_requests` too.
 
     Every action on the result asks the service anew, so write it once and work from the copy.
     """
@@ -126,7 +129,29 @@ def enrich_with_trends(
         requests = requests.repartition(policy.lanes, "tag")
     elif not service.attach:
         requests = requests.repartition(tags.sparkSession.sparkContext.defaultParallelism, "tag")
-    return requests.mapInArrow(partial(ask_all, service.fetch, policy, postpone), ANSWERS)
+    ask = partial(ask_all, service.fetch, policy, postpone, list(proven))
+    return requests.mapInArrow(ask, ANSWERS)
+
+
+def proven_requests(
+    answers: DataFrame, service: InterestService, policy: LookupPolicy
+) -> dict[date, Request]:
+    """For each day of some ``ANSWERS``, in order, one try that the service answered, if any."""
+    answered = answers.dropna(subset="attempt").groupBy("partition_dt")
+    one_each = answered.agg(F.max(F.struct("outcome", "tag", "attempt")).alias("chosen"))
+    tries = one_each.select("partition_dt", "chosen.tag", "chosen.attempt").toArrow()
+    if not len(tries):
+        return {}
+    attempts = dict(zip(tries["partition_dt"].to_pylist(), tries["attempt"].to_pylist()))
+    requests = pending_requests(answers.sparkSession.createDataFrame(tries))
+    if service.attach:
+        requests = service.attach(requests, policy)
+    table = requests.toArrow().sort_by("partition_dt")
+    columns = (table[name].to_pylist() for name in ("partition_dt", "tag", "timeframe"))
+    return {
+        day: Request(tag, timeframe, attempts[day], context)
+        for day, tag, timeframe, context in zip(*columns, contexts_of(table))
+    }
 
 
 def instalments(tags: DataFrame, policy: LookupPolicy) -> Iterator[DataFrame]:

@@ -182,13 +182,18 @@ class CircuitBreaker:
     another tag can tell. A service is down if that gets no reply, or if it refuses the very request
     that it answered before, as it does when a key expires. It can also lack just one period, so
     each timeframe is judged by itself; but the waits for a recovery are spent only once.
+
+    ``proven`` are requests that were answered before the lane began. Without them it could not tell
+    a key that had already expired from a row of bad tags.
     """
 
-    def __init__(self, fetch: Fetch, policy: LookupPolicy, lane: int):
+    def __init__(
+        self, fetch: Fetch, policy: LookupPolicy, lane: int, proven: Sequence[Request] = ()
+    ):
         self.fetch, self.policy, self.lane = fetch, policy, lane
-        self.probe_tag = policy.probe_tag
+        self.probe_tag = proven[-1].tag if proven else policy.probe_tag
         self.probe_context: pa.Scalar | None = None
-        self.last_answered: dict[str, Request] = {}
+        self.last_answered = {request.timeframe: request for request in proven}
         self.outage: str | None = None
         self.shut_out = False
 
@@ -201,7 +206,7 @@ class CircuitBreaker:
         while waiting and not self.outage:
             tag = waiting.popleft()
             answer = answers[tag] = self._ask(Request(tag, timeframe, 1, tags[tag]), self.policy)
-            refused = answer.outcome == "failed" and timeframe in self.last_answered
+            refused = answer.outcome == "failed" and self.last_answered
             suspects = [*suspects, tag] if refused or not answer.got_through else []
             if suspects and (len(suspects) >= self.policy.trip_after or not waiting or self.outage):
                 if not self._probe(timeframe):
@@ -225,9 +230,14 @@ class CircuitBreaker:
     def _probe(self, timeframe: str) -> bool:
         if self.shut_out:
             return False
-        proven = self.last_answered.get(timeframe)
+        proven, once = self.last_answered.get(timeframe), replace(self.policy, retries=0)
         request = proven or Request(self.probe_tag, timeframe, 1, self.probe_context)
-        answer = self._ask(request, replace(self.policy, retries=0))
+        answer = self._ask(request, once)
+        refused = answer.outcome == "failed" and answer.got_through
+        if refused and self.last_answered and not (proven or self.outage):
+            # Whether the service only lacks this period shows in the latest one that it had.
+            proven = self.last_answered[max(self.last_answered)]
+            answer = self._ask(proven, once)
         # Once a service that has answered is down, a refusal does not show it to be back.
         must_answer = proven or (self.outage and self.last_answered)
         works = answer.got_through and not (must_answer and answer.outcome == "failed")
@@ -244,15 +254,18 @@ class CircuitBreaker:
 
 
 def ask_all(
-    fetch: Fetch, policy: LookupPolicy, postpone: bool, batches: Iterator[pa.RecordBatch]
+    fetch: Fetch,
+    policy: LookupPolicy,
+    postpone: bool,
+    proven: Sequence[Request],
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Answer a task's requests. Unless they may be postponed, an outage is raised."""
-    breaker = CircuitBreaker(fetch, policy, TaskContext.get().partitionId() % policy.lanes)
+    breaker = CircuitBreaker(fetch, policy, TaskContext.get().partitionId() % policy.lanes, proven)
     for batch in filter(len, batches):
-        contexts = batch["context"] if "context" in batch.schema.names else [None] * len(batch)
         requests = list(zip(batch["timeframe"].to_pylist(), batch["tag"].to_pylist()))
         asked, answers = defaultdict(dict), {}
-        for (timeframe, tag), context in zip(requests, contexts):
+        for (timeframe, tag), context in zip(requests, contexts_of(batch)):
             asked[timeframe][tag] = context
         for timeframe, tags in asked.items():
             answers[timeframe] = breaker.ask_about(timeframe, tags)
@@ -271,6 +284,11 @@ def ask_all(
         )
 
 
+def contexts_of(requests: pa.RecordBatch | pa.Table) -> Sequence[pa.Scalar | None]:
+    """What the service attached to each request, if anything."""
+    return requests["context"] if "context" in requests.schema.names else [None] * len(requests)
+
+
 def replay(request: Request) -> pa.Array | None:
     """Answer from the recording in the request's context, on the try that succeeded then."""
     if not request.context.is_valid:

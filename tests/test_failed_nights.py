@@ -14,7 +14,7 @@ from chartlake.plans.refresh import RunFailed, TrendTables, refresh_trends, run_
 from chartlake.sources.queue import TagQueue
 from chartlake.trends import requests
 from chartlake.trends.lookup import NO_WAITS, InterestService, enrich_with_trends
-from chartlake.trends.requests import CircuitBreaker, LookupPolicy, Refused, Throttled
+from chartlake.trends.requests import CircuitBreaker, LookupPolicy, Refused, Request, Throttled
 from chartlake.trends.store import TrendStore
 from tests.builders import DAY, assert_rows, frame, jan, rows_of, snapshot, snapshots
 
@@ -36,7 +36,9 @@ def service(times_out=lambda request: False, refuses=lambda request: False) -> I
     return InterestService(fetch)
 
 
-def outcomes(times_out, tags: str, policy: LookupPolicy = ONE_TRY) -> tuple[list[str], list[str]]:
+def outcomes(
+    times_out, tags: str, policy: LookupPolicy = ONE_TRY, proven=()
+) -> tuple[list[str], list[str]]:
     """One lane's outcomes and requests. ``times_out`` gets each request's tag and number."""
     asked = []
 
@@ -44,7 +46,7 @@ def outcomes(times_out, tags: str, policy: LookupPolicy = ONE_TRY) -> tuple[list
         asked.append(request.tag)
         return times_out(request.tag, len(asked))
 
-    breaker = CircuitBreaker(service(noted).fetch, policy, 0)
+    breaker = CircuitBreaker(service(noted).fetch, policy, 0, proven)
     answers = breaker.ask_about(WEEK, dict.fromkeys(tags))
     return [answers[tag].outcome for tag in tags], asked
 
@@ -112,6 +114,21 @@ def test_a_service_that_refuses_what_it_answered_before_is_down():
     assert outcomes(expired, "abcdefgh") == (["ok"] * 2 + ["postponed"] * 6, [*"abcdebbbb"])
 
 
+@pytest.mark.parametrize("period, probes", [(WEEK, 4), (WEEK_BEFORE, 5)])
+def test_access_that_ended_before_the_lane_began_costs_a_few_requests(period, probes):
+    expired = raising(Refused("status 403"), lambda *_: True)
+    found, asked = outcomes(expired, "abcdefgh", proven=[Request("z", period, 1)])
+    assert found == ["postponed"] * 8 and asked == [*"abc"] + ["z"] * probes
+
+
+@pytest.mark.parametrize("lacking, last", [(WEEK, "failed"), (WEEK_BEFORE, "ok")])
+def test_a_service_that_lacks_one_period_is_not_down(lacking, last):
+    picky = service(refuses=lambda request: request.timeframe == lacking or request.tag in "abc")
+    breaker = CircuitBreaker(picky.fetch, ONE_TRY, 0, [Request("z", WEEK_BEFORE, 1)])
+    answers = breaker.ask_about(WEEK, dict.fromkeys("abcd"))
+    assert [answer.outcome for answer in answers.values()] == ["failed"] * 3 + [last]
+
+
 def test_a_refusing_service_costs_the_next_period_one_probe():
     asked = []
     expired = service(refuses=lambda request: asked.append(request.tag) or len(asked) > 1)
@@ -185,10 +202,12 @@ def test_a_run_reports_its_outcomes_without_a_scan_for_them(queue, tables, monke
     fill(queue, first=(DAY, "music"))
     refresh_trends(queue, tables, service(), DAY, NO_WAITS)
     fill(queue, a=(DAY, "music", "Music", "rare", "refused"), b=(jan(28), "live", "live"))
+    fill(queue, damaged=(DAY, None))
     monkeypatch.setattr(type(queue.ledger()), "count", None)
     report = refresh_trends(queue, tables, service(), DAY, NO_WAITS)
     expected = dict(tags=5, known=1, ok=2, empty=1, failed=1, rows_written=2, cells_written=2)
     assert +report.counts == expected and not report.open_days and not report.outage
+    assert str(report).endswith("items: done 2, quarantined 1, postponed 0")
 
 
 @pytest.mark.parametrize("fault, message", [("times_out", "no reply"), ("refuses", "no tag was")])
@@ -199,6 +218,7 @@ def test_a_run_without_any_answer_fails_and_a_later_one_makes_up_for_it(
     with pytest.raises(RunFailed, match=message) as failure:
         refresh_trends(queue, tables, service(**{fault: lambda _: True}), DAY, NO_WAITS)
     assert failure.value.report.open_days == {jan(28), DAY}
+    assert failure.value.report.items == {"postponed": 2}
     assert queue.pending_folders() == ["item=a", "item=b"] and tables.store.rows().count() == 0
     assert refresh_trends(queue, tables, service(), DAY, NO_WAITS).counts["ok"] == 3
     assert_rows(tables.series.read().groupBy("failed").count(), [(False, 3 * 168)])
@@ -224,6 +244,45 @@ def test_the_answers_before_an_outage_are_kept(queue, tables, tmp_path, fault):
     assert tables.series.read().count() == 12 * 168 and tables.store.rows().count() == 12
 
 
+def test_access_that_ends_between_two_runs_costs_no_tag(queue, tables):
+    fill(queue, early=(DAY, "music"))
+    refresh_trends(queue, tables, service(), DAY, NO_WAITS)
+    expired = service(refuses=lambda _: True)
+    fill(queue, next=(jan(30), *"abcdef"))
+    with pytest.raises(RunFailed, match="status 400") as failure:
+        refresh_trends(queue, tables, expired, DAY, NO_WAITS)
+    assert +failure.value.report.counts == dict(tags=6, postponed=6)
+    fill(queue, late=(DAY, "music", "live"))
+    with pytest.raises(RunFailed, match="status 400"):
+        refresh_trends(queue, tables, expired, DAY, NO_WAITS)
+    assert queue.pending_folders() == ["item=late", "item=next"]
+
+
+def test_access_that_ends_between_two_instalments_costs_no_tag(queue, tables, tmp_path):
+    saved = tmp_path / "trends" / "answers" / f"partition_dt={DAY}"
+    paced = LookupPolicy(0, 0, pause_seconds=0.01, lanes=1, save_every_seconds=0.06)
+    fill(queue, a=(DAY, *"abcdefghijkl"))
+    with pytest.raises(RunFailed, match="status 400") as failure:
+        refresh_trends(queue, tables, service(refuses=lambda _: saved.exists()), DAY, paced)
+    counts = failure.value.report.counts
+    assert 0 < counts["ok"] == 12 - counts["postponed"] and queue.pending_folders() == ["item=a"]
+
+
+def test_a_request_from_the_log_is_repeated_with_its_own_context_and_try(queue, tables):
+    def attach(requests, _):
+        return requests.selectExpr("*", "upper(tag) AS context")
+
+    def refuses(request) -> bool:
+        return request.context.as_py() != request.tag.upper() or request.attempt < 3
+
+    signed = replace(service(refuses=refuses), attach=attach)
+    fill(queue, early=(DAY, "music"))
+    refresh_trends(queue, tables, signed, DAY, NO_WAITS)
+    fill(queue, late=(DAY, "music", "refused"))
+    report = refresh_trends(queue, tables, signed, DAY, NO_WAITS)
+    assert (report.counts["failed"], report.outage, queue.pending_folders()) == (1, None, [])
+
+
 def test_a_tag_that_never_works_is_retired_along_with_the_next_good_night(queue, tables):
     fill(queue, night=(jan(28), "music", "refused"))
     refresh_trends(queue, tables, service(), DAY, NO_WAITS)
