@@ -22,6 +22,16 @@ _DECODERS = (
 )
 # What a file system throws for bytes that changed, or that end before their footer says they do.
 _SPOILED_BYTES = ("org.apache.hadoop.fs.ChecksumException", "java.io.EOFException")
+# Code that talks to another machine. A connection that is cut ends too early there as well.
+_NETWORK = (
+    "java.net.",
+    "sun.net.",
+    "sun.security.ssl.",
+    "org.apache.hadoop.ipc.",
+    "org.apache.hadoop.net.",
+    "org.apache.hadoop.hdfs.protocol",
+    "org.apache.http.",
+)
 _RUNTIME = ("java.", "jdk.", "sun.", "scala.")
 
 
@@ -30,6 +40,7 @@ class RootCause(NamedTuple):
 
     kind: str
     met_by: str
+    on_the_network: bool
 
 
 def error_condition(error: Exception) -> str | None:
@@ -45,22 +56,23 @@ def root_cause(error: Exception) -> RootCause | None:
         return None
     while (deeper := cause.getCause()) is not None:
         cause = deeper
-    classes = (frame.getClassName() for frame in cause.getStackTrace())
+    classes = [frame.getClassName() for frame in cause.getStackTrace()]
     met_by = next((name for name in classes if not name.startswith(_RUNTIME)), "")
-    return RootCause(cause.getClass().getName(), met_by)
+    on_the_network = any(name.startswith(_NETWORK) for name in classes)
+    return RootCause(cause.getClass().getName(), met_by, on_the_network)
 
 
 def is_file_damage(error: Exception) -> bool:
     """Whether a read failed for what a file holds, or for how its folders are named.
 
-    Spark words a missing file, a refused or timed-out connection and a lack of memory as failed
-    reads too. Those say nothing about the file, which only the root cause shows.
+    Spark words a missing file, a refused, cut or timed-out connection and a lack of memory as
+    failed reads too. Those say nothing about the file, which only the root cause shows.
     """
     text = str(error)
     if any(kind in text for kind in _LAYOUT_ERRORS):
         return True
     cause = root_cause(error) if _READ_ERROR in text else None
-    if cause is None or cause.kind.endswith("Error"):
+    if cause is None or cause.on_the_network or cause.kind.endswith("Error"):
         return False
     return cause.kind in _SPOILED_BYTES or cause.met_by.startswith(_DECODERS)
 

@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.orc
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from chartlake.sources.faults import is_file_damage, root_cause
 from chartlake.sources.files import Files
@@ -103,3 +104,25 @@ def test_a_file_that_storage_does_not_deliver_is_not_at_fault(spark, tmp_path):
     error = failure_of(rows)
     assert root_cause(error).kind == "java.io.FileNotFoundException" and not is_file_damage(error)
     assert not is_file_damage(OSError("[FAILED_READ_FILE.NO_HINT] the connection timed out"))
+
+
+@pytest.mark.parametrize(
+    "thrower, damaged",
+    [
+        ("org.apache.hadoop.fs.FSInputStream", True),
+        ("org.apache.hadoop.hdfs.DFSInputStream", True),
+        ("org.apache.hadoop.ipc.Client$IpcStreams", False),
+        ("org.apache.hadoop.hdfs.protocolPB.PBHelperClient", False),
+        ("sun.security.ssl.SSLSocketInputRecord", False),
+    ],
+)
+def test_a_connection_that_ends_early_is_told_from_a_file_that_does(spark, thrower, damaged):
+    # The error and its stack are made up for the test.
+    java, classes = spark._jvm.java, ["java.io.DataInputStream", thrower, "org.apache.orc.OrcFile"]
+    stack = spark.sparkContext._gateway.new_array(java.lang.StackTraceElement, len(classes))
+    for depth, name in enumerate(classes):
+        stack[depth] = java.lang.StackTraceElement(name, "read", "", 1)
+    cause = java.io.EOFException()
+    cause.setStackTrace(stack)
+    error = Py4JJavaError("", java.io.IOException("[FAILED_READ_FILE.NO_HINT]", cause))
+    assert is_file_damage(error) == damaged
