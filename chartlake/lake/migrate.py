@@ -10,7 +10,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructField, StructType
+from pyspark.sql.types import DateType, IntegralType, StringType, StructField, StructType
 
 from chartlake import schemas
 from chartlake.functions.values import quoted, row_digest
@@ -23,6 +23,8 @@ from chartlake.sources.listing import SCANNED_FILE, STRICTLY, entry_name, list_f
 from chartlake.sources.tables import Partition, Table
 
 _DAY = "partition_dt"
+# For each kind of declared column, the stored types that a scan gives it without changing a value.
+_READ_UNCHANGED = {IntegralType: IntegralType, StringType: (StringType, IntegralType, DateType)}
 
 
 class MigrationError(RuntimeError):
@@ -46,13 +48,19 @@ def extra_fields(stored: StructType, schema: StructType) -> list[StructField]:
 def reading_schema(stored: StructType, schema: StructType) -> StructType:
     """The schema under which one scan gets every value of files with the ``stored`` columns.
 
-    A scan would silently round a fraction, or make null of a text, to fit it into a counter. No
-    checksum could show that, so such files are refused.
+    A scan would silently round a fraction, or make null of a text, to fit it into a counter. To fit
+    a text column it would spell a flag or a time in its own way, and not as the jobs expect them.
+    No checksum could show that, so such files are refused.
     """
     declared = both_layouts(schema)
-    counters = {f.name.lower() for f in declared if isinstance(f.dataType, IntegralType)}
+    fitting = {
+        field.name.lower(): stored_types
+        for kind, stored_types in _READ_UNCHANGED.items()
+        for field in declared
+        if isinstance(field.dataType, kind) and field.name != _DAY
+    }
     for field in stored:
-        if field.name.lower() in counters and not isinstance(field.dataType, IntegralType):
+        if not isinstance(field.dataType, fitting.get(field.name.lower(), object)):
             raise MigrationError(f"the files hold {field.name} as {field.dataType.simpleString()}")
     return StructType(declared.fields + extra_fields(stored, schema))
 

@@ -260,6 +260,19 @@ def test_counters_that_a_scan_would_have_to_convert_are_refused(spark, tmp_path)
         migrate.migrate_table(f"{tmp_path}/old", snapshot_table(spark, f"{tmp_path}/new"))
 
 
+@pytest.mark.parametrize("value, name", [("true", "publicStatsViewable"), ("now()", "fetch_time")])
+def test_flags_and_times_that_a_scan_would_respell_are_refused(spark, tmp_path, value, name):
+    spark.sql(f"SELECT 'v' id, {value} {name}").write.orc(f"{tmp_path}/old/2024-01-29")
+    with pytest.raises(migrate.MigrationError, match=f"{name} as (boolean|timestamp)"):
+        migrate.migrate_table(f"{tmp_path}/old", snapshot_table(spark, f"{tmp_path}/new"))
+
+
+def test_a_whole_number_in_a_text_column_migrates_as_its_digits(spark, tmp_path):
+    spark.sql("SELECT 24 id, 'Music' title").write.orc(f"{tmp_path}/old")
+    migrate.migrate_table(f"{tmp_path}/old", target := category_table(spark, f"{tmp_path}/new"))
+    assert rows_of(target.read(), "id", "title") == [("24", "Music")]
+
+
 def test_a_source_without_files_migrates_to_no_rows(spark, tmp_path):
     (tmp_path / "old" / "2024-01-29").mkdir(parents=True)
     target = snapshot_table(spark, str(tmp_path / "new"))
