@@ -47,13 +47,15 @@ class TrendStore:
         """The rows of the ``row_key`` values in ``keys``. A missing or null key gives no row.
 
         Parts are ranges of hashes, so a filter on :meth:`rows` would open every file of the keys'
-        days. Here the keys name their parts. ``keys`` may be of any size, and is read twice.
+        days. Here the keys name their parts. ``keys`` may be of any size, and is read three times.
         """
-        wanted, held = keys.select("row_key").dropna().distinct(), self.table.partitions()
-        placed = KeyRanges.of_parts(held).assign(wanted.withColumn("key_day", store_day()))
-        named = set(self.table.partitions_of(placed))
-        days = set(map(day_of_part, named))
-        parts = [p for p in held if p in named or (not is_range(p) and day_of_part(p) in days)]
+        wanted = keys.select("row_key").dropna().distinct()
+        dated = wanted.withColumn("key_day", store_day())
+        # The ranges become part of the plan, so those of the store's other days are left out.
+        held = self._parts_of([day for (day,) in dated.select("key_day").distinct().collect()])
+        ranges = KeyRanges.of_parts(held)
+        named = set(self.table.partitions_of(ranges.assign(dated)) if ranges.halved else held)
+        parts = [part for part in held if part in named or not is_range(part)]
         stored = self.table.read(parts, missing_ok=True).drop("part")
         return lookup_join(stored, wanted, "row_key", "left_semi")
 

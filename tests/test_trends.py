@@ -22,6 +22,7 @@ from chartlake.plans.refresh import (
 from chartlake.sources.queue import TagQueue
 from chartlake.sources.tables import Table
 from chartlake.trends import requests, rows, wide
+from chartlake.trends.key_ranges import KeyRanges, day_of_part
 from chartlake.trends.lookup import ANSWERS, NO_WAITS, InterestService, enrich_with_trends
 from chartlake.trends.requests import LookupPolicy
 from chartlake.trends.series import pack_trend_rows
@@ -321,6 +322,21 @@ def test_a_read_by_key_opens_only_the_parts_of_its_keys(spark, tmp_path):
     assert len(found.inputFiles()) <= 3 < 32 < len(store.rows().inputFiles())
 
 
+def test_a_read_by_key_plans_with_the_ranges_of_its_own_days_only(spark, tmp_path, monkeypatch):
+    store, planned, assign = TrendStore(spark, str(tmp_path), 20), set(), KeyRanges.assign
+    store.upsert(many_puts(spark, 80))
+    for bits in range(256):
+        (tmp_path / f"part={jan(1)}_h{bits:08b}").mkdir()
+
+    def noted(ranges: KeyRanges, rows):
+        planned.update(map(day_of_part, ranges.halved))
+        return assign(ranges, rows)
+
+    monkeypatch.setattr(KeyRanges, "assign", noted)
+    assert store.get(frame(spark, "row_key string", [(f"{DAY}_music3",)])).count() == 1
+    assert planned == {str(DAY)}
+
+
 def test_series_are_fetched_by_their_raw_tags(spark, tables, tmp_path):
     tables.store.upsert(puts(spark, put(1, f"{DAY}_hip_hop", "2024-01-30", {LAST_HOUR: "7"})))
     series = jobs.get_series(spark, f"{tmp_path}/trends", "Hip Hop;absent", jan(28), DAY)
