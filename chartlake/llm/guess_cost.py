@@ -7,12 +7,15 @@ part of a walk or repeat may be a segment, since a word often runs into one: ``s
 
 from __future__ import annotations
 
+import heapq
 import math
 import re
 import string
+from array import array
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import accumulate, chain, groupby, pairwise
+from operator import attrgetter
 from typing import NamedTuple
 
 # What it costs to guess that a segment begins, and of which pattern it is.
@@ -71,6 +74,14 @@ class Segment(NamedTuple):
     pattern: str
     bits: float
 
+    @property
+    def shortest(self) -> int:
+        return self.end - self.start
+
+    def best_parts(self, least: Sequence[float]) -> Iterator[Segment]:
+        """Unlike a :class:`Stretch`, a word or a date is offered only whole."""
+        return iter([self])
+
 
 class Stretch(NamedTuple):
     """A range in which every part of ``shortest`` characters or more follows a pattern.
@@ -86,7 +97,7 @@ class Stretch(NamedTuple):
     opening: Callable[[int], float]
     closing: Callable[[int], float]
 
-    def best_parts(self, least: list[float]) -> Iterator[Segment]:
+    def best_parts(self, least: Sequence[float]) -> Iterator[Segment]:
         """The best part for each end in turn, given the ``least`` costs of the shorter prefixes."""
         start, lowest = self.start, math.inf
         for end in range(self.start + self.shortest, self.end + 1):
@@ -99,25 +110,31 @@ class Stretch(NamedTuple):
 def cheapest_segments(value: str, word_bits: Mapping[str, float]) -> list[Segment]:
     """The segments that cover ``value`` at the least cost, in time linear in its length.
 
-    ``word_bits`` prices those of the value's :func:`possible_words` that are words.
+    ``word_bits`` prices those of the value's :func:`possible_words` that are words. Patterns are
+    found as the search reaches them, so it holds little more than four numbers a character.
     """
+    found = _words(value, word_bits), _dates(value), _repeats(value), _walks(value)
+    candidates = _by_start([*found, [_brute_force(value)]])
     # Each source offers one segment for every end from its first on, until it runs out.
-    first_ending = defaultdict(list)
-    for segment in chain(_words(value, word_bits), _dates(value)):
-        first_ending[segment.end].append(iter([segment]))
-    least, last, sources = [0.0], [None], []
-    for stretch in chain(_repeats(value), _walks(value), [_brute_force(value)]):
-        first_ending[stretch.start + stretch.shortest].append(stretch.best_parts(least))
+    upcoming, first_ending, sources = next(candidates), defaultdict(list), []
+    # For each prefix its least cost, and the start, pattern and bits of its last segment.
+    least, starts, patterns, bits = array("d", [0]), array("q", [0]), [""], array("d", [0])
     for end in range(1, len(value) + 1):
+        while upcoming and upcoming.start < end:
+            first_ending[upcoming.start + upcoming.shortest].append(upcoming.best_parts(least))
+            upcoming = next(candidates, None)
         sources = [*first_ending.pop(end, ()), *sources]
         offers = {source: offer for source in sources if (offer := next(source, None))}
         best, sources = min(offers.values(), key=lambda s: least[s.start] + s.bits), list(offers)
         least.append(least[best.start] + best.bits + SEGMENT_BITS)
-        last.append(best)
-    chosen = [last[-1]]
-    while chosen[-1]:
-        chosen.append(last[chosen[-1].start])
-    return chosen[-2::-1]
+        starts.append(best.start)
+        patterns.append(best.pattern)
+        bits.append(best.bits)
+    chosen, end = [], len(value)
+    while end:
+        chosen.append(Segment(starts[end], end, patterns[end], bits[end]))
+        end = starts[end]
+    return chosen[::-1]
 
 
 def total_bits(segments: list[Segment]) -> float:
@@ -129,17 +146,29 @@ def character_bits(value: str) -> float:
     return math.log2(sum(size for kind, size in _ALPHABETS.items() if re.search(kind, value)) or 1)
 
 
-def possible_words(value: str) -> Iterator[tuple[int, str]]:
-    """Where each stretch starts that can be read as letters alone, and those in lower case."""
-    for reading in dict.fromkeys(value.translate(letters) for letters in _AS_LETTERS):
-        for run in re.finditer(r"[^\W\d_]+", reading):
-            for start in range(run.start(), run.end()):
-                for end in range(start + SHORTEST_WORD, min(start + LONGEST_WORD, run.end()) + 1):
-                    yield start, reading[start:end]
+def possible_words(
+    value: str, may_begin: Callable[[str], bool] = bool
+) -> Iterator[tuple[int, str]]:
+    """In order, where each stretch starts that reads as letters alone, and those in lower case.
+
+    Only stretches are given with whose first ``SHORTEST_WORD`` letters a word ``may_begin``.
+    """
+    readings = list(dict.fromkeys(value.translate(letters) for letters in _AS_LETTERS))
+    for run in re.finditer(r"[^\W\d_]+", readings[0]):
+        for start in range(run.start(), run.end() - SHORTEST_WORD + 1):
+            ends = range(start + SHORTEST_WORD, min(start + LONGEST_WORD, run.end()) + 1)
+            likely = (reading for reading in readings if may_begin(reading[start : ends[0]]))
+            for word in dict.fromkeys(reading[start:end] for reading in likely for end in ends):
+                yield start, word
+
+
+def _by_start[T](sources: Iterable[Iterable[T]]) -> Iterator[T]:
+    return heapq.merge(*sources, key=attrgetter("start"))
 
 
 def _words(value: str, word_bits: Mapping[str, float]) -> Iterator[Segment]:
-    for start, word in possible_words(value):
+    heads = {word[:SHORTEST_WORD] for word in chain(_COMMON_BITS, word_bits)}
+    for start, word in possible_words(value, heads.__contains__):
         for pattern, prices in (("common", _COMMON_BITS), ("word", word_bits)):
             if word in prices:
                 typed = value[start : start + len(word)]
@@ -149,10 +178,12 @@ def _words(value: str, word_bits: Mapping[str, float]) -> Iterator[Segment]:
 
 
 def _dates(value: str) -> Iterator[Segment]:
-    for form, dates in _DATE_FORMS.items():
+    def written_as(form: re.Pattern) -> Iterator[Segment]:
         for found in form.finditer(value):
             separator_bits = 0 if found[1].isdigit() else 2
-            yield Segment(*found.span(1), "date", math.log2(dates) + separator_bits)
+            yield Segment(*found.span(1), "date", math.log2(_DATE_FORMS[form]) + separator_bits)
+
+    return _by_start(map(written_as, _DATE_FORMS))
 
 
 def _brute_force(value: str) -> Stretch:
@@ -161,13 +192,15 @@ def _brute_force(value: str) -> Stretch:
 
 
 def _repeats(value: str) -> Iterator[Stretch]:
-    for size, repeat in enumerate(_REPEATS[: len(value) // 2], 1):
+    def of_unit(size: int, repeat: re.Pattern) -> Iterator[Stretch]:
         for found in repeat.finditer(value):
             unit = found[0][:size]
             # A unit that is itself a repeat offers nothing that its own unit does not.
             if unit not in (unit * 2)[1:-1]:
                 yield _repeat(found.start(), found.end() + size, size)
 
+    return _by_start(of_unit(*sized) for sized in enumerate(_REPEATS[: len(value) // 2], 1))
+
 
 def _repeat(start: int, end: int, size: int) -> Stretch:
     """The copies after a unit cost only how far they reach; the unit is priced apart."""
