@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from chartlake import schemas
 from chartlake.functions.values import quoted
 from chartlake.sources.files import Files, literal_path
-from chartlake.sources.listing import list_files, stored_schema
+from chartlake.sources.listing import STRICTLY, list_files, stored_schema
 from chartlake.sources.swap import finish_swap, pending_folder, replacing
 
 Partition = str | date
@@ -60,7 +60,8 @@ class Table:
         """All rows, or ``only`` some partitions' without so much as listing the others.
 
         A column that a file lacks is null. Partitions that a stopped writer committed but did not
-        move are read where they wait.
+        move are read where they wait. A broken or missing file is an error even in a session that
+        ignores such files, as a rewrite would otherwise drop its rows.
         """
         if not self.exists():
             if missing_ok:
@@ -179,7 +180,7 @@ class Table:
         }
 
     def _scan(self, paths: list[str], **options: str) -> DataFrame:
-        rows = self.spark.read.load(paths, self.format, self.schema, **options)
+        rows = self.spark.read.load(paths, self.format, self.schema, **STRICTLY, **options)
         return rows.select(self._columns)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
@@ -234,7 +235,7 @@ def scan_orc(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
     if not n_files:
         return no_rows(spark, StructType()), []
     schema = stored_schema(spark, [path], "orc")
-    rows = spark.read.load(literal_path(path), "orc", schema, ignoreCorruptFiles="false")
+    rows = spark.read.load(literal_path(path), "orc", schema, **STRICTLY)
     return rows, sorted({unquote(key) for layout in layouts for key in layout})
 
 

@@ -310,6 +310,20 @@ def test_the_bytes_rewritten_for_some_keys_do_not_grow_with_the_day(spark, tmp_p
     assert sizes[51_200] < 1.3 * sizes[6_400]
 
 
+def test_a_write_does_not_drop_a_broken_part_in_a_lenient_session(spark, tmp_path, configure):
+    store = TrendStore(spark, str(tmp_path))
+    store.upsert(many_puts(spark, 20))
+    (part,) = tmp_path.glob("part=*/*/*.parquet")
+    whole = part.read_bytes()
+    # Deliberate damage, made up for the test.
+    part.write_bytes(whole[:-20])
+    configure({"spark.sql.files.ignoreCorruptFiles": "true"})
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        store.upsert(many_puts(spark, 1, 2))
+    part.write_bytes(whole)
+    assert store.rows().count() == 20
+
+
 def test_a_read_by_key_opens_only_the_parts_of_its_keys(spark, tmp_path):
     store = TrendStore(spark, f"{tmp_path}/store", keys_per_part=20)
     present = [f"{DAY}_music{n}" for n in (3, 77)]
