@@ -26,7 +26,8 @@ _FEWEST_ROWS = 256
 def read_columns(schema: pa.Schema, files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row of ``schema`` for each stretch of each tag's column in each ``file`` and ``content``.
 
-    Columns of ``files`` are passed on. The index columns are the fields of ``keys``.
+    Columns of ``files`` are passed on. The index columns are the fields of ``keys``. The row labels
+    that pandas stores along with a frame are no tag.
     """
     for batch in files:
         for file in (batch[n : n + 1] for n in range(len(batch))):
@@ -42,7 +43,9 @@ def _columns_of(file: pa.RecordBatch, schema: pa.Schema) -> Iterator[pa.RecordBa
     wide = pq.ParquetFile(content, coerce_int96_timestamp_unit="us")
     index = list(schema.field("keys").type.value_type) if "keys" in schema.names else []
     names = wide.schema_arrow.names
-    places = [n for n, name in enumerate(names) if name not in {key.name for key in index}]
+    labels = (wide.schema_arrow.pandas_metadata or {}).get("index_columns", [])
+    no_tags = [*labels, *(key.name for key in index)]
+    places = [n for n, name in enumerate(names) if name not in no_tags]
     first_row, step = 0, max(_CELLS_PER_STEP // max(len(names), 1), _FEWEST_ROWS)
     for rows in wide.iter_batches(step, use_threads=False) if places else ():
         bounds = np.arange(len(places) + 1, dtype=np.int32) * len(rows)

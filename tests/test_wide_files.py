@@ -6,6 +6,7 @@ from datetime import timedelta
 from math import nan
 from pathlib import Path
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -49,6 +50,14 @@ def test_files_with_different_tags_give_no_invented_rows_and_keep_their_gaps(spa
     assert_rows(melt_wide(spark, str(tmp_path), ["day", "hour"]), [*expected, (2, 0, "Music", 9)])
 
 
+def test_the_row_labels_of_a_saved_frame_are_no_tag(spark, tmp_path):
+    week = pd.DataFrame({"hour": [0, 1, 2, 3], "music": [5, 6, 7, 8]})
+    week.iloc[[0, 1, 3]].to_parquet(tmp_path / "labelled.parquet", index=True)
+    week.iloc[2:3].to_parquet(tmp_path / "numbered.parquet")
+    expected = [(hour, "music", hour + 5) for hour in range(4)]
+    assert_rows(melt_wide(spark, str(tmp_path), ["hour"]), expected)
+
+
 def test_a_file_of_many_steps_melts_as_spark_would_melt_it(spark, tmp_path):
     hours = range(3_000)
     columns = {f"tag {n}": [(hour + n) % 101 or None for hour in hours] for n in range(400)}
