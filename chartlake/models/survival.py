@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,18 +23,29 @@ def predict_survival(videos: DataFrame, today: date) -> DataFrame:
     """
     with scratch(videos.sparkSession) as keep:
         days = keep(_described_days(between_days(videos, None, today)))
-        vectors = days.withColumn("features", array_to_vector("features"))
-        past = vectors.where(F.col("partition_dt") < today)
-        present = vectors.where(F.col("partition_dt") == today)
+        past = days.where(F.col("partition_dt") < today)
+        present = days.where(F.col("partition_dt") == today)
         n, survivors = past.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         if 0 < survivors < n:
-            model = LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4).fit(past)
-            present, probability = model.transform(present), vector_to_array("probability")[1]
+            probability = _fitted_probability(past)
         else:
             probability = F.lit((survivors + 1) / (n + 2))
         return materialize(present.select("id", "days_on_chart", probability.alias("probability")))
 
 
+def _fitted_probability(past: DataFrame) -> Column:
+    """The regression of ``label`` on ``features``, as an expression.
+
+    The model itself is not sent to the tasks. It holds the session, which Spark cannot serialize
+    once any job in it has observed its rows.
+    """
+    vectors = past.withColumn("features", array_to_vector("features"))
+    model = LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4).fit(vectors)
+    weights = model.coefficients.toArray().tolist()
+    log_odds = sum(F.col("features")[n] * weight for n, weight in enumerate(weights))
+    return 1 / (1 + F.exp(-(log_odds + model.intercept)))
+
+
 def _described_days(videos: DataFrame) -> DataFrame:
     """Each (video, day) with ``features`` known by its end and, as ``label``, whether it stayed."""
     fetched = parse_timestamp("fetch_time")

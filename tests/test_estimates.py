@@ -20,6 +20,7 @@ from chartlake.models.rhythms import cluster_profiles, daily_profiles, forecast_
 from chartlake.models.survival import predict_survival
 from chartlake.models.topics import discover_topics
 from chartlake.operators.snapshots import TrailingWindow
+from chartlake.operators.tally import Tally
 from chartlake.sources.exports import read_export
 from tests.builders import DAY, assert_rows, frame, jan, put, rows_of, snapshot, snapshots, utc
 from tests.comparing import data_dir, duck
@@ -147,6 +148,14 @@ def test_survival_ranks_stayers_above_leavers_without_seeing_tomorrow(spark, fol
     )
 
 
+def test_survival_is_predicted_in_a_session_that_has_observed_rows(spark):
+    Tally(spark.range(1), n=F.count("*")).rows.collect()
+    seen = [("stays", 27), ("stays", 28), ("stays", 29), ("goes", 27), ("new", 29)]
+    videos = snapshots(spark, *(snapshot(id, str(jan(day))) for id, day in seen))
+    chances = dict(rows_of(predict_survival(videos, DAY), "id", "probability"))
+    assert 0 < chances["new"] < chances["stays"] <= 1
+
+
 def test_survival_without_anything_to_learn_from_is_even(spark):
     assert_rows(predict_survival(snapshots(spark, snapshot("a")), DAY), [("a", 1, 0.5)])
 
