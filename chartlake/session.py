@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import threading
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -24,6 +25,9 @@ SETTINGS = {
     "spark.speculation": "false",
 }
 
+# A week of hours takes up to 10 kB in memory, as one row or as a row for each hour.
+SERIES_PER_TASK = 4_096
+
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 # For each session, the settings as every open block of many_small_files found them.
@@ -60,6 +64,15 @@ def many_small_files(spark: SparkSession, writing: bool = False) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
+def tasks_for(spark: SparkSession, n_series: int) -> int:
+    """How many tasks it takes to give each a bounded share of series and leave no core idle.
+
+    Spark sizes tasks by compressed bytes, of which hourly series have a small fraction of what they
+    take to sort. So steps on such rows are divided by their number.
+    """
+    return max(math.ceil(n_series / SERIES_PER_TASK), spark.sparkContext.defaultParallelism)
+
+
 def run_together[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark jobs side by side and return their results in order.
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from chartlake import schemas
 from chartlake.functions.times import DAY_PATTERN, parse_date
 from chartlake.functions.trend_keys import PERIOD_HOURS, period_hours
+from chartlake.session import tasks_for
 from chartlake.sources.files import Files, require_apart
 from chartlake.sources.listing import list_files
 from chartlake.sources.scratch import scratch
@@ -48,7 +49,8 @@ def import_archive(spark: SparkSession, archive: str, target: str) -> Table:
         stretches = keep(read_tag_columns(spark, archive).withColumn("dataset", _dataset("file")))
         if faults := _faults(spark, archive, stretches).orderBy("dataset").take(_FAULTS_SHOWN):
             raise ArchiveError("; ".join(f"{archive}/{name} {fault}" for name, fault in faults))
-        table.replace(_hours(_latest(_whole_columns(stretches))))
+        tasks = tasks_for(spark, stretches.where(F.col("first_row") == 0).count())
+        table.replace(_hours(_latest(_whole_columns(_in_ranges(stretches, tasks)))))
     return table
 
 
@@ -60,10 +62,17 @@ def _day() -> Column:
     return parse_date(F.regexp_extract("dataset", _DATASET, 1))
 
 
+def _in_ranges(stretches: DataFrame, tasks: int) -> DataFrame:
+    """The only shuffle of the cells: each task gets a range of tags, however large their day."""
+    named = stretches.withColumns({"as_of": _day(), "name": F.lower("tag")})
+    return named.repartitionByRange(tasks, "as_of", "name")
+
+
 def _whole_columns(stretches: DataFrame) -> DataFrame:
-    """``dataset``, ``tag`` and all its ``cells``. They stay one array through every shuffle."""
+    """Each ``tag`` of each ``dataset`` with all its ``cells``."""
     in_order = F.sort_array(F.collect_list(F.struct("file", "first_row", "cells")))
-    return stretches.groupBy("dataset", "tag").agg(F.flatten(in_order.cells).alias("cells"))
+    columns = stretches.groupBy("as_of", "name", "dataset", "tag")
+    return columns.agg(F.flatten(in_order.cells).alias("cells"))
 
 
 def _faults(spark: SparkSession, archive: str, stretches: DataFrame) -> DataFrame:
@@ -94,11 +103,11 @@ def _faults(spark: SparkSession, archive: str, stretches: DataFrame) -> DataFram
 def _latest(weeks: DataFrame) -> DataFrame:
     """One week for each day and tag: the last run's, and within a run the smallest spelling's."""
     age = -F.regexp_extract("dataset", _DATASET, 2).cast("decimal(38, 0)")
-    by_tag = weeks.groupBy(_day().alias("as_of"), F.lower("tag").alias("name"))
+    by_tag = weeks.groupBy("as_of", "name")
     return by_tag.agg(F.min_by("cells", F.struct(age, "tag")).alias("cells"))
 
 
 def _hours(weeks: DataFrame) -> DataFrame:
     cells = F.arrays_zip(period_hours("as_of").alias("hour"), F.col("cells").alias("interest"))
-    by_day = weeks.hint("rebalance", "as_of").sortWithinPartitions("as_of", "name")
+    by_day = weeks.sortWithinPartitions("as_of", "name")
     return by_day.select("as_of", F.col("name").alias("tag"), F.inline(cells))

@@ -22,6 +22,7 @@ from chartlake.functions.trend_keys import (
     trend_period,
     trend_row_key,
 )
+from chartlake.session import tasks_for
 from chartlake.trends.requests import Fetch, LookupPolicy, Request, ask_all, contexts_of, replay
 
 # What came of one lookup. The outcome is ok, empty (no points), failed, unanswered or postponed.
@@ -77,10 +78,11 @@ def recorded_service(responses: DataFrame) -> InterestService:
 
 def recorded_answers(responses: DataFrame, attempts: int = LookupPolicy().attempts) -> DataFrame:
     """``partition_dt``, ``tag`` and ``points`` of every weekly request that a recording answers."""
+    successes = _tries(responses, attempts).where(F.col("status") == _SUCCESS_STATUS)
     return (
-        _tries(responses, attempts)
-        .where(F.col("status") == _SUCCESS_STATUS)
-        .groupBy(period_day("timeframe").alias("partition_dt"), "tag")
+        successes.withColumn("partition_dt", period_day("timeframe"))
+        .repartition(tasks_for(responses.sparkSession, successes.count()), "partition_dt", "tag")
+        .groupBy("partition_dt", "tag")
         .agg(_first_success()["points"].alias("points"))
         .dropna()
     )
