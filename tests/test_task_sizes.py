@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import re
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from chartlake import session
+from chartlake import schemas, session
+from chartlake.trends.analysis import stitch_history
 from chartlake.trends.archive import import_archive
+from tests.builders import DAY, assert_rows, frame, put, utc
+from tests.test_physical_plans import plan_of
 
 
 @pytest.fixture(autouse=True)
@@ -27,3 +34,23 @@ def test_a_large_day_of_an_archive_is_written_by_many_tasks(spark, tmp_path):
     import_archive(spark, str(day.parent), str(tmp_path / "series"))
     sizes = rows_per_file(tmp_path / "series")
     assert sum(sizes) == 200 * 168 and max(sizes) <= 20 * 168
+
+
+def shuffles_of_cells(df: DataFrame) -> int:
+    inputs = re.findall(r"\) Exchange\nInput [^\n]*", plan_of(df))
+    return sum(bool(re.search(r"cells|entry|winner|old|new", line)) for line in inputs)
+
+
+def test_histories_are_stitched_a_few_names_to_a_task(spark):
+    first, second = "value:2024-01-25_00", "value:2024-01-25_01"
+    weeks = [(28, {first: "9"}), (28, {first: "40"}), (29, {first: "20", second: "30"})]
+    log = [
+        put(3 * n + place, f"2024-01-{day}_tag{n}", "2024-01-30", cells)
+        for n in range(100)
+        for place, (day, cells) in enumerate(weeks)
+    ]
+    history = stitch_history(frame(spark, schemas.TREND_PUTS, log))
+    hours = [(utc("2024-01-25 00:00"), DAY, 40.0), (utc("2024-01-25 01:00"), DAY, 60.0)]
+    assert_rows(history, [(f"tag{n}", *hour) for n in range(100) for hour in hours])
+    assert shuffles_of_cells(history) == 1
+    assert max(n for _, n in history.groupBy(F.spark_partition_id()).count().collect()) <= 2 * 12
