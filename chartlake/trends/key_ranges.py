@@ -43,6 +43,12 @@ class KeyRanges:
                 halved.update(part + "".join(bits) for bits in product("01", repeat=level))
         return KeyRanges(frozenset(halved))
 
+    def parts_within(self, part: str) -> list[str]:
+        """The parts that a range is divided into; just itself unless it was halved."""
+        if part not in self.halved:
+            return [part]
+        return [*self.parts_within(part + "0"), *self.parts_within(part + "1")]
+
     def assign(self, rows: DataFrame) -> DataFrame:
         """Give rows with a ``row_key`` and ``key_day`` their ``part``, without a shuffle."""
         whole_day = F.concat("key_day", F.lit(_BEFORE_BITS))

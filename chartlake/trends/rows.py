@@ -130,27 +130,6 @@ def fold_rows(
     return merged.withColumns(columns).select(rows.columns)
 
 
-def overlay_rows(stored: DataFrame, newer: DataFrame, retracted_put: int) -> DataFrame:
-    """Lay ``newer`` rows over ``stored`` ones, both one per key.
-
-    Under a key that is written, the cells of the put numbered ``retracted_put`` go as well.
-    """
-    old, new = (
-        rows.select("row_key", F.struct("*", _versioned_cells().alias("entries")).alias(name))
-        for rows, name in ((stored, "old"), (newer, "new"))
-    )
-
-    def stays(entry: Column) -> Column:
-        overwritten = F.array_contains("new.cells.label", entry.cells.label)
-        return (entry.versions.put_id != retracted_put) & ~overwritten
-
-    entries = F.concat(F.filter("old.entries", stays), "new.entries")
-    both = F.col("new").withField("cells", entries.cells).withField("versions", entries.versions)
-    row = F.when(F.col("old").isNull() | F.col("new").isNull(), F.coalesce("new", "old"))
-    joined = old.join(new, "row_key", "full").select(row.otherwise(both).alias("row"))
-    return joined.select(*(F.col("row")[name].alias(name) for name in STORED_ROWS.names))
-
-
 def current_rows(trend_rows: DataFrame) -> DataFrame:
     """One stored row per key."""
     return trend_rows if _is_stored(trend_rows) else merge_rows(as_stored(trend_rows))

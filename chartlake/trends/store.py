@@ -13,7 +13,7 @@ from chartlake.schemas import STRING, TREND_PUTS, extended
 from chartlake.sources.files import require_apart
 from chartlake.sources.tables import Partition, Table
 from chartlake.trends.key_ranges import KeyRanges, day_of_part, is_range
-from chartlake.trends.rows import STORED_ROWS, as_stored, merge_rows, overlay_rows, store_day
+from chartlake.trends.rows import STORED_ROWS, as_stored, fold_rows, store_day, thin_out
 
 # The put number of cells that a lookup wrote. No write log uses it.
 _LOOKUP_PUT = -(2**63)
@@ -65,7 +65,7 @@ class TrendStore:
         Puts may come in any order and any number of times.
         """
         rows = as_stored(puts)
-        self._rewrite(rows, lambda stored: merge_rows(stored.unionByName(rows) if stored else rows))
+        self._rewrite(rows, lambda _: rows)
 
     def put(self, packed: DataFrame, days: list[str]) -> None:
         """Write looked-up rows, one per key of these ``days``, as newer than what their keys hold.
@@ -75,7 +75,7 @@ class TrendStore:
         more than once.
         """
 
-        def overlay(stored: DataFrame | None) -> DataFrame:
+        def as_newest(stored: DataFrame | None) -> DataFrame:
             put_time = F.lit(datetime.now(UTC))
             if stored:
                 latest = stored.agg(F.max("last_put_time")).scalar()
@@ -84,10 +84,9 @@ class TrendStore:
             puts = packed.withColumns(
                 {"put_id": F.lit(_LOOKUP_PUT).cast("long"), "put_time": put_time, "meta": meta}
             )
-            rows = as_stored(puts.select(TREND_PUTS.names))
-            return overlay_rows(stored, rows, _LOOKUP_PUT) if stored else rows
+            return as_stored(puts.select(TREND_PUTS.names))
 
-        self._rewrite(packed.withColumn("key_day", store_day()), overlay, days)
+        self._rewrite(packed.withColumn("key_day", store_day()), as_newest, days, _LOOKUP_PUT)
 
     def replay(self, log: DataFrame, batches: int = 2) -> None:
         """Apply a whole write log in ``batches`` consecutive stretches of log numbers.
@@ -108,10 +107,15 @@ class TrendStore:
     def _rewrite(
         self,
         batch: DataFrame,
-        merged: Callable[[DataFrame | None], DataFrame],
+        new_rows: Callable[[DataFrame | None], DataFrame],
         days: Collection[str] | None = None,
+        retracted_put: int | None = None,
     ) -> None:
-        """Replace the parts that hold the keys of ``batch`` by ``merged(their rows, if any)``."""
+        """Merge ``new_rows(stored rows, if any)`` into the parts that hold the keys of ``batch``.
+
+        Cells are shuffled once, to a task for each new part, where one sort serves both the merge
+        and the file.
+        """
         keys = batch.select("row_key", "key_day")
         if days is None and self.table.partitions():
             days = [day for (day,) in keys.select("key_day").distinct().collect()]
@@ -123,11 +127,19 @@ class TrendStore:
         stored = self.table.read_partitions(touched).drop("part") if touched else None
         if stored:
             keys = keys.union(stored.select(keys.columns))
-        n_keys = dict(ranges.assign(keys.distinct()).groupBy("part").count().collect())
+        by_part = ranges.assign(keys.groupBy(keys.columns).count()).groupBy("part")
+        sizes = by_part.agg(F.count("*"), F.max("count")).collect()
+        n_keys = {part: n for part, n, _ in sizes}
         if days is not None and (others := set(map(day_of_part, n_keys)) - set(days)):
             raise ValueError(f"the rows have keys of other days than those given: {sorted(others)}")
         finer = ranges.refined(n_keys, self.keys_per_part)
-        self.table.replace(finer.assign(merged(stored)), touched)
+        rows = stored.unionByName(new_rows(stored)) if stored else new_rows(None)
+        rows = finer.assign(thin_out(rows, max((most for *_, most in sizes), default=0)))
+        parts = [part for coarse in n_keys for part in finer.parts_within(coarse)]
+        task = F.array_position(F.lit(parts).cast("array<string>"), F.col("part")) - 1
+        dealt = rows.withColumn("task", task.cast("int")).repartitionById(len(parts) or 1, "task")
+        merged = fold_rows(dealt, [*self.table.partition_by, "row_key", "task"], retracted_put)
+        self.table.without_rebalance().replace(merged, touched)
 
 
 def rekey_store(trend_rows: DataFrame, source: str, target: TrendStore) -> DataFrame:

@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake import schemas, session
+from chartlake.sources.tables import Table
 from chartlake.trends.analysis import stitch_history
 from chartlake.trends.archive import import_archive
+from chartlake.trends.rows import describe_rows
+from chartlake.trends.store import TrendStore
 from tests.builders import DAY, assert_rows, frame, put, utc
 from tests.test_physical_plans import plan_of
 
@@ -54,3 +57,29 @@ def test_histories_are_stitched_a_few_names_to_a_task(spark):
     assert_rows(history, [(f"tag{n}", *hour) for n in range(100) for hour in hours])
     assert shuffles_of_cells(history) == 1
     assert max(n for _, n in history.groupBy(F.spark_partition_id()).count().collect()) <= 2 * 12
+
+
+def test_a_write_to_the_store_shuffles_its_cells_once(spark, tmp_path, monkeypatch):
+    shuffles, writer = [], Table._writer
+
+    def watched(table: Table, rows: DataFrame):
+        shuffles.append(shuffles_of_cells(rows) + table.rebalance)
+        return writer(table, rows)
+
+    monkeypatch.setattr(Table, "_writer", watched)
+    store = TrendStore(spark, str(tmp_path))
+    log = [put(n, "2024-01-29_a", "2024-01-30", {f"x{n % 2}": str(n)}) for n in range(4)]
+    store.replay(frame(spark, schemas.TREND_PUTS, log))
+    assert shuffles == [1, 1]
+    assert describe_rows(store.rows()).first().cells == [("x0", "2"), ("x1", "3")]
+
+
+def test_a_crowded_key_is_merged_like_any_other(spark, tmp_path):
+    log = [put(n, "hot", "2024-01-30", {f"x{n % 2}": str(n)}, f"tag {n}") for n in range(200)]
+    log += [put(200 + n, "cool", "2024-01-30", {f"x{n}": None}) for n in range(2)]
+    store = TrendStore(spark, str(tmp_path))
+    store.replay(frame(spark, schemas.TREND_PUTS, log))
+    assert sorted(describe_rows(store.rows()).select("row_key", "meta_tag", "cells").collect()) == [
+        ("cool", None, [("x0", None), ("x1", None)]),
+        ("hot", "tag 199", [("x0", "198"), ("x1", "199")]),
+    ]
