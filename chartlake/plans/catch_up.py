@@ -15,7 +15,7 @@ from chartlake.sources.queue import TagQueue
 from chartlake.sources.scratch import materialize, scratch
 from chartlake.trends.lookup import InterestService
 from chartlake.trends.requests import LookupPolicy
-from chartlake.trends.series import pack_trend_rows
+from chartlake.trends.series import packed_sizes
 
 log = logging.getLogger(__name__)
 
@@ -58,13 +58,13 @@ def catch_up_nights(
 
 def _account(tags: DataFrame, queue: TagQueue, tables: TrendTables, days: list[date]) -> DataFrame:
     answered, pending = tables.answered(days), queue.pending.read(missing_ok=True)
-    one, cells = F.lit(1), F.array_size("cells")
+    one, written, cells = F.lit(1), F.col("n_cells"), F.array_size("cells.reading")
     every_day = F.explode(F.sequence(F.lit(days[0]), F.lit(days[-1])))
     shares = [
         (queue.spark.range(1, numPartitions=1).select(every_day.alias("day")), "day", {}),
         (tags, "partition_dt", {"n_tags": one}),
         (answered.join(tags, _PAIR, "left_semi"), "partition_dt", {"n_answered": one}),
-        (pack_trend_rows(answered), "meta_date", {"rows_written": one, "cells_written": cells}),
+        (packed_sizes(answered), "partition_dt", {"rows_written": one, "cells_written": written}),
         (tables.store.rows_of_days(days), "key_day", {"stored_cells": cells}),
         (pending.select(_PAIR).distinct(), "partition_dt", {"open_tags": one}),
     ]

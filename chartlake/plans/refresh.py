@@ -15,7 +15,7 @@ from chartlake.functions.trend_keys import trend_row_key
 from chartlake.operators.joins import lookup_join
 from chartlake.operators.tally import Tally
 from chartlake.plans.queue_tags import queue_day
-from chartlake.session import run_together
+from chartlake.session import run_together, tasks_for
 from chartlake.sources.queue import TagQueue
 from chartlake.sources.scratch import Keep, scratch
 from chartlake.sources.tables import parquet_table
@@ -151,10 +151,13 @@ def store_trends(
 
         done = [day for day in days if day not in report.open_days]
         answered, marked = tables.answered(done), days if mark_open else done
+        # Writing sorts a row for each hour, so the tasks follow the number of series.
+        tasks = tasks_for(spark, report.counts["ok"] + report.counts["known"])
+        queued_answers = answered.repartition(tasks, *_PAIR).join(pairs, _PAIR, "left_semi")
         *_, written = run_together(
             spark,
             [
-                partial(tables.series.add, answered.join(pairs, _PAIR, "left_semi"), done),
+                partial(tables.series.add, queued_answers, done),
                 partial(tables.series.mark_failed, tables.without_points(marked), marked),
                 partial(_put_rows, tables.store, answered, pairs, done, keep),
             ],

@@ -6,7 +6,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,16 +58,19 @@ class InterestService:
 
 def recorded_service(responses: DataFrame) -> InterestService:
     """A service that replays a table of recorded tries, for reruns that must spend no quota."""
+    n_successes = cache(responses.where(F.col("status") == _SUCCESS_STATUS).count)
 
     def attach(requests: DataFrame, policy: LookupPolicy) -> DataFrame:
         # There is one timeframe for each day that is asked about.
         timeframes = F.broadcast(requests.select("timeframe").distinct())
         tries = _tries(responses, policy.attempts).join(timeframes, "timeframe", "left_semi")
         recording = F.when(F.count("response_id") > 0, F.struct(_first_success().alias("answer")))
+        tasks = tasks_for(responses.sparkSession, n_successes())
         # Requests and tries meet in one grouping. A join would shuffle the points a second time,
         # or broadcast them on the strength of their small size on disk.
         return (
             requests.unionByName(tries, allowMissingColumns=True)
+            .repartition(tasks, "tag", "timeframe")
             .groupBy("tag", "timeframe")
             .agg(F.max("partition_dt").alias("partition_dt"), recording.alias("context"))
             .dropna(subset="partition_dt")

@@ -86,16 +86,7 @@ def pack_trend_rows(answers: DataFrame) -> DataFrame:
     Tags that clean to the same name would overwrite each other, so of those with any cell the
     smallest wins whole; it is given as ``source_tag``.
     """
-    usable = F.filter(
-        "points", lambda point: point.interest.isNotNull() & _in_period(point.ts, "partition_dt")
-    )
-    winners = (
-        answers.where(F.array_size("points") > 0)
-        .select("partition_dt", "tag", computed_once(usable).alias("points"))
-        .where(F.array_size("points") > 0)
-        .groupBy("partition_dt", series_name("tag").alias("name"))
-        .agg(F.min_by(F.struct("tag", "points"), "tag").alias("winner"))
-    )
+    winners = _winners(answers, F.col("points"))
     cells = F.transform(
         F.sort_array("winner.points"),
         lambda point: F.struct(
@@ -111,6 +102,12 @@ def pack_trend_rows(answers: DataFrame) -> DataFrame:
     )
 
 
+def packed_sizes(answers: DataFrame) -> DataFrame:
+    """``partition_dt`` and ``n_cells`` of each row that :func:`pack_trend_rows` would give."""
+    winners = _winners(answers, F.array_size("points").alias("n_cells"))
+    return winners.select("partition_dt", "winner.n_cells")
+
+
 def align_on_shared_hours(series: DataFrame) -> DataFrame:
     """Give every ``tag`` a row for each ``hour`` that any has, with null ``interest`` in the gaps.
 
@@ -127,6 +124,20 @@ def align_on_shared_hours(series: DataFrame) -> DataFrame:
     )
 
 
+def _winners(answers: DataFrame, value: Column) -> DataFrame:
+    """Per day and series ``name`` the ``winner``: its ``tag`` and a value of its usable points."""
+    usable = F.filter(
+        "points", lambda point: point.interest.isNotNull() & _in_period(point.ts, "partition_dt")
+    )
+    return (
+        answers.where(F.array_size("points") > 0)
+        .select("partition_dt", "tag", computed_once(usable).alias("points"))
+        .where(F.array_size("points") > 0)
+        .groupBy("partition_dt", series_name("tag").alias("name"))
+        .agg(F.min_by(F.struct("tag", value), "tag").alias("winner"))
+    )
+
+
 def _in_period(hour: Column, day: str) -> Column:
     on_the_hour = F.pmod(F.unix_micros(hour), F.lit(3_600_000_000)) == 0
     return hour.between(period_start(day), period_end(day)) & on_the_hour

@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake import schemas, session
+from chartlake.plans.refresh import TrendTables, store_trends
 from chartlake.sources.tables import Table
 from chartlake.trends.analysis import stitch_history
 from chartlake.trends.archive import import_archive
+from chartlake.trends.lookup import ANSWERS, NO_WAITS, InterestService
 from chartlake.trends.rows import describe_rows
+from chartlake.trends.series import pack_trend_rows, packed_sizes
 from chartlake.trends.store import TrendStore
 from tests.builders import DAY, assert_rows, frame, put, utc
 from tests.test_physical_plans import plan_of
@@ -83,3 +86,20 @@ def test_a_crowded_key_is_merged_like_any_other(spark, tmp_path):
         ("cool", None, [("x0", None), ("x1", None)]),
         ("hot", "tag 199", [("x0", "198"), ("x1", "199")]),
     ]
+
+
+def test_the_hours_of_a_large_night_are_written_by_many_tasks(spark, tmp_path):
+    hour, tables = utc("2024-01-29 00:00"), TrendTables(spark, str(tmp_path))
+    tags = frame(spark, "partition_dt date, tag string", [(DAY, f"tag{n}") for n in range(200)])
+    store_trends(tables, InterestService(lambda _: [(hour, 1, False)]), NO_WAITS, tags)
+    sizes = rows_per_file(tmp_path / "series/failed=false")
+    assert sum(sizes) == 200 * 168 and max(sizes) <= 20 * 168
+
+
+def test_packed_rows_are_measured_without_being_packed(spark):
+    usable, late = (utc("2024-01-29 00:00"), 1, False), (utc("2024-01-30 00:00"), 1, False)
+    points = {"A": [late], "a": [usable, late], "B": [usable], "b": [usable] * 2, "c": None}
+    rows = [{"partition_dt": DAY, "tag": tag, "points": some} for tag, some in points.items()]
+    answers = frame(spark, ANSWERS, rows)
+    assert_rows(packed_sizes(answers), [(DAY, 1), (DAY, 1)])
+    assert_rows(pack_trend_rows(answers).select(F.size("cells")), [(1,), (1,)])
