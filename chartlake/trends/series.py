@@ -1,4 +1,8 @@
-"""From looked-up answers to hourly series and keyed rows, and series on a shared time axis."""
+"""From looked-up answers to hourly series and keyed rows, and series on a shared time axis.
+
+An answer's points are only ever read as ``points.ts`` and ``points.interest``, so that Spark prunes
+them to those two lists at the scan. Any use of ``points`` whole carries it through every shuffle.
+"""
 
 from __future__ import annotations
 
@@ -52,8 +56,8 @@ class SeriesTable:
         """Write the hours of those ``answers`` of some days that have points and are not stored."""
         openings = self._hours.read_partitions(days).where(F.col("hour") == period_start("as_of"))
         written = openings.select(F.col("as_of").alias("partition_dt"), "tag")
-        new = answers.where(F.array_size("points") > 0).join(written, written.columns, "left_anti")
-        self._hours.append(align_to_period(new))
+        with_points = answers.where(F.array_size("points.ts") > 0)
+        self._hours.append(align_to_period(with_points.join(written, written.columns, "left_anti")))
 
     def mark_failed(self, pairs: DataFrame, days: list[date]) -> None:
         """Mark these ``partition_dt`` and ``tag`` rows as failed, and no other tag of the days."""
@@ -66,12 +70,9 @@ def align_to_period(answers: DataFrame) -> DataFrame:
     """Answers as ``SERIES``: every hour of the request period and no other, gaps as null."""
     hours = period_hours("partition_dt")
     # Zipping pads the shorter list, so the missing hours at the end get a null interest.
-    filled = F.arrays_zip(
-        F.concat("points.ts", F.array_except(hours, "points.ts")).alias("hour"),
-        F.col("points.interest").alias("interest"),
-    )
-    answered = F.zeroifnull(F.array_size("points")) > 0
-    rows = answers.select(
+    filled = F.arrays_zip(F.concat("ts", F.array_except(hours, "ts")).alias("hour"), "interest")
+    answered = F.zeroifnull(F.array_size("ts")) > 0
+    rows = answers.select("partition_dt", "tag", "points.ts", "points.interest").select(
         F.col("partition_dt").alias("as_of"),
         "tag",
         (~answered).alias("failed"),
@@ -86,9 +87,9 @@ def pack_trend_rows(answers: DataFrame) -> DataFrame:
     Tags that clean to the same name would overwrite each other, so of those with any cell the
     smallest wins whole; it is given as ``source_tag``.
     """
-    winners = _winners(answers, F.col("points"))
+    winners = _winners(answers, ts=F.col("points.ts"), interest=F.col("points.interest"))
     cells = F.transform(
-        F.sort_array("winner.points"),
+        F.sort_array(F.arrays_zip("winner.ts", "winner.interest")),
         lambda point: F.struct(
             hour_label(point.ts).alias("label"), point.interest.cast("string").alias("reading")
         ),
@@ -104,7 +105,7 @@ def pack_trend_rows(answers: DataFrame) -> DataFrame:
 
 def packed_sizes(answers: DataFrame) -> DataFrame:
     """``partition_dt`` and ``n_cells`` of each row that :func:`pack_trend_rows` would give."""
-    winners = _winners(answers, F.array_size("points").alias("n_cells"))
+    winners = _winners(answers, n_cells=F.array_size("points"))
     return winners.select("partition_dt", "winner.n_cells")
 
 
@@ -124,17 +125,20 @@ def align_on_shared_hours(series: DataFrame) -> DataFrame:
     )
 
 
-def _winners(answers: DataFrame, value: Column) -> DataFrame:
-    """Per day and series ``name`` the ``winner``: its ``tag`` and a value of its usable points."""
+def _winners(answers: DataFrame, **values: Column) -> DataFrame:
+    """Per day and series ``name`` the ``winner``: its ``tag`` and values of its usable points."""
     usable = F.filter(
-        "points", lambda point: point.interest.isNotNull() & _in_period(point.ts, "partition_dt")
+        F.arrays_zip("points.ts", "points.interest"),
+        lambda point: point.interest.isNotNull() & _in_period(point.ts, "partition_dt"),
     )
+    rival = F.struct("tag", *(value.alias(name) for name, value in values.items()))
     return (
-        answers.where(F.array_size("points") > 0)
+        answers.where(F.array_size("points.ts") > 0)
         .select("partition_dt", "tag", computed_once(usable).alias("points"))
         .where(F.array_size("points") > 0)
+        .select("partition_dt", "tag", rival.alias("rival"))
         .groupBy("partition_dt", series_name("tag").alias("name"))
-        .agg(F.min_by(F.struct("tag", value), "tag").alias("winner"))
+        .agg(F.min_by("rival", "tag").alias("winner"))
     )
 
 
