refresh_tag_trends: join answers to the queue only on days that need it

Symptom: Draining the queue wrote and read 185 MB of shuffle for 9 MB of input.
Evidence: Two semi joins picked the queued tags' answers out of the log, one for the series and one for the store. They shuffled 36 MB and removed no row, as a night that is looked up for the first time has no other answers.
Fix: An anti join on day and tag alone finds the days that also hold answers to other tags. Only those days go through the two joins; the others go straight to their writes. Nothing new is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1487 -> 1240 s, shuffle 2.00 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.50 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 370 -> 370 MB; at 6 GB of input CPU 4506 -> 4245 s, shuffle 16.71 -> 6.81 GB, spill 1.56 -> 1.56 GB, read 3.06 -> 2.95 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 914 -> 914 MB; with hot keys, at 1 GB of input CPU 1377 -> 1257 s, shuffle 2.00 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.50 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 370 -> 370 MB.

@@ -141,7 +141,9 @@ def store_trends(
         extent = {"n": F.count("*"), "days": F.collect_set("partition_dt")}
         queued = Tally(tags.select(_PAIR).distinct(), **extent)
         pairs, days = keep(queued.rows), sorted(queued["days"])
-        unasked = pairs.join(tables.answered(days), _PAIR, "left_anti")
+        known = tables.answered(days)
+        mixed_days = tables.answers.partitions_of(known.join(pairs, _PAIR, "left_anti"))
+        unasked = pairs.join(known, _PAIR, "left_anti")
         unasked = keep(unasked) if policy.pause_seconds else unasked
         silent = set(days) - _look_up(tables, service, policy, unasked, days, report)
         report.counts.update(known=queued["n"] - report.counts.total(), tags=queued["n"])
@@ -150,16 +152,20 @@ def store_trends(
         report.open_days |= silent
 
         done = [day for day in days if day not in report.open_days]
-        answered, marked = tables.answered(done), days if mark_open else done
+        marked = days if mark_open else done
+        # A join shuffles the points, and only a day that also has answers to other tags needs one.
+        own = tables.answered([day for day in done if day not in mixed_days])
+        mixed = tables.answered([day for day in done if day in mixed_days])
+        queued_answers = own.unionByName(mixed.join(pairs, _PAIR, "left_semi"))
+        rivals = own.unionByName(_rivals_of(pairs, mixed))
         # Writing sorts a row for each hour, so the tasks follow the number of series.
         tasks = tasks_for(spark, report.counts["ok"] + report.counts["known"])
-        queued_answers = answered.repartition(tasks, *_PAIR).join(pairs, _PAIR, "left_semi")
         *_, written = run_together(
             spark,
             [
-                partial(tables.series.add, queued_answers, done),
+                partial(tables.series.add, queued_answers.repartition(tasks, *_PAIR), done),
                 partial(tables.series.mark_failed, tables.without_points(marked), marked),
-                partial(_put_rows, tables.store, answered, pairs, done, keep),
+                partial(_put_rows, tables.store, rivals, done, keep),
             ],
         )
     report.counts.update(written)
@@ -293,13 +299,14 @@ def _log_answers(tables: TrendTables, answers: DataFrame, report: RunReport) ->
     return set(tally["answered_days"])
 
 
-def _put_rows(
-    store: TrendStore, answered: DataFrame, pairs: DataFrame, days: list[date], keep: Keep
-) -> dict[str, int]:
+def _rivals_of(pairs: DataFrame, answered: DataFrame) -> DataFrame:
     # Every tag that cleans to a touched key competes for it, whichever item it came in.
     key = trend_row_key("partition_dt", "tag").alias("row_key")
     touched = pairs.select(key).distinct()
-    rivals = lookup_join(answered.select("*", key), touched, "row_key", "left_semi")
+    return lookup_join(answered.select("*", key), touched, "row_key", "left_semi").drop("row_key")
+
+
+def _put_rows(store: TrendStore, rivals: DataFrame, days: list[date], keep: Keep) -> dict[str, int]:
     sizes = {"rows_written": F.count("*"), "cells_written": F.zeroifnull(F.sum(F.size("cells")))}
     packed = Tally(pack_trend_rows(rivals), **sizes)
     store.put(keep(packed.rows), [str(day) for day in days])

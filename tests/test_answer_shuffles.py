@@ -12,8 +12,9 @@ from chartlake.plans.refresh import TrendTables, store_trends
 from chartlake.sources import scratch
 from chartlake.sources.tables import Table
 from chartlake.trends.lookup import ANSWERS, NO_WAITS, InterestService
+from chartlake.trends.rows import unpack_trend_rows
 from chartlake.trends.series import align_to_period, pack_trend_rows, packed_sizes
-from tests.builders import DAY, assert_rows, frame, utc
+from tests.builders import DAY, assert_rows, frame, jan, rows_of, utc
 
 HOUR = utc("2024-01-25 00:00")
 LABEL = "value:2024-01-25_00"
@@ -93,3 +94,30 @@ def test_odd_points_are_packed_and_aligned(spark):
             (None, False, 2 * 168, 2 * 3),
         ],
     )
+
+
+def test_a_new_night_shuffles_its_points_once_for_each_copy(spark, tables, shuffled_points):
+    look_up(spark, tables, (jan(28), "a"))
+    tables.answers.append(frame(spark, ANSWERS, [(DAY, "c", "failed", None, None, "refused")]))
+    shuffled_points.clear()
+    look_up(spark, tables, (DAY, "a"), (DAY, "b"))
+    assert len(shuffled_points) == 2
+
+
+def test_answers_to_other_tags_are_left_alone_but_compete_for_keys(spark, tables):
+    # A run that stopped before its writes has left these in the log.
+    earlier = [(DAY, tag, "ok", 1, [(HOUR, 7, False)], None) for tag in ("A", "other", None)]
+    tables.answers.append(frame(spark, ANSWERS, earlier))
+    pairs = [(DAY, "a"), (jan(28), "b"), (jan(28), "B"), (jan(28), None), (None, "c")]
+    for _ in range(2):
+        report = look_up(spark, tables, *pairs, *pairs)
+        assert report.counts["rows_written"] == report.counts["cells_written"] == 2
+        stored = unpack_trend_rows(tables.store.rows())
+        assert_rows(stored, [(DAY, "a", HOUR, 7), (jan(28), "b", HOUR, ord("B"))])
+        hours = tables.series.read().groupBy("as_of", "tag").count()
+        assert_rows(hours, [(*pair, 168) for pair in pairs[:3]])
+
+
+def test_no_tags_write_nothing(spark, tables):
+    assert look_up(spark, tables).counts.total() == 0
+    assert rows_of(tables.series.read()) == rows_of(tables.store.rows()) == []
