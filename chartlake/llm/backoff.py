language_model_scores: count and join n-grams on one shuffle

Symptom: Scoring 0.51 GB of documents against their own counts wrote and read 4,012 MB of shuffle.
Evidence: Each block's n-grams went to the same hash partitions twice, 1,573 MB to be counted and 1,535 MB to ask for those counts, and the count table followed with 163 MB.
Fix: The n-grams carry their block's number, so the task that counts a partition also joins it to them. The count table is still written in full, other documents are joined to it as before, and nothing is broadcast.
Effect: at 0.6 GB of input CPU 1061 -> 1196 s, shuffle 4.49 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 4.20 -> 2.62 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 12014 -> 10344 s, shuffle 93.17 -> 50.99 GB, spill 0.00 -> 0.00 GB, read 47.71 -> 29.51 GB, longest task 29 -> 36 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 0.6 GB of input CPU 560 -> 451 s, shuffle 1.25 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.74 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -3,7 +3,8 @@
 A word scores count(n-gram) / count(its context) at the longest order that was seen, times a penalty
 for each order it had to back off. The counts never leave the cluster: they are a table partitioned
 by the n-grams' hashes. The documents' exploded n-grams are joined to it by the same partitions, and
-the scores are summed per document.
+the scores are summed per document. Where a corpus is scored against itself, one shuffle of its
+n-grams serves both the count and the join.
 
 N-grams travel as packed cells (see :mod:`dealing`). Within a block of documents each is listed
 once, so the commonest word costs a partition no more than the rarest.
@@ -11,8 +12,9 @@ once, so the commonest word costs a partition no more than the rarest.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,16 @@ _PARTITION_TEXT_BYTES = 6 << 20
 _COUNTS = "partition int, ngrams binary, counts binary"
 
 
+@dataclass(frozen=True)
+class JoinedCounts:
+    """``docs`` in ``blocks``. ``replies`` has their n-grams' counts, as dealt by ``answering``."""
+
+    docs: DataFrame
+    blocks: DataFrame
+    answering: Dealer
+    replies: DataFrame
+
+
 @dataclass(frozen=True)
 class NgramCounts:
     """``table`` has a row per ``partition``, with its sorted ``ngrams`` and their ``counts``."""
@@ -37,34 +49,38 @@ class NgramCounts:
     table: DataFrame
     order: int
     partitions: int
+    joined: JoinedCounts | None = None
 
 
 def count_ngrams(
-    docs: DataFrame, order: int = 3, min_count: int = 1, rounds: int = 2
+    docs: DataFrame,
+    order: int = 3,
+    min_count: int = 1,
+    rounds: int = 2,
+    keep_joined: Keep | None = None,
 ) -> NgramCounts:
     """Count the n-grams of all documents, from single words up to ``order``.
 
     Words are split at ASCII white space, with A-Z in lower case, and no n-gram crosses documents.
     Null and empty texts add nothing, repeated rows count each time, and no rows give no counts. The
     partitions are worked through in ``rounds``, which divides the disk space of the shuffle.
+
+    Give ``keep_joined`` if ``docs`` themselves are to be scored. Each partition is then joined to
+    their n-grams by the task that counted them, and both results are written by that function.
     """
     spark, texts = docs.sparkSession, tasks.texts_of(docs)
     round_bytes = tasks.total_bytes(texts) // rounds
     buckets = tasks.parts_for(spark, round_bytes, _PARTITION_TEXT_BYTES)
-    dealer = Dealer(buckets, {"ngrams": np.uint64, "counts": np.int64})
+    dealer = Dealer(buckets, {"ngrams": np.uint64, "counts": np.int64, "block": np.int32})
     partitions = rounds * buckets
 
-    def count_round(turn: int) -> DataFrame:
-        def explode(batch: pa.RecordBatch) -> list:
-            keys = _all_keys(hash_words(batch["text"]), order)
-            keys = _of_round(keys, partitions, rounds, turn)
-            ngrams, counts = np.unique(keys, return_counts=True)
-            return dealer.deal(_partition_of(ngrams, partitions) // rounds, ngrams, counts)
-
-        dealt = tasks.map_batches(texts, explode, dealer.schema, "text")
-        return dealer.map_buckets(dealt, add_up, _COUNTS)
+    def explode(turn: int, text: pa.Array, bucket: int = 0) -> list:
+        keys = _of_round(_all_keys(hash_words(text), order), partitions, rounds, turn)
+        ngrams, counts = np.unique(keys, return_counts=True)
+        block = np.full(len(ngrams), bucket, np.int32)
+        return dealer.deal(_partition_of(ngrams, partitions) // rounds, ngrams, counts, block)
 
-    def add_up(ngrams: np.ndarray, counts: np.ndarray) -> list:
+    def add_up(ngrams: np.ndarray, counts: np.ndarray, _: np.ndarray) -> list:
         by_key = np.argsort(ngrams)
         runs = arrays.run_bounds(ngrams[by_key])
         totals = arrays.run_sums(counts[by_key], runs)
@@ -72,9 +88,28 @@ def count_ngrams(
         cells = ([arrays.pack(column[frequent])] for column in (ngrams[by_key[runs[:-1]]], totals))
         return [_partition_of(ngrams[:1], partitions), *cells]
 
+    def add_up_and_join(ngrams: np.ndarray, counts: np.ndarray, block: np.ndarray) -> list:
+        stored = pa.table(add_up(ngrams, counts, block), ["partition", "ngrams", "counts"])
+        replies = answering.deal(block, *_look_up(ngrams, stored, partitions))
+        return [*stored.columns, [list(zip(*replies))]]
+
+    def count_round(turn: int) -> DataFrame:
+        dealt = tasks.map_batches(texts, lambda b: explode(turn, b["text"]), dealer.schema, "text")
+        return materialize(dealer.map_buckets(dealt, add_up, _COUNTS))
+
+    def joined_round(turn: int) -> DataFrame:
+        dealt = _map_blocks(blocks, partial(explode, turn), dealer.schema)
+        schema = f"{_COUNTS}, replies array<struct<{answering.schema}>>"
+        return keep_joined(dealer.map_buckets(dealt, add_up_and_join, schema))
+
     with tasks.steps(spark):
-        parts = [materialize(count_round(turn)) for turn in range(rounds)]
-    return NgramCounts(reduce(DataFrame.union, parts), order, partitions)
+        if not keep_joined:
+            table = reduce(DataFrame.union, map(count_round, range(rounds)))
+            return NgramCounts(table, order, partitions)
+        blocks, answering = _in_blocks(texts, keep_joined)
+        both = reduce(DataFrame.union, map(joined_round, range(rounds)))
+    joined = JoinedCounts(docs, blocks, answering, both.select(F.inline("replies")))
+    return NgramCounts(both.drop("replies"), order, partitions, joined)
 
 
 def score_documents(
@@ -92,24 +127,7 @@ def score_documents(
     ratios. Texts of any length are scored whole, every row with an id gives one row, no rows give
     no rows, and other columns are ignored.
     """
-    order, partitions = model.order, model.partitions
-
-    def requests(turn: int) -> DataFrame:
-        def explode(batch: pa.RecordBatch) -> list:
-            keys = _all_keys(hash_words(batch["texts"].flatten()), order)
-            asked = arrays.distinct(_of_round(keys, partitions, rounds, turn))
-            block = np.full(len(asked), batch["bucket"][0].as_py(), np.int32)
-            return asking.deal(_partition_of(asked, partitions) // rounds, asked, block)
-
-        return asking.gathered(tasks.map_batches(blocks, explode, asking.schema, limit=1))
-
-    def look_up(asked: pa.Table, stored: pa.Table) -> list:
-        ngrams = np.append(arrays.unpack_all(stored["ngrams"], np.uint64), np.uint64(2**64 - 1))
-        counts = np.append(arrays.unpack_all(stored["counts"], np.int64), 0)
-        wanted, block = asking.unpack(asked)
-        places = np.searchsorted(ngrams, wanted)
-        partition = np.repeat(_partition_of(wanted[:1], partitions).astype(np.int32), len(wanted))
-        return answering.deal(block, partition, counts[places] * (ngrams[places] == wanted))
+    order, joined = model.order, model.joined
 
     def score(block: pa.Table, replies: pa.Table) -> list:
         words = hash_words(arrays.flat_lists(block["texts"])[0])
@@ -120,19 +138,12 @@ def score_documents(
         return [doc_ids, *_sums(words, counts[places], order, penalty)]
 
     with tasks.steps(docs.sparkSession) as keep:
-        blocks, n_blocks = _in_blocks(tasks.texts_of(docs), keep)
-        asking = Dealer(-(-partitions // rounds), {"ngrams": np.uint64, "block": np.int32})
-        answering = Dealer(n_blocks, {"partition": np.int32, "counts": np.int64})
-        table = model.table.withColumn("bucket", F.floor(F.col("partition") / rounds).cast("int"))
-        replies = []
-        for turn in range(rounds):
-            stored = table.where(F.col("partition") % rounds == turn)
-            sides = requests(turn), tasks.task_per_part(stored, "bucket", asking.buckets)
-            joined = tasks.map_paired_groups(*sides, ["bucket"], look_up, answering.schema)
-            replies.append(keep(joined))
+        if not joined or joined.docs is not docs:
+            joined = _join_counts(docs, model, rounds, keep)
+        answering = joined.answering
         schema = "doc_id long, n_words long, log_score double, top_order long"
-        answered = answering.gathered(reduce(DataFrame.union, replies))
-        blocks = tasks.task_per_part(blocks, "bucket", n_blocks)
+        answered = answering.gathered(joined.replies)
+        blocks = tasks.task_per_part(joined.blocks, "bucket", answering.buckets)
         sums = tasks.map_paired_groups(blocks, answered, ["bucket"], score, schema)
         return materialize(
             sums.select(
@@ -150,12 +161,48 @@ def score_corpus(docs: DataFrame, order: int = 3, penalty: float = 0.4) -> DataF
 
     An n-gram seen once then has a count of zero, so storing it would change no score.
     """
-    counts = count_ngrams(docs, order, min_count=2)
-    return score_documents(docs, counts, penalty, leave_one_out=True)
+    with tasks.steps(docs.sparkSession) as keep:
+        counts = count_ngrams(docs, order, min_count=2, keep_joined=keep)
+        return score_documents(docs, counts, penalty, leave_one_out=True)
+
+
+def _join_counts(docs: DataFrame, model: NgramCounts, rounds: int, keep: Keep) -> JoinedCounts:
+    """Send each block's distinct n-grams to their partitions of the table, for their counts."""
+    order, partitions = model.order, model.partitions
+    blocks, answering = _in_blocks(tasks.texts_of(docs), keep)
+    asking = Dealer(-(-partitions // rounds), {"ngrams": np.uint64, "block": np.int32})
+
+    def explode(turn: int, text: pa.Array, bucket: int) -> list:
+        keys = _all_keys(hash_words(text), order)
+        asked = arrays.distinct(_of_round(keys, partitions, rounds, turn))
+        block = np.full(len(asked), bucket, np.int32)
+        return asking.deal(_partition_of(asked, partitions) // rounds, asked, block)
+
+    def reply(asked: pa.Table, stored: pa.Table) -> list:
+        wanted, block = asking.unpack(asked)
+        return answering.deal(block, *_look_up(wanted, stored, partitions))
+
+    table = model.table.withColumn("bucket", F.floor(F.col("partition") / rounds).cast("int"))
+    replies = []
+    for turn in range(rounds):
+        requests = asking.gathered(_map_blocks(blocks, partial(explode, turn), asking.schema))
+        stored = table.where(F.col("partition") % rounds == turn)
+        sides = requests, tasks.task_per_part(stored, "bucket", asking.buckets)
+        replies.append(keep(tasks.map_paired_groups(*sides, ["bucket"], reply, answering.schema)))
+    return JoinedCounts(docs, blocks, answering, reduce(DataFrame.union, replies))
+
+
+def _look_up(wanted: np.ndarray, stored: pa.Table, partitions: int) -> list[np.ndarray]:
+    """The partition and the count of each of some n-grams, from their one row of the table."""
+    ngrams = np.append(arrays.unpack_all(stored["ngrams"], np.uint64), np.uint64(2**64 - 1))
+    counts = np.append(arrays.unpack_all(stored["counts"], np.int64), 0)
+    places = np.searchsorted(ngrams, wanted)
+    partition = np.repeat(_partition_of(wanted[:1], partitions).astype(np.int32), len(wanted))
+    return [partition, counts[places] * (ngrams[places] == wanted)]
 
 
-def _in_blocks(texts: DataFrame, keep: Keep) -> tuple[DataFrame, int]:
-    """A row of ``doc_ids`` and ``texts`` for each batch, and a bound on their ``bucket``."""
+def _in_blocks(texts: DataFrame, keep: Keep) -> tuple[DataFrame, Dealer]:
+    """A ``bucket`` of ``doc_ids`` and ``texts`` for each batch, and a dealer of counts to them."""
 
     def to_block(batch: pa.RecordBatch) -> list:
         ends = np.array([0, len(batch)])
@@ -166,7 +213,17 @@ def _in_blocks(texts: DataFrame, keep: Keep) -> tuple[DataFrame, int]:
     blocks = keep(blocks.withColumns({"task": F.spark_partition_id(), "nth": nth}))
     n_tasks, most = (n or 1 for n in blocks.agg(F.max("task") + 1, F.max("nth") + 1).first())
     bucket = (F.col("nth") * n_tasks + F.col("task")).cast("int")
-    return blocks.select(bucket.alias("bucket"), "doc_ids", "texts"), n_tasks * most
+    answering = Dealer(n_tasks * most, {"partition": np.int32, "counts": np.int64})
+    return blocks.select(bucket.alias("bucket"), "doc_ids", "texts"), answering
+
+
+def _map_blocks(blocks: DataFrame, work: Callable[[pa.Array, int], list], schema: str) -> DataFrame:
+    """Apply ``work`` to the texts and the ``bucket`` of each block."""
+
+    def run(block: pa.RecordBatch) -> list:
+        return work(block["texts"].flatten(), block["bucket"][0].as_py())
+
+    return tasks.map_batches(blocks, run, schema, limit=1)
 
 
 def _all_keys(words: Words, order: int) -> np.ndarray:

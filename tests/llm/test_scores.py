@@ -15,7 +15,7 @@ from chartlake.llm import dealing, lasso, quality
 from chartlake.llm.backoff import count_ngrams, score_corpus, score_documents
 from chartlake.llm.queries import judge_quality, read_table
 from chartlake.sources.scratch import materialize
-from tests.builders import frame
+from tests.builders import frame, rows_of
 from tests.comparing import data_dir
 from tests.llm.corpus import by_id, documents, odd_corpus, prose
 
@@ -81,6 +81,36 @@ def test_corpora_with_next_to_no_words(spark, texts):
     assert scores == pytest.approx(brute_force(texts, texts, 3, 1))
 
 
+def test_a_corpus_shuffles_each_blocks_ngrams_once(spark, monkeypatch):
+    shuffled, gathered = [], dealing.Dealer.gathered
+
+    def watched(dealer: dealing.Dealer, dealt):
+        if "ngrams" in dealer.fields:
+            shuffled.extend(dealer.unpack(dealt.toArrow())[0])
+        return gathered(dealer, dealt)
+
+    monkeypatch.setattr(dealing.Dealer, "gathered", watched)
+    score_corpus(documents(spark, [prose(0, 200, 50)]))
+    assert set(Counter(shuffled).values()) == {1}
+
+
+def test_a_corpus_scores_exactly_as_against_its_stored_counts(spark):
+    rows = list(enumerate(odd_corpus()))
+    docs = frame(spark, "doc_id long, text string", [*rows, *rows[:5], (None, prose(2, 50))])
+    apart = score_documents(docs, count_ngrams(docs, min_count=2), leave_one_out=True)
+    scores = rows_of(score_corpus(docs))
+    assert scores == rows_of(apart) and len(scores) == len(rows) + 5
+
+
+def test_counts_that_are_joined_to_their_corpus_still_score_other_documents(spark):
+    corpus = [prose(seed, 80, 50) for seed in range(50)]
+    texts = [corpus[0], prose(99, 80, 50), "never seen before", None]
+    model = count_ngrams(documents(spark, corpus), keep_joined=materialize)
+    assert rows_of(model.table) == rows_of(count_ngrams(documents(spark, corpus)).table)
+    scores = score_documents(documents(spark, texts), model)
+    assert by_id(scores, "log_score") == pytest.approx(brute_force(corpus, texts, 3, 0))
+
+
 def test_held_out_accuracy(spark):
     docs, labels = (read_table(spark, data_dir("sf0.1"), name) for name in ("documents", "labels"))
     judged = judge_quality(docs, labels.where("doc_id % 3 != 0"))
