refresh_tag_trends: spell out looked-up cells after the store's shuffle

Symptom: Draining the queue still wrote and read 150 MB of shuffle for 9 MB of input.
Evidence: The shuffle that deals rows to the store's parts took 52 MB, because each hour already had its text label and reading. The same hours took 17 MB as numbers one step earlier.
Fix: Packed rows also give their points, and TrendStore.put takes those in place of cells and formats them in the task that writes the part. Rows that come with cells are written as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1487 -> 1240 s, shuffle 2.00 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.50 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 370 -> 370 MB; at 6 GB of input CPU 4506 -> 4245 s, shuffle 16.71 -> 6.81 GB, spill 1.56 -> 1.56 GB, read 3.06 -> 2.95 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 914 -> 914 MB; with hot keys, at 1 GB of input CPU 1377 -> 1257 s, shuffle 2.00 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.50 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 370 -> 370 MB.

@@ -68,6 +68,16 @@ def hour_label(hour: Column | str) -> Column:
     return F.concat(F.lit(VALUE_FAMILY), _text(utc_date(hour)), F.lit("_"), two_digits)
 
 
+def text_cells(points: str) -> Column:
+    """A cell for each hour, in order of time, from a struct of ``ts`` and ``interest`` lists."""
+    return F.transform(
+        F.sort_array(F.arrays_zip(f"{points}.ts", f"{points}.interest")),
+        lambda point: F.struct(
+            hour_label(point.ts).alias("label"), _text(point.interest).alias("reading")
+        ),
+    )
+
+
 def parse_hour_label(label: Column | str = "label") -> Column:
     """The hour that a cell label names; null for any other label."""
     well_formed = as_column(label).rlike(rf"^{VALUE_FAMILY}{DAY_PATTERN}_([01]\d|2[0-3])\z")

@@ -307,7 +307,9 @@ def _rivals_of(pairs: DataFrame, answered: DataFrame) -> DataFrame:
 
 
 def _put_rows(store: TrendStore, rivals: DataFrame, days: list[date], keep: Keep) -> dict[str, int]:
-    sizes = {"rows_written": F.count("*"), "cells_written": F.zeroifnull(F.sum(F.size("cells")))}
-    packed = Tally(pack_trend_rows(rivals), **sizes)
+    n_cells = F.size("points.ts")
+    sizes = {"rows_written": F.count("*"), "cells_written": F.zeroifnull(F.sum(n_cells))}
+    # The store spells the cells out itself, after its shuffle.
+    packed = Tally(pack_trend_rows(rivals).drop("cells"), **sizes)
     store.put(keep(packed.rows), [str(day) for day in days])
     return {name: packed[name] for name in sizes}

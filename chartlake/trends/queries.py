@@ -37,7 +37,7 @@ def lookup_retry_yield(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_trend_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recorded answers as keyed rows with a text cell per hour."""
     answers = lookup.recorded_answers(read_export(spark, data_dir, "interest_responses"))
-    return series.pack_trend_rows(answers).drop("source_tag")
+    return series.pack_trend_rows(answers).drop("source_tag", "points")
 
 
 def upsert_trend_rows(spark: SparkSession, data_dir: str) -> DataFrame:

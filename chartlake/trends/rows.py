@@ -19,6 +19,7 @@ from chartlake.functions.trend_keys import (
     key_name,
     parse_hour_label,
     parse_reading,
+    text_cells,
 )
 from chartlake.functions.values import computed_once
 from chartlake.operators.joins import lookup_join
@@ -52,7 +53,7 @@ def store_day() -> Column:
     return F.coalesce(key_day().cast("string"), F.lit(_UNDATED))
 
 
-def as_stored(trend_rows: DataFrame) -> DataFrame:
+def as_stored(trend_rows: DataFrame, *also: str) -> DataFrame:
     """Puts in the shape of stored rows. A key still has a row for each of its puts."""
     if _is_stored(trend_rows):
         return trend_rows
@@ -66,9 +67,17 @@ def as_stored(trend_rows: DataFrame) -> DataFrame:
         cells.alias("cells"),
         F.array(version).alias("versions"),
         store_day().alias("key_day"),
+        *also,
     )
 
 
+def spell_points(rows: DataFrame) -> DataFrame:
+    """Give their cells to the stored rows that have ``points`` in place of them."""
+    if "points" not in rows.columns:
+        return rows
+    return rows.withColumn("cells", F.coalesce(text_cells("points"), "cells")).drop("points")
+
+
 def merge_rows(rows: DataFrame) -> DataFrame:
     """Fold stored rows to one per key. Their order and repeats do not matter.
 
@@ -88,6 +97,7 @@ def thin_out(rows: DataFrame, most_rows: int) -> DataFrame:
     """
     if most_rows <= _FEW_ROWS:
         return rows
+    rows = spell_points(rows)
     crowded = rows.groupBy("row_key").count().where(F.col("count") > _FEW_ROWS).select("row_key")
     others = lookup_join(rows, crowded, "row_key", "left_anti")
     return others.unionByName(_newest_cells(lookup_join(rows, crowded, "row_key", "left_semi")))

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from chartlake import schemas
 from chartlake.functions.tags import series_name
 from chartlake.functions.trend_keys import (
-    hour_label,
     period_end,
     period_hours,
     period_start,
     row_key,
+    text_cells,
 )
 from chartlake.functions.values import computed_once
 from chartlake.sources.tables import parquet_table
@@ -85,21 +85,16 @@ def pack_trend_rows(answers: DataFrame) -> DataFrame:
     """One keyed row per day and series name, with a text cell for each hour that has a value.
 
     Tags that clean to the same name would overwrite each other, so of those with any cell the
-    smallest wins whole; it is given as ``source_tag``.
+    smallest wins whole; it is given as ``source_tag``, and what its cells spell as ``points``.
     """
     winners = _winners(answers, ts=F.col("points.ts"), interest=F.col("points.interest"))
-    cells = F.transform(
-        F.sort_array(F.arrays_zip("winner.ts", "winner.interest")),
-        lambda point: F.struct(
-            hour_label(point.ts).alias("label"), point.interest.cast("string").alias("reading")
-        ),
-    )
     return winners.select(
         row_key("partition_dt", "name").alias("row_key"),
         F.col("partition_dt").cast("string").alias("meta_date"),
         F.col("name").alias("meta_tag"),
-        cells.alias("cells"),
+        text_cells("winner").alias("cells"),
         F.col("winner.tag").alias("source_tag"),
+        F.struct("winner.ts", "winner.interest").alias("points"),
     )
 
 

@@ -13,7 +13,14 @@ from chartlake.schemas import STRING, TREND_PUTS, extended
 from chartlake.sources.files import require_apart
 from chartlake.sources.tables import Partition, Table
 from chartlake.trends.key_ranges import KeyRanges, day_of_part, is_range
-from chartlake.trends.rows import STORED_ROWS, as_stored, fold_rows, store_day, thin_out
+from chartlake.trends.rows import (
+    STORED_ROWS,
+    as_stored,
+    fold_rows,
+    spell_points,
+    store_day,
+    thin_out,
+)
 
 # The put number of cells that a lookup wrote. No write log uses it.
 _LOOKUP_PUT = -(2**63)
@@ -72,7 +79,8 @@ class TrendStore:
 
         A row replaces all that earlier lookups wrote under its key, since another tag's hours are
         on another scale. Cells from the write log stay where the row has none. ``packed`` is read
-        more than once.
+        more than once. If it has no ``cells``, its far smaller ``points`` are shuffled in their
+        place and spelled out by the tasks that write them.
         """
 
         def as_newest(stored: DataFrame | None) -> DataFrame:
@@ -84,7 +92,9 @@ class TrendStore:
             puts = packed.withColumns(
                 {"put_id": F.lit(_LOOKUP_PUT).cast("long"), "put_time": put_time, "meta": meta}
             )
-            return as_stored(puts.select(TREND_PUTS.names))
+            if "cells" in packed.columns:
+                return as_stored(puts.select(TREND_PUTS.names))
+            return as_stored(puts.withColumn("cells", F.lit(None)), "points")
 
         self._rewrite(packed.withColumn("key_day", store_day()), as_newest, days, _LOOKUP_PUT)
 
@@ -133,12 +143,14 @@ class TrendStore:
         if days is not None and (others := set(map(day_of_part, n_keys)) - set(days)):
             raise ValueError(f"the rows have keys of other days than those given: {sorted(others)}")
         finer = ranges.refined(n_keys, self.keys_per_part)
-        rows = stored.unionByName(new_rows(stored)) if stored else new_rows(None)
+        new = new_rows(stored)
+        rows = stored.unionByName(new, allowMissingColumns=True) if stored else new
         rows = finer.assign(thin_out(rows, max((most for *_, most in sizes), default=0)))
         parts = [part for coarse in n_keys for part in finer.parts_within(coarse)]
         task = F.array_position(F.lit(parts).cast("array<string>"), F.col("part")) - 1
         dealt = rows.withColumn("task", task.cast("int")).repartitionById(len(parts) or 1, "task")
-        merged = fold_rows(dealt, [*self.table.partition_by, "row_key", "task"], retracted_put)
+        same_key = [*self.table.partition_by, "row_key", "task"]
+        merged = fold_rows(spell_points(dealt), same_key, retracted_put)
         self.table.without_rebalance().replace(merged, touched)
 
 

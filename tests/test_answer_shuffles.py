@@ -8,16 +8,18 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import DataFrame
 
+from chartlake import schemas
 from chartlake.plans.refresh import TrendTables, store_trends
 from chartlake.sources import scratch
 from chartlake.sources.tables import Table
 from chartlake.trends.lookup import ANSWERS, NO_WAITS, InterestService
-from chartlake.trends.rows import unpack_trend_rows
+from chartlake.trends.rows import describe_rows, unpack_trend_rows
 from chartlake.trends.series import align_to_period, pack_trend_rows, packed_sizes
-from tests.builders import DAY, assert_rows, frame, jan, rows_of, utc
+from tests.builders import DAY, assert_rows, frame, jan, put, rows_of, utc
 
 HOUR = utc("2024-01-25 00:00")
 LABEL = "value:2024-01-25_00"
+POINTS = re.compile(r"array<(struct<ts:)?timestamp")
 
 
 @pytest.fixture
@@ -26,8 +28,8 @@ def tables(spark, tmp_path) -> TrendTables:
 
 
 @pytest.fixture
-def shuffled_points(monkeypatch, configure) -> list[str]:
-    """The row type of each shuffle of points that a write plans."""
+def shuffled(monkeypatch, configure) -> list[str]:
+    """The row type of each shuffle that a write plans."""
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     found = []
 
@@ -35,8 +37,7 @@ def shuffled_points(monkeypatch, configure) -> list[str]:
         write = getattr(owner, name)
 
         def watched(first, rows: DataFrame, *others):
-            types = shuffled_types(rows._jdf.queryExecution().executedPlan())
-            found.extend(t for t in types if re.search(r"array<(struct<ts:)?timestamp", t))
+            found.extend(shuffled_types(rows._jdf.queryExecution().executedPlan()))
             return write(first, rows, *others)
 
         monkeypatch.setattr(owner, name, watched)
@@ -63,10 +64,10 @@ def look_up(spark, tables: TrendTables, *pairs: tuple):
     return store_trends(tables, service, NO_WAITS, tags)
 
 
-def test_only_times_and_interests_are_shuffled(spark, tables, shuffled_points):
+def test_only_times_and_interests_are_shuffled(spark, tables, shuffled):
     look_up(spark, tables, (DAY, "a"))
     look_up(spark, tables, (DAY, "b"))
-    assert shuffled_points and "is_partial" not in "".join(shuffled_points)
+    assert POINTS.search("".join(shuffled)) and "is_partial" not in "".join(shuffled)
     assert_rows(tables.answered([DAY]).select("points.is_partial"), [([False],), ([False],)])
 
 
@@ -96,12 +97,14 @@ def test_odd_points_are_packed_and_aligned(spark):
     )
 
 
-def test_a_new_night_shuffles_its_points_once_for_each_copy(spark, tables, shuffled_points):
+def test_a_new_night_shuffles_its_answers_once_for_each_copy(spark, tables, shuffled):
     look_up(spark, tables, (jan(28), "a"))
     tables.answers.append(frame(spark, ANSWERS, [(DAY, "c", "failed", None, None, "refused")]))
-    shuffled_points.clear()
+    shuffled.clear()
     look_up(spark, tables, (DAY, "a"), (DAY, "b"))
-    assert len(shuffled_points) == 2
+    of_keyed_rows = [row for row in shuffled if "meta:" in row]
+    of_answers = [row for row in shuffled if POINTS.search(row) and row not in of_keyed_rows]
+    assert (len(of_answers), len(of_keyed_rows)) == (2, 1)
 
 
 def test_answers_to_other_tags_are_left_alone_but_compete_for_keys(spark, tables):
@@ -118,6 +121,35 @@ def test_answers_to_other_tags_are_left_alone_but_compete_for_keys(spark, tables
         assert_rows(hours, [(*pair, 168) for pair in pairs[:3]])
 
 
+def test_cells_are_spelled_after_the_last_shuffle(spark, tables, monkeypatch):
+    plans, writer = {}, Table._writer
+
+    def watched(table: Table, rows: DataFrame):
+        plans[table.path] = rows._jdf.queryExecution().executedPlan().toString()
+        return writer(table, rows)
+
+    monkeypatch.setattr(Table, "_writer", watched)
+    look_up(spark, tables, (DAY, "a"))
+    after, before = plans[tables.store.table.path].split("Exchange")
+    assert "concat(value:" in after and "concat(value:" not in before
+
+
+@pytest.mark.parametrize("copies", [1, 100])
+def test_points_are_stored_like_their_cells(spark, tmp_path, copies):
+    points = [(utc("2024-01-26 00:00"), 100, False), None, (HOUR, 0, True)]
+    answers = frame(spark, ANSWERS, [(DAY, tag, "ok", 1, points, None) for tag in "ab"])
+    packed = pack_trend_rows(answers).crossJoin(spark.range(copies)).drop("id")
+    log = [put(1, f"{DAY}_a", "2024-01-30", {LABEL: "5", "x": None})]
+    log += [put(2, f"{DAY}_c", "2024-01-30", None)]
+    new = [(LABEL, "0"), ("value:2024-01-26_00", "100")]
+    for left_out in ("cells", "points"):
+        store = TrendTables(spark, str(tmp_path / left_out)).store
+        store.upsert(frame(spark, schemas.TREND_PUTS, log))
+        store.put(packed.drop(left_out), [str(DAY)])
+        stored = describe_rows(store.rows()).orderBy("row_key").collect()
+        assert [row.cells for row in stored] == [[*new, ("x", None)], new, []]
+
+
 def test_no_tags_write_nothing(spark, tables):
     assert look_up(spark, tables).counts.total() == 0
     assert rows_of(tables.series.read()) == rows_of(tables.store.rows()) == []
